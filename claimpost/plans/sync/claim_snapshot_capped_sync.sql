@@ -1,0 +1 @@
+SELECT * FROM {{trial_extract}}

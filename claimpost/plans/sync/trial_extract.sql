@@ -1,0 +1 @@
+SELECT * FROM {{claim_extract}} ORDER BY ALL NULLS LAST LIMIT 100
