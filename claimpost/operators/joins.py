@@ -76,6 +76,11 @@ def with_children(parents: DataFrame, children: DataFrame, keys: Sequence[str])
     )
 
 
+def never_broadcast(exploded: DataFrame) -> DataFrame:
+    """Have the next join shuffle. Spark's size estimates overlook that ``explode`` adds rows."""
+    return exploded.hint("merge")
+
+
 def aggregate_by_text(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Group by text keys, for aggregates such as the maximum of a string that make Spark sort.
 

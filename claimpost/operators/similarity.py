@@ -7,11 +7,10 @@ are blanked out, and texts with a common pattern are linked to the first of them
 work for a text is bounded by its length, whatever the number of other texts.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimpost.operators.components import star_edges
-from claimpost.operators.joins import lookup, matched, unmatched
+from claimpost.operators.joins import lookup, matched, never_broadcast, unmatched
 from claimpost.sources.workspace import materialize, materialize_counted
 
 MAX_EDITS = 2
@@ -34,7 +33,7 @@ def near_equal_edges(texts: DataFrame, min_crowd: int = MIN_CROWD) -> DataFrame:
     """Edges that connect exactly the nodes which chains of near-equal texts connect.
 
     ``texts`` has one row per ``scope`` and ``text``, with a bigint ``node``. Only texts of one
-    scope are linked. The result has the columns ``left`` and ``right``, and may repeat an edge.
+    scope are linked. The result has the columns ``left`` and ``right``, and may hold repeats and loops.
     """
     shared = texts.groupBy("scope").count().where(F.col("count") > 1)
     texts = materialize(matched(texts.select("scope", "text", "node"), shared, ["scope"]))
@@ -65,7 +64,7 @@ def _compared(visitors: DataFrame, members: DataFrame) -> DataFrame:
     members = members.select("block", F.struct("scope", "text", "node").alias("member"))
     once = (F.length("text") > F.length("member.text")) | (F.col("text") > F.col("member.text"))
     return (
-        lookup(visitors, members, ["block"], "inner")
+        lookup(never_broadcast(visitors), members, ["block"], "inner")
         .where(once & (F.col("scope") == F.col("member.scope")))
         .where(F.levenshtein("text", "member.text", MAX_EDITS) >= 0)
         .select(F.col("node").alias("left"), F.col("member.node").alias("right"))
@@ -95,7 +94,9 @@ def _by_patterns(texts: DataFrame) -> DataFrame:
         .withColumn("second", F.explode(F.sequence(first + first % 2, last)))
         .withColumns(pieces)
     )
-    return star_edges(patterns, ["scope", *pieces])
+    # Texts with one pattern differ in two characters only, so the alphabet bounds their number.
+    first_node = F.min("node").over(Window.partitionBy(F.xxhash64(*pieces), "scope", *pieces))
+    return patterns.select(F.col("node").alias("left"), first_node.alias("right"))
 
 
 def _slice(start: Column, end: Column) -> Column:

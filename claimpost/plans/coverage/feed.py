@@ -31,42 +31,37 @@ _WELL_FORMED = (
 )
 
 
-def parse_feed(feed: DataFrame) -> DataFrame:
-    """Give every line but the headers a ``status``, and those that are ``ok`` their typed fields."""
-    raw = F.col("line_text")
-    line = F.when(raw.endswith("\r"), F.left(raw, F.length(raw) - 1)).otherwise(raw)
-    status = (
-        F.when(line.rlike(_WELL_FORMED), "ok")
-        .when(F.size(F.split(line, r"\|")) == len(FIELDS), "bad_amount")
-        .otherwise("bad_field_count")
-    )
-    checked = feed.where(~line.eqNullSafe(HEADER)).withColumn("status", status)
-    split = checked.withColumn("fields", F.when(F.col("status") == "ok", F.split(line, r"\|")))
+def accepted_lines(feed: DataFrame) -> DataFrame:
+    """The well-formed lines, each with its ``line_id``, ``file_name`` and typed fields."""
+    split = feed.where(_line().rlike(_WELL_FORMED)).withColumn("fields", F.split(_line(), r"\|"))
     typed = [
         F.nullif(F.get("fields", index), F.lit("")).cast(field.dataType).alias(field.name)
         for index, field in enumerate(FIELDS)
     ]
-    return split.select("line_id", "file_name", "line_text", "status", *typed)
+    return split.select("line_id", "file_name", *typed)
+
+
+def rejected_lines(feed: DataFrame) -> DataFrame:
+    """The lines that are neither well-formed nor a header, as delivered and with a ``reason``."""
+    line = F.coalesce(_line(), F.lit(""))
+    has_all_fields = F.size(F.split(line, r"\|")) == len(FIELDS)
+    reason = F.when(has_all_fields, "bad_amount").otherwise("bad_field_count")
+    return feed.where(~line.rlike(_WELL_FORMED) & (line != HEADER)).withColumn("reason", reason)
 
 
 def read_accepted_coverages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The well-formed lines of the feed, as coverage rows."""
-    parsed = parse_feed(read_table(spark, data_dir, "coverage_feed"))
-    return parsed.where(F.col("status") == "ok").select(*FIELDS.names)
+    return accepted_lines(read_table(spark, data_dir, "coverage_feed")).select(*FIELDS.names)
 
 
 def ingest_feed(feed: DataFrame, out_dir: str) -> DataFrame:
     """Store the tables ``accepted``, ``quarantine`` and ``file_counts``; return every line."""
-    parsed = parse_feed(feed)
-    is_ok = F.col("status") == "ok"
-    accepted = store(parsed.where(is_ok).drop("line_text", "status"), f"{out_dir}/accepted")
-    quarantine = store(
-        parsed.where(~is_ok).select(*feed.columns, F.col("status").alias("reason")),
-        f"{out_dir}/quarantine",
-    )
+    accepted = store(accepted_lines(feed), f"{out_dir}/accepted")
+    quarantine = store(rejected_lines(feed), f"{out_dir}/quarantine")
     lines = accepted.withColumn("status", F.lit("ok")).unionByName(
         quarantine.withColumnRenamed("reason", "status"), allowMissingColumns=True
     )
+    is_ok = F.col("status") == "ok"
     counts = lines.groupBy("file_name").agg(
         F.count_if(is_ok).alias("accepted_lines"), F.count_if(~is_ok).alias("rejected_lines")
     )
@@ -120,3 +115,9 @@ def coverage_pivot_merge(
     table = KeyedTable.starting_with(starting, f"{out_dir}/vehicle_limits", key=VEHICLE_KEY)
     merge_coverages(table, read_accepted_coverages(spark, data_dir))
     return table.read()
+
+
+def _line() -> Column:
+    """A line's text without the carriage return that some files end their lines with."""
+    raw = F.col("line_text")
+    return F.when(raw.endswith("\r"), F.left(raw, F.length(raw) - 1)).otherwise(raw)

@@ -1,14 +1,15 @@
 """Coverage wording for every insured vehicle, from built-in texts or from a table of clauses."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections import defaultdict
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimpost.functions.keys import normalized
-from claimpost.functions.text import concat_text
-from claimpost.functions.wording import coverage_description, wording_name
-from claimpost.operators.joins import lookup
+from claimpost.functions.wording import Clause, Wording, coverage_description, wording_name
 from claimpost.plans.coverage.pivot import MEASURE_NAMES, VEHICLE_KEY, coverage_pivot
-from claimpost.sources.tables import read_table
+from claimpost.sources.tables import read_table, settings_rows
 
 # Wide enough for any bigint, with cents.
 _MONEY = "decimal(21, 2)"
@@ -27,27 +28,26 @@ def describe_vehicles(pivot: DataFrame) -> DataFrame:
     )
 
 
-def describe_by_rules(pivot: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each vehicle's wording from its state's rules, or else from the rules without a state."""
-    position = F.array_position(F.lit(list(MEASURE_NAMES)), F.col("measure_name")).cast("int")
-    clause = F.struct("rule_id", "lead_text", "is_optional", (position - 1).alias("measure"))
-    wordings = rules.groupBy(normalized("state").alias("rule_state")).agg(
-        F.sort_array(F.collect_list(clause)).alias("clauses")
-    )
-    # A state without rules is left with a null rule_state, which is that of the default rules.
-    ruled_states = wordings.select("rule_state", F.col("rule_state").alias("state"))
-    ruled = lookup(lookup(pivot, ruled_states, ["state"]), wordings, ["rule_state"], null_safe=True)
+def wordings_from_rules(rules: DataFrame) -> dict[str | None, Wording]:
+    """The clauses of each normalized state in ``rule_id`` order; ``None`` has the default ones."""
+    wordings = defaultdict(list)
+    rows = settings_rows(rules.withColumn("state", normalized("state")), "wording_rules")
+    for rule in sorted(rows, key=lambda row: row.rule_id):
+        measure = rule.measure_name if rule.measure_name in MEASURE_NAMES else None
+        wordings[rule.state].append(Clause(rule.lead_text, measure, rule.is_optional))
+    return dict(wordings)
 
-    def text_of(rule: Column) -> Column:
-        amount = F.get(F.array(*MEASURE_NAMES), rule["measure"])
-        shown = amount.isNotNull() | ~rule["is_optional"]
-        return F.when(shown, concat_text(rule["lead_text"], amount))
 
-    return ruled.select(
+def describe_by_rules(pivot: DataFrame, wordings: Mapping[str | None, Wording]) -> DataFrame:
+    """Each vehicle's text in its state's wording, or else in the default one."""
+    own = {state: wording for state, wording in wordings.items() if state is not None}
+    state = F.col("state")
+    text = coverage_description(state, wordings=own, default=wordings.get(None, ()))
+    return pivot.select(
         *VEHICLE_KEY,
-        "state",
-        F.col("rule_state").isNull().alias("used_default"),
-        F.concat_ws("", F.transform("clauses", text_of)).alias("coverage_description"),
+        state,
+        (state.isNull() | ~state.isin(list(own))).alias("used_default"),
+        text.alias("coverage_description"),
     )
 
 
@@ -58,5 +58,5 @@ def coverage_wording(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_based_wording(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wording composed from a table of clauses, so that a new state needs no new code."""
-    rules = read_table(spark, data_dir, "wording_rules")
-    return describe_by_rules(coverage_pivot(spark, data_dir), rules)
+    wordings = wordings_from_rules(read_table(spark, data_dir, "wording_rules"))
+    return describe_by_rules(coverage_pivot(spark, data_dir), wordings)

@@ -49,8 +49,8 @@ def queue_emails(
     outbox: Outbox, requests: DataFrame, book: Book, templates: Sequence[Template]
 ) -> DataFrame:
     """Queue the valid email requests that are not queued yet, and return their messages."""
-    emails = accepted_requests(requests.where(wants_email() & has_address()), book.claims)
-    due = materialize(outbox.not_queued(emails.select(*ENVELOPE_COLUMNS)))
+    emails = outbox.not_queued(requests.where(wants_email() & has_address()))
+    due = materialize(accepted_requests(emails, book.claims).select(*ENVELOPE_COLUMNS))
     return outbox.add(with_letters(due, claim_files(book.only(due)), templates))
 
 

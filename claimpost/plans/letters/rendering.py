@@ -17,14 +17,11 @@ from claimpost.operators.joins import lookup
 from claimpost.plans.coverage.pivot import COVERAGE_FIELDS, MEASURE_NAMES
 from claimpost.plans.letters.book import Book
 from claimpost.schemas import CLAIM_DETAILS
-from claimpost.sources.tables import read_table
+from claimpost.sources.tables import read_table, settings_rows
 
 LETTER_PLACEHOLDERS = (*CLAIM_DETAILS, "denial_reason", "vehicle_lines")
 VEHICLE_PLACEHOLDERS = ("vehicle", *MEASURE_NAMES, "coverage_description")
 
-# There is one template per letter type; a table with more rows than this is the wrong table.
-MAX_TEMPLATES = 1_000
-
 
 @dataclass(frozen=True)
 class Template:
@@ -55,9 +52,7 @@ class Template:
 
 def read_templates(spark: SparkSession, location: str) -> list[Template]:
     """The templates in the ``letter_templates`` table."""
-    rows = read_table(spark, location, "letter_templates").take(MAX_TEMPLATES + 1)
-    if len(rows) > MAX_TEMPLATES:
-        raise ValueError(f"letter_templates has more than {MAX_TEMPLATES} rows")
+    rows = settings_rows(read_table(spark, location, "letter_templates"), "letter_templates")
     return [Template(**row.asDict()) for row in rows]
 
 

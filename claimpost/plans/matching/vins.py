@@ -4,40 +4,38 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimpost.functions.keys import VIN_LENGTH, filled_key, full_vin
-from claimpost.operators.joins import lookup, matched
+from claimpost.operators.joins import lookup, matched, never_broadcast
 from claimpost.plans.letters.book import Book
 from claimpost.sources.workspace import materialize
 
-# The first and last position of each half of a VIN.
-_HALVES = [[1, VIN_LENGTH // 2], [VIN_LENGTH // 2 + 1, VIN_LENGTH]]
+# The first and last position of a VIN's two parts. The cut runs through the serial number, so
+# that neither part is the same for all cars of a model.
+_PARTS = [[1, 13], [14, VIN_LENGTH]]
 
 
 def suggest_vins(book: Book) -> DataFrame:
     """For each uncovered VIN, the first insured VIN of its policy that differs in one position.
 
     Such VINs are equal once that position is masked, so even on a large fleet they meet in a join
-    on equal keys. Since they also agree in one half, most insured VINs need not be masked at all.
+    on equal keys, with at most one partner per letter of the alphabet. Since they also agree in
+    one of their two parts, most insured VINs need not be masked at all.
     """
     vehicle = [filled_key("policy_number").alias("policy"), full_vin("vin").alias("vin")]
-    insured = materialize(book.coverages.select(*vehicle).distinct().dropna())
+    insured = materialize(book.coverages.select(*vehicle).distinct()).dropna()
     claimed = book.claimed_vehicles().select("claim_id", *vehicle).dropna()
     uncovered = materialize(lookup(claimed, insured, ["policy", "vin"], "left_anti").distinct())
 
-    suspects = _by_half(uncovered)
-    plausible = matched(_by_half(insured), suspects, ["other_half"])
+    suspects = _by_part(uncovered)
+    plausible = matched(_by_part(insured), suspects, ["other_part"])
     masked_key = ["policy", "position", "masked"]
-    candidates = (
-        _by_position(plausible)
-        .groupBy(*masked_key)
-        .agg(F.min("vin").alias("candidate"), F.count("*").alias("candidates"))
-    )
+    candidates = _by_position(plausible).select(*masked_key, F.col("vin").alias("candidate"))
     return (
-        lookup(_by_position(suspects), candidates, masked_key, "inner")
+        lookup(_by_position(suspects), never_broadcast(candidates), masked_key, "inner")
         .groupBy("claim_id", "vin")
         .agg(
             F.min("candidate").alias("suggested_vin"),
             F.min_by("position", "candidate").alias("position"),
-            F.sum("candidates").alias("candidate_count"),
+            F.count("*").alias("candidate_count"),
         )
     )
 
@@ -51,17 +49,15 @@ def _without(first: Column, last: Column) -> Column:
     return F.overlay("vin", F.lit(""), first, last - first + 1)
 
 
-def _by_half(vins: DataFrame) -> DataFrame:
-    """A row for each ``half`` that may hold the typo, with a hash of the policy and the rest."""
-    first, last = F.col("half")[0], F.col("half")[1]
-    halves = vins.withColumn("half", F.explode(F.lit(_HALVES)))
-    return halves.withColumn("other_half", F.xxhash64("policy", first, _without(first, last)))
+def _by_part(vins: DataFrame) -> DataFrame:
+    """A row for each ``part`` that may hold the typo, with a hash of the policy and the rest."""
+    first, last = F.col("part")[0], F.col("part")[1]
+    parts = vins.withColumn("part", F.explode(F.lit(_PARTS)))
+    return parts.withColumn("other_part", F.xxhash64("policy", first, _without(first, last)))
 
 
-def _by_position(halves: DataFrame) -> DataFrame:
-    """A row for each ``position`` of the half, with the VIN ``masked`` there."""
-    positions = F.sequence(F.col("half")[0], F.col("half")[1])
-    position = F.col("position")
-    return halves.withColumn("position", F.explode(positions)).withColumn(
-        "masked", _without(position, position)
-    )
+def _by_position(parts: DataFrame) -> DataFrame:
+    """A row for each ``position`` of the part, with the VIN ``masked`` there."""
+    positions = F.sequence(F.col("part")[0], F.col("part")[1])
+    masked = _without(F.col("position"), F.col("position"))
+    return parts.withColumn("position", F.explode(positions)).withColumn("masked", masked)

@@ -84,8 +84,8 @@ class Sync:
         """Refresh the table. With ``resume``, an extract waiting in ``stage_dir`` is used first."""
         log.info("%s: started", self.table)
         target = open_target(spark, destination, self.table, self.schema)
-        stage = f"{stage_dir or fresh_path(spark, 'stage')}/{self.table}"
-        report = resume_refresh(spark, stage, target) if resume else None
+        stage = f"{stage_dir}/{self.table}" if stage_dir else None
+        report = resume_refresh(spark, stage, target) if stage and resume else None
         report = report or full_refresh(self.extract(spark, source), target, stage)
         log.info("%s: finished, %s", self.table, report)
         return report

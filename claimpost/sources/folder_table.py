@@ -14,7 +14,7 @@ time.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import Self
@@ -34,6 +34,8 @@ _MARKER = "_COMMITTED"
 _FULL = "full"
 _DELTA = "delta"
 
+RowCountCheck = Callable[[int], None]
+
 
 @dataclass(frozen=True)
 class Write:
@@ -115,9 +117,14 @@ class FolderTable:
         """The rows that one write stored."""
         return self._scan([write.folder.path], self.schema)
 
-    def replace(self, rows: DataFrame, label: str | None = None) -> Write | None:
-        """Make these the table's only rows. Returns nothing if the label was written before."""
-        return self._write(self._conformed(rows), _FULL, label)
+    def replace(
+        self, rows: DataFrame, label: str | None = None, *, check: RowCountCheck | None = None
+    ) -> Write | None:
+        """Make these the table's only rows. Returns nothing if the label was written before.
+
+        ``check`` sees the number of rows before they take effect, and may raise to prevent it.
+        """
+        return self._write(self._conformed(rows), _FULL, label, check)
 
     def append(self, rows: DataFrame, label: str | None = None) -> Write | None:
         """Add rows without touching the others. Returns nothing if the label was written before."""
@@ -158,11 +165,15 @@ class FolderTable:
         ]
         return rows.select(*columns, *extra)
 
-    def _write(self, rows: DataFrame, kind: str, label: str | None) -> Write | None:
+    def _write(
+        self, rows: DataFrame, kind: str, label: str | None, check: RowCountCheck | None = None
+    ) -> Write | None:
         if label and self.has_label(label):
             return None
         folder = self._next_folder(kind, label or "rows")
         row_count = write_counted(rows, folder, self.partition_by)
+        if check:
+            check(row_count)
         folder.write_text(_MARKER)
         return Write(folder, row_count)
 
@@ -205,7 +216,7 @@ class KeyedTable(FolderTable):
 
         Null is a key like any other.
         """
-        update = rows.withColumn(_DELETED, F.lit(False))
+        update = rows.withColumn(_DELETED, F.lit(None).cast(BOOLEAN))
         if delete is not None:
             markers = delete.select(*self.key, F.lit(True).alias(_DELETED))
             update = update.unionByName(markers, allowMissingColumns=True)
@@ -214,20 +225,25 @@ class KeyedTable(FolderTable):
     append = upsert
 
     def read(self) -> DataFrame:
+        """For each key, the rows of the last write that named it."""
         current = self._current()
-        base = self._scan(self._paths([v for v in current if v.kind == _FULL]), self.schema)
-        paths = self._paths([version for version in current if version.kind == _DELTA])
-        if not paths:
-            return base
-
-        updates = self._scan(paths, StructType([*self.schema, StructField(_DELETED, BOOLEAN)]))
+        updates = [version for version in current if version.kind == _DELTA]
+        if not updates:
+            return self._scan(self._paths(current), self.schema)
+        newest = self._numbered(updates).groupBy(*self.key).agg(F.max("_number").alias("_newest"))
+        rows = self._numbered(current).where(F.isnull(_DELETED))
+        return (
+            lookup(rows, newest, self.key, null_safe=True)
+            .where(F.isnull("_newest") | (F.col("_newest") == F.col("_number")))
+            .drop(_DELETED, "_number", "_newest")
+        )
+
+    def _numbered(self, versions: Sequence[_Version]) -> DataFrame:
+        """All that the versions stored, each row with its version's number."""
+        schema = StructType([*self.schema, StructField(_DELETED, BOOLEAN)])
         subfolder = F.substring_index("_metadata.file_path", "/", -2)
-        updates = updates.withColumn("_version", F.substring_index(subfolder, ".", 1).cast("long"))
-        newest = updates.groupBy(*self.key).agg(F.max("_version").alias("_version"))
-        if len(paths) > 1:
-            updates = lookup(updates, newest, [*self.key, "_version"], "left_semi", null_safe=True)
-        untouched = lookup(base, newest, self.key, "left_anti", null_safe=True)
-        return untouched.unionByName(updates.where(~F.col(_DELETED)).drop(_DELETED, "_version"))
+        number = F.substring_index(subfolder, ".", 1).cast("long")
+        return self._scan(self._paths(versions), schema).withColumn("_number", number)
 
 
 def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

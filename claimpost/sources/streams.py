@@ -11,6 +11,9 @@ from claimpost.sources.tables import read_table, table_path
 
 BACKFILL_BATCHES = 3
 
+# Small enough that a batch of a large table still spreads over many tasks.
+_MAX_ROWS_PER_FILE = 250_000
+
 
 def read_stream(
     spark: SparkSession, folder: str, name: str, files_per_batch: int = 1_000
@@ -37,11 +40,11 @@ def backfill_stream(
     return read_stream(spark, folder, name, max(1, math.ceil(file_count / batches)))
 
 
-def _cut(table: DataFrame, inbox: Folder, pieces: int) -> None:
+def _cut(table: DataFrame, inbox: Folder, batches: int) -> None:
     modified = F.max(F.unix_millis("_metadata.file_modification_time"))
     row_count, version = table.agg(F.count("*"), modified).first()
     marker = f"_CUT-{version}-{row_count}"
     if not inbox.contains(marker):
-        writer = table.write.option("maxRecordsPerFile", math.ceil(row_count / pieces))
-        writer.mode("append").parquet(inbox.path)
+        rows_per_file = min(math.ceil(row_count / batches), _MAX_ROWS_PER_FILE)
+        table.write.option("maxRecordsPerFile", rows_per_file).mode("append").parquet(inbox.path)
         inbox.write_text(marker)

@@ -6,7 +6,7 @@ A location is a folder, a JDBC URL (``jdbc:...``) or a database in Spark's catal
 
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,6 +15,9 @@ from claimpost.sources.catalog import CatalogTable
 from claimpost.sources.folder_table import FolderTable
 from claimpost.sources.jdbc import Database, DatabaseTable
 
+# Templates and wording rules are written by hand, so a table with more rows is the wrong table.
+MAX_SETTINGS_ROWS = 5_000
+
 _JDBC = "jdbc:"
 _CATALOG = "catalog:"
 
@@ -63,6 +66,14 @@ def read_tables(spark: SparkSession, location: str, *names: str) -> list[DataFra
     return [read_table(spark, location, name) for name in names]
 
 
+def settings_rows(table: DataFrame, name: str) -> list[Row]:
+    """The rows of a table that configures a job, such as its templates, to build a plan from."""
+    rows = table.take(MAX_SETTINGS_ROWS + 1)
+    if len(rows) > MAX_SETTINGS_ROWS:
+        raise ValueError(f"table {name} has more than {MAX_SETTINGS_ROWS} rows")
+    return rows
+
+
 def open_target(spark: SparkSession, location: str, name: str, schema: StructType) -> Target:
     """A serving table. In a folder it is created with ``schema`` if it is not there yet."""
     if location.startswith(_JDBC):
