@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 from claimpost.operators.joins import lookup
 from claimpost.sources.workspace import materialize, materialize_counted
 
-# Once this few edges remain (32 MB), further passes would cost more than finishing them at once.
-FINAL_EDGES = 2_000_000
+# Once this few edges remain (16 MB), further passes would cost more than finishing them at once.
+FINAL_EDGES = 1_000_000
 
 
 def star_edges(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Edges that connect each ``node`` of a key to its least one: n of them instead of n squared."""
+    """Edges from each ``node`` of a key to its least one, which connect them without pairs."""
     ends = rows.groupBy(*keys).agg(F.min("node").alias("right"), F.max("node").alias("last"))
     centers = materialize(ends.where(F.col("right") < F.col("last")).drop("last"))
     return lookup(rows, centers, keys, "inner").select(F.col("node").alias("left"), "right")

@@ -15,8 +15,9 @@ from claimpost.sources.workspace import materialize, materialize_counted
 
 MAX_EDITS = 2
 
-# A block is crowded if it has more texts than this, and enough that patterns are the cheaper way.
-MIN_CROWD = 32
+# A text of n characters has about 2 * n * n patterns. A block is crowded, so that patterns are the
+# cheaper way, once it has this many texts for each n * n.
+CROWDING = 0.5
 
 # Where a third of a text can reappear in one that is 0 to 2 longer: (extra length, third, shift).
 _PLACEMENTS = [
@@ -29,18 +30,18 @@ _PLACEMENTS = [
 _OWN_THIRDS = [(0, third, 0) for third in range(3)]
 
 
-def near_equal_edges(texts: DataFrame, min_crowd: int = MIN_CROWD) -> DataFrame:
+def near_equal_edges(texts: DataFrame, crowding: float = CROWDING) -> DataFrame:
     """Edges that connect exactly the nodes which chains of near-equal texts connect.
 
     ``texts`` has one row per ``scope`` and ``text``, with a bigint ``node``. Only texts of one
-    scope are linked. The result has the columns ``left`` and ``right``, and may hold repeats and loops.
+    scope are linked. The edges run from ``left`` to ``right`` and may include repeats and loops.
     """
     shared = texts.groupBy("scope").count().where(F.col("count") > 1)
     texts = materialize(matched(texts.select("scope", "text", "node"), shared, ["scope"]))
     members, visitors = _in_blocks(texts, _OWN_THIRDS), _in_blocks(texts, _PLACEMENTS)
 
     sizes = members.groupBy("block", F.length("text").alias("length")).count()
-    crowd = F.greatest(F.lit(min_crowd), F.pow("length", 2))
+    crowd = crowding * F.pow("length", 2)
     crowded, crowded_count = materialize_counted(sizes.where(F.col("count") > crowd))
     if not crowded_count:
         return _compared(visitors, members)

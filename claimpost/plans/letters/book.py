@@ -58,7 +58,7 @@ class Book:
         return lookup(self.claims, self.vehicles, ["claim_id"], "inner")
 
     def with_coverage(self, rows: DataFrame) -> DataFrame:
-        """Add the amounts and state for each row's policy and VIN, and whether it ``is_covered``."""
+        """Add the amounts and state for each row's policy and VIN, and ``is_covered``."""
         keys = {"policy_number": "_policy_key", "vin": "_vin_key"}
         pivot = pivot_coverages(self.coverages, case_sensitive=self.case_sensitive)
         pivot = pivot.withColumnsRenamed(keys).withColumn("is_covered", F.lit(True))

@@ -25,21 +25,18 @@ from claimpost.schemas import INT, LONG, STRING, schema_of
 from claimpost.sources.files import Folder
 from claimpost.sources.folder_table import KeyedTable
 from claimpost.sources.mail import (
+    DEFERRED,
+    REFUSED,
+    SENT,
+    UNCONFIRMED,
     Mail,
-    MailDeferred,
-    MailRefused,
     MailService,
-    MailUnconfirmed,
+    Receipt,
     SpoolFolder,
 )
 from claimpost.sources.tables import read_tables
 from claimpost.sources.workspace import fresh_path, materialized
 
-SENT = "sent"
-REFUSED = "refused"
-DEFERRED = "deferred"
-UNCONFIRMED = "unconfirmed"
-
 LEDGER = schema_of(
     request_id=LONG,
     recipient=STRING,
@@ -73,11 +70,10 @@ class Dispatcher:
         """Send the messages that are still due, and return the whole ledger."""
         spark = messages.sparkSession
         ledger = KeyedTable.ensure(spark, ledger_path, LEDGER, key=["request_id"])
-        retried = [DEFERRED, UNCONFIRMED] if self.service.deduplicates else [DEFERRED]
         so_far = ledger.read().select("request_id", "result", "attempts")
         due = (
             messages.join(so_far, "request_id", "left")
-            .where(F.col("result").isNull() | F.col("result").isin(retried))
+            .where(F.col("result").isNull() | F.col("result").isin(self._retried))
             .withColumns({"result": F.lit(UNCONFIRMED), "attempts": F.zeroifnull("attempts")})
         )
         # Senders read stored files and no shuffle, so a lost executor never restarts their stage
@@ -88,47 +84,42 @@ class Dispatcher:
                 ledger.upsert(due.coalesce(self.connections).mapInArrow(self._send_all, LEDGER))
         return ledger.read()
 
+    @property
+    def _retried(self) -> list[str]:
+        return [DEFERRED, UNCONFIRMED] if self.service.deduplicates else [DEFERRED]
+
     def _send_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        is_rerun = TaskContext.get().attemptNumber() > 0
+        in_doubt = TaskContext.get().attemptNumber() > 0 and not self.service.deduplicates
         failures = 0
         with closing(self.service):
             for batch in batches:
                 entries = batch.to_pylist()
                 for entry in entries:
-                    if is_rerun and not self.service.deduplicates:
-                        entry.update(detail="an earlier attempt of this task may have sent it")
+                    if in_doubt:
+                        receipt, attempts = Receipt(UNCONFIRMED, "its task broke off"), 0
                     elif failures >= self.max_failures:
-                        entry.update(result=DEFERRED, detail="the service seems to be down")
+                        receipt, attempts = Receipt(DEFERRED, "the service seems to be down"), 0
                     else:
-                        result, attempts, detail = self._send(entry)
-                        failures = 0 if result in (SENT, REFUSED) else failures + 1
-                        attempts += entry["attempts"]
-                        entry.update(result=result, attempts=attempts, detail=detail)
+                        receipt, attempts = self._send(entry)
+                        failures = 0 if receipt.result in (SENT, REFUSED) else failures + 1
+                    entry.update(receipt._asdict(), attempts=entry["attempts"] + attempts)
                 yield pa.RecordBatch.from_pylist(entries, to_arrow_schema(LEDGER))
 
-    def _send(self, message: dict) -> tuple[str, int, str | None]:
-        """The result for one message, the attempts that it took and the last error."""
+    def _send(self, message: dict) -> tuple[Receipt, int]:
+        """The last receipt for a message, and the number of attempts made."""
         recipient = message["recipient"].strip()
         if not _ADDRESS.fullmatch(recipient):
-            return REFUSED, 0, "not a mail address"
+            return Receipt(REFUSED, "not a mail address"), 0
         if message["body"] is None:
-            return REFUSED, 0, "there is no template for the letter"
+            return Receipt(REFUSED, "there is no template for the letter"), 0
 
         key = f"letter-{message['request_id']}"
         mail = Mail(key, self.sender, recipient, message["subject"], message["body"])
-        for attempt in range(1, self.max_attempts + 1):
-            if attempt > 1:
-                time.sleep(self.first_wait_seconds * 2 ** (attempt - 2))
-            try:
-                self.service.send(mail)
-                return SENT, attempt, None
-            except MailRefused as error:
-                return REFUSED, attempt, str(error)
-            except (MailDeferred, MailUnconfirmed) as error:
-                if isinstance(error, MailUnconfirmed) and not self.service.deduplicates:
-                    return UNCONFIRMED, attempt, str(error)
-                detail = str(error)
-        return DEFERRED, self.max_attempts, detail
+        receipt, attempts = self.service.send(mail), 1
+        while receipt.result in self._retried and attempts < self.max_attempts:
+            time.sleep(self.first_wait_seconds * 2 ** (attempts - 1))
+            receipt, attempts = self.service.send(mail), attempts + 1
+        return receipt, attempts
 
 
 def email_dispatch(

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimpost.operators.joins import unmatched
+from claimpost.operators.joins import matched, unmatched
 from claimpost.plans.letters.book import Book
 from claimpost.plans.letters.rendering import Template, claim_files, read_templates, with_letters
 from claimpost.plans.letters.routing import accepted_requests, wants_email
@@ -31,9 +31,12 @@ class Outbox:
         no_letter = {name: F.lit(None).cast(kind) for name, kind in LETTER_COLUMNS.items()}
         self.table = FolderTable.starting_with(earlier.withColumns(no_letter), path)
 
-    def not_queued(self, requests: DataFrame) -> DataFrame:
-        """The requests that have no entry yet."""
-        return unmatched(requests, self.table.read(), ["request_id"])
+    def not_queued(self, requests: DataFrame, *, few: bool = False) -> DataFrame:
+        """The requests without an entry. For ``few``, the outbox is filtered as it is read."""
+        entries = self.table.read()
+        if few:
+            entries = matched(entries, requests, ["request_id"])
+        return unmatched(requests, entries, ["request_id"])
 
     def add(self, messages: DataFrame) -> DataFrame:
         """Queue messages, all or none, and return them as stored."""

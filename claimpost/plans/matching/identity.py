@@ -66,12 +66,14 @@ def name_mentions(claims: DataFrame, extracts: DataFrame) -> DataFrame:
 
 def evidence_edges(mentions: DataFrame, vehicles: DataFrame) -> DataFrame:
     """Links between parties with like names and a policy, claim number or vehicle in common."""
-    on_paper = mentions.select(F.explode(F.array("policy", "number")).alias("scope"), "text", "node")
+    scopes = F.explode(F.array("policy", "number")).alias("scope")
+    on_paper = mentions.select(scopes, "text", "node")
     vins = vehicles.select(
         F.col("claim_id").alias("record_id"), _tagged("vin", full_vin("vin")).alias("scope")
     )
     on_the_road = lookup(mentions.where(F.col("source") == "claims"), vins, ["record_id"], "inner")
-    evidence = materialize(on_paper.union(on_the_road.select(*on_paper.columns)).distinct()).dropna()
+    evidence = on_paper.union(on_the_road.select(*on_paper.columns))
+    evidence = materialize(evidence.dropna().distinct())
     names = (
         evidence.where(F.length("text") >= MIN_LENGTH_FOR_TYPOS)
         .groupBy("scope", "text")

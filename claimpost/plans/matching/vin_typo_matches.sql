@@ -1,5 +1,6 @@
 WITH uncovered AS (
-    SELECT * FROM {{claimed_vins}} ANTI JOIN {{coverage_pivot}} ON policy_number = policy AND vin = full_vin
+    SELECT *
+    FROM {{claimed_vins}} ANTI JOIN {{coverage_pivot}} ON policy_number = policy AND vin = full_vin
 ),
 compared AS (
     SELECT

@@ -61,7 +61,7 @@ def claim_features(book: Book) -> DataFrame:
 
 
 def train(examples: DataFrame, features: list[str]) -> PipelineModel:
-    """A logistic regression of ``denied`` on the features; its scores are calibrated as they are."""
+    """A logistic regression of ``denied`` on the features, which needs no calibration."""
     stages = [
         VectorAssembler(inputCols=features, outputCol="features"),
         LogisticRegression(family="binomial", regParam=0.001, tol=1e-4),

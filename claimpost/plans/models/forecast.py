@@ -22,16 +22,20 @@ _PROFILE_HALF_LIFE = 26
 _LEVEL_HALF_LIFE = 2
 
 
-def daily_counts(requests: DataFrame) -> DataFrame:
-    """The ``actual`` requests of every day and letter type, with the day's ``age`` in days."""
+def daily_counts(requests: DataFrame, min_days: int) -> DataFrame:
+    """The ``actual`` requests of every day and letter type, with the day's ``age`` in days.
+
+    The days end with the last request and reach back to the first, or for at least ``min_days``.
+    """
     day = F.col("requested_at").cast("date")
     counts = materialize(
         distinct_requests(requests)
         .groupBy(day.alias("day"), known_letter_type().alias("letter_type"))
         .agg(F.count("*").alias("actual"))
     )
+    first = F.least(F.min("day"), F.date_sub(F.max("day"), min_days - 1))
     calendar = (
-        counts.agg(F.min("day").alias("first"), F.max("day").alias("last"))
+        counts.agg(first.alias("first"), F.max("day").alias("last"))
         .withColumn("day", F.explode(F.sequence("first", "last")))
         .withColumn("letter_type", F.explode(F.lit(list(LETTER_TYPES))))
         .select("day", "letter_type", F.datediff("last", "day").alias("age"))
@@ -56,7 +60,7 @@ def weekday_forecasts(history: DataFrame) -> DataFrame:
 
 def backtest(requests: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """Forecast the last days from all earlier ones, beside what really happened."""
-    days = daily_counts(requests)
+    days = daily_counts(requests, horizon_days)
     is_held_out = F.col("age") < horizon_days
     held_out = days.where(is_held_out).withColumn("weekday", F.dayofweek("day"))
     forecasts = weekday_forecasts(days.where(~is_held_out))

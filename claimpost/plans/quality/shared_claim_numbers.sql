@@ -1,6 +1,7 @@
 SELECT
     *,
-    (SELECT count(*) FROM {{routed_requests}} WHERE number_key = reused.claim_number) AS request_count
+    (SELECT count(*) FROM {{routed_requests}} WHERE number_key = reused.claim_number)
+        AS request_count
 FROM (
     SELECT
         upper(rtrim(claim_number, ' ')) AS claim_number,

@@ -87,7 +87,10 @@ def daily_backlog(
     )
     so_far = Window.orderBy("day")
     backlog = days.withColumns(
-        {f"{kind}_claims": F.zeroifnull(F.sum(kind).over(so_far)) for kind in ("waiting", "overdue")}
+        {
+            "waiting_claims": F.zeroifnull(F.sum("waiting").over(so_far)),
+            "overdue_claims": F.zeroifnull(F.sum("overdue").over(so_far)),
+        }
     )
     return backlog.where("reported").select("day", "waiting_claims", "overdue_claims")
 

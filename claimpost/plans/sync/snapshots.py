@@ -1,7 +1,7 @@
 """The serving tables that letter tools read, and the scheduled jobs that refresh them."""
 
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from dataclasses import astuple, dataclass
 from functools import reduce
 
@@ -83,10 +83,14 @@ class Sync:
     ) -> RefreshReport:
         """Refresh the table. With ``resume``, an extract waiting in ``stage_dir`` is used first."""
         log.info("%s: started", self.table)
-        target = open_target(spark, destination, self.table, self.schema)
         stage = f"{stage_dir}/{self.table}" if stage_dir else None
-        report = resume_refresh(spark, stage, target) if stage and resume else None
-        report = report or full_refresh(self.extract(spark, source), target, stage)
+        try:
+            target = open_target(spark, destination, self.table, self.schema)
+            report = resume_refresh(spark, stage, target) if stage and resume else None
+            report = report or full_refresh(self.extract(spark, source), target, stage)
+        except Exception as error:
+            log.error("%s: failed with %s", self.table, type(error).__name__)
+            raise
         log.info("%s: finished, %s", self.table, report)
         return report
 

@@ -171,9 +171,13 @@ class FolderTable:
         if label and self.has_label(label):
             return None
         folder = self._next_folder(kind, label or "rows")
-        row_count = write_counted(rows, folder, self.partition_by)
-        if check:
-            check(row_count)
+        try:
+            row_count = write_counted(rows, folder, self.partition_by)
+            if check:
+                check(row_count)
+        except Exception:
+            folder.remove()
+            raise
         folder.write_text(_MARKER)
         return Write(folder, row_count)
 

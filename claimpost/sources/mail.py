@@ -7,21 +7,22 @@ from email.header import Header
 from email.mime.text import MIMEText
 from email.utils import formatdate
 from functools import cached_property
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 from claimpost.sources.files import TaskFolder
 
+# The service took the message; will never take it; may take it later; or did not say.
+SENT = "sent"
+REFUSED = "refused"
+DEFERRED = "deferred"
+UNCONFIRMED = "unconfirmed"
 
-class MailRefused(Exception):
-    """The service will never take this message."""
 
+class Receipt(NamedTuple):
+    """What came of one attempt to hand over a message."""
 
-class MailDeferred(Exception):
-    """The service did not take the message, but may later."""
-
-
-class MailUnconfirmed(Exception):
-    """The connection broke, so the service may or may not have taken the message."""
+    result: str
+    detail: str | None = None
 
 
 @dataclass(frozen=True)
@@ -50,8 +51,7 @@ class MailService(Protocol):
     #: Whether handing over the same key twice still delivers one message.
     deduplicates: bool
 
-    def send(self, mail: Mail) -> None:
-        """Hand over a message, or raise one of the three mail errors."""
+    def send(self, mail: Mail) -> Receipt: ...
 
     def close(self) -> None: ...
 
@@ -67,11 +67,12 @@ class SpoolFolder:
     def _folder(self) -> TaskFolder:
         return TaskFolder(self.uri)
 
-    def send(self, mail: Mail) -> None:
+    def send(self, mail: Mail) -> Receipt:
         try:
             self._folder.put(f"{mail.key[-2:]}/{mail.key}.eml", mail.as_bytes())
         except OSError as error:
-            raise MailDeferred(str(error)) from error
+            return Receipt(DEFERRED, str(error))
+        return Receipt(SENT)
 
     def close(self) -> None:
         """There is no connection to close."""
@@ -89,21 +90,22 @@ class SmtpRelay:
     deduplicates = False
     _connection = None
 
-    def send(self, mail: Mail) -> None:
+    def send(self, mail: Mail) -> Receipt:
         try:
             self._connect()
         except OSError as error:
             self.close()
-            raise MailDeferred(str(error)) from error
+            return Receipt(DEFERRED, str(error))
         try:
             self._connection.sendmail(mail.sender, [mail.recipient], mail.as_bytes())
         except smtplib.SMTPRecipientsRefused as error:
-            raise self._declined(*error.recipients[mail.recipient]) from error
+            return self._declined(*error.recipients[mail.recipient])
         except smtplib.SMTPResponseException as error:
-            raise self._declined(error.smtp_code, error.smtp_error) from error
+            return self._declined(error.smtp_code, error.smtp_error)
         except OSError as error:
             self.close()
-            raise MailUnconfirmed(str(error)) from error
+            return Receipt(UNCONFIRMED, str(error))
+        return Receipt(SENT)
 
     def close(self) -> None:
         if self._connection:
@@ -118,8 +120,8 @@ class SmtpRelay:
         if self.user:
             self._connection.login(self.user, self.password)
 
-    def _declined(self, code: int, reason: bytes) -> Exception:
+    def _declined(self, code: int, reason: bytes) -> Receipt:
         if code >= 500:
-            return MailRefused(f"{code} {reason!r}")
+            return Receipt(REFUSED, f"{code} {reason!r}")
         self.close()
-        return MailDeferred(f"{code} {reason!r}")
+        return Receipt(DEFERRED, f"{code} {reason!r}")

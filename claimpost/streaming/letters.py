@@ -74,7 +74,7 @@ def start_queueing(
     """
 
     def queue(batch: DataFrame, _label: str) -> None:
-        answered = desk.answer(outbox.not_queued(distinct_requests(batch)))
+        answered = desk.answer(outbox.not_queued(distinct_requests(batch), few=True))
         outbox.add(answered.where(F.col("status") == OK))
 
     emails = requests.where(wants_email() & has_address())

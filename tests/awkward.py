@@ -48,7 +48,12 @@ TEMPLATES = [
         "Dear {insured_name},\n\n{{loss_date}} on {policy_number}:\n{vehicle_lines}\n{signature}",
         "{vehicle}: ${bi_per_person}/{bi_per_accident} {pd_limit} {comp_ded}{coll_ded} {loss_date}",
     ),
-    ("denial", "{vehicle_lines}", "{denial_reason} 100%s \\{claim_number}", "{coverage_description}"),
+    (
+        "denial",
+        "{vehicle_lines}",
+        "{denial_reason} 100%s \\{claim_number}",
+        "{coverage_description}",
+    ),
     ("Reminder ", "No placeholders", "{", "-"),
 ]
 WORDING_RULES = [
@@ -71,7 +76,8 @@ class _Dice(random.Random):
         return self.dirty(self.choice(keys))
 
     def number(self, highest):
-        return self.dirty(f"CLM-{self.choice([1, self.randint(1, highest), self.randint(1, highest)])}")
+        hot_or_not = [1, self.randint(1, highest), self.randint(1, highest)]
+        return self.dirty(f"CLM-{self.choice(hot_or_not)}")
 
     def time(self):
         return START + timedelta(

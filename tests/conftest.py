@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -12,7 +13,7 @@ from tests.support import write_tables
 def spark(tmp_path_factory):
     """A session that retries a failed task once, in a zone with daylight saving time."""
     home = tmp_path_factory.mktemp("spark")
-    java_options = f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.system.home={home}"
+    quick_start = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
     session = build_session(
         master="local[*, 2]",
         settings={
@@ -21,7 +22,7 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.sql.warehouse.dir": str(home / "warehouse"),
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": java_options,
+            "spark.driver.extraJavaOptions": f"{quick_start} -Dderby.system.home={home}",
         },
     )
     session.sparkContext.setLogLevel("OFF")
@@ -58,3 +59,20 @@ def configure(spark):
     yield change
     for name, value in before.items():
         spark.conf.set(name, value)
+
+
+@pytest.fixture(scope="module")
+def side_by_side(request):
+    """Start ``check(name)`` at once for all selected cases of a test that takes a ``name``.
+
+    Jobs on a few rows mostly wait for Spark's planner, so several fit beside each other.
+    """
+    with ThreadPoolExecutor(max_workers=6) as pool:
+
+        def start(test, check):
+            cases = [item for item in request.session.items if item.function is test]
+            names = [case.callspec.params["name"] for case in cases]
+            return {name: pool.submit(check, name) for name in names}
+
+        yield start
+        pool.shutdown(cancel_futures=True)

@@ -7,6 +7,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from claimpost.schemas import INPUT_SCHEMAS
 from claimpost.statements import statement
@@ -14,10 +15,8 @@ from claimpost.statements import statement
 
 def write_file(path, name, rows):
     """Write rows of the input table ``name``, given as tuples or as dicts of some columns."""
-    schema = to_arrow_schema(INPUT_SCHEMAS[name])
-    records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
     Path(path).parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(records, schema), path)
+    pq.write_table(_arrow_table(rows, INPUT_SCHEMAS[name]), path)
 
 
 def write_tables(folder, **tables):
@@ -31,7 +30,7 @@ def run_sql(data_dir, sql):
     """The column names and rows of a DuckDB query over the input tables."""
     with duckdb.connect() as database:
         for name in INPUT_SCHEMAS:
-            database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{data_dir}/{name}.parquet')")
+            database.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
         result = database.execute(sql)
         return [column[0] for column in result.description], result.fetchall()
 
@@ -83,3 +82,14 @@ def least_connected(nodes, pairs):
             merged = groups[left] | groups[right]
             groups.update(dict.fromkeys(merged, merged))
     return {node: min(group) for node, group in groups.items()}
+
+
+def frame(spark, rows, schema):
+    """A DataFrame of a few tuples. Going through Arrow spares the start of Python workers."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.createDataFrame(_arrow_table(rows, schema), schema)
+
+
+def _arrow_table(rows, schema):
+    records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, to_arrow_schema(schema))

@@ -1,5 +1,7 @@
 """Every job that has an SQL statement returns exactly the rows of that statement."""
 
+from functools import partial
+
 import pytest
 
 from claimpost.jobs import JOBS
@@ -16,13 +18,27 @@ END_TO_END_JOBS = [
 ]
 
 
+def check_job(spark, data_dir, name):
+    assert statement_rows(data_dir, name), "the input does not exercise this job"
+    assert_matches_sql(JOBS[name](spark, data_dir), data_dir, statement(name))
+
+
+@pytest.fixture(scope="module")
+def awkward_checks(spark, awkward_dir, side_by_side):
+    return side_by_side(test_job_on_awkward_rows, partial(check_job, spark, awkward_dir))
+
+
+@pytest.fixture(scope="module")
+def sample_checks(spark, sample_data, side_by_side):
+    data_dir = str(sample_data / "sf0.01")
+    return side_by_side(test_job_on_sample_tables, partial(check_job, spark, data_dir))
+
+
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_matches_its_statement_on_awkward_rows(spark, awkward_dir, name):
-    assert statement_rows(awkward_dir, name), "the input does not exercise this job"
-    assert_matches_sql(JOBS[name](spark, awkward_dir), awkward_dir, statement(name))
+def test_job_on_awkward_rows(awkward_checks, name):
+    awkward_checks[name].result()
 
 
 @pytest.mark.parametrize("name", END_TO_END_JOBS)
-def test_job_matches_its_statement_on_sample_tables(spark, sample_data, name):
-    data_dir = str(sample_data / "sf0.01")
-    assert_matches_sql(JOBS[name](spark, data_dir), data_dir, statement(name))
+def test_job_on_sample_tables(sample_checks, name):
+    sample_checks[name].result()
