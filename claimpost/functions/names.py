@@ -20,8 +20,11 @@ def name_form(name: Column | str) -> Column:
 
 def loose_name_form(name: Column | str) -> Column:
     """Like ``name_form``, but also without accents and punctuation, which systems treat unalike."""
-    capitals = F.translate(F.upper(name), "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values()))
-    return _sorted_words(F.regexp_replace(capitals, r"[\p{M}'’.]", ""), r"[^\p{L}\p{N}]")
+    capitals = F.upper(name)
+    is_ascii = F.octet_length(name) == F.length(name)
+    unaccented = F.translate(capitals, "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values()))
+    letters = F.when(is_ascii, capitals).otherwise(unaccented)
+    return _sorted_words(F.regexp_replace(letters, r"[\p{M}'’.]", ""), r"[^\p{L}\p{N}]")
 
 
 def _sorted_words(text: Column, separator: str) -> Column:

@@ -3,14 +3,16 @@
 Spark splits an oversized join partition only if both sides come straight from a shuffle, no later
 step relies on the join's partitioning, and the hot side is not the optional side of an outer join.
 A plain join to a table grouped by the same key fails the first condition, so a fleet policy or a
-null VIN would end up in one task. Joining on a fingerprint of the key as well as on the key meets
-the first two conditions everywhere. It also sorts faster, since keys that all begin alike
-(``CLM-0000...``) defeat Spark's prefix comparison.
+null VIN would end up in one task. Shuffling on a fingerprint of the key, which no other step uses,
+meets the first two conditions. It is also faster, since Spark sorts and hashes one bigint far more
+cheaply than text. The keys themselves are compared afterwards, so a collision does no harm.
 
 Nothing here forces a broadcast; Spark still picks one when it measures a side as small.
 """
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,13 +37,17 @@ def lookup(
     if mismatched := [key for key in keys if row_types[key] != table_types[key]]:
         raise TypeError(f"join keys must have the same type on both sides: {mismatched}")
 
-    partners = {key: f"_right_{key}" for key in keys}
     fingerprint = F.xxhash64(*keys)
+    if not null_safe:
+        fingerprint = F.when(reduce(operator.and_, map(F.isnotnull, keys)), fingerprint)
+    partners = {key: f"_right_{key}" for key in keys}
     right = table.withColumn(_RIGHT_PRINT, fingerprint).withColumnsRenamed(partners)
-    condition = [F.col(_LEFT_PRINT) == F.col(_RIGHT_PRINT)] + [
-        F.equal_null(key, partner) if null_safe else F.col(key) == F.col(partner)
+    # Spark would take a plain equality for one more column to shuffle and sort on.
+    same_keys = [
+        F.coalesce(F.col(key) == F.col(partner), F.isnull(key) & F.isnull(partner))
         for key, partner in partners.items()
     ]
+    condition = [F.col(_LEFT_PRINT) == F.col(_RIGHT_PRINT), *same_keys]
     joined = rows.withColumn(_LEFT_PRINT, fingerprint).join(right, condition, how)
     return joined.drop(_LEFT_PRINT, _RIGHT_PRINT, *partners.values())
 

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 
 from claimpost.functions.keys import normalized
 from claimpost.functions.text import vehicle_label
-from claimpost.operators.joins import lookup, matched, with_children
+from claimpost.operators.joins import lookup, with_children
 from claimpost.plans.coverage.pivot import pivot_coverages
 from claimpost.sources.tables import read_tables
-from claimpost.sources.workspace import materialize_counted
 
 # Up to this many claims, an 8-byte key for each is sent to all tasks to filter the large tables.
 MAX_BROADCAST_CLAIMS = 500_000
@@ -30,26 +29,22 @@ class Book:
     def read(cls, spark: SparkSession, location: str) -> Self:
         return cls(*read_tables(spark, location, "claims", "vehicles", "coverages"))
 
-    def only(self, wanted: DataFrame) -> Self:
-        """The book of the claims whose ``claim_id`` is in ``wanted``."""
-        return self.of_claims(matched(self.claims, wanted, ["claim_id"]))
+    def only(self, wanted: DataFrame, max_broadcast: int = MAX_BROADCAST_CLAIMS) -> Self:
+        """The book of the claims whose ``claim_id`` is in ``wanted``, which should be stored.
 
-    def of_claims(self, claims: DataFrame, max_broadcast: int = MAX_BROADCAST_CLAIMS) -> Self:
-        """The book of the given claims.
-
-        If they are few, other claims' vehicles and coverage are dropped as they are read, before
-        any shuffle. Otherwise the joins drop them; the results are the same.
+        If they are few, other claims' rows are dropped from all three tables as they are read,
+        before any shuffle. Otherwise the joins drop them; the results are the same.
         """
-        claims, claim_count = materialize_counted(claims)
-        if claim_count > max_broadcast:
-            return replace(self, claims=claims)
+        ids = wanted.select("claim_id")
+        if ids.count() > max_broadcast:
+            return replace(self, claims=self.claims.join(ids.distinct(), "claim_id", "left_semi"))
+        claims = self.claims.join(F.broadcast(ids), "claim_id", "left_semi")
         policy = F.xxhash64(normalized("policy_number"))
-        claim_ids = F.broadcast(claims.select("claim_id"))
         policies = F.broadcast(claims.select(policy.alias("wanted_policy")))
         return replace(
             self,
             claims=claims,
-            vehicles=self.vehicles.join(claim_ids, "claim_id", "left_semi"),
+            vehicles=self.vehicles.join(F.broadcast(ids), "claim_id", "left_semi"),
             coverages=self.coverages.join(policies, policy == F.col("wanted_policy"), "left_semi"),
         )
 

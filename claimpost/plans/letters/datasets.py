@@ -31,7 +31,7 @@ def look_up_claims(book: Book, requests: DataFrame) -> DataFrame:
     """The acknowledgment data of every claim whose number is a ``claim_number`` of ``requests``."""
     number = number_key()
     requested = matched(book.claims.select("*", number), requests.select(number), ["number_key"])
-    found = book.of_claims(requested.drop("number_key"))
+    found = book.only(materialize(requested.select("claim_id")))
     return letter_data(found).select("claim_id", *ACKNOWLEDGMENT_COLUMNS)
 
 

@@ -44,7 +44,7 @@ def requested_letters(requests: DataFrame, book: Book, templates: Sequence[Templ
         .groupBy("claim_id", "letter_type")
         .agg(F.count("*").alias("request_count"))
     )
-    letters = claim_files(book.only(wanted)).join(wanted, "claim_id")
+    letters = claim_files(book.only(wanted), templates).join(wanted, "claim_id")
     return letters.select(*wanted.columns, "claim_number", *letter_texts(templates))
 
 

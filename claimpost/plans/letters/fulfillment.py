@@ -60,7 +60,7 @@ def fulfill(
     downloads = FolderTable.ensure(spark, f"{out_dir}/downloads", _DOWNLOADS)
     outbox = Outbox(f"{out_dir}/outbox", queued_emails)
     served = book.only(decided.where(outcome.isin(DOWNLOAD, QUEUED)))
-    with materialized(spark, claim_files(served)) as (files, _):
+    with materialized(spark, claim_files(served, templates)) as (files, _):
         due = unmatched(decided.where(outcome == DOWNLOAD), downloads.read(), ["request_id"])
         downloads.append(with_letters(due, files, templates).select(*_DOWNLOADS.names))
         due = outbox.not_queued(decided.where(outcome == QUEUED))

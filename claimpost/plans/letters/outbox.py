@@ -54,7 +54,7 @@ def queue_emails(
     """Queue the valid email requests that are not queued yet, and return their messages."""
     emails = outbox.not_queued(requests.where(wants_email() & has_address()))
     due = materialize(accepted_requests(emails, book.claims).select(*ENVELOPE_COLUMNS))
-    return outbox.add(with_letters(due, claim_files(book.only(due)), templates))
+    return outbox.add(with_letters(due, claim_files(book.only(due), templates), templates))
 
 
 def email_outbox(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,25 +1,24 @@
 """Plain-text letters from templates.
 
-Templates become column expressions and are filled last, after all joins, so that no shuffle
-carries their text.
+Templates become column expressions. Subjects and bodies are filled last, after all joins, so that
+no shuffle carries their text.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimpost.functions.templates import fill_template
-from claimpost.functions.text import VEHICLE_PARTS, vehicle_label
+from claimpost.functions.text import vehicle_label
 from claimpost.functions.wording import DENIAL_REASON, coverage_description
 from claimpost.operators.joins import lookup
-from claimpost.plans.coverage.pivot import COVERAGE_FIELDS, MEASURE_NAMES
+from claimpost.plans.coverage.pivot import MEASURE_NAMES
 from claimpost.plans.letters.book import Book
 from claimpost.schemas import CLAIM_DETAILS
 from claimpost.sources.tables import read_table, settings_rows
 
-LETTER_PLACEHOLDERS = (*CLAIM_DETAILS, "denial_reason", "vehicle_lines")
 VEHICLE_PLACEHOLDERS = ("vehicle", *MEASURE_NAMES, "coverage_description")
 
 
@@ -32,20 +31,13 @@ class Template:
     body: str
     vehicle_line: str
 
-    def fill(self, text: str) -> Column:
-        """The subject or body for a row of ``claim_files``."""
-        return fill_template(text, LETTER_PLACEHOLDERS, self._letter_value)
+    def line(self, column: Callable[[str], Column] = F.col) -> Column:
+        """The line of one vehicle, whose parts, amounts and state ``column`` gives by name."""
 
-    def _letter_value(self, name: str) -> Column:
-        if name == "vehicle_lines":
-            return F.array_join(F.sort_array(F.transform("vehicles", self._line)), "\n")
-        return F.lit(DENIAL_REASON) if name == "denial_reason" else F.col(name)
-
-    def _line(self, vehicle: Column) -> Column:
         def value(name: str) -> Column:
             if name == "coverage_description":
-                return coverage_description(vehicle["state"], vehicle.getField)
-            return vehicle_label(vehicle.getField) if name == "vehicle" else vehicle[name]
+                return coverage_description(column("state"), column)
+            return vehicle_label(column) if name == "vehicle" else column(name)
 
         return fill_template(self.vehicle_line, VEHICLE_PLACEHOLDERS, value)
 
@@ -56,26 +48,30 @@ def read_templates(spark: SparkSession, location: str) -> list[Template]:
     return [Template(**row.asDict()) for row in rows]
 
 
-def claim_files(book: Book) -> DataFrame:
-    """One row per claim with all that its letters print: its details and its ``vehicles``.
+def claim_files(book: Book, templates: Sequence[Template]) -> DataFrame:
+    """One row per claim with all that its letters print: its details and ``vehicle_lines``.
 
-    A claim's vehicles are gathered because its letter lists every one; the array is smaller than
-    the letter. A claim without vehicles gets one null entry, which prints as an empty line item.
+    The latter holds a block of lines for each template. Gathering a claim's lines cannot be
+    avoided, as they all go into one letter. A claim without vehicles gets one line with gaps.
     """
-    vehicle = F.struct(*VEHICLE_PARTS, *COVERAGE_FIELDS)
+    blocks = [F.array_join(F.sort_array(F.collect_list(t.line())), "\n") for t in templates]
+    blanks = [template.line(lambda _: F.lit(None)) for template in templates]
     covered = book.with_coverage(book.claimed_vehicles())
-    vehicles = covered.groupBy("claim_id").agg(F.collect_list(vehicle).alias("vehicles"))
-    files = book.claims.join(vehicles, "claim_id", "left")
-    return files.withColumn("vehicles", F.coalesce("vehicles", F.array(F.lit(None))))
+    listed = covered.groupBy("claim_id").agg(F.array(*blocks).alias("vehicle_lines"))
+    lines = F.coalesce("vehicle_lines", F.array(*blanks)).cast("array<string>")
+    return book.claims.join(listed, "claim_id", "left").withColumn("vehicle_lines", lines)
 
 
 def letter_texts(templates: Sequence[Template]) -> list[Column]:
     """The ``subject`` and ``body`` for a row of ``claim_files`` that has a ``letter_type``."""
+    common = {name: F.col(name) for name in CLAIM_DETAILS} | {"denial_reason": F.lit(DENIAL_REASON)}
+    blocks = F.col("vehicle_lines")
     subjects, bodies = [], []
-    for template in templates:
-        applies = F.col("vehicles").isNotNull() & (F.col("letter_type") == template.letter_type)
-        subjects.append(F.when(applies, template.fill(template.subject)))
-        bodies.append(F.when(applies, template.fill(template.body)))
+    for index, template in enumerate(templates):
+        values = common | {"vehicle_lines": blocks[index]}
+        applies = blocks.isNotNull() & (F.col("letter_type") == template.letter_type)
+        subjects.append(F.when(applies, fill_template(template.subject, values, values.get)))
+        bodies.append(F.when(applies, fill_template(template.body, values, values.get)))
     no_letter = F.lit(None).cast("string")
     return [
         F.coalesce(*subjects, no_letter).alias("subject"),
@@ -86,7 +82,7 @@ def letter_texts(templates: Sequence[Template]) -> list[Column]:
 def render_all(book: Book, templates: Sequence[Template]) -> DataFrame:
     """A letter of every type for every claim."""
     letter_types = F.lit([template.letter_type for template in templates]).cast("array<string>")
-    letters = claim_files(book).withColumn("letter_type", F.explode(letter_types))
+    letters = claim_files(book, templates).withColumn("letter_type", F.explode(letter_types))
     return letters.select("claim_id", "letter_type", "claim_number", *letter_texts(templates))
 
 

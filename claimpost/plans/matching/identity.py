@@ -72,8 +72,9 @@ def evidence_edges(mentions: DataFrame, vehicles: DataFrame) -> DataFrame:
         F.col("claim_id").alias("record_id"), _tagged("vin", full_vin("vin")).alias("scope")
     )
     on_the_road = lookup(mentions.where(F.col("source") == "claims"), vins, ["record_id"], "inner")
-    evidence = on_paper.union(on_the_road.select(*on_paper.columns))
-    evidence = materialize(evidence.dropna().distinct())
+    sightings = on_paper.union(on_the_road.select(*on_paper.columns)).dropna(subset="node")
+    scope_sizes = sightings.groupBy("scope").agg((F.min("node") < F.max("node")).alias("shared"))
+    evidence = materialize(matched(sightings, scope_sizes.where("shared"), ["scope"]).distinct())
     names = (
         evidence.where(F.length("text") >= MIN_LENGTH_FOR_TYPOS)
         .groupBy("scope", "text")

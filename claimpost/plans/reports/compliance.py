@@ -67,11 +67,9 @@ def letter_review_sample(
     """A repeatable random sample of each state's requested denial letters."""
     book = Book.read(spark, data_dir)
     denials = accepted_requests(read_table(spark, data_dir, "letter_requests"), book.claims, DENIAL)
-    denied = book.only(denials)
+    denied = book.only(materialize(denials.select("claim_id").distinct()))
     drawn = materialize(sample_by_state(denied.claim_states(), size, seed))
-    letters = with_letters(
-        drawn.withColumn("letter_type", F.lit(DENIAL)),
-        claim_files(book.only(drawn)),
-        read_templates(spark, data_dir),
-    )
+    templates = read_templates(spark, data_dir)
+    files = claim_files(book.only(drawn), templates)
+    letters = with_letters(drawn.withColumn("letter_type", F.lit(DENIAL)), files, templates)
     return letters.select(*drawn.columns, "body")

@@ -8,13 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from claimpost.functions.times import hour_start, time_slot
 from claimpost.operators.joins import lookup, matched
-from claimpost.plans.letters.routing import OK, distinct_requests, route_batch
+from claimpost.plans.letters.routing import OK, route_batch
 from claimpost.schemas import LOCAL_TIME, LONG, STRING, schema_of
 from claimpost.sources.folder_table import KeyedTable
 from claimpost.sources.streams import backfill_stream
 from claimpost.sources.tables import read_table
 from claimpost.sources.workspace import fresh_path
-from claimpost.streaming.runner import start_batches
+from claimpost.streaming.runner import start_new_requests
 
 LATE_AFTER = timedelta(hours=1)
 SESSION_GAP = timedelta(minutes=30)
@@ -55,7 +55,7 @@ def start_hourly_counts(
         table.upsert(counts.groupBy(*_HOUR_KEY).agg(*sums), label)
 
     counted = requests.drop("recipient", "delivery", "adjuster_id")
-    return start_batches(distinct_requests(counted), add, [table], interval)
+    return start_new_requests(counted, add, table, interval)
 
 
 def session_pieces(requests: DataFrame) -> DataFrame:
@@ -110,7 +110,7 @@ def start_sessions(requests: DataFrame, path: str, interval: str | None = None)
         table.upsert(join_pieces(session_pieces(batch).union(reopened)), label, delete=reopened)
 
     timed = requests.select("request_id", "adjuster_id", "requested_at").dropna()
-    return start_batches(distinct_requests(timed), extend, [table], interval)
+    return start_new_requests(timed, extend, table, interval)
 
 
 def hourly_request_counts_stream(

@@ -26,8 +26,8 @@ from claimpost.schemas import LOCAL_TIME, LONG, STRING, schema_of
 from claimpost.sources.folder_table import FolderTable
 from claimpost.sources.streams import backfill_stream
 from claimpost.sources.tables import read_table
-from claimpost.sources.workspace import fresh_path, materialize
-from claimpost.streaming.runner import start_batches
+from claimpost.sources.workspace import fresh_path, materialize, materialized
+from claimpost.streaming.runner import start_batches, start_new_requests
 
 ANSWERS = schema_of(
     request_id=LONG,
@@ -44,7 +44,7 @@ class LetterDesk:
     """What it takes to answer any request, prepared once so that a batch only looks it up."""
 
     def __init__(self, book: Book, templates: Sequence[Template]):
-        self.files = materialize(claim_files(book).withColumn("number_key", number_key()))
+        self.files = materialize(claim_files(book, templates).select("*", number_key()))
         self.templates = templates
 
     def answer(self, requests: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ def start_answering(
         answers.append(desk.answer(batch).select(*ANSWERS.names), label)
 
     asked = requests.select("request_id", "requested_at", "claim_number", "letter_type")
-    return start_batches(distinct_requests(asked), answer, [answers], interval)
+    return start_new_requests(asked, answer, answers, interval)
 
 
 def start_queueing(
@@ -74,8 +74,10 @@ def start_queueing(
     """
 
     def queue(batch: DataFrame, _label: str) -> None:
-        answered = desk.answer(outbox.not_queued(distinct_requests(batch), few=True))
-        outbox.add(answered.where(F.col("status") == OK))
+        waiting = outbox.not_queued(distinct_requests(batch), few=True)
+        with materialized(requests.sparkSession, waiting) as (due, due_count):
+            if due_count:
+                outbox.add(desk.answer(due).where(F.col("status") == OK))
 
     emails = requests.where(wants_email() & has_address())
     asked = emails.select("request_id", "recipient", "claim_number", "letter_type")

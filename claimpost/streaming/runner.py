@@ -11,6 +11,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from claimpost.plans.letters.routing import distinct_requests
 from claimpost.sources.folder_table import FolderTable
 from claimpost.sources.workspace import materialized
 
@@ -25,6 +26,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -39,25 +41,36 @@ def start_batches(
     With an ``interval`` such as ``"1 minute"`` the stream runs until it is stopped; without, it
     ends when it has caught up. Its progress is kept inside the first of the ``tables`` that it
     writes, since neither is of use without the other.
-
-    Each batch is stored before it is handed over. It can then be read repeatedly, and its joins
-    are planned adaptively, which Spark turns off inside a stateful stream.
     """
-    spark = stream.sparkSession
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        with materialized(spark, batch) as (rows, row_count):
-            if row_count:
-                handle(rows, f"batch-{batch_id}")
+        handle(batch, f"batch-{batch_id}")
         for table in tables:
             table.compact(COMPACT_AFTER_BATCHES)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(process).outputMode("update").trigger(**trigger)
-    with _defaults(spark, _STATE_SETTINGS):
+    with _defaults(stream.sparkSession, _STATE_SETTINGS):
         return writer.option("checkpointLocation", tables[0].folder / "_progress").start()
 
 
+def start_new_requests(
+    requests: DataFrame, handle: BatchHandler, table: FolderTable, interval: str | None = None
+) -> StreamingQuery:
+    """Like ``start_batches``, but ``handle`` sees each request only the first time it arrives.
+
+    The requests are stored before they are handed over. They can then be read repeatedly, and
+    their joins are planned adaptively, which Spark turns off inside a stateful stream.
+    """
+
+    def handle_stored(batch: DataFrame, label: str) -> None:
+        with materialized(requests.sparkSession, batch) as (rows, row_count):
+            if row_count:
+                handle(rows, label)
+
+    return start_batches(distinct_requests(requests), handle_stored, [table], interval)
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply those settings that the session leaves open, for the length of a block."""

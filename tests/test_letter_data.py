@@ -168,7 +168,7 @@ def test_repeated_coverage_rows_change_nothing(book):
 @pytest.mark.parametrize("max_broadcast", [0, 100])
 def test_a_part_of_the_book_has_the_rows_of_the_whole(book, max_broadcast):
     some = F.col("claim_id").isin(4, 5, 9, 11)
-    part = book.of_claims(book.claims.where(some), max_broadcast)
+    part = book.only(book.claims.where(some), max_broadcast)
     assert bag(letter_data(part)) == bag(letter_data(book).where(some))
 
 
