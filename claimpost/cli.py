@@ -5,12 +5,17 @@ import inspect
 import logging
 import os
 from collections.abc import Sequence
+from dataclasses import replace
 from pathlib import Path
 
 from claimpost.jobs import JOBS, JOBS_BY_SUBJECT
+from claimpost.plans.sync.extracts import query_extract
+from claimpost.plans.sync.loading import append_by_position, full_refresh
 from claimpost.plans.sync.snapshots import SCHEDULED_SYNCS, TRIAL_SYNC
 from claimpost.session import build_session
 from claimpost.sources.folder_table import store
+from claimpost.sources.jdbc import Database
+from claimpost.sources.tables import is_folder, open_target
 
 log = logging.getLogger(__name__)
 
@@ -39,9 +44,12 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _sync(arguments: argparse.Namespace) -> None:
     if arguments.resume and not arguments.stage_dir:
         raise ValueError("--resume needs the --stage-dir of the run that stopped")
-    spark = build_session(f"claimpost sync {arguments.table}")
-    for sync in _SYNCS[arguments.table]:
-        sync.run(
+    syncs = _SYNCS[arguments.snapshot]
+    if arguments.into and len(syncs) > 1:
+        raise ValueError("--into needs a single snapshot")
+    spark = build_session(f"claimpost sync {arguments.snapshot}")
+    for sync in syncs:
+        replace(sync, table=arguments.into or sync.table).run(
             spark,
             arguments.source,
             arguments.destination,
@@ -50,7 +58,20 @@ def _sync(arguments: argparse.Namespace) -> None:
         )
 
 
+def _load(arguments: argparse.Namespace) -> None:
+    spark = build_session(f"claimpost load {arguments.table}")
+    sql = arguments.sql_file.read_text(encoding="utf-8")
+    if arguments.in_database:
+        extract = Database(spark, arguments.source).query(sql, arguments.split_by)
+    else:
+        extract = query_extract(spark, arguments.source, sql=sql, parameters=dict(arguments.param))
+    target = open_target(spark, arguments.destination, arguments.table, extract.schema)
+    (append_by_position if arguments.append else full_refresh)(extract, target)
+
+
 def _run(arguments: argparse.Namespace) -> None:
+    if not is_folder(arguments.destination):
+        raise ValueError("the destination of a job must be a folder")
     job = JOBS[arguments.job]
     spark = build_session(f"claimpost {arguments.job}")
     log.info("%s: started", arguments.job)
@@ -86,11 +107,22 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
 
     sync = commands.add_parser("sync", parents=[locations], help="refresh serving tables")
-    sync.add_argument("table", nargs="?", choices=_SYNCS, default="all")
+    sync.add_argument("snapshot", nargs="?", choices=_SYNCS, default="all")
+    sync.add_argument("--into", metavar="TABLE", help="the table, if it has another name")
     sync.add_argument("--stage-dir", help="a shared folder that keeps extracts until they load")
     sync.add_argument("--resume", action="store_true", help="load a waiting extract, if any")
     sync.set_defaults(command=_sync)
 
+    load = commands.add_parser("load", parents=[locations], help="refresh a table from a query")
+    load.add_argument("table")
+    load.add_argument("sql_file", type=Path)
+    load.add_argument("--append", action="store_true", help="keep the table's earlier rows")
+    engine = load.add_mutually_exclusive_group()
+    engine.add_argument("--param", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
+    engine.add_argument("--in-database", action="store_true", help="let the source run the SQL")
+    load.add_argument("--split-by", metavar="COLUMN", help="with --in-database: read in parallel")
+    load.set_defaults(command=_load)
+
     run = commands.add_parser("run", parents=[locations], help="run a job and store its output")
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--show", type=int, metavar="ROWS", help="print some rows of the result")

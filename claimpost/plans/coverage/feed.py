@@ -14,7 +14,7 @@ from claimpost.plans.coverage.pivot import (
 )
 from claimpost.plans.sync.loading import append_by_position
 from claimpost.schemas import AMOUNT_COLUMNS, INPUT_SCHEMAS
-from claimpost.sources.folder_table import FolderTable, KeyedTable, store
+from claimpost.sources.folder_table import FolderTable, store
 from claimpost.sources.tables import read_table
 from claimpost.sources.workspace import fresh_path
 
@@ -70,7 +70,7 @@ def ingest_feed(feed: DataFrame, out_dir: str) -> DataFrame:
     return lines.select("line_id", "file_name", "status", *FIELDS.names)
 
 
-def merge_coverages(table: KeyedTable, coverages: DataFrame) -> None:
+def merge_coverages(table: FolderTable, coverages: DataFrame) -> None:
     """Raise a stored pivot by new coverage rows, writing only the vehicles that change.
 
     ``action`` records how a row compares with the table as it was first stored.
@@ -112,7 +112,7 @@ def coverage_pivot_merge(
     """Merge the feed into the stored limits and deductibles without rebuilding them."""
     out_dir = out_dir or fresh_path(spark, "coverage-merge")
     starting = coverage_pivot(spark, data_dir).withColumn("action", F.lit("unchanged"))
-    table = KeyedTable.starting_with(starting, f"{out_dir}/vehicle_limits", key=VEHICLE_KEY)
+    table = FolderTable.starting_with(starting, f"{out_dir}/vehicle_limits", key=VEHICLE_KEY)
     merge_coverages(table, read_accepted_coverages(spark, data_dir))
     return table.read()
 

@@ -23,7 +23,7 @@ from claimpost.plans.letters.outbox import ENVELOPE_COLUMNS, Outbox, queue_email
 from claimpost.plans.letters.rendering import read_templates
 from claimpost.schemas import INT, LONG, STRING, schema_of
 from claimpost.sources.files import Folder
-from claimpost.sources.folder_table import KeyedTable
+from claimpost.sources.folder_table import FolderTable
 from claimpost.sources.mail import (
     DEFERRED,
     REFUSED,
@@ -69,7 +69,7 @@ class Dispatcher:
     def dispatch(self, messages: DataFrame, ledger_path: str) -> DataFrame:
         """Send the messages that are still due, and return the whole ledger."""
         spark = messages.sparkSession
-        ledger = KeyedTable.ensure(spark, ledger_path, LEDGER, key=["request_id"])
+        ledger = FolderTable.ensure(spark, ledger_path, LEDGER, key=["request_id"])
         so_far = ledger.read().select("request_id", "result", "attempts")
         due = (
             messages.join(so_far, "request_id", "left")

@@ -41,7 +41,7 @@ class Outbox:
     def add(self, messages: DataFrame) -> DataFrame:
         """Queue messages, all or none, and return them as stored."""
         entries = messages.select(*MESSAGE_COLUMNS, F.localtimestamp().alias("queued_at"))
-        return self.table.read_write(self.table.append(entries)).select(*MESSAGE_COLUMNS)
+        return self.table.rows_of(self.table.append(entries)).select(*MESSAGE_COLUMNS)
 
     def messages(self) -> DataFrame:
         """All messages added since the outbox was started."""

@@ -2,7 +2,8 @@
 
 A *party* is a name on a policy. Two parties are the same insured if
 
-* their names are equal or nearly so, and they share a policy, a claim number or a vehicle; or
+* their names are equal or nearly so, and they share a policy, a claim number or a vehicle;
+* one is a policy's usual name and the other adds words to it, such as ``Trust`` or a co-insured; or
 * their names are equal and so rare that a namesake is unlikely. How unlikely is learned from the
   data, as in the frequency-based record linkage of Fellegi and Sunter (1969).
 
@@ -83,6 +84,18 @@ def evidence_edges(mentions: DataFrame, vehicles: DataFrame) -> DataFrame:
     return star_edges(evidence, ["scope", "text"]).union(near_equal_edges(names))
 
 
+def extended_name_edges(parties: DataFrame) -> DataFrame:
+    """Links to a policy's usual name from those of its names that hold all of that name's words."""
+    preference = F.struct("mentions", -F.length("text"), "text")
+    main = F.max_by(F.struct("text", "node"), preference).alias("main")
+    words, main_words = F.split("text", " "), F.split("main.text", " ")
+    return (
+        lookup(parties, parties.groupBy("policy").agg(main), ["policy"], "inner")
+        .where((F.size(main_words) > 1) & (F.size(F.array_except(main_words, words)) == 0))
+        .select(F.col("node").alias("left"), F.col("main.node").alias("right"))
+    )
+
+
 def same_holder_probabilities(parties: DataFrame, party_count: int) -> DataFrame:
     """For each name on several policies, the ``probability`` that one insured holds them.
 
@@ -110,11 +123,8 @@ def same_holder_probabilities(parties: DataFrame, party_count: int) -> DataFrame
     return chances.where(recurs).select("text", probability.alias("probability"))
 
 
-def rare_name_edges(mentions: DataFrame) -> DataFrame:
+def rare_name_edges(parties: DataFrame, party_count: int) -> DataFrame:
     """Links between the policies of a name that is too rare to be a coincidence."""
-    parties, party_count = materialize_counted(
-        mentions.dropna(subset=["policy", "node"]).select("text", "node").distinct()
-    )
     probabilities = same_holder_probabilities(parties, party_count)
     certain = probabilities.where(F.col("probability") >= MIN_PROBABILITY)
     return star_edges(matched(parties, certain, ["text"]), ["text"])
@@ -123,13 +133,20 @@ def rare_name_edges(mentions: DataFrame) -> DataFrame:
 def resolve_identities(claims: DataFrame, vehicles: DataFrame, extracts: DataFrame) -> DataFrame:
     """Give every claim and extract row its ``insured_id``, usual name and number of policies."""
     mentions = materialize(name_mentions(claims, extracts))
-    edges = evidence_edges(mentions, vehicles).union(rare_name_edges(mentions))
+    parties, party_count = materialize_counted(
+        mentions.groupBy("policy", "text", "node").agg(F.count("*").alias("mentions")).dropna()
+    )
+    edges = (
+        evidence_edges(mentions, vehicles)
+        .union(extended_name_edges(parties))
+        .union(rare_name_edges(parties, party_count))
+    )
     identified = with_component(mentions, "node", edges, "insured_id")
     identified = materialize(identified.drop("number", "text", "node"))
 
     spellings = identified.groupBy("insured_id", "insured_name").count()
     names = spellings.groupBy("insured_id").agg(
-        F.min_by("insured_name", F.struct(-F.col("count"), "insured_name")).alias("standard_name")
+        F.max_by("insured_name", F.struct("count", "insured_name")).alias("standard_name")
     )
     policies = identified.groupBy("insured_id").agg(
         F.count_distinct("policy").alias("policy_count")

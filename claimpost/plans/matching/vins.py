@@ -25,19 +25,20 @@ def suggest_vins(book: Book) -> DataFrame:
     claimed = book.claimed_vehicles().select("claim_id", *vehicle).dropna()
     uncovered = materialize(lookup(claimed, insured, ["policy", "vin"], "left_anti").distinct())
 
-    suspects = _by_part(uncovered)
+    suspects = _by_part(uncovered.select("policy", "vin").distinct())
     plausible = matched(_by_part(insured), suspects, ["other_part"])
     masked_key = ["policy", "position", "masked"]
     candidates = _by_position(plausible).select(*masked_key, F.col("vin").alias("candidate"))
-    return (
+    suggestions = (
         lookup(_by_position(suspects), never_broadcast(candidates), masked_key, "inner")
-        .groupBy("claim_id", "vin")
+        .groupBy("policy", "vin")
         .agg(
             F.min("candidate").alias("suggested_vin"),
             F.min_by("position", "candidate").alias("position"),
             F.count("*").alias("candidate_count"),
         )
     )
+    return lookup(uncovered, suggestions, ["policy", "vin"], "inner").drop("policy")
 
 
 def vin_typo_matches(spark: SparkSession, data_dir: str) -> DataFrame:

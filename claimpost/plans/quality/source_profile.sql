@@ -1,3 +1,4 @@
+-- The job also reports the columns of an empty table, which this statement leaves out.
 WITH cells AS (
     SELECT 'claims' AS table_name, *
     FROM (SELECT COLUMNS(*)::VARCHAR FROM claims)

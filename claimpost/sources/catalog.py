@@ -20,6 +20,9 @@ class CatalogTable:
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
 
+    def count(self) -> int:
+        return self.read().count()
+
     def replace(self, rows: DataFrame) -> None:
         self._padded(rows).write.insertInto(self.name, overwrite=True)
 

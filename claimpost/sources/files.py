@@ -25,6 +25,9 @@ class Folder:
         """The path with its file system spelled out."""
         return self._files.makeQualified(self._root).toUri().toASCIIString()
 
+    def is_file(self) -> bool:
+        return self._files.getFileStatus(self._root).isFile()
+
     def contains(self, name: str) -> bool:
         return self._files.exists(self._hadoop_path(self / name))
 

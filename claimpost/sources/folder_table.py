@@ -62,7 +62,7 @@ class _Version:
 
 
 class FolderTable:
-    """An existing table that is replaced in full or appended to."""
+    """An existing table. With a key, a key's rows are those of the last write that named it."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -111,12 +111,25 @@ class FolderTable:
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not affect the DataFrame."""
-        return self._scan(self._paths(self._current()), self.schema)
+        current = self._current()
+        updates = [version for version in current if version.kind == _DELTA]
+        if not (self.key and updates):
+            return self._scan(self._paths(current), self.schema)
+        newest = self._numbered(updates).groupBy(*self.key).agg(F.max("_number").alias("_newest"))
+        rows = self._numbered(current).where(F.isnull(_DELETED))
+        return (
+            lookup(rows, newest, self.key, null_safe=True)
+            .where(F.isnull("_newest") | (F.col("_newest") == F.col("_number")))
+            .drop(_DELETED, "_number", "_newest")
+        )
 
-    def read_write(self, write: Write) -> DataFrame:
+    def rows_of(self, write: Write) -> DataFrame:
         """The rows that one write stored."""
         return self._scan([write.folder.path], self.schema)
 
+    def count(self) -> int:
+        return self.read().count()
+
     def replace(
         self, rows: DataFrame, label: str | None = None, *, check: RowCountCheck | None = None
     ) -> Write | None:
@@ -130,6 +143,21 @@ class FolderTable:
         """Add rows without touching the others. Returns nothing if the label was written before."""
         return self._write(self._conformed(rows), _DELTA, label)
 
+    def upsert(
+        self, rows: DataFrame, label: str | None = None, *, delete: DataFrame | None = None
+    ) -> Write | None:
+        """Drop all rows of the keys in ``rows`` and ``delete``, then add ``rows``, in one step.
+
+        Null is a key like any other. Only the update is written, however large the table is.
+        """
+        if not self.key:
+            raise ValueError(f"table {self} has no key")
+        update = rows.withColumn(_DELETED, F.lit(None).cast(BOOLEAN))
+        if delete is not None:
+            markers = delete.select(*self.key, F.lit(True).alias(_DELETED))
+            update = update.unionByName(markers, allowMissingColumns=True)
+        return self._write(self._conformed(update, _DELETED), _DELTA, label)
+
     def truncate(self) -> None:
         """Leave the table without rows, keeping its definition."""
         self._next_folder(_FULL, "empty").write_text(_MARKER)
@@ -139,9 +167,6 @@ class FolderTable:
         if sum(version.kind == _DELTA for version in self._current()) > max_deltas:
             self.replace(self.read())
 
-    def has_label(self, label: str) -> bool:
-        return any(v.label == label and self._is_committed(v) for v in self._versions())
-
     def superseded_paths(self) -> list[str]:
         """The subfolders that a retention job may delete once their readers have finished.
 
@@ -168,7 +193,7 @@ class FolderTable:
     def _write(
         self, rows: DataFrame, kind: str, label: str | None, check: RowCountCheck | None = None
     ) -> Write | None:
-        if label and self.has_label(label):
+        if label and self._has_label(label):
             return None
         folder = self._next_folder(kind, label or "rows")
         try:
@@ -181,6 +206,9 @@ class FolderTable:
         folder.write_text(_MARKER)
         return Write(folder, row_count)
 
+    def _has_label(self, label: str) -> bool:
+        return any(v.label == label and self._is_committed(v) for v in self._versions())
+
     def _next_folder(self, kind: str, label: str) -> NewFolder:
         number = max((version.number for version in self._versions()), default=0) + 1
         return NewFolder(self.spark, self.folder / _Version(number, kind, label).name)
@@ -209,39 +237,6 @@ class FolderTable:
             return reduce(DataFrame.union, map(reader.parquet, paths)).select(*schema.names)
         return reader.parquet(*paths)
 
-
-class KeyedTable(FolderTable):
-    """A table that is updated by key, at a cost that depends on the update and not on the table."""
-
-    def upsert(
-        self, rows: DataFrame, label: str | None = None, *, delete: DataFrame | None = None
-    ) -> Write | None:
-        """Drop all rows of the keys in ``rows`` and ``delete``, then add ``rows``, in one step.
-
-        Null is a key like any other.
-        """
-        update = rows.withColumn(_DELETED, F.lit(None).cast(BOOLEAN))
-        if delete is not None:
-            markers = delete.select(*self.key, F.lit(True).alias(_DELETED))
-            update = update.unionByName(markers, allowMissingColumns=True)
-        return self._write(self._conformed(update, _DELETED), _DELTA, label)
-
-    append = upsert
-
-    def read(self) -> DataFrame:
-        """For each key, the rows of the last write that named it."""
-        current = self._current()
-        updates = [version for version in current if version.kind == _DELTA]
-        if not updates:
-            return self._scan(self._paths(current), self.schema)
-        newest = self._numbered(updates).groupBy(*self.key).agg(F.max("_number").alias("_newest"))
-        rows = self._numbered(current).where(F.isnull(_DELETED))
-        return (
-            lookup(rows, newest, self.key, null_safe=True)
-            .where(F.isnull("_newest") | (F.col("_newest") == F.col("_number")))
-            .drop(_DELETED, "_number", "_newest")
-        )
-
     def _numbered(self, versions: Sequence[_Version]) -> DataFrame:
         """All that the versions stored, each row with its version's number."""
         schema = StructType([*self.schema, StructField(_DELETED, BOOLEAN)])

@@ -118,6 +118,9 @@ class DatabaseTable:
     def read(self, split_by: str | None = None) -> DataFrame:
         return self.database.query(f"SELECT * FROM {self.name}", split_by)
 
+    def count(self) -> int:
+        return int(self.database.query(f"SELECT COUNT(*) AS n FROM {self.name}").first()[0])
+
     def replace(self, rows: DataFrame) -> None:
         self.truncate()
         self.append(rows)

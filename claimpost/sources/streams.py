@@ -4,22 +4,23 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from claimpost.schemas import INPUT_SCHEMAS
 from claimpost.sources.files import Folder
 from claimpost.sources.tables import read_table, table_path
 
 BACKFILL_BATCHES = 3
+MAX_FILES_PER_BATCH = 10_000
 
 # Small enough that a batch of a large table still spreads over many tasks.
 _MAX_ROWS_PER_FILE = 250_000
 
 
 def read_stream(
-    spark: SparkSession, folder: str, name: str, files_per_batch: int = 1_000
+    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = MAX_FILES_PER_BATCH
 ) -> DataFrame:
-    """The files that land in a folder, read with the declared schema of the table ``name``."""
-    reader = spark.readStream.schema(INPUT_SCHEMAS[name])
+    """The files that land in a folder, read with one of the declared ``INPUT_SCHEMAS``."""
+    reader = spark.readStream.schema(schema)
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
@@ -28,16 +29,17 @@ def backfill_stream(
 ) -> DataFrame:
     """A stored table as a stream of several batches, to bring a streaming job up to date.
 
-    A table of many files is streamed from where it lies. One of too few is first cut into more,
-    below ``work_dir``; a restart finds these files and cuts again only if the table has changed.
+    A folder of files is streamed from where it lies, so a later run reads only the new files. A
+    single file is first cut into several below ``work_dir``, and again whenever it has changed.
     """
     table = read_table(spark, data_dir, name)
-    folder, file_count = table_path(data_dir, name), len(table.inputFiles())
-    if file_count < batches:
-        inbox = Folder(spark, f"{work_dir}/inbox/{name}")
-        _cut(table, inbox, batches)
-        folder, file_count = inbox.path, sum(file.endswith(".parquet") for file in inbox.names())
-    return read_stream(spark, folder, name, max(1, math.ceil(file_count / batches)))
+    folder = Folder(spark, table_path(str(data_dir), name))
+    if folder.is_file():
+        folder = Folder(spark, f"{work_dir}/inbox/{name}")
+        _cut(table, folder, batches)
+        table = spark.read.schema(table.schema).parquet(folder.path)
+    files_per_batch = min(math.ceil(len(table.inputFiles()) / batches), MAX_FILES_PER_BATCH)
+    return read_stream(spark, folder.path, table.schema, max(files_per_batch, 1))
 
 
 def _cut(table: DataFrame, inbox: Folder, batches: int) -> None:

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from claimpost.schemas import INPUT_SCHEMAS, resolve_schema
+from claimpost.schemas import resolve_schema
 from claimpost.sources.catalog import CatalogTable
 from claimpost.sources.folder_table import FolderTable
+from claimpost.sources.identifiers import checked_table_name
 from claimpost.sources.jdbc import Database, DatabaseTable
 
 # Templates and wording rules are written by hand, so a table with more rows is the wrong table.
@@ -29,6 +30,8 @@ class Target(Protocol):
 
     def read(self) -> DataFrame: ...
 
+    def count(self) -> int: ...
+
     def replace(self, rows: DataFrame) -> object: ...
 
     def append(self, rows: DataFrame) -> object: ...
@@ -36,6 +39,10 @@ class Target(Protocol):
     def truncate(self) -> None: ...
 
 
+def is_database(location: str) -> bool:
+    return location.startswith(_JDBC)
+
+
 def is_folder(location: str) -> bool:
     return not location.startswith((_JDBC, _CATALOG))
 
@@ -44,22 +51,24 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def read_any_table(spark: SparkSession, location: str, name: str) -> DataFrame:
+    """A table with the columns that its source reports. A database is read in parallel."""
+    if is_folder(location):
+        return spark.read.parquet(table_path(location, name))
+    if is_database(location):
+        table = DatabaseTable(Database(spark, location), name)
+        return table.read(split_by=table.schema.names[0])
+    return _catalog_table(spark, location, name).read()
+
+
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     """An input table with its declared columns and types; a missing column is an error."""
     location = str(location)
+    found = read_any_table(spark, location, name)
+    schema = resolve_schema(name, found.schema)
     if is_folder(location):
-        path = table_path(location, name)
-        schema = resolve_schema(name, spark.read.parquet(path).schema)
-        return spark.read.schema(schema).parquet(path)
-
-    if location.startswith(_JDBC):
-        table = DatabaseTable(Database(spark, location), name)
-        schema = resolve_schema(name, table.schema)
-        rows = table.read(split_by=INPUT_SCHEMAS[name].names[0])
-    else:
-        rows = CatalogTable(spark, f"{location.removeprefix(_CATALOG)}.{name}").read()
-        schema = resolve_schema(name, rows.schema)
-    return rows.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in schema))
+        return spark.read.schema(schema).parquet(table_path(location, name))
+    return found.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in schema))
 
 
 def read_tables(spark: SparkSession, location: str, *names: str) -> list[DataFrame]:
@@ -76,8 +85,12 @@ def settings_rows(table: DataFrame, name: str) -> list[Row]:
 
 def open_target(spark: SparkSession, location: str, name: str, schema: StructType) -> Target:
     """A serving table. In a folder it is created with ``schema`` if it is not there yet."""
-    if location.startswith(_JDBC):
+    if is_folder(location):
+        return FolderTable.ensure(spark, f"{location}/{checked_table_name(name)}", schema)
+    if is_database(location):
         return DatabaseTable(Database(spark, location), name)
-    if location.startswith(_CATALOG):
-        return CatalogTable(spark, f"{location.removeprefix(_CATALOG)}.{name}")
-    return FolderTable.ensure(spark, f"{location}/{name}", schema)
+    return _catalog_table(spark, location, name)
+
+
+def _catalog_table(spark: SparkSession, location: str, name: str) -> CatalogTable:
+    return CatalogTable(spark, f"{location.removeprefix(_CATALOG)}.{name}")

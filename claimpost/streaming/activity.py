@@ -10,7 +10,7 @@ from claimpost.functions.times import hour_start, time_slot
 from claimpost.operators.joins import lookup, matched
 from claimpost.plans.letters.routing import OK, route_batch
 from claimpost.schemas import LOCAL_TIME, LONG, STRING, schema_of
-from claimpost.sources.folder_table import KeyedTable
+from claimpost.sources.folder_table import FolderTable
 from claimpost.sources.streams import backfill_stream
 from claimpost.sources.tables import read_table
 from claimpost.sources.workspace import fresh_path
@@ -44,8 +44,8 @@ def count_by_hour(routed: DataFrame) -> DataFrame:
 def start_hourly_counts(
     requests: DataFrame, claims: DataFrame, path: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Add each batch's new requests to the hourly counts in the ``KeyedTable`` at ``path``."""
-    table = KeyedTable.ensure(requests.sparkSession, path, HOURLY_COUNTS, key=_HOUR_KEY)
+    """Add each batch's new requests to the hourly counts in the table at ``path``."""
+    table = FolderTable.ensure(requests.sparkSession, path, HOURLY_COUNTS, key=_HOUR_KEY)
     sums = [F.sum(name).alias(name) for name in HOURLY_COUNTS.names if name not in _HOUR_KEY]
 
     def add(batch: DataFrame, label: str) -> None:
@@ -90,12 +90,12 @@ def join_pieces(pieces: DataFrame) -> DataFrame:
 
 
 def start_sessions(requests: DataFrame, path: str, interval: str | None = None) -> StreamingQuery:
-    """Keep the working sessions in the ``KeyedTable`` at ``path`` current.
+    """Keep the working sessions in the table at ``path`` current.
 
     A batch rewrites only the sessions within reach of its own requests.
     """
     spark = requests.sparkSession
-    table = KeyedTable.ensure(spark, path, SESSIONS, key=["adjuster_id", "first_at"])
+    table = FolderTable.ensure(spark, path, SESSIONS, key=["adjuster_id", "first_at"])
 
     def extend(batch: DataFrame, label: str) -> None:
         reach = batch.groupBy("adjuster_id").agg(
@@ -121,7 +121,7 @@ def hourly_request_counts_stream(
     path = f"{out_dir}/hourly_counts"
     requests = backfill_stream(spark, data_dir, "letter_requests", out_dir)
     start_hourly_counts(requests, read_table(spark, data_dir, "claims"), path).awaitTermination()
-    return KeyedTable(spark, path).read()
+    return FolderTable(spark, path).read()
 
 
 def adjuster_sessions_stream(
@@ -132,4 +132,4 @@ def adjuster_sessions_stream(
     path = f"{out_dir}/sessions"
     requests = backfill_stream(spark, data_dir, "letter_requests", out_dir)
     start_sessions(requests, path).awaitTermination()
-    return KeyedTable(spark, path).read()
+    return FolderTable(spark, path).read()

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from claimpost.functions.wording import coverage_description
 from claimpost.plans.changes.merge import ClaimStore
 from claimpost.plans.coverage.pivot import VEHICLE_KEY, pivot_coverages
-from claimpost.sources.folder_table import KeyedTable
+from claimpost.sources.folder_table import FolderTable
 from claimpost.sources.streams import backfill_stream
 from claimpost.sources.tables import read_table
 from claimpost.sources.workspace import fresh_path
@@ -22,15 +22,16 @@ def start_merging_changes(
 
 
 def start_wording(coverages: DataFrame, path: str, interval: str | None = None) -> StreamingQuery:
-    """Keep the ``KeyedTable`` at ``path`` current with each vehicle's amounts, state and wording.
+    """Keep the table at ``path`` current with each vehicle's amounts, state and wording.
 
     The running maxima are Spark's streaming state, and a batch writes only its own vehicles.
     """
     described = pivot_coverages(coverages).withColumn(
         "coverage_description", coverage_description(F.col("state"))
     )
-    table = KeyedTable.ensure(coverages.sparkSession, path, described.schema, key=VEHICLE_KEY)
-    return start_batches(described, table.upsert, [table], interval)
+    table = FolderTable.ensure(coverages.sparkSession, path, described.schema, key=VEHICLE_KEY)
+    # No label: Spark needs a replayed batch to run in full, and repeating its upsert is harmless.
+    return start_batches(described, lambda batch, _label: table.upsert(batch), [table], interval)
 
 
 def claim_changes_stream(
@@ -51,4 +52,4 @@ def coverage_wording_stream(
     out_dir = out_dir or fresh_path(spark, "wording-stream")
     path = f"{out_dir}/vehicle_wording"
     start_wording(backfill_stream(spark, data_dir, "coverages", out_dir), path).awaitTermination()
-    return KeyedTable(spark, path).read()
+    return FolderTable(spark, path).read()

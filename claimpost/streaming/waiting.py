@@ -20,7 +20,7 @@ from claimpost.plans.letters.routing import (
     route_batch,
 )
 from claimpost.schemas import LOCAL_TIME, LONG, STRING, schema_of
-from claimpost.sources.folder_table import KeyedTable
+from claimpost.sources.folder_table import FolderTable
 from claimpost.sources.streams import backfill_stream
 from claimpost.sources.tables import read_table
 from claimpost.sources.workspace import fresh_path, materialized
@@ -55,10 +55,10 @@ class WaitingRoom:
     def __init__(self, out_dir: str, claims: DataFrame):
         self.spark = claims.sparkSession
         self.claims = claims
-        self.held = KeyedTable.ensure(
+        self.held = FolderTable.ensure(
             self.spark, f"{out_dir}/outcomes", schema_of(**_HELD, **_DECISION), key=["request_id"]
         )
-        self.arrivals = KeyedTable.ensure(
+        self.arrivals = FolderTable.ensure(
             self.spark, f"{out_dir}/arrivals", _ARRIVALS, key=["number_key"]
         )
 

@@ -14,7 +14,7 @@ from claimpost.statements import statement
 
 
 def write_file(path, name, rows):
-    """Write rows of the input table ``name``, given as tuples or as dicts of some columns."""
+    """Write rows of the input table ``name``, given as tuples of its leading columns."""
     Path(path).parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(_arrow_table(rows, INPUT_SCHEMAS[name]), path)
 
@@ -91,5 +91,5 @@ def frame(spark, rows, schema):
 
 
 def _arrow_table(rows, schema):
-    records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    records = [dict(zip(schema.names, row)) for row in rows]
     return pa.Table.from_pylist(records, to_arrow_schema(schema))

@@ -6,7 +6,7 @@ from claimpost.cli import DESTINATION_VARIABLE, SOURCE_VARIABLE, main
 from claimpost.jobs import JOBS
 from claimpost.sources.folder_table import FolderTable
 from claimpost.statements import statement
-from tests.support import assert_matches_sql, write_tables
+from tests.support import assert_matches_sql, bag, frame, write_tables
 
 
 @pytest.fixture(autouse=True)
@@ -31,8 +31,22 @@ def test_sync_fills_both_tables_and_fails_on_an_empty_source(
 
 def test_resume_fetches_anew_if_nothing_is_waiting(spark, out_dir, tmp_path):
     assert main(["sync", "trial", "--resume"]) == 1
-    assert main(["sync", "trial", "--resume", "--stage-dir", str(tmp_path / "stage")]) == 0
-    assert FolderTable(spark, f"{out_dir}/claim_snapshot").read().count() == 100
+    stage_dir = str(tmp_path / "stage")
+    assert main(["sync", "trial", "--resume", "--stage-dir", stage_dir, "--into", "trial"]) == 0
+    assert FolderTable(spark, f"{out_dir}/trial").count() == 100
+
+
+def test_load_binds_parameters_or_lets_a_database_run_the_query(spark, out_dir, tmp_path):
+    sql_file = tmp_path / "extract.sql"
+    sql_file.write_text("SELECT insured_name FROM {claims} WHERE claim_id = :id")
+    assert main(["load", "names", str(sql_file), "--param", "id", "1"]) == 0
+
+    # An in-memory database inside the test's own JVM.
+    url = "jdbc:derby:memory:cli;create=true"
+    frame(spark, [("Bo",)], "NAME string").write.jdbc(url, "people")
+    sql_file.write_text("SELECT name FROM people;")
+    assert main(["load", "names", str(sql_file), "--source", url, "--in-database", "--append"]) == 0
+    assert bag(FolderTable(spark, f"{out_dir}/names").read()) == bag([("Ada Quill",), ("Bo",)])
 
 
 def test_run_stores_a_job_result(spark, awkward_dir, out_dir):

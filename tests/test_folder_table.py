@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from claimpost.schemas import LONG, STRING, SchemaError, schema_of
 from claimpost.sources.files import NewFolder
-from claimpost.sources.folder_table import FolderTable, KeyedTable
+from claimpost.sources.folder_table import FolderTable
 from claimpost.sources.workspace import materialized, shared_folder
 from tests.support import bag, frame
 
@@ -36,7 +36,7 @@ def test_a_reader_keeps_its_rows_while_the_table_is_replaced(spark, out_dir):
 
 def test_upserts_replace_and_delete_by_key_and_survive_compaction(spark, out_dir):
     start = frame(spark, [("a", 1), ("a", 1), ("b", 2), ("c", 3), (None, 4), ("e", 5)], SCHEMA)
-    table = KeyedTable.starting_with(start, out_dir, key=["key"])
+    table = FolderTable.starting_with(start, out_dir, key=["key"])
     table.upsert(frame(spark, [("a", 6), (None, 7)], SCHEMA), delete=start.where("value in (2, 3)"))
     table.upsert(frame(spark, [("a", 8), ("a", 8), ("b", 9)], SCHEMA), "last")
     expected = bag([("a", 8), ("a", 8), ("b", 9), (None, 7), ("e", 5)])

@@ -81,7 +81,7 @@ def test_identities_join_variants_but_not_namesakes(spark, tmp_path):
 
     insureds = {
         "moved": [("A1", "Zoë O'Vine-Hart"), ("a1\t", "OVINE HART, ZOE"), ("A2", "Zoe Ovina Hart")],
-        "bought the car": [("B1", "Perrin Stoll")],
+        "bought the car": [("B1", "Perrin Stoll"), ("B1", "Perrin Stoll Family Trust")],
         "firm": [("F1", "Xanthor Quibble"), ("F2", "Xanthor Quibble")],
         "short name": [("S1", "Al Ng")],
         "spouse": [("S1", "Jo Ng")],

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from claimpost.jobs import JOBS, JOBS_BY_SUBJECT
+from claimpost.schemas import INPUT_SCHEMAS
 from claimpost.sources.folder_table import FolderTable
 from claimpost.sources.streams import backfill_stream, read_stream
 from claimpost.statements import statement
@@ -61,15 +62,24 @@ def test_a_single_file_is_backfilled_in_several_batches(spark, awkward_dir, out_
     assert bag(copy.read()) == bag(awkward_tables()["vehicles"])
 
 
+def test_a_folder_is_streamed_in_place_and_only_its_new_files_are_read(spark, tmp_path, out_dir):
+    copy = FolderTable.ensure(spark, f"{out_dir}/copy", INPUT_SCHEMAS["vehicles"])
+    for claim_id in (1, 2):
+        write_file(tmp_path / f"vehicles.parquet/{claim_id}.parquet", "vehicles", [(claim_id,)])
+        stream = backfill_stream(spark, str(tmp_path), "vehicles", out_dir)
+        runner.start_batches(stream, copy.append, [copy]).awaitTermination()
+    assert bag(copy.read().select("claim_id")) == bag([(1,), (2,)])
+
+
 def test_a_running_stream_picks_up_new_files(spark, tmp_path, out_dir):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
-    stream = read_stream(spark, str(inbox), "vehicles")
+    stream = read_stream(spark, str(inbox), INPUT_SCHEMAS["vehicles"])
     copy = FolderTable.ensure(spark, out_dir, stream.schema)
     query = runner.start_batches(stream, copy.append, [copy], interval="100 milliseconds")
     try:
         for claim_id in (1, 2):
-            write_file(inbox / ".draft", "vehicles", [{"claim_id": claim_id}])
+            write_file(inbox / ".draft", "vehicles", [(claim_id,)])
             (inbox / ".draft").rename(inbox / f"{claim_id}.parquet")
             query.processAllAvailable()
         query.processAllAvailable()
