@@ -15,7 +15,7 @@ _BASE_LETTERS = {
 
 def name_form(name: Column | str) -> Column:
     """The name's words in capitals and in sorted order, so that "Last, First" is "First Last"."""
-    return _sorted_words(F.upper(name), "[ ,]")
+    return _sorted_words(F.replace(F.upper(name), F.lit(","), F.lit(" ")))
 
 
 def loose_name_form(name: Column | str) -> Column:
@@ -24,8 +24,9 @@ def loose_name_form(name: Column | str) -> Column:
     is_ascii = F.octet_length(name) == F.length(name)
     unaccented = F.translate(capitals, "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values()))
     letters = F.when(is_ascii, capitals).otherwise(unaccented)
-    return _sorted_words(F.regexp_replace(letters, r"[\p{M}'’.]", ""), r"[^\p{L}\p{N}]")
+    bare = F.regexp_replace(letters, r"[\p{M}'’.]", "")
+    return _sorted_words(F.regexp_replace(bare, r"[^\p{L}\p{N} ]", " "))
 
 
-def _sorted_words(text: Column, separator: str) -> Column:
-    return F.array_join(F.sort_array(F.array_remove(F.split(text, separator), "")), " ")
+def _sorted_words(text: Column) -> Column:
+    return F.array_join(F.sort_array(F.array_remove(F.split(text, " "), "")), " ")

@@ -55,7 +55,7 @@ JOBS_BY_SUBJECT: dict[str, list[Job]] = {
         snapshots.acknowledgment_snapshot_sync,
         snapshots.scheduled_sync_run,
         snapshots.claim_extract,
-        snapshots.trial_extract,
+        snapshots.first_claims,
         snapshots.extract_metrics,
         snapshots.positional_mapping,
         snapshots.positional_load,

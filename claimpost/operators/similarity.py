@@ -1,12 +1,14 @@
 """Linking texts that are at most two edits apart, exactly and without comparing all pairs.
 
-Two edits leave one third of a text intact, so texts are compared only within blocks that share a
-third (Li, Deng, Wang and Feng, "Pass-Join", VLDB 2011). Where a block is crowded, as with a common
-word, its texts are not compared at all. Each lists the patterns that it leaves when two places
-are blanked out, and texts with a common pattern are linked to the first of them. Either way the
-work for a text is bounded by its length, whatever the number of other texts.
+Cut a text into four pieces, and two edits leave two of them intact. So texts are compared only
+within blocks that share two pieces (after Li, Deng, Wang and Feng, "Pass-Join", VLDB 2011). Where a
+block is crowded, as with a common word, its texts are not compared at all. Each lists the patterns
+that it leaves when two places are blanked out, and texts with a common pattern are linked to the
+first of them. Either way the work for a text is bounded by its length, however many others exist.
 """
 
+from itertools import combinations, product
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,31 +16,31 @@ from claimpost.operators.joins import lookup, matched, never_broadcast, unmatche
 from claimpost.sources.workspace import materialize, materialize_counted
 
 MAX_EDITS = 2
+_PIECES = 4
+_COLUMNS = ("scope", "text", "node")
+
+# A scope with no more texts than this is one block, as cutting them up would cost more.
+SMALL_SCOPE = 16
 
 # A text of n characters has about 2 * n * n patterns. A block is crowded, so that patterns are the
 # cheaper way, once it has this many texts for each n * n.
-CROWDING = 0.5
-
-# Where a third of a text can reappear in one that is 0 to 2 longer: (extra length, third, shift).
-_PLACEMENTS = [
-    (extra, third, shift)
-    for extra in range(MAX_EDITS + 1)
-    for third in range(3)
-    for shift in range(-third, third + 1)
-    if abs(extra - shift) <= MAX_EDITS - third
-]
-_OWN_THIRDS = [(0, third, 0) for third in range(3)]
+CROWDING = 8
 
 
-def near_equal_edges(texts: DataFrame, crowding: float = CROWDING) -> DataFrame:
+def near_equal_edges(
+    texts: DataFrame, small_scope: int = SMALL_SCOPE, crowding: float = CROWDING
+) -> DataFrame:
     """Edges that connect exactly the nodes which chains of near-equal texts connect.
 
     ``texts`` has one row per ``scope`` and ``text``, with a bigint ``node``. Only texts of one
     scope are linked. The edges run from ``left`` to ``right`` and may include repeats and loops.
     """
     shared = texts.groupBy("scope").count().where(F.col("count") > 1)
-    texts = materialize(matched(texts.select("scope", "text", "node"), shared, ["scope"]))
-    members, visitors = _in_blocks(texts, _OWN_THIRDS), _in_blocks(texts, _PLACEMENTS)
+    texts = materialize(lookup(texts.select(*_COLUMNS), shared, ["scope"], "inner"))
+    is_small = F.col("count") <= small_scope
+    whole = texts.where(is_small).select(*_COLUMNS, F.xxhash64("scope").alias("block"))
+    members = whole.union(_in_blocks(texts.where(~is_small), max_growth=0))
+    visitors = whole.union(_in_blocks(texts.where(~is_small), max_growth=MAX_EDITS))
 
     sizes = members.groupBy("block", F.length("text").alias("length")).count()
     crowd = crowding * F.pow("length", 2)
@@ -51,14 +53,34 @@ def near_equal_edges(texts: DataFrame, crowding: float = CROWDING) -> DataFrame:
     )
 
 
-def _in_blocks(texts: DataFrame, placements: list[tuple[int, int, int]]) -> DataFrame:
-    """A row for each block that a text enters under one of the placements."""
-    placed = texts.withColumn("placement", F.explode(F.lit([list(p) for p in placements])))
-    extra, third, shift = (F.col("placement")[index] for index in range(3))
-    length = F.length("text") - extra
-    start, end = (F.floor(length * cut / 3).cast("int") + shift for cut in (third, third + 1))
-    block = F.xxhash64("scope", length, third, _slice(start, end))
-    return placed.select(*texts.columns, block.alias("block"))
+def _placements(max_growth: int) -> list[list[int]]:
+    """Where a text's intact pieces can lie in an edited copy that is at least as long.
+
+    A placement is the copy's extra length, followed by each intact piece's number and shift.
+    """
+    placements = set()
+    for edited in combinations(range(_PIECES), MAX_EDITS):
+        for growths in product(range(-1, MAX_EDITS + 1), repeat=MAX_EDITS):
+            if sum(growths) < 0 or sum(map(abs, growths)) > max_growth:
+                continue
+            placement = [sum(growths)]
+            for piece in sorted(set(range(_PIECES)) - set(edited)):
+                placement += [piece, sum(g for at, g in zip(edited, growths) if at < piece)]
+            placements.add(tuple(placement))
+    return sorted(map(list, placements))
+
+
+def _in_blocks(texts: DataFrame, max_growth: int) -> DataFrame:
+    """A row for the block of each text that this one could be an edited copy of."""
+    placed = texts.withColumn("placement", F.explode(F.lit(_placements(max_growth))))
+    placement = F.col("placement")
+    length = F.length("text") - placement[0]
+    intact = []
+    for index in range(_PIECES - MAX_EDITS):
+        piece, shift = placement[2 * index + 1], placement[2 * index + 2]
+        start, end = ((length * cut / _PIECES).cast("int") + shift for cut in (piece, piece + 1))
+        intact += [piece, _slice(start, end)]
+    return placed.select(*_COLUMNS, F.xxhash64("scope", length, *intact).alias("block"))
 
 
 def _compared(visitors: DataFrame, members: DataFrame) -> DataFrame:

@@ -29,20 +29,24 @@ _SKETCH_BITS = 15
 def roll_up_volume(routed: DataFrame) -> DataFrame:
     """Counts by month, letter type and status; ``level`` is how many of the three a row uses."""
     dimensions = ["month", "letter_type", "status"]
+    counts = {
+        "request_count": F.count("*"),
+        "email_count": F.count_if("email"),
+        "claim_count": F.count_distinct("claim_id"),
+    }
+    level = len(dimensions) - F.bit_count(F.grouping_id())
     totals = (
         routed.withColumns({"month": month_start(F.col("requested_at")), "email": wants_email()})
         .rollup(*dimensions)
-        .agg(
-            (len(dimensions) - F.bit_count(F.grouping_id())).alias("level"),
-            F.count("*").alias("request_count"),
-            F.count_if("email").alias("email_count"),
-            F.count_distinct("claim_id").alias("claim_count"),
-        )
+        .agg(level.alias("level"), *(count.alias(name) for name, count in counts.items()))
+    )
+    # Spark's rollup of no rows lacks the grand total, so an empty one is added in.
+    empty_total = routed.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("level"))
+    return (
+        totals.unionByName(empty_total, allowMissingColumns=True)
+        .groupBy("level", *dimensions)
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts))
     )
-    # A rollup of no rows lacks its grand total.
-    grand_total = routed.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("level"))
-    counts = ["request_count", "email_count", "claim_count"]
-    return totals.join(grand_total, "level", "full").fillna(0, counts)
 
 
 def daily_workload(routed: DataFrame) -> DataFrame:

@@ -54,9 +54,14 @@ def claim_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trial_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The claims of a trial load: the first by number, so that a trial can be repeated."""
+    """Some claims for a trial load. They are the first that come, so little has to be read."""
+    return claim_extract(spark, data_dir).limit(TRIAL_ROWS)
+
+
+def first_claims(spark: SparkSession, data_dir: str, *, rows: int = TRIAL_ROWS) -> DataFrame:
+    """A repeatable preview of the claim snapshot: its first rows by claim number."""
     order = [F.asc_nulls_last(column) for column in CLAIM_SNAPSHOT.names]
-    return claim_extract(spark, data_dir).orderBy(*order).limit(TRIAL_ROWS)
+    return claim_extract(spark, data_dir).orderBy(*order).limit(rows)
 
 
 def denial_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +139,10 @@ def acknowledgment_snapshot_sync(
 
 
 def scheduled_sync_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run the claim and denial syncs and report what each fetched and loaded."""
+    """Run the claim and denial syncs and report what each fetched and loaded.
+
+    A scheduler starts the same syncs with ``claimpost sync``; see ``claimpost.cli``.
+    """
     destination = out_dir or fresh_path(spark, "serving")
     reports = [
         (sync.table, *astuple(sync.run(spark, data_dir, destination))) for sync in SCHEDULED_SYNCS

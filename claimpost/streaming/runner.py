@@ -50,7 +50,7 @@ def start_batches(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(process).outputMode("update").trigger(**trigger)
-    with _defaults(stream.sparkSession, _STATE_SETTINGS):
+    with _stream_defaults(stream.sparkSession):
         return writer.option("checkpointLocation", tables[0].folder / "_progress").start()
 
 
@@ -72,8 +72,12 @@ def start_new_requests(
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply those settings that the session leaves open, for the length of a block."""
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the settings that the session leaves open, while a stream starts and copies them."""
+    settings = dict(_STATE_SETTINGS)
+    if spark.sparkContext.master.startswith("local"):
+        # Each partition has its own state store, and one machine has no use for Spark's 200.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, settings[name])

@@ -18,6 +18,7 @@ from claimpost.plans.sync.loading import (
     full_refresh,
     resume_refresh,
 )
+from claimpost.plans.sync.snapshots import claim_snapshot_capped_sync, claim_snapshot_sync
 from claimpost.schemas import INPUT_SCHEMAS, LONG, STRING, SchemaError, schema_of
 from claimpost.sources.catalog import CatalogTable
 from claimpost.sources.folder_table import FolderTable
@@ -115,6 +116,20 @@ def test_a_stopped_load_is_finished_without_the_source(spark, target, tmp_path,
     assert resume_refresh(spark, stage_dir, target) is None
 
 
+def test_a_trial_load_replaces_the_snapshot_with_a_hundred_claims(spark, awkward_dir, out_dir):
+    everything = bag(claim_snapshot_sync(spark, awkward_dir, out_dir))
+    trial = bag(claim_snapshot_capped_sync(spark, awkward_dir, out_dir))
+    assert trial.total() == 100 and trial < everything
+
+
+def test_rows_that_a_database_took_twice_are_noticed(spark, database_table, monkeypatch):
+    append = database_table.append
+    monkeypatch.setattr(database_table, "append", lambda rows: append(rows.union(rows)))
+    for load in (full_refresh, append_by_position):
+        with pytest.raises(RuntimeError, match="rows instead of"):
+            load(spark.range(3), database_table)
+
+
 def test_a_database_load_spans_batches_and_keeps_defaults(spark, database_table):
     full_refresh(spark.range(10_001, numPartitions=1).select("id", "id"), database_table)
     loaded = database_table.read().groupBy("note").agg(F.count_distinct("amount"))

@@ -134,8 +134,12 @@ def test_components_of_a_chain_a_hub_and_loose_ends(spark, final_edges):
     assert bag(connected_components(edges, final_edges)) == bag(expected.items())
 
 
-@pytest.mark.parametrize("crowding", [0, 0.1, 1_000], ids=["patterns", "mixed", "comparisons"])
-def test_near_equal_edges_connect_what_comparing_all_pairs_connects(spark, crowding):
+@pytest.mark.parametrize(
+    ("small_scope", "crowding"),
+    [(0, 0), (0, 1_000), (6, 0.1)],
+    ids=["patterns", "comparisons", "mixed"],
+)
+def test_near_equal_edges_connect_what_comparing_all_pairs_connects(spark, small_scope, crowding):
     dice = random.Random(7)
     words = {
         (scope, "".join(dice.choices("ab𝐀", k=dice.randint(1, 9))))
@@ -149,7 +153,8 @@ def test_near_equal_edges_connect_what_comparing_all_pairs_connects(spark, crowd
         if texts[left][0] == texts[right][0] and edit_distance(texts[left][1], texts[right][1]) <= 2
     }
     rows = [(node, *text) for node, text in texts.items()]
-    edges = near_equal_edges(frame(spark, rows, "node long, scope int, text string"), crowding)
+    table = frame(spark, rows, "node long, scope int, text string")
+    edges = near_equal_edges(table, small_scope, crowding)
     found = {tuple(sorted(edge)) for edge in edges.where("left != right").distinct().collect()}
-    assert found <= near
+    assert found == near if crowding > 1 else found <= near
     assert least_connected(texts, found) == least_connected(texts, near)

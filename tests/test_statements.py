@@ -1,5 +1,6 @@
-"""Every job that has an SQL statement returns exactly the rows of that statement."""
+"""Every job that has an SQL statement returns exactly its rows, by joins on equal keys only."""
 
+import re
 from functools import partial
 
 import pytest
@@ -20,7 +21,9 @@ END_TO_END_JOBS = [
 
 def check_job(spark, data_dir, name):
     assert statement_rows(data_dir, name), "the input does not exercise this job"
-    assert_matches_sql(JOBS[name](spark, data_dir), data_dir, statement(name))
+    result = JOBS[name](spark, data_dir)
+    assert_matches_sql(result, data_dir, statement(name))
+    assert not re.search("NestedLoopJoin|CartesianProduct|EvalPython", executed_plan(result))
 
 
 @pytest.fixture(scope="module")
