@@ -4,7 +4,6 @@ import re
 from collections.abc import Callable, Collection
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from claimpost.functions.text import concat_text
 
@@ -16,6 +15,4 @@ def fill_template(template: str, names: Collection[str], value: Callable[[str],
     searched for placeholders itself.
     """
     pieces = re.split(r"\{(" + "|".join(map(re.escape, names)) + r")\}", template)
-    return concat_text(
-        *(value(piece) if index % 2 else F.lit(piece) for index, piece in enumerate(pieces))
-    )
+    return concat_text(*(value(piece) if at % 2 else piece for at, piece in enumerate(pieces)))

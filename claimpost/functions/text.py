@@ -8,23 +8,24 @@ from pyspark.sql import functions as F
 VEHICLE_PARTS = ("model_year", "make", "model")
 
 
-def concat_text(*parts: Column) -> Column:
-    """Join values of any type without separators, skipping nulls. The result is never null.
+def concat_text(*parts: Column | str) -> Column:
+    """Join literal texts and values of any type, skipping nulls. The result is never null.
 
     Integers print plainly, decimals at their declared scale and dates as yyyy-MM-dd.
     """
-    return F.concat_ws("", *(part.cast("string") for part in parts))
+    texts = (F.lit(part) if isinstance(part, str) else part.cast("string") for part in parts)
+    return F.concat_ws("", *texts)
 
 
 def optional_clause(lead_text: str, value: Column) -> Column:
     """The lead text and the value, or an empty string if the value is null. Zero is a value."""
-    return F.when(value.isNotNull(), concat_text(F.lit(lead_text), value)).otherwise("")
+    return F.when(value.isNotNull(), concat_text(lead_text, value)).otherwise("")
 
 
 def vehicle_label(part: Callable[[str], Column] = F.col) -> Column:
     """Year, make and model; both spaces stay even if a part is missing."""
     year, make, model = map(part, VEHICLE_PARTS)
-    return concat_text(year, F.lit(" "), make, F.lit(" "), model)
+    return concat_text(year, " ", make, " ", model)
 
 
 def is_blank(text: Column | str) -> Column:

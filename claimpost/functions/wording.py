@@ -52,7 +52,7 @@ def compose(wording: Wording, amount: Callable[[str], Column] = F.col) -> Column
         if clause.optional:
             parts.append(optional_clause(clause.lead_text, value))
         else:
-            parts += [F.lit(clause.lead_text), value]
+            parts += [clause.lead_text, value]
     return concat_text(*parts)
 
 

@@ -62,24 +62,14 @@ def unmatched(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFr
     return lookup(rows, others.select(*keys).distinct(), keys, "left_anti")
 
 
-def lookup_few(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A ``lookup`` for stored rows that are usually far fewer than the table's, such as a batch.
-
-    The kept side of an outer join cannot be broadcast. Cutting the table down to the rows' keys
-    first lets Spark broadcast those if they are small, and then the table is not shuffled.
-    """
-    return lookup(rows, matched(table, rows, keys), keys)
-
-
 def with_children(parents: DataFrame, children: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A left outer join in which one parent may own most of the children.
 
-    Spark cannot split the optional side of an outer join, so this is an inner join followed by
-    the parents without children.
+    Spark cannot split the optional side of an outer join, so this is an inner join together with
+    the parents that have no children.
     """
-    return lookup(parents, children, keys, "inner").unionByName(
-        unmatched(parents, children, keys), allowMissingColumns=True
-    )
+    childless = unmatched(parents, children, keys)
+    return childless.unionByName(lookup(children, parents, keys, "inner"), allowMissingColumns=True)
 
 
 def never_broadcast(exploded: DataFrame) -> DataFrame:

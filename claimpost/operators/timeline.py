@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from claimpost.functions.times import time_slot
 
-SLOT_WIDTH = timedelta(minutes=5)
+SLOT_WIDTH = timedelta(hours=1)
 
 
 @dataclass(frozen=True)

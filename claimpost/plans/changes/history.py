@@ -90,20 +90,31 @@ def outdated_emails(
 
 
 def claim_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store every version of each claim's letter details with the period in which it held."""
+    """Store how each claim's details developed, for audits of past letters.
+
+    Versions are numbered from 1. ``valid_from`` is null for details that were there from the start
+    and ``valid_to`` for those that still hold; a deletion leaves a gap.
+    """
     versions = claim_versions(*read_tables(spark, data_dir, "claims", "claim_changes"))
     return store(versions, f"{out_dir or fresh_path(spark, 'history')}/claim_history")
 
 
 def request_claim_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The claim details that held when each letter was requested, to check or reprint it."""
+    """Each request with its claim as it stood at that moment, to reprint the letter.
+
+    ``existed`` is false, and the details are null, if the claim was deleted or not yet created.
+    """
     return claims_as_requested(
         *read_tables(spark, data_dir, "letter_requests", "claims", "claim_changes")
     )
 
 
 def letters_to_reissue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Emailed letters whose claim was corrected, deleted or restored after they were queued."""
+    """The emails that are out of date, because their claim changed after they were queued.
+
+    The ``reason`` is ``changed``, ``deleted`` or ``restored``. An edit that was undone does not
+    count.
+    """
     return outdated_emails(
         *read_tables(spark, data_dir, "queued_emails", "letter_requests", "claims", "claim_changes")
     )

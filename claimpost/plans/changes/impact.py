@@ -32,5 +32,5 @@ def changed_wordings(book: Book, new_coverages: DataFrame) -> DataFrame:
 
 
 def wording_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The claims whose denial wording the delivered coverage files would change."""
+    """A preview of the feed: the denial texts that would read differently once it is loaded."""
     return changed_wordings(Book.read(spark, data_dir), read_accepted_coverages(spark, data_dir))

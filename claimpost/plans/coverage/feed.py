@@ -91,13 +91,21 @@ def merge_coverages(table: FolderTable, coverages: DataFrame) -> None:
 def coverage_feed_ingest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Parse delivered coverage files into typed rows and quarantine the lines that do not fit."""
+    """Sort the lines of delivered files into usable coverage rows and a quarantine.
+
+    Every line but the headers is returned with its ``status``: ``ok``, ``bad_field_count`` or
+    ``bad_amount``.
+    """
     feed = read_table(spark, data_dir, "coverage_feed")
     return ingest_feed(feed, out_dir or fresh_path(spark, "coverage-feed"))
 
 
 def bulk_append(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Append the feed's accepted lines to the stored coverage table."""
+    """Add the feed's good lines to the stored coverage rows, leaving those untouched.
+
+    The table starts as a copy of ``coverages``. Lines are added as they are, repeats included, each
+    time this runs.
+    """
     out_dir = out_dir or fresh_path(spark, "bulk-append")
     table = FolderTable.starting_with(
         read_table(spark, data_dir, "coverages"), f"{out_dir}/coverages"
@@ -109,7 +117,11 @@ def bulk_append(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def coverage_pivot_merge(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Merge the feed into the stored limits and deductibles without rebuilding them."""
+    """Let the feed raise a stored ``coverage_pivot``, without reading the old coverage rows.
+
+    The result equals a pivot of old and new rows together. Each row's ``action`` is ``inserted``,
+    ``updated`` or ``unchanged``.
+    """
     out_dir = out_dir or fresh_path(spark, "coverage-merge")
     starting = coverage_pivot(spark, data_dir).withColumn("action", F.lit("unchanged"))
     table = FolderTable.starting_with(starting, f"{out_dir}/vehicle_limits", key=VEHICLE_KEY)

@@ -60,5 +60,5 @@ def pivot_coverages(coverages: DataFrame, *, case_sensitive: bool = False) -> Da
 
 
 def coverage_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Limits, deductibles and state of every insured vehicle, with or without a claim."""
+    """The amounts and state that letters would use for each vehicle on any policy."""
     return pivot_coverages(read_table(spark, data_dir, "coverages"))

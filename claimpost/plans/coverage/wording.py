@@ -52,11 +52,14 @@ def describe_by_rules(pivot: DataFrame, wordings: Mapping[str | None, Wording])
 
 
 def coverage_wording(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The state's wording for every insured vehicle, in whole dollars and with cents."""
+    """How each insured vehicle's coverage reads in its state, with and without cents."""
     return describe_vehicles(coverage_pivot(spark, data_dir))
 
 
 def rule_based_wording(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Wording composed from a table of clauses, so that a new state needs no new code."""
+    """Coverage texts from the ``wording_rules`` table, which compliance staff can edit.
+
+    ``used_default`` marks the vehicles whose state has no rules of its own.
+    """
     wordings = wordings_from_rules(read_table(spark, data_dir, "wording_rules"))
     return describe_by_rules(coverage_pivot(spark, data_dir), wordings)

@@ -50,7 +50,7 @@ class Book:
 
     def claimed_vehicles(self) -> DataFrame:
         """Each vehicle row beside its claim. Claims without a vehicle are left out."""
-        return lookup(self.claims, self.vehicles, ["claim_id"], "inner")
+        return lookup(self.vehicles, self.claims, ["claim_id"], "inner")
 
     def with_coverage(self, rows: DataFrame) -> DataFrame:
         """Add the amounts and state for each row's policy and VIN, and ``is_covered``."""

@@ -49,23 +49,40 @@ def data_for_requests(book: Book, accepted: DataFrame) -> DataFrame:
 
 
 def acknowledgment_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Claim details, vehicle, limits and deductibles for every claim and vehicle."""
+    """The facts that an acknowledgment letter confirms to the insured.
+
+    There is a row for each vehicle row of a claim, or a single row if it has none. It holds the
+    claim as written, the vehicle's label and the five amounts, which are null where no coverage
+    matches.
+    """
     return letter_data(Book.read(spark, data_dir)).select(*ACKNOWLEDGMENT_COLUMNS)
 
 
 def denial_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Claim details, vehicle, state wording and denial reason for every claim and vehicle."""
+    """The facts and the state's coverage wording that a denial letter must give.
+
+    The rows are those of ``acknowledgment_dataset``. Every claim gets them, whether or not it has
+    been denied, so that a letter can be produced on request.
+    """
     return letter_data(Book.read(spark, data_dir)).select(*DENIAL_COLUMNS)
 
 
 def claim_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Claim, vehicle and coverage data for all requested claim numbers."""
+    """The acknowledgment data of just those claims that some request names.
+
+    Claims that share a requested number all appear, each under its ``claim_id``. Unknown numbers
+    give nothing.
+    """
     requests = read_table(spark, data_dir, "letter_requests")
     return look_up_claims(Book.read(spark, data_dir), requests)
 
 
 def requested_letter_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each valid request, the data that its letter type calls for."""
+    """One table from which a mail merge can serve both kinds of request.
+
+    An accepted request gets its claim's rows with the amounts, if it is for an acknowledgment, or
+    with the wording and reason, if it is for a denial.
+    """
     book = Book.read(spark, data_dir)
     requests = read_table(spark, data_dir, "letter_requests")
     return data_for_requests(book, accepted_requests(requests, book.claims))

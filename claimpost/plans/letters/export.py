@@ -80,12 +80,19 @@ def export_documents(letters: DataFrame, out_dir: str) -> DataFrame:
 
 
 def export_letters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write all requested letters in bulk for download, each with a file name."""
+    """Store the text of each letter that somebody asked for, ready for bulk download.
+
+    A letter appears once however often it was requested, under a file name that stays the same from
+    run to run.
+    """
     return export_texts(_read_requested(spark, data_dir), out_dir or fresh_path(spark, "export"))
 
 
 def letter_documents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write every requested letter as a Word document to download, print or attach."""
+    """Write a Word file for each letter that somebody asked for, and list the files.
+
+    Each row gives a file's path below ``documents`` with its size and checksum.
+    """
     letters = _read_requested(spark, data_dir)
     return export_documents(letters, out_dir or fresh_path(spark, "documents"))
 

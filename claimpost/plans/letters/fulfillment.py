@@ -77,7 +77,11 @@ def fulfill(
 def request_fulfillment(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Take every request to a letter stored for download, a queued email or a rejection."""
+    """Handle all requests from start to finish, and say what became of each.
+
+    The ``outcome`` is ``download`` or ``queued``, which come with the letter, or else
+    ``already_queued``, ``no_recipient``, ``unknown_claim`` or ``unknown_type``.
+    """
     return fulfill(
         *read_tables(spark, data_dir, "letter_requests", "queued_emails"),
         Book.read(spark, data_dir),

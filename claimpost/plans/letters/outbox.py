@@ -58,7 +58,11 @@ def queue_emails(
 
 
 def email_outbox(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Queue one email per valid email request, skipping those already queued."""
+    """Put the letters that were asked for by email into the outbox, and return the new ones.
+
+    A request needs a known claim and type and an ``@`` in its recipient. One that the outbox
+    already holds is passed over, so a second run adds nothing.
+    """
     requests, earlier = read_tables(spark, data_dir, "letter_requests", "queued_emails")
     outbox = Outbox(f"{out_dir or fresh_path(spark, 'email')}/outbox", earlier)
     book = Book.read(spark, data_dir)

@@ -96,5 +96,9 @@ def with_letters(rows: DataFrame, files: DataFrame, templates: Sequence[Template
 
 
 def render_letters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A plain-text letter of each type for every claim, with one line per vehicle."""
+    """The subject and body that every claim would get under every template.
+
+    Placeholders that name no known value, such as ``{signature}``, are left for the adjuster to
+    fill.
+    """
     return render_all(Book.read(spark, data_dir), read_templates(spark, data_dir))

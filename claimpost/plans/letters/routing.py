@@ -80,6 +80,10 @@ def with_denied(rows: DataFrame, requests: DataFrame, claims: DataFrame) -> Data
 
 
 def route_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every letter request with its claim, letter type and status."""
+    """What each request resolves to, or why it cannot be answered.
+
+    One row per distinct request. Its ``status`` is ``unknown_type``, ``unknown_claim`` or ``ok``,
+    checked in that order.
+    """
     routed = routed_requests(*read_tables(spark, data_dir, "letter_requests", "claims"))
     return routed.select("request_id", "claim_number", "letter_type", "claim_id", "status")

@@ -30,7 +30,7 @@ def find_duplicates(
         F.unix_date("loss_date").alias("day"),
     )
     vins = vehicles.select("claim_id", full_vin("vin").alias("vin"))
-    filings = materialize(lookup(losses.dropna(), vins.dropna(), ["claim_id"], "inner").distinct())
+    filings = materialize(lookup(vins.dropna(), losses.dropna(), ["claim_id"], "inner").distinct())
 
     weekly = filings.groupBy(*_VEHICLE, _week(F.col("day"))).count()
     busy, busy_count = materialize_counted(
@@ -54,7 +54,10 @@ def find_duplicates(
 
 
 def duplicate_claims(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Losses that were filed twice, so that the insured would get two sets of letters."""
+    """The claims that look like a second filing of an earlier claim's loss.
+
+    ``original_claim_id`` is the first claim that it matches directly; matches do not chain.
+    """
     return find_duplicates(*read_tables(spark, data_dir, "claims", "vehicles"))
 
 

@@ -33,5 +33,8 @@ def group_claims(claims: DataFrame, vehicles: DataFrame) -> DataFrame:
 
 
 def linked_claim_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of claims with shared policies or vehicles, to review their letters together."""
+    """Each claim's circle of related claims, whose letters should be consistent.
+
+    Claims are related through a policy or a whole VIN, directly or by way of other claims.
+    """
     return group_claims(*read_tables(spark, data_dir, "claims", "vehicles"))

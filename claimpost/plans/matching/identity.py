@@ -26,7 +26,7 @@ from claimpost.sources.workspace import materialize, materialize_counted
 
 log = logging.getLogger(__name__)
 
-# The forms of what clerks type when they have no name.
+# The forms of what clerks type when they have no name; the last is that of "N/A".
 PLACEHOLDER_NAMES = ("", "UNKNOWN", "NONE", "TBD", "A N")
 
 # In a shorter name, two edits make another name as easily as a typo.
@@ -72,7 +72,7 @@ def evidence_edges(mentions: DataFrame, vehicles: DataFrame) -> DataFrame:
     vins = vehicles.select(
         F.col("claim_id").alias("record_id"), _tagged("vin", full_vin("vin")).alias("scope")
     )
-    on_the_road = lookup(mentions.where(F.col("source") == "claims"), vins, ["record_id"], "inner")
+    on_the_road = lookup(vins, mentions.where(F.col("source") == "claims"), ["record_id"], "inner")
     sightings = on_paper.union(on_the_road.select(*on_paper.columns)).dropna(subset="node")
     scope_sizes = sightings.groupBy("scope").agg((F.min("node") < F.max("node")).alias("shared"))
     evidence = materialize(matched(sightings, scope_sizes.where("shared"), ["scope"]).distinct())

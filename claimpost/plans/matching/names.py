@@ -38,5 +38,8 @@ def standardize_names(claims: DataFrame) -> DataFrame:
 
 
 def standard_insured_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each claim's insured name with the standard spelling of that name on its policy."""
+    """The name to address each claim's letters to, in place of the one that was typed.
+
+    Claims without a policy or a name are left out.
+    """
     return standardize_names(read_table(spark, data_dir, "claims"))

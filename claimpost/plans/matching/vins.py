@@ -42,7 +42,11 @@ def suggest_vins(book: Book) -> DataFrame:
 
 
 def vin_typo_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The insured vehicle that was meant where a claim's VIN has one wrong character."""
+    """Likely corrections for claimed VINs that their policy does not cover.
+
+    ``position`` says where the suggestion differs, and ``candidate_count`` how many insured VINs
+    are equally close.
+    """
     return suggest_vins(Book.read(spark, data_dir))
 
 

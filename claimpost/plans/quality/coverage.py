@@ -85,15 +85,18 @@ def compare_case_handling(book: Book) -> DataFrame:
 
 
 def coverage_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Insured vehicles whose coverage rows disagree, so that letters print the greatest value."""
+    """The vehicles for which letters have to choose among contradicting coverage rows."""
     return find_conflicts(read_table(spark, data_dir, "coverages"))
 
 
 def unusual_coverage_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Limits and deductibles far from their state's median, such as those keyed in cents."""
+    """Amounts that were probably keyed in the wrong unit, judging by their state's median."""
     return find_outliers(read_table(spark, data_dir, "coverages"))
 
 
 def case_sensitive_differences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The letter amounts that would change if the source compared keys with regard to case."""
+    """How much letters depend on keys and codes being compared without regard to case.
+
+    One row per claim and VIN that would get other amounts from a case-sensitive database.
+    """
     return compare_case_handling(Book.read(spark, data_dir))

@@ -79,7 +79,10 @@ def frequent_values(rows: DataFrame, key: Column, share: float = FREQUENT_SHARE)
 
 
 def broken_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keys that point to nothing: vehicles, claims, requests and emails without their parent."""
+    """Orphans in the inputs: each key that should have a parent row and has none.
+
+    Null and blank keys are counted together, under a null ``missing_key``.
+    """
     names = {name for key in FOREIGN_KEYS for name in (key.table, key.parent)}
     tables = {name: read_table(spark, data_dir, name) for name in names}
     findings = (
@@ -92,12 +95,12 @@ def broken_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shared_claim_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Numbers of several claims, where a request could put the wrong insured in a letter."""
+    """The ambiguous claim numbers. A request for one is answered for its newest claim only."""
     return reused_numbers(*read_tables(spark, data_dir, "claims", "letter_requests"))
 
 
 def approx_frequent_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fleets, placeholder VINs and claim numbers that dominate the inputs."""
+    """The join keys that hold a thousandth of their table or more, with estimated counts."""
     findings = (
         frequent_values(read_table(spark, data_dir, table), filled_key(column)).select(
             F.lit(f"{table}.{column}").alias("source"), "*"

@@ -16,10 +16,11 @@ def profile_columns(table: DataFrame) -> DataFrame:
     Each column is reduced to its distinct values on its own, which a columnar source reads
     without touching the others.
     """
+    of_text, of_others = _statistics(is_text=True), _statistics(is_text=False)
     profiles = (
-        _profile(table.select(F.col(name).alias("value")), is_text=kind == "string").select(
-            F.lit(name).alias("column_name"), "*"
-        )
+        table.groupBy(F.col(name).alias("value"))
+        .count()
+        .agg(F.lit(name).alias("column_name"), *(of_text if kind == "string" else of_others))
         for name, kind in table.dtypes
     )
     return reduce(DataFrame.union, profiles)
@@ -36,7 +37,9 @@ def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, profiles)
 
 
-def _profile(values: DataFrame, *, is_text: bool) -> DataFrame:
+def _statistics(*, is_text: bool) -> list[Column]:
+    """Aggregates over a column's distinct values, each a ``value`` with its ``count``."""
+
     def rows_where(condition: Column) -> Column:
         return F.zeroifnull(F.sum(F.when(condition, F.col("count"))))
 
@@ -45,15 +48,11 @@ def _profile(values: DataFrame, *, is_text: bool) -> DataFrame:
 
     text = F.col("value").cast("string")
     blank = F.trim(text) == ""
-    return (
-        values.groupBy("value")
-        .count()
-        .agg(
-            rows_where(F.lit(True)).alias("row_count"),
-            rows_where(F.isnull("value")).alias("null_count"),
-            F.count("value").alias("distinct_count"),
-            if_text(rows_where(blank)).alias("blank_count"),
-            if_text(rows_where(~blank & (F.trim(text) != text))).alias("padded_count"),
-            if_text(F.max(F.length(text))).alias("max_length"),
-        )
-    )
+    return [
+        rows_where(F.lit(True)).alias("row_count"),
+        rows_where(F.isnull("value")).alias("null_count"),
+        F.count("value").alias("distinct_count"),
+        if_text(rows_where(blank)).alias("blank_count"),
+        if_text(rows_where(~blank & (F.trim(text) != text))).alias("padded_count"),
+        if_text(F.max(F.length(text))).alias("max_length"),
+    ]

@@ -36,5 +36,9 @@ def assess_claims(book: Book) -> DataFrame:
 
 
 def letter_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every claim, whether its letters would have gaps, and why."""
+    """A checklist per claim of everything that would leave a blank in its letters.
+
+    A claim is ``ready`` if its details are complete, it has a vehicle, and all its vehicles have
+    coverage with every limit and a state.
+    """
     return assess_claims(Book.read(spark, data_dir))

@@ -52,19 +52,22 @@ def sample_by_state(claims: DataFrame, size: int, seed: int) -> DataFrame:
 
 
 def denial_rate_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of claims with a requested denial letter, by state and loss month."""
+    """How often claims end in a denial request, to compare states and loss months."""
     return denial_rates(Book.read(spark, data_dir), read_table(spark, data_dir, "letter_requests"))
 
 
 def wording_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct wording that denial letters would carry in each state, ranked by use."""
+    """All the different coverage texts in use, so that each needs approving only once."""
     return catalog_wordings(Book.read(spark, data_dir))
 
 
 def letter_review_sample(
     spark: SparkSession, data_dir: str, *, size: int = REVIEWS_PER_STATE, seed: int = 0
 ) -> DataFrame:
-    """A repeatable random sample of each state's requested denial letters."""
+    """Denial letters picked by lot in each state, for a person to read.
+
+    The same inputs and ``seed`` always give the same letters.
+    """
     book = Book.read(spark, data_dir)
     denials = accepted_requests(read_table(spark, data_dir, "letter_requests"), book.claims, DENIAL)
     denied = book.only(materialize(denials.select("claim_id").distinct()))

@@ -111,15 +111,15 @@ def delay_quantiles(claims: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def claim_letter_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each claim was first acknowledged and denied, and whether the denial came first."""
+    """One line of correspondence history per claim, to find denials sent out of turn."""
     return correspondence_timeline(*read_tables(spark, data_dir, "claims", "letter_requests"))
 
 
 def acknowledgment_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every day, the claims still waiting for an acknowledgment and those overdue."""
+    """The daily number of losses that had not been acknowledged yet, and of the overdue ones."""
     return daily_backlog(*read_tables(spark, data_dir, "claims", "letter_requests"))
 
 
 def approx_letter_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated median and tail of the days from loss to letter request."""
+    """How many days after a loss letters are asked for: usually, and at the slow end."""
     return delay_quantiles(*read_tables(spark, data_dir, "claims", "letter_requests"))

@@ -110,19 +110,25 @@ def combine_sketches(sketches: DataFrame) -> DataFrame:
 
 
 def letter_volume_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Requests and the claims they concern by month, letter type and status, with subtotals."""
+    """The monthly volume report, with subtotals and a grand total.
+
+    ``claim_count`` counts each claim once per row, so it does not add up across rows.
+    """
     requests, claims = read_tables(spark, data_dir, "letter_requests", "claims")
     return roll_up_volume(routed_requests(requests, claims))
 
 
 def adjuster_workload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each adjuster's daily requests, rejections, seven-day load and rank among colleagues."""
+    """How busy each adjuster was on each day that they asked for a letter."""
     requests, claims = read_tables(spark, data_dir, "letter_requests", "claims")
     return daily_workload(routed_requests(requests, claims))
 
 
 def repeat_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Requests for the same letter within ten minutes, such as double clicks."""
+    """The requests that are probably accidents, coming just after one for the same letter.
+
+    Each is returned with the request before it and the time between the two.
+    """
     requests, claims = read_tables(spark, data_dir, "letter_requests", "claims")
     return find_repeats(accepted_requests(requests, claims))
 
@@ -130,7 +136,10 @@ def repeat_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_requested_claims(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Estimated distinct claim numbers requested per period, from stored monthly summaries."""
+    """About how many claim numbers were asked for in each month, each year and overall.
+
+    The monthly sketches are stored, so other periods can be estimated without the requests.
+    """
     sketches = monthly_sketches(read_table(spark, data_dir, "letter_requests"))
     out_dir = out_dir or fresh_path(spark, "requested-claims")
     return combine_sketches(store(sketches, f"{out_dir}/monthly_sketches"))

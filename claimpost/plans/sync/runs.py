@@ -133,9 +133,10 @@ def reconcile(served: DataFrame, claims: DataFrame) -> DataFrame:
 def guarded_refresh_replay(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Apply a backlog of extracts under the refresh guard and show what was served after each.
+    """Catch up on past extracts in order, refusing those that would harm a snapshot.
 
-    Every load replaces the one before, so only each source's last good extract is written.
+    One row per run, with its ``outcome`` and the run that its source served afterwards. Every load
+    replaces the one before, so only each source's last good extract is written.
     """
     out_dir = out_dir or fresh_path(spark, "refresh-replay")
     runs, extracts = read_tables(spark, data_dir, "sync_runs", "claim_extracts")
@@ -145,12 +146,16 @@ def guarded_refresh_replay(
 
 
 def extract_run_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The claims that each full refresh added, removed or changed."""
+    """What moved between one good extract of a source and its next, by claim number."""
     runs, extracts = read_tables(spark, data_dir, "sync_runs", "claim_extracts")
     return diff_runs(judge_runs(runs, extracts), extracts)
 
 
 def extract_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the served snapshots row by row against the claim system."""
+    """Where the rows served for outside systems differ from our own claims.
+
+    Each served row is ``same``, ``different`` in the columns that ``differing`` lists, or an
+    ``unknown_claim``.
+    """
     runs, extracts, claims = read_tables(spark, data_dir, "sync_runs", "claim_extracts", "claims")
     return reconcile(served_rows(judge_runs(runs, extracts), extracts), claims)

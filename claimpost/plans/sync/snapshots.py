@@ -109,7 +109,10 @@ SCHEDULED_SYNCS = (CLAIM_SYNC, DENIAL_SYNC)
 def claim_snapshot_sync(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Replace the claim snapshot with all claims; an empty or failed extract never wipes it."""
+    """Refresh the table in which letter tools look up claims, and return it as stored.
+
+    If the source fails or is empty, this raises and the table keeps its rows.
+    """
     return _synced(CLAIM_SYNC, spark, data_dir, out_dir)
 
 
@@ -123,7 +126,10 @@ def claim_snapshot_capped_sync(
 def denial_snapshot_sync(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Rebuild the denial serving table; an empty or failed extract never wipes it."""
+    """Refresh the table of denial wording that letter tools read, and return it as stored.
+
+    If the source fails or is empty, this raises and the table keeps its rows.
+    """
     return _synced(DENIAL_SYNC, spark, data_dir, out_dir)
 
 

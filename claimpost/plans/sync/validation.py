@@ -41,7 +41,11 @@ def validate_extracts(extracts: DataFrame, out_dir: str) -> DataFrame:
 def claim_extract_validation(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep one typed row per fetched claim and run, and quarantine the rest with a reason."""
+    """Judge fetched rows one by one, so that a few bad ones need not block a whole run.
+
+    A row's ``status`` is ``missing_number``, ``bad_date``, ``superseded`` by a later row for the
+    same number in its run, or ``ok``.
+    """
     extracts = read_table(spark, data_dir, "claim_extracts")
     return validate_extracts(extracts, out_dir or fresh_path(spark, "extract-validation"))
 

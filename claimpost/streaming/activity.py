@@ -116,7 +116,7 @@ def start_sessions(requests: DataFrame, path: str, interval: str | None = None)
 def hourly_request_counts_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Live hourly counts of requests by letter type, with rejections and late arrivals."""
+    """A table of requests per hour and letter type for a dashboard, kept up by a stream."""
     out_dir = out_dir or fresh_path(spark, "hourly-counts")
     path = f"{out_dir}/hourly_counts"
     requests = backfill_stream(spark, data_dir, "letter_requests", out_dir)
@@ -127,7 +127,10 @@ def hourly_request_counts_stream(
 def adjuster_sessions_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Each adjuster's working sessions, built as requests arrive."""
+    """The stretches in which each adjuster worked on letters, kept up by a stream.
+
+    A pause of more than half an hour ends a session, and a late request can join two again.
+    """
     out_dir = out_dir or fresh_path(spark, "sessions")
     path = f"{out_dir}/sessions"
     requests = backfill_stream(spark, data_dir, "letter_requests", out_dir)

@@ -1,10 +1,12 @@
 """Answering letter requests and queueing their emails as the requests arrive.
 
-Claims, vehicles and coverage are joined once when a stream starts. Restart it after they have
+Claims, vehicles and coverage are joined once in the life of a stream. Restart it after they have
 been refreshed.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,12 +42,17 @@ ANSWERS = schema_of(
 )
 
 
+@dataclass
 class LetterDesk:
-    """What it takes to answer any request, prepared once so that a batch only looks it up."""
+    """What it takes to answer any request."""
 
-    def __init__(self, book: Book, templates: Sequence[Template]):
-        self.files = materialize(claim_files(book, templates).select("*", number_key()))
-        self.templates = templates
+    book: Book
+    templates: Sequence[Template]
+
+    @cached_property
+    def files(self) -> DataFrame:
+        """All claims' files, prepared for the first batch so that later ones only look them up."""
+        return materialize(claim_files(self.book, self.templates).select("*", number_key()))
 
     def answer(self, requests: DataFrame) -> DataFrame:
         """Route a stored batch of distinct requests and add their letters."""
@@ -85,7 +92,10 @@ def start_queueing(
 
 
 def request_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Answer requests as they arrive with a letter or a rejection, surviving restarts."""
+    """Stream the requests and return the one answer that each has got.
+
+    An answer is the request's ``status`` and, if that is ``ok``, its letter.
+    """
     out_dir = out_dir or fresh_path(spark, "request-stream")
     answers = FolderTable.ensure(spark, f"{out_dir}/answers", ANSWERS)
     requests = backfill_stream(spark, data_dir, "letter_requests", out_dir)
@@ -96,7 +106,7 @@ def request_stream(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def email_outbox_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Queue emails as requests arrive, exactly once despite redeliveries and restarts."""
+    """The streaming form of ``email_outbox``. Returns all messages that it has queued."""
     out_dir = out_dir or fresh_path(spark, "outbox-stream")
     outbox = Outbox(f"{out_dir}/outbox", read_table(spark, data_dir, "queued_emails"))
     requests = backfill_stream(spark, data_dir, "letter_requests", out_dir)

@@ -37,7 +37,7 @@ def start_wording(coverages: DataFrame, path: str, interval: str | None = None)
 def claim_changes_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep the serving claims table current from changes that arrive out of order."""
+    """The streaming form of ``claim_upsert``. Returns the claims as they then stand."""
     out_dir = out_dir or fresh_path(spark, "change-stream")
     stored = ClaimStore(f"{out_dir}/claims", read_table(spark, data_dir, "claims"))
     changes = backfill_stream(spark, data_dir, "claim_changes", out_dir)
@@ -48,7 +48,7 @@ def claim_changes_stream(
 def coverage_wording_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep each insured vehicle's limits, state and wording current as coverage rows arrive."""
+    """The streaming form of ``coverage_pivot``, with each vehicle's denial wording."""
     out_dir = out_dir or fresh_path(spark, "wording-stream")
     path = f"{out_dir}/vehicle_wording"
     start_wording(backfill_stream(spark, data_dir, "coverages", out_dir), path).awaitTermination()

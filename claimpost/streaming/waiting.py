@@ -1,7 +1,7 @@
 """Holding requests for claims that are not synced yet until the claim arrives as a change.
 
 Either stream may run ahead of the other by any amount, so both sides are kept in tables: the
-held requests, and the first arrival of each claim number. A batch decides anew only the requests
+held requests, and the arrivals of claim numbers. A batch decides anew only those requests
 whose number it mentions. A request that is still waiting reads as ``expired``, with a
 ``closed_at`` that has not come yet.
 """
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from claimpost.operators.joins import lookup_few, matched
+from claimpost.operators.joins import lookup, matched
 from claimpost.plans.letters.routing import (
     UNKNOWN_CLAIM,
     distinct_requests,
@@ -34,11 +34,17 @@ _HELD = {"request_id": LONG, "number_key": STRING, "received_at": LOCAL_TIME}
 _DECISION = {"outcome": STRING, "claim_id": LONG, "change_id": LONG, "closed_at": LOCAL_TIME}
 
 
+def first_arrivals(arrivals: DataFrame) -> DataFrame:
+    """The earliest arrival of each number. If that one is too late for a request, all are."""
+    return arrivals.groupBy("number_key").agg(F.min("arrival").alias("arrival"))
+
+
 def decide(held: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Close each held request: ``found`` if its number first arrived in time, else ``expired``."""
     deadline = F.col("received_at") + MAX_WAIT
     in_time = F.col("arrival.received_at") <= deadline
-    return lookup_few(held, arrivals, ["number_key"]).select(
+    firsts = first_arrivals(matched(arrivals, held, ["number_key"]))
+    return lookup(held, firsts, ["number_key"]).select(
         *_HELD,
         F.when(in_time, "found").otherwise("expired").alias("outcome"),
         F.when(in_time, F.col("arrival.claim_id")).alias("claim_id"),
@@ -58,9 +64,7 @@ class WaitingRoom:
         self.held = FolderTable.ensure(
             self.spark, f"{out_dir}/outcomes", schema_of(**_HELD, **_DECISION), key=["request_id"]
         )
-        self.arrivals = FolderTable.ensure(
-            self.spark, f"{out_dir}/arrivals", _ARRIVALS, key=["number_key"]
-        )
+        self.arrivals = FolderTable.ensure(self.spark, f"{out_dir}/arrivals", _ARRIVALS)
 
     def start(
         self, requests: DataFrame, changes: DataFrame, interval: str | None = None
@@ -78,9 +82,7 @@ class WaitingRoom:
         is_request = F.col("request_id").isNotNull()
         arrival = F.struct(*_ARRIVAL.names).alias("arrival")
         arrived = events.where(~is_request).select(number_key(), arrival)
-        known = matched(self.arrivals.read(), arrived, ["number_key"])
-        firsts = arrived.union(known).groupBy("number_key").agg(F.min("arrival").alias("arrival"))
-        self.arrivals.upsert(firsts, label)
+        self.arrivals.append(first_arrivals(arrived), label)
 
         routed = route_batch(events.where(is_request).drop("claim_id"), self.claims)
         newly_held = routed.where(F.col("status") == UNKNOWN_CLAIM).select(*_HELD)
@@ -92,7 +94,11 @@ class WaitingRoom:
 def waiting_requests_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Hold requests for unknown claims until the claim arrives, for at most 24 hours."""
+    """Find out which requests for unknown claims were merely ahead of the sync.
+
+    A request is ``found`` if a change brought its number no later than a day after it, and
+    ``expired`` otherwise.
+    """
     out_dir = out_dir or fresh_path(spark, "waiting-requests")
     room = WaitingRoom(out_dir, read_table(spark, data_dir, "claims"))
     requests = backfill_stream(spark, data_dir, "letter_requests", out_dir)

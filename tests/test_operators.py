@@ -72,7 +72,7 @@ def test_keys_of_different_types_are_refused(spark):
 
 def test_timeline_equals_a_window_over_the_whole_key(spark):
     dice = random.Random(3)
-    times = [None, datetime(1, 1, 1), *(NOON + timedelta(minutes=n * n) for n in range(12))]
+    times = [None, datetime(1, 1, 1), *(NOON + timedelta(minutes=12 * n * n) for n in range(12))]
     keys = ["a", "a", "b", None]
     events = frame(
         spark,

@@ -7,7 +7,7 @@ import pytest
 
 from claimpost.jobs import JOBS
 from claimpost.statements import has_statement, statement
-from tests.support import assert_matches_sql, statement_rows
+from tests.support import assert_matches_sql, executed_plan, statement_rows
 
 STATED_JOBS = [name for name in JOBS if has_statement(name)]
 END_TO_END_JOBS = [
