@@ -69,6 +69,9 @@ class Dispatcher:
     def dispatch(self, messages: DataFrame, ledger_path: str) -> DataFrame:
         """Send the messages that are still due, and return the whole ledger."""
         spark = messages.sparkSession
+        speculates = spark.conf.get("spark.speculation", "false").lower() == "true"
+        if speculates and not self.service.deduplicates:
+            raise ValueError("turn off spark.speculation: a second attempt would stop the sender")
         ledger = FolderTable.ensure(spark, ledger_path, LEDGER, key=["request_id"])
         so_far = ledger.read().select("request_id", "result", "attempts")
         due = (

@@ -54,12 +54,19 @@ def claim_files(book: Book, templates: Sequence[Template]) -> DataFrame:
     The latter holds a block of lines for each template. Gathering a claim's lines cannot be
     avoided, as they all go into one letter. A claim without vehicles gets one line with gaps.
     """
-    blocks = [F.array_join(F.sort_array(F.collect_list(t.line())), "\n") for t in templates]
-    blanks = [template.line(lambda _: F.lit(None)) for template in templates]
-    covered = book.with_coverage(book.claimed_vehicles())
-    listed = covered.groupBy("claim_id").agg(F.array(*blocks).alias("vehicle_lines"))
-    lines = F.coalesce("vehicle_lines", F.array(*blanks)).cast("array<string>")
-    return book.claims.join(listed, "claim_id", "left").withColumn("vehicle_lines", lines)
+    lines = {f"line_{index}": template.line() for index, template in enumerate(templates)}
+    blocks = [F.array_join(F.sort_array(F.collect_list(line)), "\n") for line in lines]
+    # A partial list is no smaller than its rows, so shuffle the amounts and write the lines after.
+    listed = (
+        book.with_coverage(book.claimed_vehicles())
+        .repartition("claim_id")
+        .withColumns(lines)
+        .groupBy("claim_id")
+        .agg(F.array(*blocks).alias("vehicle_lines"))
+    )
+    blanks = F.array(*(template.line(lambda _: F.lit(None)) for template in templates))
+    or_blank = F.coalesce("vehicle_lines", blanks).cast("array<string>")
+    return book.claims.join(listed, "claim_id", "left").withColumn("vehicle_lines", or_blank)
 
 
 def letter_texts(templates: Sequence[Template]) -> list[Column]:

@@ -1,6 +1,7 @@
 """Folder tables change completely or not at all."""
 
 from pathlib import Path
+from unittest.mock import MagicMock
 
 import pytest
 from pyspark.sql import functions as F
@@ -62,6 +63,13 @@ def test_an_existing_folder_cannot_pass_for_a_removable_one(spark, tmp_path):
         NewFolder(spark, str(tmp_path))
 
 
+def test_a_cluster_must_name_a_shared_folder():
+    cluster = MagicMock(**{"conf.get.return_value": None, "sparkContext.master": "yarn"})
+    cluster.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)
+
+
 def test_scratch_rows_lie_in_the_shared_folder_only_while_needed(spark):
     shared = shared_folder(spark).removeprefix("file:")
     with materialized(spark, spark.range(3)) as (rows, row_count):

@@ -4,9 +4,10 @@ from pathlib import Path
 
 from claimpost.plans.changes.merge import denial_snapshot_incremental
 from claimpost.plans.coverage.feed import HEADER, coverage_feed_ingest, coverage_pivot_merge
+from claimpost.plans.letters.outbox import email_outbox
 from claimpost.sources.folder_table import FolderTable
 from claimpost.statements import statement
-from tests.awkward import START
+from tests.awkward import START, awkward_tables
 from tests.support import assert_matches_sql, bag, write_tables
 
 
@@ -42,6 +43,13 @@ def test_only_affected_denials_are_rewritten(spark, tmp_path, out_dir):
     assert {row.claim_id for row in update.collect()} == {1, 2, 3}
 
 
+def test_a_rerun_queues_no_email(spark, awkward_dir, out_dir):
+    queued = email_outbox(spark, awkward_dir, out_dir).count()
+    assert email_outbox(spark, awkward_dir, out_dir).isEmpty()
+    earlier = len(awkward_tables()["queued_emails"])
+    assert FolderTable(spark, f"{out_dir}/outbox").count() == earlier + queued
+
+
 def test_rejected_lines_are_quarantined_as_delivered_and_counted(spark, tmp_path, out_dir):
     # The broken lines are made up for the test.
     rejected = [
