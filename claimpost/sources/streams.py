@@ -15,12 +15,15 @@ MAX_FILES_PER_BATCH = 10_000
 # Small enough that a batch of a large table still spreads over many tasks.
 _MAX_ROWS_PER_FILE = 250_000
 
+# By default Spark skips a file that is a week older than the newest, as a restored copy can be.
+_ANY_AGE = "36500000d"
+
 
 def read_stream(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = MAX_FILES_PER_BATCH
 ) -> DataFrame:
-    """The files that land in a folder, read with one of the declared ``INPUT_SCHEMAS``."""
-    reader = spark.readStream.schema(schema)
+    """The Parquet files that land in a folder, each read once, whatever date it bears."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", _ANY_AGE)
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
