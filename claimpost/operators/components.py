@@ -58,6 +58,25 @@ def with_component(rows: DataFrame, node: str, edges: DataFrame, name: str) -> D
     return lookup(rows, labels, [node]).withColumn(name, F.coalesce(name, node))
 
 
+def least_connected(edges: np.ndarray) -> np.ndarray:
+    """Within a task: the nodes of ``edges``, over the least node that each is connected to.
+
+    Both arrays have two rows. The result is itself a set of edges with the same components.
+    Each root is hooked to the least root beside it and the trees are flattened, until no edge
+    joins two trees.
+    """
+    nodes, ends = np.unique(edges, return_inverse=True)
+    ends = ends.reshape(2, -1)
+    root = np.arange(len(nodes))
+    while ends.size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(root, root[root]):
+            root = root[root]
+        ends = root[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    return np.stack([nodes, nodes[root]])
+
+
 def _simplified(edges: DataFrame) -> DataFrame:
     return (
         edges.where(F.col("left") != F.col("right"))
@@ -85,17 +104,7 @@ def _contracted(edges: DataFrame, parents: DataFrame) -> DataFrame:
 
 
 def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hook each root to the least root beside it and flatten the trees, until nothing changes."""
     chunks = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
-    if not chunks:
-        return
-    nodes, ends = np.unique(np.concatenate(chunks, axis=1), return_inverse=True)
-    ends = ends.reshape(2, -1)
-    root = np.arange(len(nodes))
-    while ends.size:
-        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-        while not np.array_equal(root, root[root]):
-            root = root[root]
-        ends = root[ends]
-        ends = ends[:, ends[0] != ends[1]]
-    yield pa.record_batch([nodes, nodes[root]], names=["node", "component"])
+    if chunks:
+        labelled = least_connected(np.concatenate(chunks, axis=1))
+        yield pa.record_batch(list(labelled), names=["node", "component"])

@@ -7,7 +7,8 @@ null VIN would end up in one task. Shuffling on a fingerprint of the key, which
 meets the first two conditions. It is also faster, since Spark sorts and hashes one bigint far more
 cheaply than text. The keys themselves are compared afterwards, so a collision does no harm.
 
-Nothing here forces a broadcast; Spark still picks one when it measures a side as small.
+A broadcast is forced only for rows that were counted; Spark still picks one by itself when it
+measures a side as small.
 """
 
 import operator
@@ -17,8 +18,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_LEFT_PRINT = "_left_fingerprint"
-_RIGHT_PRINT = "_right_fingerprint"
+# This many rows of a few numbers or short keys make a hash table of some tens of megabytes.
+MAX_BROADCAST_ROWS = 500_000
+
+_LEFT_PRINT = "_fingerprint_of_left"
+_RIGHT_PRINT = "_fingerprint_of_right"
 
 
 def lookup(
@@ -72,6 +76,13 @@ def with_children(parents: DataFrame, children: DataFrame, keys: Sequence[str])
     return childless.unionByName(lookup(children, parents, keys, "inner"), allowMissingColumns=True)
 
 
+def broadcast_if_few(
+    table: DataFrame, row_count: int, limit: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """Have the next join broadcast a counted table of narrow rows, unless it exceeds ``limit``."""
+    return F.broadcast(table) if row_count <= limit else table
+
+
 def never_broadcast(exploded: DataFrame) -> DataFrame:
     """Have the next join shuffle. Spark's size estimates overlook that ``explode`` adds rows."""
     return exploded.hint("merge")

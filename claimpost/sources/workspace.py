@@ -13,10 +13,14 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from claimpost.session import default_settings
 from claimpost.sources.files import NewFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Once rows are stored, the shuffle files that led to them only take up the executors' disks.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share. Only a local session may do without the setting."""
@@ -43,7 +47,8 @@ def write_counted(rows: DataFrame, folder: NewFolder, partition_by: Sequence[str
     """Write rows as Parquet, counting them in the same pass."""
     observation = Observation()
     counted = rows.observe(observation, F.count("*").alias("rows"))
-    counted.write.mode("append").partitionBy(*partition_by).parquet(folder.path)
+    with default_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+        counted.write.mode("append").partitionBy(*partition_by).parquet(folder.path)
     return observation.get["rows"]
 
 

@@ -5,13 +5,13 @@ label only once. No job here sets a watermark: a request counts however late it
 grows with the keys seen and is kept on disk in RocksDB rather than on the heap.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from claimpost.plans.letters.routing import distinct_requests
+from claimpost.session import default_settings
 from claimpost.sources.folder_table import FolderTable
 from claimpost.sources.workspace import materialized
 
@@ -50,7 +50,7 @@ def start_batches(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(process).outputMode("update").trigger(**trigger)
-    with _stream_defaults(stream.sparkSession):
+    with default_settings(stream.sparkSession, _stream_settings(stream.sparkSession)):
         return writer.option("checkpointLocation", tables[0].folder / "_progress").start()
 
 
@@ -71,18 +71,10 @@ def start_new_requests(
     return start_batches(distinct_requests(requests), handle_stored, [table], interval)
 
 
-@contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the settings that the session leaves open, while a stream starts and copies them."""
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    """The settings that a stream copies when it starts, unless the session has its own."""
     settings = dict(_STATE_SETTINGS)
     if spark.sparkContext.master.startswith("local"):
         # Each partition has its own state store, and one machine has no use for Spark's 200.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    return settings
