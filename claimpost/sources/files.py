@@ -3,7 +3,10 @@
 import posixpath
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from pyarrow import NativeFile
 from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
@@ -68,13 +71,22 @@ class NewFolder(Folder):
 
 
 class TaskFolder:
-    """A shared folder as Python code inside a task writes to it, through Arrow's file systems."""
+    """A shared folder as Python code inside a task reaches it, through Arrow's file systems."""
 
     def __init__(self, uri: str):
         self._files, self._root = FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
         self._known_folders: set[str] = set()
 
+    def open(self, name: str) -> NativeFile:
+        """A file to read at any position."""
+        return self._files.open_input_file(posixpath.join(self._root, name))
+
     def put(self, name: str, content: bytes) -> None:
+        with self.writing(name) as stream:
+            stream.write(content)
+
+    @contextmanager
+    def writing(self, name: str) -> Iterator[NativeFile]:
         """Write a file under a hidden name and then publish it, so that nobody sees half of it."""
         path = posixpath.join(self._root, name)
         folder = posixpath.dirname(path)
@@ -83,5 +95,5 @@ class TaskFolder:
             self._known_folders.add(folder)
         draft = posixpath.join(folder, f".{uuid.uuid4().hex}")
         with self._files.open_output_stream(draft, compression=None) as stream:
-            stream.write(content)
+            yield stream
         self._files.move(draft, path)
