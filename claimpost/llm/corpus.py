@@ -32,6 +32,16 @@ def corpus_bytes(docs: DataFrame) -> int:
     return docs.agg(F.sum(F.octet_length(whole_text()))).first()[0] or 0
 
 
+def bounded_sample(rows: DataFrame, draw: Column, size: int, row_count: int) -> DataFrame:
+    """At most ``size`` of ``row_count`` rows: those with the least ``draw``, which is a hash.
+
+    Rows that have no chance are left out first, so that few meet in the task that picks the least.
+    """
+    if (share := (2 * size + 100) / max(row_count, 1)) < 1:
+        rows = rows.where(draw < int((share - 0.5) * 2**64))
+    return rows.orderBy(draw).limit(size)
+
+
 def surviving(docs: DataFrame, verdicts: DataFrame, keys: Mapping[str, Column]) -> DataFrame:
     """The rows of ``docs``, with all their columns, that ``verdicts`` does not reject.
 

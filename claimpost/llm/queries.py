@@ -1,29 +1,132 @@
 """Each operator applied to a whole table of a corpus folder, with its production parameters."""
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimpost.llm.corpus import text_hash, texts_of
+from claimpost.llm.decontamination import leaks
 from claimpost.llm.exact_dedup import exact_duplicates_in
 from claimpost.llm.html_extraction import extract_main_text
+from claimpost.llm.labels import held_out
+from claimpost.llm.piece_encoding import PieceCodec
+from claimpost.llm.pii import find_personal_data
+from claimpost.llm.pii_candidates import BASE_PATTERNS
+from claimpost.llm.quality import QualityModel
 from claimpost.llm.simhash import near_duplicate_groups
+from claimpost.llm.suffix_dedup import remove_repeated_passages
+from claimpost.llm.token_store import TokenStore
+from claimpost.operators.joins import lookup
 from claimpost.sources.tables import read_any_table, table_path
+from claimpost.sources.workspace import fresh_path
+
+QUALITY_THRESHOLD = 0.3
+WORD_TOKENIZER, END_ID = "word_bpe_49k.json", 2
+PIECE_MODEL = "piece_bpe_32k.model"
+
+
+def corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
+    return read_any_table(spark, str(data_dir), name)
+
+
+def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
+    """A file in the given folder, or else in the one that ``TOKENIZER_DIR`` names."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
 
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each of the ``pages``, and its length in code points."""
-    texts = extract_main_text(read_any_table(spark, str(data_dir), "pages"))
+    texts = extract_main_text(corpus_table(spark, data_dir, "pages"))
     n_chars = F.length("text").cast("long").alias("n_chars")
     return texts.select("page_id", "url", "text", n_chars, "content_path", "by_consensus")
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be of good quality, as ``labels`` marks it."""
+    docs = corpus_table(spark, data_dir)
+    model = QualityModel.fit(docs, corpus_table(spark, data_dir, "labels"))
+    return _predictions(docs, model.score(F.col("text")), QUALITY_THRESHOLD)
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the items of ``benchmark`` that it leaks, and the greatest coverage."""
+    docs, keys = corpus_table(spark, data_dir), ["doc_id", "text_hash"]
+    found = leaks(docs, corpus_table(spark, data_dir, "benchmark")).groupBy(*keys)
+    found = found.agg(F.max("coverage").alias("coverage"), F.collect_set("item_id").alias("items"))
+    rows = texts_of(docs).select("doc_id", text_hash().alias("text_hash"))
+    return lookup(rows, found, keys, null_safe=True).select(
+        "doc_id",
+        F.isnotnull("coverage").alias("contaminated"),
+        F.coalesce("coverage", F.lit(0.0)).alias("coverage"),
+        F.coalesce(F.sort_array("items"), F.array()).alias("item_ids"),
+    )
+
+
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, which of the documents with the very same text stays."""
     groups = exact_duplicates_in(spark, table_path(str(data_dir), "documents"))
     return groups.withColumnRenamed("digest", "text_sha256")
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data, with counts and a digest of the base spans."""
+
+    def listed(spans: Column) -> Column:
+        entries = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(entries, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long")
+
+    return find_personal_data(corpus_table(spark, data_dir)).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in BASE_PATTERNS),
+        F.sha2(listed(F.filter("spans", lambda span: span["is_base"])), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def stored_token_ids(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write the documents' token ids to a new store, and describe each as read back from it."""
+    path = out_dir or fresh_path(spark, "tokens")
+    tokenizer = tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
+    stored = TokenStore.write(corpus_table(spark, data_dir), path, tokenizer, END_ID).read()
+    n_tokens = F.shiftright(F.length("ids"), 2).cast("long")
+    return stored.select(
+        "doc_id", "start", n_tokens.alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )
+
+
+def sentence_piece_ids(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each document's SentencePiece ids, and whether they decode to its text again."""
+    codec = PieceCodec(tokenizer_file(PIECE_MODEL, tokenizer_dir))
+    return codec.encode(corpus_table(spark, data_dir))
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint, and the least ``doc_id`` that it is linked to."""
-    groups = near_duplicate_groups(read_any_table(spark, str(data_dir), "documents"))
+    groups = near_duplicate_groups(corpus_table(spark, data_dir))
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
     return groups.select("doc_id", digits.alias("fingerprint"), "component_id", "kept")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats an earlier one, and a digest of what is left."""
+    cut = remove_repeated_passages(corpus_table(spark, data_dir))
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("remainder")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("remainder", 256).alias("kept_sha256"),
+    )
+
+
+def _predictions(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
+    scored = texts_of(docs).select("doc_id", held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
