@@ -20,10 +20,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimpost.llm.arrays import text_slices
+from claimpost.llm.arrays import run_starts, text_slices
 from claimpost.llm.labels import training_examples
 from claimpost.llm.logistic import sigmoid
-from claimpost.llm.words import words_and_symbols
+from claimpost.llm.words import Hashes, words_and_symbols
+
+_DITTO = np.uint64(1)
 
 
 @dataclass(frozen=True)
@@ -50,11 +52,12 @@ class Training:
         """Sparse rows for a slice of the texts at a time: features, values and row bounds.
 
         A row holds the n-gram counts scaled to length 1, so long and short texts weigh alike, and
-        the constant feature 0. Runs of punctuation count as words, since junk shows in them.
+        the constant feature 0. Junk shows in punctuation and repetition, so runs of punctuation
+        count as words, and a word that repeats the one before it is read as a ditto mark.
         """
         size = 1 << self.feature_bits
         for part in text_slices(texts):
-            words = words_and_symbols(part).hashes()
+            words = _with_ditto_marks(words_and_symbols(part).hashes())
             cells = [np.arange(len(part)) * size]
             for width in range(1, self.longest_ngram + 1):
                 grams = words.ngrams(width)
@@ -121,6 +124,11 @@ class QualityModel:
         return quality(F.coalesce(text, F.lit("")))
 
 
+def _with_ditto_marks(words: Hashes) -> Hashes:
+    is_new = run_starts(words.values, words.owners())
+    return Hashes(np.where(is_new, words.values, _DITTO), words.bounds)
+
+
 def _learner(training: Training, common_z: np.ndarray, common_squares: np.ndarray):
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """What the FTRL updates on one shard add to the common sums."""
