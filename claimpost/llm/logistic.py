@@ -14,6 +14,13 @@ def logit(shares: np.ndarray) -> np.ndarray:
     return np.log(shares / (1 - shares))
 
 
+def log_loss(
+    features: np.ndarray, targets: np.ndarray, counts: np.ndarray, weights: np.ndarray
+) -> float:
+    margins = features @ weights
+    return float(counts @ (np.logaddexp(0, margins) - targets * margins))
+
+
 def fit_logistic(
     features: np.ndarray, targets: np.ndarray, counts: np.ndarray, start: np.ndarray, ridge: float
 ) -> np.ndarray:
@@ -24,9 +31,8 @@ def fit_logistic(
     """
 
     def loss(weights: np.ndarray) -> float:
-        margins = features @ weights
-        fit = counts @ (np.logaddexp(0, margins) - targets * margins)
-        return fit + ridge / 2 * np.sum((weights - start) ** 2)
+        penalty = ridge / 2 * np.sum((weights - start) ** 2)
+        return log_loss(features, targets, counts, weights) + penalty
 
     weights = start
     for _ in range(_MAX_STEPS):

@@ -17,6 +17,7 @@ from claimpost.llm.quality import QualityModel
 from claimpost.llm.simhash import near_duplicate_groups
 from claimpost.llm.suffix_dedup import remove_repeated_passages
 from claimpost.llm.token_store import TokenStore
+from claimpost.llm.toxicity import MAX_SCORE, ToxicityModel
 from claimpost.operators.joins import lookup
 from claimpost.sources.tables import read_any_table, table_path
 from claimpost.sources.workspace import fresh_path
@@ -69,6 +70,13 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumnRenamed("digest", "text_sha256")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, as ``labels`` marks it."""
+    docs = corpus_table(spark, data_dir)
+    model = ToxicityModel.fit(docs, corpus_table(spark, data_dir, "labels"))
+    return _predictions(docs, model.score(F.col("text")), MAX_SCORE)
+
+
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds personal data, with counts and a digest of the base spans."""
 
