@@ -9,7 +9,7 @@ from claimpost.operators.timeline import Timeline, as_of_join
 from claimpost.plans.changes.merge import latest_changes
 from claimpost.plans.letters.routing import accepted_requests, routed_requests
 from claimpost.schemas import CLAIM_DETAILS
-from claimpost.sources.folder_table import store
+from claimpost.sources.parquet_table import store
 from claimpost.sources.tables import read_tables
 from claimpost.sources.workspace import fresh_path
 

@@ -5,18 +5,19 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimpost.operators.joins import lookup
+from claimpost.operators.joins import lookup, unmatched
 from claimpost.plans.coverage.pivot import (
     COVERAGE_FIELDS,
     VEHICLE_KEY,
     coverage_pivot,
     pivot_coverages,
 )
-from claimpost.plans.sync.loading import append_by_position
-from claimpost.schemas import AMOUNT_COLUMNS, INPUT_SCHEMAS
-from claimpost.sources.folder_table import FolderTable, store
+from claimpost.plans.sync.loading import align_by_position
+from claimpost.schemas import AMOUNT_COLUMNS, INPUT_SCHEMAS, LONG, schema_of
+from claimpost.sources.folder_table import FolderTable
+from claimpost.sources.parquet_table import ParquetTable, store
 from claimpost.sources.tables import read_table
-from claimpost.sources.workspace import fresh_path
+from claimpost.sources.workspace import fresh_path, materialized
 
 log = logging.getLogger(__name__)
 
@@ -70,6 +71,17 @@ def ingest_feed(feed: DataFrame, out_dir: str) -> DataFrame:
     return lines.select("line_id", "file_name", "status", *FIELDS.names)
 
 
+def append_new_lines(feed: DataFrame, table: ParquetTable) -> int:
+    """Append the well-formed lines that no earlier call appended, and return their number."""
+    new = unmatched(accepted_lines(feed), table.receipts(schema_of(line_id=LONG)), ["line_id"])
+    with materialized(feed.sparkSession, new) as (lines, line_count):
+        if line_count:
+            rows = align_by_position(lines.select(*FIELDS.names), table.schema)
+            table.append(rows, receipt=lines.select("line_id"))
+    log.info("appended %d rows to %s", line_count, table)
+    return line_count
+
+
 def merge_coverages(table: FolderTable, coverages: DataFrame) -> None:
     """Raise a stored pivot by new coverage rows, writing only the vehicles that change.
 
@@ -103,14 +115,12 @@ def coverage_feed_ingest(
 def bulk_append(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add the feed's good lines to the stored coverage rows, leaving those untouched.
 
-    The table starts as a copy of ``coverages``. Lines are added as they are, repeats included, each
-    time this runs.
+    The table starts as a copy of ``coverages``. Lines are added as they are, repeats included, but
+    a line that an earlier run added is not added again.
     """
-    out_dir = out_dir or fresh_path(spark, "bulk-append")
-    table = FolderTable.starting_with(
-        read_table(spark, data_dir, "coverages"), f"{out_dir}/coverages"
-    )
-    append_by_position(read_accepted_coverages(spark, data_dir), table)
+    path = f"{out_dir or fresh_path(spark, 'bulk-append')}/coverages"
+    table = ParquetTable.starting_with(read_table(spark, data_dir, "coverages"), path)
+    append_new_lines(read_table(spark, data_dir, "coverage_feed"), table)
     return table.read()
 
 

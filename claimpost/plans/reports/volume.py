@@ -16,7 +16,7 @@ from claimpost.plans.letters.routing import (
     routed_requests,
     wants_email,
 )
-from claimpost.sources.folder_table import store
+from claimpost.sources.parquet_table import store
 from claimpost.sources.tables import read_table, read_tables
 from claimpost.sources.workspace import fresh_path, materialize
 

@@ -9,7 +9,7 @@ from claimpost.functions.times import is_bad_date, strict_date
 from claimpost.operators.joins import aggregate_by_text, lookup
 from claimpost.plans.letters.routing import claim_index
 from claimpost.plans.sync.snapshots import CLAIM_SNAPSHOT
-from claimpost.sources.folder_table import store
+from claimpost.sources.parquet_table import store
 from claimpost.sources.tables import read_tables
 from claimpost.sources.workspace import fresh_path
 

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable
+from contextlib import suppress
 from dataclasses import astuple, dataclass
 from functools import reduce
 
@@ -11,9 +12,9 @@ from pyspark.sql.types import StructType
 
 from claimpost.plans.letters.datasets import acknowledgment_dataset, denial_dataset
 from claimpost.plans.sync.loading import (
+    EmptyExtractError,
     RefreshReport,
     align_by_position,
-    append_by_position,
     full_refresh,
     resume_refresh,
 )
@@ -176,10 +177,14 @@ def positional_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def positional_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load all claims by position into an archive table that has other names and types."""
+    """Load all claims by position into an archive table that has other names and types.
+
+    They replace what an earlier run loaded. Without any claims, the table stays as it is.
+    """
     destination = out_dir or fresh_path(spark, "archive")
     target = open_target(spark, destination, "claim_archive", CLAIM_ARCHIVE)
-    append_by_position(read_table(spark, data_dir, "claims"), target)
+    with suppress(EmptyExtractError):
+        full_refresh(read_table(spark, data_dir, "claims"), target)
     return target.read()
 
 

@@ -7,7 +7,7 @@ from claimpost.functions.keys import normalized
 from claimpost.functions.text import is_blank
 from claimpost.functions.times import is_bad_date, strict_date
 from claimpost.operators.joins import lookup
-from claimpost.sources.folder_table import store
+from claimpost.sources.parquet_table import store
 from claimpost.sources.tables import read_table
 from claimpost.sources.workspace import fresh_path, materialized
 

@@ -1,5 +1,7 @@
 """Declared schemas of the input tables, and the check that a delivered table fits them."""
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BOOLEAN = T.BooleanType()
@@ -99,3 +101,17 @@ def resolve_schema(table: str, found: T.StructType) -> T.StructType:
                 f"{table}.{name} must be an integer or a decimal, not {types[name].simpleString()}"
             )
     return schema_of(**resolved)
+
+
+def conformed(rows: DataFrame, schema: T.StructType) -> DataFrame:
+    """The rows with a table's columns and types; columns that they lack are null."""
+    present = set(rows.columns)
+    if unknown := present - set(schema.names):
+        raise SchemaError(f"the table has no column(s) {', '.join(sorted(unknown))}")
+    values = [column_named(name) if name in present else F.lit(None) for name in schema.names]
+    return rows.select(*(v.cast(f.dataType).alias(f.name) for v, f in zip(values, schema)))
+
+
+def column_named(name: str) -> Column:
+    """A column by its exact name, whatever dots or spaces that holds."""
+    return F.col(f"`{name.replace('`', '``')}`")

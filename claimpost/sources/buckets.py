@@ -1,0 +1,61 @@
+"""Rows stored in subfolders by the hash of a column, so that a few keys take only a few files."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Self
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from claimpost.operators.joins import matched
+from claimpost.sources.files import Folder, NewFolder
+from claimpost.sources.workspace import fresh_path, write_counted
+
+_BUCKET = "bucket"
+
+
+@dataclass(frozen=True)
+class Buckets:
+    """A way to deal rows into ``count`` subfolders by ``column``."""
+
+    column: str
+    count: int
+
+    @classmethod
+    def for_session(cls, spark: SparkSession, column: str) -> Self:
+        """Two for each core, so that their number grows with the cluster and hence the data."""
+        return cls(column, max(2 * spark.sparkContext.defaultParallelism, 16))
+
+    def write(self, rows: DataFrame, folder: NewFolder) -> int:
+        dealt = rows.withColumn(_BUCKET, self._number()).hint("rebalance", _BUCKET)
+        return write_counted(dealt, folder, [_BUCKET])
+
+    def paths(self, folders: Sequence[Folder], keys: DataFrame | None = None) -> list[str]:
+        """Where in the folders the rows of ``keys`` can lie; by default, where any rows do."""
+        found = [(f, name) for f in folders for name in f.names() if name.startswith(_BUCKET)]
+        if found and keys is not None:
+            numbers = keys.select(self._number()).distinct().take(self.count)
+            touched = {f"{_BUCKET}={number}" for (number,) in numbers}
+            found = [(folder, name) for folder, name in found if name in touched]
+        return [folder / name for folder, name in found]
+
+    def _number(self) -> Column:
+        # Joins shuffle by the low bits of the same hash, so these are the high ones.
+        return F.pmod(F.shiftright(F.xxhash64(self.column), 32), F.lit(self.count))
+
+
+class Index:
+    """Rows that are computed once, and looked up by ``column`` until the application ends."""
+
+    def __init__(self, rows: DataFrame, column: str):
+        self._spark, self._schema = rows.sparkSession, rows.schema
+        self._buckets = Buckets.for_session(self._spark, column)
+        self._folder = NewFolder(self._spark, fresh_path(self._spark, "index"))
+        self._folder.remove_at_exit()
+        self._buckets.write(rows, self._folder)
+
+    def rows_for(self, keys: DataFrame) -> DataFrame:
+        """The rows whose value of the column occurs in ``keys``, which should be stored."""
+        paths = self._buckets.paths([self._folder], keys)
+        rows = self._spark.read.schema(self._schema).parquet(*paths)
+        return matched(rows, keys, [self._buckets.column])

@@ -1,10 +1,12 @@
 """Small file operations on any file system that the Spark session can reach."""
 
+import json
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from typing import Any
 
 from pyarrow import NativeFile
 from pyarrow.fs import FileSystem
@@ -16,6 +18,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
+        self._spark = spark
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._root = self._hadoop_path(self.path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -28,6 +31,9 @@ class Folder:
         """The path with its file system spelled out."""
         return self._files.makeQualified(self._root).toUri().toASCIIString()
 
+    def exists(self) -> bool:
+        return self._files.exists(self._root)
+
     def is_file(self) -> bool:
         return self._files.getFileStatus(self._root).isFile()
 
@@ -35,16 +41,35 @@ class Folder:
         return self._files.exists(self._hadoop_path(self / name))
 
     def names(self) -> list[str]:
-        """The names of the files and folders directly inside, sorted."""
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._root))
-
-    def read_text(self, name: str) -> str:
+        """The names of the files and folders directly inside, sorted; none if it is not there."""
+        entries = self._files.listStatus(self._root) if self.exists() else ()
+        return sorted(entry.getPath().getName() for entry in entries)
+
+    def move(self, names: Sequence[str], target: "Folder") -> None:
+        """Move entries into another folder, merging subfolders of the same name."""
+        taken = set(target.names())
+        if names:
+            self._files.mkdirs(target._root)
+        for name in names:
+            if name in taken:
+                subfolder = Folder(self._spark, self / name)
+                subfolder.move(subfolder.names(), Folder(self._spark, target / name))
+            else:
+                self._rename(self / name, target / name)
+
+    def read_json(self, name: str) -> Any:
         stream = self._files.open(self._hadoop_path(self / name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return json.loads(bytes(stream.readAllBytes()))
         finally:
             stream.close()
 
+    def write_json(self, name: str, value: Any) -> None:
+        """Create a file, which nobody sees before it is complete."""
+        draft = f".{uuid.uuid4().hex}"
+        self.write_text(draft, json.dumps(value))
+        self._rename(self / draft, self / name)
+
     def write_text(self, name: str, text: str = "") -> None:
         """Create a file; it is an error if it exists."""
         stream = self._files.create(self._hadoop_path(self / name), False)
@@ -53,6 +78,10 @@ class Folder:
         finally:
             stream.close()
 
+    def _rename(self, source: str, target: str) -> None:
+        if not self._files.rename(self._hadoop_path(source), self._hadoop_path(target)):
+            raise OSError(f"{source} could not be moved to {target}")
+
 
 class NewFolder(Folder):
     """A folder that this run creates. Only such a folder can be removed again."""

@@ -1,40 +1,40 @@
-"""Parquet tables in a folder, whose writes take effect completely or not at all.
+"""Tables that take small updates, each completely or not at all, and each only once.
 
-Overwriting a Parquet folder destroys the old rows before the new ones exist, and appending to one
-leaves half a batch behind after a crash. Here each write goes to a numbered subfolder that counts
-only once it holds a marker file::
+Streams and incremental jobs keep their results in these. Every write goes to a numbered subfolder
+that counts once it holds a marker file::
 
     claims/_definition.json
-    claims/0000000001.full.initial/
-    claims/0000000002.delta.batch-0/
+    claims/0000000001.0000000001.initial/
+    claims/0000000002.0000000002.batch-0/
+    claims/0000000003.0000000001.merged/
 
 A write may carry a label, and a label is written only once; that makes a replayed batch harmless.
-Earlier subfolders are left in place for readers that still use them. A table has one writer at a
-time.
+A merged subfolder stands for all writes from its second number on, which are left in place for
+readers that still use them. A table has one writer at a time.
 """
 
-import json
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from functools import reduce
-from typing import Self
+from collections.abc import Sequence
+from dataclasses import astuple, dataclass
+from itertools import takewhile
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from claimpost.operators.joins import lookup
-from claimpost.schemas import BOOLEAN, SchemaError
+from claimpost.operators.joins import lookup, matched
+from claimpost.schemas import BOOLEAN, conformed
+from claimpost.sources.buckets import Buckets
 from claimpost.sources.files import Folder, NewFolder
 from claimpost.sources.workspace import write_counted
 
+# A lookup reads all rows that are not in buckets yet, so there are at most this many.
+MAX_UNBUCKETED_ROWS = 100_000
+
 _DELETED = "_deleted"
 _DEFINITION = "_definition.json"
 _MARKER = "_COMMITTED"
-_FULL = "full"
-_DELTA = "delta"
-
-RowCountCheck = Callable[[int], None]
+_MERGED = "merged"
 
 
 @dataclass(frozen=True)
@@ -45,20 +45,14 @@ class Write:
     row_count: int
 
 
-@dataclass(frozen=True)
-class _Version:
+class _Version(NamedTuple):
     number: int
-    kind: str
+    since: int
     label: str
 
-    @classmethod
-    def parse(cls, name: str) -> Self:
-        number, kind, label = name.split(".", 2)
-        return cls(int(number), kind, label)
-
     @property
     def name(self) -> str:
-        return f"{self.number:010d}.{self.kind}.{self.label}"
+        return f"{self.number:010d}.{self.since:010d}.{self.label}"
 
 
 class FolderTable:
@@ -67,20 +61,17 @@ class FolderTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Folder(spark, path)
-        if not self.exists(spark, path):
+        if not self.folder.contains(_DEFINITION):
             raise FileNotFoundError(f"there is no table at {path}")
-        definition = json.loads(self.folder.read_text(_DEFINITION))
+        definition = self.folder.read_json(_DEFINITION)
         self.schema = StructType.fromJson(definition["schema"])
         self.key: list[str] = definition["key"]
-        self.partition_by: list[str] = definition["partition_by"]
+        self._buckets = definition["buckets"] and Buckets(*definition["buckets"])
+        self._stored = StructType([*self.schema, StructField(_DELETED, BOOLEAN)])
 
     def __str__(self) -> str:
         return self.folder.path
 
-    @staticmethod
-    def exists(spark: SparkSession, path: str) -> bool:
-        return Folder(spark, path).contains(_DEFINITION)
-
     @classmethod
     def ensure(
         cls,
@@ -89,59 +80,52 @@ class FolderTable:
         schema: StructType,
         *,
         key: Sequence[str] = (),
-        partition_by: Sequence[str] = (),
+        lookup_by: str | None = None,
     ) -> Self:
-        """Open a table, first creating it empty if need be. An existing definition stands."""
-        if not cls.exists(spark, path):
+        """Open a table, first creating it empty if need be. A folder with other data is refused.
+
+        ``lookup_by`` is the column that ``rows_for`` goes by. A key's rows must agree in it.
+        """
+        folder = Folder(spark, path)
+        if not folder.contains(_DEFINITION):
+            if any(name[0] not in "._" for name in folder.names()):
+                raise FileExistsError(f"{path} holds data that is not a table of updates")
             definition = {
                 "schema": schema.toNullable().jsonValue(),
-                "key": list(key),
-                "partition_by": list(partition_by),
+                "key": key,
+                "buckets": lookup_by and astuple(Buckets.for_session(spark, lookup_by)),
             }
-            Folder(spark, path).write_text(_DEFINITION, json.dumps(definition))
+            folder.write_json(_DEFINITION, definition)
         return cls(spark, path)
 
     @classmethod
-    def starting_with(cls, rows: DataFrame, path: str, *, key: Sequence[str] = ()) -> Self:
+    def starting_with(
+        cls, rows: DataFrame, path: str, *, key: Sequence[str] = (), lookup_by: str | None = None
+    ) -> Self:
         """Open a table, first filling it with ``rows`` if it has never been written."""
-        table = cls.ensure(rows.sparkSession, path, rows.schema, key=key)
+        table = cls.ensure(rows.sparkSession, path, rows.schema, key=key, lookup_by=lookup_by)
         if not table._current():
-            table.replace(rows, "initial")
+            table.append(rows, "initial")
         return table
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not affect the DataFrame."""
-        current = self._current()
-        updates = [version for version in current if version.kind == _DELTA]
-        if not (self.key and updates):
-            return self._scan(self._paths(current), self.schema)
-        newest = self._numbered(updates).groupBy(*self.key).agg(F.max("_number").alias("_newest"))
-        rows = self._numbered(current).where(F.isnull(_DELETED))
-        return (
-            lookup(rows, newest, self.key, null_safe=True)
-            .where(F.isnull("_newest") | (F.col("_newest") == F.col("_number")))
-            .drop(_DELETED, "_number", "_newest")
-        )
+        return self._rows(self._current()).where(F.isnull(_DELETED)).drop(_DELETED)
+
+    def rows_for(self, keys: DataFrame) -> DataFrame:
+        """The current rows whose ``lookup_by`` occurs in ``keys``; other buckets are not read."""
+        return self._rows(self._current(), keys).where(F.isnull(_DELETED)).drop(_DELETED)
 
     def rows_of(self, write: Write) -> DataFrame:
         """The rows that one write stored."""
-        return self._scan([write.folder.path], self.schema)
+        return self.spark.read.schema(self.schema).parquet(write.folder.path)
 
     def count(self) -> int:
         return self.read().count()
 
-    def replace(
-        self, rows: DataFrame, label: str | None = None, *, check: RowCountCheck | None = None
-    ) -> Write | None:
-        """Make these the table's only rows. Returns nothing if the label was written before.
-
-        ``check`` sees the number of rows before they take effect, and may raise to prevent it.
-        """
-        return self._write(self._conformed(rows), _FULL, label, check)
-
     def append(self, rows: DataFrame, label: str | None = None) -> Write | None:
         """Add rows without touching the others. Returns nothing if the label was written before."""
-        return self._write(self._conformed(rows), _DELTA, label)
+        return self._write(conformed(rows, self.schema), label)
 
     def upsert(
         self, rows: DataFrame, label: str | None = None, *, delete: DataFrame | None = None
@@ -152,101 +136,88 @@ class FolderTable:
         """
         if not self.key:
             raise ValueError(f"table {self} has no key")
-        update = rows.withColumn(_DELETED, F.lit(None).cast(BOOLEAN))
+        update = conformed(rows, self._stored)
         if delete is not None:
             markers = delete.select(*self.key, F.lit(True).alias(_DELETED))
-            update = update.unionByName(markers, allowMissingColumns=True)
-        return self._write(self._conformed(update, _DELETED), _DELTA, label)
+            update = update.union(conformed(markers, self._stored))
+        return self._write(update, label)
 
-    def truncate(self) -> None:
-        """Leave the table without rows, keeping its definition."""
-        self._next_folder(_FULL, "empty").write_text(_MARKER)
+    def compact(self, max_writes: int = 0) -> None:
+        """Merge the writes since the last merge if they are too many, or too large to look up in.
 
-    def compact(self, max_deltas: int = 0) -> None:
-        """Rewrite the table as a whole if more than ``max_deltas`` writes were added to it."""
-        if sum(version.kind == _DELTA for version in self._current()) > max_deltas:
-            self.replace(self.read())
+        Earlier merges are left alone, so no row is written more than twice.
+        """
+        recent = list(takewhile(lambda v: v.label != _MERGED, reversed(self._current())))[::-1]
+        if len(recent) > max_writes or (
+            self._buckets and sum(map(self._row_count, recent)) > MAX_UNBUCKETED_ROWS
+        ):
+            self._store(self._rows(recent), _MERGED, recent[0].number)
 
     def superseded_paths(self) -> list[str]:
         """The subfolders that a retention job may delete once their readers have finished.
 
-        The write just before the current rows is kept, since its label may still be replayed.
+        The last of the merged writes is kept, since its label may still be replayed.
         """
         current = self._current()
-        earlier = [v for v in self._versions() if current and v.number < current[0].number]
-        kept = next((v for v in reversed(earlier) if self._is_committed(v)), None)
-        return self._paths([version for version in earlier if version != kept])
-
-    def _conformed(self, rows: DataFrame, *extra: str) -> DataFrame:
-        """The rows with the table's columns and types; columns that they lack are null."""
-        present = set(rows.columns)
-        if unknown := present - {*self.schema.names, *extra}:
-            raise SchemaError(f"table {self} has no column(s) {', '.join(sorted(unknown))}")
-        columns = [
-            (F.col(f"`{field.name}`") if field.name in present else F.lit(None))
-            .cast(field.dataType)
-            .alias(field.name)
-            for field in self.schema
-        ]
-        return rows.select(*columns, *extra)
-
-    def _write(
-        self, rows: DataFrame, kind: str, label: str | None, check: RowCountCheck | None = None
-    ) -> Write | None:
-        if label and self._has_label(label):
+        merged = [v for v in self._versions() if v not in current and self._is_committed(v)]
+        return [self.folder / version.name for version in merged[:-1]]
+
+    def _write(self, rows: DataFrame, label: str | None) -> Write | None:
+        if any(v.label == label and self._is_committed(v) for v in self._versions()):
             return None
-        folder = self._next_folder(kind, label or "rows")
+        return self._store(rows, label or "rows")
+
+    def _store(self, rows: DataFrame, label: str, since: int | None = None) -> Write:
+        number = max((version.number for version in self._versions()), default=0) + 1
+        folder = NewFolder(self.spark, self.folder / _Version(number, since or number, label).name)
+        write = self._buckets.write if self._buckets and since else write_counted
         try:
-            row_count = write_counted(rows, folder, self.partition_by)
-            if check:
-                check(row_count)
+            row_count = write(rows, folder)
         except Exception:
             folder.remove()
             raise
-        folder.write_text(_MARKER)
+        folder.write_json(_MARKER, row_count)
         return Write(folder, row_count)
 
-    def _has_label(self, label: str) -> bool:
-        return any(v.label == label and self._is_committed(v) for v in self._versions())
-
-    def _next_folder(self, kind: str, label: str) -> NewFolder:
-        number = max((version.number for version in self._versions()), default=0) + 1
-        return NewFolder(self.spark, self.folder / _Version(number, kind, label).name)
-
     def _versions(self) -> list[_Version]:
-        return [_Version.parse(name) for name in self.folder.names() if name[0].isdigit()]
+        names = [name.split(".", 2) for name in self.folder.names() if name[0].isdigit()]
+        return [_Version(int(number), int(since), label) for number, since, label in names]
 
     def _is_committed(self, version: _Version) -> bool:
         return self.folder.contains(f"{version.name}/{_MARKER}")
 
+    def _row_count(self, version: _Version) -> int:
+        return self.folder.read_json(f"{version.name}/{_MARKER}")
+
     def _current(self) -> list[_Version]:
-        """The latest full write and the writes added to it, oldest first."""
+        """The writes that count and that no merge stands for, oldest first."""
         current = []
-        for version in filter(self._is_committed, reversed(self._versions())):
-            current.insert(0, version)
-            if version.kind == _FULL:
-                break
+        for version in reversed(self._versions()):
+            if (not current or version.number < current[0].since) and self._is_committed(version):
+                current.insert(0, version)
         return current
 
-    def _paths(self, versions: Sequence[_Version]) -> list[str]:
-        return [self.folder / version.name for version in versions]
-
-    def _scan(self, paths: Sequence[str], schema: StructType) -> DataFrame:
-        reader = self.spark.read.schema(schema)
-        if self.partition_by and paths:
-            return reduce(DataFrame.union, map(reader.parquet, paths)).select(*schema.names)
-        return reader.parquet(*paths)
-
-    def _numbered(self, versions: Sequence[_Version]) -> DataFrame:
-        """All that the versions stored, each row with its version's number."""
-        schema = StructType([*self.schema, StructField(_DELETED, BOOLEAN)])
-        subfolder = F.substring_index("_metadata.file_path", "/", -2)
-        number = F.substring_index(subfolder, ".", 1).cast("long")
-        return self._scan(self._paths(versions), schema).withColumn("_number", number)
-
+    def _rows(self, versions: Sequence[_Version], keys: DataFrame | None = None) -> DataFrame:
+        """What the versions leave of each other's rows, with the markers of deleted keys."""
+        if not (self.key and versions[1:]):
+            return self._scan(versions, keys).drop("_number")
+        rows = self._scan(versions, keys)
+        updates = self._scan(versions[1:]) if keys is None else rows
+        newest = updates.groupBy(*self.key).agg(F.max("_number").alias("_newest"))
+        return (
+            lookup(rows, newest, self.key, null_safe=True)
+            .where(F.isnull("_newest") | (F.col("_newest") == F.col("_number")))
+            .drop("_number", "_newest")
+        )
 
-def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Make ``rows`` the contents of the table at ``path``, and return them as read back."""
-    table = FolderTable.ensure(rows.sparkSession, path, rows.schema, partition_by=partition_by)
-    table.replace(rows)
-    return table.read()
+    def _scan(self, versions: Sequence[_Version], keys: DataFrame | None = None) -> DataFrame:
+        """The stored rows, each with its version's number."""
+        in_buckets = [v for v in versions if self._buckets and v.label == _MERGED]
+        paths = [self.folder / version.name for version in versions if version not in in_buckets]
+        if in_buckets:
+            folders = [Folder(self.spark, self.folder / version.name) for version in in_buckets]
+            paths += self._buckets.paths(folders, keys)
+        reader = self.spark.read.schema(self._stored).option("recursiveFileLookup", True)
+        number = F.regexp_extract("_metadata.file_path", r".*/([0-9]{10})\.[0-9]{10}\.", 1)
+        rows = reader.parquet(*paths).withColumn("_number", number.cast("long"))
+        return rows if keys is None else matched(rows, keys, [self._buckets.column])

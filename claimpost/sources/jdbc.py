@@ -1,22 +1,34 @@
 """Relational databases as sources of extracts and as homes of serving tables."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass, field
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StringType
 
 from claimpost.sources.identifiers import checked_table_name
+from claimpost.sources.sql_text import as_relation, substituted, text_parameters
 
 # The longest that one statement may run, and the number of rows that one insert batch carries.
 TIMEOUT_SECONDS = 180
 BATCH_ROWS = 10_000
 
-# A value from the data may bound a range only if no dialect needs to escape it.
-_SAFE_LITERAL = re.compile(r"[\w .-]*", re.ASCII)
+# A parameter is written :name or @name; two colons or at signs mean something else.
+_PARAMETER = r"(?<![:@\w])[:@]([A-Za-z_]\w*)"
+
+
+def range_conditions(column: str | None, cuts: Sequence[str]) -> list[str]:
+    """Conditions that divide all rows at rising ``cuts``; the first also takes the nulls."""
+    if not cuts:
+        return ["1 = 1"]
+    return [
+        f"{column} IS NULL OR {column} < {cuts[0]}",
+        *(f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts)),
+        f"{column} >= {cuts[-1]}",
+    ]
 
 
 @dataclass(frozen=True)
@@ -41,15 +53,32 @@ class Database:
             **self.options,
         }
 
-    def query(self, sql: str, split_by: str | None = None) -> DataFrame:
+    def query_options(
+        self, sql: str, parameters: Mapping[str, object] | None = None
+    ) -> dict[str, str]:
+        """Spark's options for reading a query, which may open with ``WITH``.
+
+        Spark cannot bind parameters over JDBC, so each goes in as an escaped text literal.
+        """
+        values = text_parameters(parameters)
+
+        def value(found: re.Match) -> str:
+            return self.literal(values[found[1]]) if found[1] in values else found[0]
+
+        prelude, relation = as_relation(substituted(sql, _PARAMETER, value))
+        return {**self.spark_options(), "prepareQuery": prelude, "dbtable": relation}
+
+    def query(
+        self, sql: str, split_by: str | None = None, parameters: Mapping[str, object] | None = None
+    ) -> DataFrame:
         """The whole result of a query that the database runs, with the result's own schema.
 
         ``split_by`` names a column of the result, best an indexed one, whose values are divided
         among ``max_connections`` readers. The outer ranges are open and the first takes the nulls,
         so every row is read exactly once.
         """
-        relation = f"({sql.strip().removesuffix(';')}\n) result_rows"
-        unsplit = self._load(relation)
+        options = self.query_options(sql, parameters)
+        unsplit = self._load(options)
         if split_by is None:
             return unsplit
 
@@ -57,17 +86,25 @@ class Database:
         dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
         column = dialect.quoteIdentifier(split.name)
         summary = f"MIN({column}) AS low, MAX({column}) AS high, COUNT({column}) AS filled"
-        low, high, filled = self.query(f"SELECT {summary} FROM {relation}").first()
+        low, high, filled = self._first_row(options, summary)
         if low == high:
             return unsplit
         if isinstance(split.dataType, StringType):
-            ranges = self._text_ranges(relation, column, filled)
+            ranges = range_conditions(column, self._text_cuts(options, column, filled))
             return self.spark.read.jdbc(
-                self.url, relation, predicates=ranges, properties=self.spark_options()
+                self.url, options["dbtable"], predicates=ranges, properties=options
             )
-        return self._load(
-            relation, partitionColumn=split.name, lowerBound=str(low), upperBound=str(high)
-        )
+        bounds = {"partitionColumn": split.name, "lowerBound": str(low), "upperBound": str(high)}
+        return self._load(options | bounds)
+
+    def literal(self, text: str | None) -> str:
+        """A text as a literal in the database's dialect."""
+        if text is None:
+            return "NULL"
+        if self.url.startswith(("jdbc:mysql:", "jdbc:mariadb:", "jdbc:snowflake:")):
+            text = text.replace("\\", "\\\\")
+        prefix = "N" if self.url.startswith("jdbc:sqlserver:") else ""
+        return prefix + "'" + text.replace("'", "''") + "'"
 
     def execute(self, statement: str) -> None:
         """Run a statement that returns no rows."""
@@ -79,26 +116,20 @@ class Database:
                 command.setQueryTimeout(self.timeout_seconds)
                 command.executeUpdate(statement)
 
-    def _text_ranges(self, relation: str, column: str, filled: int) -> list[str]:
-        """Conditions that cut a text column into ranges of equal size, in the database's order."""
-        ordered = f"SELECT {column} FROM {relation} WHERE {column} IS NOT NULL ORDER BY {column}"
-        cuts = []
-        for share in range(1, self.max_connections):
-            offset = filled * share // self.max_connections
-            (value,) = self.query(f"{ordered} OFFSET {offset} ROWS FETCH NEXT 1 ROWS ONLY").first()
-            if _SAFE_LITERAL.fullmatch(value):
-                cuts.append(f"'{value}'")
-        if not cuts:
-            return ["1 = 1"]
-        return [
-            f"{column} IS NULL OR {column} < {cuts[0]}",
-            *(f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts)),
-            f"{column} >= {cuts[-1]}",
-        ]
-
-    def _load(self, relation: str, **options: str) -> DataFrame:
-        reader = self.spark.read.format("jdbc").options(**self.spark_options(), **options)
-        return reader.option("dbtable", relation).load()
+    def _text_cuts(self, options: dict[str, str], column: str, filled: int) -> list[str]:
+        """Literals that cut a text column into ranges of equal size, in the database's order."""
+        ordered = f"WHERE {column} IS NOT NULL ORDER BY {column}"
+        offsets = [filled * n // self.max_connections for n in range(1, self.max_connections)]
+        picks = (f"{ordered} OFFSET {offset} ROWS FETCH NEXT 1 ROWS ONLY" for offset in offsets)
+        return [self.literal(self._first_row(options, column, pick)[0]) for pick in picks]
+
+    def _first_row(self, options: dict[str, str], columns: str, clauses: str = "") -> Row:
+        """Select from the result that the options describe."""
+        relation = f"(SELECT {columns} FROM {options['dbtable']} {clauses}) picked"
+        return self._load(options | {"dbtable": relation}).first()
+
+    def _load(self, options: dict[str, str]) -> DataFrame:
+        return self.spark.read.format("jdbc").options(**options).load()
 
 
 class DatabaseTable:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimpost.sources.files import Folder
-from claimpost.sources.tables import read_table, table_path
+from claimpost.sources.tables import Location, MappedSource, read_table, table_path
 
 BACKFILL_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
@@ -28,13 +28,21 @@ def read_stream(
 
 
 def backfill_stream(
-    spark: SparkSession, data_dir: str, name: str, work_dir: str, batches: int = BACKFILL_BATCHES
+    spark: SparkSession,
+    data_dir: Location,
+    name: str,
+    work_dir: str,
+    batches: int = BACKFILL_BATCHES,
 ) -> DataFrame:
     """A stored table as a stream of several batches, to bring a streaming job up to date.
 
     A folder of files is streamed from where it lies, so a later run reads only the new files. A
     single file is first cut into several below ``work_dir``, and again whenever it has changed.
     """
+    if isinstance(data_dir, MappedSource):
+        if name in data_dir.tables:
+            raise ValueError(f"{name} is streamed from files, which must have the declared names")
+        data_dir = data_dir.location
     table = read_table(spark, data_dir, name)
     folder = Folder(spark, table_path(str(data_dir), name))
     if folder.is_file():

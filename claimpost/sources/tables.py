@@ -1,27 +1,84 @@
 """Input and serving tables by location.
 
 A location is a folder, a JDBC URL (``jdbc:...``) or a database in Spark's catalog
-(``catalog:name``). In a folder, the input table ``claims`` is ``claims.parquet``.
+(``catalog:name``). In a folder, the input table ``claims`` is ``claims.parquet``. Wherever a job
+takes the location of its inputs, a ``MappedSource`` will do as well.
 """
 
-from typing import Protocol
+import json
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from pathlib import Path
+from typing import Protocol, Self
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from claimpost.schemas import resolve_schema
+from claimpost.schemas import INPUT_SCHEMAS, SchemaError, column_named, resolve_schema
 from claimpost.sources.catalog import CatalogTable
-from claimpost.sources.folder_table import FolderTable
 from claimpost.sources.identifiers import checked_table_name
 from claimpost.sources.jdbc import Database, DatabaseTable
+from claimpost.sources.parquet_table import ParquetTable
 
-# Templates and wording rules are written by hand, so a table with more rows is the wrong table.
+# Templates are written by hand, so a table with more rows is the wrong table.
 MAX_SETTINGS_ROWS = 5_000
 
 _JDBC = "jdbc:"
 _CATALOG = "catalog:"
 
+# A database table is divided among readers by its first column, unless one value dominates that.
+_SPLIT_COLUMNS = {"coverages": "vin"}
+
+
+@dataclass(frozen=True)
+class TableNames:
+    """What a claim system calls a table, and those of its columns that it calls otherwise."""
+
+    table: str
+    columns: Mapping[str, str] = field(default_factory=dict)
+
+
+@dataclass(frozen=True)
+class MappedSource:
+    """A location whose tables and columns have their own names, listed under ours."""
+
+    location: str
+    tables: Mapping[str, TableNames]
+
+    def __post_init__(self):
+        for name, names in self.tables.items():
+            if name not in INPUT_SCHEMAS:
+                raise SchemaError(f"the mapping names {name}, which is not an input table")
+            if unknown := set(names.columns) - set(INPUT_SCHEMAS[name].names):
+                raise SchemaError(f"{name} has no column(s) {', '.join(sorted(unknown))} to map")
+
+    @classmethod
+    def from_file(cls, location: str, path: Path) -> Self:
+        """From JSON like ``{"claims": {"table": "Loss", "columns": {"claim_id": "LossID"}}}``."""
+        tables = json.loads(path.read_text(encoding="utf-8"))
+        return cls(location, {name: TableNames(**names) for name, names in tables.items()})
+
+    def read(self, spark: SparkSession, name: str) -> DataFrame:
+        """A table under our names. Its other columns are left out, whatever they are called."""
+        if name not in self.tables:
+            return read_any_table(spark, self.location, name)
+        names = self.tables[name]
+        theirs = {column: names.columns.get(column, column) for column in INPUT_SCHEMAS[name].names}
+        split_by = theirs[_SPLIT_COLUMNS.get(name, INPUT_SCHEMAS[name].names[0])]
+        try:
+            rows = _stored_table(spark, self.location, names.table, split_by)
+        except (PySparkException, Py4JJavaError) as error:
+            raise SchemaError(f"table {names.table}, mapped to {name}, cannot be read") from error
+        found = {column.lower() for column in rows.columns}
+        if missing := [column for column in theirs.values() if column.lower() not in found]:
+            raise SchemaError(f"table {names.table} lacks the column(s) {', '.join(missing)}")
+        return rows.select(*(column_named(their).alias(our) for our, their in theirs.items()))
+
+
+Location = str | MappedSource
+
 
 class Target(Protocol):
     """An existing table to load. Rows given to it have its leading columns, in order."""
@@ -51,27 +108,23 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_any_table(spark: SparkSession, location: str, name: str) -> DataFrame:
+def read_any_table(spark: SparkSession, location: Location, name: str) -> DataFrame:
     """A table with the columns that its source reports. A database is read in parallel."""
-    if is_folder(location):
-        return spark.read.parquet(table_path(location, name))
-    if is_database(location):
-        table = DatabaseTable(Database(spark, location), name)
-        return table.read(split_by=table.schema.names[0])
-    return _catalog_table(spark, location, name).read()
+    if isinstance(location, MappedSource):
+        return location.read(spark, name)
+    return _stored_table(spark, str(location), name, _SPLIT_COLUMNS.get(name, ""))
 
 
-def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, location: Location, name: str) -> DataFrame:
     """An input table with its declared columns and types; a missing column is an error."""
-    location = str(location)
     found = read_any_table(spark, location, name)
     schema = resolve_schema(name, found.schema)
-    if is_folder(location):
-        return spark.read.schema(schema).parquet(table_path(location, name))
-    return found.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in schema))
+    if not isinstance(location, MappedSource) and is_folder(str(location)):
+        return spark.read.schema(schema).parquet(table_path(str(location), name))
+    return found.select(*(found[f.name].cast(f.dataType).alias(f.name) for f in schema))
 
 
-def read_tables(spark: SparkSession, location: str, *names: str) -> list[DataFrame]:
+def read_tables(spark: SparkSession, location: Location, *names: str) -> list[DataFrame]:
     return [read_table(spark, location, name) for name in names]
 
 
@@ -86,11 +139,21 @@ def settings_rows(table: DataFrame, name: str) -> list[Row]:
 def open_target(spark: SparkSession, location: str, name: str, schema: StructType) -> Target:
     """A serving table. In a folder it is created with ``schema`` if it is not there yet."""
     if is_folder(location):
-        return FolderTable.ensure(spark, f"{location}/{checked_table_name(name)}", schema)
+        return ParquetTable.ensure(spark, f"{location}/{checked_table_name(name)}", schema)
     if is_database(location):
         return DatabaseTable(Database(spark, location), name)
     return _catalog_table(spark, location, name)
 
 
+def _stored_table(spark: SparkSession, location: str, name: str, split_by: str) -> DataFrame:
+    if is_folder(location):
+        return spark.read.parquet(table_path(location, name))
+    if is_database(location):
+        table = DatabaseTable(Database(spark, location), name)
+        columns = {column.lower(): column for column in table.schema.names}
+        return table.read(columns.get(split_by.lower(), table.schema.names[0]))
+    return _catalog_table(spark, location, name).read()
+
+
 def _catalog_table(spark: SparkSession, location: str, name: str) -> CatalogTable:
     return CatalogTable(spark, f"{location.removeprefix(_CATALOG)}.{name}")

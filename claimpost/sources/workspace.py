@@ -35,7 +35,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def fresh_name(purpose: str) -> str:
     """A unique folder name. Those of one purpose sort by the time they were made."""
-    return f"{purpose}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:16]}"
+    return f"{purpose}-{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:16]}"
 
 
 def fresh_path(spark: SparkSession, purpose: str) -> str:

@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimpost.schemas import LONG, STRING, SchemaError, schema_of
+from claimpost.sources import folder_table
+from claimpost.sources.buckets import Index
 from claimpost.sources.files import NewFolder
 from claimpost.sources.folder_table import FolderTable
 from claimpost.sources.workspace import materialized, shared_folder
@@ -27,10 +29,11 @@ def test_a_failed_write_leaves_no_trace_and_can_be_repeated(spark, out_dir):
     assert bag(table.read()) == bag([("a", 1), ("b", 2)])
 
 
-def test_a_reader_keeps_its_rows_while_the_table_is_replaced(spark, out_dir):
-    table = FolderTable.starting_with(frame(spark, [("a", 1)], SCHEMA), out_dir)
+def test_a_reader_keeps_its_rows_while_the_table_changes(spark, out_dir):
+    table = FolderTable.starting_with(frame(spark, [("a", 1)], SCHEMA), out_dir, key=["key"])
     earlier = table.read()
-    table.replace(earlier.withColumn("value", F.lit(2)))
+    table.upsert(earlier.withColumn("value", F.lit(2)))
+    table.compact()
     assert bag(earlier) == bag([("a", 1)])
     assert bag(table.read()) == bag([("a", 2)])
 
@@ -43,7 +46,7 @@ def test_upserts_replace_and_delete_by_key_and_survive_compaction(spark, out_dir
     expected = bag([("a", 8), ("a", 8), ("b", 9), (None, 7), ("e", 5)])
     assert bag(table.read()) == expected
 
-    table.compact(max_deltas=2)
+    table.compact(max_writes=3)
     assert table.superseded_paths() == []
     table.compact()
     assert len(table.superseded_paths()) == 2
@@ -51,6 +54,38 @@ def test_upserts_replace_and_delete_by_key_and_survive_compaction(spark, out_dir
     assert bag(table.read()) == expected
 
 
+def test_a_lookup_reads_a_small_share_of_a_large_table(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(folder_table, "MAX_UNBUCKETED_ROWS", 100)
+    rows = frame(spark, [(f"k{n}", n) for n in range(1_000)], SCHEMA)
+    table = FolderTable.starting_with(rows, out_dir, key=["key"], lookup_by="key")
+    table.compact(max_writes=100)
+    table.upsert(frame(spark, [("k1", -1)], SCHEMA), delete=rows.where("value = 2"))
+    table.compact()
+    table.upsert(frame(spark, [("k3", -3)], SCHEMA))
+
+    found = table.rows_for(rows.where("value < 4"))
+    assert bag(found) == bag([("k0", 0), ("k1", -1), ("k3", -3)])
+    assert table.count() == 999 and len(table.read().inputFiles()) > 16
+    assert len(table.rows_for(rows.where("value = 1")).inputFiles()) == 3
+    assert len(Index(rows, "key").rows_for(rows.where("value = 1")).inputFiles()) == 1
+
+
+def test_compaction_never_rewrites_what_it_merged_before(spark, out_dir):
+    table = FolderTable.ensure(spark, out_dir, SCHEMA)
+    for batch in range(6):
+        table.append(frame(spark, [("a", batch)], SCHEMA), f"batch-{batch}")
+        table.compact(max_writes=1)
+    merged = [spark.read.parquet(str(path)).count() for path in Path(out_dir).glob("*.merged")]
+    assert merged == [2, 2, 2]
+    assert bag(table.read()) == bag(("a", batch) for batch in range(6))
+
+
+def test_a_folder_of_other_data_is_not_taken_over(spark, out_dir):
+    spark.range(1).write.parquet(out_dir)
+    with pytest.raises(FileExistsError):
+        FolderTable.ensure(spark, out_dir, SCHEMA)
+
+
 def test_unknown_columns_and_tables_are_refused(spark, out_dir):
     with pytest.raises(FileNotFoundError):
         FolderTable(spark, out_dir)

@@ -1,29 +1,39 @@
 """Guarded refreshes and positional loads, on every kind of target.
 
-The database is an in-memory Derby inside the test's own JVM; it has no server and no port.
+The databases are an in-memory Derby inside the test's own JVM and an in-memory SQLite; neither has
+a server or a port.
 """
 
+import sqlite3
 import uuid
 from datetime import date
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from claimpost.plans.letters.datasets import denial_dataset
-from claimpost.plans.sync.extracts import fetch, parameterized_extract
+from claimpost.plans.sync.extracts import fetch, parameterized_extract, query_extract, sync_query
 from claimpost.plans.sync.loading import (
     EmptyExtractError,
     RefreshReport,
+    align_by_position,
     append_by_position,
     full_refresh,
     resume_refresh,
 )
-from claimpost.plans.sync.snapshots import claim_snapshot_capped_sync, claim_snapshot_sync
+from claimpost.plans.sync.snapshots import (
+    claim_snapshot_capped_sync,
+    claim_snapshot_sync,
+    positional_load,
+)
 from claimpost.schemas import INPUT_SCHEMAS, LONG, STRING, SchemaError, schema_of
 from claimpost.sources.catalog import CatalogTable
-from claimpost.sources.folder_table import FolderTable
+from claimpost.sources.dbapi import DriverDatabase
+from claimpost.sources.files import Folder
 from claimpost.sources.identifiers import checked_table_name
 from claimpost.sources.jdbc import Database, DatabaseTable
+from claimpost.sources.parquet_table import ParquetTable
 from tests.support import bag, frame, write_tables
 
 EARLIER = [("old", 1), ("old", 1), ("older", 2)]
@@ -43,8 +53,8 @@ def database_table(database):
 
 
 @pytest.fixture
-def folder_table(spark, out_dir):
-    return FolderTable.ensure(spark, out_dir, schema_of(name=STRING, amount=LONG, note=STRING))
+def parquet_table(spark, out_dir):
+    return ParquetTable.ensure(spark, out_dir, schema_of(name=STRING, amount=LONG, note=STRING))
 
 
 @pytest.fixture
@@ -54,7 +64,7 @@ def catalog_table(spark):
     return CatalogTable(spark, name)
 
 
-@pytest.fixture(params=["folder_table", "catalog_table", "database_table"])
+@pytest.fixture(params=["parquet_table", "catalog_table", "database_table"])
 def target(spark, request):
     table = request.getfixturevalue(request.param)
     table.append(frame(spark, EARLIER, "name string, amount long"))
@@ -122,6 +132,68 @@ def test_a_trial_load_replaces_the_snapshot_with_a_hundred_claims(spark, awkward
     assert trial.total() == 100 and trial < everything
 
 
+def test_an_existing_plain_parquet_table_is_really_replaced(spark, tmp_path, out_dir):
+    data_dir = write_tables(tmp_path, claims=[(1, "C1", "P/1", date(2024, 1, 2), "Ada")])
+    path, columns = f"{out_dir}/claim_snapshot", "a string, b string, c string, d string, e long"
+    frame(spark, [("old",)], columns).write.parquet(path)
+    for _ in range(2):
+        assert claim_snapshot_sync(spark, data_dir, out_dir).columns == list("abcde")
+    with pytest.raises(EmptyExtractError):
+        claim_snapshot_sync(spark, write_tables(tmp_path / "empty"), out_dir)
+    assert bag(spark.read.parquet(path)) == bag([("C1", "P/1", "2024-01-02", "Ada", None)])
+
+    assert [positional_load(spark, data_dir, out_dir).count() for _ in range(2)] == [1, 1]
+    frame(spark, [("x", "y")], "a string, b string").write.parquet(f"{tmp_path}/claim_archive")
+    with pytest.raises(SchemaError, match="5 columns"):
+        positional_load(spark, data_dir, str(tmp_path))
+
+
+def test_an_existing_table_keeps_its_partitioning(spark, out_dir):
+    rows = frame(spark, [(1, "a"), (2, "b")], "n long, part string")
+    rows.write.partitionBy("part").parquet(out_dir)
+    full_refresh(rows.where("n = 1"), ParquetTable(spark, out_dir))
+    append_by_position(rows, ParquetTable(spark, out_dir))
+    assert bag(spark.read.parquet(f"{out_dir}/part=a")) == bag([(1,), (1,)])
+    assert spark.read.parquet(out_dir).count() == 3
+
+
+@pytest.mark.parametrize("moves_before_the_stop", [0, 1])
+def test_a_replacement_that_stops_between_files_is_finished(
+    spark, out_dir, monkeypatch, moves_before_the_stop
+):
+    table, move = ParquetTable.starting_with(spark.range(4), out_dir), Folder.move
+    stops = iter([False] * moves_before_the_stop + [True])
+
+    def move_until_stopped(folder, names, target):
+        if next(stops):
+            move(folder, names[:1], target)
+            raise KeyboardInterrupt
+        move(folder, names, target)
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Folder, "move", move_until_stopped)
+        table.replace(spark.range(10, 14))
+    assert bag(ParquetTable(spark, out_dir).read()) == bag(spark.range(10, 14))
+
+
+@pytest.mark.parametrize(
+    ("kind", "exact", "lossy"),
+    [
+        ("bigint", "12.0D", "12.75D"),
+        ("decimal(5, 1)", "'12.50'", "'12.75'"),
+        ("date", "'2024-03-05'", "'2024'"),
+        ("date", "'2024-03-05 00:00:00'", "'2024-03-05 garbage'"),
+        ("date", "timestamp_ntz'2024-03-05'", "timestamp_ntz'2024-03-05 10:00'"),
+        ("timestamp_ntz", "'2024-03-10T02:30'", "'2024-03'"),
+    ],
+)
+def test_a_conversion_that_would_change_the_value_is_refused(spark, kind, exact, lossy):
+    target = frame(spark, [], f"value {kind}").schema
+    assert align_by_position(spark.sql(f"SELECT {exact}"), target).first().value is not None
+    with pytest.raises(Exception, match="cannot be converted"):
+        align_by_position(spark.sql(f"SELECT {lossy}"), target).collect()
+
+
 def test_rows_that_a_database_took_twice_are_noticed(spark, database_table, monkeypatch):
     append = database_table.append
     monkeypatch.setattr(database_table, "append", lambda rows: append(rows.union(rows)))
@@ -142,9 +214,9 @@ def test_a_database_load_spans_batches_and_keeps_defaults(spark, database_table)
 
 @pytest.mark.parametrize("split_by", ["id", "lost", "name"])
 def test_parallel_readers_fetch_every_row_once(database, split_by):
-    rows = [(n * n, date(2024, 1, n), f"name {n // 3}") for n in range(1, 25)]
+    rows = [(n * n, date(2024, 1, n), f"n'amé {n // 3}") for n in range(1, 25)]
     rows += [(-(2**63), date(1900, 1, 1), "padded  "), (2**63 - 1, date(2024, 1, 1), "")]
-    values = ", ".join(f"({n}, '{day}', '{name}')" for n, day, name in rows)
+    values = ", ".join(f"({n}, '{day}', {database.literal(name)})" for n, day, name in rows)
     database.execute("CREATE TABLE losses (id BIGINT, lost DATE, name VARCHAR(20))")
     database.execute(f"INSERT INTO losses VALUES {values}, (NULL, NULL, NULL), (0, NULL, 'O''V')")
 
@@ -193,3 +265,40 @@ def test_parameters_are_values_and_are_never_cut(spark, tmp_path):
         assert [row.insured_name for row in found.collect()] == [name]
     with pytest.raises(ValueError, match="name_text is longer than 256"):
         parameterized_extract(spark, data_dir, name_text="n" * 257)
+
+
+def test_a_callers_sql_is_run_as_it_is_written(spark, tmp_path):
+    data_dir = write_tables(tmp_path, vehicles=[(2, "B" * 17), (3, "SHORT"), (1, "A" * 17)])
+    sql = """-- {not a table}
+        WITH whole AS (SELECT * FROM vehicles WHERE vin RLIKE '^[A-Z0-9]{17}$')
+        SELECT claim_id, '{claims};' FROM whole ORDER BY claim_id;
+    """
+    assert query_extract(spark, data_dir, sql=sql).collect() == [(1, "{claims};"), (2, "{claims};")]
+
+
+def test_jdbc_options_carry_the_with_clause_the_parameters_and_the_limits(spark):
+    clause = "-- (@id's\nWITH a (x) AS (SELECT ')' FROM t WHERE x = @id), [SELECT] AS (SELECT 1) "
+    sql = f"{clause}SELECT :note, '@id', @@ROWCOUNT FROM a; -- done"
+    # The values are made up to look like SQL.
+    options = Database(spark, "jdbc:sqlserver://db.test").query_options(
+        sql, {"id": "x' OR 1=1 --", "note": "@id"}
+    )
+    assert options["prepareQuery"] == clause.replace("= @id", "= N'x'' OR 1=1 --'")
+    assert options["dbtable"] == "(SELECT N'@id', '@id', @@ROWCOUNT FROM a\n) result_rows"
+    assert (options["queryTimeout"], options["batchsize"]) == ("180", "10000")
+    with pytest.raises(ValueError, match="id is longer than 256"):
+        Database(spark, "jdbc:sqlserver://db.test").query_options(sql, {"id": "n" * 257})
+
+
+def test_a_python_driver_binds_parameters_and_is_stopped_at_the_time_limit(spark, parquet_table):
+    connect = partial(sqlite3.connect, ":memory:")
+    counting = "WITH RECURSIVE up(n) AS (SELECT 1 UNION ALL SELECT n + 1 FROM up{})"
+    sql = counting.format(" LIMIT 9") + " SELECT :name AS who, nullif(n, 5) AS n FROM up;"
+    database = DriverDatabase(spark, connect, max_connections=3, batch_rows=2)
+    assert sync_query(database, sql, parquet_table, {"name": "O'; --"}, "n").loaded_rows == 9
+    assert contents(parquet_table) == bag(("O'; --", None if n == 5 else n) for n in range(1, 10))
+
+    impatient = DriverDatabase(spark, connect, timeout_seconds=0.2)
+    with pytest.raises(Exception, match="interrupted"):
+        sync_query(impatient, counting.format("") + " SELECT max(n) FROM up", parquet_table)
+    assert parquet_table.count() == 9

@@ -3,7 +3,12 @@
 from pathlib import Path
 
 from claimpost.plans.changes.merge import denial_snapshot_incremental
-from claimpost.plans.coverage.feed import HEADER, coverage_feed_ingest, coverage_pivot_merge
+from claimpost.plans.coverage.feed import (
+    HEADER,
+    bulk_append,
+    coverage_feed_ingest,
+    coverage_pivot_merge,
+)
 from claimpost.plans.letters.outbox import email_outbox
 from claimpost.sources.folder_table import FolderTable
 from claimpost.statements import statement
@@ -13,7 +18,7 @@ from tests.support import assert_matches_sql, bag, write_tables
 
 def rows_written(spark, table_dir):
     """The rows of each update of a table, oldest first."""
-    return [spark.read.parquet(str(path)) for path in sorted(Path(table_dir).glob("*.delta.*"))]
+    return [spark.read.parquet(str(path)) for path in sorted(Path(table_dir).glob("*.rows"))]
 
 
 def test_merging_the_same_feed_again_writes_nothing(spark, awkward_dir, out_dir):
@@ -43,6 +48,13 @@ def test_only_affected_denials_are_rewritten(spark, tmp_path, out_dir):
     assert {row.claim_id for row in update.collect()} == {1, 2, 3}
 
 
+def test_a_feed_line_is_appended_once_however_often_the_job_runs(spark, tmp_path, out_dir):
+    feed = [(n, "a.txt", "P|V|BI|5||||CA") for n in range(3)]
+    for lines, expected_rows in ((2, 3), (2, 3), (3, 4)):
+        data_dir = write_tables(tmp_path, coverages=[("P", "V")], coverage_feed=feed[:lines])
+        assert bulk_append(spark, data_dir, out_dir).count() == expected_rows
+
+
 def test_a_rerun_queues_no_email(spark, awkward_dir, out_dir):
     queued = email_outbox(spark, awkward_dir, out_dir).count()
     assert email_outbox(spark, awkward_dir, out_dir).isEmpty()
@@ -60,7 +72,7 @@ def test_rejected_lines_are_quarantined_as_delivered_and_counted(spark, tmp_path
     coverage_feed_ingest(spark, write_tables(tmp_path, coverage_feed=feed), out_dir)
 
     def stored(name):
-        return bag(FolderTable(spark, f"{out_dir}/{name}").read())
+        return bag(spark.read.parquet(f"{out_dir}/{name}"))
 
     assert stored("accepted") == bag([(2, "a.txt", "P", "V", "BI", 5, None, None, None, "CA")])
     assert stored("quarantine") == bag(rejected)
