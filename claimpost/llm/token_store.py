@@ -14,7 +14,6 @@ commits the index rows of one attempt only, so a retried task leaves at most an
 """
 
 import hashlib
-import json
 import math
 import uuid
 from collections.abc import Iterator
@@ -75,7 +74,7 @@ class TokenStore:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._folder = Folder(spark, path)
-        manifest = json.loads(self._folder.read_text(_MANIFEST))
+        manifest = self._folder.read_json(_MANIFEST)
         with TaskFolder(self._folder.uri).open(_DICTIONARY) as file:
             dictionary = file.read()
         self.dictionary_sha256 = manifest["dictionary_sha256"]
@@ -129,7 +128,7 @@ class TokenStore:
             "dtype": layout.dtype,
             "end_id": end_id,
         }
-        folder.write_text(_MANIFEST, json.dumps(manifest, indent=2))
+        folder.write_json(_MANIFEST, manifest)
         return cls(spark, path)
 
     def index(self) -> DataFrame:
