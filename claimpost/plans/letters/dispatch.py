@@ -1,28 +1,32 @@
 """Sending the outbox through a mail service, with retries and a ledger of every result.
 
-Sending cannot be undone, and Spark may run a task twice. So the ledger marks messages as
-``unconfirmed`` before any task sees them. A message that may already have gone out is offered
-again only to a service that discards repeats; otherwise it stays ``unconfirmed`` for a person to
-check. ``deferred`` messages are tried again by the next run; ``sent`` and ``refused`` are final.
+Sending cannot be undone, and a task or the whole job may stop at any moment. So messages go out in
+small chunks, and each chunk has a journal file in shared storage: it calls the messages
+``unconfirmed`` before they are sent, and holds their receipts afterwards. A task that is run again,
+or a run that finishes an earlier one, goes on from the journals, so only the chunk that was in
+flight can be in doubt. Such a message is offered again only to a service that discards repeats;
+otherwise it stays ``unconfirmed`` for a person to check. ``deferred`` messages are tried again by
+the next run; ``sent`` and ``refused`` are final.
 """
 
+import json
 import re
 import time
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import closing
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from claimpost.plans.letters.book import Book
-from claimpost.plans.letters.outbox import ENVELOPE_COLUMNS, Outbox, queue_emails
+from claimpost.plans.letters.outbox import MESSAGE_COLUMNS, Outbox, queue_emails
 from claimpost.plans.letters.rendering import read_templates
 from claimpost.schemas import INT, LONG, STRING, schema_of
-from claimpost.sources.files import Folder
+from claimpost.sources.files import Folder, NewFolder, TaskFolder
 from claimpost.sources.folder_table import FolderTable
 from claimpost.sources.mail import (
     DEFERRED,
@@ -35,7 +39,7 @@ from claimpost.sources.mail import (
     SpoolFolder,
 )
 from claimpost.sources.tables import read_tables
-from claimpost.sources.workspace import fresh_path, materialized
+from claimpost.sources.workspace import fresh_name, fresh_path, write_counted
 
 LEDGER = schema_of(
     request_id=LONG,
@@ -50,6 +54,11 @@ LEDGER = schema_of(
 # One plain address: no display name, list or line break can slip into the message's header.
 _ADDRESS = re.compile(r"[\w.!#$%&'*+/=?^`{|}~-]+@[\w-]+(\.[\w-]+)*", re.ASCII)
 
+# A run is marked once its chunks are stored, and again once the ledger has its results.
+_PLANNED, _ENTERED = "_PLANNED", "_ENTERED"
+
+_BROKE_OFF = Receipt(UNCONFIRMED, "its task broke off")
+
 
 @dataclass(frozen=True)
 class Dispatcher:
@@ -65,49 +74,82 @@ class Dispatcher:
     max_attempts: int = 4
     first_wait_seconds: float = 1.0
     max_failures: int = 5
+    chunk_size: int = 10
 
     def dispatch(self, messages: DataFrame, ledger_path: str) -> DataFrame:
-        """Send the messages that are still due, and return the whole ledger."""
+        """Finish any run that was stopped, send what is still due, and return the whole ledger."""
         spark = messages.sparkSession
         speculates = spark.conf.get("spark.speculation", "false").lower() == "true"
         if speculates and not self.service.deduplicates:
-            raise ValueError("turn off spark.speculation: a second attempt would stop the sender")
+            raise ValueError("turn off spark.speculation: two tasks could send the same message")
         ledger = FolderTable.ensure(spark, ledger_path, LEDGER, key=["request_id"])
-        so_far = ledger.read().select("request_id", "result", "attempts")
-        due = (
-            messages.join(so_far, "request_id", "left")
-            .where(F.col("result").isNull() | F.col("result").isin(self._retried))
-            .withColumns({"result": F.lit(UNCONFIRMED), "attempts": F.zeroifnull("attempts")})
-        )
-        # Senders read stored files and no shuffle, so a lost executor never restarts their stage
-        # and a task's attempt number reliably tells whether it ran before.
-        with materialized(spark, due.repartition(self.connections, "request_id")) as (due, count):
-            if count:
-                ledger.upsert(due.select(*ENVELOPE_COLUMNS, "result", "attempts"))
-                ledger.upsert(due.coalesce(self.connections).mapInArrow(self._send_all, LEDGER))
+        runs = Folder(spark, ledger.folder / "_runs")
+        for name in runs.names():
+            if runs.contains(f"{name}/{_PLANNED}") and not runs.contains(f"{name}/{_ENTERED}"):
+                self._carry_out(runs, name, ledger)
+
+        name = fresh_name("run")
+        chunks = NewFolder(spark, runs / f"{name}/chunks")
+        if write_counted(self._due_chunks(messages, ledger), chunks):
+            runs.write_text(f"{name}/{_PLANNED}")
+            self._carry_out(runs, name, ledger)
+        chunks.remove()
         return ledger.read()
 
     @property
     def _retried(self) -> list[str]:
         return [DEFERRED, UNCONFIRMED] if self.service.deduplicates else [DEFERRED]
 
-    def _send_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        in_doubt = TaskContext.get().attemptNumber() > 0 and not self.service.deduplicates
-        failures = 0
+    def _due_chunks(self, messages: DataFrame, ledger: FolderTable) -> DataFrame:
+        """A row for each chunk, with its ``messages``, spread over a lane for each connection."""
+        so_far = ledger.read().select("request_id", "result", "attempts")
+        place = F.row_number().over(Window.partitionBy("lane").orderBy("request_id")) - 1
+        message = F.struct(*MESSAGE_COLUMNS, F.zeroifnull("attempts").alias("attempts"))
+        return (
+            messages.join(so_far, "request_id", "left")
+            .where(F.col("result").isNull() | F.col("result").isin(self._retried))
+            .withColumn("lane", F.pmod(F.hash("request_id"), F.lit(self.connections)))
+            .repartitionById(self.connections, "lane")
+            .withColumn("number", F.floor(place / self.chunk_size))
+            .groupBy("lane", "number")
+            .agg(F.sort_array(F.collect_list(message)).alias("messages"))
+        )
+
+    def _carry_out(self, runs: Folder, name: str, ledger: FolderTable) -> None:
+        run = Folder(ledger.spark, runs / name)
+        chunks = ledger.spark.read.parquet(run / "chunks").coalesce(self.connections)
+        ledger.upsert(chunks.mapInArrow(partial(self._send_chunks, run.uri), LEDGER), name)
+        run.write_text(_ENTERED)
+
+    def _send_chunks(self, uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        folder, failures = TaskFolder(uri), 0
         with closing(self.service):
             for batch in batches:
-                entries = batch.to_pylist()
-                for entry in entries:
-                    if in_doubt:
-                        receipt, attempts = Receipt(UNCONFIRMED, "its task broke off"), 0
-                    elif failures >= self.max_failures:
-                        receipt, attempts = Receipt(DEFERRED, "the service seems to be down"), 0
-                    else:
-                        receipt, attempts = self._send(entry)
-                        failures = 0 if receipt.result in (SENT, REFUSED) else failures + 1
-                    entry.update(receipt._asdict(), attempts=entry["attempts"] + attempts)
+                entries = []
+                for chunk in batch.to_pylist():
+                    journal = _Journal(folder, f"journal/{chunk['lane']}/{chunk['number']}.json")
+                    failures = self._send_chunk(chunk["messages"], journal, failures)
+                    entries += [message | journal.entry(message) for message in chunk["messages"]]
                 yield pa.RecordBatch.from_pylist(entries, to_arrow_schema(LEDGER))
 
+    def _send_chunk(self, messages: list[dict], journal: "_Journal", failures: int) -> int:
+        """Send what the journal does not settle. Takes and returns the failures in a row."""
+        unsettled = (None, UNCONFIRMED) if self.service.deduplicates else (None,)
+        due = [message for message in messages if journal.entry(message).get("result") in unsettled]
+        journal.save(about_to_send=due)
+        try:
+            for message in due:
+                if failures >= self.max_failures:
+                    journal.note(message, Receipt(DEFERRED, "the service seems to be down"), 0)
+                    continue
+                journal.note(message, _BROKE_OFF, 0)
+                receipt, attempts = self._send(message)
+                journal.note(message, receipt, attempts)
+                failures = 0 if receipt.result in (SENT, REFUSED) else failures + 1
+        finally:
+            journal.save()
+        return failures
+
     def _send(self, message: dict) -> tuple[Receipt, int]:
         """The last receipt for a message, and the number of attempts made."""
         recipient = message["recipient"].strip()
@@ -125,6 +167,29 @@ class Dispatcher:
         return receipt, attempts
 
 
+class _Journal:
+    """What is known of one chunk's messages, kept in a file that outlives the task."""
+
+    def __init__(self, folder: TaskFolder, name: str):
+        self._folder, self._name = folder, name
+        try:
+            with folder.open(name) as file:
+                self._entries = json.loads(file.read())
+        except FileNotFoundError:
+            self._entries = {}
+
+    def entry(self, message: dict) -> dict:
+        return self._entries.get(str(message["request_id"]), {})
+
+    def note(self, message: dict, receipt: Receipt, attempts: int) -> None:
+        total = {"attempts": message["attempts"] + attempts}
+        self._entries[str(message["request_id"])] = receipt._asdict() | total
+
+    def save(self, about_to_send: Sequence[dict] = ()) -> None:
+        in_doubt = {str(message["request_id"]): _BROKE_OFF._asdict() for message in about_to_send}
+        self._folder.put(self._name, json.dumps(self._entries | in_doubt).encode())
+
+
 def email_dispatch(
     spark: SparkSession,
     data_dir: str,
