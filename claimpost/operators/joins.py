@@ -21,6 +21,9 @@ from pyspark.sql import functions as F
 # This many rows of a few numbers or short keys make a hash table of some tens of megabytes.
 MAX_BROADCAST_ROWS = 500_000
 
+# A slot is overfull with this many times its share of the rows, if those are enough to matter.
+_SLOTS, _HOT_SLOT_FACTOR, _HOT_SLOT_ROWS = 16_384, 4, 2_000
+
 _LEFT_PRINT = "_fingerprint_of_left"
 _RIGHT_PRINT = "_fingerprint_of_right"
 
@@ -69,11 +72,22 @@ def unmatched(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFr
 def with_children(parents: DataFrame, children: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A left outer join in which one parent may own most of the children.
 
-    Spark cannot split the optional side of an outer join, so this is an inner join together with
-    the parents that have no children.
+    Spark cannot split the optional side of an outer join. So the children's keys are first counted
+    by slots of their hash, and those in an overfull slot go through an inner join instead, together
+    with the slot's parents that have no children.
     """
-    childless = unmatched(parents, children, keys)
-    return childless.unionByName(lookup(children, parents, keys, "inner"), allowMissingColumns=True)
+    slot = F.pmod(F.xxhash64(*keys), F.lit(_SLOTS))
+    counts = dict(children.dropna(subset=keys).groupBy(slot).count().take(_SLOTS))
+    limit = max(_HOT_SLOT_FACTOR * sum(counts.values()) / _SLOTS, _HOT_SLOT_ROWS)
+    if not (hot_slots := [number for number, count in counts.items() if count > limit]):
+        return lookup(parents, children, keys)
+    is_hot = slot.isin(hot_slots)
+    hot_parents, hot_children = parents.where(is_hot), children.where(is_hot)
+    return (
+        lookup(parents.where(~is_hot), children.where(~is_hot), keys)
+        .unionByName(lookup(hot_children, hot_parents, keys, "inner"))
+        .unionByName(unmatched(hot_parents, hot_children, keys), allowMissingColumns=True)
+    )
 
 
 def broadcast_if_few(

@@ -9,15 +9,15 @@ from claimpost.plans.changes.merge import claims_on_vehicles
 from claimpost.plans.coverage.feed import read_accepted_coverages
 from claimpost.plans.coverage.pivot import COVERAGE_FIELDS, VEHICLE_KEY, pivot_coverages
 from claimpost.plans.letters.book import Book
-from claimpost.sources.workspace import materialize
+from claimpost.sources.workspace import materialize, materialize_counted
 
 
 def changed_wordings(book: Book, new_coverages: DataFrame) -> DataFrame:
     """The claimed vehicles whose wording would read differently, with the old and new text."""
     incoming = materialize(pivot_coverages(new_coverages))
-    touched = materialize(claims_on_vehicles(book, incoming).distinct())
+    touched, count = materialize_counted(claims_on_vehicles(book, incoming).distinct())
     additions = incoming.select(*VEHICLE_KEY, F.struct(*COVERAGE_FIELDS).alias("new"))
-    both = lookup(book.only(touched).with_coverage(touched), additions, VEHICLE_KEY)
+    both = lookup(book.only(touched, count).with_coverage(touched), additions, VEHICLE_KEY)
 
     def raised(field: str) -> Column:
         return F.greatest(field, f"new.{field}")

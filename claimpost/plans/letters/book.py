@@ -8,12 +8,9 @@ from pyspark.sql import functions as F
 
 from claimpost.functions.keys import normalized
 from claimpost.functions.text import vehicle_label
-from claimpost.operators.joins import lookup, with_children
+from claimpost.operators.joins import broadcast_if_few, lookup, with_children
 from claimpost.plans.coverage.pivot import pivot_coverages
-from claimpost.sources.tables import read_tables
-
-# Up to this many claims, an 8-byte key for each is sent to all tasks to filter the large tables.
-MAX_BROADCAST_CLAIMS = 500_000
+from claimpost.sources.tables import Location, read_tables
 
 
 @dataclass(frozen=True)
@@ -26,26 +23,25 @@ class Book:
     case_sensitive: bool = False
 
     @classmethod
-    def read(cls, spark: SparkSession, location: str) -> Self:
+    def read(cls, spark: SparkSession, location: Location) -> Self:
         return cls(*read_tables(spark, location, "claims", "vehicles", "coverages"))
 
-    def only(self, wanted: DataFrame, max_broadcast: int = MAX_BROADCAST_CLAIMS) -> Self:
-        """The book of the claims whose ``claim_id`` is in ``wanted``, which should be stored.
+    def only(self, wanted: DataFrame, row_count: int) -> Self:
+        """The book of the claims in ``wanted``, which is stored and has at most ``row_count`` rows.
 
-        If they are few, other claims' rows are dropped from all three tables as they are read,
-        before any shuffle. Otherwise the joins drop them; the results are the same.
+        Other claims' vehicles and other policies' coverage rows are dropped before any further
+        work. If the claims are few, that happens as the tables are read, without a shuffle.
         """
-        ids = wanted.select("claim_id")
-        if ids.count() > max_broadcast:
-            return replace(self, claims=self.claims.join(ids.distinct(), "claim_id", "left_semi"))
-        claims = self.claims.join(F.broadcast(ids), "claim_id", "left_semi")
-        policy = F.xxhash64(normalized("policy_number"))
-        policies = F.broadcast(claims.select(policy.alias("wanted_policy")))
+        ids = broadcast_if_few(wanted.select("claim_id").distinct(), row_count)
+        claims = lookup(self.claims, ids, ["claim_id"], "left_semi")
+        policy = F.xxhash64(normalized("policy_number")).alias("policy")
+        policies = broadcast_if_few(claims.select(policy).distinct(), row_count)
+        coverages = lookup(self.coverages.select("*", policy), policies, ["policy"], "left_semi")
         return replace(
             self,
             claims=claims,
-            vehicles=self.vehicles.join(F.broadcast(ids), "claim_id", "left_semi"),
-            coverages=self.coverages.join(policies, policy == F.col("wanted_policy"), "left_semi"),
+            vehicles=lookup(self.vehicles, ids, ["claim_id"], "left_semi"),
+            coverages=coverages.drop("policy"),
         )
 
     def claimed_vehicles(self) -> DataFrame:

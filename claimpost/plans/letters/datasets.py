@@ -8,8 +8,8 @@ from claimpost.operators.joins import lookup, matched
 from claimpost.plans.coverage.pivot import MEASURE_NAMES
 from claimpost.plans.letters.book import Book
 from claimpost.plans.letters.routing import ACKNOWLEDGMENT, DENIAL, accepted_requests, number_key
-from claimpost.sources.tables import read_table
-from claimpost.sources.workspace import materialize
+from claimpost.sources.tables import Location, read_table
+from claimpost.sources.workspace import materialize_counted
 
 HEADING_COLUMNS = ("claim_number", "policy_number", "insured_name", "loss_date", "vehicle")
 DENIAL_TEXTS = ("coverage_description", "denial_reason")
@@ -31,20 +31,20 @@ def look_up_claims(book: Book, requests: DataFrame) -> DataFrame:
     """The acknowledgment data of every claim whose number is a ``claim_number`` of ``requests``."""
     number = number_key()
     requested = matched(book.claims.select("*", number), requests.select(number), ["number_key"])
-    found = book.only(materialize(requested.select("claim_id")))
+    found = book.only(*materialize_counted(requested.select("claim_id")))
     return letter_data(found).select("claim_id", *ACKNOWLEDGMENT_COLUMNS)
 
 
 def data_for_requests(book: Book, accepted: DataFrame) -> DataFrame:
     """Each accepted request's letter data; the columns of the other letter type are null."""
-    wanted = materialize(accepted.select("request_id", "letter_type", "claim_id"))
+    wanted, count = materialize_counted(accepted.select("request_id", "letter_type", "claim_id"))
     columns_by_type = {ACKNOWLEDGMENT: MEASURE_NAMES, DENIAL: DENIAL_TEXTS}
     own_columns = [
         F.when(F.col("letter_type") == letter_type, F.col(column)).alias(column)
         for letter_type, columns in columns_by_type.items()
         for column in columns
     ]
-    rows = lookup(wanted, letter_data(book.only(wanted)), ["claim_id"], "inner")
+    rows = lookup(wanted, letter_data(book.only(wanted, count)), ["claim_id"], "inner")
     return rows.select(*wanted.columns, *HEADING_COLUMNS, *own_columns)
 
 
@@ -67,6 +67,12 @@ def denial_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return letter_data(Book.read(spark, data_dir)).select(*DENIAL_COLUMNS)
 
 
+def both_letters_data(spark: SparkSession, source: Location) -> DataFrame:
+    """The columns of both datasets beside each ``claim_id``, to check a newly mapped source."""
+    rows = letter_data(Book.read(spark, source))
+    return rows.select("claim_id", *ACKNOWLEDGMENT_COLUMNS, *DENIAL_TEXTS)
+
+
 def claim_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The acknowledgment data of just those claims that some request names.
 

@@ -15,10 +15,11 @@ from claimpost.plans.letters.book import Book
 from claimpost.plans.letters.rendering import Template, claim_files, letter_texts, read_templates
 from claimpost.plans.letters.routing import accepted_requests
 from claimpost.schemas import LONG, STRING, schema_of
+from claimpost.session import shuffle_partitions
 from claimpost.sources.files import Folder, TaskFolder
-from claimpost.sources.folder_table import store
+from claimpost.sources.parquet_table import store
 from claimpost.sources.tables import read_table
-from claimpost.sources.workspace import fresh_path, materialize
+from claimpost.sources.workspace import fresh_path, materialize_counted
 
 # A claim number goes into a file name only if it is short and every file system accepts it.
 _FILE_SAFE_NUMBER = r"\A[A-Z0-9-]{1,64}\z"
@@ -39,12 +40,12 @@ def requested_letters(requests: DataFrame, book: Book, templates: Sequence[Templ
     """Each letter that was asked for, once, with its ``request_count``."""
     accepted = accepted_requests(requests, book.claims)
     has_template = F.col("letter_type").isin([template.letter_type for template in templates])
-    wanted = materialize(
+    wanted, count = materialize_counted(
         accepted.where(has_template)
         .groupBy("claim_id", "letter_type")
         .agg(F.count("*").alias("request_count"))
     )
-    letters = claim_files(book.only(wanted), templates).join(wanted, "claim_id")
+    letters = claim_files(book.only(wanted, count), templates).join(wanted, "claim_id")
     return letters.select(*wanted.columns, "claim_number", *letter_texts(templates))
 
 
@@ -64,8 +65,7 @@ def export_documents(letters: DataFrame, out_dir: str) -> DataFrame:
     spark = letters.sparkSession
     subfolder = F.format_string("%03d", F.pmod(F.xxhash64("claim_id"), F.lit(_SUBFOLDERS)))
     # Packing costs far more per byte than Spark assumes when it sizes tasks.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = letters.repartition(tasks, subfolder, "claim_id").select(
+    laid_out = letters.repartition(shuffle_partitions(spark), subfolder, "claim_id").select(
         "claim_id",
         "letter_type",
         "request_count",

@@ -1,19 +1,21 @@
 """The whole path from a request to a letter for download, a queued email or a rejection."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimpost.operators.joins import unmatched
+from claimpost.operators.joins import matched, unmatched
 from claimpost.plans.letters.book import Book
 from claimpost.plans.letters.outbox import ENVELOPE_COLUMNS, LETTER_COLUMNS, Outbox, has_address
 from claimpost.plans.letters.rendering import Template, claim_files, read_templates, with_letters
 from claimpost.plans.letters.routing import OK, routed_requests, wants_email
 from claimpost.schemas import LONG, schema_of
-from claimpost.sources.folder_table import FolderTable, store
+from claimpost.sources.folder_table import FolderTable
+from claimpost.sources.parquet_table import store
 from claimpost.sources.tables import read_tables
-from claimpost.sources.workspace import fresh_path, materialize, materialized
+from claimpost.sources.workspace import fresh_path, materialize_counted, materialized
 
 DOWNLOAD = "download"
 QUEUED = "queued"
@@ -52,26 +54,34 @@ def fulfill(
     spark = requests.sparkSession
     outcome = F.col("outcome")
     decided = decide_outcomes(routed_requests(requests, book.claims), queued_emails)
-    decided = materialize(decided.select(*ENVELOPE_COLUMNS, "claim_number", outcome))
+    decided, count = materialize_counted(decided.select(*ENVELOPE_COLUMNS, "claim_number", outcome))
 
     rejected = decided.where(~outcome.isin(DOWNLOAD, QUEUED, ALREADY_QUEUED))
     store(rejected.withColumnRenamed("outcome", "reason"), f"{out_dir}/rejected")
 
     downloads = FolderTable.ensure(spark, f"{out_dir}/downloads", _DOWNLOADS)
     outbox = Outbox(f"{out_dir}/outbox", queued_emails)
-    served = book.only(decided.where(outcome.isin(DOWNLOAD, QUEUED)))
+    to_download, to_queue = decided.where(outcome == DOWNLOAD), decided.where(outcome == QUEUED)
+    earlier = [(DOWNLOAD, downloads.read()), (QUEUED, outbox.messages())]
+    letters = [
+        (way, matched(stored, decided.where(outcome == way), ["request_id"]))
+        for way, stored in earlier
+        if not stored.isEmpty()
+    ]
+    served = book.only(decided.where(outcome.isin(DOWNLOAD, QUEUED)), count)
     with materialized(spark, claim_files(served, templates)) as (files, _):
-        due = unmatched(decided.where(outcome == DOWNLOAD), downloads.read(), ["request_id"])
-        downloads.append(with_letters(due, files, templates).select(*_DOWNLOADS.names))
-        due = outbox.not_queued(decided.where(outcome == QUEUED))
-        outbox.add(with_letters(due, files, templates))
-
-    def texts(letters: DataFrame, reached_by: str) -> DataFrame:
-        return letters.select("request_id", F.lit(reached_by).alias("outcome"), "subject", "body")
-
-    stored = texts(downloads.read(), DOWNLOAD).union(texts(outbox.messages(), QUEUED))
-    results = decided.join(stored, ["request_id", "outcome"], "left")
-    return results.select("request_id", "outcome", *LETTER_COLUMNS)
+        due = unmatched(to_download, downloads.read(), ["request_id"])
+        write = downloads.append(with_letters(due, files, templates).select(*_DOWNLOADS.names))
+        letters.append((DOWNLOAD, downloads.rows_of(write)))
+        due = outbox.not_queued(to_queue)
+        letters.append((QUEUED, outbox.add(with_letters(due, files, templates))))
+
+    # The letters are the widest rows there are, so they are put beside the others, not joined.
+    results = [stored.withColumn("outcome", F.lit(way)) for way, stored in letters]
+    no_letter = dict.fromkeys(["subject", "body"], F.lit(None).cast("string"))
+    results.append(decided.where(~outcome.isin(DOWNLOAD, QUEUED)).withColumns(no_letter))
+    columns = ["request_id", "outcome", *LETTER_COLUMNS]
+    return reduce(DataFrame.union, (rows.select(*columns) for rows in results))
 
 
 def request_fulfillment(

@@ -5,14 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimpost.operators.joins import matched, unmatched
+from claimpost.operators.joins import unmatched
 from claimpost.plans.letters.book import Book
 from claimpost.plans.letters.rendering import Template, claim_files, read_templates, with_letters
 from claimpost.plans.letters.routing import accepted_requests, wants_email
 from claimpost.schemas import LONG, STRING
 from claimpost.sources.folder_table import FolderTable
 from claimpost.sources.tables import read_tables
-from claimpost.sources.workspace import fresh_path, materialize
+from claimpost.sources.workspace import fresh_path, materialize_counted
 
 LETTER_COLUMNS = {"claim_id": LONG, "letter_type": STRING, "subject": STRING, "body": STRING}
 MESSAGE_COLUMNS = ("request_id", "recipient", *LETTER_COLUMNS)
@@ -29,13 +29,12 @@ class Outbox:
 
     def __init__(self, path: str, earlier: DataFrame):
         no_letter = {name: F.lit(None).cast(kind) for name, kind in LETTER_COLUMNS.items()}
-        self.table = FolderTable.starting_with(earlier.withColumns(no_letter), path)
+        entries = earlier.withColumns(no_letter)
+        self.table = FolderTable.starting_with(entries, path, lookup_by="request_id")
 
     def not_queued(self, requests: DataFrame, *, few: bool = False) -> DataFrame:
-        """The requests without an entry. For ``few``, the outbox is filtered as it is read."""
-        entries = self.table.read()
-        if few:
-            entries = matched(entries, requests, ["request_id"])
+        """The requests without an entry. For ``few``, only their part of the outbox is read."""
+        entries = self.table.rows_for(requests) if few else self.table.read()
         return unmatched(requests, entries, ["request_id"])
 
     def add(self, messages: DataFrame) -> DataFrame:
@@ -53,8 +52,9 @@ def queue_emails(
 ) -> DataFrame:
     """Queue the valid email requests that are not queued yet, and return their messages."""
     emails = outbox.not_queued(requests.where(wants_email() & has_address()))
-    due = materialize(accepted_requests(emails, book.claims).select(*ENVELOPE_COLUMNS))
-    return outbox.add(with_letters(due, claim_files(book.only(due), templates), templates))
+    accepted = accepted_requests(emails, book.claims)
+    due, count = materialize_counted(accepted.select(*ENVELOPE_COLUMNS))
+    return outbox.add(with_letters(due, claim_files(book.only(due, count), templates), templates))
 
 
 def email_outbox(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -17,7 +17,7 @@ from claimpost.operators.joins import lookup
 from claimpost.plans.coverage.pivot import MEASURE_NAMES
 from claimpost.plans.letters.book import Book
 from claimpost.schemas import CLAIM_DETAILS
-from claimpost.sources.tables import read_table, settings_rows
+from claimpost.sources.tables import Location, read_table, settings_rows
 
 VEHICLE_PLACEHOLDERS = ("vehicle", *MEASURE_NAMES, "coverage_description")
 
@@ -42,7 +42,7 @@ class Template:
         return fill_template(self.vehicle_line, VEHICLE_PLACEHOLDERS, value)
 
 
-def read_templates(spark: SparkSession, location: str) -> list[Template]:
+def read_templates(spark: SparkSession, location: Location) -> list[Template]:
     """The templates in the ``letter_templates`` table."""
     rows = settings_rows(read_table(spark, location, "letter_templates"), "letter_templates")
     return [Template(**row.asDict()) for row in rows]

@@ -11,7 +11,7 @@ from claimpost.plans.letters.datasets import letter_data
 from claimpost.plans.letters.rendering import claim_files, read_templates, with_letters
 from claimpost.plans.letters.routing import DENIAL, accepted_requests, with_denied
 from claimpost.sources.tables import read_table
-from claimpost.sources.workspace import materialize
+from claimpost.sources.workspace import materialize, materialize_counted
 
 REVIEWS_PER_STATE = 50
 
@@ -70,9 +70,9 @@ def letter_review_sample(
     """
     book = Book.read(spark, data_dir)
     denials = accepted_requests(read_table(spark, data_dir, "letter_requests"), book.claims, DENIAL)
-    denied = book.only(materialize(denials.select("claim_id").distinct()))
-    drawn = materialize(sample_by_state(denied.claim_states(), size, seed))
+    denied = book.only(*materialize_counted(denials.select("claim_id").distinct()))
+    drawn, count = materialize_counted(sample_by_state(denied.claim_states(), size, seed))
     templates = read_templates(spark, data_dir)
-    files = claim_files(book.only(drawn), templates)
+    files = claim_files(book.only(drawn, count), templates)
     letters = with_letters(drawn.withColumn("letter_type", F.lit(DENIAL)), files, templates)
     return letters.select(*drawn.columns, "body")

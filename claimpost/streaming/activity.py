@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from claimpost.functions.times import hour_start, time_slot
-from claimpost.operators.joins import lookup, matched
-from claimpost.plans.letters.routing import OK, route_batch
+from claimpost.operators.joins import lookup
+from claimpost.plans.letters.routing import OK, index_by_number, route_batch
 from claimpost.schemas import LOCAL_TIME, LONG, STRING, schema_of
 from claimpost.sources.folder_table import FolderTable
 from claimpost.sources.streams import backfill_stream
@@ -45,13 +45,14 @@ def start_hourly_counts(
     requests: DataFrame, claims: DataFrame, path: str, interval: str | None = None
 ) -> StreamingQuery:
     """Add each batch's new requests to the hourly counts in the table at ``path``."""
-    table = FolderTable.ensure(requests.sparkSession, path, HOURLY_COUNTS, key=_HOUR_KEY)
+    spark = requests.sparkSession
+    table = FolderTable.ensure(spark, path, HOURLY_COUNTS, key=_HOUR_KEY, lookup_by="hour_start")
+    numbers = index_by_number(claims.select("claim_id", "claim_number"))
     sums = [F.sum(name).alias(name) for name in HOURLY_COUNTS.names if name not in _HOUR_KEY]
 
     def add(batch: DataFrame, label: str) -> None:
         hours = batch.select(hour_start(F.col("requested_at")).alias("hour_start"))
-        so_far = matched(table.read(), hours, ["hour_start"])
-        counts = count_by_hour(route_batch(batch, claims)).unionByName(so_far)
+        counts = count_by_hour(route_batch(batch, numbers)).unionByName(table.rows_for(hours))
         table.upsert(counts.groupBy(*_HOUR_KEY).agg(*sums), label)
 
     counted = requests.drop("recipient", "delivery", "adjuster_id")
@@ -94,8 +95,8 @@ def start_sessions(requests: DataFrame, path: str, interval: str | None = None)
 
     A batch rewrites only the sessions within reach of its own requests.
     """
-    spark = requests.sparkSession
-    table = FolderTable.ensure(spark, path, SESSIONS, key=["adjuster_id", "first_at"])
+    spark, key = requests.sparkSession, ["adjuster_id", "first_at"]
+    table = FolderTable.ensure(spark, path, SESSIONS, key=key, lookup_by="adjuster_id")
 
     def extend(batch: DataFrame, label: str) -> None:
         reach = batch.groupBy("adjuster_id").agg(
@@ -103,7 +104,7 @@ def start_sessions(requests: DataFrame, path: str, interval: str | None = None)
             (F.max("requested_at") + SESSION_GAP).alias("latest"),
         )
         reopened = (
-            lookup(table.read(), reach, ["adjuster_id"], "inner")
+            lookup(table.rows_for(batch), reach, ["adjuster_id"], "inner")
             .where((F.col("last_at") >= F.col("earliest")) & (F.col("first_at") <= F.col("latest")))
             .select(*SESSIONS.names)
         )

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from claimpost.operators.joins import matched
 from claimpost.plans.letters.book import Book
 from claimpost.plans.letters.outbox import Outbox, has_address
 from claimpost.plans.letters.rendering import Template, claim_files, read_templates, with_letters
@@ -20,15 +19,17 @@ from claimpost.plans.letters.routing import (
     OK,
     claim_index,
     distinct_requests,
+    index_by_number,
     number_key,
     route,
     wants_email,
 )
 from claimpost.schemas import LOCAL_TIME, LONG, STRING, schema_of
+from claimpost.sources.buckets import Index
 from claimpost.sources.folder_table import FolderTable
 from claimpost.sources.streams import backfill_stream
 from claimpost.sources.tables import read_table
-from claimpost.sources.workspace import fresh_path, materialize, materialized
+from claimpost.sources.workspace import fresh_path, materialized
 from claimpost.streaming.runner import start_batches, start_new_requests
 
 ANSWERS = schema_of(
@@ -50,13 +51,13 @@ class LetterDesk:
     templates: Sequence[Template]
 
     @cached_property
-    def files(self) -> DataFrame:
+    def files(self) -> Index:
         """All claims' files, prepared for the first batch so that later ones only look them up."""
-        return materialize(claim_files(self.book, self.templates).select("*", number_key()))
+        return index_by_number(claim_files(self.book, self.templates))
 
     def answer(self, requests: DataFrame) -> DataFrame:
         """Route a stored batch of distinct requests and add their letters."""
-        files = matched(self.files, requests.select(number_key()), ["number_key"])
+        files = self.files.rows_for(requests.select(number_key()))
         return with_letters(route(requests, claim_index(files)), files, self.templates)
 
 

@@ -2,25 +2,28 @@
 
 Either stream may run ahead of the other by any amount, so both sides are kept in tables: the
 held requests, and the arrivals of claim numbers. A batch decides anew only those requests
-whose number it mentions. A request that is still waiting reads as ``expired``, with a
-``closed_at`` that has not come yet.
+whose number it mentions. Until its claim is found, a request is stored as ``waiting``, with the end
+of its wait as ``closed_at``; whether it has expired is a matter of the time at which one asks.
 """
 
-from datetime import timedelta
+from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from claimpost.operators.joins import lookup, matched
+from claimpost.operators.joins import lookup
 from claimpost.plans.letters.routing import (
     UNKNOWN_CLAIM,
     distinct_requests,
+    index_by_number,
     number_key,
     route_batch,
 )
 from claimpost.schemas import LOCAL_TIME, LONG, STRING, schema_of
 from claimpost.sources.folder_table import FolderTable
+from claimpost.sources.parquet_table import store
 from claimpost.sources.streams import backfill_stream
 from claimpost.sources.tables import read_table
 from claimpost.sources.workspace import fresh_path, materialized
@@ -40,13 +43,12 @@ def first_arrivals(arrivals: DataFrame) -> DataFrame:
 
 
 def decide(held: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Close each held request: ``found`` if its number first arrived in time, else ``expired``."""
+    """Each held request as ``found`` if its number first arrived in time, else as ``waiting``."""
     deadline = F.col("received_at") + MAX_WAIT
     in_time = F.col("arrival.received_at") <= deadline
-    firsts = first_arrivals(matched(arrivals, held, ["number_key"]))
-    return lookup(held, firsts, ["number_key"]).select(
+    return lookup(held, first_arrivals(arrivals), ["number_key"]).select(
         *_HELD,
-        F.when(in_time, "found").otherwise("expired").alias("outcome"),
+        F.when(in_time, "found").otherwise("waiting").alias("outcome"),
         F.when(in_time, F.col("arrival.claim_id")).alias("claim_id"),
         F.when(in_time, F.col("arrival.change_id")).alias("change_id"),
         F.when(in_time, F.greatest("received_at", "arrival.received_at"))
@@ -60,11 +62,10 @@ class WaitingRoom:
 
     def __init__(self, out_dir: str, claims: DataFrame):
         self.spark = claims.sparkSession
-        self.claims = claims
-        self.held = FolderTable.ensure(
-            self.spark, f"{out_dir}/outcomes", schema_of(**_HELD, **_DECISION), key=["request_id"]
-        )
-        self.arrivals = FolderTable.ensure(self.spark, f"{out_dir}/arrivals", _ARRIVALS)
+        self.claims = index_by_number(claims.select("claim_id", "claim_number"))
+        table = partial(FolderTable.ensure, self.spark, lookup_by="number_key")
+        self.held = table(f"{out_dir}/held", schema_of(**_HELD, **_DECISION), key=["request_id"])
+        self.arrivals = table(f"{out_dir}/arrivals", _ARRIVALS)
 
     def start(
         self, requests: DataFrame, changes: DataFrame, interval: str | None = None
@@ -75,8 +76,12 @@ class WaitingRoom:
         events = asked.unionByName(arrived, allowMissingColumns=True)
         return start_batches(events, self._process, [self.held, self.arrivals], interval)
 
-    def outcomes(self) -> DataFrame:
-        return self.held.read().select("request_id", *_DECISION)
+    def outcomes(self, now: datetime) -> DataFrame:
+        """Each held request as ``found``, ``expired`` by the local time ``now``, or ``waiting``."""
+        is_over = F.col("closed_at") <= F.lit(now.isoformat()).cast(LOCAL_TIME)
+        outcome = F.when((F.col("outcome") == "waiting") & is_over, "expired")
+        held = self.held.read().withColumn("outcome", F.coalesce(outcome, "outcome"))
+        return held.select("request_id", *_DECISION)
 
     def _process(self, events: DataFrame, label: str) -> None:
         is_request = F.col("request_id").isNotNull()
@@ -86,9 +91,9 @@ class WaitingRoom:
 
         routed = route_batch(events.where(is_request).drop("claim_id"), self.claims)
         newly_held = routed.where(F.col("status") == UNKNOWN_CLAIM).select(*_HELD)
-        woken = matched(self.held.read(), arrived, ["number_key"]).select(*_HELD)
+        woken = self.held.rows_for(arrived).select(*_HELD)
         with materialized(self.spark, distinct_requests(newly_held.union(woken))) as (undecided, _):
-            self.held.upsert(decide(undecided, self.arrivals.read()), label)
+            self.held.upsert(decide(undecided, self.arrivals.rows_for(undecided)), label)
 
 
 def waiting_requests_stream(
@@ -97,11 +102,11 @@ def waiting_requests_stream(
     """Find out which requests for unknown claims were merely ahead of the sync.
 
     A request is ``found`` if a change brought its number no later than a day after it, and
-    ``expired`` otherwise.
+    ``expired`` otherwise: the job stores its ``outcomes`` as they stand if nothing more arrives.
     """
     out_dir = out_dir or fresh_path(spark, "waiting-requests")
     room = WaitingRoom(out_dir, read_table(spark, data_dir, "claims"))
     requests = backfill_stream(spark, data_dir, "letter_requests", out_dir)
     changes = backfill_stream(spark, data_dir, "claim_changes", out_dir)
     room.start(requests, changes).awaitTermination()
-    return room.outcomes()
+    return store(room.outcomes(datetime.max), f"{out_dir}/outcomes")

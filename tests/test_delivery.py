@@ -2,6 +2,7 @@
 
 import email
 import email.policy
+import os
 import smtplib
 import zipfile
 from dataclasses import dataclass
@@ -16,10 +17,10 @@ from claimpost.plans.letters.dispatch import Dispatcher, email_dispatch
 from claimpost.plans.letters.export import export_documents, export_texts
 from claimpost.plans.letters.fulfillment import request_fulfillment
 from claimpost.plans.letters.outbox import Outbox
-from claimpost.sources.folder_table import FolderTable
 from claimpost.sources.mail import Mail, Receipt, SmtpRelay
+from claimpost.sources.parquet_table import ParquetTable
 from claimpost.statements import statement
-from tests.support import assert_matches_sql, bag, frame, statement_rows
+from tests.support import assert_matches_sql, bag, executed_plan, frame, statement_rows
 
 # These letters and addresses are made up; their odd characters are deliberate.
 BODY = "Dear Zoë & <Sons>,\r\n\r\n• 𝐀\tزلف\n\x00{signature}"
@@ -48,10 +49,14 @@ def test_fulfillment_survives_a_stop_between_its_writes(spark, awkward_dir, out_
     assert_matches_sql(results, awkward_dir, statement("request_fulfillment"))
 
     reasons = ("unknown_type", "unknown_claim", "no_recipient")
-    rejected = FolderTable(spark, f"{out_dir}/rejected").read().select("request_id", "reason")
+    rejected = ParquetTable(spark, f"{out_dir}/rejected").read().select("request_id", "reason")
     assert bag(rejected) == bag(row[:2] for row in results.collect() if row.outcome in reasons)
 
 
+def test_a_first_fulfillment_moves_no_letter_between_tasks(spark, awkward_dir, out_dir):
+    assert "Exchange" not in executed_plan(request_fulfillment(spark, awkward_dir, out_dir))
+
+
 def test_an_export_has_a_folder_per_type_and_safe_names(spark, out_dir):
     for _ in range(2):
         exported = export_texts(frame(spark, LETTERS, LETTER_SCHEMA), out_dir)
@@ -65,6 +70,8 @@ def test_an_export_has_a_folder_per_type_and_safe_names(spark, out_dir):
     )
     folders = {Path(file).parent.name for file in exported.inputFiles()}
     assert folders == {"letter_type=acknowledgment", "letter_type=denial"}
+    assert spark.read.parquet(f"{out_dir}/letters").count() == len(LETTERS)
+    assert len(list(Path(out_dir, "letters").rglob("*.parquet"))) == len(exported.inputFiles())
 
 
 def test_documents_are_word_files_that_hold_their_letter(spark, tmp_path):
@@ -128,6 +135,8 @@ class MoodyService:
         mood = mail.recipient.partition("@")[0]
         if mood == "crash" and is_first:
             raise MemoryError
+        if mood == "killed" and is_first:
+            os._exit(1)
         always = {"unknown": "refused", "down": "deferred"}
         once = {"busy": "deferred", "cut": "unconfirmed"} if is_first else {}
         return Receipt((always | once).get(mood, "sent"))
@@ -161,6 +170,21 @@ def test_a_rerun_task_does_not_send_again(spark, tmp_path):
     assert service.attempts() == [1]
 
 
+@pytest.mark.parametrize(("mood", "most_in_doubt"), [("crash", 1), ("killed", 10)])
+@pytest.mark.parametrize("troubled", [[14], [14, 57]], ids=["task is retried", "job stops"])
+def test_after_a_failure_only_the_chunk_in_flight_is_in_doubt(
+    spark, tmp_path, mood, most_in_doubt, troubled
+):
+    service, moods = MoodyService(tmp_path), [mood if n in troubled else "fine" for n in range(200)]
+    if len(troubled) > 1:
+        with pytest.raises(Exception, match="MemoryError|crashed"):
+            dispatch(spark, service, moods)
+    results = bag(dispatch(spark, service, moods))
+    in_doubt = most_in_doubt * len(troubled)
+    assert results == {("sent", 1): 200 - in_doubt, ("unconfirmed", 0): in_doubt}
+    assert set(service.attempts()) == {1}
+
+
 def test_a_service_that_discards_repeats_is_offered_doubtful_messages_again(spark, tmp_path):
     results = dispatch(spark, MoodyService(tmp_path, deduplicates=True), ["crash", "cut"])
     assert [result for result, _ in results] == ["sent", "sent"]

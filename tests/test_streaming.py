@@ -1,5 +1,7 @@
 """Streams give the result of their batch statement, whatever happens on the way."""
 
+import os
+import time
 from concurrent.futures import wait
 from functools import partial
 
@@ -8,33 +10,40 @@ from pyspark.errors import StreamingQueryException
 
 from claimpost.jobs import JOBS, JOBS_BY_SUBJECT
 from claimpost.schemas import INPUT_SCHEMAS
+from claimpost.sources import folder_table
 from claimpost.sources.folder_table import FolderTable
 from claimpost.sources.streams import backfill_stream, read_stream
 from claimpost.statements import statement
 from claimpost.streaming import runner
-from tests.awkward import awkward_tables
-from tests.support import assert_matches_sql, bag, write_file, write_tables
+from claimpost.streaming.waiting import MAX_WAIT, WaitingRoom
+from tests.awkward import START, awkward_tables
+from tests.support import assert_matches_sql, bag, frame, write_file, write_tables
 
 
 def check_restart(spark, folder, name):
-    """Stop a stream between writing a batch and recording that, then deliver more rows."""
+    """Stop a stream between writing a batch and recording that, then deliver a year-old file."""
     tables = awkward_tables(seed=2)
     streamed = ["coverages"] if "coverage" in name else ["letter_requests", "claim_changes"]
-    early = {table: tables[table][: len(tables[table]) // 2] for table in streamed}
-    data_dir, out_dir = write_tables(folder / name, **tables | early), str(folder / name / "out")
+    inbox, out_dir = folder / name / "inbox", str(folder / name / "out")
+    for table, rows in tables.items():
+        for part, share in enumerate([rows[0::3], rows[1::3]] if table in streamed else [rows]):
+            write_file(inbox / f"{table}.parquet/{part}.parquet", table, share)
     with pytest.raises(StreamingQueryException, match="power cut"):
-        JOBS[name](spark, data_dir, out_dir)
+        JOBS[name](spark, str(inbox), out_dir)
 
-    write_tables(folder / name, **tables)
-    assert_matches_sql(JOBS[name](spark, data_dir, out_dir), data_dir, statement(name))
+    for table in streamed:
+        write_file(late := inbox / f"{table}.parquet/late.parquet", table, tables[table][2::3])
+        os.utime(late, (0, time.time() - 365 * 86_400))
+    data_dir = write_tables(folder / name, **tables)
+    assert_matches_sql(JOBS[name](spark, str(inbox), out_dir), data_dir, statement(name))
 
 
 @pytest.fixture(scope="module")
 def restart_checks(spark, tmp_path_factory, side_by_side):
     compact, stopped = FolderTable.compact, set()
 
-    def compact_and_stop_once(table, max_deltas):
-        compact(table, max_deltas)
+    def compact_and_stop_once(table, max_writes):
+        compact(table, max_writes)
         if table.folder.contains("_progress") and str(table) not in stopped:
             stopped.add(str(table))
             raise OSError("power cut")
@@ -42,6 +51,7 @@ def restart_checks(spark, tmp_path_factory, side_by_side):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(FolderTable, "compact", compact_and_stop_once)
         patch.setattr(runner, "COMPACT_AFTER_BATCHES", 2)
+        patch.setattr(folder_table, "MAX_UNBUCKETED_ROWS", 50)
         check = partial(check_restart, spark, tmp_path_factory.mktemp("streams"))
         checks = side_by_side(test_a_replayed_batch_and_late_rows_do_no_harm, check)
         wait(checks.values())
@@ -53,6 +63,15 @@ def test_a_replayed_batch_and_late_rows_do_no_harm(restart_checks, name):
     restart_checks[name].result()
 
 
+def test_a_request_reads_as_waiting_until_its_time_is_up(spark, tmp_path, out_dir):
+    request = (1, START, "C1", "denial", None, None, 1, START)
+    data_dir = write_tables(tmp_path, letter_requests=[request])
+    JOBS["waiting_requests_stream"](spark, data_dir, out_dir)
+    room = WaitingRoom(out_dir, frame(spark, [], INPUT_SCHEMAS["claims"]))
+    outcomes = [room.outcomes(now).first().outcome for now in (START, START + MAX_WAIT)]
+    assert outcomes == ["waiting", "expired"]
+
+
 def test_a_single_file_is_backfilled_in_several_batches(spark, awkward_dir, out_dir):
     stream = backfill_stream(spark, awkward_dir, "vehicles", out_dir)
     copy = FolderTable.ensure(spark, f"{out_dir}/copy", stream.schema)
