@@ -15,18 +15,34 @@ _BASE_LETTERS = {
 
 def name_form(name: Column | str) -> Column:
     """The name's words in capitals and in sorted order, so that "Last, First" is "First Last"."""
-    return _sorted_words(F.replace(F.upper(name), F.lit(","), F.lit(" ")))
+    return _joined(F.sort_array(_words(F.replace(F.upper(name), F.lit(","), F.lit(" ")))))
 
 
 def loose_name_form(name: Column | str) -> Column:
     """Like ``name_form``, but also without accents and punctuation, which systems treat unalike."""
+    return _joined(F.sort_array(_loose_words(name)))
+
+
+def spoken_name_form(name: Column | str) -> Column:
+    """Like ``loose_name_form``, but with the words in the order "First Last".
+
+    A wrong first letter changes how a name's words sort, but is only one edit in this form.
+    """
+    return _joined(_loose_words(F.regexp_replace(name, r"\A([^,]*),([^,]*)\z", "$2 $1")))
+
+
+def _loose_words(name: Column | str) -> Column:
     capitals = F.upper(name)
     is_ascii = F.octet_length(name) == F.length(name)
     unaccented = F.translate(capitals, "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values()))
     letters = F.when(is_ascii, capitals).otherwise(unaccented)
     bare = F.regexp_replace(letters, r"[\p{M}'’.]", "")
-    return _sorted_words(F.regexp_replace(bare, r"[^\p{L}\p{N} ]", " "))
+    return _words(F.regexp_replace(bare, r"[^\p{L}\p{N} ]", " "))
+
+
+def _words(text: Column) -> Column:
+    return F.array_remove(F.split(text, " "), "")
 
 
-def _sorted_words(text: Column) -> Column:
-    return F.array_join(F.sort_array(F.array_remove(F.split(text, " "), "")), " ")
+def _joined(words: Column) -> Column:
+    return F.array_join(words, " ")

@@ -1,126 +1,115 @@
 """Linking texts that are at most two edits apart, exactly and without comparing all pairs.
 
-Cut a text into four pieces, and two edits leave two of them intact. So texts are compared only
-within blocks that share two pieces (after Li, Deng, Wang and Feng, "Pass-Join", VLDB 2011). Where a
-block is crowded, as with a common word, its texts are not compared at all. Each lists the patterns
-that it leaves when two places are blanked out, and texts with a common pattern are linked to the
-first of them. Either way the work for a text is bounded by its length, however many others exist.
+Two such texts leave the same pattern when the places of the edits are blanked out. So each text
+lists its patterns, and texts with a common pattern are linked to the first of them. Only few places
+need blanking: the first edit can be taken to lie where the two texts first differ, and the second
+where they last differ. Those are places at which the text forks from another one of its scope, read
+from the left or from the right. A stretch that all texts share, such as a firm's name before a
+branch number, has no fork and costs nothing.
+
+The work for a text is thus bounded by its length, however many others there are.
 """
 
-from itertools import combinations, product
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimpost.operators.joins import lookup, matched, never_broadcast, unmatched
-from claimpost.sources.workspace import materialize, materialize_counted
+from claimpost.operators.joins import lookup
+from claimpost.session import shuffle_partitions
+from claimpost.sources.workspace import materialize
 
 MAX_EDITS = 2
-_PIECES = 4
-_COLUMNS = ("scope", "text", "node")
 
-# A scope with no more texts than this is one block, as cutting them up would cost more.
+# The texts of a scope with no more than this many are simply compared.
 SMALL_SCOPE = 16
 
-# A text of n characters has about 2 * n * n patterns. A block is crowded, so that patterns are the
-# cheaper way, once it has this many texts for each n * n.
-CROWDING = 8
-
 
 def near_equal_edges(
-    texts: DataFrame, small_scope: int = SMALL_SCOPE, crowding: float = CROWDING
+    texts: DataFrame, edits: Column | int = MAX_EDITS, small_scope: int = SMALL_SCOPE
 ) -> DataFrame:
     """Edges that connect exactly the nodes which chains of near-equal texts connect.
 
-    ``texts`` has one row per ``scope`` and ``text``, with a bigint ``node``. Only texts of one
-    scope are linked. The edges run from ``left`` to ``right`` and may include repeats and loops.
+    ``texts`` has one row per ``scope`` and ``text``, with a bigint ``node``. Two texts of one scope
+    are linked if both allow as many ``edits``, at most two, as lie between them. The edges run from
+    ``left`` to ``right`` and may include repeats and loops.
     """
+    texts = texts.select("scope", "text", "node", F.lit(edits).alias("edits")).where("edits > 0")
     shared = texts.groupBy("scope").count().where(F.col("count") > 1)
-    texts = materialize(lookup(texts.select(*_COLUMNS), shared, ["scope"], "inner"))
+    texts = materialize(lookup(texts, shared, ["scope"], "inner"))
     is_small = F.col("count") <= small_scope
-    whole = texts.where(is_small).select(*_COLUMNS, F.xxhash64("scope").alias("block"))
-    members = whole.union(_in_blocks(texts.where(~is_small), max_growth=0))
-    visitors = whole.union(_in_blocks(texts.where(~is_small), max_growth=MAX_EDITS))
-
-    sizes = members.groupBy("block", F.length("text").alias("length")).count()
-    crowd = crowding * F.pow("length", 2)
-    crowded, crowded_count = materialize_counted(sizes.where(F.col("count") > crowd))
-    if not crowded_count:
-        return _compared(visitors, members)
-    in_crowds = matched(visitors, crowded, ["block"]).drop("block").distinct()
-    return _compared(visitors, unmatched(members, crowded, ["block"])).union(
-        _by_patterns(in_crowds)
+    return _compared(texts.where(is_small)).union(_by_patterns(texts.where(~is_small)))
+
+
+def _compared(texts: DataFrame) -> DataFrame:
+    others = texts.select("scope", F.struct("text", "node", "edits").alias("other"))
+    distance = F.levenshtein("text", "other.text", MAX_EDITS)
+    return (
+        lookup(texts, others, ["scope"], "inner")
+        .where(F.col("text") > F.col("other.text"))
+        .where(distance.between(0, F.least("edits", "other.edits")))
+        .select(F.col("node").alias("left"), F.col("other.node").alias("right"))
     )
 
 
-def _placements(max_growth: int) -> list[list[int]]:
-    """Where a text's intact pieces can lie in an edited copy that is at least as long.
+def _with_forks(texts: DataFrame) -> DataFrame:
+    """Add the lengths of the ``heads`` and ``tails`` beyond which another text goes on unalike.
 
-    A placement is the copy's extra length, followed by each intact piece's number and shift.
+    Hashes stand in for the texts; a collision could only add a fork, which does no harm.
     """
-    placements = set()
-    for edited in combinations(range(_PIECES), MAX_EDITS):
-        for growths in product(range(-1, MAX_EDITS + 1), repeat=MAX_EDITS):
-            if sum(growths) < 0 or sum(map(abs, growths)) > max_growth:
-                continue
-            placement = [sum(growths)]
-            for piece in sorted(set(range(_PIECES)) - set(edited)):
-                placement += [piece, sum(g for at, g in zip(edited, growths) if at < piece)]
-            placements.add(tuple(placement))
-    return sorted(map(list, placements))
-
-
-def _in_blocks(texts: DataFrame, max_growth: int) -> DataFrame:
-    """A row for the block of each text that this one could be an edited copy of."""
-    placed = texts.withColumn("placement", F.explode(F.lit(_placements(max_growth))))
-    placement = F.col("placement")
-    length = F.length("text") - placement[0]
-    intact = []
-    for index in range(_PIECES - MAX_EDITS):
-        piece, shift = placement[2 * index + 1], placement[2 * index + 2]
-        start, end = ((length * cut / _PIECES).cast("int") + shift for cut in (piece, piece + 1))
-        intact += [piece, _slice(start, end)]
-    return placed.select(*_COLUMNS, F.xxhash64("scope", length, *intact).alias("block"))
-
-
-def _compared(visitors: DataFrame, members: DataFrame) -> DataFrame:
-    members = members.select("block", F.struct("scope", "text", "node").alias("member"))
-    once = (F.length("text") > F.length("member.text")) | (F.col("text") > F.col("member.text"))
-    return (
-        lookup(never_broadcast(visitors), members, ["block"], "inner")
-        .where(once & (F.col("scope") == F.col("member.scope")))
-        .where(F.levenshtein("text", "member.text", MAX_EDITS) >= 0)
-        .select(F.col("node").alias("left"), F.col("member.node").alias("right"))
+    texts = texts.withColumn("id", F.xxhash64("scope", "text"))
+    size, reading = F.col("size"), F.col("reading")
+    steps = (
+        _spread(texts)
+        .select("*", F.posexplode(F.array("text", F.reverse("text"))).alias("side", "reading"))
+        .withColumn("size", F.explode(F.sequence(F.lit(0), F.length("text"))))
+        .select(
+            "id",
+            "side",
+            "size",
+            F.xxhash64("scope", "side", F.left(reading, size)).alias("so_far"),
+            F.xxhash64(F.substring(reading, size + 1, 1)).alias("next"),
+        )
+    )
+    forks = steps.groupBy("so_far").agg((F.min("next") < F.max("next")).alias("is_fork"))
+    sizes = [F.collect_set(F.when(F.col("side") == side, size)) for side in (0, 1)]
+    found = (
+        lookup(steps, forks.where("is_fork"), ["so_far"], "left_semi")
+        .groupBy("id")
+        .agg(sizes[0].alias("heads"), sizes[1].alias("tails"))
     )
+    return texts.join(found, "id")
 
 
 def _by_patterns(texts: DataFrame) -> DataFrame:
     """Link texts through their patterns, in which a blank stands for one character or none.
 
-    Places are numbered along the text: even ones are the gaps and odd ones the characters.
+    A pattern is a ``head`` and a ``tail`` with one blank between them, or with two blanks around a
+    ``middle``.
     """
-    first, second, last = F.col("first"), F.col("second"), 2 * F.length("text")
-
-    def between(after: Column, before: Column) -> Column:
-        return _slice(F.shiftright(after + 1, 1), F.shiftright(before, 1))
-
-    pieces = {
-        "head": between(F.lit(0), first),
-        "middle": between(first, second),
-        "tail": between(second, last),
-    }
-    # Listing patterns multiplies the rows, which Spark does not foresee when it sizes tasks.
-    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    length, head, tail = F.length("text"), F.col("head"), F.col("tail")
+    # Letters put into a repetition leave no fork on the right; the rest of the text is the tail.
+    rests = F.array(*(length - head - blanked for blanked in range(MAX_EDITS + 1)))
+    gap = length - head - tail
+    middles = [
+        F.when(gap >= first + last, F.substring("text", head + first + 1, gap - first - last))
+        for first in (0, 1)
+        for last in (0, 1)
+    ]
+    one_blank = F.array_repeat(F.lit(None).cast("string"), (gap <= 1).cast("int"))
+    two_blanks = F.when(F.col("edits") >= MAX_EDITS, F.array_compact(F.array(*middles)))
     patterns = (
-        texts.repartition(tasks, "scope", "text")
-        .withColumn("first", F.explode(F.sequence(F.lit(0), last)))
-        .withColumn("second", F.explode(F.sequence(first + first % 2, last)))
-        .withColumns(pieces)
+        _spread(_with_forks(texts))
+        .withColumn("head", F.explode("heads"))
+        .withColumn("tail", F.explode(F.array_union("tails", rests)))
+        .where((tail >= 0) & (gap >= 0))
+        .withColumn("middle", F.explode(F.array_union(one_blank, two_blanks.otherwise(one_blank))))
+        .withColumns({"head": F.left("text", head), "tail": F.right("text", tail)})
     )
     # Texts with one pattern differ in two characters only, so the alphabet bounds their number.
-    first_node = F.min("node").over(Window.partitionBy(F.xxhash64(*pieces), "scope", *pieces))
+    pieces = ["scope", "head", "middle", "tail"]
+    first_node = F.min("node").over(Window.partitionBy(F.xxhash64(*pieces), *pieces))
     return patterns.select(F.col("node").alias("left"), first_node.alias("right"))
 
 
-def _slice(start: Column, end: Column) -> Column:
-    return F.substring("text", start + 1, end - start)
+def _spread(texts: DataFrame) -> DataFrame:
+    """What follows multiplies the rows, which Spark does not foresee when it sizes tasks."""
+    return texts.repartition(shuffle_partitions(texts.sparkSession), "id")

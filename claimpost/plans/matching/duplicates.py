@@ -1,27 +1,40 @@
 """Losses that were filed twice: same policy, a shared vehicle and nearly the same date.
 
 A vehicle normally has a claim or two in any week, and these are paired directly. A vehicle with
-many, as when a file was loaded over and over, is *busy*. Claims with the same date and the same
-busy vehicles are interchangeable, so they form a *cohort* and are counted by rank, not by pair.
+many, as when a file was loaded over and over, is *busy*, and its claims are never paired. The
+claims of one date that all name a certain set of busy vehicles form a *cohort*, and a claim learns
+how many of a cohort are earlier from its rank. Claims that share several vehicles would count more
+than once, which inclusion and exclusion over the subsets of a claim's vehicles puts right.
+
+That takes too many subsets for a pile-up of busy vehicles. Its cohort is compared with the others
+instead, spread over many tasks.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimpost.functions.keys import filled_key, full_vin
-from claimpost.operators.joins import lookup, matched, unmatched
+from claimpost.operators.joins import lookup, matched, never_broadcast, unmatched
 from claimpost.operators.ranking import with_total_below
+from claimpost.session import shuffle_partitions
 from claimpost.sources.tables import read_tables
 from claimpost.sources.workspace import materialize, materialize_counted
 
 MAX_DAYS_APART = 3
 BUSY_CLAIMS_PER_WEEK = 32
+# A claim with more busy vehicles than this is a pile-up.
+MAX_SUBSET_VINS = 6
 
 _VEHICLE = ["policy", "vin"]
+_COHORT = ["policy", "day", "vins"]
+_SALTS = 32
 
 
 def find_duplicates(
-    claims: DataFrame, vehicles: DataFrame, busy_claims: int = BUSY_CLAIMS_PER_WEEK
+    claims: DataFrame,
+    vehicles: DataFrame,
+    busy_claims: int = BUSY_CLAIMS_PER_WEEK,
+    max_subset_vins: int = MAX_SUBSET_VINS,
 ) -> DataFrame:
     """Each claim that matches earlier ones, with the first of them and their exact number."""
     losses = claims.select(
@@ -36,7 +49,8 @@ def find_duplicates(
     busy, busy_count = materialize_counted(
         weekly.where(F.col("count") > busy_claims).select(*_VEHICLE).distinct()
     )
-    pairs = _near_in_time(unmatched(filings, busy, _VEHICLE) if busy_count else filings)
+    quiet = unmatched(filings, busy, _VEHICLE) if busy_count else filings
+    pairs = _near_in_time(quiet, quiet)
     matches = pairs.where(F.col("other_id") < F.col("claim_id")).withColumn("matches", F.lit(1))
     if busy_count:
         members = materialize(
@@ -44,7 +58,11 @@ def find_duplicates(
             .groupBy("claim_id", "policy", "day")
             .agg(F.sort_array(F.collect_set("vin")).alias("vins"))
         )
-        matches = _without_busy_vehicle(matches, members).unionByName(_cohort_matches(members))
+        is_pile_up = F.size("vins") > max_subset_vins
+        matches = _without_busy_vehicle(matches, members)
+        matches = matches.unionByName(_subset_matches(members.where(~is_pile_up)))
+        if not members.where(is_pile_up).isEmpty():
+            matches = matches.unionByName(_pile_up_matches(members, is_pile_up))
 
     return matches.groupBy("claim_id").agg(
         F.min("other_id").alias("original_claim_id"),
@@ -65,16 +83,25 @@ def _week(day: Column) -> Column:
     return F.floor(day / (2 * MAX_DAYS_APART + 1))
 
 
-def _near_in_time(filings: DataFrame) -> DataFrame:
+def _near_in_time(filings: DataFrame, others: DataFrame, *, salted: bool = False) -> DataFrame:
     """Each ``claim_id`` with every ``other_id`` on one of its vehicles within the allowed days."""
-    day = F.col("day")
+    day, keys = F.col("day"), [*_VEHICLE, "week"]
     weeks = F.sequence(_week(day - MAX_DAYS_APART), _week(day + MAX_DAYS_APART))
-    others = filings.withColumn("week", _week(day)).withColumnsRenamed(
+    filings = filings.withColumn("week", F.explode(weeks))
+    others = others.withColumn("week", _week(day)).withColumnsRenamed(
         {"claim_id": "other_id", "day": "other_day"}
     )
+    if salted:
+        # Adaptive execution sizes tasks by their input, which says nothing of the pairs in it.
+        tasks, keys = shuffle_partitions(filings.sparkSession), [*keys, "salt"]
+        filings = filings.withColumn("salt", F.pmod(F.hash("claim_id"), F.lit(_SALTS)))
+        others = others.withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
+        others = never_broadcast(others.repartition(tasks, *keys))
+        pairs = filings.repartition(tasks, *keys).join(others, keys)
+    else:
+        pairs = lookup(filings, others, keys, "inner")
     return (
-        lookup(filings.withColumn("week", F.explode(weeks)), others, [*_VEHICLE, "week"], "inner")
-        .select("claim_id", "other_id", F.abs(day - F.col("other_day")).alias("days_apart"))
+        pairs.select("claim_id", "other_id", F.abs(day - F.col("other_day")).alias("days_apart"))
         .where(F.col("days_apart") <= MAX_DAYS_APART)
         .distinct()
     )
@@ -87,21 +114,41 @@ def _without_busy_vehicle(pairs: DataFrame, members: DataFrame) -> DataFrame:
     return both.where(~F.arrays_overlap("vins", "others").eqNullSafe(True)).select(*pairs.columns)
 
 
-def _cohort_matches(members: DataFrame) -> DataFrame:
-    """Per claim and matching cohort, how many of the cohort's claims are earlier.
+def _subset_matches(members: DataFrame) -> DataFrame:
+    """A claim is in a cohort for each subset of its vehicles; those of even size count negative."""
+    mask = F.explode(F.sequence(F.lit(1), F.expr("shiftleft(1, size(vins)) - 1")))
+    subset = F.filter("vins", lambda _, place: F.getbit("mask", place) == 1)
+    members = members.withColumn("mask", mask).withColumn("vins", subset).drop("mask")
+    cohorts = materialize(members.groupBy(*_COHORT).agg(F.min("claim_id").alias("other_id")))
+
+    shift = F.explode(F.lit(list(range(-MAX_DAYS_APART, MAX_DAYS_APART + 1))))
+    nearby = members.withColumn("shift", shift).withColumn("day", F.col("day") + F.col("shift"))
+    lineup = lookup(nearby, cohorts, _COHORT, "inner").where(F.col("other_id") <= F.col("claim_id"))
+    is_member = (F.col("shift") == 0).cast("long").alias("weight")
+    days_apart = F.abs("shift").alias("days_apart")
+    lineup = materialize(lineup.select("other_id", "vins", "claim_id", is_member, days_apart))
+    ranked = with_total_below(lineup, ["other_id", "vins"], "claim_id", "weight", "earlier")
+    signed = (F.col("earlier") * (F.size("vins") % 2 * 2 - 1)).alias("matches")
+    return ranked.where(F.col("earlier") > 0).select("claim_id", "other_id", "days_apart", signed)
+
+
+def _pile_up_matches(members: DataFrame, is_pile_up: Column) -> DataFrame:
+    """The matches in which a pile-up takes part. Here a cohort's claims name no other vehicles.
 
     A cohort goes by the id of its first claim.
     """
-    traits = ["policy", "day", "vins"]
-    cohorts = members.groupBy(*traits).agg(F.min("claim_id").alias("cohort"))
-    membership = lookup(members, cohorts, traits, "inner").select("cohort", "claim_id")
-    neighbors = _near_in_time(
-        cohorts.select(
-            F.col("cohort").alias("claim_id"), "policy", "day", F.explode("vins").alias("vin")
-        )
-    ).withColumnRenamed("claim_id", "cohort")
+    cohorts = materialize(members.groupBy(*_COHORT).agg(F.min("claim_id").alias("cohort")))
+    membership = lookup(members, cohorts, _COHORT, "inner").select("cohort", "claim_id")
+
+    def filings(chosen: DataFrame) -> DataFrame:
+        vins = F.explode("vins").alias("vin")
+        return chosen.select(F.col("cohort").alias("claim_id"), "policy", "day", vins)
+
+    pairs = _near_in_time(filings(cohorts), filings(cohorts.where(is_pile_up)), salted=True)
+    neighbors = pairs.union(pairs.select("other_id", "claim_id", "days_apart")).distinct()
 
     # A claim is ranked among the members of each matching cohort; only members carry weight.
+    neighbors = neighbors.withColumnRenamed("claim_id", "cohort")
     askers = lookup(membership, neighbors, ["cohort"], "inner").drop("cohort")
     counted = membership.withColumnRenamed("cohort", "other_id").withColumn("member", F.lit(1))
     lineup = materialize(

@@ -17,10 +17,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimpost.functions.keys import full_vin
-from claimpost.functions.names import loose_name_form
+from claimpost.functions.names import loose_name_form, spoken_name_form
 from claimpost.operators.components import star_edges, with_component
 from claimpost.operators.joins import lookup, matched
-from claimpost.operators.similarity import near_equal_edges
+from claimpost.operators.similarity import MAX_EDITS, near_equal_edges
 from claimpost.sources.tables import read_tables
 from claimpost.sources.workspace import materialize, materialize_counted
 
@@ -29,17 +29,17 @@ log = logging.getLogger(__name__)
 # The forms of what clerks type when they have no name; the last is that of "N/A".
 PLACEHOLDER_NAMES = ("", "UNKNOWN", "NONE", "TBD", "A N")
 
-# In a shorter name, two edits make another name as easily as a typo.
-MIN_LENGTH_FOR_TYPOS = 8
+# A name may have a typo for every so many characters; more would as easily make another name.
+CHARACTERS_PER_TYPO = 4
 
 # How sure it must be that two holders of a name are one, if nothing but the name links them.
 MIN_PROBABILITY = 0.95
 
 
 def name_mentions(claims: DataFrame, extracts: DataFrame) -> DataFrame:
-    """Every claim and extract row, with its name's form as ``text`` and its party as ``node``.
+    """Every claim and extract row, with its party as ``node``.
 
-    Both are null if the row names nobody.
+    That and the name's two forms, ``text`` and ``spoken``, are null if the row names nobody.
     """
 
     def mentions_in(table: DataFrame, source: str, record_id: str) -> DataFrame:
@@ -60,6 +60,7 @@ def name_mentions(claims: DataFrame, extracts: DataFrame) -> DataFrame:
     return formed.withColumns(
         {
             "text": F.when(is_name, F.col("text")),
+            "spoken": F.when(is_name, spoken_name_form("insured_name")),
             "node": F.when(is_name, F.xxhash64(holder, "text")),
         }
     )
@@ -68,20 +69,19 @@ def name_mentions(claims: DataFrame, extracts: DataFrame) -> DataFrame:
 def evidence_edges(mentions: DataFrame, vehicles: DataFrame) -> DataFrame:
     """Links between parties with like names and a policy, claim number or vehicle in common."""
     scopes = F.explode(F.array("policy", "number")).alias("scope")
-    on_paper = mentions.select(scopes, "text", "node")
+    on_paper = mentions.select(scopes, "text", "spoken", "node")
     vins = vehicles.select(
         F.col("claim_id").alias("record_id"), _tagged("vin", full_vin("vin")).alias("scope")
     )
     on_the_road = lookup(vins, mentions.where(F.col("source") == "claims"), ["record_id"], "inner")
     sightings = on_paper.union(on_the_road.select(*on_paper.columns)).dropna(subset="node")
     scope_sizes = sightings.groupBy("scope").agg((F.min("node") < F.max("node")).alias("shared"))
-    evidence = materialize(matched(sightings, scope_sizes.where("shared"), ["scope"]).distinct())
-    names = (
-        evidence.where(F.length("text") >= MIN_LENGTH_FOR_TYPOS)
-        .groupBy("scope", "text")
-        .agg(F.min("node").alias("node"))
-    )
-    return star_edges(evidence, ["scope", "text"]).union(near_equal_edges(names))
+    forms = F.explode(F.array("text", "spoken")).alias("text")
+    shared = matched(sightings, scope_sizes.where("shared"), ["scope"])
+    evidence = materialize(shared.select("scope", forms, "node").distinct())
+    names = evidence.groupBy("scope", "text").agg(F.min("node").alias("node"))
+    typos = F.least(F.floor(F.length("text") / CHARACTERS_PER_TYPO), F.lit(MAX_EDITS))
+    return star_edges(evidence, ["scope", "text"]).union(near_equal_edges(names, typos))
 
 
 def extended_name_edges(parties: DataFrame) -> DataFrame:
@@ -142,7 +142,7 @@ def resolve_identities(claims: DataFrame, vehicles: DataFrame, extracts: DataFra
         .union(rare_name_edges(parties, party_count))
     )
     identified = with_component(mentions, "node", edges, "insured_id")
-    identified = materialize(identified.drop("number", "text", "node"))
+    identified = materialize(identified.drop("number", "text", "spoken", "node"))
 
     spellings = identified.groupBy("insured_id", "insured_name").count()
     names = spellings.groupBy("insured_id").agg(

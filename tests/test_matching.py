@@ -9,20 +9,29 @@ import pytest
 
 from claimpost.plans.matching.duplicates import find_duplicates
 from claimpost.plans.matching.groups import linked_claim_groups
-from claimpost.plans.matching.identity import insured_identity_resolution
+from claimpost.plans.matching.identity import insured_identity_resolution, resolve_identities
 from claimpost.plans.matching.names import standard_insured_names
 from claimpost.sources.tables import read_tables
 from claimpost.statements import statement
 from tests.awkward import awkward_tables
-from tests.support import assert_matches_sql, bag, edit_distance, least_connected, write_tables
+from tests.support import (
+    assert_matches_sql,
+    bag,
+    edit_distance,
+    frame,
+    least_connected,
+    write_tables,
+)
 
 
 def key(text):
     return (text or "").rstrip(" ").upper()
 
 
-@pytest.mark.parametrize("busy_claims", [0, 6])
-def test_duplicates_on_busy_vehicles_are_counted_exactly(spark, tmp_path, busy_claims):
+@pytest.mark.parametrize(
+    "limits", [(0, 3), (0, 0), (6, 1)], ids=["subsets", "pile-ups", "pairs, subsets and pile-ups"]
+)
+def test_duplicates_on_busy_vehicles_are_counted_exactly(spark, tmp_path, limits):
     dice = random.Random(11)
     ids = {dice.randrange(-(2**bits), 2**bits) for bits in (12, 30, 62) for _ in range(40)}
     vins = [f"{number:017d}" for number in [*range(30), *[0] * 20, *[1] * 10]]
@@ -31,7 +40,7 @@ def test_duplicates_on_busy_vehicles_are_counted_exactly(spark, tmp_path, busy_c
         claims=[(n, "C", dice.choice("PPPQ"), date(1970, 1, dice.randint(1, 12))) for n in ids],
         vehicles=[(n, vin) for n in ids for vin in dice.choices(vins, k=3)],
     )
-    found = find_duplicates(*read_tables(spark, data_dir, "claims", "vehicles"), busy_claims)
+    found = find_duplicates(*read_tables(spark, data_dir, "claims", "vehicles"), *limits)
     assert_matches_sql(found, data_dir, statement("duplicate_claims"))
 
 
@@ -83,7 +92,8 @@ def test_identities_join_variants_but_not_namesakes(spark, tmp_path):
         "moved": [("A1", "Zoë O'Vine-Hart"), ("a1\t", "OVINE HART, ZOE"), ("A2", "Zoe Ovina Hart")],
         "bought the car": [("B1", "Perrin Stoll"), ("B1", "Perrin Stoll Family Trust")],
         "firm": [("F1", "Xanthor Quibble"), ("F2", "Xanthor Quibble")],
-        "short name": [("S1", "Al Ng")],
+        "first letter": [("T1", "Juva Ulfenorn"), ("T1", "alfenorn, Juva")],
+        "short name": [("S1", "Al Ng"), ("S1", "Ali Ng")],
         "spouse": [("S1", "Jo Ng")],
         "namesake 1": [("N1", "Sam Common")],
         "namesake 2": [("N2", "Sam Common")],
@@ -108,3 +118,37 @@ def test_identities_join_variants_but_not_namesakes(spark, tmp_path):
     pairings = {(records[row.record_id][0], row.insured_id) for row in rows if row.record_id >= 0}
     assert len(pairings) == len(insureds) == len({insured_id for _, insured_id in pairings})
     assert {row.policy_count for row in rows if row.record_id == 0} == {3}
+
+
+def test_precision_and_recall_on_pairs_planted_into_the_sample_tables(spark, sample_data):
+    """A new policy covers a known car. Either its owner moved, or a buyer or a relative has it."""
+    tables = read_tables(spark, str(sample_data / "sf0.01"), "claims", "vehicles", "claim_extracts")
+    claims, vehicles, extracts = tables
+    known = claims.join(vehicles, "claim_id").where(
+        "length(trim(vin)) = 17 AND insured_name RLIKE '^[A-Za-z]{4,} [A-Za-z]{4,}$'"
+    )
+    dice = random.Random(19)
+    owners = dice.sample(sorted(known.select("claim_id", "insured_name", "vin").collect()), 300)
+
+    def planted_name(number, name):
+        first, last = name.split()
+        place = dice.randrange(len(last))
+        moved = [name, f"{last}, {first}".upper(), f"{first} {last[:place]}x{last[place + 1 :]}"]
+        return [*moved, f"Qwyx{number} {last}", f"Buyer{number} Stranger"][number % 5]
+
+    planted = {-1 - n: (n, *owner) for n, owner in enumerate(owners)}
+    new_claims = [
+        (claim_id, f"NEW-{n}", f"NEW-{n}", None, planted_name(n, name))
+        for claim_id, (n, _, name, _) in planted.items()
+    ]
+    new_vehicles = [(claim_id, owner[-1]) for claim_id, owner in planted.items()]
+    resolved = resolve_identities(
+        claims.union(frame(spark, new_claims, claims.schema)),
+        vehicles.union(frame(spark, new_vehicles, vehicles.schema)),
+        extracts,
+    )
+    insured = dict(resolved.where("source = 'claims'").select("record_id", "insured_id").collect())
+    linked = {n for new, (n, old, *_) in planted.items() if insured[new] == insured[old]}
+    moved = {n for n in range(len(owners)) if n % 5 < 3}
+    assert len(linked & moved) >= 0.98 * len(moved)
+    assert len(linked & moved) >= 0.98 * len(linked)

@@ -134,27 +134,37 @@ def test_components_of_a_chain_a_hub_and_loose_ends(spark, final_edges):
     assert bag(connected_components(edges, final_edges)) == bag(expected.items())
 
 
-@pytest.mark.parametrize(
-    ("small_scope", "crowding"),
-    [(0, 0), (0, 1_000), (6, 0.1)],
-    ids=["patterns", "comparisons", "mixed"],
-)
-def test_near_equal_edges_connect_what_comparing_all_pairs_connects(spark, small_scope, crowding):
+@pytest.mark.parametrize("small_scope", [0, 6, 100], ids=["patterns", "mixed", "comparisons"])
+@pytest.mark.parametrize("characters_per_edit", [0.5, 3])
+def test_near_equal_edges_connect_what_comparing_all_pairs_connects(
+    spark, small_scope, characters_per_edit
+):
     dice = random.Random(7)
     words = {
         (scope, "".join(dice.choices("ab𝐀", k=dice.randint(1, 9))))
-        for scope in range(60)
-        for _ in range(7)
+        for scope in range(360)
+        for _ in range(7 if scope < 60 else 2)
     }
     texts = dict(enumerate(sorted(words)))
     near = {
         (left, right)
-        for left, right in combinations(texts, 2)
-        if texts[left][0] == texts[right][0] and edit_distance(texts[left][1], texts[right][1]) <= 2
+        for (left, (scope, a)), (right, (other_scope, b)) in combinations(texts.items(), 2)
+        if scope == other_scope
+        and edit_distance(a, b) <= min(2, min(len(a), len(b)) // characters_per_edit)
     }
     rows = [(node, *text) for node, text in texts.items()]
     table = frame(spark, rows, "node long, scope int, text string")
-    edges = near_equal_edges(table, small_scope, crowding)
+    edits = F.least(F.floor(F.length("text") / characters_per_edit), F.lit(2))
+    edges = near_equal_edges(table, edits, small_scope)
     found = {tuple(sorted(edge)) for edge in edges.where("left != right").distinct().collect()}
-    assert found == near if crowding > 1 else found <= near
+    assert found == near if small_scope == 100 else found <= near
     assert least_connected(texts, found) == least_connected(texts, near)
+
+
+def test_names_with_a_shared_prefix_make_work_in_proportion_to_their_number(spark):
+    def edges_per_name(count):
+        name = F.format_string("CONSOLIDATED NORTHERN HAULAGE BRANCH %06d", "id").alias("text")
+        names = spark.range(count).select(F.lit(0).alias("scope"), name, F.col("id").alias("node"))
+        return near_equal_edges(names).count() / count
+
+    assert edges_per_name(4_000) < 2 * edges_per_name(400) < 200
