@@ -11,10 +11,10 @@ from claimpost.functions.text import concat_text, optional_clause
 
 @dataclass(frozen=True)
 class Clause:
-    """Text followed by an amount, if any. An optional clause is left out without its amount."""
+    """Text followed by an amount. An optional clause is left out without its amount."""
 
     lead_text: str
-    measure: str | None
+    measure: str
     optional: bool = False
 
 
@@ -48,7 +48,7 @@ def compose(wording: Wording, amount: Callable[[str], Column] = F.col) -> Column
     """One wording as text. ``amount`` gives the value to print for a measure's name."""
     parts = []
     for clause in wording:
-        value = amount(clause.measure) if clause.measure else F.lit(None)
+        value = amount(clause.measure)
         if clause.optional:
             parts.append(optional_clause(clause.lead_text, value))
         else:
@@ -56,15 +56,10 @@ def compose(wording: Wording, amount: Callable[[str], Column] = F.col) -> Column
     return concat_text(*parts)
 
 
-def coverage_description(
-    state: Column,
-    amount: Callable[[str], Column] = F.col,
-    wordings: Mapping[str, Wording] = STATE_WORDINGS,
-    default: Wording = DEFAULT_WORDING,
-) -> Column:
+def coverage_description(state: Column, amount: Callable[[str], Column] = F.col) -> Column:
     """The wording of a normalized state; any other or no state gets the default wording."""
-    own = (F.when(state == code, compose(wording, amount)) for code, wording in wordings.items())
-    return F.coalesce(*own, compose(default, amount))
+    own = (F.when(state == code, compose(text, amount)) for code, text in STATE_WORDINGS.items())
+    return F.coalesce(*own, compose(DEFAULT_WORDING, amount))
 
 
 def wording_name(state: Column) -> Column:

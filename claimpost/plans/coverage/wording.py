@@ -1,15 +1,14 @@
 """Coverage wording for every insured vehicle, from built-in texts or from a table of clauses."""
 
-from collections import defaultdict
-from collections.abc import Mapping
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimpost.functions.keys import normalized
-from claimpost.functions.wording import Clause, Wording, coverage_description, wording_name
+from claimpost.functions.text import concat_text
+from claimpost.functions.wording import coverage_description, wording_name
+from claimpost.operators.joins import lookup
 from claimpost.plans.coverage.pivot import MEASURE_NAMES, VEHICLE_KEY, coverage_pivot
-from claimpost.sources.tables import read_table, settings_rows
+from claimpost.sources.tables import read_table
 
 # Wide enough for any bigint, with cents.
 _MONEY = "decimal(21, 2)"
@@ -28,26 +27,27 @@ def describe_vehicles(pivot: DataFrame) -> DataFrame:
     )
 
 
-def wordings_from_rules(rules: DataFrame) -> dict[str | None, Wording]:
-    """The clauses of each normalized state in ``rule_id`` order; ``None`` has the default ones."""
-    wordings = defaultdict(list)
-    rows = settings_rows(rules.withColumn("state", normalized("state")), "wording_rules")
-    for rule in sorted(rows, key=lambda row: row.rule_id):
-        measure = rule.measure_name if rule.measure_name in MEASURE_NAMES else None
-        wordings[rule.state].append(Clause(rule.lead_text, measure, rule.is_optional))
-    return dict(wordings)
+def describe_by_rules(pivot: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each vehicle's text by the rules of its state, or else by those without a state."""
+    clause = F.struct("rule_id", "lead_text", "measure_name", "is_optional")
+    wordings = rules.groupBy(normalized("state").alias("rules_of")).agg(
+        F.sort_array(F.collect_list(clause)).alias("clauses")
+    )
+    states = wordings.select(F.col("rules_of").alias("state"), "rules_of")
+    worded = lookup(lookup(pivot, states, ["state"]), wordings, ["rules_of"], null_safe=True)
 
+    def text(rule: Column) -> Column:
+        amounts = (F.when(rule["measure_name"] == name, F.col(name)) for name in MEASURE_NAMES)
+        amount = F.coalesce(*(each.cast("string") for each in amounts))
+        return F.when(
+            amount.isNotNull() | ~rule["is_optional"], concat_text(rule["lead_text"], amount)
+        )
 
-def describe_by_rules(pivot: DataFrame, wordings: Mapping[str | None, Wording]) -> DataFrame:
-    """Each vehicle's text in its state's wording, or else in the default one."""
-    own = {state: wording for state, wording in wordings.items() if state is not None}
-    state = F.col("state")
-    text = coverage_description(state, wordings=own, default=wordings.get(None, ()))
-    return pivot.select(
+    return worded.select(
         *VEHICLE_KEY,
-        state,
-        (state.isNull() | ~state.isin(list(own))).alias("used_default"),
-        text.alias("coverage_description"),
+        "state",
+        F.isnull("rules_of").alias("used_default"),
+        F.concat_ws("", F.transform("clauses", text)).alias("coverage_description"),
     )
 
 
@@ -61,5 +61,5 @@ def rule_based_wording(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``used_default`` marks the vehicles whose state has no rules of its own.
     """
-    wordings = wordings_from_rules(read_table(spark, data_dir, "wording_rules"))
-    return describe_by_rules(coverage_pivot(spark, data_dir), wordings)
+    rules = read_table(spark, data_dir, "wording_rules")
+    return describe_by_rules(coverage_pivot(spark, data_dir), rules)

@@ -1,6 +1,7 @@
 """Which claims will need a denial letter, learned from their vehicles and coverage."""
 
 import logging
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from claimpost.plans.letters.book import Book
 from claimpost.plans.letters.routing import with_denied
-from claimpost.sources.folder_table import store
+from claimpost.sources.parquet_table import store
 from claimpost.sources.tables import read_table
 from claimpost.sources.workspace import fresh_name, fresh_path, materialize
 
@@ -22,24 +23,32 @@ log = logging.getLogger(__name__)
 # Claims with an earlier loss are learned from; all others are scored.
 TRAINING_CUTOFF = date(2024, 7, 1)
 
-# Values beyond these are keying errors, such as a two-digit year or a deductible in cents.
-_MAX_VEHICLE_AGE = 40
-_MAX_DEDUCTIBLE = 5_000
-_MAX_VEHICLES = 5
 
+@dataclass(frozen=True)
+class FeatureLimits:
+    """Bounds that keep a few extreme claims from steering the model. No claim is left out.
 
-def claim_features(book: Book) -> DataFrame:
+    An age or deductible beyond its bound is a keying error, such as a two-digit year or an amount
+    in cents, and counts as unknown. A pile-up counts as having ``vehicles`` vehicles.
+    """
+
+    vehicle_age: int = 40
+    deductible: int = 5_000
+    vehicles: int = 5
+
+
+def claim_features(book: Book, limits: FeatureLimits = FeatureLimits()) -> DataFrame:
     """One row per claim with ``loss_date`` and numeric features, which are zero where unknown."""
     covered = F.col("is_covered")
     age = F.year("loss_date") - F.col("model_year").cast("long")
-    age = F.when(age.between(-1, _MAX_VEHICLE_AGE), age)
+    age = F.when(age.between(-1, limits.vehicle_age), age)
 
     def plausible(deductible: str) -> Column:
-        return F.max(F.when(F.col(deductible).between(0, _MAX_DEDUCTIBLE), F.col(deductible)))
+        return F.max(F.when(F.col(deductible).between(0, limits.deductible), F.col(deductible)))
 
     features = {
         "has_vehicle": F.count("*") > 0,
-        "vehicle_count": F.least(F.count("*"), F.lit(_MAX_VEHICLES)),
+        "vehicle_count": F.least(F.count("*"), F.lit(limits.vehicles)),
         "any_covered": F.bool_or(covered),
         "all_covered": F.bool_and(covered),
         "has_injury_limit": F.count("bi_per_person") > 0,
@@ -88,12 +97,16 @@ def quality(scored: DataFrame) -> dict[str, float]:
 
 
 def denial_request_model(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: date = TRAINING_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    cutoff: date = TRAINING_CUTOFF,
+    limits: FeatureLimits = FeatureLimits(),
 ) -> DataFrame:
     """Score recent claims by how likely they are to need a denial letter."""
     out_dir = out_dir or fresh_path(spark, "denial-model")
     book = Book.read(spark, data_dir)
-    features = claim_features(book)
+    features = claim_features(book, limits)
     requests = read_table(spark, data_dir, "letter_requests")
     examples = materialize(with_denied(features, requests, book.claims))
     is_past = F.coalesce(F.col("loss_date") < cutoff, F.lit(False))

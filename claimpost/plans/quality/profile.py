@@ -13,17 +13,16 @@ PROFILED_TABLES = ("claims", "vehicles", "coverages")
 def profile_columns(table: DataFrame) -> DataFrame:
     """Exact counts of rows, nulls and distinct values per column; for text also blanks and lengths.
 
-    Each column is reduced to its distinct values on its own, which a columnar source reads
-    without touching the others.
+    The table is read once and unpivoted, and each column is reduced to its distinct values. Values
+    are compared as text, which keeps apart all values of the types that the inputs have.
     """
-    of_text, of_others = _statistics(is_text=True), _statistics(is_text=False)
-    profiles = (
-        table.groupBy(F.col(name).alias("value"))
-        .count()
-        .agg(F.lit(name).alias("column_name"), *(of_text if kind == "string" else of_others))
-        for name, kind in table.dtypes
-    )
-    return reduce(DataFrame.union, profiles)
+    texts = table.select(*(F.col(name).cast("string") for name in table.columns))
+    values = texts.unpivot([], None, "column_name", "value").groupBy("column_name", "value").count()
+    # A column of an empty table has no values, but it still has a profile.
+    names = table.sparkSession.range(1).select(F.explode(F.lit(table.columns)).alias("column_name"))
+    is_text = F.col("column_name").isin([name for name, kind in table.dtypes if kind == "string"])
+    columns = values.unionByName(names, allowMissingColumns=True).groupBy("column_name")
+    return columns.agg(*_statistics(is_text))
 
 
 def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,14 +36,14 @@ def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, profiles)
 
 
-def _statistics(*, is_text: bool) -> list[Column]:
+def _statistics(is_text: Column) -> list[Column]:
     """Aggregates over a column's distinct values, each a ``value`` with its ``count``."""
 
     def rows_where(condition: Column) -> Column:
         return F.zeroifnull(F.sum(F.when(condition, F.col("count"))))
 
     def if_text(statistic: Column) -> Column:
-        return F.when(F.lit(is_text), statistic)
+        return F.when(is_text, statistic)
 
     text = F.col("value").cast("string")
     blank = F.trim(text) == ""
