@@ -9,13 +9,16 @@ from dataclasses import replace
 from pathlib import Path
 
 from claimpost.jobs import JOBS, JOBS_BY_SUBJECT
+from claimpost.plans.changes.purge import purge_deleted_claims
+from claimpost.plans.letters.on_demand import letters_on_demand
+from claimpost.plans.letters.routing import OK
 from claimpost.plans.sync.extracts import query_extract
 from claimpost.plans.sync.loading import append_by_position, full_refresh
 from claimpost.plans.sync.snapshots import SCHEDULED_SYNCS, TRIAL_SYNC
 from claimpost.session import build_session
-from claimpost.sources.folder_table import store
 from claimpost.sources.jdbc import Database
-from claimpost.sources.tables import is_folder, open_target
+from claimpost.sources.parquet_table import store
+from claimpost.sources.tables import Location, MappedSource, is_folder, open_target
 
 log = logging.getLogger(__name__)
 
@@ -41,6 +44,32 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _source(arguments: argparse.Namespace) -> Location:
+    if arguments.mapping:
+        return MappedSource.from_file(arguments.source, arguments.mapping)
+    return arguments.source
+
+
+def _letters(arguments: argparse.Namespace) -> None:
+    if not is_folder(arguments.destination):
+        raise ValueError("the destination of letters must be a folder")
+    spark, numbers = build_session("claimpost letters"), arguments.claim_numbers
+    answers = letters_on_demand(
+        spark, _source(arguments), arguments.letter_type, numbers, arguments.destination
+    )
+    statuses = answers.orderBy("position").select("claim_number", "status").take(len(numbers))
+    for number, status in statuses:
+        print(f"{number}\t{status}")
+    if rejected := sum(status != OK for _, status in statuses):
+        log.warning("%d of %d entries got no letter", rejected, len(numbers))
+
+
+def _purge(arguments: argparse.Namespace) -> None:
+    spark = build_session("claimpost purge")
+    account = purge_deleted_claims(spark, arguments.tables, f"{arguments.work_dir}/stage")
+    store(account, f"{arguments.work_dir}/account")
+
+
 def _sync(arguments: argparse.Namespace) -> None:
     if arguments.resume and not arguments.stage_dir:
         raise ValueError("--resume needs the --stage-dir of the run that stopped")
@@ -51,7 +80,7 @@ def _sync(arguments: argparse.Namespace) -> None:
     for sync in syncs:
         replace(sync, table=arguments.into or sync.table).run(
             spark,
-            arguments.source,
+            _source(arguments),
             arguments.destination,
             arguments.stage_dir,
             resume=arguments.resume,
@@ -61,10 +90,11 @@ def _sync(arguments: argparse.Namespace) -> None:
 def _load(arguments: argparse.Namespace) -> None:
     spark = build_session(f"claimpost load {arguments.table}")
     sql = arguments.sql_file.read_text(encoding="utf-8")
+    parameters = dict(arguments.param)
     if arguments.in_database:
-        extract = Database(spark, arguments.source).query(sql, arguments.split_by)
+        extract = Database(spark, arguments.source).query(sql, arguments.split_by, parameters)
     else:
-        extract = query_extract(spark, arguments.source, sql=sql, parameters=dict(arguments.param))
+        extract = query_extract(spark, _source(arguments), sql=sql, parameters=parameters)
     target = open_target(spark, arguments.destination, arguments.table, extract.schema)
     (append_by_position if arguments.append else full_refresh)(extract, target)
 
@@ -76,9 +106,9 @@ def _run(arguments: argparse.Namespace) -> None:
     spark = build_session(f"claimpost {arguments.job}")
     log.info("%s: started", arguments.job)
     if "out_dir" in inspect.signature(job).parameters:
-        result = job(spark, arguments.source, out_dir=arguments.destination)
+        result = job(spark, _source(arguments), out_dir=arguments.destination)
     else:
-        result = store(job(spark, arguments.source), f"{arguments.destination}/{arguments.job}")
+        result = store(job(spark, _source(arguments)), f"{arguments.destination}/{arguments.job}")
     if arguments.show:
         result.show(arguments.show, truncate=60)
     log.info("%s: finished", arguments.job)
@@ -101,11 +131,19 @@ def _parser() -> argparse.ArgumentParser:
             required=not os.environ.get(variable),
             help=f"a folder, a JDBC URL or catalog:DATABASE (default: ${variable})",
         )
+    locations.add_argument(
+        "--mapping", type=Path, help="a JSON file with the source's own table and column names"
+    )
 
     parser = argparse.ArgumentParser(prog="claimpost")
     parser.add_argument("--log-file", type=Path, help="also append the log to this file")
     commands = parser.add_subparsers(required=True)
 
+    letters = commands.add_parser("letters", parents=[locations], help="write letters as files")
+    letters.add_argument("letter_type")
+    letters.add_argument("claim_numbers", nargs="+", metavar="claim_number")
+    letters.set_defaults(command=_letters)
+
     sync = commands.add_parser("sync", parents=[locations], help="refresh serving tables")
     sync.add_argument("snapshot", nargs="?", choices=_SYNCS, default="all")
     sync.add_argument("--into", metavar="TABLE", help="the table, if it has another name")
@@ -117,9 +155,8 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("table")
     load.add_argument("sql_file", type=Path)
     load.add_argument("--append", action="store_true", help="keep the table's earlier rows")
-    engine = load.add_mutually_exclusive_group()
-    engine.add_argument("--param", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
-    engine.add_argument("--in-database", action="store_true", help="let the source run the SQL")
+    load.add_argument("--param", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
+    load.add_argument("--in-database", action="store_true", help="let the source run the SQL")
     load.add_argument("--split-by", metavar="COLUMN", help="with --in-database: read in parallel")
     load.set_defaults(command=_load)
 
@@ -128,6 +165,11 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--show", type=int, metavar="ROWS", help="print some rows of the result")
     run.set_defaults(command=_run)
 
+    purge = commands.add_parser("purge", help="erase deleted claims from stored tables")
+    purge.add_argument("tables", help="a JDBC URL or catalog:DATABASE")
+    purge.add_argument("work_dir", help="a shared folder for staged rows and the account")
+    purge.set_defaults(command=_purge)
+
     commands.add_parser("list", help="list the jobs").set_defaults(command=_list)
     return parser
 

@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from claimpost.plans.changes import history, impact, merge
+from claimpost.plans.changes import audit, history, impact, merge
 from claimpost.plans.coverage import feed, pivot, wording
 from claimpost.plans.letters import (
     datasets,
@@ -12,6 +12,7 @@ from claimpost.plans.letters import (
     export,
     fulfillment,
     outbox,
+    recipients,
     rendering,
     routing,
 )
@@ -21,7 +22,7 @@ from claimpost.plans.quality import coverage, keys, profile, readiness
 from claimpost.plans.reports import compliance, timeliness, volume
 from claimpost.plans.steps import claims as claim_steps
 from claimpost.plans.steps import coverage as coverage_steps
-from claimpost.plans.sync import extracts, runs, snapshots, validation
+from claimpost.plans.sync import extracts, replay, runs, snapshots, validation
 from claimpost.streaming import activity, letters, tables, waiting
 
 Job = Callable[..., DataFrame]
@@ -39,6 +40,7 @@ JOBS_BY_SUBJECT: dict[str, list[Job]] = {
         outbox.email_outbox,
         dispatch.email_dispatch,
         fulfillment.request_fulfillment,
+        recipients.misdirected_email_check,
     ],
     "coverage": [
         pivot.coverage_pivot,
@@ -65,6 +67,7 @@ JOBS_BY_SUBJECT: dict[str, list[Job]] = {
         runs.guarded_refresh_replay,
         runs.extract_run_diff,
         runs.extract_reconciliation,
+        replay.sync_to_letter_replay,
     ],
     "changes": [
         merge.claim_upsert,
@@ -73,6 +76,7 @@ JOBS_BY_SUBJECT: dict[str, list[Job]] = {
         history.request_claim_as_of,
         history.letters_to_reissue,
         impact.wording_change_impact,
+        audit.claim_audit_trail,
     ],
     "quality": [
         readiness.letter_readiness,

@@ -1,12 +1,14 @@
 """The command line as a scheduler uses it."""
 
+from pathlib import Path
+
 import pytest
 
 from claimpost.cli import DESTINATION_VARIABLE, SOURCE_VARIABLE, main
 from claimpost.jobs import JOBS
-from claimpost.sources.folder_table import FolderTable
+from claimpost.sources.parquet_table import ParquetTable
 from claimpost.statements import statement
-from tests.support import assert_matches_sql, bag, frame, write_tables
+from tests.support import assert_matches_sql, bag, frame, statement_rows, write_tables
 
 
 @pytest.fixture(autouse=True)
@@ -25,7 +27,7 @@ def test_sync_fills_both_tables_and_fails_on_an_empty_source(
     assert main(["sync", "--source", write_tables(tmp_path / "empty")]) == 1
     assert main(["sync", "denial_snapshot", "--source", str(tmp_path / "missing")]) == 1
     for table in ("claim_snapshot", "denial_snapshot"):
-        served = FolderTable(spark, f"{out_dir}/{table}").read()
+        served = ParquetTable(spark, f"{out_dir}/{table}").read()
         assert_matches_sql(served, awkward_dir, statement(f"{table}_sync"))
 
 
@@ -33,7 +35,7 @@ def test_resume_fetches_anew_if_nothing_is_waiting(spark, out_dir, tmp_path):
     assert main(["sync", "trial", "--resume"]) == 1
     stage_dir = str(tmp_path / "stage")
     assert main(["sync", "trial", "--resume", "--stage-dir", stage_dir, "--into", "trial"]) == 0
-    assert FolderTable(spark, f"{out_dir}/trial").count() == 100
+    assert ParquetTable(spark, f"{out_dir}/trial").count() == 100
 
 
 def test_load_binds_parameters_or_lets_a_database_run_the_query(spark, out_dir, tmp_path):
@@ -44,14 +46,25 @@ def test_load_binds_parameters_or_lets_a_database_run_the_query(spark, out_dir,
     # An in-memory database inside the test's own JVM.
     url = "jdbc:derby:memory:cli;create=true"
     frame(spark, [("Bo",)], "NAME string").write.jdbc(url, "people")
-    sql_file.write_text("SELECT name FROM people;")
-    assert main(["load", "names", str(sql_file), "--source", url, "--in-database", "--append"]) == 0
-    assert bag(FolderTable(spark, f"{out_dir}/names").read()) == bag([("Ada Quill",), ("Bo",)])
+    sql_file.write_text("SELECT name FROM people WHERE name <> @other;")
+    options = ["--source", url, "--in-database", "--append", "--param", "other", "O'Vine"]
+    assert main(["load", "names", str(sql_file), *options]) == 0
+    assert bag(ParquetTable(spark, f"{out_dir}/names").read()) == bag([("Ada Quill",), ("Bo",)])
+
+
+def test_letters_are_written_as_files(awkward_dir, out_dir, tmp_path, capsys):
+    (mapping := tmp_path / "names.json").write_text('{"claims": {"table": "claims"}}')
+    assert main(["letters", "denial", "clm-1", "CLM-1", "none", "--mapping", str(mapping)]) == 0
+    assert capsys.readouterr().out == "clm-1\tok\nCLM-1\tok\nnone\tunknown_claim\n"
+    letters = statement_rows(awkward_dir, "render_letters")
+    (letter,) = (row for row in letters if (row["claim_id"], row["letter_type"]) == (1, "denial"))
+    files = {path.name: path.read_bytes().decode() for path in Path(out_dir).iterdir()}
+    assert files == {"denial_CLM-1_1.txt": f"{letter['subject']}\n\n{letter['body']}"}
 
 
 def test_run_stores_a_job_result(spark, awkward_dir, out_dir):
     assert main(["run", "coverage_pivot"]) == 0
-    stored = FolderTable(spark, f"{out_dir}/coverage_pivot").read()
+    stored = ParquetTable(spark, f"{out_dir}/coverage_pivot").read()
     assert_matches_sql(stored, awkward_dir, statement("coverage_pivot"))
 
 

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from claimpost.plans.letters.book import Book
 from claimpost.plans.letters.datasets import acknowledgment_dataset, denial_dataset, letter_data
+from claimpost.plans.letters.on_demand import answer_numbers
 from claimpost.plans.letters.rendering import Template, render_all
 from claimpost.schemas import AMOUNT_COLUMNS, SchemaError
-from claimpost.sources.tables import read_table
+from claimpost.sources.tables import MappedSource, TableNames, read_table
 from tests.support import bag, executed_plan, write_tables
 
 LOSS = date(2024, 2, 29)
@@ -165,10 +166,10 @@ def test_repeated_coverage_rows_change_nothing(book):
     assert bag(letter_data(doubled)) == bag(letter_data(book))
 
 
-@pytest.mark.parametrize("max_broadcast", [0, 100])
-def test_a_part_of_the_book_has_the_rows_of_the_whole(book, max_broadcast):
+@pytest.mark.parametrize("row_count", [4, 10**9], ids=["broadcast", "shuffled"])
+def test_a_part_of_the_book_has_the_rows_of_the_whole(book, row_count):
     some = F.col("claim_id").isin(4, 5, 9, 11)
-    part = book.only(book.claims.where(some), max_broadcast)
+    part = book.only(book.claims.where(some), row_count)
     assert bag(letter_data(part)) == bag(letter_data(book).where(some))
 
 
@@ -191,3 +192,40 @@ def test_acknowledgments_read_no_state_and_stay_in_the_jvm(spark, data_dir):
     plan = executed_plan(acknowledgment_dataset(spark, data_dir))
     for unwanted in ("state#", "SortAggregate", "Python", "NestedLoop", "Cartesian"):
         assert unwanted not in plan
+
+
+def test_without_a_hot_claim_each_table_is_read_once(spark, data_dir, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = executed_plan(denial_dataset(spark, data_dir))
+    assert plan.count("FileScan") == 3 and plan.count("Exchange") <= 5
+
+
+def test_letters_on_demand_are_those_of_the_whole_book(book):
+    templates = [Template("denial", "{claim_number}", "{vehicle_lines}", "{coverage_description}")]
+    whole = {row.claim_id: (row.subject, row.body) for row in render_all(book, templates).collect()}
+    numbers = ["TWO VEHICLES ", "Texas", "Texas", " Texas", "T%", "", None]
+    answers = answer_numbers(book, templates, "Denial ", numbers).orderBy("position").collect()
+    assert [row.claim_number for row in answers] == numbers
+    assert [row.status for row in answers] == ["ok"] * 3 + ["unknown_claim"] * 4
+    assert [row[-2:] for row in answers] == [whole[5], whole[2], whole[2], *[(None, None)] * 4]
+
+    (other,) = answer_numbers(book, templates, "settlement", ["Texas"]).collect()
+    assert other == ("settlement", 1, "Texas", None, 2, "unknown_type", None, None)
+
+
+def test_a_source_with_its_own_names_gives_the_same_letters(spark, book, data_dir, tmp_path):
+    folder = write_tables(tmp_path, vehicles=VEHICLES, coverages=COVERAGES)
+    theirs = book.claims.toDF("Loss.Id", "policy_number", "claim_number", "LOSS_DATE", "Who")
+    theirs.withColumn("insured_name", F.lit("unused")).write.parquet(f"{folder}/Loss.parquet")
+    columns = {"claim_id": "Loss.Id", "insured_name": "who"}
+    columns |= {"claim_number": "policy_number", "policy_number": "claim_number"}
+
+    def denials(table, **more):
+        source = MappedSource(folder, {"claims": TableNames(table, columns | more)})
+        return denial_dataset(spark, source)
+
+    assert bag(denials("Loss")) == bag(denial_dataset(spark, data_dir))
+    with pytest.raises(SchemaError, match="Loss lacks the column.* When"):
+        denials("Loss", loss_date="When")
+    with pytest.raises(SchemaError, match="table Gain"):
+        denials("Gain")
