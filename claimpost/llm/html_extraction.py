@@ -7,14 +7,14 @@ then read again, this time from the paths that won on its host.
 """
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimpost.llm.corpus import whole_text
-from claimpost.llm.html_layout import CONTAINERS, Element, Layout, read_layout
+from claimpost.llm.html_layout import CONTAINERS, HEADINGS, Block, Element, Layout, read_layout
 from claimpost.operators.joins import broadcast_if_few, lookup
 from claimpost.sources.workspace import materialize, materialize_counted
 
@@ -29,11 +29,11 @@ _STEP_CHARS = 64
 _MAX_BROADCAST_HOSTS = 20_000
 
 # Text counts for less with each container that lies between it and the one being scored.
-_INHERITED_SHARE = 0.75
+_INHERITED_SHARE = 0.5
 # A container inside clutter is a last resort, as on a site that wraps whole pages in a form.
 _CLUTTER_WEIGHT = 0.01
-# The markup's own word for where the article is.
-_TAG_WEIGHTS = {"article": 3.0, "main": 1.25}
+# Where the markup itself says that it is an article, all its text counts, and this many times.
+_ARTICLE_WEIGHT = 3
 
 
 def extract_main_text(
@@ -87,7 +87,7 @@ def host_of(url: Column) -> Column:
 def _best_path(markup: Column) -> Column:
     @F.arrow_udf("string")
     def best_path(pages: pa.Array) -> pa.Array:
-        bests = (_best_container(_scores(read_layout(page.as_py()))) for page in pages)
+        bests = (_best_container(read_layout(page.as_py())) for page in pages)
         return pa.array([best and _path(best) for best in bests], pa.string())
 
     return best_path(markup)
@@ -110,56 +110,66 @@ def _main_text(markup: Column, paths: Column) -> Column:
 def _extracted(layout: Layout, winners: Sequence[str]) -> tuple[str, str | None, bool]:
     """The text at the first winning path that the page has, or else at its own best path."""
     by_path = defaultdict(list)
-    for element in layout.elements:
-        if _is_container(element):
-            by_path[_path(element)].append(element)
-    best = _best_container(_scores(layout))
-    own = best and _path(best)
-    candidates = [path for path in winners if path in by_path]
-    if candidates:
-        # Where one template's container is a wrapper in another, the page's own vote decides.
-        is_narrower = own in candidates and _lies_in(best, by_path[candidates[0]])
-        path = own if is_narrower else candidates[0]
-        return _text_of(layout, by_path[path]), path, True
-    return (_text_of(layout, by_path[own]), own, False) if best else ("", None, False)
-
-
-def _lies_in(element: Element, containers: Sequence[Element]) -> bool:
-    return any(
-        other.first_block <= element.first_block and element.end_block <= other.end_block
-        for other in containers
-    )
-
-
-def _text_of(layout: Layout, containers: Sequence[Element]) -> str:
-    texts, done = [], 0
-    least_clutter = min(container.clutter for container in containers)
+    for element in filter(_is_container, layout.elements):
+        by_path[_path(element)].append(element)
+    if present := [path for path in winners if path in by_path]:
+        # A wrapper gets the votes of pages with long comments, so a winner inside it is preferred.
+        is_wrapper = by_path[present[0]][0].tag != "article"
+        inner = [path for path in present if is_wrapper and path.startswith(f"{present[0]}/")]
+        path = (inner or present)[0]
+    elif best := _best_container(layout):
+        path = _path(best)
+    else:
+        return "", None, False
+    return " ".join(block.text for block in _content(layout, by_path[path])), path, bool(present)
+
+
+def _content(layout: Layout, containers: Sequence[Element]) -> Iterator[Block]:
+    """The containers' blocks outside clutter. In a whole page, a block of links is a menu too."""
+    done, least_clutter = 0, min(container.clutter for container in containers)
     for container in containers:
-        blocks = layout.blocks[max(container.first_block, done) : container.end_block]
-        texts += [block.text for block in blocks if block.clutter <= least_clutter]
+        is_page = container.tag in ("", "body")
+        for block in layout.blocks[max(container.first_block, done) : container.end_block]:
+            if block.clutter <= least_clutter and not (is_page and _worth(block) <= 0):
+                yield block
         done = max(done, container.end_block)
-    return " ".join(texts)
+
+
+def _best_container(layout: Layout) -> Element | None:
+    scores = _scores(layout)
+    best = max(scores, key=scores.get)
+    if scores[best] <= 0:
+        return None
+    parent = best.parent
+    if best.tag == "article" or not parent or not _is_container(parent) or not parent.parent:
+        return best
+    # A headline often stands beside the body of its article rather than in it.
+    inside = set(map(id, layout.blocks[best.first_block : best.end_block]))
+    beside = [block for block in _content(layout, [parent]) if id(block) not in inside]
+    is_headline = beside and all(block.holder.tag in HEADINGS for block in beside)
+    return parent if is_headline and parent.tag != "body" else best
 
 
 def _scores(layout: Layout) -> dict[Element, float]:
-    """Score each container by the text that it holds outside links and clutter."""
-    held = dict.fromkeys(layout.elements, 0.0)
+    """Score each container that is not itself clutter by the text that it holds outside clutter."""
+    near, total = dict.fromkeys(layout.elements, 0.0), dict.fromkeys(layout.elements, 0.0)
     for block in layout.blocks:
-        held[block.holder] += len(block.text) - block.link_chars
-    for element in reversed(layout.elements[1:]):
-        if element.clutter <= element.parent.clutter:
-            share = _INHERITED_SHARE if _is_container(element) else 1
-            held[element.parent] += held[element] * share
-    return {
-        element: worth * _TAG_WEIGHTS.get(element.tag, 1) * _CLUTTER_WEIGHT**element.clutter
-        for element, worth in held.items()
-        if _is_container(element)
-    }
-
-
-def _best_container(scores: dict[Element, float]) -> Element | None:
-    best = max(scores, key=scores.get)
-    return best if scores[best] > 0 else None
+        total[block.holder] = near[block.holder] = near[block.holder] + max(_worth(block), 0)
+    plain = [each for each in layout.elements[1:] if each.clutter <= each.parent.clutter]
+    for element in reversed(plain):
+        near[element.parent] += near[element] * (_INHERITED_SHARE if _is_container(element) else 1)
+        total[element.parent] += total[element]
+
+    def score(element: Element) -> float:
+        worth = _ARTICLE_WEIGHT * total[element] if element.tag == "article" else near[element]
+        return worth * _CLUTTER_WEIGHT**element.clutter
+
+    return {each: score(each) for each in filter(_is_container, [layout.elements[0], *plain])}
+
+
+def _worth(block: Block) -> float:
+    """A block's characters outside links, less a quarter of those inside."""
+    return len(block.text) - 1.25 * block.link_chars
 
 
 def _is_container(element: Element) -> bool:
