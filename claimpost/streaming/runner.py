@@ -17,7 +17,7 @@ from claimpost.sources.workspace import materialized
 
 BatchHandler = Callable[[DataFrame, str], object]
 
-# A table is rewritten as a whole after this many batches, so that reading it stays cheap.
+# The writes of this many batches are merged into one, so that reading a table stays cheap.
 COMPACT_AFTER_BATCHES = 100
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -27,6 +27,8 @@ _STATE_SETTINGS = {
     ),
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+    # Each partition's store would otherwise reserve 4 MB of disk, however little it holds.
+    f"{_STATE_STORE}.rocksdb.allowFAllocate": "false",
 }
 
 
