@@ -128,7 +128,7 @@ class DuplicateLedger:
 
     def _fetched(self, wanted: DataFrame, wanted_count: int) -> DataFrame:
         """The ``text`` at each wanted ``locator``. Files that none points into are not opened."""
-        files = [row.file for row in wanted.select("locator.file").distinct().toLocalIterator()]
+        files = [row.file for row in wanted.select("locator.file").distinct().collect()]
         stored = (
             self._spark.read.schema(self._schema)
             .parquet(self._source)

@@ -29,10 +29,11 @@ CLUTTER_ROLES = frozenset(
     search""".split()
 )
 CLUTTER_WORDS = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs
-    comment commentlist comments consent cookie cookies disqus footer gdpr header masthead menu
-    modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply
-    share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
+    """ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs
+    comment commentlist comments consent cookie cookies copyright disclaimer footer gdpr header
+    masthead menu modal nav navbar navigation newsletter notice pager pagination paywall popup promo
+    recommended related replies reply responses share sharing sidebar signup social sponsor
+    sponsored subscribe toolbar topbar widget""".split()
 )
 # A class name that starts with one of these words says what an element has, not what it is.
 STATE_WORDS = frozenset("category has is no tag with without".split())

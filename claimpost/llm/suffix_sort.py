@@ -4,7 +4,7 @@ Multikey quicksort is fast while suffixes differ early, and slow on long common
 stops at a shallow depth, and each group that is still tied there is ordered by a blind trie, which
 skips what all suffixes of a node share and branches on the one byte at which they part.
 
-Both recursions run breadth first: one round of array operations advances every open group.
+Both recursions run breadth first: one pass of array operations advances every open group.
 """
 
 from typing import NamedTuple

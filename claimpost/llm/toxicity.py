@@ -51,7 +51,7 @@ THRESHOLDS = (2, 4, 6, 9, 12)
 # A code is typical of a class if its odds there are this many times the usual, and not by chance.
 _MIN_ODDS_RATIO = 8
 _MAX_TYPICAL_CODES = 1_024
-_SAMPLE_CODES = 64
+_MIN_SAMPLES, _SAMPLE_CODES = 32, 64
 _FOLDS = 3
 _PASSAGE_WINDOWS = 16
 # Weights of the constant and of the logarithms of the counts in ``Dictionaries.flags``, before any
@@ -267,9 +267,9 @@ def _train_dictionaries(
 
 
 def _trained(samples: list[bytes]) -> bytes:
-    """Zstandard's trainer picks what to keep of the samples, unless all of them fit."""
+    """Samples that are too few to train on serve as the dictionary just as they are."""
     content = b"".join(samples)
-    if len(content) > DICTIONARY_BYTES:
+    if len(samples) >= _MIN_SAMPLES:
         trained = zstandard.train_dictionary(
             DICTIONARY_BYTES, samples, k=24, d=8, split_point=1.0, dict_id=1 << 16
         )

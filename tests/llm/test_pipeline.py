@@ -1,5 +1,7 @@
 """The corpus pipeline, stage by stage, on a corpus with planted cases. Its insults are made up."""
 
+from itertools import pairwise
+
 import pytest
 
 from claimpost.llm.queries import corpus_table
@@ -28,16 +30,21 @@ def data_dir(spark, tmp_path_factory):
     return str(folder)
 
 
-def test_each_stage_drops_its_own_cases_and_nothing_else(spark, data_dir):
-    dropped_by_stage = [TOXIC, [1, -5, 1_000, None, None], [202, 1_002], [203], []]
-    docs = corpus_table(spark, data_dir)
-    for (name, stage), dropped in zip(STAGES, dropped_by_stage, strict=True):
-        kept = materialize(stage(spark, docs, data_dir))
-        assert bag(docs.select("doc_id")) == bag(kept.select("doc_id")) + bag(zip(dropped)), name
-        if name != "sentencepiece":
-            assert kept.columns == docs.columns and bag(kept) <= bag(docs)
-        docs = kept
-    assert bag(run(spark, data_dir)) == bag(docs)
+def test_each_stage_drops_its_own_cases_and_nothing_else(spark, data_dir, monkeypatch):
+    results = [corpus_table(spark, data_dir)]
+
+    def recorded(rows):
+        results.append(materialize(rows))
+        return results[-1]
+
+    monkeypatch.setattr("corpus_pipeline.materialize", recorded)
+    assert all(row.round_trip for row in run(spark, data_dir).collect())
+
+    ids = [bag(docs.select("doc_id")) for docs in results]
+    dropped = [TOXIC, [1, -5, 1_000, None, None], [202, 1_002], [203], []]
+    assert [after + bag(zip(gone)) for after, gone in zip(ids[1:], dropped)] == ids[:-1]
+    for before, after in pairwise(results[:-1]):
+        assert after.columns == before.columns and bag(after) <= bag(before)
 
 
 def test_one_of_repeated_rows_stays_among_near_copies(spark, data_dir):
