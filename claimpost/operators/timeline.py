@@ -5,7 +5,7 @@ slots through one row each. So a task holds at most one slot of a key's rows, or
 of the calendar, however busy the key is.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -33,28 +33,26 @@ class Timeline:
         """Add the value of the row after, like ``lead``."""
         return self._with_neighbor(rows, name, value, F.asc)
 
-    def with_running_sum(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
-        """Add the sum of the values up to and including each row."""
-        return self._with_running(rows, name, value, F.sum, _add_ignoring_nulls)
+    def with_running_sum(
+        self, rows: DataFrame, name: str, value: Column, **next_values: Column
+    ) -> DataFrame:
+        """Add the sum of the values up to and including each row.
+
+        ``next_values`` are added as by ``with_next``, but without further shuffles.
+        """
+        return self._with_running(rows, name, value, F.sum, _add_ignoring_nulls, next_values)
 
     def with_last_known(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add the latest value that is not null, up to and including each row."""
-        return self._with_running(rows, name, value, _last_known, F.coalesce)
+        return self._with_running(rows, name, value, _last_known, F.coalesce, {})
 
     def _with_neighbor(
         self, rows: DataFrame, name: str, value: Column, direction: Callable[[str], Column]
     ) -> DataFrame:
         in_slot, across_slots = self._windows(direction)
-        local = self._slotted(rows).withColumns(
-            {
-                name: F.lead(value).over(in_slot),
-                "_edge": F.lead(F.lit(True)).over(in_slot).isNull(),
-                "_slot_value": F.first(value).over(_up_to_here(in_slot)),
-            }
-        )
-        beyond = F.lead("_slot_value").over(across_slots)
-        linked = local.withColumn(name, F.when(F.col("_edge"), beyond).otherwise(F.col(name)))
-        return linked.drop("_slot", "_edge", "_slot_value")
+        within, beyond = _neighbors({name: value}, in_slot, across_slots)
+        linked = self._slotted(rows).withColumns(within).withColumns(beyond)
+        return linked.drop("_slot", *within)
 
     def _with_running(
         self,
@@ -63,21 +61,18 @@ class Timeline:
         value: Column,
         aggregate: Callable[[Column], Column],
         combine: Callable[[Column, Column], Column],
+        next_values: Mapping[str, Column],
     ) -> DataFrame:
         in_slot, across_slots = self._windows(F.asc)
-        local = self._slotted(rows).withColumns(
-            {
-                name: aggregate(value).over(_up_to_here(in_slot)),
-                "_edge": F.lead(F.lit(True)).over(in_slot).isNull(),
-            }
-        )
+        within, beyond = _neighbors(next_values, in_slot, across_slots)
+        so_far = aggregate(value).over(_up_to_here(in_slot))
+        local = self._slotted(rows).withColumns({name: so_far, **within})
         earlier_slots = across_slots.rowsBetween(Window.unboundedPreceding, -1)
-        carried = local.withColumn(
-            "_carry", F.when(F.col("_edge"), aggregate(F.col(name)).over(earlier_slots))
-        )
+        before = F.when(F.col("_edge"), aggregate(F.col(name)).over(earlier_slots))
+        carried = local.withColumns({"_carry": before, **beyond})
         carry = F.first("_carry", ignorenulls=True).over(Window.partitionBy(*self.keys, "_slot"))
         combined = carried.withColumn(name, combine(F.col(name), carry))
-        return combined.drop("_slot", "_edge", "_carry")
+        return combined.drop("_slot", "_carry", *within)
 
     def _slotted(self, rows: DataFrame) -> DataFrame:
         slot = F.coalesce(time_slot(F.col(self.time), SLOT_WIDTH), F.lit(-1))
@@ -107,6 +102,19 @@ def as_of_join(
     return known.where("_asks").drop("_asks")
 
 
+def _neighbors(
+    values: Mapping[str, Column], in_slot: WindowSpec, across_slots: WindowSpec
+) -> tuple[dict[str, Column], dict[str, Column]]:
+    """The columns to add within slots, and those that then hold the next row's values."""
+    within, beyond = {"_edge": F.lead(F.lit(True)).over(in_slot).isNull()}, {}
+    for name, value in values.items():
+        within[f"_next_{name}"] = F.lead(value).over(in_slot)
+        within[f"_first_{name}"] = F.first(value).over(_up_to_here(in_slot))
+        of_next_slot = F.lead(f"_first_{name}").over(across_slots)
+        beyond[name] = F.when(F.col("_edge"), of_next_slot).otherwise(F.col(f"_next_{name}"))
+    return within, beyond
+
+
 def _up_to_here(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 

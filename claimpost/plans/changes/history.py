@@ -24,8 +24,8 @@ def claim_versions(claims: DataFrame, changes: DataFrame) -> DataFrame:
     states = matched(originals, changes, ["claim_id"]).unionByName(edits)
     turns = timeline.with_previous(states, "before", details)
     turns = turns.where(~F.equal_null(details, "before")).drop("before")
-    numbered = timeline.with_running_sum(turns, "version", details.isNotNull().cast("int"))
-    periods = timeline.with_next(numbered, "valid_to", F.col("valid_from"))
+    exists = details.isNotNull().cast("int")
+    periods = timeline.with_running_sum(turns, "version", exists, valid_to=F.col("valid_from"))
 
     never_changed = unmatched(originals, changes, ["claim_id"]).withColumn("version", F.lit(1))
     versions = periods.where(details.isNotNull()).unionByName(

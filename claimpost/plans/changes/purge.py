@@ -25,6 +25,8 @@ PURGE_ORDER = (
     "claim_changes",
 )
 
+_ACCOUNT_KEY = ("table_name", "claim_id")
+
 
 class DeletedClaims:
     """The claims whose last change deleted them, and the numbers and requests that are theirs.
@@ -74,17 +76,20 @@ def purge_deleted_claims(spark: SparkSession, location: str, stage_dir: str) ->
     def owned(name: str) -> DataFrame:
         return deleted.with_owner(name, read_any_table(spark, location, name))
 
-    def counted(name: str, column: str) -> DataFrame:
-        keys = F.lit(name).alias("table_name"), F.col("owner").alias("claim_id")
-        return materialize(owned(name).groupBy(*keys).agg(F.count("*").alias(column)))
+    def counted(column: str) -> DataFrame:
+        owners = (owned(name).select(F.lit(name), "owner") for name in PURGE_ORDER)
+        rows = reduce(DataFrame.union, owners).toDF(*_ACCOUNT_KEY)
+        return materialize(rows.groupBy(*_ACCOUNT_KEY).agg(F.count("*").alias(column)))
 
-    counts = [spark.range(1).select(F.explode(F.lit(list(PURGE_ORDER))).alias("table_name"))]
+    before = counted("rows_before")
+    affected = before.dropna().select("table_name").distinct().take(len(PURGE_ORDER))
     for name, target in targets.items():
-        before = counted(name, "rows_before")
-        if not before.dropna().isEmpty():
+        if (name,) in affected:
             staying = owned(name).where(F.isnull("owner")).drop("owner")
             full_refresh(staying, target, f"{stage_dir}/{name}", allow_empty=True)
-        counts += [before, counted(name, "rows_after")]
+
+    account = spark.range(1).select(F.explode(F.lit(list(PURGE_ORDER))).alias("table_name"))
+    for counts in (before, counted("rows_after")):
+        account = account.unionByName(counts, allowMissingColumns=True)
     totals = [F.zeroifnull(F.sum(name)).alias(name) for name in ("rows_before", "rows_after")]
-    account = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), counts)
-    return account.groupBy("table_name", "claim_id").agg(*totals)
+    return account.groupBy(*_ACCOUNT_KEY).agg(*totals)
