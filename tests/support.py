@@ -29,8 +29,8 @@ def write_tables(folder, **tables):
 def run_sql(data_dir, sql):
     """The column names and rows of a DuckDB query over the input tables."""
     with duckdb.connect() as database:
-        for name in INPUT_SCHEMAS:
-            database.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        for path in Path(data_dir).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         result = database.execute(sql)
         return [column[0] for column in result.description], result.fetchall()
 

@@ -29,7 +29,7 @@ from claimpost.plans.sync.snapshots import (
 )
 from claimpost.schemas import INPUT_SCHEMAS, LONG, STRING, SchemaError, schema_of
 from claimpost.sources.catalog import CatalogTable
-from claimpost.sources.dbapi import DriverDatabase
+from claimpost.sources.dbapi import DbApiDatabase
 from claimpost.sources.files import Folder
 from claimpost.sources.identifiers import checked_table_name
 from claimpost.sources.jdbc import Database, DatabaseTable
@@ -290,15 +290,15 @@ def test_jdbc_options_carry_the_with_clause_the_parameters_and_the_limits(spark)
         Database(spark, "jdbc:sqlserver://db.test").query_options(sql, {"id": "n" * 257})
 
 
-def test_a_python_driver_binds_parameters_and_is_stopped_at_the_time_limit(spark, parquet_table):
+def test_a_python_client_binds_parameters_and_is_stopped_at_the_time_limit(spark, parquet_table):
     connect = partial(sqlite3.connect, ":memory:")
     counting = "WITH RECURSIVE up(n) AS (SELECT 1 UNION ALL SELECT n + 1 FROM up{})"
     sql = counting.format(" LIMIT 9") + " SELECT :name AS who, nullif(n, 5) AS n FROM up;"
-    database = DriverDatabase(spark, connect, max_connections=3, batch_rows=2)
+    database = DbApiDatabase(spark, connect, max_connections=3, batch_rows=2)
     assert sync_query(database, sql, parquet_table, {"name": "O'; --"}, "n").loaded_rows == 9
     assert contents(parquet_table) == bag(("O'; --", None if n == 5 else n) for n in range(1, 10))
 
-    impatient = DriverDatabase(spark, connect, timeout_seconds=0.2)
+    impatient = DbApiDatabase(spark, connect, timeout_seconds=0.2)
     with pytest.raises(Exception, match="interrupted"):
         sync_query(impatient, counting.format("") + " SELECT max(n) FROM up", parquet_table)
     assert parquet_table.count() == 9
