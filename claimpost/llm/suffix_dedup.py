@@ -60,6 +60,7 @@ _NO_ID = np.iinfo(np.int64).max
 
 _TALLY = "tally int, marks array<int>, counts array<int>, handles array<long>, ordinals array<int>"
 _SHARED = "handle long, word int, bits long, anchor long, occurrences long"
+_REGIONS = "rank long, text_hash long, start int, text binary"
 _SNIPPETS = (
     "bucket long, rank long, text_hash long, starts array<int>, windows int, lead int,"
     " content binary"
@@ -116,24 +117,31 @@ def remove_repeated_passages(
     frequent = frequent.orderBy(F.desc("occurrences"), "anchor").limit(MAX_SPLIT_ANCHORS)
     split_anchors = np.sort(frequent.toArrow()["anchor"].to_numpy())
 
-    shared_runs = shared.where(F.isnull("anchor"))
+    shared_runs = _merged(shared.where(F.isnull("anchor")), ["handle"])
     marked = _with_marks(texts.drop("doc_id"), shared_runs, ["handle"], "inner")
-    repeats = materialize(
-        marked.mapInArrow(partial(_cut_snippets, plan=plan, split_anchors=split_anchors), _SNIPPETS)
+    # Snippets overlap, so they are cut only after the shuffle of the whole texts is released.
+    regions = materialize(marked.mapInArrow(partial(_cut_regions, window=min_bytes), _REGIONS))
+    cut = partial(_cut_snippets, plan=plan, split_anchors=split_anchors)
+    repeats = (
+        regions.mapInArrow(cut, _SNIPPETS)
         .repartition("bucket")
         .sortWithinPartitions("bucket")
         .mapInArrow(partial(_find_repeats, window=min_bytes), _REPEATS)
     )
+    repeats = materialize(_merged(repeats, ["rank", "text_hash"]))
     marked = _with_marks(texts.drop("handle"), repeats, ["rank", "text_hash"], "left")
     return marked.select("doc_id", "text", "marks").mapInArrow(
         partial(_cut_repeats, window=min_bytes), _RESULT
     )
 
 
+def _merged(words: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return words.groupBy(*keys, "word").agg(F.bit_or("bits").alias("bits"))
+
+
 def _with_marks(texts: DataFrame, words: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Add each text's ``marks``: a sparse bitmap, as a list of numbered 64-bit words."""
-    merged = words.groupBy(*keys, "word").agg(F.bit_or("bits").alias("bits"))
-    marks = merged.groupBy(*keys).agg(F.collect_list(F.struct("word", "bits")).alias("marks"))
+    marks = words.groupBy(*keys).agg(F.collect_list(F.struct("word", "bits")).alias("marks"))
     return lookup(texts, never_broadcast(marks), keys, how)
 
 
@@ -209,34 +217,52 @@ def _find_shared_anchors(frequent_anchor: int):
     return find
 
 
-def _cut_snippets(
-    batches: Iterator[pa.RecordBatch], plan: _Plan, split_anchors: np.ndarray
-) -> Iterator[pa.RecordBatch]:
-    """The text of each marked run; the runs of a split anchor are cut into single windows."""
-    for batch in small_batches(batches, limit=_COMBINED_BYTES):
+def _cut_regions(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """The stretches of text that hold the windows of consecutive marked runs, and no others."""
+    for batch in small_batches(batches):
         content, text_bounds = flat_bytes(batch["text"])
-        runs = anchor_runs(content, text_bounds, plan.window)
+        runs = anchor_runs(content, text_bounds, window)
         first_runs = np.searchsorted(runs.text, np.arange(len(text_bounds)))
         chosen = np.flatnonzero(_is_marked(batch["marks"], first_runs))
-        buckets = plan.anchor_ids(runs.anchor[chosen])
+        bounds = run_bounds(runs.text[chosen], chosen - np.arange(len(chosen)))
+        first, last = chosen[bounds[:-1]], chosen[bounds[1:] - 1]
+        text, starts = runs.text[first], runs.start[first]
+        lengths = runs.start[last] + runs.windows[last] + window - 1 - starts
+        yield pa.record_batch(
+            {
+                "rank": batch["rank"].take(text),
+                "text_hash": batch["text_hash"].take(text),
+                "start": (starts - text_bounds[text]).astype(np.int32),
+                "text": binary_array(content[ranges(starts, lengths)], bounds_of(lengths)),
+            }
+        )
+
+
+def _cut_snippets(
+    batches: Iterator[pa.RecordBatch], plan: _Plan, split_anchors: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """The text of each run in the regions; the runs of a split anchor go as single windows."""
+    for batch in small_batches(batches):
+        content, bounds = flat_bytes(batch["text"])
+        runs = anchor_runs(content, bounds, plan.window)
+        buckets = plan.anchor_ids(runs.anchor)
         before, after = (split_anchors.searchsorted(buckets, side) for side in ("left", "right"))
-        is_split = before < after
 
-        pieces = np.where(is_split, runs.windows[chosen], 1)
-        starts = ranges(runs.start[chosen], pieces)
-        chosen, buckets, is_split = (each.repeat(pieces) for each in (chosen, buckets, is_split))
+        pieces = np.where(before < after, runs.windows, 1)
+        run, starts = np.repeat(np.arange(len(pieces)), pieces), ranges(runs.start, pieces)
+        buckets, is_split, region = buckets[run], (before < after)[run], runs.text[run]
         singles = starts[is_split]
-        whole_windows = Words(content, singles, np.full_like(singles, plan.window), text_bounds)
+        whole_windows = Words(content, singles, np.full_like(singles, plan.window), bounds)
         buckets[is_split] = whole_windows.hashes().values.view(np.int64)
-        text = runs.text[chosen]
+        places = starts - bounds[region] + batch["start"].to_numpy()[region]
         snippets = pa.record_batch(
             {
                 "bucket": buckets,
-                "rank": batch["rank"].take(text),
-                "text_hash": batch["text_hash"].take(text),
-                "starts": (starts - text_bounds[text]).astype(np.int32),
-                "windows": np.where(is_split, 1, runs.windows[chosen]).astype(np.int32),
-                "lead": np.where(is_split, 0, runs.lead[chosen]).astype(np.int32),
+                "rank": batch["rank"].take(region),
+                "text_hash": batch["text_hash"].take(region),
+                "starts": places.astype(np.int32),
+                "windows": np.where(is_split, 1, runs.windows[run]).astype(np.int32),
+                "lead": np.where(is_split, 0, runs.lead[run]).astype(np.int32),
             }
         )
         lengths = snippets["windows"].to_numpy() + plan.window - 1
