@@ -157,4 +157,4 @@ def _pile_up_matches(members: DataFrame, is_pile_up: Column) -> DataFrame:
         .agg(F.count("member").alias("weight"), F.max("days_apart").alias("days_apart"))
     )
     ranked = with_total_below(lineup, ["other_id"], "claim_id", "weight", "matches")
-    return ranked.where(F.col("matches") > 0).drop("weight")
+    return ranked.where(F.isnotnull("days_apart") & (F.col("matches") > 0)).drop("weight")

@@ -46,7 +46,7 @@ def test_load_binds_parameters_or_lets_a_database_run_the_query(spark, out_dir,
     # An in-memory database inside the test's own JVM.
     url = "jdbc:derby:memory:cli;create=true"
     frame(spark, [("Bo",)], "NAME string").write.jdbc(url, "people")
-    sql_file.write_text("SELECT name FROM people WHERE name <> @other;")
+    sql_file.write_text("SELECT name FROM people WHERE name NOT LIKE @other;")
     options = ["--source", url, "--in-database", "--append", "--param", "other", "O'Vine"]
     assert main(["load", "names", str(sql_file), *options]) == 0
     assert bag(ParquetTable(spark, f"{out_dir}/names").read()) == bag([("Ada Quill",), ("Bo",)])
