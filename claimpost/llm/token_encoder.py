@@ -2,20 +2,24 @@
 
 import os
 import string
+import unicodedata
+from array import array
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from claimpost.llm.arrays import binary_array, bounds_of, flat_bytes
+from claimpost.llm.arrays import binary_array, bounds_of, flat_bytes, text_slices
 
-# About 80 MB in each task.
-MAX_REMEMBERED_WORDS = 600_000
+MAX_REMEMBERED_BYTES = 48 << 20
 
-_LIBRARY_BATCH = 2_000
+_LIBRARY_BYTES = 4_096
 _GAP, _ALPHANUMERIC, _TRAILING, _OTHER = range(4)
-_PROBE = "  It's an Élan,\tWe'LL see\n\n12 3.5%\r\x0b\x0c" + "".join(
+# The small letters of the Latin, Greek and Cyrillic blocks.
+_LETTERS = "".join(c for c in map(chr, range(0x500)) if unicodedata.category(c) == "Ll")
+_PROBE = f"  It's an Élan,\tWe'LL see\n\n12 3.5%\r\x0b\x0c {_LETTERS}" + "".join(
     f" Word{mark} x9{mark}{mark}y" for mark in string.punctuation
 )
 
@@ -23,10 +27,10 @@ _PROBE = "  It's an Élan,\tWe'LL see\n\n12 3.5%\r\x0b\x0c" + "".join(
 class TokenEncoder:
     """Encodes texts without special tokens, as little-endian ids of type ``dtype``.
 
-    Many tokenizers first cut a text at white space and before punctuation, and ignore case. With
-    such a tokenizer each distinct word is encoded once and remembered, which is several times
-    faster and gives the same ids. A probe text tells whether the tokenizer is of this kind; any
-    other is given whole texts.
+    Many tokenizers ignore case, cut a text at white space and before punctuation, and hand a run of
+    letters to their model in one piece. With such a tokenizer each distinct word is encoded once
+    and remembered, which is several times faster and gives the same ids. A probe text tells whether
+    the tokenizer is of this kind; any other is given whole texts.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -35,9 +39,9 @@ class TokenEncoder:
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self.size = self._tokenizer.get_vocab_size()
-        self.dtype = np.dtype("<u2" if self.size <= 1 << 16 else "<u4")
-        self._known: dict[bytes, bytes] = {}
+        self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self._known = pa.schema({"word": pa.string(), "ids": pa.binary()}).empty_table()
+        self._spelling = {ord(letter): self._as_the_model_sees(letter) for letter in _LETTERS}
 
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._added = [token.encode().lower() for token in added]
@@ -46,31 +50,39 @@ class TokenEncoder:
         self._kinds[list((string.ascii_letters + string.digits).encode())] = _ALPHANUMERIC
         self._kinds[[ord(mark) for mark in set(string.punctuation).difference(*added)]] = _TRAILING
 
-        by_words, _ = self._encode_words(pa.array([_PROBE]))
-        self.by_words = [by_words.tobytes()] == self._ask([_PROBE]) and not any(
-            set(token) & set(string.whitespace) for token in added
-        )
+        probe = pa.array([_PROBE])
+        agrees = self._encode_words(probe)[0].tolist() == next(self._from_tokenizer(probe))
+        self.by_words = agrees and set("".join(added)).isdisjoint(string.whitespace)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds between the texts."""
         if self.by_words:
             return self._encode_words(texts)
-        content, bounds = flat_bytes(pa.array(self._ask(texts.to_pylist()), pa.large_binary()))
+        content, bounds = flat_bytes(self._packed(self._from_tokenizer(texts)))
         return content.view(self.dtype), bounds // self.dtype.itemsize
 
     def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words, word_bounds = self._cut(self._folded(texts))
         words = words.dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        encoded = list(map(self._known.get, distinct))
-        unknown = [place for place, ids in enumerate(encoded) if ids is None]
-        for place, ids in zip(unknown, self._ask([distinct[place].decode() for place in unknown])):
-            encoded[place] = ids
-            if len(self._known) < MAX_REMEMBERED_WORDS and len(ids) <= 32:
-                self._known[distinct[place]] = ids
-        content, bounds = flat_bytes(pa.array(encoded, pa.large_binary()).take(words.indices))
+        ids = self._ids_of(words.dictionary.cast(pa.string()))
+        content, bounds = flat_bytes(ids.take(words.indices))
         return content.view(self.dtype), bounds[word_bounds] // self.dtype.itemsize
 
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words; the library is asked only for those that are new."""
+        known = self._known.filter(pc.is_in(self._known["word"], words))
+        new = words.filter(pc.invert(pc.is_in(words, known["word"])))
+        is_plain = pc.match_substring_regex(new, f"^[{_LETTERS}]+$")
+        plain, others = new.filter(is_plain), new.filter(pc.invert(is_plain))
+        learned = [
+            pa.table({"word": plain, "ids": self._packed(self._from_model(plain))}),
+            pa.table({"word": others, "ids": self._packed(self._from_tokenizer(others))}),
+        ]
+        if self._known.nbytes < MAX_REMEMBERED_BYTES:
+            self._known = pa.concat_tables([self._known, *learned])
+        found = pa.concat_tables([known, *learned])
+        return found["ids"].combine_chunks().take(pc.index_in(words, found["word"]))
+
     def _folded(self, texts: pa.Array) -> pa.Array:
         """The texts with A to Z in lower case, unless that could make or unmake an added token."""
         lowered = pc.ascii_lower(texts)
@@ -79,7 +91,7 @@ class TokenEncoder:
 
     def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         content, text_bounds = flat_bytes(texts)
-        kinds = self._kinds.take(content)
+        kinds = self._kinds[content]
         is_kept = kinds != _GAP
         is_start = np.zeros(len(content) + 1, bool)
         is_start[1:-1] = ~is_kept[:-1] | (kinds[:-1] == _ALPHANUMERIC) & (kinds[1:] == _TRAILING)
@@ -90,10 +102,25 @@ class TokenEncoder:
         counts = [np.count_nonzero(is_start[a:b]) for a, b in zip(text_bounds, text_bounds[1:])]
         return words, bounds_of(counts)
 
-    def _ask(self, texts: list[str]) -> list[bytes]:
-        encoded = []
-        for start in range(0, len(texts), _LIBRARY_BATCH):
-            part = texts[start : start + _LIBRARY_BATCH]
-            results = self._tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            encoded += [np.array(result.ids, self.dtype).tobytes() for result in results]
-        return encoded
+    def _as_the_model_sees(self, letter: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(letter) if normalizer else letter
+        return "".join(piece for piece, _ in splitter.pre_tokenize_str(text)) if splitter else text
+
+    def _from_model(self, words: pa.Array) -> Iterator[list[int]]:
+        tokenize = self._tokenizer.model.tokenize
+        for word in words.to_numpy(zero_copy_only=False):
+            yield [token.id for token in tokenize(word.translate(self._spelling))]
+
+    def _from_tokenizer(self, texts: pa.Array) -> Iterator[list[int]]:
+        for part in text_slices(texts, _LIBRARY_BYTES):
+            part = part.to_numpy(zero_copy_only=False).tolist()
+            for result in self._tokenizer.encode_batch_fast(part, add_special_tokens=False):
+                yield result.ids
+
+    def _packed(self, lists: Iterable[list[int]]) -> pa.Array:
+        ids, bounds = array(self.dtype.char), array("q", [0])
+        for each in lists:
+            ids.fromlist(each)
+            bounds.append(len(ids) * ids.itemsize)
+        return binary_array(np.array(ids, self.dtype).view(np.uint8), np.array(bounds))
