@@ -24,6 +24,7 @@ from claimpost.llm.arrays import run_starts, text_slices
 from claimpost.llm.labels import training_examples
 from claimpost.llm.logistic import sigmoid
 from claimpost.llm.words import Hashes, words_and_symbols
+from claimpost.sources.workspace import materialized
 
 _DITTO = np.uint64(1)
 
@@ -96,9 +97,10 @@ class QualityModel:
         z, squares = np.zeros((2, 1 << training.feature_bits))
         for _ in range(training.rounds if count else 0):
             learn = _learner(training, z.astype(np.float32), squares.astype(np.float32))
-            added = shards.mapInArrow(learn, "feature long, z double, squares double")
-            sums = added.groupBy("feature").agg(F.sum("z"), F.sum("squares")).toArrow()
-            features, more_z, more_squares = (column.to_numpy() for column in sums.columns)
+            added = shards.mapInArrow(learn, "feature long, z float, squares float")
+            sums = added.groupBy("feature").agg(F.sum("z"), F.sum("squares"))
+            with materialized(docs.sparkSession, sums.toDF(*added.columns)) as (sums, _):
+                features, more_z, more_squares = (c.to_numpy() for c in sums.toArrow().columns)
             z[features] += more_z / shard_count
             squares[features] += more_squares / shard_count
         weights = training.weights(z, squares)
@@ -148,7 +150,7 @@ def _learner(training: Training, common_z: np.ndarray, common_squares: np.ndarra
                     slowing = (np.sqrt(after) - np.sqrt(before)) / training.alpha
                     z[features] += gradient - slowing * weights
         seen = np.flatnonzero(squares != common_squares)
-        added = [seen, (z - common_z)[seen], (squares - common_squares)[seen]]
+        added = [seen, *np.float32([(z - common_z)[seen], (squares - common_squares)[seen]])]
         yield pa.record_batch(added, names=["feature", "z", "squares"])
 
     return learn
