@@ -4,7 +4,7 @@ Follow-the-regularised-leader (McMahan and others, "Ad click prediction: a view
 KDD 2013) keeps two sums for each feature and derives the weight from them. Every feature gets its
 own learning rate, and the L1 term leaves most weights at exactly zero, so the model stays sparse.
 
-The updates are sequential, so the examples are dealt into shards. In each round every shard goes on
+The updates are sequential, so the examples are dealt into shards. In each epoch every shard goes on
 from the common sums, and Spark averages what they added (McDonald, Hall and Mann, "Distributed
 training strategies for the structured perceptron", NAACL 2010). Shards and their order depend on
 the ids alone, so the model does not depend on how the input is partitioned.
@@ -31,11 +31,15 @@ _DITTO = np.uint64(1)
 
 @dataclass(frozen=True)
 class Training:
-    """How a model is trained. It learns from at most ``max_examples`` labelled documents."""
+    """How a model is trained. It learns from at most ``max_examples`` labelled documents.
+
+    In each of the ``epochs`` a shard makes several ``passes`` over its examples. ``alpha`` and
+    ``beta`` set the learning rates, and ``l1`` and ``l2`` the regularisation.
+    """
 
     max_examples: int = 20_000
     shard_examples: int = 2_000
-    rounds: int = 2
+    epochs: int = 2
     passes: int = 3
     feature_bits: int = 20
     longest_ngram: int = 2
@@ -95,7 +99,7 @@ class QualityModel:
             .sortWithinPartitions("draw")
         )
         z, squares = np.zeros((2, 1 << training.feature_bits))
-        for _ in range(training.rounds if count else 0):
+        for _ in range(training.epochs if count else 0):
             learn = _learner(training, z.astype(np.float32), squares.astype(np.float32))
             added = shards.mapInArrow(learn, "feature long, z float, squares float")
             sums = added.groupBy("feature").agg(F.sum("z"), F.sum("squares"))
@@ -135,20 +139,21 @@ def _learner(training: Training, common_z: np.ndarray, common_squares: np.ndarra
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """What the FTRL updates on one shard add to the common sums."""
         z, squares = common_z.astype(float), common_squares.astype(float)
+        examples = []
         for batch in batches:
             rows = [
-                (features[start:end], values[start:end])
+                (features[start:end].astype(np.int32), values[start:end].astype(np.float32))
                 for features, values, bounds in training.vectors(batch["text"])
                 for start, end in zip(bounds, bounds[1:])
             ]
-            for _ in range(training.passes):
-                for (features, values), label in zip(rows, batch["label"].to_pylist()):
-                    before = squares[features]
-                    weights = training.weights(z[features], before)
-                    gradient = (sigmoid(weights @ values) - label) * values
-                    squares[features] = after = before + gradient**2
-                    slowing = (np.sqrt(after) - np.sqrt(before)) / training.alpha
-                    z[features] += gradient - slowing * weights
+            examples += zip(rows, batch["label"].to_pylist())
+        for (features, values), label in examples * training.passes:
+            before = squares[features]
+            weights = training.weights(z[features], before)
+            gradient = (sigmoid(weights @ values) - label) * values
+            squares[features] = after = before + gradient**2
+            slowing = (np.sqrt(after) - np.sqrt(before)) / training.alpha
+            z[features] += gradient - slowing * weights
         seen = np.flatnonzero(squares != common_squares)
         added = [seen, *np.float32([(z - common_z)[seen], (squares - common_squares)[seen]])]
         yield pa.record_batch(added, names=["feature", "z", "squares"])
