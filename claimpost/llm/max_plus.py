@@ -18,7 +18,8 @@ from claimpost.llm.arrays import (
 )
 from claimpost.llm.piece_model import PieceModel
 
-_LATTICE_SIZE = 1 << 17
+# The characters that are solved side by side. Long stretches take many steps, so more go at once.
+_WORD_LATTICE, _CHUNK_LATTICE = 1 << 17, 1 << 20
 
 
 class Chunk(NamedTuple):
@@ -121,7 +122,7 @@ def best_paths(model: PieceModel, texts: pa.Array) -> pa.Array:
     stretches = binary_array(content, cuts).dictionary_encode()
     solved = [
         Lattices(model, part.to_numpy(zero_copy_only=False), model.fallback).backtrace()
-        for part in text_slices(stretches.dictionary.cast(pa.string()), _LATTICE_SIZE)
+        for part in text_slices(stretches.dictionary.cast(pa.string()), _WORD_LATTICE)
     ]
     ids = pa.chunked_array(solved, pa.list_(pa.int32())).combine_chunks().take(stretches.indices)
     return list_array(ids.values, ids.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)])
@@ -139,7 +140,7 @@ def transfers(model: PieceModel, chunks: Sequence[Chunk]) -> Iterator[Transfer]:
     entries = [_states(model, chunk.text, chunk.start) for chunk in chunks]
     texts = [_without_middle(model, chunk) for chunk in chunks]
     sizes = [len(text) * len(states) for text, states in zip(texts, entries)]
-    for part in portions(bounds_of(sizes), _LATTICE_SIZE):
+    for part in portions(bounds_of(sizes), _CHUNK_LATTICE):
         rows = [(text, state) for text, ins in zip(texts[part], entries[part]) for state in ins]
         lattices = Lattices(
             model, [text[state.end :] for text, state in rows], [state.piece for _, state in rows]

@@ -34,7 +34,7 @@ CHUNK_CHARS = 16_384
 # How many matrices one node of the tree combines.
 FAN_IN = 64
 
-_ENCODED_BYTES = 4 << 20
+_ENCODED_BYTES = 5 << 20
 _TRANSFER_BYTES = 1 << 19
 _ENCODED = "doc_id long, token_ids array<int>, n_chunks int, round_trip boolean"
 _CHUNKS = "serial long, doc_id long, text_hash long, place int, text string, start int, end int"
@@ -193,8 +193,9 @@ def _cut(
 def _transfer(batches: Iterator[pa.RecordBatch], model: PieceModel) -> Iterator[pa.RecordBatch]:
     numbers = pa.list_(pa.int32())
     for batch in small_batches(batches, limit=_TRANSFER_BYTES):
-        rows = batch.select(["text", "start", "end"]).to_pylist()
-        found = list(transfers(model, [Chunk(**row) for row in rows]))
+        chunks = [Chunk(**row) for row in batch.select(Chunk._fields).to_pylist()]
+        distinct = list(set(chunks))
+        found = list(map(dict(zip(distinct, transfers(model, distinct))).get, chunks))
         yield pa.record_batch(
             {
                 "serial": batch["serial"],
