@@ -89,6 +89,8 @@ def small_batches(
     for batch in batches:
         for part in portions(flat_bytes(batch[column])[1], limit):
             yield batch[part]
+    # A worker is kept for later tasks, and would hold on to all that this one ever used.
+    pa.default_memory_pool().release_unused()
 
 
 def whole_groups(

@@ -26,8 +26,14 @@ QUALITY_THRESHOLD = 0.3
 WORD_TOKENIZER, END_ID = "word_bpe_49k.json", 2
 PIECE_MODEL = "piece_bpe_32k.model"
 
+# By default a batch of texts takes up to 64 MB, several times over and outside the executor's heap.
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
+    """A table of the corpus. Also makes the session's Arrow batches small, unless it set them."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
     return read_any_table(spark, str(data_dir), name)
 
 
