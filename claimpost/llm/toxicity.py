@@ -37,6 +37,7 @@ from claimpost.llm.corpus import whole_text
 from claimpost.llm.labels import training_examples
 from claimpost.llm.logistic import fit_logistic, log_loss, sigmoid
 from claimpost.llm.words import Hashes, plain_words
+from claimpost.operators.joins import lookup, unmatched
 from claimpost.sources.workspace import materialize, materialize_counted
 
 MAX_EXAMPLES = 20_000
@@ -180,10 +181,10 @@ def _without_near_copies(examples: DataFrame) -> DataFrame:
             found.append(least.T.ravel())
         return list_array(np.concatenate(found).view(np.int64), 3 * np.arange(len(texts) + 1))
 
-    hashed = examples.select("draw", F.explode(min_hashes("text")).alias("min_hash"))
-    first = F.min("draw").over(Window.partitionBy("min_hash"))
-    copies = hashed.withColumn("first", first).where(F.col("draw") > F.col("first"))
-    return examples.join(copies, "draw", "left_anti")
+    hashed = materialize(examples.select("draw", F.explode(min_hashes("text")).alias("min_hash")))
+    firsts = hashed.groupBy("min_hash").agg(F.min("draw").alias("first"))
+    copies = lookup(hashed, firsts, ["min_hash"]).where(F.col("draw") > F.col("first"))
+    return unmatched(examples, copies, ["draw"])
 
 
 def _typical_codes(examples: DataFrame, example_count: int) -> dict[tuple[int, int], np.ndarray]:
