@@ -43,7 +43,7 @@ from claimpost.llm.suffix_sort import sort_suffixes
 from claimpost.llm.words import Words
 from claimpost.operators.joins import lookup, never_broadcast
 from claimpost.session import shuffle_partitions
-from claimpost.sources.workspace import materialize
+from claimpost.sources.workspace import materialize, materialized
 
 MIN_BYTES = 50
 
@@ -55,6 +55,7 @@ MAX_SPLIT_ANCHORS = 1_000_000
 
 _TEXT_BYTES_PER_TALLY = 8 << 20
 _COMBINED_BYTES = 2 << 20
+_REGION_RUNS = 4_096
 _SORTED_SNIPPETS = 10_000
 _NO_ID = np.iinfo(np.int64).max
 
@@ -107,23 +108,13 @@ def remove_repeated_passages(
         }
     )
 
-    shared = materialize(
-        texts.select("handle", "text")
-        .mapInArrow(partial(_list_anchors, plan=plan), _TALLY)
-        .groupBy("tally")
-        .applyInArrow(_find_shared_anchors(frequent_anchor), _SHARED)
-    )
-    frequent = shared.where(F.isnotnull("anchor")).select("anchor", "occurrences")
-    frequent = frequent.orderBy(F.desc("occurrences"), "anchor").limit(MAX_SPLIT_ANCHORS)
-    split_anchors = np.sort(frequent.toArrow()["anchor"].to_numpy())
-
-    shared_runs = _merged(shared.where(F.isnull("anchor")), ["handle"])
-    marked = _with_marks(texts.drop("doc_id"), shared_runs, ["handle"], "inner")
-    # Snippets overlap, so they are cut only after the shuffle of the whole texts is released.
-    regions = materialize(marked.mapInArrow(partial(_cut_regions, window=min_bytes), _REGIONS))
-    cut = partial(_cut_snippets, plan=plan, split_anchors=split_anchors)
+    regions, split_anchors = _shared_regions(texts, plan, frequent_anchor)
+    # Ranges bring equal regions together to be combined, yet divide those that are very many.
+    likeness = [F.xxhash64("text"), "rank"]
     repeats = (
-        regions.mapInArrow(cut, _SNIPPETS)
+        regions.repartitionByRange(*likeness)
+        .sortWithinPartitions(*likeness)
+        .mapInArrow(partial(_cut_snippets, plan=plan, split_anchors=split_anchors), _SNIPPETS)
         .repartition("bucket")
         .sortWithinPartitions("bucket")
         .mapInArrow(partial(_find_repeats, window=min_bytes), _REPEATS)
@@ -135,6 +126,29 @@ def remove_repeated_passages(
     )
 
 
+def _shared_regions(
+    texts: DataFrame, plan: _Plan, frequent_anchor: int
+) -> tuple[DataFrame, np.ndarray]:
+    """The stretches of text whose anchors occur more than once, and the anchors to split.
+
+    The stretches are stored, so that the shuffle of the whole texts is released before the
+    snippets, which overlap, are cut from them.
+    """
+    shared = (
+        texts.select("handle", "text")
+        .mapInArrow(partial(_list_anchors, plan=plan), _TALLY)
+        .groupBy("tally")
+        .applyInArrow(_find_shared_anchors(frequent_anchor), _SHARED)
+    )
+    with materialized(texts.sparkSession, shared) as (shared, _):
+        frequent = shared.where(F.isnotnull("anchor")).select("anchor", "occurrences")
+        frequent = frequent.orderBy(F.desc("occurrences"), "anchor").limit(MAX_SPLIT_ANCHORS)
+        runs = _merged(shared.where(F.isnull("anchor")), ["handle"])
+        marked = _with_marks(texts.drop("doc_id"), runs, ["handle"], "inner")
+        regions = marked.mapInArrow(partial(_cut_regions, window=plan.window), _REGIONS)
+        return materialize(regions), np.sort(frequent.toArrow()["anchor"].to_numpy())
+
+
 def _merged(words: DataFrame, keys: Sequence[str]) -> DataFrame:
     return words.groupBy(*keys, "word").agg(F.bit_or("bits").alias("bits"))
 
@@ -224,7 +238,8 @@ def _cut_regions(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.
         runs = anchor_runs(content, text_bounds, window)
         first_runs = np.searchsorted(runs.text, np.arange(len(text_bounds)))
         chosen = np.flatnonzero(_is_marked(batch["marks"], first_runs))
-        bounds = run_bounds(runs.text[chosen], chosen - np.arange(len(chosen)))
+        skipped = chosen - np.arange(len(chosen))
+        bounds = run_bounds(runs.text[chosen], skipped, runs.ordinal[chosen] // _REGION_RUNS)
         first, last = chosen[bounds[:-1]], chosen[bounds[1:] - 1]
         text, starts = runs.text[first], runs.start[first]
         lengths = runs.start[last] + runs.windows[last] + window - 1 - starts
