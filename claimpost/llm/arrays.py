@@ -1,5 +1,7 @@
 """NumPy views of Arrow batches, for code that runs inside tasks."""
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -89,8 +91,7 @@ def small_batches(
     for batch in batches:
         for part in portions(flat_bytes(batch[column])[1], limit):
             yield batch[part]
-    # A worker is kept for later tasks, and would hold on to all that this one ever used.
-    pa.default_memory_pool().release_unused()
+        _release_memory()
 
 
 def whole_groups(
@@ -108,3 +109,10 @@ def whole_groups(
         held_rows += len(batch)
     if held_rows:
         yield pa.concat_batches(held)
+
+
+def _release_memory() -> None:
+    """A worker is kept for later tasks, and its allocators would keep all that it ever used."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)

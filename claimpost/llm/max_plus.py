@@ -19,7 +19,7 @@ from claimpost.llm.arrays import (
 from claimpost.llm.piece_model import PieceModel
 
 # The characters that are solved side by side. Long stretches take many steps, so more go at once.
-_WORD_LATTICE, _CHUNK_LATTICE = 1 << 17, 1 << 20
+_WORD_LATTICE, _CHUNK_LATTICE = 1 << 17, 1 << 19
 
 
 class Chunk(NamedTuple):

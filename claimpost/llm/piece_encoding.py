@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimpost.llm.arrays import bounds_of, small_batches
+from claimpost.llm.arrays import bounds_of, portions, small_batches
 from claimpost.llm.corpus import text_hash, texts_of
 from claimpost.llm.max_plus import Chunk, best_paths, chunks_of, product, states_between, transfers
 from claimpost.llm.piece_model import PieceModel
@@ -36,6 +36,7 @@ FAN_IN = 64
 
 _ENCODED_BYTES = 5 << 20
 _TRANSFER_BYTES = 1 << 19
+_DECODED_IDS = 1 << 17
 _ENCODED = "doc_id long, token_ids array<int>, n_chunks int, round_trip boolean"
 _CHUNKS = "serial long, doc_id long, text_hash long, place int, text string, start int, end int"
 _MATRICES = (
@@ -156,7 +157,11 @@ def _passages(children: str, entry: str, exit: str) -> Column:
 
 def _decoded(model: PieceModel, lists: pa.Array) -> pa.Array:
     bounds = bounds_of(lists.value_lengths().fill_null(0).to_numpy())
-    return model.decode(lists.flatten().fill_null(-1).to_numpy(), bounds)
+    ids, texts = lists.flatten().fill_null(-1).to_numpy(), []
+    for part in portions(bounds, _DECODED_IDS):
+        own = bounds[part.start : part.stop + 1]
+        texts.append(model.decode(ids[own[0] : own[-1]], own - own[0]))
+    return pa.concat_arrays(texts)
 
 
 def _encode(batches: Iterator[pa.RecordBatch], model: PieceModel) -> Iterator[pa.RecordBatch]:

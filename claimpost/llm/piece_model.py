@@ -78,7 +78,7 @@ class PieceModel:
     def forced_cuts(self, content: np.ndarray) -> np.ndarray:
         """For each place in UTF-8 ``content``, the end included, whether no piece can span it."""
         is_cut = np.ones(len(content) + 1, bool)
-        is_cut[1:-1] = ~self._joinable.take(content[:-1].astype(np.uint16) << 8 | content[1:])
+        is_cut[1:-1] = ~self._joinable[content[:-1].astype(np.uint16) << 8 | content[1:]]
         return is_cut
 
     def pieces_ending(self, chars: np.ndarray) -> np.ndarray:
