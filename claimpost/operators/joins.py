@@ -11,6 +11,7 @@ A broadcast is forced only for rows that were counted; Spark still picks one by
 measures a side as small.
 """
 
+import math
 import operator
 from collections.abc import Sequence
 from functools import reduce
@@ -59,9 +60,16 @@ def lookup(
     return joined.drop(_LEFT_PRINT, _RIGHT_PRINT, *partners.values())
 
 
-def matched(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in ``others``. A key may be hot on both sides."""
-    return lookup(rows, others.select(*keys).distinct(), keys, "left_semi")
+def matched(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], other_count: float = math.inf
+) -> DataFrame:
+    """The rows whose key occurs in ``others``. A key may be hot on both sides.
+
+    If ``others`` were counted and are few, their keys are broadcast and nothing is shuffled.
+    """
+    wanted = others.select(*keys)
+    wanted = F.broadcast(wanted) if other_count <= MAX_BROADCAST_ROWS else wanted.distinct()
+    return lookup(rows, wanted, keys, "left_semi")
 
 
 def unmatched(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -77,9 +85,11 @@ def with_children(parents: DataFrame, children: DataFrame, keys: Sequence[str])
     with the slot's parents that have no children.
     """
     slot = F.pmod(F.xxhash64(*keys), F.lit(_SLOTS))
-    counts = dict(children.dropna(subset=keys).groupBy(slot).count().take(_SLOTS))
-    limit = max(_HOT_SLOT_FACTOR * sum(counts.values()) / _SLOTS, _HOT_SLOT_ROWS)
-    if not (hot_slots := [number for number, count in counts.items() if count > limit]):
+    sizes = children.dropna(subset=keys).groupBy(slot.alias("slot")).count()
+    large = F.collect_list(F.when(F.col("count") > _HOT_SLOT_ROWS, F.struct("slot", "count")))
+    total, large = sizes.agg(F.sum("count"), large).first()
+    hot_slots = [number for number, count in large if count > _HOT_SLOT_FACTOR * total / _SLOTS]
+    if not hot_slots:
         return lookup(parents, children, keys)
     is_hot = slot.isin(hot_slots)
     hot_parents, hot_children = parents.where(is_hot), children.where(is_hot)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from claimpost.functions.keys import normalized
 from claimpost.functions.text import vehicle_label
-from claimpost.operators.joins import broadcast_if_few, lookup, with_children
+from claimpost.operators.joins import lookup, matched, with_children
 from claimpost.plans.coverage.pivot import pivot_coverages
 from claimpost.sources.tables import Location, read_tables
 
@@ -32,15 +32,14 @@ class Book:
         Other claims' vehicles and other policies' coverage rows are dropped before any further
         work. If the claims are few, that happens as the tables are read, without a shuffle.
         """
-        ids = broadcast_if_few(wanted.select("claim_id").distinct(), row_count)
-        claims = lookup(self.claims, ids, ["claim_id"], "left_semi")
+        claims = matched(self.claims, wanted, ["claim_id"], row_count)
         policy = F.xxhash64(normalized("policy_number")).alias("policy")
-        policies = broadcast_if_few(claims.select(policy).distinct(), row_count)
-        coverages = lookup(self.coverages.select("*", policy), policies, ["policy"], "left_semi")
+        coverages = self.coverages.select("*", policy)
+        coverages = matched(coverages, claims.select(policy), ["policy"], row_count)
         return replace(
             self,
             claims=claims,
-            vehicles=lookup(self.vehicles, ids, ["claim_id"], "left_semi"),
+            vehicles=matched(self.vehicles, wanted, ["claim_id"], row_count),
             coverages=coverages.drop("policy"),
         )
 

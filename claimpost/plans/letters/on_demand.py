@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimpost.operators.joins import broadcast_if_few, lookup
+from claimpost.operators.joins import matched
 from claimpost.plans.letters.book import Book
 from claimpost.plans.letters.export import file_name
 from claimpost.plans.letters.rendering import Template, claim_files, read_templates, with_letters
@@ -36,8 +36,8 @@ def answer_numbers(
     asked = book.claims.sparkSession.createDataFrame(entries).withColumns(
         dict.fromkeys(["asked_type", "letter_type"], F.lit(letter_type).cast("string"))
     )
-    numbers = broadcast_if_few(asked.select(number_key()).distinct(), len(entries))
-    named = lookup(book.claims.select("*", number_key()), numbers, ["number_key"], "left_semi")
+    numbered = book.claims.select("*", number_key())
+    named = matched(numbered, asked.select(number_key()), ["number_key"], len(entries))
     routed = materialize(route(asked, claim_index(named)))
     files = claim_files(book.only(routed.dropna(subset="letter_type"), len(entries)), templates)
     answers = routed.select(
