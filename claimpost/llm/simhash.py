@@ -10,8 +10,9 @@ Each grid is fine along half of the axes and ignores the others. Two points at a
 d differ on at most d axes, and the grids are chosen so that one of them ignores any d axes (Pagh,
 "Locality-sensitive hashing without false negatives", SODA 2016). No link is missed.
 
-Copies enter the join as one point, a crowded cell is split over many tasks, and a task passes on
-a spanning forest of the links that it finds rather than the pairs.
+Copies enter the join as one point, and a crowded cell is split over many tasks. In a full cell a
+point is no longer searched for once it has been reached, so the pairs within a large group of near
+copies are never listed, and a task passes on only a spanning forest.
 """
 
 import re
@@ -25,7 +26,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimpost.llm.arrays import SLICE_BYTES, whole_groups
+from claimpost.llm.arrays import SLICE_BYTES, run_bounds, whole_groups
 from claimpost.llm.corpus import doc_id, surviving, text_hash, texts_of
 from claimpost.operators.components import connected_components, least_connected
 from claimpost.operators.joins import broadcast_if_few, lookup
@@ -42,6 +43,10 @@ _SEGMENTS = 32
 _LOW_BITS = 0x5555_5555_5555_5555
 _JOIN_ROWS = 100_000
 _PENDING_LINKS = 500_000
+# Cells of up to this many points are swept side by side; a fuller one is flooded by itself.
+_SWEPT_POINTS = 128
+# This many distances at a time fit the processor's cache.
+_FLOOD_DISTANCES = 1 << 16
 _WHITE_SPACE = re.compile(rb"\s")
 
 
@@ -174,7 +179,7 @@ def _join_cells(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterato
     for batch in whole_groups(batches, "cell", _JOIN_ROWS):
         links, pending = [np.empty((2, 0), np.uint64)], 0
         prints = batch["fingerprint"].to_numpy().view(np.uint64)
-        for pairs in _pairs_in_range(batch["cell"].to_numpy(), prints, max_distance):
+        for pairs in _links_in_cells(batch["cell"].to_numpy(), prints, max_distance):
             links.append(pairs)
             pending += pairs.shape[1]
             if pending > _PENDING_LINKS:
@@ -183,13 +188,45 @@ def _join_cells(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterato
         yield pa.record_batch(list(forest[:, forest[0] != forest[1]]), names=["left", "right"])
 
 
+def _links_in_cells(cells: np.ndarray, prints: np.ndarray, distance: int) -> Iterator[np.ndarray]:
+    bounds = run_bounds(cells)
+    is_full = np.diff(bounds) > _SWEPT_POINTS
+    for start, end in zip(bounds[:-1][is_full], bounds[1:][is_full]):
+        yield _flooded(prints[start:end], distance)
+    swept = np.repeat(~is_full, np.diff(bounds))
+    yield from _pairs_in_range(cells[swept], prints[swept], distance)
+
+
+def _flooded(prints: np.ndarray, distance: int) -> np.ndarray:
+    """A cell's points, each over the point from which a breadth-first search reached it.
+
+    The points are reordered as the search goes: those before ``searched`` have had their range
+    searched, those before ``reached`` wait for that, and only the others are still looked for.
+    """
+    prints, positions, origins = prints.copy(), _positions(prints), prints.copy()
+    searched = reached = 0
+    while reached < len(prints):
+        if searched == reached:
+            origin = origins[reached] = prints[reached]
+            reached += 1
+        width = max(_FLOOD_DISTANCES // (len(prints) - reached + 1), 1)
+        front = slice(searched, searched := min(searched + width, reached))
+        in_range = np.bitwise_count(positions[front, None] ^ positions[reached:]) <= distance
+        if (near := reached + np.flatnonzero(in_range.any(axis=0))).size:
+            near = near[np.bitwise_count(prints[front, None] ^ prints[near]).min(0) <= distance]
+            places = np.arange(reached, reached := reached + len(near))
+            incoming, outgoing = near[near >= reached], places[~np.isin(places, near)]
+            for column in (prints, positions):
+                column[incoming], column[outgoing] = column[outgoing], column[incoming]
+            origins[places] = origin
+    return np.stack([prints, origins])[:, prints != origins]
+
+
 def _pairs_in_range(cells: np.ndarray, prints: np.ndarray, distance: int) -> Iterator[np.ndarray]:
     """Sweep each cell along the sum of all axes, on which points in range lie close together."""
     order = np.lexsort((np.bitwise_count(prints), cells))
     cells, prints = cells[order], prints[order]
-    sums = np.bitwise_count(prints)
-    low, high = prints & _LOW_BITS, prints >> 1 & _LOW_BITS
-    positions = low | high | (low & high) << 1
+    sums, positions = np.bitwise_count(prints), _positions(prints)
     left = np.arange(len(prints))
     for step in count(1):
         left = left[left + step < len(prints)]
@@ -202,6 +239,12 @@ def _pairs_in_range(cells: np.ndarray, prints: np.ndarray, distance: int) -> Ite
         yield pairs[:, np.bitwise_count(pairs[0] ^ pairs[1]) <= distance]
 
 
+def _positions(prints: np.ndarray) -> np.ndarray:
+    """``segment_counts`` within a task."""
+    low, high = prints & _LOW_BITS, prints >> 1 & _LOW_BITS
+    return low | high | (low & high) << 1
+
+
 def _fingerprint(content: bytes, shingle_words: int) -> np.uint64:
     votes, shingles = np.zeros(64, np.int64), 0
     for hashes in _shingle_hashes(content, shingle_words):

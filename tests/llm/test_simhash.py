@@ -54,6 +54,21 @@ def test_links_connect_what_comparing_all_pairs_connects(spark, distance, cell_p
     assert least_connected(prints, links) == plain_groups(prints, distance)
 
 
+@pytest.mark.parametrize("cell_points", [4_096, 300])
+def test_full_cells_keep_their_groups_and_outliers_apart(spark, cell_points):
+    dice = random.Random(3)
+    # Equal segment counts put the centers in the same cell of every grid.
+    centers = [int("".join(dice.choices(["01", "10"], k=31)), 2) for _ in range(400)]
+    prints = set(centers)
+    for center in dice.choices(centers[:3], k=1_500):
+        prints.add(center ^ sum(1 << bit for bit in dice.sample(range(30), dice.randrange(9))))
+
+    points = frame(spark, [(bits,) for bits in prints], "fingerprint long")
+    groups = plain_groups(prints)
+    assert least_connected(prints, near_links(points, 4, cell_points).collect()) == groups
+    assert len(centers) < len(set(groups.values())) < len(prints) - 600
+
+
 def test_groups_of_near_copies_and_odd_rows(spark):
     prose = Prose(2)
     base = prose.words(2_000)
