@@ -94,6 +94,9 @@ def remove_repeated_passages(
     Passages are looked for in the input, not in what is left of it, and never reach across two
     documents. A null text is empty. Rows with the same ``doc_id`` remove nothing from each other,
     and neither do repeats within a text. A null ``doc_id`` counts as the largest bigint.
+
+    ``docs`` should be a stored table: it is read several times, and a task that is repeated must
+    get its rows in the same order.
     """
     if not MIN_WINDOW <= min_bytes <= MAX_WINDOW:
         raise ValueError(f"min_bytes must be from {MIN_WINDOW} to {MAX_WINDOW}")
@@ -110,10 +113,11 @@ def remove_repeated_passages(
 
     regions, split_anchors = _shared_regions(texts, plan, frequent_anchor)
     # Ranges bring equal regions together to be combined, yet divide those that are very many.
+    # Where a snippet is sent depends on its batch, so a repeated task must meet the same order.
     likeness = [F.xxhash64("text"), "rank"]
     repeats = (
         regions.repartitionByRange(*likeness)
-        .sortWithinPartitions(*likeness)
+        .sortWithinPartitions(*likeness, "text_hash", "start")
         .mapInArrow(partial(_cut_snippets, plan=plan, split_anchors=split_anchors), _SNIPPETS)
         .repartition("bucket")
         .sortWithinPartitions("bucket")
