@@ -28,6 +28,10 @@ from claimpost.streaming.runner import start_batches
 
 Digest = Callable[[Column], Column]
 
+# If a batch's hits point into more files than this, all files are read instead of being named.
+MAX_NAMED_FILES = 10_000
+
+_ALL_FILES = 2**31 - 1
 _LOCATOR = schema_of(file=STRING, row=LONG)
 _LEDGER = schema_of(
     doc_id=LONG, digest=STRING, locator=_LOCATOR, first_id=LONG, colliding_text=STRING
@@ -75,7 +79,8 @@ class DuplicateLedger:
         )
         return start_batches(both, self._enter, [self._table], interval)
 
-    def catch_up(self, files_per_batch: int = MAX_FILES_PER_BATCH) -> None:
+    def catch_up(self, files_per_batch: int = _ALL_FILES) -> None:
+        """Enter the new files and end. In several batches, each would reread the earlier files."""
         self.start(files_per_batch=files_per_batch).awaitTermination()
 
     def entries(self) -> DataFrame:
@@ -127,14 +132,12 @@ class DuplicateLedger:
                     self._table.append(entries.select(*_LEDGER.names), label)
 
     def _fetched(self, wanted: DataFrame, wanted_count: int) -> DataFrame:
-        """The ``text`` at each wanted ``locator``. Files that none points into are not opened."""
-        files = [row.file for row in wanted.select("locator.file").distinct().collect()]
-        stored = (
-            self._spark.read.schema(self._schema)
-            .parquet(self._source)
-            .where(F.col("_metadata.file_path").isin(files))
-            .select(_locator(), whole_text().alias("text"))
-        )
+        """The ``text`` at each wanted ``locator``. If few files hold them, no other is opened."""
+        stored = self._spark.read.schema(self._schema).parquet(self._source)
+        files = wanted.select("locator.file").distinct().take(MAX_NAMED_FILES + 1)
+        if len(files) <= MAX_NAMED_FILES:
+            stored = stored.where(F.col("_metadata.file_path").isin([row.file for row in files]))
+        stored = stored.select(_locator(), whole_text().alias("text"))
         # Hashes keep the list narrow. A row that they let through by chance is never asked for.
         hashes = broadcast_if_few(wanted.select(F.xxhash64("locator").alias("hash")), wanted_count)
         return stored.join(hashes, F.xxhash64("locator") == F.col("hash"), "left_semi")

@@ -38,6 +38,13 @@ def test_only_the_very_same_bytes_are_copies(spark, digest):
     assert bag(found.drop("digest")) == bag(grouped(rows))
 
 
+def test_hits_in_more_files_than_can_be_named_are_still_compared(spark, monkeypatch):
+    monkeypatch.setattr("claimpost.llm.exact_dedup.MAX_NAMED_FILES", 1)
+    rows = [(n, f"text {n % 7}") for n in range(40)]
+    found = exact_duplicates(documents(spark, rows, partitions=5), weak_digest)
+    assert bag(found.drop("digest")) == bag(grouped(rows))
+
+
 def test_the_state_outlives_stops_and_never_expires(spark, tmp_path, out_dir, monkeypatch):
     deliveries = [[(5, "old"), (6, "own")], [(9, "old"), (1, "new")], [(2, "old"), (3, "new")]]
     inbox = tmp_path / "with space"
