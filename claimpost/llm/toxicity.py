@@ -2,8 +2,8 @@
 
 One zstandard dictionary is trained on toxic text and one on ordinary text. Every window of a
 document is compressed with both, and is flagged if the toxic dictionary saves more bytes than a
-threshold. That threshold, and how the flagged windows add up to a probability, are calibrated on
-examples that the dictionaries in question have not seen.
+threshold. That threshold, and how the flagged windows' savings add up to a probability, are
+calibrated on examples that the dictionaries in question have not seen.
 
 A toxic text is mostly ordinary words, and on raw bytes their chance matches drown the few that
 matter. Two things prevent that. Text is compressed in a form in which each word is a code for its
@@ -29,6 +29,7 @@ from claimpost.llm.arrays import (
     list_array,
     mixed,
     ranges,
+    run_bounds,
     run_starts,
     small_batches,
     text_slices,
@@ -51,7 +52,11 @@ THRESHOLDS = (2, 4, 6, 9, 12)
 
 # A code is typical of a class if its odds there are this many times the usual, and not by chance.
 _MIN_ODDS_RATIO = 8
+# An example speaks for a stem once for each of its words that has it, but not so often that one
+# example could make it typical.
+_WORDS_PER_STEM = 4
 _MAX_TYPICAL_CODES = 1_024
+_CODE_BYTES = 8
 _MIN_SAMPLES, _SAMPLE_CODES = 32, 64
 _FOLDS = 3
 _PASSAGE_WINDOWS = 16
@@ -75,7 +80,7 @@ class Dictionaries:
         starts = np.repeat(codes.bounds[:-1], counts) + size * ranges(np.zeros_like(counts), counts)
         ends = np.minimum(starts + size, np.repeat(codes.bounds[1:], counts))
         content = codes.values.astype("<u8").tobytes()
-        spans = zip((8 * starts).tolist(), (8 * ends).tolist())
+        spans = zip((_CODE_BYTES * starts).tolist(), (_CODE_BYTES * ends).tolist())
         windows = [_PREAMBLE + content[start:end] for start, end in spans]
         ordinary, toxic = (
             np.fromiter(map(len, map(_compressor(dictionary).compress, windows)), np.int64)
@@ -84,13 +89,13 @@ class Dictionaries:
         return ordinary - toxic, bounds_of(counts)
 
     def flags(self, texts: pa.Array, thresholds: Sequence[int]) -> np.ndarray:
-        """For each threshold and text: its windows, those flagged, and the most in one passage."""
+        """By threshold and text: its windows, what flagged ones save, and the most in a passage."""
         savings, bounds = self.savings(texts)
         owners = np.repeat(np.arange(len(texts)), np.diff(bounds))
         passage_ends = np.minimum(np.arange(len(savings)) + _PASSAGE_WINDOWS, bounds[owners + 1])
         found = np.zeros((len(thresholds), len(texts), 3), np.int64)
         for counts, threshold in zip(found, thresholds):
-            so_far = bounds_of(savings >= threshold)
+            so_far = bounds_of(np.where(savings >= threshold, savings, 0))
             counts[:, 0], counts[:, 1] = np.diff(bounds), np.diff(so_far[bounds])
             np.maximum.at(counts[:, 2], owners, so_far[passage_ends] - so_far[:-1])
         return found
@@ -118,8 +123,8 @@ class ToxicityModel:
         """
         examples, _ = training_examples(docs, labels, label, max_examples)
         examples = _without_near_copies(examples).withColumn("fold", F.pmod("draw", F.lit(_FOLDS)))
-        examples, count = materialize_counted(examples.repartition("draw"))
-        *by_fold, final = _train_dictionaries(examples, _typical_codes(examples, count))
+        examples = materialize(examples.repartition("draw"))
+        *by_fold, final = _train_dictionaries(examples, _typical_codes(examples))
         return cls(final, *_calibrate(examples, by_fold))
 
     def score(self, text: Column) -> Column:
@@ -145,13 +150,17 @@ def _coded(texts: pa.Array) -> Hashes:
     return Hashes(codes.ravel(), 2 * words.bounds)
 
 
-def _distinct_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The number of a text and a code, for each code of each text once."""
+def _vocabulary_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The number of a text and a code, for the distinct words of each text and for their stems."""
     codes = _coded(texts)
-    owners = codes.owners()
-    values = codes.values.view(np.int64)[np.lexsort((codes.values, owners))]
-    is_first = run_starts(owners, values)
-    return owners[is_first], values[is_first]
+    owners, words = codes.owners()[::2], codes.values.view(np.int64).reshape(-1, 2)
+    words = words[np.lexsort((words[:, 1], words[:, 0], owners))]
+    is_first = run_starts(owners, words[:, 1])
+    owners, words = owners[is_first], words[is_first]
+    families = np.diff(run_bounds(owners, words[:, 0]))
+    counts = np.ones(words.shape, bool)
+    counts[:, 0] = ranges(np.zeros_like(families), families) < _WORDS_PER_STEM
+    return np.repeat(owners, 2)[counts.ravel()], words[counts]
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
@@ -187,12 +196,12 @@ def _without_near_copies(examples: DataFrame) -> DataFrame:
     return unmatched(examples, copies, ["draw"])
 
 
-def _typical_codes(examples: DataFrame, example_count: int) -> dict[tuple[int, int], np.ndarray]:
+def _typical_codes(examples: DataFrame) -> dict[tuple[int, int], np.ndarray]:
     """By the fold left out and the label, the codes typical of it. Fold ``_FOLDS`` is empty."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            owners, codes = _distinct_codes(batch["text"])
+            owners, codes = _vocabulary_codes(batch["text"])
             groups = (2 * batch["fold"].to_numpy() + batch["label"].to_numpy())[owners]
             codes, which = np.unique(codes, return_inverse=True)
             counts = np.bincount(groups * len(codes) + which, minlength=len(names) * len(codes))
@@ -203,7 +212,8 @@ def _typical_codes(examples: DataFrame, example_count: int) -> dict[tuple[int, i
 
     names = [f"n_{fold}_{label}" for fold in range(_FOLDS) for label in (0, 1)]
     counts = examples.mapInArrow(tally, ", ".join(f"{name} long" for name in ["code", *names]))
-    counts = materialize(counts.groupBy("code").agg(*(F.sum(name).alias(name) for name in names)))
+    counts = counts.groupBy("code").agg(*(F.sum(name).alias(name) for name in names))
+    counts, code_count = materialize_counted(counts)
     totals = counts.agg(*(F.sum(outside(_FOLDS, label)) for label in (0, 1))).first()
     if not all(totals):
         return {}
@@ -220,7 +230,8 @@ def _typical_codes(examples: DataFrame, example_count: int) -> dict[tuple[int, i
         for label in (0, 1)
     ]
     own, other, share = F.col("own"), F.col("other"), F.col("share")
-    # The log-likelihood ratio of the code's counts against the shares that all codes have.
+    # The log-likelihood ratio of the code's counts against the shares that all codes have. Of n
+    # codes, one reaches about log(n) by chance alone.
     evidence = own * F.log(own / (own + other) / share) + F.coalesce(
         other * F.log(other / (own + other) / (1 - share)), F.lit(0)
     )
@@ -229,7 +240,7 @@ def _typical_codes(examples: DataFrame, example_count: int) -> dict[tuple[int, i
         counts.select("code", F.inline(F.array(*cases)))
         .where((own > 0) & (own * (1 - share) >= _MIN_ODDS_RATIO * other * share))
         .withColumn("evidence", evidence)
-        .where(F.col("evidence") >= math.log(example_count))
+        .where(F.col("evidence") >= math.log(code_count))
         .withColumn("rank", F.row_number().over(ranking))
         .where(F.col("rank") <= _MAX_TYPICAL_CODES)
         .groupBy("fold", "label")
@@ -245,7 +256,7 @@ def _train_dictionaries(
 
     def excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            owners, codes = _distinct_codes(batch["text"])
+            owners, codes = _vocabulary_codes(batch["text"])
             folds, labels = (batch[name].to_numpy()[owners] for name in ("fold", "label"))
             for (fold, label), wanted in typical.items():
                 kept = np.flatnonzero((folds != fold) & (labels == label))
@@ -309,4 +320,4 @@ def _measure(
 
 
 def _features(flags: np.ndarray) -> np.ndarray:
-    return np.column_stack([np.ones(len(flags)), np.log1p(flags)])
+    return np.column_stack([np.ones(len(flags)), np.log1p(flags / [1, _CODE_BYTES, _CODE_BYTES])])

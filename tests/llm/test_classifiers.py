@@ -72,6 +72,25 @@ def test_toxic_passages_are_found_wherever_they_stand(spark, corpus):
     assert 0 <= min(found := scores(spark, model, harmless)) and max(found) < 0.5
 
 
+def test_insults_in_one_window_add_up(spark, corpus):
+    model, rest = ToxicityModel.fit(*corpus), Prose(12).text(200)
+    one, many = scores(spark, model, [" ".join([*INSULTS[:count], rest]) for count in (1, 4)])
+    assert one < many and many >= 0.5
+
+
+def test_a_family_of_insults_is_learned_from_three_examples(spark):
+    prose = Prose(14)
+
+    def inflected():
+        return " ".join(f"{prose.text(9)} {INSULTS[0]}{prose.randrange(999)}" for _ in range(6))
+
+    rows = [(n, inflected() if n in (1, 2, 3) else prose.text(60)) for n in range(1, 30)]
+    labels = frame(spark, [(n, 1, int(n <= 3)) for n, _ in rows], LABELS)
+    model = ToxicityModel.fit(documents(spark, rows), labels)
+    toxic, harmless = scores(spark, model, [inflected(), prose.text(60)])
+    assert toxic >= 0.5 > harmless
+
+
 @pytest.mark.parametrize("labels", [[], [(n, 1, 0) for n in range(9)]], ids=["none", "one class"])
 def test_too_few_labels_reject_nothing(spark, corpus, labels):
     docs, labels = corpus[0], frame(spark, labels, LABELS)
