@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 MICROSECOND = timedelta(microseconds=1)
 
+_FIRST_INSTANT = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
@@ -31,7 +32,12 @@ def elapsed(start: Column, end: Column, unit: timedelta) -> Column:
 
 def time_slot(time: Column, width: timedelta) -> Column:
     """The number of the slot that a time falls in, when time is cut into slots of one width."""
-    return elapsed(F.expr("TIMESTAMP_NTZ '0001-01-01 00:00:00'"), time, width)
+    return elapsed(F.expr(_FIRST_INSTANT), time, width)
+
+
+def slot_start(slot: Column, width: timedelta) -> Column:
+    """The time at which the slot with a number from ``time_slot`` begins."""
+    return F.expr(_FIRST_INSTANT) + F.lit(width) * slot
 
 
 def hour_start(time: Column) -> Column:

@@ -30,17 +30,19 @@ class Outbox:
     def __init__(self, path: str, earlier: DataFrame):
         no_letter = {name: F.lit(None).cast(kind) for name, kind in LETTER_COLUMNS.items()}
         entries = earlier.withColumns(no_letter)
-        self.table = FolderTable.starting_with(entries, path, lookup_by="request_id")
+        self.table = FolderTable.starting_with(entries, path)
 
-    def not_queued(self, requests: DataFrame, *, few: bool = False) -> DataFrame:
-        """The requests without an entry. For ``few``, only their part of the outbox is read."""
-        entries = self.table.rows_for(requests) if few else self.table.read()
-        return unmatched(requests, entries, ["request_id"])
+    def not_queued(self, requests: DataFrame) -> DataFrame:
+        """The requests without an entry."""
+        return unmatched(requests, self.table.read(), ["request_id"])
 
     def add(self, messages: DataFrame) -> DataFrame:
         """Queue messages, all or none, and return them as stored."""
-        entries = messages.select(*MESSAGE_COLUMNS, F.localtimestamp().alias("queued_at"))
-        return self.table.rows_of(self.table.append(entries)).select(*MESSAGE_COLUMNS)
+        return self.table.rows_of(self.table.append(_entries(messages))).select(*MESSAGE_COLUMNS)
+
+    def add_once(self, messages: DataFrame, label: str) -> None:
+        """Queue a stream's batch of messages, unless one with this label has been queued."""
+        self.table.append(_entries(messages), label)
 
     def messages(self) -> DataFrame:
         """All messages added since the outbox was started."""
@@ -67,3 +69,7 @@ def email_outbox(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     outbox = Outbox(f"{out_dir or fresh_path(spark, 'email')}/outbox", earlier)
     book = Book.read(spark, data_dir)
     return queue_emails(outbox, requests, book, read_templates(spark, data_dir))
+
+
+def _entries(messages: DataFrame) -> DataFrame:
+    return messages.select(*MESSAGE_COLUMNS, F.localtimestamp().alias("queued_at"))

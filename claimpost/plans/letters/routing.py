@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from claimpost.functions.keys import filled_key, is_code
 from claimpost.operators.joins import lookup
-from claimpost.sources.buckets import Index
 from claimpost.sources.tables import read_tables
 
 ACKNOWLEDGMENT = "acknowledgment"
@@ -55,16 +54,6 @@ def route(requests: DataFrame, index: DataFrame) -> DataFrame:
     return lookup(keyed, index, ["number_key"]).withColumn("status", status)
 
 
-def route_batch(requests: DataFrame, claims: Index) -> DataFrame:
-    """Route a stored batch of requests by an ``Index`` of claims with their ``number_key``."""
-    return route(requests, claim_index(claims.rows_for(requests.select(number_key()))))
-
-
-def index_by_number(claims: DataFrame) -> Index:
-    """Store rows that have a ``claim_number`` so that a batch of requests reads few of them."""
-    return Index(claims.select("*", number_key()).dropna(subset="number_key"), "number_key")
-
-
 def routed_requests(requests: DataFrame, claims: DataFrame) -> DataFrame:
     """Every distinct request, routed against the claims."""
     return route(distinct_requests(requests), claim_index(claims))

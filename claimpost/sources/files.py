@@ -34,6 +34,10 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._root)
 
+    def create(self) -> None:
+        """Make the folder and its parents, unless they exist."""
+        self._files.mkdirs(self._root)
+
     def is_file(self) -> bool:
         return self._files.getFileStatus(self._root).isFile()
 
@@ -49,7 +53,7 @@ class Folder:
         """Move entries into another folder, merging subfolders of the same name."""
         taken = set(target.names())
         if names:
-            self._files.mkdirs(target._root)
+            target.create()
         for name in names:
             if name in taken:
                 subfolder = Folder(self._spark, self / name)
@@ -90,7 +94,7 @@ class NewFolder(Folder):
         super().__init__(spark, path)
         if self._files.exists(self._root):
             raise FileExistsError(self.path)
-        self._files.mkdirs(self._root)
+        self.create()
 
     def remove(self) -> None:
         self._files.delete(self._root, True)

@@ -1,7 +1,7 @@
 """Tables that take small updates, each completely or not at all, and each only once.
 
-Streams and incremental jobs keep their results in these. Every write goes to a numbered subfolder
-that counts once it holds a marker file::
+Streams and incremental jobs write their results to these. Every write is plain Parquet in a numbered
+subfolder, which counts once it holds a marker file::
 
     claims/_definition.json
     claims/0000000001.0000000001.initial/
@@ -14,7 +14,7 @@ readers that still use them. A table has one writer at a time.
 """
 
 from collections.abc import Sequence
-from dataclasses import astuple, dataclass
+from dataclasses import dataclass
 from itertools import takewhile
 from typing import NamedTuple, Self
 
@@ -22,15 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from claimpost.operators.joins import lookup, matched
+from claimpost.operators.joins import lookup
 from claimpost.schemas import BOOLEAN, conformed
-from claimpost.sources.buckets import Buckets
 from claimpost.sources.files import Folder, NewFolder
 from claimpost.sources.workspace import write_counted
 
-# A lookup reads all rows that are not in buckets yet, so there are at most this many.
-MAX_UNBUCKETED_ROWS = 100_000
-
 _DELETED = "_deleted"
 _DEFINITION = "_definition.json"
 _MARKER = "_COMMITTED"
@@ -66,7 +62,6 @@ class FolderTable:
         definition = self.folder.read_json(_DEFINITION)
         self.schema = StructType.fromJson(definition["schema"])
         self.key: list[str] = definition["key"]
-        self._buckets = definition["buckets"] and Buckets(*definition["buckets"])
         self._stored = StructType([*self.schema, StructField(_DELETED, BOOLEAN)])
 
     def __str__(self) -> str:
@@ -74,36 +69,20 @@ class FolderTable:
 
     @classmethod
     def ensure(
-        cls,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        *,
-        key: Sequence[str] = (),
-        lookup_by: str | None = None,
+        cls, spark: SparkSession, path: str, schema: StructType, *, key: Sequence[str] = ()
     ) -> Self:
-        """Open a table, first creating it empty if need be. A folder with other data is refused.
-
-        ``lookup_by`` is the column that ``rows_for`` goes by. A key's rows must agree in it.
-        """
+        """Open a table, first creating it empty if need be. A folder with other data is refused."""
         folder = Folder(spark, path)
         if not folder.contains(_DEFINITION):
             if any(name[0] not in "._" for name in folder.names()):
                 raise FileExistsError(f"{path} holds data that is not a table of updates")
-            definition = {
-                "schema": schema.toNullable().jsonValue(),
-                "key": key,
-                "buckets": lookup_by and astuple(Buckets.for_session(spark, lookup_by)),
-            }
-            folder.write_json(_DEFINITION, definition)
+            folder.write_json(_DEFINITION, {"schema": schema.toNullable().jsonValue(), "key": key})
         return cls(spark, path)
 
     @classmethod
-    def starting_with(
-        cls, rows: DataFrame, path: str, *, key: Sequence[str] = (), lookup_by: str | None = None
-    ) -> Self:
+    def starting_with(cls, rows: DataFrame, path: str, *, key: Sequence[str] = ()) -> Self:
         """Open a table, first filling it with ``rows`` if it has never been written."""
-        table = cls.ensure(rows.sparkSession, path, rows.schema, key=key, lookup_by=lookup_by)
+        table = cls.ensure(rows.sparkSession, path, rows.schema, key=key)
         if not table._current():
             table.append(rows, "initial")
         return table
@@ -112,10 +91,6 @@ class FolderTable:
         """The current rows. Later writes do not affect the DataFrame."""
         return self._rows(self._current()).where(F.isnull(_DELETED)).drop(_DELETED)
 
-    def rows_for(self, keys: DataFrame) -> DataFrame:
-        """The current rows whose ``lookup_by`` occurs in ``keys``; other buckets are not read."""
-        return self._rows(self._current(), keys).where(F.isnull(_DELETED)).drop(_DELETED)
-
     def rows_of(self, write: Write) -> DataFrame:
         """The rows that one write stored."""
         return self.spark.read.schema(self.schema).parquet(write.folder.path)
@@ -143,14 +118,12 @@ class FolderTable:
         return self._write(update, label)
 
     def compact(self, max_writes: int = 0) -> None:
-        """Merge the writes since the last merge if they are too many, or too large to look up in.
+        """Merge the writes since the last merge if they are more than ``max_writes``.
 
         Earlier merges are left alone, so no row is written more than twice.
         """
         recent = list(takewhile(lambda v: v.label != _MERGED, reversed(self._current())))[::-1]
-        if len(recent) > max_writes or (
-            self._buckets and sum(map(self._row_count, recent)) > MAX_UNBUCKETED_ROWS
-        ):
+        if len(recent) > max_writes:
             self._store(self._rows(recent), _MERGED, recent[0].number)
 
     def superseded_paths(self) -> list[str]:
@@ -170,9 +143,8 @@ class FolderTable:
     def _store(self, rows: DataFrame, label: str, since: int | None = None) -> Write:
         number = max((version.number for version in self._versions()), default=0) + 1
         folder = NewFolder(self.spark, self.folder / _Version(number, since or number, label).name)
-        write = self._buckets.write if self._buckets and since else write_counted
         try:
-            row_count = write(rows, folder)
+            row_count = write_counted(rows, folder)
         except Exception:
             folder.remove()
             raise
@@ -186,9 +158,6 @@ class FolderTable:
     def _is_committed(self, version: _Version) -> bool:
         return self.folder.contains(f"{version.name}/{_MARKER}")
 
-    def _row_count(self, version: _Version) -> int:
-        return self.folder.read_json(f"{version.name}/{_MARKER}")
-
     def _current(self) -> list[_Version]:
         """The writes that count and that no merge stands for, oldest first."""
         current = []
@@ -197,27 +166,21 @@ class FolderTable:
                 current.insert(0, version)
         return current
 
-    def _rows(self, versions: Sequence[_Version], keys: DataFrame | None = None) -> DataFrame:
+    def _rows(self, versions: Sequence[_Version]) -> DataFrame:
         """What the versions leave of each other's rows, with the markers of deleted keys."""
+        rows = self._scan(versions)
         if not (self.key and versions[1:]):
-            return self._scan(versions, keys).drop("_number")
-        rows = self._scan(versions, keys)
-        updates = self._scan(versions[1:]) if keys is None else rows
-        newest = updates.groupBy(*self.key).agg(F.max("_number").alias("_newest"))
+            return rows.drop("_number")
+        newest = self._scan(versions[1:]).groupBy(*self.key).agg(F.max("_number").alias("_newest"))
         return (
             lookup(rows, newest, self.key, null_safe=True)
             .where(F.isnull("_newest") | (F.col("_newest") == F.col("_number")))
             .drop("_number", "_newest")
         )
 
-    def _scan(self, versions: Sequence[_Version], keys: DataFrame | None = None) -> DataFrame:
+    def _scan(self, versions: Sequence[_Version]) -> DataFrame:
         """The stored rows, each with its version's number."""
-        in_buckets = [v for v in versions if self._buckets and v.label == _MERGED]
-        paths = [self.folder / version.name for version in versions if version not in in_buckets]
-        if in_buckets:
-            folders = [Folder(self.spark, self.folder / version.name) for version in in_buckets]
-            paths += self._buckets.paths(folders, keys)
-        reader = self.spark.read.schema(self._stored).option("recursiveFileLookup", True)
+        paths = [self.folder / version.name for version in versions]
         number = F.regexp_extract("_metadata.file_path", r".*/([0-9]{10})\.[0-9]{10}\.", 1)
-        rows = reader.parquet(*paths).withColumn("_number", number.cast("long"))
-        return rows if keys is None else matched(rows, keys, [self._buckets.column])
+        reader = self.spark.read.schema(self._stored).option("recursiveFileLookup", True)
+        return reader.parquet(*paths).withColumn("_number", number.cast("long"))

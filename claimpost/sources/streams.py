@@ -1,4 +1,4 @@
-"""Input tables as streams of Parquet files."""
+"""Streams of Parquet files: input tables, and rows that one step hands to the next."""
 
 import math
 
@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from claimpost.schemas import conformed
 from claimpost.sources.files import Folder
 from claimpost.sources.tables import Location, MappedSource, read_table, table_path
 
 BACKFILL_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
+ALL_FILES = 2**31 - 1
 
 # Small enough that a batch of a large table still spreads over many tasks.
 _MAX_ROWS_PER_FILE = 250_000
@@ -27,6 +29,31 @@ def read_stream(
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
+class Relay:
+    """A plain Parquet folder through which rows are handed to a streaming query.
+
+    A writer that is restarted may append the same rows again, so the query must tolerate repeats.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        self._spark, self._schema = spark, schema.toNullable()
+        self.folder = Folder(spark, path)
+        self.folder.create()
+
+    def append(self, rows: DataFrame) -> None:
+        conformed(rows, self._schema).write.mode("append").parquet(self.folder.path)
+
+    def is_new(self) -> bool:
+        return not self.read().inputFiles()
+
+    def read(self) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(self.folder.path)
+
+    def stream(self) -> DataFrame:
+        """Each batch takes all that was appended before it began."""
+        return read_stream(self._spark, self.folder.path, self._schema, ALL_FILES)
+
+
 def backfill_stream(
     spark: SparkSession,
     data_dir: Location,

@@ -1,20 +1,25 @@
 """Live measures of request activity. A late request corrects the past instead of being dropped."""
 
+from collections.abc import Iterator
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from claimpost.functions.times import hour_start, time_slot
-from claimpost.operators.joins import lookup
-from claimpost.plans.letters.routing import OK, index_by_number, route_batch
-from claimpost.schemas import LOCAL_TIME, LONG, STRING, schema_of
+from claimpost.functions.times import MICROSECOND, hour_start, slot_start, time_slot
+from claimpost.plans.letters.routing import OK, distinct_requests, route
+from claimpost.schemas import BOOLEAN, LOCAL_TIME, LONG, STRING, schema_of
 from claimpost.sources.folder_table import FolderTable
-from claimpost.sources.streams import backfill_stream
+from claimpost.sources.streams import Relay, backfill_stream
 from claimpost.sources.tables import read_table
 from claimpost.sources.workspace import fresh_path
-from claimpost.streaming.runner import start_new_requests
+from claimpost.streaming.routing import ClaimNumbers
+from claimpost.streaming.runner import start_together, start_upserts
 
 LATE_AFTER = timedelta(hours=1)
 SESSION_GAP = timedelta(minutes=30)
@@ -28,11 +33,21 @@ HOURLY_COUNTS = schema_of(
 )
 SESSIONS = schema_of(adjuster_id=LONG, first_at=LOCAL_TIME, last_at=LOCAL_TIME, request_count=LONG)
 
-_HOUR_KEY = ["hour_start", "letter_type"]
+_ROUTED = schema_of(
+    request_id=LONG,
+    requested_at=LOCAL_TIME,
+    received_at=LOCAL_TIME,
+    letter_type=STRING,
+    status=STRING,
+)
+# Inside the stream times are microseconds, since pandas cannot hold every date.
+_PIECES = schema_of(**dict.fromkeys(SESSIONS.names, LONG))
+_SESSION_UPDATES = schema_of(**dict.fromkeys(SESSIONS.names, LONG), is_gone=BOOLEAN)
+_SPAN = ["first_at", "last_at", "request_count"]
 
 
 def count_by_hour(routed: DataFrame) -> DataFrame:
-    """Requests, rejections and late arrivals per clock hour and letter type."""
+    """Requests, rejections and late arrivals per clock hour and letter type, also of a stream."""
     requested_at = F.col("requested_at")
     return routed.groupBy(hour_start(requested_at).alias("hour_start"), "letter_type").agg(
         F.count("*").alias("request_count"),
@@ -41,77 +56,63 @@ def count_by_hour(routed: DataFrame) -> DataFrame:
     )
 
 
-def start_hourly_counts(
-    requests: DataFrame, claims: DataFrame, path: str, interval: str | None = None
-) -> StreamingQuery:
-    """Add each batch's new requests to the hourly counts in the table at ``path``."""
-    spark = requests.sparkSession
-    table = FolderTable.ensure(spark, path, HOURLY_COUNTS, key=_HOUR_KEY, lookup_by="hour_start")
-    numbers = index_by_number(claims.select("claim_id", "claim_number"))
-    sums = [F.sum(name).alias(name) for name in HOURLY_COUNTS.names if name not in _HOUR_KEY]
+class HourlyCounts:
+    """The table of counts at ``path``, and the two queries that keep it current.
 
-    def add(batch: DataFrame, label: str) -> None:
-        hours = batch.select(hour_start(F.col("requested_at")).alias("hour_start"))
-        counts = count_by_hour(route_batch(batch, numbers)).unionByName(table.rows_for(hours))
-        table.upsert(counts.groupBy(*_HOUR_KEY).agg(*sums), label)
+    One gives each request its status, and the other counts the requests that have one. Both keep
+    aggregates in keyed state, and Spark cannot chain two of those without dropping late rows.
+    """
 
-    counted = requests.drop("recipient", "delivery", "adjuster_id")
-    return start_new_requests(counted, add, table, interval)
+    def __init__(self, path: str, claims: DataFrame):
+        spark, key = claims.sparkSession, ["hour_start", "letter_type"]
+        self.table = FolderTable.ensure(spark, path, HOURLY_COUNTS, key=key)
+        self.numbers = ClaimNumbers(claims, f"{path}/_stream/numbers")
+        self._routed = Relay(spark, f"{path}/_stream/routed", _ROUTED)
 
+    def start_routing(self, requests: DataFrame, interval: str | None = None) -> StreamingQuery:
+        def relay(_label: str, asked: DataFrame, index: DataFrame) -> None:
+            self._routed.append(route(asked, index).select(*_ROUTED.names))
 
-def session_pieces(requests: DataFrame) -> DataFrame:
-    """Condense requests to one piece of a session per adjuster and slot of the gap's width."""
-    slot = time_slot(F.col("requested_at"), SESSION_GAP)
-    pieces = requests.groupBy("adjuster_id", slot).agg(
-        F.min("requested_at").alias("first_at"),
-        F.max("requested_at").alias("last_at"),
-        F.count("*").alias("request_count"),
-    )
-    return pieces.select(*SESSIONS.names)
+        asked = requests.drop("recipient", "delivery", "adjuster_id")
+        streams = {"asked": asked, "index": self.numbers.index_for(asked)}
+        return start_together(streams, relay, self._routed, interval)
+
+    def start_counting(self, interval: str | None = None) -> StreamingQuery:
+        counts = count_by_hour(distinct_requests(self._routed.stream()))
+        return start_upserts(counts, self.table, interval)
 
 
-def join_pieces(pieces: DataFrame) -> DataFrame:
-    """Merge each adjuster's pieces that overlap or lie within the gap of each other.
+def session_updates(requests: DataFrame) -> DataFrame:
+    """A stream of the sessions that each batch began or changed, and those that ``is_gone``.
 
-    Even a service account has at most 48 pieces and 48 sessions a day, so its window is small.
+    An adjuster's state is their sessions, 24 bytes each and at most 48 a day. Each task first
+    condenses its requests to one piece per half hour, so a service account sends few rows too.
     """
-    in_order = Window.partitionBy("adjuster_id").orderBy("first_at")
-    busy_until = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        pieces.withColumn("after_gap", F.col("first_at") - busy_until > SESSION_GAP)
-        .withColumn("session", F.count_if("after_gap").over(in_order))
-        .groupBy("adjuster_id", "session")
-        .agg(
-            F.min("first_at").alias("first_at"),
-            F.max("last_at").alias("last_at"),
-            F.sum("request_count").alias("request_count"),
-        )
-        .drop("session")
+    time = F.col("requested_at")
+    timed = distinct_requests(requests.select("request_id", "adjuster_id", time).dropna()).select(
+        "adjuster_id",
+        time_slot(time, SESSION_GAP).alias("slot"),
+        time_slot(time, MICROSECOND).alias("time"),
+    )
+    by_adjuster = timed.mapInArrow(_condensed, _PIECES).groupBy("adjuster_id")
+    updates = by_adjuster.applyInPandasWithState(
+        _extend_sessions, _SESSION_UPDATES, "sessions binary", "update", GroupStateTimeout.NoTimeout
+    )
+    return updates.withColumns(
+        {name: slot_start(F.col(name), MICROSECOND) for name in ("first_at", "last_at")}
     )
 
 
 def start_sessions(requests: DataFrame, path: str, interval: str | None = None) -> StreamingQuery:
-    """Keep the working sessions in the table at ``path`` current.
-
-    A batch rewrites only the sessions within reach of its own requests.
-    """
+    """Keep the working sessions in the table at ``path`` current, writing only those that change."""
     spark, key = requests.sparkSession, ["adjuster_id", "first_at"]
-    table = FolderTable.ensure(spark, path, SESSIONS, key=key, lookup_by="adjuster_id")
+    table = FolderTable.ensure(spark, path, SESSIONS, key=key)
 
-    def extend(batch: DataFrame, label: str) -> None:
-        reach = batch.groupBy("adjuster_id").agg(
-            (F.min("requested_at") - SESSION_GAP).alias("earliest"),
-            (F.max("requested_at") + SESSION_GAP).alias("latest"),
-        )
-        reopened = (
-            lookup(table.rows_for(batch), reach, ["adjuster_id"], "inner")
-            .where((F.col("last_at") >= F.col("earliest")) & (F.col("first_at") <= F.col("latest")))
-            .select(*SESSIONS.names)
-        )
-        table.upsert(join_pieces(session_pieces(batch).union(reopened)), label, delete=reopened)
+    def apply(label: str, updates: DataFrame) -> None:
+        current = updates.where(~F.col("is_gone")).drop("is_gone")
+        table.upsert(current, label, delete=updates.where("is_gone"))
 
-    timed = requests.select("request_id", "adjuster_id", "requested_at").dropna()
-    return start_new_requests(timed, extend, table, interval)
+    return start_together({"updates": session_updates(requests)}, apply, table, interval)
 
 
 def hourly_request_counts_stream(
@@ -119,10 +120,11 @@ def hourly_request_counts_stream(
 ) -> DataFrame:
     """A table of requests per hour and letter type for a dashboard, kept up by a stream."""
     out_dir = out_dir or fresh_path(spark, "hourly-counts")
-    path = f"{out_dir}/hourly_counts"
+    counts = HourlyCounts(f"{out_dir}/hourly_counts", read_table(spark, data_dir, "claims"))
     requests = backfill_stream(spark, data_dir, "letter_requests", out_dir)
-    start_hourly_counts(requests, read_table(spark, data_dir, "claims"), path).awaitTermination()
-    return FolderTable(spark, path).read()
+    counts.start_routing(requests).awaitTermination()
+    counts.start_counting().awaitTermination()
+    return counts.table.read()
 
 
 def adjuster_sessions_stream(
@@ -137,3 +139,37 @@ def adjuster_sessions_stream(
     requests = backfill_stream(spark, data_dir, "letter_requests", out_dir)
     start_sessions(requests, path).awaitTermination()
     return FolderTable(spark, path).read()
+
+
+def _condensed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The requests of one slot are less than the gap apart, so they are in the same session."""
+    for batch in batches:
+        slots = pa.table(batch).group_by(["adjuster_id", "slot"], use_threads=False)
+        pieces = slots.aggregate([("time", "min"), ("time", "max"), ("time", "count")])
+        yield from pieces.drop_columns("slot").rename_columns(_PIECES.names).to_batches()
+
+
+def _extend_sessions(
+    key: tuple[int], pieces: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    before = np.frombuffer(state.get[0] if state.exists else b"", "<i8").reshape(-1, len(_SPAN))
+    after = before
+    for part in pieces:
+        after = _joined(np.vstack([after, part[_SPAN].to_numpy("<i8")]))
+    state.update((after.tobytes(),))
+
+    # A session that changed has gained requests, so its beginning and its count tell.
+    _, old, new = np.intersect1d(before[:, 0], after[:, 0], return_indices=True)
+    changed = np.delete(after, new[before[old, 2] == after[new, 2]], axis=0)
+    updates = pd.DataFrame(np.vstack([changed, np.delete(before, old, axis=0)]), columns=_SPAN)
+    yield updates.assign(adjuster_id=key[0], is_gone=updates.index >= len(changed))
+
+
+def _joined(spans: np.ndarray) -> np.ndarray:
+    """Merge the rows of first time, last time and count that lie within the gap of each other."""
+    firsts, lasts, counts = spans[np.argsort(spans[:, 0])].T
+    pauses = firsts[1:] - np.maximum.accumulate(lasts)[:-1]
+    starts = np.append(0, np.flatnonzero(pauses > SESSION_GAP // MICROSECOND) + 1)
+    return np.column_stack(
+        [firsts[starts], np.maximum.reduceat(lasts, starts), np.add.reduceat(counts, starts)]
+    )

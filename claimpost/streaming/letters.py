@@ -1,36 +1,30 @@
 """Answering letter requests and queueing their emails as the requests arrive.
 
-Claims, vehicles and coverage are joined once in the life of a stream. Restart it after they have
-been refreshed.
+Claims, vehicles and coverage are joined once and kept in the stream's keyed state by claim number,
+so a batch costs the same however many claims there are. After they have been refreshed, call
+``LetterDesk.refresh`` or start the job again; either passes on only the claims that changed.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from claimpost.operators.joins import unmatched
+from claimpost.operators.ranking import latest_rows
 from claimpost.plans.letters.book import Book
 from claimpost.plans.letters.outbox import Outbox, has_address
-from claimpost.plans.letters.rendering import Template, claim_files, read_templates, with_letters
-from claimpost.plans.letters.routing import (
-    OK,
-    claim_index,
-    distinct_requests,
-    index_by_number,
-    number_key,
-    route,
-    wants_email,
-)
+from claimpost.plans.letters.rendering import Template, claim_files, letter_texts, read_templates
+from claimpost.plans.letters.routing import OK, distinct_requests, number_key, route, wants_email
 from claimpost.schemas import LOCAL_TIME, LONG, STRING, schema_of
-from claimpost.sources.buckets import Index
 from claimpost.sources.folder_table import FolderTable
 from claimpost.sources.streams import backfill_stream
 from claimpost.sources.tables import read_table
-from claimpost.sources.workspace import fresh_path, materialized
-from claimpost.streaming.runner import start_batches, start_new_requests
+from claimpost.sources.workspace import fresh_path
+from claimpost.streaming.runner import start_together
+from claimpost.streaming.state import StateTable
 
 ANSWERS = schema_of(
     request_id=LONG,
@@ -43,22 +37,31 @@ ANSWERS = schema_of(
 )
 
 
-@dataclass
 class LetterDesk:
-    """What it takes to answer any request."""
+    """What it takes to answer any request, as one stream knows it through ``path``."""
+
+    def __init__(self, book: Book, templates: Sequence[Template], path: str):
+        # The state holds a block of lines for each template, so their order must outlast a restart.
+        self._templates = sorted(templates, key=lambda template: template.letter_type)
+        self._files = StateTable(self._files_by_number(book), "number_key", path)
+
+    def refresh(self, book: Book) -> None:
+        """Answer later requests from this book. The stream need not be stopped."""
+        self._files.refresh(self._files_by_number(book))
 
-    book: Book
-    templates: Sequence[Template]
+    def files_for(self, requests: DataFrame) -> DataFrame:
+        """A stream of the claim files that each batch of ``requests`` needs."""
+        return self._files.rows_for(requests.select(number_key()))
 
-    @cached_property
-    def files(self) -> Index:
-        """All claims' files, prepared for the first batch so that later ones only look them up."""
-        return index_by_number(claim_files(self.book, self.templates))
+    def answer(self, requests: DataFrame, files: DataFrame) -> DataFrame:
+        """Route a batch of requests by its ``files``, and add their letters."""
+        index = files.select("number_key", "claim_id", F.struct("*").alias("file"))
+        routed = route(requests, index).drop("claim_number", "number_key", "claim_id")
+        return routed.select("*", "file.*").select("*", *letter_texts(self._templates))
 
-    def answer(self, requests: DataFrame) -> DataFrame:
-        """Route a stored batch of distinct requests and add their letters."""
-        files = self.files.rows_for(requests.select(number_key()))
-        return with_letters(route(requests, claim_index(files)), files, self.templates)
+    def _files_by_number(self, book: Book) -> DataFrame:
+        newest = latest_rows(book.claims.select("*", number_key()), ["number_key"], ["claim_id"])
+        return claim_files(replace(book, claims=newest), self._templates)
 
 
 def start_answering(
@@ -66,11 +69,12 @@ def start_answering(
 ) -> StreamingQuery:
     """Append a letter or a rejection to ``answers`` for each request of the stream, once."""
 
-    def answer(batch: DataFrame, label: str) -> None:
-        answers.append(desk.answer(batch).select(*ANSWERS.names), label)
+    def answer(label: str, new: DataFrame, files: DataFrame) -> None:
+        answers.append(desk.answer(new, files).select(*ANSWERS.names), label)
 
     asked = requests.select("request_id", "requested_at", "claim_number", "letter_type")
-    return start_new_requests(asked, answer, answers, interval)
+    streams = {"new": distinct_requests(asked), "files": desk.files_for(asked)}
+    return start_together(streams, answer, answers, interval)
 
 
 def start_queueing(
@@ -78,18 +82,23 @@ def start_queueing(
 ) -> StreamingQuery:
     """Queue a message for each valid email request of the stream, once.
 
-    The outbox itself records which requests are done, so the stream keeps no state.
+    The requests that the outbox holds at the start go into the state too, whoever queued them.
     """
 
-    def queue(batch: DataFrame, _label: str) -> None:
-        waiting = outbox.not_queued(distinct_requests(batch), few=True)
-        with materialized(requests.sparkSession, waiting) as (due, due_count):
-            if due_count:
-                outbox.add(desk.answer(due).where(F.col("status") == OK))
+    def queue(label: str, new: DataFrame, files: DataFrame, queued: DataFrame) -> None:
+        due = unmatched(new, queued, ["request_id"])
+        outbox.add_once(desk.answer(due, files).where(F.col("status") == OK), label)
 
     emails = requests.where(wants_email() & has_address())
     asked = emails.select("request_id", "recipient", "claim_number", "letter_type")
-    return start_batches(asked, queue, [outbox.table], interval)
+    served = outbox.table.read().select("request_id").distinct()
+    earlier = StateTable(served, "request_id", outbox.table.folder / "_stream/queued")
+    streams = {
+        "new": distinct_requests(asked),
+        "files": desk.files_for(asked),
+        "queued": earlier.rows_for(asked),
+    }
+    return start_together(streams, queue, outbox.table, interval)
 
 
 def request_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -100,7 +109,7 @@ def request_stream(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     out_dir = out_dir or fresh_path(spark, "request-stream")
     answers = FolderTable.ensure(spark, f"{out_dir}/answers", ANSWERS)
     requests = backfill_stream(spark, data_dir, "letter_requests", out_dir)
-    start_answering(requests, _open_desk(spark, data_dir), answers).awaitTermination()
+    start_answering(requests, _open_desk(spark, data_dir, answers), answers).awaitTermination()
     return answers.read()
 
 
@@ -111,9 +120,10 @@ def email_outbox_stream(
     out_dir = out_dir or fresh_path(spark, "outbox-stream")
     outbox = Outbox(f"{out_dir}/outbox", read_table(spark, data_dir, "queued_emails"))
     requests = backfill_stream(spark, data_dir, "letter_requests", out_dir)
-    start_queueing(requests, _open_desk(spark, data_dir), outbox).awaitTermination()
+    start_queueing(requests, _open_desk(spark, data_dir, outbox.table), outbox).awaitTermination()
     return outbox.messages()
 
 
-def _open_desk(spark: SparkSession, data_dir: str) -> LetterDesk:
-    return LetterDesk(Book.read(spark, data_dir), read_templates(spark, data_dir))
+def _open_desk(spark: SparkSession, data_dir: str, output: FolderTable) -> LetterDesk:
+    book, templates = Book.read(spark, data_dir), read_templates(spark, data_dir)
+    return LetterDesk(book, templates, output.folder / "_stream/claim_files")

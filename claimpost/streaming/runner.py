@@ -2,20 +2,24 @@
 
 Spark replays the last batch after a restart. Each batch therefore has a label, and tables take a
 label only once. No job here sets a watermark: a request counts however late it is, so state
-grows with the keys seen and is kept on disk in RocksDB rather than on the heap.
+grows with the keys seen and is kept on disk in RocksDB rather than on the heap. Whatever a batch
+has to know of the past is in that state, so no batch reads the tables that it writes.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from claimpost.plans.letters.routing import distinct_requests
 from claimpost.session import default_settings
 from claimpost.sources.folder_table import FolderTable
+from claimpost.sources.streams import Relay
 from claimpost.sources.workspace import materialized
 
 BatchHandler = Callable[[DataFrame, str], object]
+Sink = FolderTable | Relay
 
 # The writes of this many batches are merged into one, so that reading a table stays cheap.
 COMPACT_AFTER_BATCHES = 100
@@ -35,42 +39,59 @@ _STATE_SETTINGS = {
 def start_batches(
     stream: DataFrame,
     handle: BatchHandler,
-    tables: Sequence[FolderTable],
+    sinks: Sequence[Sink],
     interval: str | None = None,
+    *,
+    mode: str = "update",
 ) -> StreamingQuery:
     """Call ``handle(rows, label)`` for the new or updated rows of every micro-batch.
 
     With an ``interval`` such as ``"1 minute"`` the stream runs until it is stopped; without, it
-    ends when it has caught up. Its progress is kept inside the first of the ``tables`` that it
+    ends when it has caught up. Its progress is kept inside the first of the ``sinks`` that it
     writes, since neither is of use without the other.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
         handle(batch, f"batch-{batch_id}")
-        for table in tables:
-            table.compact(COMPACT_AFTER_BATCHES)
+        for sink in sinks:
+            if isinstance(sink, FolderTable):
+                sink.compact(COMPACT_AFTER_BATCHES)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(process).outputMode("update").trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(process).outputMode(mode).trigger(**trigger)
     with default_settings(stream.sparkSession, _stream_settings(stream.sparkSession)):
-        return writer.option("checkpointLocation", tables[0].folder / "_progress").start()
+        return writer.option("checkpointLocation", sinks[0].folder / "_progress").start()
 
 
-def start_new_requests(
-    requests: DataFrame, handle: BatchHandler, table: FolderTable, interval: str | None = None
+def start_upserts(
+    stream: DataFrame, table: FolderTable, interval: str | None = None
 ) -> StreamingQuery:
-    """Like ``start_batches``, but ``handle`` sees each request only the first time it arrives.
+    """Keep a keyed table equal to a streaming aggregate."""
+    # No label: Spark needs a replayed batch to run in full, and repeating its upsert is harmless.
+    return start_batches(stream, lambda batch, _label: table.upsert(batch), [table], interval)
 
-    The requests are stored before they are handed over. They can then be read repeatedly, and
-    their joins are planned adaptively, which Spark turns off inside a stateful stream.
+
+def start_together(
+    streams: Mapping[str, DataFrame],
+    handle: Callable[..., object],
+    sink: Sink,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Advance several streams in step, calling ``handle(label, name=rows, ...)`` for each batch.
+
+    The rows are stored before they are handed over. They can then be read repeatedly, and their
+    joins are planned adaptively, which Spark turns off inside a stateful stream.
     """
+    wrapped = (stream.select(F.struct("*").alias(name)) for name, stream in streams.items())
+    combined = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), wrapped)
 
-    def handle_stored(batch: DataFrame, label: str) -> None:
-        with materialized(requests.sparkSession, batch) as (rows, row_count):
+    def handle_parts(batch: DataFrame, label: str) -> None:
+        with materialized(combined.sparkSession, batch) as (rows, row_count):
             if row_count:
-                handle(rows, label)
+                parts = {name: rows.dropna(subset=name).select(f"{name}.*") for name in streams}
+                handle(label, **parts)
 
-    return start_batches(distinct_requests(requests), handle_stored, [table], interval)
+    return start_batches(combined, handle_parts, [sink], interval)
 
 
 def _stream_settings(spark: SparkSession) -> dict[str, str]:

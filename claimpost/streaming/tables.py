@@ -5,20 +5,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from claimpost.functions.wording import coverage_description
-from claimpost.plans.changes.merge import ClaimStore
+from claimpost.operators.joins import unmatched
+from claimpost.plans.changes.merge import ClaimStore, latest_changes
 from claimpost.plans.coverage.pivot import VEHICLE_KEY, pivot_coverages
 from claimpost.sources.folder_table import FolderTable
-from claimpost.sources.streams import backfill_stream
+from claimpost.sources.streams import Relay, backfill_stream
 from claimpost.sources.tables import read_table
 from claimpost.sources.workspace import fresh_path
-from claimpost.streaming.runner import start_batches
+from claimpost.streaming.runner import start_upserts
 
 
 def start_merging_changes(
     changes: DataFrame, claims: ClaimStore, interval: str | None = None
 ) -> StreamingQuery:
-    """Apply a stream of changes to the stored claims, in whatever order they arrive."""
-    return start_batches(changes, claims.merge, [claims.table], interval)
+    """Apply a stream of changes to the stored claims, in whatever order they arrive.
+
+    Each claim's latest change is Spark's streaming state. That starts with the changes which the
+    table has already taken, so no batch has to look at the table.
+    """
+    table = claims.table
+    applied = Relay(changes.sparkSession, table.folder / "_stream/applied", table.schema)
+    applied.append(unmatched(claims.applied_changes(), applied.read(), ["change_id"]))
+    both = applied.stream().unionByName(changes.select(*table.schema.names))
+    return start_upserts(latest_changes(both), table, interval)
 
 
 def start_wording(coverages: DataFrame, path: str, interval: str | None = None) -> StreamingQuery:
@@ -30,8 +39,7 @@ def start_wording(coverages: DataFrame, path: str, interval: str | None = None)
         "coverage_description", coverage_description(F.col("state"))
     )
     table = FolderTable.ensure(coverages.sparkSession, path, described.schema, key=VEHICLE_KEY)
-    # No label: Spark needs a replayed batch to run in full, and repeating its upsert is harmless.
-    return start_batches(described, lambda batch, _label: table.upsert(batch), [table], interval)
+    return start_upserts(described, table, interval)
 
 
 def claim_changes_stream(

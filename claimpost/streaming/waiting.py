@@ -1,53 +1,62 @@
 """Holding requests for claims that are not synced yet until the claim arrives as a change.
 
-Either stream may run ahead of the other by any amount, so both sides are kept in tables: the
-held requests, and the arrivals of claim numbers. A batch decides anew only those requests
-whose number it mentions. Until its claim is found, a request is stored as ``waiting``, with the end
+Either stream may run ahead of the other by any amount, so both sides wait in keyed state. One query
+admits the requests for unknown claims, and those changes that bring a number earlier than any
+before them. A second one joins the two streams, which decides a request when it is admitted and
+anew when its number comes. Until its claim is found, a request is stored as ``waiting``, with the end
 of its wait as ``closed_at``; whether it has expired is a matter of the time at which one asks.
 """
 
 from datetime import datetime, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from claimpost.operators.joins import lookup
-from claimpost.plans.letters.routing import (
-    UNKNOWN_CLAIM,
-    distinct_requests,
-    index_by_number,
-    number_key,
-    route_batch,
-)
+from claimpost.plans.letters.routing import UNKNOWN_CLAIM, number_key, route
 from claimpost.schemas import LOCAL_TIME, LONG, STRING, schema_of
 from claimpost.sources.folder_table import FolderTable
 from claimpost.sources.parquet_table import store
-from claimpost.sources.streams import backfill_stream
+from claimpost.sources.streams import Relay, backfill_stream
 from claimpost.sources.tables import read_table
-from claimpost.sources.workspace import fresh_path, materialized
-from claimpost.streaming.runner import start_batches
+from claimpost.sources.workspace import fresh_path
+from claimpost.streaming.routing import ClaimNumbers
+from claimpost.streaming.runner import start_batches, start_together
 
 MAX_WAIT = timedelta(hours=24)
 
+# The requests for one number wait in this many partitions of the state.
+_SALTS = 8
+
 _ARRIVAL = schema_of(received_at=LOCAL_TIME, change_id=LONG, claim_id=LONG)
-_ARRIVALS = schema_of(number_key=STRING, arrival=_ARRIVAL)
 _HELD = {"request_id": LONG, "number_key": STRING, "received_at": LOCAL_TIME}
-_DECISION = {"outcome": STRING, "claim_id": LONG, "change_id": LONG, "closed_at": LOCAL_TIME}
+_DECISIONS = schema_of(
+    request_id=LONG, outcome=STRING, claim_id=LONG, change_id=LONG, closed_at=LOCAL_TIME
+)
 
 
-def first_arrivals(arrivals: DataFrame) -> DataFrame:
-    """The earliest arrival of each number. If that one is too late for a request, all are."""
-    return arrivals.groupBy("number_key").agg(F.min("arrival").alias("arrival"))
+def earlier_arrivals(changes: DataFrame) -> DataFrame:
+    """A stream with a number's first ``arrival`` whenever a batch has brought an earlier one.
+
+    No other change matters: if the first is too late for a request, all are.
+    """
+    # A batch has one timestamp, which it keeps when it is replayed.
+    batch_time = F.current_timestamp()
+    sighting = F.struct(F.struct(*_ARRIVAL.names).alias("arrival"), batch_time.alias("batch_time"))
+    sightings = changes.where(~F.col("is_deleted")).select(number_key(), sighting.alias("seen"))
+    firsts = sightings.dropna().groupBy("number_key").agg(F.min("seen").alias("first"))
+    return firsts.where(F.col("first.batch_time") == batch_time).select(
+        "number_key", "first.arrival"
+    )
 
 
-def decide(held: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Each held request as ``found`` if its number first arrived in time, else as ``waiting``."""
+def decide(met: DataFrame) -> DataFrame:
+    """Each request as ``found`` if the first ``arrival`` that it met is in time, else ``waiting``."""
     deadline = F.col("received_at") + MAX_WAIT
     in_time = F.col("arrival.received_at") <= deadline
-    return lookup(held, first_arrivals(arrivals), ["number_key"]).select(
-        *_HELD,
+    firsts = met.groupBy("request_id", "received_at").agg(F.min("arrival").alias("arrival"))
+    return firsts.select(
+        "request_id",
         F.when(in_time, "found").otherwise("waiting").alias("outcome"),
         F.when(in_time, F.col("arrival.claim_id")).alias("claim_id"),
         F.when(in_time, F.col("arrival.change_id")).alias("change_id"),
@@ -58,42 +67,51 @@ def decide(held: DataFrame, arrivals: DataFrame) -> DataFrame:
 
 
 class WaitingRoom:
-    """The tables below ``out_dir`` in which requests wait for claims that ``claims`` lacks."""
+    """Where, below ``out_dir``, requests wait for claims that ``claims`` lacks."""
 
     def __init__(self, out_dir: str, claims: DataFrame):
-        self.spark = claims.sparkSession
-        self.claims = index_by_number(claims.select("claim_id", "claim_number"))
-        table = partial(FolderTable.ensure, self.spark, lookup_by="number_key")
-        self.held = table(f"{out_dir}/held", schema_of(**_HELD, **_DECISION), key=["request_id"])
-        self.arrivals = table(f"{out_dir}/arrivals", _ARRIVALS)
+        spark, path = claims.sparkSession, f"{out_dir}/held"
+        self.held = FolderTable.ensure(spark, path, _DECISIONS, key=["request_id"])
+        self.numbers = ClaimNumbers(claims, f"{path}/_stream/numbers")
+        admitted = schema_of(**_HELD, arrival=_ARRIVAL)
+        self._admitted = Relay(spark, f"{path}/_stream/admitted", admitted)
 
-    def start(
+    def start_admitting(
         self, requests: DataFrame, changes: DataFrame, interval: str | None = None
     ) -> StreamingQuery:
-        """Follow both streams."""
+        """Follow both streams, and pass on what ``start_deciding`` has to know of them."""
+
+        def admit(_label: str, asked: DataFrame, index: DataFrame, arrivals: DataFrame) -> None:
+            held = route(asked, index).where(F.col("status") == UNKNOWN_CLAIM).select(*_HELD)
+            self._admitted.append(held.unionByName(arrivals, allowMissingColumns=True))
+
         asked = requests.select("request_id", "letter_type", "claim_number", "received_at")
-        arrived = changes.where(~F.col("is_deleted")).select("claim_number", *_ARRIVAL.names)
-        events = asked.unionByName(arrived, allowMissingColumns=True)
-        return start_batches(events, self._process, [self.held, self.arrivals], interval)
+        streams = {
+            "asked": asked,
+            "index": self.numbers.index_for(asked),
+            "arrivals": earlier_arrivals(changes),
+        }
+        return start_together(streams, admit, self._admitted, interval)
+
+    def start_deciding(self, interval: str | None = None) -> StreamingQuery:
+        """Keep the decision on each admitted request current. A repeat is decided alike."""
+        admitted, salt = self._admitted.stream(), F.pmod(F.xxhash64("request_id"), F.lit(_SALTS))
+        held = admitted.dropna(subset="request_id").select(*_HELD, salt.cast("int").alias("salt"))
+        arrivals = admitted.dropna(subset="arrival").select(
+            "number_key", "arrival", F.explode(F.lit(list(range(_SALTS)))).alias("salt")
+        )
+        met = held.unionByName(held.join(arrivals, ["number_key", "salt"]), allowMissingColumns=True)
+
+        def record(batch: DataFrame, _label: str) -> None:
+            self.held.upsert(decide(batch))
+
+        return start_batches(met, record, [self.held], interval, mode="append")
 
     def outcomes(self, now: datetime) -> DataFrame:
         """Each held request as ``found``, ``expired`` by the local time ``now``, or ``waiting``."""
         is_over = F.col("closed_at") <= F.lit(now.isoformat()).cast(LOCAL_TIME)
         outcome = F.when((F.col("outcome") == "waiting") & is_over, "expired")
-        held = self.held.read().withColumn("outcome", F.coalesce(outcome, "outcome"))
-        return held.select("request_id", *_DECISION)
-
-    def _process(self, events: DataFrame, label: str) -> None:
-        is_request = F.col("request_id").isNotNull()
-        arrival = F.struct(*_ARRIVAL.names).alias("arrival")
-        arrived = events.where(~is_request).select(number_key(), arrival)
-        self.arrivals.append(first_arrivals(arrived), label)
-
-        routed = route_batch(events.where(is_request).drop("claim_id"), self.claims)
-        newly_held = routed.where(F.col("status") == UNKNOWN_CLAIM).select(*_HELD)
-        woken = self.held.rows_for(arrived).select(*_HELD)
-        with materialized(self.spark, distinct_requests(newly_held.union(woken))) as (undecided, _):
-            self.held.upsert(decide(undecided, self.arrivals.rows_for(undecided)), label)
+        return self.held.read().withColumn("outcome", F.coalesce(outcome, "outcome"))
 
 
 def waiting_requests_stream(
@@ -108,5 +126,6 @@ def waiting_requests_stream(
     room = WaitingRoom(out_dir, read_table(spark, data_dir, "claims"))
     requests = backfill_stream(spark, data_dir, "letter_requests", out_dir)
     changes = backfill_stream(spark, data_dir, "claim_changes", out_dir)
-    room.start(requests, changes).awaitTermination()
+    room.start_admitting(requests, changes).awaitTermination()
+    room.start_deciding().awaitTermination()
     return store(room.outcomes(datetime.max), f"{out_dir}/outcomes")

@@ -78,3 +78,12 @@ def side_by_side(request):
 
         yield start
         pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def counted_reads(spark):
+    """Have Parquet read in the way that Hadoop's file statistics count."""
+    settings, name = spark._jsc.hadoopConfiguration(), "parquet.hadoop.vectored.io.enabled"
+    settings.set(name, "false")
+    yield
+    settings.unset(name)

@@ -7,8 +7,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimpost.schemas import LONG, STRING, SchemaError, schema_of
-from claimpost.sources import folder_table
-from claimpost.sources.buckets import Index
 from claimpost.sources.files import NewFolder
 from claimpost.sources.folder_table import FolderTable
 from claimpost.sources.workspace import materialized, shared_folder
@@ -54,22 +52,6 @@ def test_upserts_replace_and_delete_by_key_and_survive_compaction(spark, out_dir
     assert bag(table.read()) == expected
 
 
-def test_a_lookup_reads_a_small_share_of_a_large_table(spark, out_dir, monkeypatch):
-    monkeypatch.setattr(folder_table, "MAX_UNBUCKETED_ROWS", 100)
-    rows = frame(spark, [(f"k{n}", n) for n in range(1_000)], SCHEMA)
-    table = FolderTable.starting_with(rows, out_dir, key=["key"], lookup_by="key")
-    table.compact(max_writes=100)
-    table.upsert(frame(spark, [("k1", -1)], SCHEMA), delete=rows.where("value = 2"))
-    table.compact()
-    table.upsert(frame(spark, [("k3", -3)], SCHEMA))
-
-    found = table.rows_for(rows.where("value < 4"))
-    assert bag(found) == bag([("k0", 0), ("k1", -1), ("k3", -3)])
-    assert table.count() == 999 and len(table.read().inputFiles()) > 16
-    assert len(table.rows_for(rows.where("value = 1")).inputFiles()) == 3
-    assert len(Index(rows, "key").rows_for(rows.where("value = 1")).inputFiles()) == 1
-
-
 def test_compaction_never_rewrites_what_it_merged_before(spark, out_dir):
     table = FolderTable.ensure(spark, out_dir, SCHEMA)
     for batch in range(6):

@@ -10,7 +10,6 @@ from pyspark.errors import StreamingQueryException
 
 from claimpost.jobs import JOBS, JOBS_BY_SUBJECT
 from claimpost.schemas import INPUT_SCHEMAS
-from claimpost.sources import folder_table
 from claimpost.sources.folder_table import FolderTable
 from claimpost.sources.streams import backfill_stream, read_stream
 from claimpost.statements import statement
@@ -51,7 +50,6 @@ def restart_checks(spark, tmp_path_factory, side_by_side):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(FolderTable, "compact", compact_and_stop_once)
         patch.setattr(runner, "COMPACT_AFTER_BATCHES", 2)
-        patch.setattr(folder_table, "MAX_UNBUCKETED_ROWS", 50)
         check = partial(check_restart, spark, tmp_path_factory.mktemp("streams"))
         checks = side_by_side(test_a_replayed_batch_and_late_rows_do_no_harm, check)
         wait(checks.values())
