@@ -67,7 +67,8 @@ def purge_deleted_claims(spark: SparkSession, location: str, stage_dir: str) ->
     if is_folder(location):
         raise ValueError("a table in a folder keeps its earlier files, so it cannot be purged")
     targets = {
-        name: open_target(spark, location, name, INPUT_SCHEMAS[name]) for name in PURGE_ORDER
+        name: open_target(spark, location, name, INPUT_SCHEMAS[name], in_place=True)
+        for name in PURGE_ORDER
     }
     for name, target in targets.items():
         resume_refresh(spark, f"{stage_dir}/{name}", target)

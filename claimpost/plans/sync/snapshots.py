@@ -1,4 +1,8 @@
-"""The serving tables that letter tools read, and the scheduled jobs that refresh them."""
+"""The serving tables that letter tools read, and the scheduled jobs that refresh them.
+
+A job's ``out_dir`` may be a folder, a JDBC URL or ``catalog:DATABASE``. In the last two, readers go
+from the old rows to the new in one step. Without one, the table is published in a new database.
+"""
 
 import logging
 from collections.abc import Callable
@@ -19,7 +23,7 @@ from claimpost.plans.sync.loading import (
     resume_refresh,
 )
 from claimpost.schemas import DATE, INT, LOCAL_TIME, LONG, STRING, schema_of
-from claimpost.sources.tables import open_target, read_table
+from claimpost.sources.tables import fresh_catalog_location, open_target, read_table
 from claimpost.sources.workspace import fresh_path
 
 log = logging.getLogger(__name__)
@@ -139,7 +143,7 @@ def acknowledgment_snapshot_sync(
 ) -> DataFrame:
     """Rebuild a serving table of acknowledgment data, under the same guard as the others."""
     extract = acknowledgment_dataset(spark, data_dir)
-    destination = out_dir or fresh_path(spark, "serving")
+    destination = out_dir or fresh_catalog_location(spark, "serving")
     target = open_target(spark, destination, "acknowledgment_snapshot", extract.schema)
     full_refresh(extract, target)
     return target.read()
@@ -150,7 +154,7 @@ def scheduled_sync_run(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     A scheduler starts the same syncs with ``claimpost sync``; see ``claimpost.cli``.
     """
-    destination = out_dir or fresh_path(spark, "serving")
+    destination = out_dir or fresh_catalog_location(spark, "serving")
     reports = [
         (sync.table, *astuple(sync.run(spark, data_dir, destination))) for sync in SCHEDULED_SYNCS
     ]
@@ -189,6 +193,6 @@ def positional_load(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def _synced(sync: Sync, spark: SparkSession, source: str, destination: str | None) -> DataFrame:
-    destination = destination or fresh_path(spark, "serving")
+    destination = destination or fresh_catalog_location(spark, "serving")
     sync.run(spark, source, destination)
     return open_target(spark, destination, sync.table, sync.schema).read()

@@ -1,13 +1,33 @@
-"""Serving tables in Spark's catalog."""
+"""Serving tables in Spark's catalog.
+
+A plain external Parquet table is refreshed by publishing: the new rows are written to a new folder,
+and one catalog statement then points the table at it. That is a single step at any number of files
+and on any file system. A reader sees all of the old rows or all of the new, also one that is under
+way or in another application, because the old files stay where they are::
+
+    claim_snapshot/                       where the table began
+    claim_snapshot.versions/rows-<time>/  one for each refresh
+"""
+
+import re
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from claimpost.schemas import conformed
+from claimpost.sources.files import Folder, NewFolder
 from claimpost.sources.identifiers import checked_table_name
+from claimpost.sources.parquet_table import RowCountCheck
+from claimpost.sources.workspace import fresh_name, fresh_path, write_counted
+
+_VERSIONS = ".versions"
+_PREVIOUS = "_previous.json"
 
 
 class CatalogTable:
-    """An existing catalog table. Whether a write is atomic depends on the table's format."""
+    """An existing catalog table that is written in place, as atomically as its format allows."""
 
     def __init__(self, spark: SparkSession, name: str):
         self.spark = spark
@@ -23,8 +43,8 @@ class CatalogTable:
     def count(self) -> int:
         return self.read().count()
 
-    def replace(self, rows: DataFrame) -> None:
-        self._padded(rows).write.insertInto(self.name, overwrite=True)
+    def replace(self, rows: DataFrame) -> object:
+        return self._padded(rows).write.insertInto(self.name, overwrite=True)
 
     def append(self, rows: DataFrame) -> None:
         self._padded(rows).write.insertInto(self.name, overwrite=False)
@@ -35,3 +55,93 @@ class CatalogTable:
     def _padded(self, rows: DataFrame) -> DataFrame:
         rest = self.schema.fields[len(rows.columns) :]
         return rows.select("*", *(F.lit(None).cast(f.dataType).alias(f.name) for f in rest))
+
+
+class PublishedTable(CatalogTable):
+    """An external Parquet table without partitions or buckets, which is replaced in one step."""
+
+    @classmethod
+    def create(cls, spark: SparkSession, name: str, schema: StructType, path: str) -> Self:
+        """Make an empty table in a folder that must be new."""
+        name, folder = checked_table_name(name), NewFolder(spark, path)
+        spark.catalog.createTable(name, folder.qualified_path, "parquet", schema)
+        return cls(spark, name)
+
+    @property
+    def location(self) -> str:
+        return _details(self.spark, self.name)["Location"].rstrip("/")
+
+    def replace(self, rows: DataFrame, *, check: RowCountCheck | None = None) -> int:
+        """Publish these rows in place of the table's, and return their number.
+
+        ``check`` sees that number before the table changes, and may raise to prevent it.
+        """
+        return self._publish(rows.toDF(*self.schema.names[: len(rows.columns)]), check)
+
+    def truncate(self) -> None:
+        self._publish(self.read().limit(0))
+
+    def roll_back(self) -> None:
+        """Serve the rows that the last refresh replaced again."""
+        previous = self._previous_location()
+        if previous is None or not Folder(self.spark, previous).exists():
+            raise FileNotFoundError(f"{self} has no earlier version")
+        self._point_at(previous)
+
+    def superseded_paths(self) -> list[str]:
+        """The versions that a retention job may delete: all that are older than the previous one."""
+        versions = Folder(self.spark, _versions_path(self.location))
+        previous = self._previous_location()
+        if not (previous or "").startswith(f"{versions.path}/"):
+            return []
+        return [versions / name for name in versions.names() if versions / name < previous]
+
+    def _publish(self, rows: DataFrame, check: RowCountCheck | None = None) -> int:
+        current = self.location
+        version = NewFolder(self.spark, f"{_versions_path(current)}/{fresh_name('rows')}")
+        try:
+            row_count = write_counted(conformed(rows, self.schema), version)
+            if check:
+                check(row_count)
+            version.write_json(_PREVIOUS, current)
+        except Exception:
+            version.remove()
+            raise
+        self._point_at(version.path)
+        return row_count
+
+    def _previous_location(self) -> str | None:
+        current = Folder(self.spark, self.location)
+        return current.read_json(_PREVIOUS) if current.contains(_PREVIOUS) else None
+
+    def _point_at(self, path: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION :path", {"path": path})
+
+
+def serving_table(spark: SparkSession, database: str, name: str, schema: StructType) -> CatalogTable:
+    """A table to load, which is published if it can be. A missing one is made with ``schema``."""
+    full_name = checked_table_name(f"{database}.{name}")
+    if not spark.catalog.tableExists(full_name):
+        home = spark.catalog.getDatabase(database).locationUri
+        return PublishedTable.create(spark, full_name, schema, f"{home}/{name.strip('`')}")
+    details = _details(spark, full_name)
+    is_plain = not details.keys() & {"# Partition Information", "Num Buckets"}
+    is_external_parquet = (details["Type"], details.get("Provider")) == ("EXTERNAL", "parquet")
+    return (PublishedTable if is_plain and is_external_parquet else CatalogTable)(spark, full_name)
+
+
+def fresh_database(spark: SparkSession, purpose: str) -> str:
+    """The name of a new database whose tables lie in the shared folder."""
+    name = re.sub(r"\W", "_", fresh_name(purpose)).lower()
+    spark.sql(f"CREATE DATABASE {name} LOCATION :path", {"path": fresh_path(spark, purpose)})
+    return name
+
+
+def _details(spark: SparkSession, name: str) -> dict[str, str]:
+    lines = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
+    return {line.col_name: line.data_type for line in lines}
+
+
+def _versions_path(location: str) -> str:
+    parent = location.rpartition("/")[0]
+    return parent if parent.endswith(_VERSIONS) else location + _VERSIONS

@@ -27,8 +27,13 @@ class Folder:
         return f"{self.path}/{name}"
 
     @property
-    def uri(self) -> str:
+    def qualified_path(self) -> str:
         """The path with its file system spelled out."""
+        return self._files.makeQualified(self._root).toString()
+
+    @property
+    def uri(self) -> str:
+        """The qualified path with special characters escaped."""
         return self._files.makeQualified(self._root).toUri().toASCIIString()
 
     def exists(self) -> bool:

@@ -1,101 +1,87 @@
-"""Relational databases as sources of extracts and as homes of serving tables."""
+"""Databases reached over JDBC, as sources of extracts and as homes of serving tables."""
 
-import re
-from collections.abc import Mapping, Sequence
-from contextlib import closing
+import math
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, Row, SparkSession
+import pyarrow as pa
+from py4j.java_gateway import JavaObject
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from claimpost.sources.databases import (
+    DIALECTS,
+    Dialect,
+    Parameters,
+    SqlDatabase,
+    Statement,
+    as_statement,
+)
 from claimpost.sources.identifiers import checked_table_name
-from claimpost.sources.sql_text import as_relation, substituted, text_parameters
-
-# The longest that one statement may run, and the number of rows that one insert batch carries.
-TIMEOUT_SECONDS = 180
-BATCH_ROWS = 10_000
-
-# A parameter is written :name or @name; two colons or at signs mean something else.
-_PARAMETER = r"(?<![:@\w])[:@]([A-Za-z_]\w*)"
-
-
-def range_conditions(column: str | None, cuts: Sequence[str]) -> list[str]:
-    """Conditions that divide all rows at rising ``cuts``; the first also takes the nulls."""
-    if not cuts:
-        return ["1 = 1"]
-    return [
-        f"{column} IS NULL OR {column} < {cuts[0]}",
-        *(f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts)),
-        f"{column} >= {cuts[-1]}",
-    ]
+from claimpost.sources.sql_text import as_relation, text_parameters, with_parameters
 
 
 @dataclass(frozen=True)
-class Database:
-    """A JDBC database. ``options`` are Spark's JDBC options, such as ``user`` and ``password``."""
+class Database(SqlDatabase):
+    """A JDBC database. ``options`` are Spark's JDBC options, such as ``user`` and ``password``.
+
+    Statements run at the ``isolation`` level, so that a snapshot sees an edit whole or not at all.
+    Where every statement has its own consistent view anyway, ``READ_COMMITTED`` will do.
+    """
 
-    spark: SparkSession
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
-    max_connections: int = 8
-    timeout_seconds: int = TIMEOUT_SECONDS
-    batch_rows: int = BATCH_ROWS
+    isolation: str = "SERIALIZABLE"
+
+    @property
+    def dialect(self) -> Dialect:
+        return DIALECTS.get(self.url.split(":")[1], Dialect())
 
     def spark_options(self) -> dict[str, str]:
         return {
             "url": self.url,
             "numPartitions": str(self.max_connections),
-            "queryTimeout": str(self.timeout_seconds),
+            "queryTimeout": str(math.ceil(self.timeout_seconds)),
             "fetchsize": str(self.batch_rows),
             "batchsize": str(self.batch_rows),
             "preferTimestampNTZ": "true",
             **self.options,
         }
 
-    def query_options(
-        self, sql: str, parameters: Mapping[str, object] | None = None
-    ) -> dict[str, str]:
-        """Spark's options for reading a query, which may open with ``WITH``.
+    def query_options(self, sql: str, parameters: Parameters = None) -> dict[str, str]:
+        """Spark's options for reading a query directly, without a snapshot.
 
-        Spark cannot bind parameters over JDBC, so each goes in as an escaped text literal.
+        Spark's reader cannot bind parameters, so here each goes in as an escaped text literal.
         """
-        values = text_parameters(parameters)
-
-        def value(found: re.Match) -> str:
-            return self.literal(values[found[1]]) if found[1] in values else found[0]
-
-        prelude, relation = as_relation(substituted(sql, _PARAMETER, value))
+        sql, _ = with_parameters(sql, text_parameters(parameters), self.literal)
+        prelude, relation = as_relation(sql)
         return {**self.spark_options(), "prepareQuery": prelude, "dbtable": relation}
 
-    def query(
-        self, sql: str, split_by: str | None = None, parameters: Mapping[str, object] | None = None
-    ) -> DataFrame:
-        """The whole result of a query that the database runs, with the result's own schema.
+    def query(self, sql: str, parameters: Parameters = None) -> DataFrame:
+        return self.spark.read.format("jdbc").options(**self.query_options(sql, parameters)).load()
 
-        ``split_by`` names a column of the result, best an indexed one, whose values are divided
-        among ``max_connections`` readers. The outer ranges are open and the first takes the nulls,
-        so every row is read exactly once.
-        """
-        options = self.query_options(sql, parameters)
-        unsplit = self._load(options)
-        if split_by is None:
-            return unsplit
+    def read_parts(self, table: str, conditions: Sequence[str]) -> DataFrame:
+        return self.spark.read.jdbc(
+            self.url, table, predicates=list(conditions), properties=self.spark_options()
+        )
 
-        split = {found.name.lower(): found for found in unsplit.schema}[split_by.lower()]
-        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
-        column = dialect.quoteIdentifier(split.name)
-        summary = f"MIN({column}) AS low, MAX({column}) AS high, COUNT({column}) AS filled"
-        low, high, filled = self._first_row(options, summary)
-        if low == high:
-            return unsplit
-        if isinstance(split.dataType, StringType):
-            ranges = range_conditions(column, self._text_cuts(options, column, filled))
-            return self.spark.read.jdbc(
-                self.url, options["dbtable"], predicates=ranges, properties=options
-            )
-        bounds = {"partitionColumn": split.name, "lowerBound": str(low), "upperBound": str(high)}
-        return self._load(options | bounds)
+    def execute(self, *statements: Statement | str) -> None:
+        with self._transaction() as connection:
+            for statement in statements:
+                with self._prepared(connection, as_statement(statement)) as command:
+                    command.executeUpdate()
+
+    def numbers(self, sql: str) -> list[tuple[int, ...]]:
+        with self._transaction() as connection, self._prepared(connection, Statement(sql)) as query:
+            result, rows = query.executeQuery(), []
+            places = range(1, result.getMetaData().getColumnCount() + 1)
+            while result.next():
+                rows.append(tuple(result.getLong(place) for place in places))
+            return rows
 
     def literal(self, text: str | None) -> str:
         """A text as a literal in the database's dialect."""
@@ -106,36 +92,41 @@ class Database:
         prefix = "N" if self.url.startswith("jdbc:sqlserver:") else ""
         return prefix + "'" + text.replace("'", "''") + "'"
 
-    def execute(self, statement: str) -> None:
-        """Run a statement that returns no rows."""
+    def quoted(self, column: str) -> str:
+        dialects = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects
+        return dialects.get(self.url).quoteIdentifier(column)
+
+    @contextmanager
+    def _transaction(self) -> Iterator[JavaObject]:
         java = self.spark._jvm.java
         properties = java.util.Properties()
         properties.putAll(dict(self.options))
+        level = getattr(java.sql.Connection, f"TRANSACTION_{self.isolation}")
         with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
-            with closing(connection.createStatement()) as command:
-                command.setQueryTimeout(self.timeout_seconds)
-                command.executeUpdate(statement)
-
-    def _text_cuts(self, options: dict[str, str], column: str, filled: int) -> list[str]:
-        """Literals that cut a text column into ranges of equal size, in the database's order."""
-        ordered = f"WHERE {column} IS NOT NULL ORDER BY {column}"
-        offsets = [filled * n // self.max_connections for n in range(1, self.max_connections)]
-        picks = (f"{ordered} OFFSET {offset} ROWS FETCH NEXT 1 ROWS ONLY" for offset in offsets)
-        return [self.literal(self._first_row(options, column, pick)[0]) for pick in picks]
-
-    def _first_row(self, options: dict[str, str], columns: str, clauses: str = "") -> Row:
-        """Select from the result that the options describe."""
-        relation = f"(SELECT {columns} FROM {options['dbtable']} {clauses}) picked"
-        return self._load(options | {"dbtable": relation}).first()
-
-    def _load(self, options: dict[str, str]) -> DataFrame:
-        return self.spark.read.format("jdbc").options(**options).load()
+            connection.setTransactionIsolation(level)
+            connection.setAutoCommit(False)
+            try:
+                yield connection
+            except BaseException:
+                connection.rollback()
+                raise
+            connection.commit()
+
+    @contextmanager
+    def _prepared(self, connection: JavaObject, statement: Statement) -> Iterator[JavaObject]:
+        with closing(connection.prepareStatement(statement.sql)) as command:
+            command.setQueryTimeout(math.ceil(self.timeout_seconds))
+            for place, value in enumerate(statement.values, 1):
+                command.setString(place, value)
+            yield command
 
 
 class DatabaseTable:
     """An existing database table. It is never dropped, so indexes, defaults and grants stay.
 
-    Each connection commits on its own, so a load that fails leaves the table partly filled.
+    Tasks load a work table, each marking its rows with its partition and attempt. One transaction
+    then moves a single attempt of each partition into the table. So readers never see part of a
+    load, a load that fails changes nothing, and a task that commits twice is counted once.
     """
 
     def __init__(self, database: Database, name: str):
@@ -147,20 +138,95 @@ class DatabaseTable:
         return self.name
 
     def read(self, split_by: str | None = None) -> DataFrame:
-        return self.database.query(f"SELECT * FROM {self.name}", split_by)
+        """The table's rows. Spark passes filters on, and reads them anew for each use.
+
+        ``split_by`` names a column, best an indexed one that no edit changes, whose values are
+        divided among the connections. The outer ranges are open and the first takes the nulls.
+        """
+        unsplit = self.database.query(f"SELECT * FROM {self.name}")
+        if split_by is None:
+            return unsplit
+
+        split = {found.name.lower(): found for found in unsplit.schema}[split_by.lower()]
+        column = self.database.quoted(split.name)
+        summary = f"MIN({column}) AS low, MAX({column}) AS high, COUNT({column}) AS filled"
+        low, high, filled = self._first_row(summary)
+        if low == high:
+            return unsplit
+        if isinstance(split.dataType, StringType):
+            ranges = _range_conditions(column, self._text_cuts(column, filled))
+            return self.database.read_parts(self.name, ranges)
+        bounds = {"partitionColumn": split.name, "lowerBound": str(low), "upperBound": str(high)}
+        reader = self.database.spark.read.format("jdbc").option("dbtable", self.name)
+        return reader.options(**self.database.spark_options(), **bounds).load()
 
     def count(self) -> int:
-        return int(self.database.query(f"SELECT COUNT(*) AS n FROM {self.name}").first()[0])
+        return self.database.numbers(f"SELECT COUNT(*) FROM {self.name}")[0][0]
 
     def replace(self, rows: DataFrame) -> None:
-        self.truncate()
-        self.append(rows)
+        # Unlike TRUNCATE, DELETE is part of the transaction in every database.
+        self._load(rows, f"DELETE FROM {self.name}")
 
     def append(self, rows: DataFrame) -> None:
         """Insert rows in batches. Columns that they lack take the table's defaults."""
-        writer = rows.write.format("jdbc").options(**self.database.spark_options())
-        writer.option("dbtable", self.name).mode("append").save()
+        self._load(rows)
 
     def truncate(self) -> None:
         # Spark's own truncate option falls back to dropping the table in some dialects.
         self.database.execute(f"TRUNCATE TABLE {self.name}")
+
+    def _load(self, rows: DataFrame, *preparations: str) -> None:
+        names = self.schema.names[: len(rows.columns)]
+        columns = ", ".join(map(self.database.quoted, names))
+        marks = "CAST(0 AS DECIMAL(19)) AS load_part, CAST(0 AS DECIMAL(19)) AS load_attempt"
+        shape = f"{columns}, {marks}", f"SELECT * FROM {self.name}"
+        with self.database.work_table("load", *shape) as stage:
+            self._stage(rows.toDF(*names), stage)
+            move = f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {stage}"
+            moves = [f"{move} WHERE load_attempt = {each}" for each in self._whole_attempts(stage)]
+            self.database.execute(*preparations, *moves)
+
+    def _stage(self, rows: DataFrame, stage: str) -> None:
+        marked = rows.coalesce(self.database.max_connections).withColumn("_task", _running_task())
+        writer = marked.select("*", "_task.*").drop("_task").write.format("jdbc")
+        writer.options(**self.database.spark_options(), dbtable=stage).mode("append").save()
+
+    def _whole_attempts(self, stage: str) -> list[int]:
+        """For each partition the attempt with the most rows, since any other broke off."""
+        attempts = self.database.numbers(
+            f"SELECT load_part, COUNT(*), load_attempt FROM {stage} GROUP BY load_part, load_attempt"
+        )
+        return list({part: attempt for part, _, attempt in sorted(attempts)}.values())
+
+    def _text_cuts(self, column: str, filled: int) -> list[str]:
+        """Literals that cut a text column into ranges of equal size, in the database's order."""
+        ordered, shares = f"WHERE {column} IS NOT NULL ORDER BY {column}", self.database.max_connections
+        offsets = [filled * share // shares for share in range(1, shares)]
+        picks = (f"{ordered} OFFSET {offset} ROWS FETCH NEXT 1 ROWS ONLY" for offset in offsets)
+        return [self.database.literal(self._first_row(column, pick)[0]) for pick in picks]
+
+    def _first_row(self, columns: str, clauses: str = "") -> Row:
+        return self.database.query(f"SELECT {columns} FROM {self.name} {clauses}").first()
+
+
+def _range_conditions(column: str, cuts: Sequence[str]) -> list[str]:
+    """Conditions that divide all rows at rising ``cuts``; the first also takes the nulls."""
+    if not cuts:
+        return ["1 = 1"]
+    return [
+        f"{column} IS NULL OR {column} < {cuts[0]}",
+        *(f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts)),
+        f"{column} >= {cuts[-1]}",
+    ]
+
+
+def _running_task() -> Column:
+    """The partition that a row is in, and the attempt at it, which is unique in the application."""
+
+    @F.arrow_udf("load_part long, load_attempt long")
+    def running_task(rows: pa.Array) -> pa.Array:
+        task = TaskContext.get()
+        marks = {"load_part": task.partitionId(), "load_attempt": task.taskAttemptId()}
+        return pa.repeat(marks, len(rows))
+
+    return running_task.asNondeterministic()(F.lit(True))

@@ -9,6 +9,8 @@ MAX_PARAMETER_LENGTH = 256
 # Comments, then string literals and quoted names: nothing inside them is SQL.
 _COMMENT = r"--[^\n]*|/\*.*?\*/"
 _OPAQUE = re.compile(rf"""({_COMMENT})|'[^']*'|"[^"]*"|`[^`]*`|\[[^\]]*\]""", re.DOTALL)
+# A parameter is written :name or @name; two colons or at signs mean something else.
+_PARAMETER = r"(?<![:@\w])[:@]([A-Za-z_]\w*)"
 
 
 def text_parameters(parameters: Mapping[str, object] | None) -> dict[str, str | None]:
@@ -20,6 +22,21 @@ def text_parameters(parameters: Mapping[str, object] | None) -> dict[str, str |
     return values
 
 
+def with_parameters(
+    sql: str, values: Mapping[str, str | None], written: Callable[[str | None], str]
+) -> tuple[str, list[str | None]]:
+    """The text with each parameter as ``written(value)``, and the values in their order there."""
+    used = []
+
+    def replacement(found: re.Match) -> str:
+        if found[1] not in values:
+            return found[0]
+        used.append(values[found[1]])
+        return written(used[-1])
+
+    return substituted(sql, _PARAMETER, replacement), used
+
+
 def substituted(sql: str, pattern: str, replacement: Callable[[re.Match], str]) -> str:
     """Replace a pattern outside comments and quotes. What is put in is not searched again."""
     pieces, done = [], 0
@@ -42,7 +59,7 @@ def as_relation(sql: str) -> tuple[str, str]:
             if depth == 0 and token[0] != ")":
                 start = token.start()
                 break
-    return sql[:start], f"({sql[start : len(masked)]}\n) result_rows"
+    return substituted(sql[:start], ";", lambda _: " "), f"({sql[start : len(masked)]}\n) result_rows"
 
 
 def _masked(sql: str) -> str:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
 from claimpost.schemas import INPUT_SCHEMAS, SchemaError, column_named, resolve_schema
-from claimpost.sources.catalog import CatalogTable
+from claimpost.sources.catalog import CatalogTable, fresh_database, serving_table
 from claimpost.sources.identifiers import checked_table_name
 from claimpost.sources.jdbc import Database, DatabaseTable
 from claimpost.sources.parquet_table import ParquetTable
@@ -136,13 +136,25 @@ def settings_rows(table: DataFrame, name: str) -> list[Row]:
     return rows
 
 
-def open_target(spark: SparkSession, location: str, name: str, schema: StructType) -> Target:
-    """A serving table. In a folder it is created with ``schema`` if it is not there yet."""
+def fresh_catalog_location(spark: SparkSession, purpose: str) -> str:
+    """A new catalog database in the shared folder, for a job that was given no destination."""
+    return _CATALOG + fresh_database(spark, purpose)
+
+
+def open_target(
+    spark: SparkSession, location: str, name: str, schema: StructType, *, in_place: bool = False
+) -> Target:
+    """A serving table. Unless it is in a database, it is created with ``schema`` if need be.
+
+    A catalog table that is written ``in_place`` must exist, and keeps no earlier version.
+    """
     if is_folder(location):
         return ParquetTable.ensure(spark, f"{location}/{checked_table_name(name)}", schema)
     if is_database(location):
         return DatabaseTable(Database(spark, location), name)
-    return _catalog_table(spark, location, name)
+    if in_place:
+        return _catalog_table(spark, location, name)
+    return serving_table(spark, location.removeprefix(_CATALOG), name, schema)
 
 
 def _stored_table(spark: SparkSession, location: str, name: str, split_by: str) -> DataFrame:

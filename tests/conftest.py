@@ -1,10 +1,12 @@
 import os
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from claimpost.session import build_session
+from claimpost.sources.jdbc import Database, DatabaseTable
 from tests.awkward import awkward_tables
 from tests.support import write_tables
 
@@ -82,8 +84,26 @@ def side_by_side(request):
 
 @pytest.fixture
 def counted_reads(spark):
-    """Have Parquet read in the way that Hadoop's file statistics count."""
-    settings, name = spark._jsc.hadoopConfiguration(), "parquet.hadoop.vectored.io.enabled"
-    settings.set(name, "false")
+    """Have Parquet read in a way that Hadoop's file statistics count, and with little to spare."""
+    hadoop = spark._jsc.hadoopConfiguration()
+    settings = {"parquet.hadoop.vectored.io.enabled": "false", "io.file.buffer.size": "1024"}
+    before = {name: hadoop.get(name) for name in settings}
+    for name, value in settings.items():
+        hadoop.set(name, value)
     yield
-    settings.unset(name)
+    for name, value in before.items():
+        hadoop.unset(name) if value is None else hadoop.set(name, value)
+
+
+@pytest.fixture
+def database(spark):
+    """An in-memory Derby inside the test's own JVM; it has no server and no port."""
+    return Database(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", max_connections=4)
+
+
+@pytest.fixture
+def database_table(database):
+    database.execute(
+        "CREATE TABLE serving (name VARCHAR(8), amount BIGINT, note VARCHAR(8) DEFAULT 'sync')"
+    )
+    return DatabaseTable(database, "serving")

@@ -1,7 +1,7 @@
 """Guarded refreshes and positional loads, on every kind of target.
 
-The databases are an in-memory Derby inside the test's own JVM and an in-memory SQLite; neither has
-a server or a port.
+The databases are an in-memory Derby inside the test's own JVM and an SQLite file; neither has a
+server or a port.
 """
 
 import sqlite3
@@ -28,7 +28,7 @@ from claimpost.plans.sync.snapshots import (
     positional_load,
 )
 from claimpost.schemas import INPUT_SCHEMAS, LONG, STRING, SchemaError, schema_of
-from claimpost.sources.catalog import CatalogTable
+from claimpost.sources.catalog import CatalogTable, PublishedTable
 from claimpost.sources.dbapi import DbApiDatabase
 from claimpost.sources.files import Folder
 from claimpost.sources.identifiers import checked_table_name
@@ -39,19 +39,6 @@ from tests.support import bag, frame, write_tables
 EARLIER = [("old", 1), ("old", 1), ("older", 2)]
 
 
-@pytest.fixture
-def database(spark):
-    return Database(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", max_connections=4)
-
-
-@pytest.fixture
-def database_table(database):
-    database.execute(
-        "CREATE TABLE serving (name VARCHAR(8), amount BIGINT, note VARCHAR(8) DEFAULT 'sync')"
-    )
-    return DatabaseTable(database, "serving")
-
-
 @pytest.fixture
 def parquet_table(spark, out_dir):
     return ParquetTable.ensure(spark, out_dir, schema_of(name=STRING, amount=LONG, note=STRING))
@@ -64,7 +51,13 @@ def catalog_table(spark):
     return CatalogTable(spark, name)
 
 
-@pytest.fixture(params=["parquet_table", "catalog_table", "database_table"])
+@pytest.fixture
+def published_table(spark, out_dir):
+    schema = schema_of(name=STRING, amount=LONG, note=STRING)
+    return PublishedTable.create(spark, f"serving_{uuid.uuid4().hex}", schema, out_dir)
+
+
+@pytest.fixture(params=["parquet_table", "catalog_table", "published_table", "database_table"])
 def target(spark, request):
     table = request.getfixturevalue(request.param)
     table.append(frame(spark, EARLIER, "name string, amount long"))
@@ -196,7 +189,8 @@ def test_a_conversion_that_would_change_the_value_is_refused(spark, kind, exact,
 
 def test_rows_that_a_database_took_twice_are_noticed(spark, database_table, monkeypatch):
     append = database_table.append
-    monkeypatch.setattr(database_table, "append", lambda rows: append(rows.union(rows)))
+    for method in ("append", "replace"):
+        monkeypatch.setattr(database_table, method, lambda rows: append(rows.union(rows)))
     for load in (full_refresh, append_by_position):
         with pytest.raises(RuntimeError, match="rows instead of"):
             load(spark.range(3), database_table)
@@ -220,9 +214,10 @@ def test_parallel_readers_fetch_every_row_once(database, split_by):
     database.execute("CREATE TABLE losses (id BIGINT, lost DATE, name VARCHAR(20))")
     database.execute(f"INSERT INTO losses VALUES {values}, (NULL, NULL, NULL), (0, NULL, 'O''V')")
 
-    sql = "SELECT * FROM losses -- all of them"
-    assert database.query(sql, split_by).rdd.getNumPartitions() == 4
-    assert bag(fetch(database, sql, split_by)) == bag([*rows, (None,) * 3, (0, None, "O'V")])
+    expected = bag([*rows, (None,) * 3, (0, None, "O'V")])
+    split = DatabaseTable(database, "losses").read(split_by)
+    assert split.rdd.getNumPartitions() == 4 and bag(split) == expected
+    assert bag(fetch(database, "SELECT * FROM losses -- all of them")) == expected
 
 
 def test_input_tables_can_lie_in_a_database_or_the_catalog(spark, database):
@@ -290,12 +285,12 @@ def test_jdbc_options_carry_the_with_clause_the_parameters_and_the_limits(spark)
         Database(spark, "jdbc:sqlserver://db.test").query_options(sql, {"id": "n" * 257})
 
 
-def test_a_python_client_binds_parameters_and_is_stopped_at_the_time_limit(spark, parquet_table):
-    connect = partial(sqlite3.connect, ":memory:")
+def test_a_python_client_binds_parameters_and_stops_at_the_limit(spark, parquet_table, tmp_path):
+    connect = partial(sqlite3.connect, tmp_path / "source.db")
     counting = "WITH RECURSIVE up(n) AS (SELECT 1 UNION ALL SELECT n + 1 FROM up{})"
     sql = counting.format(" LIMIT 9") + " SELECT :name AS who, nullif(n, 5) AS n FROM up;"
     database = DbApiDatabase(spark, connect, max_connections=3, batch_rows=2)
-    assert sync_query(database, sql, parquet_table, {"name": "O'; --"}, "n").loaded_rows == 9
+    assert sync_query(database, sql, parquet_table, {"name": "O'; --"}).loaded_rows == 9
     assert contents(parquet_table) == bag(("O'; --", None if n == 5 else n) for n in range(1, 10))
 
     impatient = DbApiDatabase(spark, connect, timeout_seconds=0.2)
