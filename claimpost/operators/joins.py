@@ -29,6 +29,11 @@ _LEFT_PRINT = "_fingerprint_of_left"
 _RIGHT_PRINT = "_fingerprint_of_right"
 
 
+def fingerprint(keys: Sequence[str]) -> Column:
+    """One bigint for the keys, which is null if any of them is."""
+    return F.when(reduce(operator.and_, map(F.isnotnull, keys)), F.xxhash64(*keys))
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -45,19 +50,28 @@ def lookup(
     if mismatched := [key for key in keys if row_types[key] != table_types[key]]:
         raise TypeError(f"join keys must have the same type on both sides: {mismatched}")
 
-    fingerprint = F.xxhash64(*keys)
-    if not null_safe:
-        fingerprint = F.when(reduce(operator.and_, map(F.isnotnull, keys)), fingerprint)
-    partners = {key: f"_right_{key}" for key in keys}
-    right = table.withColumn(_RIGHT_PRINT, fingerprint).withColumnsRenamed(partners)
-    # Spark would take a plain equality for one more column to shuffle and sort on.
-    same_keys = [
-        F.coalesce(F.col(key) == F.col(partner), F.isnull(key) & F.isnull(partner))
-        for key, partner in partners.items()
-    ]
-    condition = [F.col(_LEFT_PRINT) == F.col(_RIGHT_PRINT), *same_keys]
-    joined = rows.withColumn(_LEFT_PRINT, fingerprint).join(right, condition, how)
-    return joined.drop(_LEFT_PRINT, _RIGHT_PRINT, *partners.values())
+    hashed = F.xxhash64(*keys) if null_safe else fingerprint(keys)
+    left, right = rows.withColumn(_LEFT_PRINT, hashed), table.withColumn(_RIGHT_PRINT, hashed)
+    return _join_by_prints(left, right, keys, how)
+
+
+def bucketed_lookup(
+    rows: DataFrame, table: DataFrame, bucket_key: str, busy: DataFrame, keys: Sequence[str]
+) -> DataFrame:
+    """A left ``lookup`` in a table with one row per key, which is not shuffled.
+
+    The table is bucketed by ``bucket_key``, the ``fingerprint`` of its keys. Spark cannot split a
+    bucket's task, so the hot keys are listed in ``busy``, with the table's other columns or nulls,
+    and that is broadcast. Their rows, like those with a null key, are dealt over all buckets.
+    """
+    values = [column for column in busy.columns if column not in keys]
+    found = F.struct(*values)
+    marked = lookup(rows, F.broadcast(busy.select(*keys, found.alias("_busy"))), keys)
+    bucket = F.coalesce(F.when(F.isnull("_busy"), fingerprint(keys)), F.xxhash64(*rows.columns))
+    stored = table.select(F.col(bucket_key).alias(_RIGHT_PRINT), *keys, found.alias("_stored"))
+    joined = _join_by_prints(marked.withColumn(_LEFT_PRINT, bucket), stored, keys, "left")
+    either = F.coalesce("_busy", "_stored")
+    return joined.select(*rows.columns, *(either[column].alias(column) for column in values))
 
 
 def matched(
@@ -117,5 +131,17 @@ def aggregate_by_text(rows: DataFrame, keys: Sequence[str], *aggregates: Column)
 
     The fingerprint leads the sort, so that few comparisons have to read the text.
     """
-    fingerprint = F.xxhash64(*keys).alias(_LEFT_PRINT)
-    return rows.groupBy(fingerprint, *keys).agg(*aggregates).drop(_LEFT_PRINT)
+    hashed = F.xxhash64(*keys).alias(_LEFT_PRINT)
+    return rows.groupBy(hashed, *keys).agg(*aggregates).drop(_LEFT_PRINT)
+
+
+def _join_by_prints(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    partners = {key: f"_right_{key}" for key in keys}
+    # Spark would take a plain equality for one more column to shuffle and sort on.
+    same_keys = [
+        F.coalesce(F.col(key) == F.col(partner), F.isnull(key) & F.isnull(partner))
+        for key, partner in partners.items()
+    ]
+    condition = [F.col(_LEFT_PRINT) == F.col(_RIGHT_PRINT), *same_keys]
+    joined = left.join(right.withColumnsRenamed(partners), condition, how)
+    return joined.drop(_LEFT_PRINT, _RIGHT_PRINT, *partners.values())

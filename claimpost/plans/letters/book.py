@@ -1,7 +1,7 @@
 """Claims together with their vehicles and coverage: the base of every letter."""
 
 from dataclasses import dataclass, replace
-from typing import Self
+from typing import Protocol, Self, runtime_checkable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +12,16 @@ from claimpost.operators.joins import lookup, matched, with_children
 from claimpost.plans.coverage.pivot import pivot_coverages
 from claimpost.sources.tables import Location, read_tables
 
+# The columns by which coverage is found, and the names of their normalized forms.
+COVERAGE_KEYS = {"policy_number": "_policy_key", "vin": "_vin_key"}
+
+
+@runtime_checkable
+class BookSource(Protocol):
+    """A location that has a better way to its book than reading the three tables."""
+
+    def book(self, spark: SparkSession) -> "Book": ...
+
 
 @dataclass(frozen=True)
 class Book:
@@ -23,9 +33,18 @@ class Book:
     case_sensitive: bool = False
 
     @classmethod
-    def read(cls, spark: SparkSession, location: Location) -> Self:
+    def read(cls, spark: SparkSession, location: Location) -> "Book":
+        if isinstance(location, BookSource):
+            return location.book(spark)
         return cls(*read_tables(spark, location, "claims", "vehicles", "coverages"))
 
+    def around(self, requests: DataFrame) -> Self:
+        """Of a book as it was read, a part with at least the claims that ``requests`` name.
+
+        Source tables offer no way to skip other claims, so here that is the whole book.
+        """
+        return self
+
     def only(self, wanted: DataFrame, row_count: int) -> Self:
         """The book of the claims in ``wanted``, which is stored and has at most ``row_count`` rows.
 
@@ -49,14 +68,20 @@ class Book:
 
     def with_coverage(self, rows: DataFrame) -> DataFrame:
         """Add the amounts and state for each row's policy and VIN, and ``is_covered``."""
-        keys = {"policy_number": "_policy_key", "vin": "_vin_key"}
+        keys = {
+            key: normalized(raw, case_sensitive=self.case_sensitive)
+            for raw, key in COVERAGE_KEYS.items()
+        }
+        return self.join_coverage(rows.withColumns(keys)).fillna({"is_covered": False}).drop(*keys)
+
+    def keyed_coverage(self) -> DataFrame:
+        """Each insured vehicle's amounts and state under ``COVERAGE_KEYS``, with ``is_covered``."""
         pivot = pivot_coverages(self.coverages, case_sensitive=self.case_sensitive)
-        pivot = pivot.withColumnsRenamed(keys).withColumn("is_covered", F.lit(True))
-        keyed = rows.withColumns(
-            {key: normalized(raw, case_sensitive=self.case_sensitive) for raw, key in keys.items()}
-        )
-        covered = lookup(keyed, pivot, list(keys.values()))
-        return covered.fillna({"is_covered": False}).drop(*keys.values())
+        return pivot.withColumnsRenamed(COVERAGE_KEYS).withColumn("is_covered", F.lit(True))
+
+    def join_coverage(self, keyed: DataFrame) -> DataFrame:
+        """A left join to ``keyed_coverage``."""
+        return lookup(keyed, self.keyed_coverage(), list(COVERAGE_KEYS.values()))
 
     def letter_rows(self) -> DataFrame:
         """One row per claim and vehicle row, or per claim without any, with label and coverage."""

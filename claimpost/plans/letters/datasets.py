@@ -29,7 +29,7 @@ def letter_data(book: Book) -> DataFrame:
 
 def look_up_claims(book: Book, requests: DataFrame) -> DataFrame:
     """The acknowledgment data of every claim whose number is a ``claim_number`` of ``requests``."""
-    number = number_key()
+    book, number = book.around(requests), number_key()
     requested = matched(book.claims.select("*", number), requests.select(number), ["number_key"])
     found = book.only(*materialize_counted(requested.select("claim_id")))
     return letter_data(found).select("claim_id", *ACKNOWLEDGMENT_COLUMNS)

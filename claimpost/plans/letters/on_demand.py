@@ -36,6 +36,7 @@ def answer_numbers(
     asked = book.claims.sparkSession.createDataFrame(entries).withColumns(
         dict.fromkeys(["asked_type", "letter_type"], F.lit(letter_type).cast("string"))
     )
+    book = book.around(asked)
     numbered = book.claims.select("*", number_key())
     named = matched(numbered, asked.select(number_key()), ["number_key"], len(entries))
     routed = materialize(route(asked, claim_index(named)))

@@ -65,6 +65,12 @@ def executed_plan(result):
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan")[0]
 
 
+def file_bytes_read(spark):
+    """All that this process has read from files so far; see the fixture ``counted_reads``."""
+    statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics()
+    return statistics.get("file").getLong("bytesRead")
+
+
 def edit_distance(left, right):
     row = list(range(len(right) + 1))
     for i, a in enumerate(left, 1):

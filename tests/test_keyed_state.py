@@ -22,7 +22,7 @@ from claimpost.streaming.letters import ANSWERS, LetterDesk, start_answering, st
 from claimpost.streaming.tables import start_merging_changes
 from claimpost.streaming.waiting import WaitingRoom
 from tests.awkward import START
-from tests.support import assert_matches_sql, bag, write_file, write_tables
+from tests.support import assert_matches_sql, bag, file_bytes_read, write_file, write_tables
 
 TEMPLATE = Template("denial", "Claim {claim_number}", "Dear {insured_name}", "{vehicle}")
 INTERVAL = "50 milliseconds"
@@ -101,14 +101,13 @@ def merging(spark, data_dir, inbox, out_dir):
 
 def bytes_read(spark, queries):
     """All that has been read so far, from files and from the queries' state stores."""
-    statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics()
     operators = [op for q in queries for batch in q.recentProgress for op in batch.stateOperators]
     from_state = sum(
         operator.customMetrics[name]
         for operator in operators
         for name in ("rocksdbTotalBytesRead", "rocksdbTotalBytesReadThroughIterator")
     )
-    return statistics.get("file").getLong("bytesRead") + from_state
+    return file_bytes_read(spark) + from_state
 
 
 def cost_of_a_batch(spark, folder, start, size):
