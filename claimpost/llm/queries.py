@@ -18,13 +18,23 @@ from claimpost.llm.simhash import near_duplicate_groups
 from claimpost.llm.suffix_dedup import remove_repeated_passages
 from claimpost.llm.token_store import TokenStore
 from claimpost.llm.toxicity import MAX_SCORE, ToxicityModel
+from claimpost.llm.url_filter import ALLOW, BLOCK, Rule, UrlModel, filter_urls, labelled_by_rules
+from claimpost.llm.vector_codes import ProductQuantizer
+from claimpost.llm.whitening import Whitener
 from claimpost.operators.joins import lookup
 from claimpost.sources.tables import read_any_table, table_path
-from claimpost.sources.workspace import fresh_path
+from claimpost.sources.workspace import fresh_path, materialize
 
 QUALITY_THRESHOLD = 0.3
 WORD_TOKENIZER, END_ID = "word_bpe_49k.json", 2
 PIECE_MODEL = "piece_bpe_32k.model"
+URL_RULES = (
+    Rule(ALLOW, "com", "/"),
+    Rule(BLOCK, "example.com", "/en/"),
+    Rule(ALLOW, "www.example.com", "/en/"),
+    Rule(BLOCK, "net", "/es/"),
+    Rule(BLOCK, "net", "/fr/"),
+)
 
 # By default a batch of texts takes up to 64 MB, several times over and outside the executor's heap.
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -141,6 +151,45 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each of the ``embeddings`` as a four-byte code, with its error and that of its whole label."""
+    embeddings = corpus_table(spark, data_dir, "embeddings")
+    quantizer = ProductQuantizer.fit(embeddings)
+    coded = materialize(quantizer.encode(embeddings, ["vec_id", "label"]))
+    by_label = coded.groupBy("label").agg(F.sum("error").alias("label_error"))
+    return lookup(coded, by_label, ["label"], null_safe=True).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(quantizer.sha256).alias("codebooks_sha256"),
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each of the ``pages`` is allowed. The URLs that a rule fits teach the model."""
+    pages = corpus_table(spark, data_dir, "pages")
+    return filter_urls(pages, URL_RULES, UrlModel.fit(labelled_by_rules(pages, URL_RULES)))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A row for each of the ``embeddings`` and each principal component, with the fit's figures."""
+    embeddings = corpus_table(spark, data_dir, "embeddings")
+    whitener = Whitener.fit(embeddings)
+    numbered = F.posexplode("whitened").alias("place", "whitened")
+    coordinates = whitener.transform(embeddings).select("vec_id", "deviation", numbered)
+    shares = F.lit(whitener.explained.tolist()).cast("array<double>")
+    return coordinates.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(whitener.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        shares[F.col("place")].alias("explained"),
+        F.lit(whitener.identity_error).alias("identity_error"),
+    )
+
+
 def _predictions(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
     scored = texts_of(docs).select("doc_id", held_out().alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

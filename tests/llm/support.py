@@ -1,5 +1,6 @@
 """Small corpora for the tests. All their words, names and numbers are made up."""
 
+import math
 import random
 
 from tests.support import frame
@@ -7,7 +8,8 @@ from tests.support import frame
 DOCS = "doc_id long, text string"
 
 # Names that the operators use for their own columns, and one that needs quoting.
-CLASHING_COLUMNS = "row kept digest text_hash score serial fingerprint rank kind start a.b".split()
+CLASHING_COLUMNS = """row kept digest text_hash score serial fingerprint rank kind start code error
+whitened a.b""".split()
 
 ODD_TEXTS = [
     None,
@@ -46,3 +48,24 @@ def documents(spark, rows, partitions=3):
     """Rows of ``doc_id`` and ``text``, with further columns whose names could clash."""
     docs = frame(spark, rows, DOCS).repartition(partitions)
     return docs.select("*", *(docs.doc_id.cast("string").alias(name) for name in CLASHING_COLUMNS))
+
+
+def odd_vectors(width):
+    """Unusable, short and empty vectors, a repeated row, and rows that share or lack an id."""
+    ones, flaws = [1.0] * width, [None, math.nan, math.inf, -math.inf]
+    rows = [(-n, [*ones[1:], flaw], 1) for n, flaw in enumerate(flaws, 1)]
+    rows += [(-5, None, 1), (-6, [], 1), (-7, [-0.25], None)]
+    return [*rows, (-8, ones, 2), (-8, ones, 2), (-8, [0.5] * width, 2), (None, [-2.0] * width, 7)]
+
+
+def usable(rows):
+    """The rows whose vector is all finite numbers."""
+    whole = [row for row in rows if row[1] is not None and None not in row[1]]
+    return [row for row in whole if all(map(math.isfinite, row[1]))]
+
+
+def embeddings(spark, rows, partitions=3):
+    """Rows of ``vec_id``, ``embedding`` and ``label``, with columns whose names could clash."""
+    table = frame(spark, rows, "vec_id long, embedding array<float>, label int")
+    clashing = (table.vec_id.cast("string").alias(name) for name in CLASHING_COLUMNS)
+    return table.repartition(partitions).select("*", *clashing)
