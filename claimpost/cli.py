@@ -5,17 +5,22 @@ import inspect
 import logging
 import os
 from collections.abc import Sequence
+from contextlib import nullcontext
 from dataclasses import replace
+from datetime import datetime
 from pathlib import Path
 
 from claimpost.jobs import JOBS, JOBS_BY_SUBJECT
 from claimpost.plans.changes.purge import purge_deleted_claims
+from claimpost.plans.letters.archive import letter_archive
 from claimpost.plans.letters.on_demand import letters_on_demand
+from claimpost.plans.letters.prepared import PreparedSource, prepare_book
 from claimpost.plans.letters.routing import OK
 from claimpost.plans.sync.extracts import query_extract
 from claimpost.plans.sync.loading import append_by_position, full_refresh
 from claimpost.plans.sync.snapshots import SCHEDULED_SYNCS, TRIAL_SYNC
 from claimpost.session import build_session
+from claimpost.sources.catalog import PublishedTable
 from claimpost.sources.jdbc import Database
 from claimpost.sources.parquet_table import store
 from claimpost.sources.tables import Location, MappedSource, is_folder, open_target
@@ -45,18 +50,32 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _source(arguments: argparse.Namespace) -> Location:
+    source = arguments.source
     if arguments.mapping:
-        return MappedSource.from_file(arguments.source, arguments.mapping)
-    return arguments.source
+        source = MappedSource.from_file(source, arguments.mapping)
+    return PreparedSource.of(source, arguments.prepared) if arguments.prepared else source
 
 
-def _letters(arguments: argparse.Namespace) -> None:
+def _folder(arguments: argparse.Namespace, contents: str) -> str:
     if not is_folder(arguments.destination):
-        raise ValueError("the destination of letters must be a folder")
+        raise ValueError(f"the destination of {contents} must be a folder")
+    return arguments.destination
+
+
+def _prepare(arguments: argparse.Namespace) -> None:
+    path = _folder(arguments, "a prepared book")
+    prepare_book(build_session("claimpost prepare"), _source(arguments), path)
+
+
+def _archive(arguments: argparse.Namespace) -> None:
+    out_dir, spark = _folder(arguments, "an archive"), build_session("claimpost archive")
+    letter_archive(spark, _source(arguments), out_dir, before=arguments.before)
+
+
+def _letters(arguments: argparse.Namespace) -> None:
+    out_dir = _folder(arguments, "letters")
     spark, numbers = build_session("claimpost letters"), arguments.claim_numbers
-    answers = letters_on_demand(
-        spark, _source(arguments), arguments.letter_type, numbers, arguments.destination
-    )
+    answers = letters_on_demand(spark, _source(arguments), arguments.letter_type, numbers, out_dir)
     statuses = answers.orderBy("position").select("claim_number", "status").take(len(numbers))
     for number, status in statuses:
         print(f"{number}\t{status}")
@@ -92,23 +111,35 @@ def _load(arguments: argparse.Namespace) -> None:
     sql = arguments.sql_file.read_text(encoding="utf-8")
     parameters = dict(arguments.param)
     if arguments.in_database:
-        extract = Database(spark, arguments.source).query(sql, arguments.split_by, parameters)
+        source = Database(
+            spark,
+            arguments.source,
+            max_connections=arguments.connections,
+            work_schema=arguments.work_schema,
+            read_only=arguments.read_only,
+        )
+        result = source.snapshot(sql, parameters)
     else:
-        extract = query_extract(spark, _source(arguments), sql=sql, parameters=parameters)
-    target = open_target(spark, arguments.destination, arguments.table, extract.schema)
-    (append_by_position if arguments.append else full_refresh)(extract, target)
+        result = nullcontext(query_extract(spark, _source(arguments), sql=sql, parameters=parameters))
+    with result as extract:
+        target = open_target(spark, arguments.destination, arguments.table, extract.schema)
+        (append_by_position if arguments.append else full_refresh)(extract, target)
+
+
+def _roll_back(arguments: argparse.Namespace) -> None:
+    table = PublishedTable(build_session("claimpost roll-back"), arguments.table)
+    table.roll_back()
+    log.info("%s serves its earlier %d rows again", table, table.count())
 
 
 def _run(arguments: argparse.Namespace) -> None:
-    if not is_folder(arguments.destination):
-        raise ValueError("the destination of a job must be a folder")
-    job = JOBS[arguments.job]
+    job, out_dir = JOBS[arguments.job], _folder(arguments, "a job")
     spark = build_session(f"claimpost {arguments.job}")
     log.info("%s: started", arguments.job)
     if "out_dir" in inspect.signature(job).parameters:
-        result = job(spark, _source(arguments), out_dir=arguments.destination)
+        result = job(spark, _source(arguments), out_dir=out_dir)
     else:
-        result = store(job(spark, _source(arguments)), f"{arguments.destination}/{arguments.job}")
+        result = store(job(spark, _source(arguments)), f"{out_dir}/{arguments.job}")
     if arguments.show:
         result.show(arguments.show, truncate=60)
     log.info("%s: finished", arguments.job)
@@ -134,6 +165,7 @@ def _parser() -> argparse.ArgumentParser:
     locations.add_argument(
         "--mapping", type=Path, help="a JSON file with the source's own table and column names"
     )
+    locations.add_argument("--prepared", metavar="FOLDER", help="use the book prepared there")
 
     parser = argparse.ArgumentParser(prog="claimpost")
     parser.add_argument("--log-file", type=Path, help="also append the log to this file")
@@ -144,6 +176,13 @@ def _parser() -> argparse.ArgumentParser:
     letters.add_argument("claim_numbers", nargs="+", metavar="claim_number")
     letters.set_defaults(command=_letters)
 
+    prepare = commands.add_parser("prepare", parents=[locations], help="lay out the book for jobs")
+    prepare.set_defaults(command=_prepare)
+
+    archive = commands.add_parser("archive", parents=[locations], help="archive requested letters")
+    archive.add_argument("--before", type=datetime.fromisoformat, help="only earlier requests")
+    archive.set_defaults(command=_archive)
+
     sync = commands.add_parser("sync", parents=[locations], help="refresh serving tables")
     sync.add_argument("snapshot", nargs="?", choices=_SYNCS, default="all")
     sync.add_argument("--into", metavar="TABLE", help="the table, if it has another name")
@@ -157,9 +196,16 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--append", action="store_true", help="keep the table's earlier rows")
     load.add_argument("--param", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
     load.add_argument("--in-database", action="store_true", help="let the source run the SQL")
-    load.add_argument("--split-by", metavar="COLUMN", help="with --in-database: read in parallel")
+    source = load.add_argument_group("with --in-database")
+    source.add_argument("--connections", type=int, default=Database.max_connections)
+    source.add_argument("--work-schema", help="where the source keeps the result for the fetch")
+    source.add_argument("--read-only", action="store_true", help="make no table in the source")
     load.set_defaults(command=_load)
 
+    roll_back = commands.add_parser("roll-back", help="undo the last refresh of a catalog table")
+    roll_back.add_argument("table", metavar="DATABASE.TABLE")
+    roll_back.set_defaults(command=_roll_back)
+
     run = commands.add_parser("run", parents=[locations], help="run a job and store its output")
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--show", type=int, metavar="ROWS", help="print some rows of the result")

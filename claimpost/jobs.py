@@ -12,9 +12,11 @@ from claimpost.plans.letters import (
     export,
     fulfillment,
     outbox,
+    prepared,
     recipients,
     rendering,
     routing,
+    screening,
 )
 from claimpost.plans.matching import duplicates, groups, identity, names, vins
 from claimpost.plans.models import denials, forecast, makes
@@ -41,6 +43,9 @@ JOBS_BY_SUBJECT: dict[str, list[Job]] = {
         dispatch.email_dispatch,
         fulfillment.request_fulfillment,
         recipients.misdirected_email_check,
+        screening.presend_letter_screening,
+        prepared.prepared_letter_data,
+        prepared.most_requested_claims,
     ],
     "coverage": [
         pivot.coverage_pivot,

@@ -53,12 +53,17 @@ def with_details_at(rows: DataFrame, time: str, claims: DataFrame, changes: Data
     )
 
 
-def claims_as_requested(requests: DataFrame, claims: DataFrame, changes: DataFrame) -> DataFrame:
-    """The details that held when each request was made, for any number that a claim ever had."""
+def requests_with_details(requests: DataFrame, claims: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each distinct request for a number that a claim ever had, ``with_details_at`` its time."""
     numbers = [table.select("claim_id", "claim_number") for table in (claims, changes)]
     known = routed_requests(requests, numbers[0].union(numbers[1])).dropna(subset="claim_id")
-    asked = known.select("request_id", "claim_id", "requested_at")
-    return with_details_at(asked, "requested_at", claims, changes).select(
+    asked = known.select("request_id", "claim_id", "letter_type", "requested_at")
+    return with_details_at(asked, "requested_at", claims, changes)
+
+
+def claims_as_requested(requests: DataFrame, claims: DataFrame, changes: DataFrame) -> DataFrame:
+    """The details that held when each request was made, for any number that a claim ever had."""
+    return requests_with_details(requests, claims, changes).select(
         "request_id",
         "claim_id",
         "change_id",
