@@ -1,14 +1,21 @@
 """Labelled examples for the classifiers, and the documents that are held out from them."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimpost.llm.arrays import list_array, mixed, text_slices
 from claimpost.llm.corpus import bounded_sample, doc_id, texts_of
+from claimpost.llm.words import plain_words
 from claimpost.operators.joins import broadcast_if_few, lookup, matched
-from claimpost.sources.workspace import materialize_counted
+from claimpost.sources.workspace import materialize, materialize_counted
 
 FOLDS = 5
 
+# Near copies agree in one of these bands of MinHash values; texts that share a passage seldom do.
+_SHINGLE_WORDS, _BANDS, _BAND_VALUES = 5, 8, 3
+
 
 def held_out() -> Column:
     """Whether a document is in the fifth, chosen by its id, whose labels are never learned."""
@@ -33,3 +40,31 @@ def training_examples(
     examples = lookup(texts_of(docs), broadcast_if_few(chosen, count), ["doc_id"], "inner")
     examples = examples.groupBy(draw.alias("draw"), "label").agg(F.max("text").alias("text"))
     return materialize_counted(examples)
+
+
+def weighted(examples: DataFrame) -> DataFrame:
+    """Add a ``weight``, such that near copies with the same label together count as one example."""
+
+    @F.arrow_udf("array<long>")
+    def bands(texts: pa.Array) -> pa.Array:
+        values = np.vstack([_bands(part) for part in text_slices(texts)]).view(np.int64)
+        return list_array(values.ravel(), _BANDS * np.arange(len(texts) + 1))
+
+    banded = materialize(examples.select("draw", "label", F.explode(bands("text")).alias("band")))
+    shared = lookup(banded, banded.groupBy("label", "band").count(), ["label", "band"], "inner")
+    weights = shared.groupBy("draw").agg((1 / F.max("count")).alias("weight"))
+    return lookup(examples, weights, ["draw"], "inner")
+
+
+def _bands(texts: pa.Array) -> np.ndarray:
+    """A row of hashes for each text. One that is too short for a shingle has those of its words."""
+    words = plain_words(texts).hashes()
+    shingles = words.ngrams(_SHINGLE_WORDS)
+    is_long = np.diff(shingles.bounds) > 0
+    whole = np.zeros(len(texts), np.uint64)
+    np.add.at(whole, words.owners(), words.values)
+    bands = np.where(is_long, 0, whole)[:, None] + np.arange(_BANDS, dtype=np.uint64)
+    for salt in range(_BANDS * _BAND_VALUES):
+        least = np.minimum.reduceat(mixed(shingles.values + salt), shingles.bounds[:-1][is_long])
+        bands[is_long, salt // _BAND_VALUES] += least
+    return bands

@@ -90,7 +90,11 @@ class QualityModel:
         label: str = "quality",
         training: Training = Training(),
     ) -> Self:
-        """Learn the column ``label`` of ``labels`` from the documents that are not held out."""
+        """Learn the column ``label`` of ``labels`` from the documents that are not held out.
+
+        Rows with a null id or label teach nothing, a repeated id counts once, and other columns are
+        ignored. An empty table gives a model without weights.
+        """
         examples, count = training_examples(docs, labels, label, training.max_examples)
         shard_count = max(math.ceil(count / training.shard_examples), 1)
         shards = (
@@ -111,10 +115,10 @@ class QualityModel:
         return cls(training, np.flatnonzero(weights), weights[weights != 0])
 
     def score(self, text: Column) -> Column:
-        """The probability of label 1 for a whole text.
+        """The probability of label 1 for a whole text, however long it is.
 
-        A null or empty text is scored by the constant feature alone. A model that had no examples
-        gives 0.5.
+        A null or empty text is scored by the constant feature alone, and equal texts get equal
+        scores. A model that had no examples gives 0.5.
         """
 
         @F.arrow_udf("double")

@@ -1,71 +1,70 @@
 """A toxicity classifier by compression distance.
 
-One zstandard dictionary is trained on toxic text and one on ordinary text. Every window of a
-document is compressed with both, and is flagged if the toxic dictionary saves more bytes than a
-threshold. That threshold, and how the flagged windows' savings add up to a probability, are
-calibrated on examples that the dictionaries in question have not seen.
-
-A toxic text is mostly ordinary words, and on raw bytes their chance matches drown the few that
-matter. Two things prevent that. Text is compressed in a form in which each word is a code for its
-stem and a code for itself, so nothing less than a stem can match. And each dictionary is trained on
-its own class's texts with the words left out that both classes use alike.
+One zstandard dictionary is trained on the ordinary examples, and one on the toxic windows of the
+toxic examples. Every window of a document is compressed with both, and is flagged if the toxic
+dictionary saves at least a threshold of bytes. The widths of window to use, that threshold, and how
+the flagged windows add up to a probability are calibrated on examples that the dictionaries in
+question have not seen.
+
+A window is up to four words as they stand in the text, in lower case and without punctuation. It is
+that short because every ordinary word beside an insult favours the ordinary dictionary.
 """
 
 import math
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
-from functools import partial
-from typing import Self
+from collections.abc import Container, Iterator, Sequence
+from dataclasses import dataclass
+from itertools import combinations
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimpost.llm.arrays import (
-    binary_array,
-    bounds_of,
-    list_array,
-    mixed,
-    ranges,
-    run_bounds,
-    run_starts,
-    small_batches,
-    text_slices,
-)
+from claimpost.llm.arrays import bounds_of, small_batches, text_slices
 from claimpost.llm.corpus import whole_text
-from claimpost.llm.labels import training_examples
+from claimpost.llm.dictionaries import trained_content
+from claimpost.llm.labels import training_examples, weighted
 from claimpost.llm.logistic import fit_logistic, log_loss, sigmoid
-from claimpost.llm.words import Hashes, plain_words
-from claimpost.operators.joins import lookup, unmatched
-from claimpost.sources.workspace import materialize, materialize_counted
+from claimpost.llm.toxic_windows import FOLDS, left_out_folds, toxic_windows
+from claimpost.llm.words import Words, plain_words
+from claimpost.sources.workspace import materialized
 
 MAX_EXAMPLES = 20_000
 MAX_SCORE = 0.5
-
-WINDOW_WORDS = 16
-STEM_BYTES = 6
-DICTIONARY_BYTES = 32_768
+# Room for some 20,000 toxic words. Of more, the trainer keeps those whose strings recur the most.
+DICTIONARY_BYTES = 1 << 18
 # The savings in bytes among which the threshold for a window is chosen.
-THRESHOLDS = (2, 4, 6, 9, 12)
-
-# A code is typical of a class if its odds there are this many times the usual, and not by chance.
-_MIN_ODDS_RATIO = 8
-# An example speaks for a stem once for each of its words that has it, but not so often that one
-# example could make it typical.
-_WORDS_PER_STEM = 4
-_MAX_TYPICAL_CODES = 1_024
-_CODE_BYTES = 8
-_MIN_SAMPLES, _SAMPLE_CODES = 32, 64
-_FOLDS = 3
-_PASSAGE_WINDOWS = 16
+THRESHOLDS = (1, 2, 3, 4, 5, 6)
+PASSAGE_WORDS = 256
+
+# Zstandard stores a block as it is unless it shrinks, and looks for no match in its last bytes. So
+# a window is compressed between these, which no word holds.
+PREAMBLE, POSTAMBLE = bytes(24), bytes(range(1, 17))
+
+# The trainer picks frequent words from ordinary text, but should cut few toxic windows in two.
+_ORDINARY_SEGMENT, _TOXIC_SEGMENT = 48, 4_096
+_TRAINED_BYTES = 8 << 20
+_SCORED_BYTES = 2 << 20
+# Each width is another pass over the corpus, so it must lower the loss by this share.
+_MIN_GAIN = 0.05
 # Weights of the constant and of the logarithms of the counts in ``Dictionaries.flags``, before any
 # example is seen: a text is harmless until windows are flagged.
 _PRIOR_WEIGHTS = np.array([-3.0, 0.0, 1.5, 1.5])
+_COUNT_UNITS = (16, 4, 4)
 _RIDGE = 0.3
-# Zstandard leaves a block as it is unless it saves a few bytes, so each window starts with these.
-_PREAMBLE = bytes(32)
+_PAIRS = "left_out int, ordinary binary, toxic binary, widths array<int>"
+
+_Phrase = tuple[bytes, ...]
+
+
+class Flagging(NamedTuple):
+    """The widths of the windows that are compressed, and the saving in bytes that flags one."""
+
+    widths: tuple[int, ...]
+    threshold: int
 
 
 @dataclass(frozen=True)
@@ -73,40 +72,44 @@ class Dictionaries:
     ordinary: bytes
     toxic: bytes
 
-    def savings(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """How many bytes shorter each window is as toxic text, and the bounds between the texts."""
-        codes, size = _coded(texts), 2 * WINDOW_WORDS
-        counts = -(-np.diff(codes.bounds) // size)
-        starts = np.repeat(codes.bounds[:-1], counts) + size * ranges(np.zeros_like(counts), counts)
-        ends = np.minimum(starts + size, np.repeat(codes.bounds[1:], counts))
-        content = codes.values.astype("<u8").tobytes()
-        spans = zip((_CODE_BYTES * starts).tolist(), (_CODE_BYTES * ends).tolist())
-        windows = [_PREAMBLE + content[start:end] for start, end in spans]
+    def savings(self, words: Words, width: int) -> np.ndarray:
+        """For each word, how many bytes shorter the window from it is with the toxic dictionary."""
+        starts = words.window_starts(width)
+        windows = words.windows(starts, width).dictionary_encode()
+        padded = pc.binary_join_element_wise(PREAMBLE, windows.dictionary, POSTAMBLE, b"")
+        distinct = padded.to_numpy(zero_copy_only=False)
         ordinary, toxic = (
-            np.fromiter(map(len, map(_compressor(dictionary).compress, windows)), np.int64)
+            np.fromiter(map(len, map(compressor(dictionary).compress, distinct)), np.int32)
             for dictionary in (self.ordinary, self.toxic)
         )
-        return ordinary - toxic, bounds_of(counts)
-
-    def flags(self, texts: pa.Array, thresholds: Sequence[int]) -> np.ndarray:
-        """By threshold and text: its windows, what flagged ones save, and the most in a passage."""
-        savings, bounds = self.savings(texts)
-        owners = np.repeat(np.arange(len(texts)), np.diff(bounds))
-        passage_ends = np.minimum(np.arange(len(savings)) + _PASSAGE_WINDOWS, bounds[owners + 1])
-        found = np.zeros((len(thresholds), len(texts), 3), np.int64)
-        for counts, threshold in zip(found, thresholds):
-            so_far = bounds_of(np.where(savings >= threshold, savings, 0))
-            counts[:, 0], counts[:, 1] = np.diff(bounds), np.diff(so_far[bounds])
-            np.maximum.at(counts[:, 2], owners, so_far[passage_ends] - so_far[:-1])
+        savings = np.zeros(len(words.starts), np.int32)
+        savings[starts] = (ordinary - toxic)[windows.indices.to_numpy()]
+        return savings
+
+    def flags(self, texts: pa.Array, flaggings: Sequence[Flagging]) -> np.ndarray:
+        """By flagging and text: its words, what flagged windows save, and the most in a passage."""
+        words = plain_words(texts)
+        widths = {width for flagging in flaggings for width in flagging.widths}
+        savings = {width: self.savings(words, width) for width in widths}
+        found = np.zeros((len(flaggings), len(texts), 3), np.int64)
+        for counts, flagging in zip(found, flaggings):
+            saved = np.zeros(len(words.starts), np.int32)
+            for width in flagging.widths:
+                saved += np.where(savings[width] >= flagging.threshold, savings[width], 0)
+            so_far, flagged = bounds_of(saved), np.flatnonzero(saved)
+            owners = np.searchsorted(words.bounds, flagged, "right") - 1
+            passage_ends = np.minimum(flagged + PASSAGE_WORDS, words.bounds[owners + 1])
+            counts[:, 0], counts[:, 1] = np.diff(words.bounds), np.diff(so_far[words.bounds])
+            np.maximum.at(counts[:, 2], owners, so_far[passage_ends] - so_far[flagged])
         return found
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The two dictionaries, the saving that flags a window, and the weights of the flag counts."""
+    """The two dictionaries, what flags a window, and the weights of the flag counts."""
 
     dictionaries: Dictionaries
-    threshold: int
+    flagging: Flagging
     weights: np.ndarray
 
     @classmethod
@@ -116,208 +119,175 @@ class ToxicityModel:
         labels: DataFrame,
         label: str = "toxic",
         max_examples: int = MAX_EXAMPLES,
+        dictionary_bytes: int = DICTIONARY_BYTES,
     ) -> Self:
-        """Learn the column ``label`` from at most ``max_examples`` documents that are not held out.
+        """Learn the column ``label`` from at most ``max_examples`` whole texts, none held out.
 
-        Without examples of both classes, the model flags nothing and finds every text harmless.
+        Rows with a null id or label teach nothing, near copies with the same label share the
+        weight of one example, and other columns are ignored. Without examples of both classes, as
+        from an empty table, the model flags nothing and finds every text harmless.
         """
-        examples, _ = training_examples(docs, labels, label, max_examples)
-        examples = _without_near_copies(examples).withColumn("fold", F.pmod("draw", F.lit(_FOLDS)))
-        examples = materialize(examples.repartition("draw"))
-        *by_fold, final = _train_dictionaries(examples, _typical_codes(examples))
-        return cls(final, *_calibrate(examples, by_fold))
+        examples = weighted(training_examples(docs, labels, label, max_examples)[0])
+        examples = examples.withColumn("fold", F.pmod("draw", F.lit(FOLDS)).cast("int"))
+        with materialized(docs.sparkSession, examples.repartition("draw")) as (examples, _):
+            by_fold, widths = _train(examples, dictionary_bytes)
+            return cls(by_fold[FOLDS], *_calibrate(examples, by_fold[:FOLDS], widths))
 
     def score(self, text: Column) -> Column:
-        """The probability that a whole text is toxic. Null and empty texts have no windows."""
+        """The probability that a text is toxic, from all its windows, however long it is.
+
+        A null or empty text has no windows. Equal texts get equal scores.
+        """
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
-            flags = [self.dictionaries.flags(part, [self.threshold]) for part in text_slices(texts)]
-            return pa.array(sigmoid(_features(np.hstack(flags)[0]) @ self.weights))
+            parts = text_slices(texts, _SCORED_BYTES)
+            flags = [self.dictionaries.flags(part, [self.flagging])[0] for part in parts]
+            return pa.array(self.probabilities(np.vstack(flags)))
 
         return toxicity(F.coalesce(text, F.lit("")))
 
-    def drop_toxic(self, docs: DataFrame, max_score: float = MAX_SCORE) -> DataFrame:
-        """The rows of ``docs`` that score below ``max_score``, each judged by its text alone."""
-        return docs.where(self.score(whole_text()) < max_score)
-
-
-def _coded(texts: pa.Array) -> Hashes:
-    """The form that is compressed: two 8-byte codes for each word."""
-    words = plain_words(texts)
-    stems = replace(words, lengths=np.minimum(words.lengths, STEM_BYTES))
-    codes = np.column_stack([mixed(stems.hashes().values), words.hashes().values])
-    return Hashes(codes.ravel(), 2 * words.bounds)
+    def probabilities(self, flags: np.ndarray) -> np.ndarray:
+        """The score for each row of the three counts of ``Dictionaries.flags``."""
+        return sigmoid(_features(flags) @ self.weights)
 
+    def drop_toxic(self, docs: DataFrame, max_score: float = MAX_SCORE) -> DataFrame:
+        """The rows of ``docs`` that score below ``max_score``, with all their columns.
 
-def _vocabulary_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The number of a text and a code, for the distinct words of each text and for their stems."""
-    codes = _coded(texts)
-    owners, words = codes.owners()[::2], codes.values.view(np.int64).reshape(-1, 2)
-    words = words[np.lexsort((words[:, 1], words[:, 0], owners))]
-    is_first = run_starts(owners, words[:, 1])
-    owners, words = owners[is_first], words[is_first]
-    families = np.diff(run_bounds(owners, words[:, 0]))
-    counts = np.ones(words.shape, bool)
-    counts[:, 0] = ranges(np.zeros_like(families), families) < _WORDS_PER_STEM
-    return np.repeat(owners, 2)[counts.ravel()], words[counts]
+        Each is judged by its text alone, so repeated rows stay or go together, no other column can
+        clash, and an empty table stays empty.
+        """
+        return docs.where(self.score(whole_text()) < max_score)
 
 
-def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
-    """Only a dictionary's content is used, since its entropy tables would alter every length."""
-    content = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+def compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
+    """One that finds matches of five bytes or more anywhere in a dictionary of plain text."""
     settings = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_DFAST, min_match=7, hash_log=17, chain_log=17, window_log=17
+        strategy=zstandard.STRATEGY_GREEDY,
+        min_match=5,
+        search_log=5,
+        hash_log=20,
+        chain_log=20,
+        window_log=23,
+    )
+    content = zstandard.ZstdCompressionDict(
+        dictionary + POSTAMBLE[::-1], dict_type=zstandard.DICT_TYPE_RAWCONTENT
     )
     content.precompute_compress(compression_params=settings)
     return zstandard.ZstdCompressor(dict_data=content, compression_params=settings)
 
 
-def _without_near_copies(examples: DataFrame) -> DataFrame:
-    """Of examples that share a MinHash value keep one, or all its words would look typical."""
-
-    @F.arrow_udf("array<long>")
-    def min_hashes(texts: pa.Array) -> pa.Array:
-        found = []
-        for part in text_slices(texts):
-            words = plain_words(part).hashes()
-            shingles = words.ngrams(5)
-            least = np.zeros((3, len(part)), np.uint64)
-            np.add.at(least[0], words.owners(), words.values)
-            least[:] = np.where(np.diff(shingles.bounds) > 0, np.iinfo(np.uint64).max, least[0])
-            for salt, row in enumerate(least):
-                np.minimum.at(row, shingles.owners(), mixed(shingles.values + salt))
-            found.append(least.T.ravel())
-        return list_array(np.concatenate(found).view(np.int64), 3 * np.arange(len(texts) + 1))
-
-    hashed = materialize(examples.select("draw", F.explode(min_hashes("text")).alias("min_hash")))
-    firsts = hashed.groupBy("min_hash").agg(F.min("draw").alias("first"))
-    copies = lookup(hashed, firsts, ["min_hash"]).where(F.col("draw") > F.col("first"))
-    return unmatched(examples, copies, ["draw"])
-
-
-def _typical_codes(examples: DataFrame) -> dict[tuple[int, int], np.ndarray]:
-    """By the fold left out and the label, the codes typical of it. Fold ``_FOLDS`` is empty."""
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            owners, codes = _vocabulary_codes(batch["text"])
-            groups = (2 * batch["fold"].to_numpy() + batch["label"].to_numpy())[owners]
-            codes, which = np.unique(codes, return_inverse=True)
-            counts = np.bincount(groups * len(codes) + which, minlength=len(names) * len(codes))
-            yield pa.record_batch([codes, *np.split(counts, len(names))], names=["code", *names])
-
-    def outside(fold: int, label: int) -> Column:
-        return sum(F.col(f"n_{other}_{label}") for other in range(_FOLDS) if other != fold)
-
-    names = [f"n_{fold}_{label}" for fold in range(_FOLDS) for label in (0, 1)]
-    counts = examples.mapInArrow(tally, ", ".join(f"{name} long" for name in ["code", *names]))
-    counts = counts.groupBy("code").agg(*(F.sum(name).alias(name) for name in names))
-    counts, code_count = materialize_counted(counts)
-    totals = counts.agg(*(F.sum(outside(_FOLDS, label)) for label in (0, 1))).first()
-    if not all(totals):
-        return {}
-
-    cases = [
-        F.struct(
-            F.lit(fold).alias("fold"),
-            F.lit(label).alias("label"),
-            outside(fold, label).alias("own"),
-            outside(fold, 1 - label).alias("other"),
-            F.lit(totals[label] / sum(totals)).alias("share"),
-        )
-        for fold in range(_FOLDS + 1)
-        for label in (0, 1)
+def _train(examples: DataFrame, size: int) -> tuple[list[Dictionaries], list[int]]:
+    """The dictionaries by the fold that they leave out, and the widths of the toxic windows."""
+    is_toxic = F.col("label") == 1
+    toxic_weight, weight, ordinary_bytes = examples.agg(
+        F.sum(F.when(is_toxic, F.col("weight"))),
+        F.sum("weight"),
+        F.sum(F.when(~is_toxic, F.octet_length("text"))),
+    ).first()
+    by_fold, widths = [Dictionaries(b"", b"")] * (FOLDS + 1), []
+    if not (toxic_weight and ordinary_bytes):
+        return by_fold, widths
+
+    def train(rows: pa.Table) -> pa.Table:
+        samples, windows = (sorted(rows[n].drop_null().to_pylist()) for n in ("sample", "window"))
+        phrases = _narrowest(windows)
+        widths = sorted(set(map(len, phrases)))
+        harmless = [_without(phrases, widths, sample) for sample in samples]
+        trained = {
+            "left_out": rows["left_out"][:1],
+            "ordinary": [trained_content(harmless, size, _ORDINARY_SEGMENT)],
+            # The trainer may overlook the end of its input, so each window is there twice.
+            "toxic": [trained_content(2 * list(phrases.values()), size, _TOXIC_SEGMENT)],
+            "widths": pa.array([widths], pa.list_(pa.int32())),
+        }
+        return pa.table(trained)
+
+    ordinary = _condensed(examples.where(~is_toxic), ordinary_bytes, size)
+    toxic = toxic_windows(examples, toxic_weight / weight)
+    both = ordinary.unionByName(toxic, allowMissingColumns=True).groupBy("left_out")
+    pairs = both.applyInArrow(train, _PAIRS)
+    for left_out, *contents, learned in pairs.collect():
+        by_fold[left_out] = Dictionaries(*map(bytes, contents))
+        widths = learned if left_out == FOLDS else widths
+    return by_fold, widths
+
+
+def _condensed(examples: DataFrame, text_bytes: int, size: int) -> DataFrame:
+    """By the fold ``left_out``, a ``sample`` for each shard of the others: its own dictionary.
+
+    The trainer works in memory, and in this way no task holds all the texts.
+    """
+
+    def condense(shard: pa.Table) -> pa.Table:
+        parts = text_slices(shard.sort_by("draw")["text"].combine_chunks())
+        texts = [text for part in parts for text in plain_words(part).texts().to_pylist()]
+        sample = trained_content(texts, size, _ORDINARY_SEGMENT)
+        return pa.table({"fold": shard["fold"][:1], "sample": [sample]})
+
+    shard = F.pmod("draw", F.lit(FOLDS * math.ceil(text_bytes / FOLDS / _TRAINED_BYTES)))
+    shards = examples.withColumn("shard", shard).groupBy("shard")
+    condensed = shards.applyInArrow(condense, "fold int, sample binary")
+    condensed = condensed.withColumn("left_out", left_out_folds())
+    return condensed.where(F.col("fold") != F.col("left_out")).select("left_out", "sample")
+
+
+def _narrowest(windows: list[bytes]) -> dict[_Phrase, bytes]:
+    """By their words, the windows that hold none of the others, and so no harmless neighbour."""
+    phrases = {tuple(window.split()): window for window in windows}
+
+    def holds_another(phrase: _Phrase) -> bool:
+        parts = {phrase[a:b] for a, b in combinations(range(len(phrase) + 1), 2)} - {phrase}
+        return not phrases.keys().isdisjoint(parts)
+
+    return {phrase: window for phrase, window in phrases.items() if not holds_another(phrase)}
+
+
+def _without(phrases: Container[_Phrase], widths: Sequence[int], sample: bytes) -> bytes:
+    """Ordinary text without the toxic windows that it has by chance, or they would save nothing."""
+    words, cut = tuple(sample.split()), set()
+    for width in widths:
+        for start in range(len(words) - width + 1):
+            if words[start : start + width] in phrases:
+                cut.update(range(start, start + width))
+    return b" ".join(word for place, word in enumerate(words) if place not in cut)
+
+
+def _calibrate(
+    examples: DataFrame, by_fold: Sequence[Dictionaries], widths: Sequence[int]
+) -> tuple[Flagging, np.ndarray]:
+    """The flagging and weights under which the examples' labels are most likely."""
+    flaggings = [
+        Flagging(tuple(widths[: last + 1]), threshold)
+        for last in range(len(widths))
+        for threshold in THRESHOLDS
     ]
-    own, other, share = F.col("own"), F.col("other"), F.col("share")
-    # The log-likelihood ratio of the code's counts against the shares that all codes have. Of n
-    # codes, one reaches about log(n) by chance alone.
-    evidence = own * F.log(own / (own + other) / share) + F.coalesce(
-        other * F.log(other / (own + other) / (1 - share)), F.lit(0)
-    )
-    ranking = Window.partitionBy("fold", "label").orderBy(F.desc("evidence"), "code")
-    typical = (
-        counts.select("code", F.inline(F.array(*cases)))
-        .where((own > 0) & (own * (1 - share) >= _MIN_ODDS_RATIO * other * share))
-        .withColumn("evidence", evidence)
-        .where(F.col("evidence") >= math.log(code_count))
-        .withColumn("rank", F.row_number().over(ranking))
-        .where(F.col("rank") <= _MAX_TYPICAL_CODES)
-        .groupBy("fold", "label")
-        .agg(F.sort_array(F.collect_list("code")).alias("codes"))
-    )
-    return {(row.fold, row.label): np.array(row.codes) for row in typical.collect()}
-
-
-def _train_dictionaries(
-    examples: DataFrame, typical: dict[tuple[int, int], np.ndarray]
-) -> list[Dictionaries]:
-    """A pair of dictionaries without each fold, and a last pair from all examples."""
-
-    def excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            owners, codes = _vocabulary_codes(batch["text"])
-            folds, labels = (batch[name].to_numpy()[owners] for name in ("fold", "label"))
-            for (fold, label), wanted in typical.items():
-                kept = np.flatnonzero((folds != fold) & (labels == label))
-                nearest = wanted.take(wanted.searchsorted(codes[kept]), mode="clip")
-                kept = kept[nearest == codes[kept]]
-                bounds = np.searchsorted(owners[kept], np.arange(len(batch) + 1))
-                sample = binary_array(codes[kept].astype("<i8").view(np.uint8), 8 * bounds)
-                columns = [np.full(len(batch), fold), batch["label"], batch["draw"], sample]
-                yield pa.record_batch(columns, names=["fold", "label", "draw", "sample"])
-
-    samples = {(fold, label): [] for fold in range(_FOLDS + 1) for label in (0, 1)}
-    found = examples.mapInArrow(excerpts, "fold long, label int, draw long, sample binary")
-    found = found.withColumn("sample", F.substring("sample", 1, 8 * _SAMPLE_CODES))
-    for fold, label, _, sample in sorted(found.where(F.length("sample") > 0).collect()):
-        samples[fold, label].append(bytes(sample))
-    return [
-        Dictionaries(_trained(samples[fold, 0]), _trained(samples[fold, 1]))
-        for fold in range(_FOLDS + 1)
-    ]
-
-
-def _trained(samples: list[bytes]) -> bytes:
-    """Samples that are too few to train on serve as the dictionary just as they are."""
-    content = b"".join(samples)
-    if len(samples) >= _MIN_SAMPLES:
-        trained = zstandard.train_dictionary(
-            DICTIONARY_BYTES, samples, k=24, d=8, split_point=1.0, dict_id=1 << 16
-        )
-        content = trained.as_bytes()
-    # Equal sizes make a match cost the same in both dictionaries.
-    return content.rjust(DICTIONARY_BYTES, b"\xff")
-
-
-def _calibrate(examples: DataFrame, by_fold: Sequence[Dictionaries]) -> tuple[int, np.ndarray]:
-    """The threshold and weights under which the examples' labels are most likely."""
-    columns = ["threshold", "label", "windows", "flagged", "peak"]
-    measure = partial(_measure, by_fold=by_fold, columns=columns)
-    measured = examples.mapInArrow(measure, ", ".join(f"{name} long" for name in columns))
-    table = np.array(sorted(measured.groupBy(*columns).count().collect()), float).reshape(-1, 6)
-    if len(set(table[:, 1])) < 2 or not table[:, 3].any():
-        return THRESHOLDS[0], _PRIOR_WEIGHTS
-
-    fits = []
-    for threshold in THRESHOLDS:
-        rows = table[table[:, 0] == threshold]
+    columns = ["flagging", "label", "words", "flagged", "peak", "weight"]
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, limit=FOLDS * _SCORED_BYTES):
+            for fold, dictionaries in enumerate(by_fold):
+                unseen = batch.filter(batch["fold"].to_numpy() == fold)
+                labels = unseen["label"].cast(pa.int64())
+                for number, flags in enumerate(dictionaries.flags(unseen["text"], flaggings)):
+                    numbers = np.full(len(unseen), number)
+                    yield pa.record_batch([numbers, labels, *flags.T, unseen["weight"]], columns)
+
+    measured = examples.mapInArrow(measure, " long, ".join(columns) + " double")
+    counted = measured.groupBy(*columns[:-1]).sum("weight").toArrow()
+    table = np.column_stack(counted.sort_by([(name, "ascending") for name in columns[:-1]]).columns)
+
+    # With a handful of examples, no fold learns enough for its flags to speak for toxicity.
+    fits = [(math.inf, Flagging(tuple(widths), THRESHOLDS[len(THRESHOLDS) // 2]), _PRIOR_WEIGHTS)]
+    for number, flagging in enumerate(flaggings):
+        rows = table[table[:, 0] == number]
         evidence = _features(rows[:, 2:5]), rows[:, 1], rows[:, 5]
         weights = fit_logistic(*evidence, _PRIOR_WEIGHTS, _RIDGE)
-        fits.append((log_loss(*evidence, weights), threshold, weights))
+        cost = log_loss(*evidence, weights) * (1 + _MIN_GAIN) ** len(flagging.widths)
+        if rows[:, 3].any() and weights[2:].sum() > 0:
+            fits.append((cost, flagging, weights))
     return min(fits)[1:]
 
 
-def _measure(
-    batches: Iterator[pa.RecordBatch], by_fold: Sequence[Dictionaries], columns: list[str]
-) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches):
-        for fold, dictionaries in enumerate(by_fold):
-            unseen = batch.filter(batch["fold"].to_numpy() == fold)
-            labels = unseen["label"].cast(pa.int64())
-            for threshold, flags in zip(THRESHOLDS, dictionaries.flags(unseen["text"], THRESHOLDS)):
-                yield pa.record_batch([np.full(len(unseen), threshold), labels, *flags.T], columns)
-
-
 def _features(flags: np.ndarray) -> np.ndarray:
-    return np.column_stack([np.ones(len(flags)), np.log1p(flags / [1, _CODE_BYTES, _CODE_BYTES])])
+    return np.column_stack([np.ones(len(flags)), np.log1p(flags / _COUNT_UNITS)])

@@ -1,13 +1,25 @@
-"""Words and word n-grams as 64-bit hashes, computed for a whole batch of texts at once."""
+"""Words and word n-grams, spelled or as 64-bit hashes, for a whole batch of texts at once."""
 
 import string
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from claimpost.llm.arrays import bounds_of, eight_bytes_at, flat_bytes, mixed, ranges
+from claimpost.llm.arrays import (
+    binary_array,
+    bounds_of,
+    eight_bytes_at,
+    flat_bytes,
+    list_array,
+    mixed,
+    ranges,
+)
+
+# The scripts that are written without spaces between words.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Khmer}\p{Lao}\p{Myanmar}\p{Thai}]"
 
 _GAP, _LETTER, _SYMBOL = range(3)
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
@@ -43,6 +55,23 @@ class Words:
     lengths: np.ndarray
     bounds: np.ndarray
 
+    def owners(self) -> np.ndarray:
+        """For each word, the number of its text."""
+        return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
+
+    def window_starts(self, width: int) -> np.ndarray:
+        """The first word of every ``width`` consecutive words of the same text."""
+        return ranges(self.bounds[:-1], np.maximum(np.diff(self.bounds) - width + 1, 0))
+
+    def windows(self, starts: np.ndarray, width: int) -> pa.Array:
+        """The bytes of ``width`` words from each start, with a space on both sides of each."""
+        words = (self._spellings.take(starts + place) for place in range(width))
+        return pc.binary_join_element_wise(b"", *words, b"", b" ")
+
+    def texts(self) -> pa.Array:
+        """The bytes of each text's words, with a space between them."""
+        return pc.binary_join(list_array(self._spellings, self.bounds), b" ")
+
     def hashes(self) -> Hashes:
         eight = eight_bytes_at(self.content)
         first = eight[self.starts] & _FIRST_BYTES[np.minimum(self.lengths, 8)]
@@ -56,10 +85,20 @@ class Words:
             values[long] += np.add.reduceat(rest, bounds_of(counts)[:-1])
         return Hashes(values, self.bounds)
 
+    @cached_property
+    def _spellings(self) -> pa.Array:
+        edges = np.column_stack([self.starts, self.starts + self.lengths])
+        words_and_gaps = binary_array(self.content, np.append(edges, len(self.content)))
+        return words_and_gaps.take(np.arange(0, edges.size, 2))
+
 
 def plain_words(texts: pa.Array) -> Words:
-    """Runs of letters and digits in lower case. Punctuation and spacing leave no trace."""
+    """Runs of letters and digits in lower case. Punctuation and spacing leave no trace.
+
+    In a script that is written without spaces, each character is a word.
+    """
     spaced = pc.replace_substring_regex(texts, r"[^\x00-\x7F\pL\pM\pN]", " ")
+    spaced = pc.replace_substring_regex(spaced, _UNSPACED, r" \0 ")
     return _runs(pc.utf8_lower(spaced), _byte_kinds(symbols=_GAP))
 
 

@@ -3,6 +3,8 @@
 import math
 import random
 
+from pyspark.sql import functions as F
+
 from tests.support import frame
 
 DOCS = "doc_id long, text string"
@@ -50,6 +52,12 @@ def documents(spark, rows, partitions=3):
     return docs.select("*", *(docs.doc_id.cast("string").alias(name) for name in CLASHING_COLUMNS))
 
 
+def scores(spark, model, texts):
+    """What a classifier gives each of the texts, in their order."""
+    scored = documents(spark, list(enumerate(texts))).select("doc_id", model.score(F.col("text")))
+    return [score for _, score in sorted(scored.collect())]
+
+
 def odd_vectors(width):
     """Unusable, short and empty vectors, a repeated row, and rows that share or lack an id."""
     ones, flaws = [1.0] * width, [None, math.nan, math.inf, -math.inf]

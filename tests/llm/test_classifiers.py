@@ -1,15 +1,17 @@
 """The quality and toxicity classifiers, on held-out documents and on odd input."""
 
+import math
 import zlib
+from collections import Counter
 
+import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from claimpost.llm.labels import training_examples
 from claimpost.llm.quality import QualityModel, Training
 from claimpost.llm.queries import corpus_table, quality_scores, toxicity_scores
 from claimpost.llm.toxicity import ToxicityModel
-from tests.llm.support import Prose, documents, odd_rows
+from tests.llm.support import Prose, documents, odd_rows, scores
 from tests.support import bag, frame
 
 LABELS = "doc_id long, quality int, toxic int"
@@ -40,11 +42,6 @@ def corpus(spark):
     return documents(spark, rows + odd_rows()), frame(spark, labels, LABELS)
 
 
-def scores(spark, model, texts):
-    scored = documents(spark, list(enumerate(texts))).select("doc_id", model.score(F.col("text")))
-    return [score for _, score in sorted(scored.collect())]
-
-
 def test_examples_are_bounded_and_never_held_out(corpus):
     docs, labels = corpus
     allowed = {row.text for row in docs.collect() if not is_held_out(row.doc_id)}
@@ -63,6 +60,53 @@ def test_quality_is_learned_by_several_shards_and_stays_sparse(spark, corpus):
     assert len(model.weights) < 1_000
 
 
+def test_quality_equals_a_plain_loop_of_ftrl_updates(spark, corpus):
+    training = Training(max_examples=60, shard_examples=30, feature_bits=12)
+    examples = sorted(training_examples(*corpus, "quality", 60)[0].collect())
+
+    def vector(text):
+        features, values, _ = next(training.vectors(pa.array([text])))
+        return list(zip(features.tolist(), values.tolist()))
+
+    def weight(sums, feature):
+        z, squares = sums["z", feature], sums["n", feature]
+        rate = (training.beta + math.sqrt(squares)) / training.alpha
+        return -math.copysign(max(abs(z) - training.l1, 0), z) / (rate + training.l2)
+
+    def predicted(sums, text):
+        return 1 / (1 + math.exp(-sum(weight(sums, feature) * x for feature, x in vector(text))))
+
+    common = Counter()
+    for _ in range(training.epochs):
+        shards = [common.copy(), common.copy()]
+        for draw, label, text in examples * training.passes:
+            sums = shards[draw % 2]
+            error = predicted(sums, text) - label
+            for feature, x in vector(text):
+                before, after = sums["n", feature], sums["n", feature] + (error * x) ** 2
+                slowing = (math.sqrt(after) - math.sqrt(before)) / training.alpha
+                sums["z", feature] += error * x - slowing * weight(sums, feature)
+                sums["n", feature] = after
+        common = Counter({key: sum(s[key] for s in shards) / 2 for key in {*shards[0], *shards[1]}})
+
+    texts = [row.text or "" for row in corpus[0].collect()]
+    found = scores(spark, QualityModel.fit(*corpus, training=training), texts)
+    assert found == pytest.approx([predicted(common, text) for text in texts], abs=1e-4)
+
+
+def test_a_text_becomes_its_words_and_pairs_at_unit_length():
+    words = "to be , or not to be ditto !!".split()
+    counts = Counter(words + list(zip(words, words[1:]))).values()
+    _, values, _ = next(Training().vectors(pa.array(["to be, or not to be be!!"])))
+    assert sorted(values) == pytest.approx(sorted([1, *(n / math.hypot(*counts) for n in counts)]))
+
+
+def test_an_empty_table_trains_and_scores_nothing(spark, corpus):
+    empty = documents(spark, [])
+    for model_type in (QualityModel, ToxicityModel):
+        assert empty.select(model_type.fit(empty, corpus[1]).score(empty.text)).collect() == []
+
+
 def test_toxic_passages_are_found_wherever_they_stand(spark, corpus):
     model, prose = ToxicityModel.fit(*corpus), Prose(12)
     toxic = [rude(prose, 60), rude(prose, 60).upper()]
