@@ -17,8 +17,10 @@ MAX_REMEMBERED_BYTES = 48 << 20
 
 _LIBRARY_BYTES = 4_096
 _GAP, _ALPHANUMERIC, _TRAILING, _OTHER = range(4)
-# The small letters of the Latin, Greek and Cyrillic blocks.
-_LETTERS = "".join(c for c in map(chr, range(0x500)) if unicodedata.category(c) == "Ll")
+# A to Z, and the small letters of the Latin, Greek and Cyrillic blocks. None of them combines with
+# a neighbour, so a word of nothing else is normalized letter by letter.
+_SMALL_LETTERS = "".join(c for c in map(chr, range(0x500)) if unicodedata.category(c) == "Ll")
+_LETTERS = string.ascii_uppercase + _SMALL_LETTERS
 _PROBE = f"  It's an Élan,\tWe'LL see\n\n12 3.5%\r\x0b\x0c {_LETTERS}" + "".join(
     f" Word{mark} x9{mark}{mark}y" for mark in string.punctuation
 )
@@ -27,10 +29,10 @@ _PROBE = f"  It's an Élan,\tWe'LL see\n\n12 3.5%\r\x0b\x0c {_LETTERS}" + "".joi
 class TokenEncoder:
     """Encodes texts without special tokens, as little-endian ids of type ``dtype``.
 
-    Many tokenizers ignore case, cut a text at white space and before punctuation, and hand a run of
-    letters to their model in one piece. With such a tokenizer each distinct word is encoded once
-    and remembered, which is several times faster and gives the same ids. A probe text tells whether
-    the tokenizer is of this kind; any other is given whole texts.
+    Many tokenizers cut a text at white space and before punctuation, and hand a run of letters to
+    their model in one piece. With such a tokenizer each distinct word is encoded once, as it is
+    written, and remembered. That is several times faster and gives the same ids. A probe text tells
+    whether the tokenizer is of this kind; any other is given whole texts.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -44,7 +46,6 @@ class TokenEncoder:
         self._spelling = {ord(letter): self._as_the_model_sees(letter) for letter in _LETTERS}
 
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        self._added = [token.encode().lower() for token in added]
         self._kinds = np.full(256, _OTHER, np.uint8)
         self._kinds[list(string.whitespace.encode())] = _GAP
         self._kinds[list((string.ascii_letters + string.digits).encode())] = _ALPHANUMERIC
@@ -62,7 +63,7 @@ class TokenEncoder:
         return content.view(self.dtype), bounds // self.dtype.itemsize
 
     def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words, word_bounds = self._cut(self._folded(texts))
+        words, word_bounds = self._cut(texts)
         words = words.dictionary_encode()
         ids = self._ids_of(words.dictionary.cast(pa.string()))
         content, bounds = flat_bytes(ids.take(words.indices))
@@ -83,12 +84,6 @@ class TokenEncoder:
         found = pa.concat_tables([known, *learned])
         return found["ids"].combine_chunks().take(pc.index_in(words, found["word"]))
 
-    def _folded(self, texts: pa.Array) -> pa.Array:
-        """The texts with A to Z in lower case, unless that could make or unmake an added token."""
-        lowered = pc.ascii_lower(texts)
-        content = flat_bytes(lowered)[0].tobytes()
-        return texts if any(token in content for token in self._added) else lowered
-
     def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         content, text_bounds = flat_bytes(texts)
         kinds = self._kinds[content]

@@ -9,6 +9,8 @@ document is one frame compressed with it::
     shards/*.bin     "TOKZ", the dictionary's SHA-256, then the frames by ascending doc_id
     index/           Parquet: doc_id, shard, offset, size, n_tokens, shard_number, shard_start
 
+Texts are encoded where they are read, so only their frames are shuffled into order.
+
 Only what the index names belongs to the store. A task writes its shard under a new name, and Spark
 commits the index rows of one attempt only, so a retried task leaves at most an unused file.
 """
@@ -18,7 +20,7 @@ import math
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import lru_cache, partial
 from itertools import chain
 from pathlib import Path
 from typing import Self
@@ -29,19 +31,28 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from claimpost.llm.arrays import binary_array, bounds_of, portions, run_bounds, small_batches
+from claimpost.llm.arrays import (
+    binary_array,
+    bounds_of,
+    flat_bytes,
+    portions,
+    run_bounds,
+    small_batches,
+)
 from claimpost.llm.corpus import bounded_sample, text_hash, texts_of
+from claimpost.llm.dictionaries import trained_dictionary
 from claimpost.llm.token_encoder import TokenEncoder
 from claimpost.operators.joins import lookup
 from claimpost.session import shuffle_partitions
 from claimpost.sources.files import Folder, NewFolder, TaskFolder
+from claimpost.sources.workspace import materialized
 
 DICTIONARY_BYTES = 112_640
 COMPRESSION_LEVEL = 3
-# The dictionary is trained on this many documents, drawn from all that have at most this size.
-DICTIONARY_SAMPLES = 2_000
-SHORT_DOCUMENT_BYTES = 4_096
-TEXT_BYTES_PER_SHARD = 256 << 20
+# The dictionary is trained on this many documents, drawn from all. One that is longer than a sample
+# gives a stretch from a random place.
+DICTIONARY_SAMPLES, SAMPLE_CHARS = 2_000, 4_096
+TOKENS_PER_SHARD = 128 << 20
 
 _MAGIC = b"TOKZ"
 _MANIFEST, _DICTIONARY = "manifest.json", "dictionary.zstd"
@@ -49,6 +60,7 @@ _INDEX = (
     "doc_id long, shard string, offset long, size long, n_tokens long, shard_number int,"
     " shard_start long"
 )
+_FRAMES = "doc_id long, text_hash long, n_tokens long, frame binary"
 _DOCUMENTS = "doc_id long, start long, ids binary"
 _ENCODED_BYTES = 5 << 20
 _READ_BYTES = 2 << 20
@@ -89,12 +101,14 @@ class TokenStore:
         path: str,
         tokenizer_file: str,
         end_id: int,
-        text_bytes_per_shard: int = TEXT_BYTES_PER_SHARD,
+        tokens_per_shard: int = TOKENS_PER_SHARD,
     ) -> Self:
         """Store the ids of each whole text, followed by ``end_id``, in a folder that must be new.
 
         A null or empty text has only the end id. Null ids come first, rows with the same id are
-        ordered by a hash of their text, and a repeated row is stored as often as it occurs.
+        ordered by a hash of their text, and a repeated row is stored as often as it occurs. A text
+        of any length is one frame, other columns are ignored, and an empty table gives an empty
+        store.
         """
         spark, texts = docs.sparkSession, texts_of(docs)
         tokenizer_json = Path(tokenizer_file).read_text(encoding="utf-8")
@@ -102,26 +116,25 @@ class TokenStore:
         if not 0 <= end_id <= np.iinfo(encoder.dtype).max:
             raise ValueError(f"the end id {end_id} does not fit the tokenizer's type of ids")
 
-        is_short = F.octet_length("text") <= SHORT_DOCUMENT_BYTES
-        size, short_count = texts.agg(F.sum(F.octet_length("text")), F.count_if(is_short)).first()
-        draw = F.xxhash64("doc_id", "text")
-        samples = bounded_sample(texts.where(is_short), draw, DICTIONARY_SAMPLES, short_count)
-        sample_texts = samples.toArrow()["text"].combine_chunks()
-        dictionary = _trained_dictionary(list(_serialized(encoder, sample_texts, end_id)))
-
+        dictionary = _dictionary(texts, encoder, end_id)
         folder = NewFolder(spark, path)
         layout = _Format(folder.uri, dictionary, encoder.dtype.str, end_id)
         TaskFolder(folder.uri).put(_DICTIONARY, dictionary)
-        shards = math.ceil((size or 0) / text_bytes_per_shard)
-        order = ["doc_id", "text_hash"]
-        (
-            texts.withColumn("text_hash", text_hash())
-            .repartitionByRange(max(shards, spark.sparkContext.defaultParallelism), *order)
-            .sortWithinPartitions(*order)
-            .select("doc_id", "text", F.spark_partition_id().alias("shard_number"))
-            .mapInArrow(partial(_write_shard, layout=layout, tokenizer_json=tokenizer_json), _INDEX)
-            .write.parquet(folder / "index")
-        )
+
+        compress = partial(_compressed, layout=layout, tokenizer_json=tokenizer_json)
+        frames = texts.withColumn("text_hash", text_hash()).mapInArrow(compress, _FRAMES)
+        with materialized(spark, frames) as (frames, _):
+            tokens = frames.agg(F.sum("n_tokens")).first()[0] or 0
+            cores = spark.sparkContext.defaultParallelism
+            shards = max(math.ceil(tokens / tokens_per_shard), cores)
+            order = ["doc_id", "text_hash"]
+            (
+                frames.repartitionByRange(shards, *order)
+                .sortWithinPartitions(*order)
+                .withColumn("shard_number", F.spark_partition_id())
+                .mapInArrow(partial(_write_shard, layout=layout), _INDEX)
+                .write.parquet(folder / "index")
+            )
         manifest = {
             "dictionary_sha256": hashlib.sha256(dictionary).hexdigest(),
             "tokenizer_sha256": hashlib.sha256(tokenizer_json.encode()).hexdigest(),
@@ -162,38 +175,51 @@ def _serialized(encoder: TokenEncoder, texts: pa.Array, end_id: int) -> Iterator
     return (ids[start:stop].tobytes() + end for start, stop in zip(bounds, bounds[1:]))
 
 
-def _trained_dictionary(samples: list[bytes]) -> bytes:
-    """With too few samples to train on, they serve as the dictionary just as they are."""
-    if len(samples) < 16 or sum(map(len, samples)) < 4_096:
-        return _MAGIC * 2 + b"".join(samples)[:DICTIONARY_BYTES]
-    trained = zstandard.train_dictionary(
-        DICTIONARY_BYTES, samples, k=64, d=6, level=COMPRESSION_LEVEL, dict_id=1 << 16
-    )
-    return trained.as_bytes()
+def _dictionary(texts: DataFrame, encoder: TokenEncoder, end_id: int) -> bytes:
+    draw = F.xxhash64("doc_id", "text")
+    place = F.pmod(draw, F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(0)) + 1) + 1
+    excerpt = F.substring("text", place.cast("int"), SAMPLE_CHARS)
+    excerpts = texts.select(draw.alias("draw"), excerpt.alias("excerpt"))
+    drawn = bounded_sample(excerpts, F.col("draw"), DICTIONARY_SAMPLES, texts.count()).toArrow()
+    # The empty text's end id is something to train on even if there are no documents.
+    samples = list(_serialized(encoder, pa.array(["", *drawn["excerpt"].to_pylist()]), end_id))
+    return trained_dictionary(samples, DICTIONARY_BYTES, 64, string=6, level=COMPRESSION_LEVEL)
+
+
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str) -> TokenEncoder:
+    """A worker keeps its encoder, and with it the words it has seen, from one task to the next."""
+    return TokenEncoder(tokenizer_json)
 
 
-def _write_shard(
+def _compressed(
     batches: Iterator[pa.RecordBatch], layout: _Format, tokenizer_json: str
 ) -> Iterator[pa.RecordBatch]:
-    batches = small_batches(batches, limit=_ENCODED_BYTES)
-    if (first := next(batches, None)) is None:
-        return
-    name = f"shards/{first['shard_number'][0].as_py():07d}-{uuid.uuid4().hex[:16]}.bin"
-    encoder = TokenEncoder(tokenizer_json)
+    encoder = _encoder(tokenizer_json)
     compressor = zstandard.ZstdCompressor(
         COMPRESSION_LEVEL,
         zstandard.ZstdCompressionDict(layout.dictionary),
         write_checksum=True,
         write_dict_id=False,
     )
+    for batch in small_batches(batches, limit=_ENCODED_BYTES):
+        documents = list(_serialized(encoder, batch["text"], layout.end_id))
+        counts = pa.array([len(ids) // encoder.dtype.itemsize for ids in documents])
+        frames = pa.array(map(compressor.compress, documents), pa.binary())
+        counted = batch.drop_columns("text").append_column("n_tokens", counts)
+        yield counted.append_column("frame", frames)
+
+
+def _write_shard(batches: Iterator[pa.RecordBatch], layout: _Format) -> Iterator[pa.RecordBatch]:
+    if (first := next(batches, None)) is None:
+        return
+    name = f"shards/{first['shard_number'][0].as_py():07d}-{uuid.uuid4().hex[:16]}.bin"
     with TaskFolder(layout.uri).writing(name) as file:
         offset, tokens = file.write(layout.header), 0
         for batch in chain([first], batches):
-            documents = list(_serialized(encoder, batch["text"], layout.end_id))
-            frames = [compressor.compress(document) for document in documents]
-            file.write(b"".join(frames))
-            offsets = offset + bounds_of([len(frame) for frame in frames])
-            starts = tokens + bounds_of([len(ids) // encoder.dtype.itemsize for ids in documents])
+            frames, bounds = flat_bytes(batch["frame"])
+            file.write(frames)
+            offsets, starts = offset + bounds, tokens + bounds_of(batch["n_tokens"].to_numpy())
             offset, tokens = offsets[-1], starts[-1]
             yield pa.record_batch(
                 {
@@ -201,7 +227,7 @@ def _write_shard(
                     "shard": pa.repeat(name, len(batch)),
                     "offset": offsets[:-1],
                     "size": np.diff(offsets),
-                    "n_tokens": np.diff(starts),
+                    "n_tokens": batch["n_tokens"],
                     "shard_number": batch["shard_number"],
                     "shard_start": starts[:-1],
                 }

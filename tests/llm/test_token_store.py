@@ -1,6 +1,7 @@
 """Stored token ids against the tokenizer itself."""
 
 import random
+import string
 import zlib
 from itertools import accumulate
 from pathlib import Path
@@ -43,6 +44,15 @@ def test_remembering_words_changes_no_id(name, by_words, specials):
     assert encoder.by_words == by_words
 
 
+@pytest.mark.parametrize("neighbour", ["plain", "<|endoftext|>"])
+def test_every_capital_with_every_combining_mark_gets_the_librarys_ids(neighbour):
+    marks = map(chr, range(0x300, 0x370))
+    texts = [f"{letter}{mark}an {letter}an" for mark in marks for letter in string.ascii_uppercase]
+    encoder = TokenEncoder(Path(tokenizer_file(WORD_TOKENIZER)).read_text())
+    ids, bounds = encoder.encode(pa.array([neighbour, *texts]))
+    assert [each.tolist() for each in np.split(ids, bounds[1:-1])][1:] == library_ids(texts)
+
+
 @pytest.fixture(scope="module")
 def written(spark, tmp_path_factory):
     prose = Prose(8)
@@ -75,6 +85,16 @@ def test_the_dictionary_shrinks_short_documents(written):
     assert stored < 0.9 * sum(len(zstandard.compress(ids)) for ids in short)
 
 
+def test_a_few_long_texts_train_a_dictionary_too(spark, out_dir):
+    rows = [(n, Prose(n).text(3_000)) for n in range(3)]
+    tokenizer = tokenizer_file(WORD_TOKENIZER)
+    store = TokenStore.write(documents(spark, rows), out_dir, tokenizer, 2, tokens_per_shard=4_000)
+    dictionary = Path(out_dir, "dictionary.zstd").read_bytes()
+    assert len(dictionary) > 4_000 and zstandard.ZstdCompressionDict(dictionary).dict_id()
+    expected = [[*ids, 2] for ids in library_ids(text for _, text in rows)]
+    assert sorted(stored_ids(store.read().collect())) == list(enumerate(expected))
+
+
 def test_an_existing_folder_and_a_wrong_dictionary_are_refused(spark, tmp_path):
     arguments = documents(spark, []), str(tmp_path / "store"), tokenizer_file(WORD_TOKENIZER), 2
     assert TokenStore.write(*arguments).read().isEmpty()
