@@ -4,56 +4,49 @@ One page can mislead: its article may be shorter than its comments or its teaser
 all its articles in the same place. So every page scores its containers and votes for the path of
 tags and classes that leads to the best one, Spark counts the votes of each host, and every page is
 then read again, this time from the paths that won on its host.
-"""
 
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+A path is judged by the pages that have it, so each of a host's templates elects its own. A page
+with several winners takes the rarest, since that one was elected by the pages most like it.
+"""
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimpost.llm.corpus import whole_text
-from claimpost.llm.html_layout import CONTAINERS, HEADINGS, Block, Element, Layout, read_layout
+from claimpost.llm.html_content import Page
 from claimpost.operators.joins import broadcast_if_few, lookup
-from claimpost.sources.workspace import materialize, materialize_counted
+from claimpost.sources.workspace import materialize
 
-# A path wins with this share of its host's votes, so a host with several templates keeps them all.
-MIN_SHARE = 0.2
+# A path wins with the votes of this share of the pages that have it, and with at least this many.
+MIN_SUPPORT = 0.5
 MIN_VOTES = 2
+# A rarer template elects nothing, which bounds a host's paths. Its pages each choose by themselves.
+MIN_HOST_SHARE = 0.01
 
-# A path names a container and its nearest ancestors, which bounds its length.
-_PATH_STEPS = 8
-_STEP_CHARS = 64
-# A host has at most 1 / MIN_SHARE winning paths of at most about 500 characters.
-_MAX_BROADCAST_HOSTS = 20_000
-
-# Text counts for less with each container that lies between it and the one being scored.
-_INHERITED_SHARE = 0.5
-# A container inside clutter is a last resort, as on a site that wraps whole pages in a form.
-_CLUTTER_WEIGHT = 0.01
-# Where the markup itself says that it is an article, all its text counts, and this many times.
-_ARTICLE_WEIGHT = 3
+# A path has at most 200 characters.
+_MAX_BROADCAST_PATHS = 200_000
 
 
 def extract_main_text(
-    pages: DataFrame, min_share: float = MIN_SHARE, min_votes: int = MIN_VOTES
+    pages: DataFrame, min_support: float = MIN_SUPPORT, min_votes: int = MIN_VOTES
 ) -> DataFrame:
     """For each row of ``pages`` (``page_id``, ``url``, ``html``): ``page_id``, ``url``, ``text``.
 
-    ``content_path`` and ``by_consensus`` follow, and say where the text was found and whether that
-    path won on the host. Character references are decoded, white space becomes one space, and
+    ``content_path`` and ``by_consensus`` follow, and say where the text was found and whether a
+    winning path led there. Character references are decoded, white space becomes one space, and
     blocks are joined by one space in page order. Null or empty html gives an empty text and a null
     path. A page whose url is null or has no host, or in which no winning path occurs, is read from
     its own best container; of equally good ones, the first. Repeated rows vote and are returned as
-    often as they occur.
+    often as they occur. Pages of any length or depth are read whole, other columns are ignored, and
+    an empty table stays empty.
     """
     pages = pages.select("page_id", "url", whole_text("html").alias("html"))
-    winners, host_count = materialize_counted(winning_paths(pages, min_share, min_votes))
-    limit = int(_MAX_BROADCAST_HOSTS * min_share / MIN_SHARE)
+    winners = materialize(winning_paths(pages, min_support, min_votes))
+    path_count = winners.agg(F.sum(F.size("paths"))).first()[0] or 0
     guided = lookup(
         pages.withColumn("host", host_of(F.col("url"))),
-        broadcast_if_few(winners, host_count, limit),
+        broadcast_if_few(winners, path_count, _MAX_BROADCAST_PATHS),
         ["host"],
     )
     found = _main_text(F.col("html"), F.col("paths")).alias("found")
@@ -61,124 +54,50 @@ def extract_main_text(
 
 
 def winning_paths(
-    pages: DataFrame, min_share: float = MIN_SHARE, min_votes: int = MIN_VOTES
+    pages: DataFrame, min_support: float = MIN_SUPPORT, min_votes: int = MIN_VOTES
 ) -> DataFrame:
-    """Each ``host`` with its winning ``paths``, by falling number of votes and then by name."""
-    if not 0 < min_share <= 1:
-        raise ValueError("min_share must be above 0 and at most 1")
-    ballots = pages.select(host_of(F.col("url")).alias("host"), whole_text("html").alias("html"))
-    ballots = ballots.where(F.isnotnull("host"))
-    votes = ballots.groupBy("host", _best_path(F.col("html")).alias("path")).count()
-    votes = materialize(votes).where(F.isnotnull("path"))
-    turnout = votes.groupBy("host").agg(F.sum("count").alias("turnout"))
-    won = lookup(votes.where(F.col("count") >= min_votes), turnout, ["host"], "inner").where(
-        F.col("count") >= min_share * F.col("turnout")
+    """Each ``host`` with its winning ``paths``: by rising number of pages, then by name."""
+    hosted = pages.select(host_of(F.col("url")).alias("host"), whole_text("html").alias("html"))
+    ballots = hosted.where(F.isnotnull("host")).select("host", _ballot(F.col("html")).alias("cast"))
+    choices = ballots.select("host", "cast.best", F.explode_outer("cast.paths").alias("path"))
+    tally = choices.groupBy("host", "path").agg(
+        F.count_if(F.col("path") == F.col("best")).alias("votes"), F.count("*").alias("pages")
     )
-    ranked = F.array_sort(F.collect_list(F.struct(-F.col("count"), "path")))
-    return won.groupBy("host").agg(ranked["path"].alias("paths"))
+    votes, support = F.col("votes"), F.col("votes") / F.col("pages")
+    tally = materialize(tally.where(votes > 0))
+    turnout = tally.groupBy("host").agg(F.sum(votes).alias("turnout"))
+    supported = tally.where((votes >= min_votes) & (support >= min_support))
+    won = lookup(supported, turnout, ["host"], "inner")
+    ranked = F.array_sort(F.collect_list(F.struct("pages", "path")))
+    common = won.where(votes >= MIN_HOST_SHARE * F.col("turnout"))
+    return common.groupBy("host").agg(ranked["path"].alias("paths"))
 
 
 def host_of(url: Column) -> Column:
     """The host name in lower case and without ``www.``; null if there is none."""
-    pattern = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?(?:www\.)?([^/?#:\s]{1,255})"
+    pattern = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?(?:www\.)?([^/?#:\s]++)"
     return F.nullif(F.regexp_extract(F.lower(url.cast("string")), pattern, 1), F.lit(""))
 
 
-def _best_path(markup: Column) -> Column:
-    @F.arrow_udf("string")
-    def best_path(pages: pa.Array) -> pa.Array:
-        bests = (_best_container(read_layout(page.as_py())) for page in pages)
-        return pa.array([best and _path(best) for best in bests], pa.string())
+def _ballot(markup: Column) -> Column:
+    fields = {"best": pa.string(), "paths": pa.list_(pa.string())}
 
-    return best_path(markup)
+    @F.arrow_udf("best string, paths array<string>")
+    def ballot(markups: pa.Array) -> pa.Array:
+        pages = (Page(each.as_py()) for each in markups)
+        cast = [(page.best and page.path_of(page.best), list(page.paths)) for page in pages]
+        return pa.array(cast, pa.struct(fields))
+
+    return ballot(markup)
 
 
 def _main_text(markup: Column, paths: Column) -> Column:
     fields = {"text": pa.string(), "content_path": pa.string(), "by_consensus": pa.bool_()}
 
     @F.arrow_udf("text string, content_path string, by_consensus boolean")
-    def main_text(pages: pa.Array, winners: pa.Array) -> pa.Array:
-        found = [
-            _extracted(read_layout(page.as_py()), won.as_py() or ())
-            for page, won in zip(pages, winners)
-        ]
+    def main_text(markups: pa.Array, winners: pa.Array) -> pa.Array:
+        pairs = zip(markups, winners)
+        found = [Page(each.as_py()).main_text(won.as_py() or ()) for each, won in pairs]
         return pa.array(found, pa.struct(fields))
 
     return main_text(markup, paths)
-
-
-def _extracted(layout: Layout, winners: Sequence[str]) -> tuple[str, str | None, bool]:
-    """The text at the first winning path that the page has, or else at its own best path."""
-    by_path = defaultdict(list)
-    for element in filter(_is_container, layout.elements):
-        by_path[_path(element)].append(element)
-    if present := [path for path in winners if path in by_path]:
-        # A wrapper gets the votes of pages with long comments, so a winner inside it is preferred.
-        is_wrapper = by_path[present[0]][0].tag != "article"
-        inner = [path for path in present if is_wrapper and path.startswith(f"{present[0]}/")]
-        path = (inner or present)[0]
-    elif best := _best_container(layout):
-        path = _path(best)
-    else:
-        return "", None, False
-    return " ".join(block.text for block in _content(layout, by_path[path])), path, bool(present)
-
-
-def _content(layout: Layout, containers: Sequence[Element]) -> Iterator[Block]:
-    """The containers' blocks outside clutter. In a whole page, a block of links is a menu too."""
-    done, least_clutter = 0, min(container.clutter for container in containers)
-    for container in containers:
-        is_page = container.tag in ("", "body")
-        for block in layout.blocks[max(container.first_block, done) : container.end_block]:
-            if block.clutter <= least_clutter and not (is_page and _worth(block) <= 0):
-                yield block
-        done = max(done, container.end_block)
-
-
-def _best_container(layout: Layout) -> Element | None:
-    scores = _scores(layout)
-    best = max(scores, key=scores.get)
-    if scores[best] <= 0:
-        return None
-    parent = best.parent
-    if best.tag == "article" or not parent or not _is_container(parent) or not parent.parent:
-        return best
-    # A headline often stands beside the body of its article rather than in it.
-    inside = set(map(id, layout.blocks[best.first_block : best.end_block]))
-    beside = [block for block in _content(layout, [parent]) if id(block) not in inside]
-    is_headline = beside and all(block.holder.tag in HEADINGS for block in beside)
-    return parent if is_headline and parent.tag != "body" else best
-
-
-def _scores(layout: Layout) -> dict[Element, float]:
-    """Score each container that is not itself clutter by the text that it holds outside clutter."""
-    near, total = dict.fromkeys(layout.elements, 0.0), dict.fromkeys(layout.elements, 0.0)
-    for block in layout.blocks:
-        total[block.holder] = near[block.holder] = near[block.holder] + max(_worth(block), 0)
-    plain = [each for each in layout.elements[1:] if each.clutter <= each.parent.clutter]
-    for element in reversed(plain):
-        near[element.parent] += near[element] * (_INHERITED_SHARE if _is_container(element) else 1)
-        total[element.parent] += total[element]
-
-    def score(element: Element) -> float:
-        worth = _ARTICLE_WEIGHT * total[element] if element.tag == "article" else near[element]
-        return worth * _CLUTTER_WEIGHT**element.clutter
-
-    return {each: score(each) for each in filter(_is_container, [layout.elements[0], *plain])}
-
-
-def _worth(block: Block) -> float:
-    """A block's characters outside links, less a quarter of those inside."""
-    return len(block.text) - 1.25 * block.link_chars
-
-
-def _is_container(element: Element) -> bool:
-    return element.tag in CONTAINERS or element.parent is None
-
-
-def _path(element: Element) -> str:
-    steps = []
-    while element.parent is not None and len(steps) < _PATH_STEPS:
-        steps.append(element.step[:_STEP_CHARS])
-        element = element.parent
-    return "/" + "/".join(reversed(steps))

@@ -4,12 +4,15 @@ import html
 import re
 from dataclasses import dataclass, field
 
+from claimpost.llm.html_marks import ARTICLE_WORDS, CLUTTER_WORDS, HEADINGS, Mark, described
+
 # Elements without an end tag, and elements whose content is not markup and never shown as text.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 OPAQUE = frozenset("iframe noembed noframes noscript script style textarea title".split())
+# Elements that a reader operates.
+CONTROLS = frozenset("button form input select".split())
 # Elements that may hold an article, and the other elements that begin and end a block of text.
 CONTAINERS = frozenset("article body center div main section table td".split())
-HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 BLOCKS = (
     CONTAINERS
     | HEADINGS
@@ -19,24 +22,6 @@ BLOCKS = (
         tr ul""".split()
     )
 )
-# Elements, ARIA roles and words in class names or ids that mark what surrounds an article.
-CLUTTER_TAGS = frozenset(
-    """aside audio button canvas datalist dialog footer form header label menu nav object select svg
-    template video""".split()
-)
-CLUTTER_ROLES = frozenset(
-    """alert alertdialog banner complementary contentinfo dialog menu menubar navigation
-    search""".split()
-)
-CLUTTER_WORDS = frozenset(
-    """ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs
-    comment commentlist comments consent cookie cookies copyright disclaimer footer gdpr header
-    masthead menu modal nav navbar navigation newsletter notice pager pagination paywall popup promo
-    recommended related replies reply responses share sharing sidebar signup social sponsor
-    sponsored subscribe toolbar topbar widget""".split()
-)
-# A class name that starts with one of these words says what an element has, not what it is.
-STATE_WORDS = frozenset("category has is no tag with without".split())
 
 # The open elements that a start tag ends, and those beyond which it does not look for them.
 _IMPLIED_ENDS = {
@@ -53,28 +38,27 @@ _MARKUP = re.compile(
     r"""|!--.*?(?:-->|\Z)|[!?/][^>]*+(?:>|\Z))""",
     re.DOTALL,
 )
-_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?+""")
 _OPAQUE_ENDS = {tag: re.compile(rf"</{tag}(?![^\s/>])[^>]*+>?", re.IGNORECASE) for tag in OPAQUE}
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_UNSEEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#0*+([0-9]{1,8})[0-9]*+")
-_DIGIT = re.compile(r"[0-9]")
 
 
 @dataclass(slots=True, eq=False)
 class Element:
     """An element, which holds the blocks from ``first_block`` up to ``end_block``.
 
-    ``clutter`` counts the elements marked as clutter from the root down to this one.
+    An article's own header ``is_header``, and holds its headline beside such things as bylines. An
+    inline element that is clutter ``is_muted``, and its text is in no block.
     """
 
     tag: str
     step: str
     parent: "Element | None"
-    clutter: int
+    mark: Mark
     first_block: int
     end_block: int = 0
     is_header: bool = False
+    is_muted: bool = False
+    has_controls: bool = False
 
 
 @dataclass(slots=True)
@@ -84,7 +68,6 @@ class Block:
     text: str
     link_chars: int
     holder: Element
-    clutter: int
 
 
 @dataclass(slots=True)
@@ -118,7 +101,7 @@ def read_layout(markup: str) -> Layout:
 
 class _Reader:
     def __init__(self):
-        root = Element("", "", None, 0, 0)
+        root = Element("", "", None, Mark.NONE, 0)
         self._layout = Layout(elements=[root])
         self._open = [root]
         self._depths: dict[str, list[int]] = {}
@@ -127,7 +110,7 @@ class _Reader:
         self._link_chars = 0
 
     def add_text(self, text: str) -> None:
-        if text and self._open[-1].clutter == self._holder.clutter:
+        if text and not self._open[-1].is_muted:
             if "&" in text:
                 text = html.unescape(_OVERLONG_REFERENCE.sub(r"&#\1", text))
             self._pieces.append(text)
@@ -135,6 +118,7 @@ class _Reader:
                 self._link_chars += len(text.strip())
 
     def start(self, tag: str, attributes: str) -> None:
+        self._holder.has_controls |= tag in CONTROLS
         if tag in BLOCKS:
             self._end_block()
             self._close_from(self._depth({"p"}))
@@ -147,16 +131,16 @@ class _Reader:
         if tag in VOID or (attributes.endswith("/") and tag not in BLOCKS and tag != "a"):
             return
 
-        step, marks = _described(tag, attributes)
-        clutter = self._open[-1].clutter + bool(marks)
-        if tag in HEADINGS and self._holder.is_header and self._depth({"article", "main"}):
-            # An article's own header holds its headline beside such things as bylines.
-            clutter -= 1
-        first_block = len(self._layout.blocks)
-        element = Element(tag, step, self._holder, clutter, first_block)
-        element.is_header = marks == {"header"} or (
-            self._holder.is_header and not marks and tag not in HEADINGS
-        )
+        step, mark, words = described(tag, attributes, tag in BLOCKS)
+        if self._open[-1].is_muted:
+            mark = Mark.DECLARED
+        elif mark and mark < Mark.DECLARED and self._depth({"code", "pre"}):
+            # In a listing, class names come from the highlighter.
+            mark = Mark.NONE
+        element = Element(tag, step, self._holder, mark, len(self._layout.blocks))
+        if mark >= Mark.NAMED:
+            element.is_muted = tag not in BLOCKS
+            element.is_header = "header" in words and self._is_about_article(words)
         self._depths.setdefault(tag, []).append(len(self._open))
         self._open.append(element)
         if tag in BLOCKS:
@@ -170,7 +154,7 @@ class _Reader:
         # As in a browser, the end of an inline element does not end a block that began inside it.
         if depth and (tag in BLOCKS or self._open[depth].parent is self._holder):
             self._close_from(depth)
-        elif depth and self._open[depth].clutter > self._open[depth - 1].clutter:
+        elif depth and self._open[depth].is_muted:
             self._close_from(depth)
 
     def finish(self) -> Layout:
@@ -179,6 +163,10 @@ class _Reader:
         self._holder.end_block = len(self._layout.blocks)
         return self._layout
 
+    def _is_about_article(self, words: frozenset[str]) -> bool:
+        is_inside = self._depth({"article", "main", "section"}) > 0
+        return (is_inside or bool(words & ARTICLE_WORDS)) and not words & CLUTTER_WORDS
+
     def _depth(self, tags) -> int:
         """How deep the innermost open element with one of the tags lies; 0 if there is none."""
         return max((depths[-1] for tag in tags if (depths := self._depths.get(tag))), default=0)
@@ -194,33 +182,5 @@ class _Reader:
     def _end_block(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
-                block = Block(text, self._link_chars, self._holder, self._holder.clutter)
-                self._layout.blocks.append(block)
+                self._layout.blocks.append(Block(text, self._link_chars, self._holder))
             self._pieces, self._link_chars = [], 0
-
-
-def _described(tag: str, attributes: str) -> tuple[str, set[str]]:
-    """An element's step in a path, and whatever marks it as clutter.
-
-    The step is generalised so that it recurs across a site: the tag and its class names in
-    alphabetical order, without the names that hold a number or describe a state.
-    """
-    marks = {tag} & CLUTTER_TAGS
-    if not attributes:
-        return tag, marks
-    values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    if tag in ("body", "html"):
-        return tag, marks
-
-    classes = set()
-    for name in (names := values.get("class", "").split()) + values.get("id", "").split():
-        words = [word.lower() for word in _NAME_WORD.findall(name)]
-        if words and words[0] not in STATE_WORDS:
-            marks |= CLUTTER_WORDS.intersection(words)
-            if name in names and not _DIGIT.search(name):
-                classes.add(name.lower())
-    marks |= {values.get("role", "").lower()} & CLUTTER_ROLES
-    is_hidden = "hidden" in values or values.get("aria-hidden") == "true"
-    if is_hidden or _UNSEEN_STYLE.search(values.get("style", "")):
-        marks |= {"hidden"}
-    return ".".join([tag, *sorted(classes)]), marks

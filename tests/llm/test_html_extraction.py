@@ -1,10 +1,13 @@
 """Main-text extraction on pages that are made up for the test."""
 
 import html
+import random
 import re
+from collections import Counter
 
 import pytest
 
+from claimpost.llm.html_content import MAX_PATH_CHARS, Page
 from claimpost.llm.html_extraction import extract_main_text, winning_paths
 from claimpost.llm.queries import corpus_table, page_main_texts
 from tests.support import bag, frame
@@ -38,6 +41,34 @@ CASES = {
         f"<div class=menu>Menu</div><div id=post><h1>Title</h1><div class=entry><p>{LONG}</div>",
         f"Title {LONG.strip()}",
     ),
+    "class of a state": ("<article class='post comments-open'><p>Story.</article>", "Story."),
+    "article named as clutter": ("<p>x</p><article class=sponsored><h1>A</h1>b</article>", "A b"),
+    "topics that sound like clutter": (
+        """<article><h1>A</h1><section id="social-impact"><p>b</p></section>
+        <h2 id="related-work">C</h2><p>d <span class="hljs-comment">e</span></p>
+        <pre><span class="token comment">f</span></pre><section id="discussion">g</section>
+        <table><tr class="header"><th>h</table><div class="related-reads"><a>More</a></div>""",
+        "A b C d e f g h",
+    ),
+    "sections under a headline": (
+        f"<main><h1>A</h1><section class=intro>{LONG}</section><section class=details>b</section>",
+        f"A {LONG}b",
+    ),
+    "lead beside the body": (
+        f"""<div class=post><div><a>Home</a></div><h1>A</h1><p class=lead>b</p>
+        <div class=row><div class=text><p>{LONG}</div></div></div><div class=box>Teaser</div>""",
+        f"A b {LONG.strip()}",
+    ),
+    "teaser beside the article": (
+        "<main><article><h1>A</h1><p>b</article><article><h2>Next</h2><p>Read it.</article></main>",
+        "A b",
+    ),
+    "discussion under the article": (
+        f"<div class=content><h1>A</h1><p>b</p><div id=discussion><div>{LONG}</div></div></div>",
+        "A b",
+    ),
+    "comment as an inner article": (f"<article><p>A</p><article>{LONG}</article></article>", "A"),
+    "plain boxes around the article": (f"<div>Site</div><div>{LONG}</div><div>End", LONG.strip()),
     "all kinds of clutter": (
         f"""<title>Tab</title><body class="has-sidebar"><header><h1>Site</h1></header>
         <div id="cookieNotice">We use cookies.</div><div role="navigation">Sections</div>
@@ -77,7 +108,7 @@ def test_the_host_outvotes_a_misleading_page(spark):
         (9, None, page(9, "Brief.", "")),
     ]
     pages = frame(spark, rows, PAGES)
-    assert bag(winning_paths(pages)) == bag([("news.test", ["/div.story", "/div.essay"])])
+    assert bag(winning_paths(pages)) == bag([("news.test", ["/div.essay", "/div.story"])])
     assert bag(extract_main_text(pages).select("page_id", "text", "by_consensus")) == bag(
         [(n, LONG.strip(), True) for n in range(6)]
         + [(6, "Brief.", True), (7, "Elsewhere", False), (8, LONG.strip(), False)]
@@ -85,6 +116,40 @@ def test_the_host_outvotes_a_misleading_page(spark):
     )
 
 
+TEMPLATES = [
+    "<nav>Menu</nav><article class='post comments-open'><h1>{0}</h1><p>{1}</article><div>{2}</div>",
+    "<div class=text><h2>{0}</h2><p>{1}</p></div><div class=more><p>{2}</p></div>",
+    "<div class=text><p>{2}</p></div><div class=feature><h2>{0}</h2><p>{1}</p></div>",
+    "<div class=public-notice><h2>{0}</h2><p>{1}</p></div><aside>{2}</aside>",
+]
+
+
+def test_each_template_of_a_host_elects_its_path_as_in_a_plain_count(spark):
+    dice, rows, articles = random.Random(25), [], []
+    for n in range(240):
+        story, other = ("Brief.", LONG) if dice.random() < 0.15 else (LONG.strip(), "Teaser")
+        markup = dice.choices(TEMPLATES, [6, 3, 2, 2])[0].format(f"No. {n}", story, other)
+        rows.append((n, f"https://site{n % 2}.test/{n}", markup))
+        articles.append((n, f"No. {n} {story}"))
+
+    def plain_count(site):
+        pages = [Page(markup) for n, _, markup in rows if n % 2 == site]
+        votes = Counter(page.path_of(page.best) for page in pages if page.best)
+        having = Counter(path for page in pages for path in page.paths)
+        won = [path for path in votes if votes[path] >= max(2, having[path] / 2)]
+        return f"site{site}.test", sorted(won, key=lambda path: (having[path], path))
+
+    pages = frame(spark, rows, PAGES).repartition(5)
+    assert bag(winning_paths(pages)) == bag(map(plain_count, (0, 1)))
+    assert bag(extract_main_text(pages).select("page_id", "text")) == bag(articles)
+
+
+def test_paths_that_differ_only_far_above_their_containers_stay_apart():
+    nest = "<div class='{}'>" + "<div class=wrapper>" * 60 + "text" + "</div>" * 61
+    paths = Page(nest.format("x" * 300 + "a") + nest.format("x" * 300 + "b")).paths
+    assert len(paths) == 123 and max(map(len, paths)) <= MAX_PATH_CHARS
+
+
 def test_null_ids_repeats_extra_columns_and_empty_tables(spark):
     rows = [(None, "not a url", "<p>x", "h", "t")] * 2
     pages = frame(spark, rows, f"{PAGES}, host string, text string")
