@@ -58,6 +58,13 @@ def run_bounds(*columns: np.ndarray) -> np.ndarray:
     return np.append(np.flatnonzero(run_starts(*columns)), len(columns[0]))
 
 
+def bitmap_words(owners: np.ndarray, places: np.ndarray) -> list[np.ndarray]:
+    """Pack marked places into 64-bit words: their owner, their number and their bits."""
+    starts = run_bounds(owners, places >> 6)[:-1]
+    bits = np.bitwise_or.reduceat(np.left_shift(1, places & 63, dtype=np.int64), starts)
+    return [owners[starts], (places[starts] >> 6).astype(np.int32), bits]
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values one to one, with the constants of SplitMix64."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)

@@ -16,9 +16,7 @@ A passage may be in a third of all documents, so each task sends on one copy of
 bucket of a frequent anchor is split by whole windows.
 """
 
-import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -26,9 +24,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimpost.llm.anchor_tallies import Tallies
 from claimpost.llm.anchors import MAX_WINDOW, MIN_WINDOW, anchor_runs
 from claimpost.llm.arrays import (
     binary_array,
+    bitmap_words,
     bounds_of,
     flat_bytes,
     list_array,
@@ -53,14 +53,10 @@ FREQUENT_ANCHOR = 8_192
 # a millionth of all occurrences, and its bucket is sorted whole.
 MAX_SPLIT_ANCHORS = 1_000_000
 
-_TEXT_BYTES_PER_TALLY = 8 << 20
-_COMBINED_BYTES = 2 << 20
 _REGION_RUNS = 4_096
 _SORTED_SNIPPETS = 10_000
 _NO_ID = np.iinfo(np.int64).max
 
-_TALLY = "tally int, marks array<int>, counts array<int>, handles array<long>, ordinals array<int>"
-_SHARED = "handle long, word int, bits long, anchor long, occurrences long"
 _REGIONS = "rank long, text_hash long, start int, text binary"
 _SNIPPETS = (
     "bucket long, rank long, text_hash long, starts array<int>, windows int, lead int,"
@@ -70,18 +66,6 @@ _REPEATS = "rank long, text_hash long, word int, bits long"
 _RESULT = "doc_id long, n_bytes long, removed array<struct<start: int, end: int>>, remainder binary"
 
 
-@dataclass(frozen=True)
-class _Plan:
-    """What all tasks must agree on."""
-
-    window: int
-    tallies: int
-
-    def anchor_ids(self, hashes: np.ndarray) -> np.ndarray:
-        """The number of the tally that counts an anchor, followed by a 32-bit mark within it."""
-        return ((hashes >> 32) % self.tallies << 32 | hashes & 0xFFFFFFFF).astype(np.int64)
-
-
 def remove_repeated_passages(
     docs: DataFrame, min_bytes: int = MIN_BYTES, frequent_anchor: int = FREQUENT_ANCHOR
 ) -> DataFrame:
@@ -93,15 +77,16 @@ def remove_repeated_passages(
 
     Passages are looked for in the input, not in what is left of it, and never reach across two
     documents. A null text is empty. Rows with the same ``doc_id`` remove nothing from each other,
-    and neither do repeats within a text. A null ``doc_id`` counts as the largest bigint.
+    and neither do repeats within a text. A null ``doc_id`` counts as the largest bigint. Texts of
+    any length are searched whole, other columns are ignored, and an empty table stays empty.
 
     ``docs`` should be a stored table: it is read several times, and a task that is repeated must
     get its rows in the same order.
     """
     if not MIN_WINDOW <= min_bytes <= MAX_WINDOW:
         raise ValueError(f"min_bytes must be from {MIN_WINDOW} to {MAX_WINDOW}")
-    tallies = math.ceil(corpus_bytes(docs) / _TEXT_BYTES_PER_TALLY)
-    plan = _Plan(min_bytes, max(tallies, 4 * shuffle_partitions(docs.sparkSession)))
+    least_tallies = 4 * shuffle_partitions(docs.sparkSession)
+    tallies = Tallies.for_corpus(min_bytes, corpus_bytes(docs), least_tallies)
     texts = texts_of(docs).withColumns(
         {
             "text_hash": text_hash(),
@@ -111,14 +96,14 @@ def remove_repeated_passages(
         }
     )
 
-    regions, split_anchors = _shared_regions(texts, plan, frequent_anchor)
+    regions, split_anchors = _shared_regions(texts, tallies, frequent_anchor)
     # Ranges bring equal regions together to be combined, yet divide those that are very many.
     # Where a snippet is sent depends on its batch, so a repeated task must meet the same order.
     likeness = [F.xxhash64("text"), "rank"]
     repeats = (
         regions.repartitionByRange(*likeness)
         .sortWithinPartitions(*likeness, "text_hash", "start")
-        .mapInArrow(partial(_cut_snippets, plan=plan, split_anchors=split_anchors), _SNIPPETS)
+        .mapInArrow(partial(_cut_snippets, tallies=tallies, split_anchors=split_anchors), _SNIPPETS)
         .repartition("bucket")
         .sortWithinPartitions("bucket")
         .mapInArrow(partial(_find_repeats, window=min_bytes), _REPEATS)
@@ -131,25 +116,19 @@ def remove_repeated_passages(
 
 
 def _shared_regions(
-    texts: DataFrame, plan: _Plan, frequent_anchor: int
+    texts: DataFrame, tallies: Tallies, frequent_anchor: int
 ) -> tuple[DataFrame, np.ndarray]:
     """The stretches of text whose anchors occur more than once, and the anchors to split.
 
     The stretches are stored, so that the shuffle of the whole texts is released before the
     snippets, which overlap, are cut from them.
     """
-    shared = (
-        texts.select("handle", "text")
-        .mapInArrow(partial(_list_anchors, plan=plan), _TALLY)
-        .groupBy("tally")
-        .applyInArrow(_find_shared_anchors(frequent_anchor), _SHARED)
-    )
-    with materialized(texts.sparkSession, shared) as (shared, _):
+    with materialized(texts.sparkSession, tallies.shared(texts, frequent_anchor)) as (shared, _):
         frequent = shared.where(F.isnotnull("anchor")).select("anchor", "occurrences")
         frequent = frequent.orderBy(F.desc("occurrences"), "anchor").limit(MAX_SPLIT_ANCHORS)
         runs = _merged(shared.where(F.isnull("anchor")), ["handle"])
         marked = _with_marks(texts.drop("doc_id"), runs, ["handle"], "inner")
-        regions = marked.mapInArrow(partial(_cut_regions, window=plan.window), _REGIONS)
+        regions = marked.mapInArrow(partial(_cut_regions, window=tallies.window), _REGIONS)
         return materialize(regions), np.sort(frequent.toArrow()["anchor"].to_numpy())
 
 
@@ -163,13 +142,6 @@ def _with_marks(texts: DataFrame, words: DataFrame, keys: Sequence[str], how: st
     return lookup(texts, never_broadcast(marks), keys, how)
 
 
-def _as_words(owners: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Pack marks into bitmap words: their owner, their number and their bits."""
-    starts = run_bounds(owners, places >> 6)[:-1]
-    bits = np.bitwise_or.reduceat(np.left_shift(1, places & 63, dtype=np.int64), starts)
-    return owners[starts], (places[starts] >> 6).astype(np.int32), bits
-
-
 def _is_marked(marks: pa.Array, bounds: np.ndarray) -> np.ndarray:
     """Spread each text's bitmap over its range within ``bounds``."""
     words = marks.flatten()
@@ -183,58 +155,6 @@ def _is_marked(marks: pa.Array, bounds: np.ndarray) -> np.ndarray:
     return is_marked
 
 
-def _list_anchors(batches: Iterator[pa.RecordBatch], plan: _Plan) -> Iterator[pa.RecordBatch]:
-    """Deal the anchors of some texts to the tallies, as one row of parallel lists for each.
-
-    Of an anchor that occurs here repeatedly, one entry takes the count to its tally. The others
-    are known to be shared, which a count of 0 says, and are spread evenly.
-    """
-    for batch in small_batches(batches, limit=_COMBINED_BYTES):
-        runs = anchor_runs(*flat_bytes(batch["text"]), plan.window)
-        ids = plan.anchor_ids(runs.anchor)
-        order = np.argsort(ids)
-        bounds = run_bounds(ids[order])
-        counts = np.zeros(len(ids), np.int32)
-        counts[order[bounds[:-1]]] = np.diff(bounds)
-        tallies = np.where(counts > 0, ids >> 32, np.arange(len(ids)) // 64 % plan.tallies)
-
-        order = np.argsort(tallies.astype(np.min_scalar_type(plan.tallies)), kind="stable")
-        bounds = run_bounds(tallies[order])
-        lists = {
-            "marks": ids.astype(np.int32),
-            "counts": counts,
-            "handles": batch["handle"].to_numpy()[runs.text],
-            "ordinals": runs.ordinal.astype(np.int32),
-        }
-        yield pa.record_batch(
-            {"tally": tallies[order[bounds[:-1]]].astype(np.int32)}
-            | {name: list_array(values[order], bounds) for name, values in lists.items()}
-        )
-
-
-def _find_shared_anchors(frequent_anchor: int):
-    def find(tally: pa.Table) -> pa.Table:
-        """Mark the runs whose anchor occurs more than once, and list the frequent anchors."""
-        marks, counts, handles, ordinals = (
-            tally[name].combine_chunks().flatten().to_numpy()
-            for name in ("marks", "counts", "handles", "ordinals")
-        )
-        distinct, which = np.unique(marks, return_inverse=True)
-        totals = np.bincount(which, counts).astype(np.int64)
-        is_shared = (counts == 0) | (totals[which] > 1)
-        words = _as_words(handles[is_shared], ordinals[is_shared])
-
-        frequent = np.flatnonzero(totals > frequent_anchor)
-        ids = tally["tally"][0].as_py() << 32 | distinct[frequent].astype(np.int64) & 0xFFFFFFFF
-        tables = [
-            pa.table(list(words), names=["handle", "word", "bits"]),
-            pa.table({"anchor": ids, "occurrences": totals[frequent]}),
-        ]
-        return pa.concat_tables(tables, promote_options="default")
-
-    return find
-
-
 def _cut_regions(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """The stretches of text that hold the windows of consecutive marked runs, and no others."""
     for batch in small_batches(batches):
@@ -258,20 +178,20 @@ def _cut_regions(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.
 
 
 def _cut_snippets(
-    batches: Iterator[pa.RecordBatch], plan: _Plan, split_anchors: np.ndarray
+    batches: Iterator[pa.RecordBatch], tallies: Tallies, split_anchors: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
     """The text of each run in the regions; the runs of a split anchor go as single windows."""
     for batch in small_batches(batches):
         content, bounds = flat_bytes(batch["text"])
-        runs = anchor_runs(content, bounds, plan.window)
-        buckets = plan.anchor_ids(runs.anchor)
+        runs = anchor_runs(content, bounds, tallies.window)
+        buckets = tallies.anchor_ids(runs.anchor)
         before, after = (split_anchors.searchsorted(buckets, side) for side in ("left", "right"))
 
         pieces = np.where(before < after, runs.windows, 1)
         run, starts = np.repeat(np.arange(len(pieces)), pieces), ranges(runs.start, pieces)
         buckets, is_split, region = buckets[run], (before < after)[run], runs.text[run]
         singles = starts[is_split]
-        whole_windows = Words(content, singles, np.full_like(singles, plan.window), bounds)
+        whole_windows = Words(content, singles, np.full_like(singles, tallies.window), bounds)
         buckets[is_split] = whole_windows.hashes().values.view(np.int64)
         places = starts - bounds[region] + batch["start"].to_numpy()[region]
         snippets = pa.record_batch(
@@ -284,7 +204,7 @@ def _cut_snippets(
                 "lead": np.where(is_split, 0, runs.lead[run]).astype(np.int32),
             }
         )
-        lengths = snippets["windows"].to_numpy() + plan.window - 1
+        lengths = snippets["windows"].to_numpy() + tallies.window - 1
         yield from _combined(snippets.append_column("content", _excerpts(content, starts, lengths)))
 
 
@@ -369,7 +289,7 @@ def _marks_of(snippets: pa.RecordBatch, snippet: np.ndarray, offsets: np.ndarray
     copies = snippets["starts"].take(snippet)
     counts = copies.value_lengths().to_numpy()
     places = copies.flatten().to_numpy() + np.repeat(offsets, counts)
-    owners, words, bits = _as_words(np.repeat(snippet, counts), places)
+    owners, words, bits = bitmap_words(np.repeat(snippet, counts), places)
     marks = snippets.select(["rank", "text_hash"]).take(owners)
     return marks.append_column("word", pa.array(words)).append_column("bits", pa.array(bits))
 

@@ -1,13 +1,16 @@
 """Suffix sorting against Python's sort, and passage removal against a table of all windows."""
 
 import re
+from collections import Counter
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from claimpost.llm.anchor_tallies import MAX_FAN_OUT, Tallies
 from claimpost.llm.queries import corpus_table, repeated_passages
 from claimpost.llm.suffix_dedup import remove_repeated_passages
 from claimpost.llm.suffix_sort import sort_suffixes
@@ -45,8 +48,14 @@ def test_suffixes_come_out_in_order_with_their_ties(pieces, depth, shallow_depth
     assert [windows[start] for start in runs[:-1]] == sorted(set(windows))
 
 
-@pytest.mark.parametrize(("width", "frequent_anchor"), [(50, 8_192), (50, 3), (9, 20)])
-def test_removal_equals_looking_up_every_window(spark, width, frequent_anchor):
+@pytest.mark.parametrize(
+    ("width", "frequent_anchor", "fan_out"),
+    [(50, 8_192, MAX_FAN_OUT), (50, 3, MAX_FAN_OUT), (9, 20, MAX_FAN_OUT), (50, 3, 3)],
+)
+def test_removal_equals_looking_up_every_window(
+    spark, monkeypatch, width, frequent_anchor, fan_out
+):
+    monkeypatch.setattr("claimpost.llm.anchor_tallies.MAX_FAN_OUT", fan_out)
     prose = Prose(3)
     passages = [prose.text(length) for length in (7, 9, 12, 30, 80)]
 
@@ -66,6 +75,19 @@ def test_removal_equals_looking_up_every_window(spark, width, frequent_anchor):
     assert bag(found) == bag(plainly_cut(rows, width))
 
 
+def test_at_a_hundred_terabytes_no_group_hears_from_most_senders_and_rows_stay_long():
+    tallies, dice = Tallies.for_corpus(50, 100 * 10**12, 16), np.random.default_rng(7)
+    passage, heard = dice.bytes(700), Counter()
+    for sender in range(12):
+        texts = [passage + dice.bytes(1_300) for _ in range(1_000)]
+        batch = pa.record_batch({"handle": 1_000 * sender + np.arange(1_000), "text": texts})
+        rows = pa.Table.from_batches(tallies.listed(iter([batch])))
+        lengths = rows["anchors"].combine_chunks().value_lengths().drop_null().to_numpy()
+        assert lengths.mean() > 20 and lengths.max() < 3 * lengths.mean()
+        heard.update(set(rows["tally"].to_pylist()))
+    assert tallies.passes == 2 and max(heard.values()) <= 2
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "short")], [(1, "nothing is repeated " + "here" * 9)]])
 def test_a_corpus_without_repeats(spark, rows):
     assert bag(remove_repeated_passages(documents(spark, rows))) == bag(plainly_cut(rows, 50))
