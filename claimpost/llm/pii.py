@@ -6,9 +6,13 @@ trained on those labels (Ratner and others, "Data programming", NeurIPS 2016). W
 IP addresses, card numbers and international phone numbers always count; the classifier adds spans
 of the kinds that a pattern alone cannot settle.
 
-Spans are found, voted on, counted and scored by DataFrame functions alone. Both models are fitted
-to the counts of the distinct vote patterns, a table whose size depends on the labelers and not on
-the corpus.
+Beside the votes, the classifier sees hashed features of a span and its context. It learns their
+weights from the spans that labelers voted on, and so accepts one that no labeler knows if it stands
+where real ones stand, or is spelled as they are.
+
+Spans are found, voted on, counted and scored by DataFrame functions alone. The reliabilities and
+the votes' weights are fitted to the counts of the distinct vote patterns, a table whose size
+depends on the labelers and not on the corpus. The features' weights are trained by aggregations.
 """
 
 from dataclasses import dataclass
@@ -21,7 +25,7 @@ from pyspark.sql import functions as F
 from claimpost.llm.corpus import text_hash, texts_of
 from claimpost.llm.logistic import fit_logistic, logit, sigmoid
 from claimpost.llm.pii_candidates import DOCUMENT, KINDS, candidates
-from claimpost.llm.pii_labelers import traits, votes
+from claimpost.llm.pii_labelers import hashed_features, traits, votes
 from claimpost.operators.joins import lookup
 from claimpost.sources.workspace import materialize
 
@@ -34,14 +38,22 @@ _PRIOR_ACCURACY, _PRIOR_SHARE, _PRIOR_WEIGHT = 0.8, 0.3, 10
 _ACCURACY_RANGE, _SHARE_RANGE = (0.55, 0.98), (0.1, 0.45)
 _EM_STEPS = 200
 _RIDGE = 5.0
+# All features of a span move at once, so each takes only a part of the step that it would alone.
+_FEATURE_STEPS, _FEATURE_STEP_SIZE, _FEATURE_RIDGE = 3, 0.3, 1.0
+# A span on which every labeler abstains needs this much more of a margin from its features.
+_UNVOTED_DOUBT = 1.0
 
 
 @dataclass(frozen=True)
 class SpanModel:
-    """The estimated accuracy of each labeler, and the classifier's weight for each feature."""
+    """The estimated accuracy of each labeler, and the classifier.
+
+    That has ``weights`` for kinds, votes and traits, and a ``weight`` for each ``feature`` bucket.
+    """
 
     reliabilities: dict[str, float]
     weights: dict[str, float]
+    feature_weights: DataFrame
 
     @classmethod
     def fit(cls, voted: DataFrame) -> Self:
@@ -60,18 +72,23 @@ class SpanModel:
         start = np.concatenate([logit(shares), logit(accuracies), np.zeros(len(others))])
         features = np.hstack([kinds, table(labelers + others)])
         weights = fit_logistic(features, labels, counts, start, _RIDGE)
-        return cls(
-            dict(zip(labelers, accuracies.tolist())),
-            dict(zip([*KINDS, *labelers, *others], weights.tolist())),
+        by_votes = dict(zip([*KINDS, *labelers, *others], weights.tolist()))
+
+        teaching = counts * table(labelers).any(axis=1) * (1 - is_base)
+        usual = logit(((teaching * labels) @ kinds + 1) / (teaching @ kinds + 2))
+        taught = voted.where(~F.col("is_base") & _has_votes()).select(
+            *hashed_features(),
+            _probability(_margin(by_votes)).alias("label"),
+            _margin(dict(zip(KINDS, usual.tolist()))).alias("usual"),
         )
+        return cls(dict(zip(labelers, accuracies.tolist())), by_votes, _feature_weights(taught))
 
-    def score(self) -> Column:
-        """The probability that a row of ``voted_candidates`` is personal data."""
-        margin = sum(
-            weight * (F.col("kind") == name if name in KINDS else F.col(name)).cast("int")
-            for name, weight in self.weights.items()
-        )
-        return 1 / (1 + F.exp(-margin))
+    def scored(self, voted: DataFrame) -> DataFrame:
+        """Add the ``score``: how likely a row of ``voted_candidates`` is to be personal data."""
+        doubt = F.when(_has_votes(), 0).otherwise(_UNVOTED_DOUBT)
+        score = _probability(_margin(self.weights) + F.col("evidence") - doubt)
+        weighed = _with_evidence(voted, self.feature_weights)
+        return weighed.select(*voted.columns, score.alias("score"))
 
 
 def estimate_reliabilities(
@@ -95,9 +112,10 @@ def estimate_reliabilities(
 
 
 def voted_candidates(docs: DataFrame) -> DataFrame:
-    """The candidate spans of all documents, with a column for each labeler and each trait."""
+    """The candidate spans of all documents, with a column for each labeler, trait and feature."""
     found = candidates(texts_of(docs).withColumn("text_hash", text_hash()))
-    return found.withColumns(votes() | traits()).drop("value", "before", "after")
+    described = found.withColumns(votes() | traits() | hashed_features())
+    return described.drop("value", "before", "after")
 
 
 def find_personal_data(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
@@ -106,10 +124,11 @@ def find_personal_data(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFra
     A span has its ``kind``, ``start`` and exclusive ``end`` in code points, ``is_base``, and the
     classifier's ``score``. Base spans stay whatever their score, and may overlap if their kinds
     differ; an added span never overlaps one. A null or empty text has no spans. Repeated rows get
-    the same spans and are learned from once, and a null ``doc_id`` is an id like any other.
+    the same spans and are learned from once, and a null ``doc_id`` is an id like any other. Texts
+    of any length are searched whole, other columns are ignored, and an empty table stays empty.
     """
     voted = materialize(voted_candidates(docs))
-    scored = voted.withColumn("score", SpanModel.fit(voted).score())
+    scored = SpanModel.fit(voted).scored(voted)
     accepted = scored.where(F.col("is_base") | (F.col("score") >= min_score))
 
     document = Window.partitionBy(*DOCUMENT)
@@ -127,3 +146,44 @@ def find_personal_data(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFra
     rows = texts_of(docs).select("doc_id", text_hash().alias("text_hash"))
     found = lookup(rows, spans, DOCUMENT, null_safe=True)
     return found.select("doc_id", F.coalesce("spans", F.array()).alias("spans"))
+
+
+def _feature_weights(taught: DataFrame) -> DataFrame:
+    """Logistic regression of the soft ``label`` on the hashed features, from the ``usual`` margin.
+
+    The votes are left out, or they would explain the label and leave the features nothing to learn.
+    A quarter bounds each span's curvature of the loss, so no step overshoots.
+    """
+    weights = taught.select(F.lit(0).alias("feature"), F.lit(0.0).alias("weight")).limit(0)
+    error = (F.col("label") - _probability(F.col("usual") + F.col("evidence"))).alias("error")
+    slope = F.sum("error") - _FEATURE_RIDGE * F.max("weight")
+    moved = F.max("weight") + _FEATURE_STEP_SIZE * slope / (F.count("*") / 4 + _FEATURE_RIDGE)
+    for _ in range(_FEATURE_STEPS):
+        terms = _with_evidence(taught, weights).select(error, F.inline("weighted")).dropna()
+        weights = materialize(terms.groupBy("feature").agg(moved.alias("weight")))
+    return weights
+
+
+def _with_evidence(spans: DataFrame, weights: DataFrame) -> DataFrame:
+    """Add the list of the ``weighted`` features, and the sum of their weights as ``evidence``."""
+    own = {name: F.coalesce(f"{name}_weight", F.lit(0.0)) for name in hashed_features()}
+    for name in own:
+        # There is at most one weight for each of the buckets.
+        spans = spans.join(F.broadcast(weights.toDF(name, f"{name}_weight")), name, "left")
+    pairs = (F.struct(F.col(n).alias("feature"), w.alias("weight")) for n, w in own.items())
+    return spans.withColumns({"weighted": F.array(*pairs), "evidence": sum(own.values())})
+
+
+def _has_votes() -> Column:
+    return sum(F.abs(labeler) for labeler in votes()) > 0
+
+
+def _margin(weights: dict[str, float]) -> Column:
+    return sum(
+        weight * (F.col("kind") == name if name in KINDS else F.col(name)).cast("int")
+        for name, weight in weights.items()
+    )
+
+
+def _probability(margin: Column) -> Column:
+    return 1 / (1 + F.exp(-margin))

@@ -18,12 +18,23 @@ BASE_PATTERNS = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 
-# Words that lead up to a person's name, and words that end the name of a street.
-TITLES = "Dear Dr Frau Hello Herr Hi Madame Miss Monsieur Mr Mrs Ms Prof Señor Señora Sir".split()
+# Titles, greetings and roles, which all lead up to a person's name, and the small words inside one.
+TITLES = """Dame Dr Frau Herr Madame Miss Mme Monsieur Mr Mrs Ms Mx Prof Professor Rev Señor Señora
+Sir Sr Sra""".split()
+GREETINGS = "Attn Bonjour Cheers Dear Hallo Hello Hi Hola Regards Sincerely Thanks".split()
+ROLES = """Applicant Author Cardholder Claimant Client Colleague Contact Customer Defendant Doctor
+Employee Name Named Nurse Officer Patient Plaintiff Policyholder Signed Student Tenant
+Witness""".split()
+PARTICLES = "al bin da de del der di dos du la le van von".split()
+# Words that end the name of a street.
 STREETS = "Ave Avenue Blvd Boulevard Court Drive Lane Place Rd Road Square St Street Way".split()
 
 _AT, _DOT = r"(?: ?[\[(]at[\])] ?| at )", r"(?: ?[\[(]dot[\])] ?| dot )"
 _NAME_WORD = r"\p{Lu}\p{Ll}{1,30}+"
+_LEAD_IN = rf"(?:{'|'.join(TITLES + GREETINGS + ROLES)})(?!\p{{L}})"
+_NAME_PART = rf"(?!{_LEAD_IN})(?:\p{{Lu}}['’])?{_NAME_WORD}(?:-?{_NAME_WORD}){{0,2}}+"
+_NEXT_PART = rf"(?: (?:\p{{Lu}}\. |(?:{'|'.join(PARTICLES)}) ){{0,2}}{_NAME_PART})"
+_AFTER_TITLE = rf"(?<=(?<!\p{{L}})(?:{'|'.join(TITLES)})\.? )"
 
 # The kinds that are put to the vote. They are searched together, and the first that fits is taken.
 VOTED_PATTERNS = {
@@ -31,7 +42,7 @@ VOTED_PATTERNS = {
     "local_phone": r"(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}",
     "address": rf"[0-9]{{1,5}}(?: {_NAME_WORD}){{1,3}}? (?:{'|'.join(STREETS)})",
     "iban": r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?",
-    "name": rf"(?=\p{{Lu}})(?!(?:{'|'.join(TITLES)}) ){_NAME_WORD}(?: {_NAME_WORD}){{1,2}}",
+    "name": rf"(?=\p{{Lu}})(?:{_NAME_PART}{_NEXT_PART}{{1,3}}|{_AFTER_TITLE}{_NAME_PART})",
     "secret": r"(?=[\w-]{20})(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[\w-]++",
     "spelled_email": rf"[\w.+-]{{1,64}}+{_AT}[\w-]{{1,63}}+(?:{_DOT}[\w-]{{1,63}}+){{1,4}}",
 }
@@ -91,7 +102,8 @@ def digits_of(value: Column | str) -> Column:
 def _kind() -> Column:
     base = [F.when(F.col("search") == number, kind) for number, kind in enumerate(BASE_PATTERNS)]
     voted = [F.when(F.col("value").rlike(rf"\A(?:{p})\z"), k) for k, p in VOTED_PATTERNS.items()]
-    return F.coalesce(*base, *voted)
+    # A single name after a title is the only candidate that does not fit without its context.
+    return F.coalesce(*base, *voted, F.lit("name"))
 
 
 def _passes_base_check() -> Column:

@@ -1,7 +1,8 @@
 """Labelers: cheap, fallible rules that vote on whether a candidate span is personal data.
 
 A vote is 1 for, -1 against, or 0 to abstain. Some labelers judge the span's form by regular
-expressions and check digits, some look it up in gazetteers, and some read the words before it.
+expressions and check digits, some look it up in gazetteers, and some read the words around it.
+No list holds all names, so a gazetteer abstains on what it does not know.
 """
 
 from collections.abc import Mapping
@@ -9,7 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from claimpost.llm.pii_candidates import ACCOUNT_NUMBER, TITLES, digits_of
+from claimpost.llm.pii_candidates import ACCOUNT_NUMBER, GREETINGS, ROLES, TITLES, digits_of
 
 # Common given and family names in English, French, German and Spanish.
 GIVEN_NAMES = """alice ana andreas anna antonio barbara carlos carmen charles daniel david elizabeth
@@ -20,9 +21,14 @@ FAMILY_NAMES = """anderson becker bernard brown davis doe dubois durand fernánd
 garcía gonzález jackson johnson jones lee lópez martin martínez meyer miller moore moreau müller
 petit rodríguez schmidt schneider smith sánchez taylor thompson wagner weber williams wilson"""
 # Words by which a capitalised phrase names a body, a place or a work rather than a person.
-IMPERSONAL_WORDS = """avenue bank city college commons company corporation county department
-foundation general group inc institute island license ltd national new north public river road
-school software south states street the united university"""
+IMPERSONAL_WORDS = """avenue bank center city college commons company corporation county department
+foundation general group hospital inc institute island license ltd national new north office policy
+public river road school service services software south states street support team the united
+university us"""
+# Words that stand right before or right after the name of a person.
+INTRODUCTIONS = "(?:posted|reviewed|signed|written) by|name is|i am|(?:met|spoke) (?:to|with)"
+PERSONAL_VERBS = "aged asked died explained replied said says told writes wrote"
+PERSONAL_STATES = "admitted arrested born diagnosed discharged hired married"
 # Mail providers, mailboxes that belong to nobody, and how well-known access keys begin.
 MAIL_PROVIDERS = "aol gmail gmx hotmail icloud outlook proton yahoo"
 ROLE_MAILBOXES = "admin donotreply info noreply postmaster sales support webmaster"
@@ -42,12 +48,14 @@ CUES = {
     "local_phone": _PHONE_CUES,
     "address": "address deliver live lives moved resides ship",
     "iban": _ACCOUNT_CUES,
-    "name": " ".join([*TITLES, "author contact name named patient regards signed sincerely"]),
+    "name": " ".join([*TITLES, *GREETINGS, *ROLES, "am met posted reviewed spoke written"]),
     "secret": "apikey auth bearer key passwd password secret token",
     "spelled_email": _MAIL_CUES,
 }
 CONTRARY_CUES = "build checksum commit digest hash invoice isbn md5 order sha1 sha256 sku version"
 
+FEATURE_BUCKETS = 1 << 18
+
 
 def votes() -> dict[str, Column]:
     """Each labeler's vote on a row of ``candidates``."""
@@ -55,28 +63,27 @@ def votes() -> dict[str, Column]:
     is_mail = F.col("kind").isin("email", "spelled_email")
     is_name = F.col("kind") == "name"
     is_glued = before.rlike(r"(?:[\p{L}\p{N}/#]|[0-9][.,])\z") | after.rlike(r"\A(?:/|[.,-][0-9])")
+    is_impersonal = is_name & _has_word(value, IMPERSONAL_WORDS)
+    is_cued = _by_kind({kind: _has_word(before, cues) for kind, cues in CUES.items()})
+    is_cued |= is_name & _has_word(after, f"{PERSONAL_VERBS} {PERSONAL_STATES}")
     return {
         "well_formed": _vote(_is_well_formed(), ~_is_well_formed()),
         "placeholder": _vote(against=digits_of(value).rlike(r"\A(?:(.)\1{6,}+\z|0?123456789)")),
         "part_of_more": _vote(against=is_glued),
-        "given_name": _vote(
-            is_name & _has_word(value, GIVEN_NAMES), is_name & ~_has_word(value, GIVEN_NAMES)
-        ),
+        "given_name": _vote(is_name & _has_word(value, GIVEN_NAMES)),
         "known_value": _vote(
             is_name & _has_word(value, FAMILY_NAMES)
             | is_mail & _has_word(value, MAIL_PROVIDERS)
             | (F.col("kind") == "secret") & value.rlike(rf"\A{_any_of(KEY_PREFIXES)}")
         ),
         "known_harmless": _vote(
-            against=is_name & _has_word(value, IMPERSONAL_WORDS)
+            against=is_impersonal
             | is_mail & F.lower(value).rlike(rf"\A{_any_of(ROLE_MAILBOXES)}\b")
         ),
-        "cue": _vote(_by_kind({kind: _has_word(before, cues) for kind, cues in CUES.items()})),
+        "cue": _vote(is_cued & ~is_impersonal),
         "contrary_cue": _vote(against=_has_word(before, CONTRARY_CUES)),
-        "owner": _vote(
-            _has_word(before, "her his my our their your")
-            | is_name & before.rlike(rf"\b{_any_of(' '.join(TITLES))}\.? \z")
-        ),
+        "owner": _vote(~is_name & _has_word(before, "her his my our their your")),
+        "introduced": _vote(is_name & ~is_impersonal & _is_introduced()),
     }
 
 
@@ -89,6 +96,32 @@ def traits() -> dict[str, Column]:
     }
 
 
+def hashed_features() -> dict[str, Column]:
+    """The span's shape and words and the words around it, each as a bucket for its kind.
+
+    The classifier learns a weight for every bucket. A base span needs none, and has nulls.
+    """
+    value, before, after = (F.lower(name) for name in ("value", "before", "after"))
+    name, word = F.when(F.col("kind") == "name", value), r"(?:[\p{L}\p{N}]++|[^\p{L}\p{N}\s])"
+    shape = F.col("value")
+    for characters, sign in {r"\p{Ll}+": "x", r"\p{Lu}+": "X", "[0-9]+": "9"}.items():
+        shape = F.regexp_replace(shape, characters, sign)
+    features = {
+        "shape": shape,
+        "first_word": F.substring_index(name, " ", 1),
+        "last_word": F.substring_index(name, " ", -1),
+        "word_before": F.regexp_substr(before, F.lit(rf"{word}\s*+\z")),
+        "words_before": F.regexp_substr(before, F.lit(rf"(?:{word}\s*+){{2}}\z")),
+        "word_after": F.regexp_substr(after, F.lit(rf"\A\s*+{word}")),
+    }
+
+    def bucket(feature: str, text: Column) -> Column:
+        hashed = F.pmod(F.xxhash64("kind", F.lit(feature), text), F.lit(FEATURE_BUCKETS))
+        return F.when(text.isNotNull() & ~F.col("is_base"), hashed.cast("int"))
+
+    return {feature: bucket(feature, text) for feature, text in features.items()}
+
+
 def _vote(in_favor: Column | bool = False, against: Column | bool = False) -> Column:
     return F.when(F.lit(in_favor), 1).when(F.lit(against), -1).otherwise(0)
 
@@ -106,6 +139,14 @@ def _by_kind(conditions: Mapping[str, Column]) -> Column:
     return F.coalesce(*(F.when(F.col("kind") == kind, each) for kind, each in conditions.items()))
 
 
+def _is_introduced() -> Column:
+    """Whether a title, greeting or role stands right before a name, or a person's verb after it."""
+    titles, others = (_any_of(" ".join(words).lower()) for words in (TITLES, GREETINGS + ROLES))
+    lead_in = rf"(?<!\p{{L}})(?:{titles}\.?|(?:{others}|{INTRODUCTIONS})[,:]?)\s{{1,3}}\z"
+    verb = rf"\A,? (?:{_any_of(PERSONAL_VERBS)}|(?:is|was) {_any_of(PERSONAL_STATES)})(?!\p{{L}})"
+    return F.lower("before").rlike(lead_in) | F.col("after").rlike(verb)
+
+
 def _is_well_formed() -> Column:
     value = F.col("value")
     checks = {

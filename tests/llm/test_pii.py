@@ -9,7 +9,7 @@ import pytest
 
 from claimpost.llm.pii import estimate_reliabilities, find_personal_data, voted_candidates
 from claimpost.llm.queries import corpus_table, personal_data_spans
-from tests.llm.support import documents, odd_rows
+from tests.llm.support import Prose, documents, odd_rows
 from tests.support import bag, executed_plan
 
 
@@ -91,6 +91,47 @@ def test_the_classifier_adds_what_the_labelers_support(spark):
     assert added == cases
 
 
+def names_in(spark, texts):
+    rows = find_personal_data(documents(spark, list(enumerate(texts)))).collect()
+    return {(n, texts[n][s.start : s.end]) for n, spans in rows for s in spans if s.kind == "name"}
+
+
+def made_up_name(prose):
+    parts = ("".join(prose.choices(["ka", "mi", "ro", "zu", "te"], k=4)) for _ in range(2))
+    return " ".join(parts).title()
+
+
+def test_cued_names_are_found_although_no_list_has_them(spark):
+    prose = Prose(23)
+    names = ["Jessica Clark", "Priya Raman", "Siobhán O'Brien", "Jan-Willem van der Berg"]
+    names += ["Ngozi T. McAllister", "Иван Петров", *(made_up_name(prose) for _ in range(14))]
+    contexts = ["Dear {},", "Patient {} was admitted", "and Dr. {} then", "Regards,\n{}"]
+    contexts += ["my name is {}.", "so {} said no", "Written by {}", "Name: {}"]
+    planted = [(context.format(name), name) for name in names for context in contexts]
+    planted.append(("ask Mrs Okafor", "Okafor"))
+    decoys = ["It runs on {} today.", "Read {} first.", "The {} River floods.", "Dear {} Team,"]
+    texts = [text for text, _ in planted]
+    texts += [decoy.format(made_up_name(prose)) for decoy in decoys * 60]
+
+    found = names_in(spark, [f"{prose.text(9)}. {text} {prose.text(9)}" for text in texts])
+    right = found & {(n, name) for n, (_, name) in enumerate(planted)}
+    assert len(right) == len(planted) == len(found)
+
+
+def test_a_context_that_no_labeler_knows_is_learned_from_listed_names(spark):
+    prose = Prose(24)
+    listed = [f"{a} {b}" for a in ("Anna", "Carlos", "Emma") for b in ("Dubois", "Meyer", "Smith")]
+    unknown = [made_up_name(prose) for _ in range(20)]
+    texts = [f"We interviewed {name} yesterday." for name in unknown]
+    texts += [f"We bought {made_up_name(prose)} shares." for _ in range(20)]
+    assert not names_in(spark, texts)
+
+    lessons = [f"We interviewed {name} yesterday." for name in listed * 5]
+    lessons += [f"It lies near {made_up_name(prose)} Bank today." for _ in range(90)]
+    found = names_in(spark, texts + lessons)
+    assert {(n, name) for n, name in found if n < len(texts)} == set(enumerate(unknown))
+
+
 def test_reliabilities_are_recovered_from_agreement_alone():
     dice = np.random.default_rng(6)
     accuracies, size = np.array([0.95, 0.85, 0.75, 0.6]), 40_000
@@ -105,7 +146,8 @@ def test_reliabilities_are_recovered_from_agreement_alone():
 
 def test_no_python_runs_on_the_executors_and_an_empty_table_stays_empty(spark):
     docs = documents(spark, [(1, "me@mail.test")])
-    assert not re.search("Python|Pandas|Arrow", executed_plan(voted_candidates(docs)))
+    for result in (voted_candidates(docs), find_personal_data(docs)):
+        assert not re.search("Python|Pandas|Arrow", executed_plan(result))
     assert find_personal_data(docs.limit(0)).isEmpty()
 
 
