@@ -8,10 +8,11 @@ Two filters keep the join small, and neither can lose a pair. A Bloom filter of
 seeds drops the other seeds before any shuffle. And phrases that many items have in common do not
 make a pair by themselves, as long as they alone cannot reach the threshold.
 
-Words are runs of letters and digits in lower case, compared by 64-bit hashes.
+Words are runs of letters and digits in lower case, or single characters of a script that is
+written without spaces. They are compared by 64-bit hashes.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -19,10 +20,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimpost.llm.arrays import list_array, small_batches
+from claimpost.llm.arrays import bounds_of, list_array, small_batches
+from claimpost.llm.bloom import BloomFilter
 from claimpost.llm.corpus import doc_id, surviving, text_hash, texts_of, whole_text
 from claimpost.llm.tiling import greedy_tiles
-from claimpost.llm.words import plain_words
+from claimpost.llm.words import Hashes, plain_words
 from claimpost.operators.joins import lookup
 from claimpost.sources.workspace import materialize, materialize_counted
 
@@ -32,9 +34,6 @@ MIN_COVERAGE = 0.5
 # A seed is a common phrase if more items than this have it.
 COMMON_SEED_ITEMS = 8
 
-# The filter has 64 bits for each seed, but at most 32 MB; beyond that it merely lets more through.
-_FILTER_BITS = range(22, 29)
-_PROBE_SHIFTS = (0, 18, 36)
 _DOCUMENT = ["doc_id", "text_hash"]
 
 
@@ -48,8 +47,10 @@ def leaks(
 
     Returns ``doc_id``, ``text_hash``, ``item_id``, the ``coverage`` of the item's words, and the
     ``tiles``, each with ``item_start``, ``doc_start`` and ``length`` in words. Repeated rows count
-    once on both sides, and ids may be null. A text with fewer words than a tile, such as an empty
-    or null one, matches nothing.
+    once on both sides, and ids may be null. An item with fewer words than a tile must stand whole
+    in a document, and an empty or null text matches nothing. Texts of any length are read whole,
+    and of equally long matches the earliest is tiled. Other columns are ignored, and if either
+    table is empty, so is the result.
     """
     if min_tile_words < 1 or not 0 < min_coverage <= 1:
         raise ValueError("a tile needs a word, and the coverage must be above 0 and at most 1")
@@ -61,8 +62,9 @@ def leaks(
             _words_and_seeds(F.col("text"), min_tile_words).alias("hashes"),
         ).select("item", "item_id", "hashes.*")
     )
-    item_seeds, seed_count = materialize_counted(_item_seeds(items, min_tile_words, min_coverage))
-    find = partial(_find_seeds, bloom=_bloom_filter(item_seeds, seed_count), width=min_tile_words)
+    item_seeds, seed_count = materialize_counted(_item_seeds(items, min_coverage))
+    widths = items.where(F.size("seeds") > 0).agg(F.collect_set("width")).first()[0]
+    find = partial(_find_seeds, bloom=BloomFilter.of(item_seeds, "seed", seed_count), widths=widths)
     doc_seeds = materialize(
         texts_of(docs)
         .withColumn("text_hash", text_hash())
@@ -97,18 +99,18 @@ def drop_contaminated(
     min_tile_words: int = MIN_TILE_WORDS,
     min_coverage: float = MIN_COVERAGE,
 ) -> DataFrame:
-    """``docs`` without the rows that leak an item."""
+    """``docs``, with all its columns whatever their names, less the rows that ``leaks`` finds."""
     found = leaks(docs, benchmark, min_tile_words, min_coverage).withColumn("kept", F.lit(False))
     return surviving(docs, found, {"doc_id": doc_id(), "text_hash": text_hash()})
 
 
-def _item_seeds(items: DataFrame, width: int, min_coverage: float) -> DataFrame:
+def _item_seeds(items: DataFrame, min_coverage: float) -> DataFrame:
     """Each item's distinct seeds, with their ``count`` there and their first ``item_start``.
 
     A tile of n words holds at least n / width seeds, so a leak shares ``needed`` seeds or more.
     Fewer than that are ``passive``, the most common first, and a leak therefore shares another.
     """
-    needed = F.ceil(F.size("words") * min_coverage / width - 1e-9).alias("needed")
+    needed = F.ceil(F.size("words") * min_coverage / F.col("width") - 1e-9).alias("needed")
     seeds = (
         items.select("item", needed, F.posexplode("seeds").alias("start", "seed"))
         .groupBy("item", "needed", "seed")
@@ -131,42 +133,33 @@ def _shared_seeds(doc_seeds: DataFrame, item_seeds: DataFrame) -> DataFrame:
     return shared.unionByName(found)
 
 
-def _bloom_filter(seeds: DataFrame, seed_count: int) -> np.ndarray:
-    bits = int(np.clip((64 * seed_count).bit_length(), _FILTER_BITS[0], _FILTER_BITS[-1]))
-    probes = [F.shiftrightunsigned("seed", by).bitwiseAND((1 << bits) - 1) for by in _PROBE_SHIFTS]
-    words = (
-        seeds.select(F.explode(F.array(*probes)).alias("probe"))
-        .groupBy(F.shiftright("probe", 6).cast("int").alias("word"))
-        .agg(F.bit_or(F.expr("shiftleft(1L, int(probe & 63))")).alias("bits"))
-        .toArrow()
-    )
-    bloom = np.zeros(1 << bits - 6, "<i8")
-    bloom[words["word"].to_numpy()] = words["bits"].to_numpy()
-    return bloom.view(np.uint8)
-
-
 def _find_seeds(
-    batches: Iterator[pa.RecordBatch], bloom: np.ndarray, width: int
+    batches: Iterator[pa.RecordBatch], bloom: BloomFilter, widths: Sequence[int]
 ) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
-        seeds = plain_words(batch["text"]).hashes().ngrams(width)
-        passed = np.arange(len(seeds.values))
-        for shift in _PROBE_SHIFTS:
-            probes = (seeds.values[passed] >> shift).view(np.int64) & len(bloom) * 8 - 1
-            passed = passed[bloom[probes >> 3] >> (probes & 7) & 1 == 1]
-        owners = np.searchsorted(seeds.bounds, passed, "right") - 1
-        found = batch.select(_DOCUMENT).take(owners)
-        found = found.append_column("seed", pa.array(seeds.values[passed].view(np.int64)))
-        yield found.append_column("start", pa.array(passed - seeds.bounds[owners], pa.int32()))
-
-
-def _words_and_seeds(text: Column, width: int) -> Column:
-    @F.arrow_udf("words array<long>, seeds array<long>")
+        words = plain_words(batch["text"]).hashes()
+        for seeds in map(words.ngrams, widths):
+            passed = bloom.passing(seeds.values)
+            owners = np.searchsorted(seeds.bounds, passed, "right") - 1
+            found = batch.select(_DOCUMENT).take(owners)
+            found = found.append_column("seed", pa.array(seeds.values[passed].view(np.int64)))
+            yield found.append_column("start", pa.array(passed - seeds.bounds[owners], pa.int32()))
+
+
+def _words_and_seeds(text: Column, min_tile_words: int) -> Column:
+    """An item's words, and its seeds with their ``width``. A short item is its own only seed."""
+
+    @F.arrow_udf("words array<long>, seeds array<long>, width int")
     def hashes(texts: pa.Array) -> pa.Array:
         words = plain_words(texts).hashes()
-        seeds = words.ngrams(width)
+        widths = np.diff(words.bounds).clip(1, min_tile_words).astype(np.int32)
+        bounds = bounds_of(np.diff(words.bounds) - widths + 1)
+        seeds = Hashes(np.empty(bounds[-1], np.uint64), bounds)
+        for width in np.unique(widths).tolist():
+            grams, is_own = words.ngrams(width), widths == width
+            seeds.values[is_own[seeds.owners()]] = grams.values[is_own[grams.owners()]]
         lists = [list_array(each.values.view(np.int64), each.bounds) for each in (words, seeds)]
-        return pa.StructArray.from_arrays(lists, names=["words", "seeds"])
+        return pa.StructArray.from_arrays([*lists, widths], names=["words", "seeds", "width"])
 
     return hashes(text)
 
@@ -184,6 +177,7 @@ def _tiles(words: Column, seeds: Column, width: int) -> Column:
 
 def _tile_pair(words: list[int], seeds: list[dict], width: int) -> list[tuple[int, int, int]]:
     """Tile an item with the words of a document that lie in shared seeds; no others can match."""
+    width = min(width, len(words))
     known = {
         start + offset: words[seed["item_start"] + offset]
         for seed in seeds

@@ -67,7 +67,10 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each document, the items of ``benchmark`` that it leaks, and the greatest coverage."""
+    """For each document, the items of ``benchmark`` that it leaks, and their greatest coverage.
+
+    That is null for a clean document, since pairs that cannot reach the threshold are not tiled.
+    """
     docs, keys = corpus_table(spark, data_dir), ["doc_id", "text_hash"]
     found = leaks(docs, corpus_table(spark, data_dir, "benchmark")).groupBy(*keys)
     found = found.agg(F.max("coverage").alias("coverage"), F.collect_set("item_id").alias("items"))
@@ -75,7 +78,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup(rows, found, keys, null_safe=True).select(
         "doc_id",
         F.isnotnull("coverage").alias("contaminated"),
-        F.coalesce("coverage", F.lit(0.0)).alias("coverage"),
+        "coverage",
         F.coalesce(F.sort_array("items"), F.array()).alias("item_ids"),
     )
 
@@ -152,7 +155,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each of the ``embeddings`` as a four-byte code, with its error and that of its whole label."""
+    """Each of the ``embeddings`` as a four-byte code, with its error and that of its label."""
     embeddings = corpus_table(spark, data_dir, "embeddings")
     quantizer = ProductQuantizer.fit(embeddings)
     coded = materialize(quantizer.encode(embeddings, ["vec_id", "label"]))

@@ -65,7 +65,7 @@ def test_leaks_are_those_of_tiling_all_pairs(spark):
     expected = []
     for doc_id, text in set(rows):
         for item_id, item in set(items):
-            tiles = greedy_tiles(words_of(item), words_of(text), 4)
+            tiles = greedy_tiles(words_of(item), words_of(text), min(len(words_of(item)), 4) or 1)
             if tiles and (share := sum(t.length for t in tiles) / len(words_of(item))) >= 0.5:
                 expected.append((doc_id, item_id, share, tiles))
 
@@ -74,6 +74,21 @@ def test_leaks_are_those_of_tiling_all_pairs(spark):
     assert sum(len(tiles) > 1 for *_, tiles in expected) > 10
 
 
+def test_short_and_unspaced_items_are_found_also_at_the_end_of_a_long_text(spark):
+    long = Prose(22).text(200_000)
+    items = [(1, "世界上最高的山峰是哪一座？"), (2, "Define entropy."), (3, "17 times 23"), (4, "?")]
+    rows = [
+        (1, "老师问我们：世界上最高的山峰是哪一座？没有人回答。"),
+        (2, f"{long} DEFINE\nentropy, then 17 times 23"),
+        (3, "Entropy: define it 17 times. 世界上有很多山。"),
+        (4, f"是哪一座 {long} 世界上最高的山峰"),
+    ]
+    found = leaks(documents(spark, rows), frame(spark, items, ITEMS))
+    assert bag(found.select("doc_id", "item_id", "coverage")) == bag(
+        [(1, 1, 1.0), (2, 2, 1.0), (2, 3, 1.0), (4, 1, 1.0)]
+    )
+
+
 @pytest.mark.parametrize(("rows", "items"), [([], [(1, "a b c d")]), ([(1, "a b c d")], [])])
 def test_an_empty_table_leaks_nothing(spark, rows, items):
     assert leaks(documents(spark, rows), frame(spark, items, ITEMS)).isEmpty()
@@ -87,6 +102,8 @@ def test_sample_documents_are_flagged_if_they_quote_an_item(spark, sample_data):
 
     items = [flat(row.text) for row in corpus_table(spark, data_dir, "benchmark").collect()]
     texts = {row.doc_id: flat(row.text) for row in corpus_table(spark, data_dir).collect()}
-    assert bag(benchmark_contamination(spark, data_dir).select("doc_id", "contaminated")) == bag(
+    found = benchmark_contamination(spark, data_dir).collect()
+    assert all(row.contaminated == (row.coverage is not None) for row in found)
+    assert bag(row[:2] for row in found) == bag(
         (doc_id, any(item in text for item in items)) for doc_id, text in texts.items()
     )
