@@ -10,7 +10,8 @@ the text from end to end. A giant document is nevertheless shared among tasks:
 3. Knowing its two states, each chunk backtraces its own ids, independently of the others.
 
 A document of a single chunk has no boundary to settle and needs only the last step, and no shuffle.
-The ids are those that the ``sentencepiece`` library gives for the whole text.
+The ids are those that the ``sentencepiece`` library gives for the whole text. Only where a unigram
+model's best paths tie across a boundary may the scan pick another of them.
 """
 
 import math
@@ -28,6 +29,7 @@ from claimpost.llm.arrays import bounds_of, portions, small_batches
 from claimpost.llm.corpus import text_hash, texts_of
 from claimpost.llm.max_plus import Chunk, best_paths, chunks_of, product, states_between, transfers
 from claimpost.llm.piece_model import PieceModel
+from claimpost.operators.joins import broadcast_if_few
 from claimpost.sources.workspace import materialize, materialize_counted
 
 CHUNK_CHARS = 16_384
@@ -60,6 +62,9 @@ class PieceCodec:
         ``round_trip`` says that the ids decode to the very text. They do not if the model's
         normalization changes it, or if it holds the sign U+2581, which comes back as a space. A
         null or empty text has no ids. Rows are encoded whatever their ``doc_id``, repeats included.
+        A very long text is shared among tasks. Ties within a chunk are broken as the library breaks
+        them, and those across chunks alike in every run. Other columns are ignored, and an empty
+        table stays empty.
         """
         texts = texts_of(docs)
         is_giant = F.length("text") > self._chunk_chars
@@ -68,6 +73,7 @@ class PieceCodec:
             texts.where(is_giant)
             .withColumns({"serial": F.monotonically_increasing_id(), "text_hash": text_hash()})
             .mapInArrow(partial(_cut, model=self._model, size=self._chunk_chars), _CHUNKS)
+            .repartition("serial", "place")
         )
         return encoded.unionByName(self._encode_chunks(chunks)) if chunk_count else encoded
 
@@ -82,10 +88,9 @@ class PieceCodec:
         return decoded(token_ids)
 
     def _encode_chunks(self, chunks: DataFrame) -> DataFrame:
+        """The chunks were dealt out before they were stored, and both passes read them so."""
         keys = ["serial", "place"]
-        matrices = materialize(
-            chunks.repartition(*keys).mapInArrow(partial(_transfer, model=self._model), _MATRICES)
-        )
+        matrices = materialize(chunks.mapInArrow(partial(_transfer, model=self._model), _MATRICES))
         most_chunks = matrices.agg(F.max("place")).first()[0] + 1
         states = _boundary_states(matrices, most_chunks, self._fan_in)
         stretches = matrices.join(states, keys).select(
@@ -93,9 +98,8 @@ class PieceCodec:
         )
         own_text = F.substring("text", F.col("first") + 1, F.col("last") - F.col("first"))
         traced = (
-            chunks.join(materialize(stretches), keys)
+            chunks.join(broadcast_if_few(*materialize_counted(stretches)), keys)
             .select(*keys, "doc_id", "text_hash", own_text.alias("text"))
-            .repartition(*keys)
             .mapInArrow(
                 partial(_backtrace, model=self._model),
                 "serial long, place int, doc_id long, text_hash long, ids array<int>",

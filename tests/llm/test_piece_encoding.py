@@ -16,7 +16,7 @@ from tests.llm.support import Prose, documents, odd_rows
 from tests.support import bag, frame
 
 
-def unigram_model():
+def unigram_model(score_step=1):
     """A small unigram model with made-up scores, written as the protocol buffer that holds one."""
 
     def field(number, content):
@@ -28,7 +28,7 @@ def unigram_model():
     dice = random.Random(9)
     texts = sorted({"".join(dice.choices("▁abl", k=1 + n % 5)) for n in range(200)})
     pieces = [piece("<unk>", 0, 2), *(piece(f"<0x{byte:02X}>", 0, 6) for byte in range(256))]
-    pieces += [piece(text, -dice.randrange(256, 2_048) / 256, 1) for text in texts]
+    pieces += [piece(text, -dice.randrange(256, 2_048, score_step) / 256, 1) for text in texts]
     byte_fallback, spaces_kept = field(2, b"\x18\x01\x98\x02\x01"), field(3, b"\x20\x00")
     return b"".join(pieces) + byte_fallback + spaces_kept
 
@@ -64,6 +64,18 @@ def test_unigram_ids_score_as_high_as_the_librarys(spark, tmp_path):
     )
 
 
+def test_unigram_ties_are_the_librarys_in_a_chunk_and_repeatable_across_chunks(spark, tmp_path):
+    (path := tmp_path / "unigram.model").write_bytes(unigram_model(score_step=512))
+    library, rows = SentencePieceProcessor(model_file=str(path)), hard_rows()
+    found = PieceCodec(str(path)).encode(documents(spark, rows))
+    assert bag(found.select("doc_id", "token_ids")) == bag(
+        (n, library.encode(text or "")) for n, text in rows
+    )
+    chunked = PieceCodec(str(path), chunk_chars=50)
+    once, again = (chunked.encode(documents(spark, rows, partitions)) for partitions in (1, 3))
+    assert bag(once) == bag(again)
+
+
 def test_the_product_is_associative():
     a, b, c = (np.random.default_rng(n).integers(-9, 9, (n + 2, n + 3)) for n in range(3))
     assert np.array_equal(product([product([a, b]), c]), product([a, product([b, c])]))
