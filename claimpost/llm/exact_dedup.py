@@ -11,7 +11,10 @@ Everything here is DataFrame code; no Python runs on the executors.
 
 import re
 from collections.abc import Callable
+from contextlib import suppress
+from urllib.parse import unquote, urlparse
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,7 +25,7 @@ from claimpost.operators.joins import broadcast_if_few, lookup, never_broadcast
 from claimpost.schemas import LONG, STRING, schema_of
 from claimpost.sources.files import Folder, NewFolder
 from claimpost.sources.folder_table import FolderTable
-from claimpost.sources.streams import MAX_FILES_PER_BATCH, read_stream
+from claimpost.sources.streams import ALL_FILES, MAX_FILES_PER_BATCH, read_stream
 from claimpost.sources.workspace import fresh_path, materialized
 from claimpost.streaming.runner import start_batches
 
@@ -31,7 +34,6 @@ Digest = Callable[[Column], Column]
 # If a batch's hits point into more files than this, all files are read instead of being named.
 MAX_NAMED_FILES = 10_000
 
-_ALL_FILES = 2**31 - 1
 _LOCATOR = schema_of(file=STRING, row=LONG)
 _LEDGER = schema_of(
     doc_id=LONG, digest=STRING, locator=_LOCATOR, first_id=LONG, colliding_text=STRING
@@ -79,7 +81,7 @@ class DuplicateLedger:
         )
         return start_batches(both, self._enter, [self._table], interval)
 
-    def catch_up(self, files_per_batch: int = _ALL_FILES) -> None:
+    def catch_up(self, files_per_batch: int = ALL_FILES) -> None:
         """Enter the new files and end. In several batches, each would reread the earlier files."""
         self.start(files_per_batch=files_per_batch).awaitTermination()
 
@@ -91,7 +93,8 @@ class DuplicateLedger:
 
         Of the rows with the same text, exactly one is kept: that with the largest ``doc_id``, and
         one of them if the row is repeated. A null ``doc_id`` is the smallest, and a null text
-        equals the empty one.
+        equals the empty one. Texts of any length are compared in full, other columns are ignored,
+        and an empty table has no groups.
         """
         entries = self.entries()
         text = ["digest", "first_id", "colliding_text"]
@@ -153,8 +156,13 @@ def exact_duplicates_in(spark: SparkSession, source: str, digest: Digest = sha25
 
 
 def exact_duplicates(docs: DataFrame, digest: Digest = sha256) -> DataFrame:
-    """``DuplicateLedger.groups`` for any DataFrame. Its texts are stored while they stream."""
+    """``DuplicateLedger.groups`` for any DataFrame.
+
+    One that is just a Parquet folder streams from there; any other's texts are stored meanwhile.
+    """
     spark = docs.sparkSession
+    if folder := _folder_of(docs):
+        return exact_duplicates_in(spark, folder, digest)
     landing = NewFolder(spark, fresh_path(spark, "landing"))
     try:
         texts_of(docs).write.mode("append").parquet(landing.path)
@@ -164,11 +172,24 @@ def exact_duplicates(docs: DataFrame, digest: Digest = sha256) -> DataFrame:
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row of each text: that with the largest ``doc_id``."""
+    """``docs``, with all its columns and one row of each text: that with the largest ``doc_id``."""
     keys = {"doc_id": doc_id(), "digest": sha256(whole_text())}
     return surviving(docs, exact_duplicates(docs), keys)
 
 
+def _folder_of(docs: DataFrame) -> str | None:
+    """The Parquet folder whose rows and columns are exactly those of ``docs``, if there is one."""
+    if not ((files := docs.inputFiles()) and {"doc_id", "text"} <= set(docs.columns)):
+        return None
+    spark, folder = docs.sparkSession, unquote(files[0].rpartition("/")[0])
+    # Two scans are the same only if they spell their path alike.
+    for path in (folder, urlparse(folder).path, Folder(spark, folder).qualified_path):
+        with suppress(AnalysisException):
+            if spark.read.schema(docs.schema).parquet(path).sameSemantics(docs):
+                return path
+    return None
+
+
 def _locator() -> Column:
     file, row = F.col("_metadata.file_path"), F.col("_metadata.row_index")
     return F.struct(file.alias("file"), row.alias("row")).alias("locator")

@@ -78,6 +78,7 @@ def near_duplicate_groups(
     ``component_id``, which is the least ``doc_id`` of the group, and ``kept``, which is true for
     exactly one row of each group, one with that id. Empty and null texts form a group like any
     other. A null ``doc_id`` comes after all others; repeated rows are members of the same group.
+    Texts of any length are read whole, other columns are ignored, and an empty table stays empty.
     """
     prints = materialize(
         texts_of(docs).select(

@@ -1,10 +1,15 @@
 """From raw documents to token ids: toxic texts, copies and benchmark leaks go, the rest is encoded.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder that holds
-the corpus's tables. All stages but the last return their input's columns. A null text counts as
-empty, an empty table stays empty, and repeated rows leave the second stage once.
+the corpus's tables. A run keeps its results below its ``out_dir``::
+
+    1-toxicity.json               written once the stage is complete: its folder and number of rows
+    ...
+    5-sentencepiece.json
+    5-sentencepiece-<time>/       the token ids, as Parquet
 """
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,33 +20,56 @@ from claimpost.llm.piece_encoding import PieceCodec
 from claimpost.llm.queries import PIECE_MODEL, corpus_table, tokenizer_file
 from claimpost.llm.simhash import drop_near_duplicates
 from claimpost.llm.toxicity import ToxicityModel
-from claimpost.sources.workspace import materialize
+from claimpost.sources.files import Folder, NewFolder
+from claimpost.sources.workspace import fresh_name, fresh_path, write_counted
+
+log = logging.getLogger(__name__)
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier trained on ``labels`` finds toxic."""
+    """Drop what a classifier trained on ``labels`` finds toxic.
+
+    A text of any length is scored whole, a null one as empty, and repeated rows stay or go
+    together. All columns pass through whatever their names, and an empty table stays empty.
+    """
     return ToxicityModel.fit(docs, corpus_table(spark, sf_dir, "labels")).drop_toxic(docs)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of the documents with the very same text, keep the one with the largest ``doc_id``."""
+    """Of the documents with the very same text, keep the one with the largest ``doc_id``.
+
+    Texts of any length are compared in full, a null one equals the empty one, and one of repeated
+    rows stays. All columns pass through whatever their names, and an empty table stays empty.
+    """
     return drop_exact_duplicates(docs)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group that SimHash links, keep the document with the least ``doc_id``."""
+    """Of each group that SimHash links, keep the document with the least ``doc_id``.
+
+    A text of any length is hashed whole, those without words form one group, and one of repeated
+    rows stays. All columns pass through whatever their names, and an empty table stays empty.
+    """
     return drop_near_duplicates(docs)
 
 
 def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold half or more of an item of ``benchmark``."""
+    """Drop the documents that hold half or more of an item of ``benchmark``.
+
+    A text of any length is searched whole, a null or empty one stays, and repeated rows stay or go
+    together. All columns pass through whatever their names, and an empty table stays empty.
+    """
     return drop_contaminated(docs, corpus_table(spark, sf_dir, "benchmark"))
 
 
 def as_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode each text as SentencePiece ids, and say whether they decode to it again."""
+    """Encode each text as SentencePiece ids, and say whether they decode to it again.
+
+    A very long text is shared among tasks, a null or empty one has no ids, and repeated rows are
+    each encoded. Other columns are left behind, and an empty table stays empty.
+    """
     return PieceCodec(tokenizer_file(PIECE_MODEL)).encode(docs)
 
 
@@ -54,9 +82,33 @@ STAGES: list[tuple[str, Stage]] = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``; each result is written as Parquet and read again."""
-    docs = corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, and return the last one's result as it is stored.
+
+    Each result is written as Parquet and read again, and is removed once the next is complete. A
+    run with the ``out_dir`` of an earlier one goes on after that one's last complete stage, whose
+    files it leaves in place. Without an ``out_dir``, a new one is made in the shared folder.
+    """
+    out = Folder(spark, out_dir or fresh_path(spark, "corpus"))
+    docs, source = corpus_table(spark, sf_dir), str(sf_dir).rstrip("/")
+    steps = [(f"{number}-{name}", stage) for number, (name, stage) in enumerate(STAGES, 1)]
+    done = [out.read_json(f"{step}.json") for step, _ in steps if out.contains(f"{step}.json")]
+    if done:
+        if done[-1]["source"] != source:
+            raise ValueError(f"{out.path} holds a run on {done[-1]['source']}, not on {source}")
+        docs = spark.read.parquet(out / done[-1]["folder"])
+
+    previous = None
+    for step, stage in steps[len(done) :]:
+        result = NewFolder(spark, out / (folder := fresh_name(step)))
+        try:
+            row_count = write_counted(stage(spark, docs, sf_dir), result)
+        except Exception:
+            result.remove()
+            raise
+        out.write_json(f"{step}.json", {"source": source, "folder": folder, "rows": row_count})
+        log.info("%s kept %d rows", step, row_count)
+        if previous:
+            previous.remove()
+        docs, previous = spark.read.parquet(result.path), result
     return docs

@@ -38,6 +38,17 @@ def test_only_the_very_same_bytes_are_copies(spark, digest):
     assert bag(found.drop("digest")) == bag(grouped(rows))
 
 
+def test_a_stored_table_of_long_texts_streams_from_where_it_lies(spark, tmp_path, monkeypatch):
+    long, folder = "word " * 400_000, str(tmp_path / "with space")
+    rows = [(1, f"{long}a"), (2, f"{long}b"), (3, f"{long}a")]
+    documents(spark, rows).write.parquet(folder)
+    stored = spark.read.parquet(folder)
+    filtered = exact_duplicates(stored.where("doc_id < 3"))
+    assert bag(filtered.drop("digest")) == bag(grouped(rows[:2]))
+    monkeypatch.delattr("claimpost.llm.exact_dedup.texts_of")
+    assert bag(exact_duplicates(stored, weak_digest).drop("digest")) == bag(grouped(rows))
+
+
 def test_hits_in_more_files_than_can_be_named_are_still_compared(spark, monkeypatch):
     monkeypatch.setattr("claimpost.llm.exact_dedup.MAX_NAMED_FILES", 1)
     rows = [(n, f"text {n % 7}") for n in range(40)]

@@ -1,11 +1,10 @@
 """The corpus pipeline, stage by stage, on a corpus with planted cases. Its insults are made up."""
 
 from itertools import pairwise
+from pathlib import Path
 
 import pytest
 
-from claimpost.llm.queries import corpus_table
-from claimpost.sources.workspace import materialize
 from corpus_pipeline import STAGES, run, without_near_copies
 from tests.llm.support import Prose, documents, odd_rows
 from tests.support import bag, frame
@@ -30,21 +29,37 @@ def data_dir(spark, tmp_path_factory):
     return str(folder)
 
 
-def test_each_stage_drops_its_own_cases_and_nothing_else(spark, data_dir, monkeypatch):
-    results = [corpus_table(spark, data_dir)]
+def test_each_stage_drops_its_own_cases_and_a_stopped_run_goes_on(
+    spark, data_dir, out_dir, monkeypatch
+):
+    started, inputs = [], {}
 
-    def recorded(rows):
-        results.append(materialize(rows))
-        return results[-1]
+    def watched(name, stage):
+        def watch(spark, docs, sf_dir):
+            started.append(name)
+            inputs[name] = docs.collect()
+            if len(started) == 4:
+                raise OSError("the run was stopped")
+            return stage(spark, docs, sf_dir)
 
-    monkeypatch.setattr("corpus_pipeline.materialize", recorded)
-    assert all(row.round_trip for row in run(spark, data_dir).collect())
+        return name, watch
 
-    ids = [bag(docs.select("doc_id")) for docs in results]
+    names = [name for name, _ in STAGES]
+    monkeypatch.setattr("corpus_pipeline.STAGES", [watched(*each) for each in STAGES])
+    with pytest.raises(OSError, match="stopped"):
+        run(spark, data_dir, out_dir)
+    encoded = run(spark, data_dir, out_dir).collect()
+    assert bag(run(spark, data_dir, out_dir)) == bag(encoded)
+    assert started == names[:4] + names[3:] and all(row.round_trip for row in encoded)
+    assert sorted(path.name[0] for path in Path(out_dir).iterdir() if path.is_dir()) == ["3", "5"]
+    with pytest.raises(ValueError, match="holds a run on"):
+        run(spark, f"{data_dir}/.", out_dir)
+
+    ids = [bag(row[:1] for row in rows) for rows in [*inputs.values(), encoded]]
     dropped = [TOXIC, [1, -5, 1_000, None, None], [202, 1_002], [203], []]
     assert [after + bag(zip(gone)) for after, gone in zip(ids[1:], dropped)] == ids[:-1]
-    for before, after in pairwise(results[:-1]):
-        assert after.columns == before.columns and bag(after) <= bag(before)
+    for before, after in pairwise(inputs.values()):
+        assert after[0].__fields__ == before[0].__fields__ and bag(after) <= bag(before)
 
 
 def test_one_of_repeated_rows_stays_among_near_copies(spark, data_dir):

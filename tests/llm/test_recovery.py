@@ -16,6 +16,9 @@ from claimpost.llm.simhash import near_duplicate_groups
 from claimpost.llm.suffix_dedup import remove_repeated_passages
 from claimpost.llm.token_store import TokenStore
 from claimpost.llm.toxicity import ToxicityModel
+from claimpost.llm.url_filter import Boosting, UrlModel, filter_urls
+from claimpost.llm.vector_codes import ProductQuantizer
+from claimpost.llm.whitening import Whitener
 from claimpost.sources.workspace import fresh_path, materialize
 from tests.llm.support import DOCS, Prose, odd_rows
 from tests.support import bag, frame
@@ -51,6 +54,26 @@ def benchmark(docs):
     return frame(docs.sparkSession, [(1, PASSAGE)], "item_id long, text string")
 
 
+def as_vectors(docs):
+    counts = [F.regexp_count("text", F.lit(letter)) / 9 for letter in "abdefgik"]
+    return docs.select(F.col("doc_id").alias("vec_id"), F.array(*counts).alias("embedding"))
+
+
+def coded(docs):
+    return ProductQuantizer.fit(as_vectors(docs), entries=40, iterations=2).encode(as_vectors(docs))
+
+
+def whitened(docs):
+    rows = Whitener.fit(as_vectors(docs)).transform(as_vectors(docs))
+    return rows.withColumn("whitened", F.transform("whitened", lambda value: F.round(value, 6)))
+
+
+def judged(docs):
+    url = F.concat(F.lit("https://site.test/"), F.right("text", F.lit(30))).alias("url")
+    pages = docs.select(F.col("doc_id").alias("page_id"), url, url.contains("@").alias("blocked"))
+    return filter_urls(pages, [], UrlModel.fit(pages, Boosting(trees=3)))
+
+
 OPERATORS = {
     "html extraction": lambda docs: extract_main_text(as_pages(docs)),
     "quality": lambda docs: scored(QualityModel, docs),
@@ -62,6 +85,9 @@ OPERATORS = {
     "sentencepiece": lambda docs: PieceCodec(tokenizer_file(PIECE_MODEL), 512).encode(docs),
     "simhash": near_duplicate_groups,
     "suffix dedup": remove_repeated_passages,
+    "vector codes": coded,
+    "url filter": judged,
+    "whitening": whitened,
 }
 
 
