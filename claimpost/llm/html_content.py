@@ -23,7 +23,7 @@ _ARTICLE_WEIGHT, _ARTICLE_CHARS = 3, 100
 _HEADLINE_WEIGHT = 2
 # What is left of a score inside clutter, with a headline and without, and the text needed without.
 _HEADED_CLUTTER_WEIGHT, _CLUTTER_WEIGHT, _CLUTTER_CHARS = 0.25, 0.001, 200
-# A hint of clutter is borne out by this share of links.
+# A hint of clutter is borne out by this share of links, or by controls beside little text.
 _HINTED_LINK_SHARE = 1 / 3
 _WHOLE_PAGE = ("", "body")
 # Sites put whole pages in these, so even a short text counts in one that is marked as clutter.
@@ -47,6 +47,7 @@ class _Facts:
     has_headline: bool = False
     has_heading: bool = False
     has_own_heading: bool = False
+    has_linked_heading: bool = False
     has_landmark: bool = False
     is_clutter: bool = False
     in_clutter: bool = False
@@ -63,6 +64,7 @@ class Page:
         self._facts = {
             each: _Facts(has_controls=each.has_controls) for each in self._layout.elements
         }
+        self._articles = sum(each.tag == "article" for each in self._layout.elements)
         self._sum_up()
         self.paths = self._hand_down()
         scores = {each: self._score(each) for each in filter(_is_container, self._layout.elements)}
@@ -95,7 +97,7 @@ class Page:
             facts.total = facts.near = facts.total + worth
             if tag in HEADINGS:
                 facts.has_heading = facts.has_own_heading = True
-                facts.has_headline = tag == "h1"
+                facts.has_headline, facts.has_linked_heading = tag == "h1", worth == 0
             else:
                 facts.prose += worth
                 facts.link_chars += block.link_chars
@@ -104,7 +106,8 @@ class Page:
 
     @staticmethod
     def _pass_up(element: Element, facts: _Facts, above: _Facts) -> None:
-        is_borne_out = facts.has_controls or facts.link_chars > _HINTED_LINK_SHARE * facts.chars
+        is_borne_out = facts.link_chars > _HINTED_LINK_SHARE * facts.chars
+        is_borne_out |= facts.has_controls and facts.chars < _CLUTTER_CHARS
         is_marked = element.mark >= (Mark.HINTED if is_borne_out else Mark.NAMED)
         facts.is_clutter = is_marked and not facts.has_landmark
         is_landmark = element.tag == "main" or element.tag == "article" and facts.has_headline
@@ -113,6 +116,7 @@ class Page:
             return
         above.has_headline |= facts.has_headline
         above.has_heading |= facts.has_heading
+        above.has_linked_heading |= facts.has_linked_heading
         if element.is_header:
             above.has_own_heading |= facts.has_heading
             return
@@ -149,15 +153,22 @@ class Page:
 
     def _score(self, container: Element) -> float:
         facts = self._facts[container]
-        is_article = container.tag == "article"
+        is_article = container.tag == "article" and not self._is_teaser(facts)
         score = _ARTICLE_WEIGHT * facts.total + _ARTICLE_CHARS if is_article else facts.near
-        score *= _HEADLINE_WEIGHT if facts.has_headline else 1
+        if facts.has_headline and (is_article or facts.has_own_heading):
+            score *= _HEADLINE_WEIGHT
         if not (facts.in_clutter or facts.in_form or facts.is_clutter):
             return score
-        if facts.has_headline and container.end_block - container.first_block > 1:
+        is_headed = facts.has_headline if facts.in_clutter else facts.has_heading
+        if is_headed and container.end_block - container.first_block > 1:
             return _HEADED_CLUTTER_WEIGHT * score
         return 0 if facts.in_clutter and facts.total < _CLUTTER_CHARS else _CLUTTER_WEIGHT * score
 
+    def _is_teaser(self, article: _Facts) -> bool:
+        """Its heading leads elsewhere, or it is one of several under the page's headline."""
+        is_listed = self._articles > 1 and self._facts[self._layout.elements[0]].has_headline
+        return not article.has_headline and (article.has_linked_heading or is_listed)
+
     def _widened(self, core: Element) -> Element:
         """The core, or a container around it whose other content belongs to the same article."""
         chosen = inner = core
@@ -165,11 +176,16 @@ class Page:
             if _is_container(outer):
                 if self._completes(outer, inner, chosen):
                     chosen = outer
-                elif not self._facts[outer].article and self._adds_text(outer, chosen):
+                elif self._ends_the_search(outer, chosen):
                     break
             inner = outer
         return chosen
 
+    def _ends_the_search(self, outer: Element, chosen: Element) -> bool:
+        """Other text does, unless it lies in the same article or in a table of data."""
+        is_data = outer.tag == "table" and not self._facts[chosen].has_heading
+        return not (is_data or self._facts[outer].article) and self._adds_text(outer, chosen)
+
     def _adds_text(self, outer: Element, chosen: Element) -> bool:
         inside = 0 if chosen.tag == "article" else self._facts[chosen].total
         return self._facts[outer].total > inside
@@ -179,13 +195,14 @@ class Page:
         adds_heading = around.has_own_heading and not found.has_heading
         if chosen.tag == "article":
             return adds_heading and around.has_headline and outer.tag not in _WHOLE_PAGE
-        if chosen.tag == "main":
+        if chosen.tag == "main" or outer.tag == "table" and found.has_heading:
             return False
         adds_headline = around.has_headline and not found.has_headline
         adds_sections = inner.tag == "section" and around.sections > 1
         if outer.tag in _WHOLE_PAGE:
             return adds_sections or adds_headline and around.has_own_heading
-        adds_parts = outer.tag == "main" and self._adds_text(outer, chosen)
+        is_named = outer.tag == "main" or outer.names_article and not found.has_headline
+        adds_parts = is_named and self._adds_text(outer, chosen)
         adds_prose = adds_sections or adds_parts or around.prose > 0
         return outer.tag == "article" or adds_heading or adds_headline or adds_prose
 

@@ -74,8 +74,9 @@ def winning_paths(
 
 
 def host_of(url: Column) -> Column:
-    """The host name in lower case and without ``www.``; null if there is none."""
-    pattern = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?(?:www\.)?([^/?#:\s]++)"
+    """The host name in lower case and without ``www.``; null if there is none of a legal length."""
+    lead = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?(?:www\.)?"
+    pattern = lead + r"([^/?#:\s]{1,255})(?![^/?#:\s])"
     return F.nullif(F.regexp_extract(F.lower(url.cast("string")), pattern, 1), F.lit(""))
 
 

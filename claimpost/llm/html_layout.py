@@ -59,6 +59,7 @@ class Element:
     is_header: bool = False
     is_muted: bool = False
     has_controls: bool = False
+    names_article: bool = False
 
 
 @dataclass(slots=True)
@@ -138,9 +139,12 @@ class _Reader:
             # In a listing, class names come from the highlighter.
             mark = Mark.NONE
         element = Element(tag, step, self._holder, mark, len(self._layout.blocks))
+        element.names_article = not ARTICLE_WORDS.isdisjoint(words)
         if mark >= Mark.NAMED:
             element.is_muted = tag not in BLOCKS
-            element.is_header = "header" in words and self._is_about_article(words)
+            if "header" in words and CLUTTER_WORDS.isdisjoint(words):
+                is_inside = self._depth({"article", "main", "section"}) > 0
+                element.is_header = is_inside or element.names_article
         self._depths.setdefault(tag, []).append(len(self._open))
         self._open.append(element)
         if tag in BLOCKS:
@@ -163,10 +167,6 @@ class _Reader:
         self._holder.end_block = len(self._layout.blocks)
         return self._layout
 
-    def _is_about_article(self, words: frozenset[str]) -> bool:
-        is_inside = self._depth({"article", "main", "section"}) > 0
-        return (is_inside or bool(words & ARTICLE_WORDS)) and not words & CLUTTER_WORDS
-
     def _depth(self, tags) -> int:
         """How deep the innermost open element with one of the tags lies; 0 if there is none."""
         return max((depths[-1] for tag in tags if (depths := self._depths.get(tag))), default=0)

@@ -33,11 +33,12 @@ LAYOUT_WORDS = frozenset(
     links list main page panel posts primary right secondary section site stories thread top wrap
     wrapper""".split()
 )
-# Words that name an article, as in the class of its own header.
+# Words that name an article.
 ARTICLE_WORDS = frozenset("article entry post story".split())
-# A name that starts or ends with one of these says what an element has, not what it is.
-STATE_PREFIXES = frozenset("category has is no tag with without".split())
-STATE_SUFFIXES = frozenset("allowed closed disabled enabled open".split())
+# A name with one of these words says what an element has, not what it is.
+STATE_WORDS = frozenset(
+    "allowed category closed disabled enabled has is no open tag with without".split()
+)
 
 _TITLING_TAGS = HEADINGS | {"caption", "dt", "th", "thead", "tr"}
 _KNOWN_WORDS = CLUTTER_WORDS | AMBIGUOUS_WORDS | LAYOUT_WORDS
@@ -86,7 +87,7 @@ def _described(tag: str, classes: str, ids: str, is_declared: bool, is_block: bo
     for is_id, names in enumerate((classes, ids)):
         for name in names.split():
             words = [word.lower() for word in _NAME_WORD.findall(name)]
-            if not words or words[0] in STATE_PREFIXES or words[-1] in STATE_SUFFIXES:
+            if not words or _tells_a_state(words):
                 continue
             all_words.update(words)
             marks.append(_mark_of(words, tag, is_id, is_block))
@@ -95,6 +96,12 @@ def _described(tag: str, classes: str, ids: str, is_declared: bool, is_block: bo
     return Description(".".join([tag, *sorted(steps)]), max(marks), frozenset(all_words))
 
 
+def _tells_a_state(words: list[str]) -> bool:
+    """So does the name of a wrapper that lists what it holds, such as ``content-sidebar-wrap``."""
+    is_list = {"content", "sidebar"} <= set(words) and words[-1].startswith("wrap")
+    return is_list or not STATE_WORDS.isdisjoint(words)
+
+
 def _mark_of(words: list[str], tag: str, is_id: bool, is_block: bool) -> Mark:
     is_clear, is_plain = not CLUTTER_WORDS.isdisjoint(words), _KNOWN_WORDS.issuperset(words)
     if not is_clear and AMBIGUOUS_WORDS.isdisjoint(words):

@@ -69,6 +69,27 @@ CASES = {
     ),
     "comment as an inner article": (f"<article><p>A</p><article>{LONG}</article></article>", "A"),
     "plain boxes around the article": (f"<div>Site</div><div>{LONG}</div><div>End", LONG.strip()),
+    "page laid out as a table": (
+        f"<table><tr><td><h1>Site</h1><tr><td><a>Home</a><td><h2>A</h2>{LONG}<tr><td>End</table>",
+        f"A {LONG.strip()}",
+    ),
+    "table that is most of the article": (
+        f"<div><h1>A</h1><table><tr><td>{LONG}<td><a>b</a></table></div>",
+        f"A {LONG}b",
+    ),
+    "parts without a headline": (
+        f"<div class=story><div class=intro>A</div><div class=details>{LONG}</div></div><div>End",
+        f"A {LONG.strip()}",
+    ),
+    "teasers as the only article elements": (
+        """<main><h1>A</h1><div class=text>A story of some length.</div><section>
+        <article><h3><a>Next</a></h3>Read it.</article><article>And this.</article></section>""",
+        "A A story of some length.",
+    ),
+    "form around the page beside a stray box": (
+        f"<div>Skip</div><form><div class=text><h2>A</h2>{LONG}</div></form>",
+        f"A {LONG.strip()}",
+    ),
     "all kinds of clutter": (
         f"""<title>Tab</title><body class="has-sidebar"><header><h1>Site</h1></header>
         <div id="cookieNotice">We use cookies.</div><div role="navigation">Sections</div>
