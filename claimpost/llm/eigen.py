@@ -115,7 +115,7 @@ def tridiagonalised(symmetric: np.ndarray) -> tuple[Tridiagonal, list[np.ndarray
 
 
 def leading_eigenpairs(symmetric: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Up to ``count`` eigenvalues, falling, and rows of unit vectors whose largest entry is positive."""
+    """Up to ``count`` falling eigenvalues, and their unit vectors with a positive largest entry."""
     tridiagonal, normals = tridiagonalised(symmetric)
     eigenvalues = tridiagonal.leading_eigenvalues(min(count, len(symmetric)))
     vectors = tridiagonal.eigenvectors(eigenvalues)

@@ -109,7 +109,8 @@ class Gnat:
 def _improve(best: Nearest, asking: np.ndarray, entries: np.ndarray, squared: np.ndarray) -> None:
     least = squared.min(axis=0).astype(np.int64)
     rivals = np.flatnonzero(least <= best.squared[asking])
-    queries, least, index = asking[rivals], least[rivals], entries[squared[:, rivals].argmin(axis=0)]
+    queries, least = asking[rivals], least[rivals]
+    index = entries[squared[:, rivals].argmin(axis=0)]
     wins = (least < best.squared[queries]) | (index < best.index[queries])
     best.index[queries[wins]], best.squared[queries[wins]] = index[wins], least[wins]
 

@@ -1,9 +1,10 @@
 """Embeddings compressed to a byte for each of their parts, by product quantization.
 
-A vector is cut into equal parts, and each part is replaced by the index of the nearest entry in that
-position's codebook (Jégou, Douze and Schmid, "Product quantization for nearest neighbor search",
-2011). The codebooks are trained on all vectors by Lloyd's iteration. In a pass, every task searches
-the entries with a GNAT and adds up the parts that each one gets, so no vector is ever shuffled.
+A vector is cut into equal parts, and each part is replaced by the index of the nearest entry in
+that position's codebook (Jégou, Douze and Schmid, "Product quantization for nearest neighbor
+search", 2011). The codebooks are trained on all vectors by Lloyd's iteration. In a pass, every task
+searches the entries with a GNAT and adds up the parts that each one gets, so no vector is ever
+shuffled.
 
 All arithmetic is on integers, so the result does not depend on partitioning or on repeated tasks.
 """
@@ -22,7 +23,7 @@ from pyspark.sql.types import BinaryType, StructType
 
 from claimpost.llm.arrays import binary_array, flat_bytes
 from claimpost.llm.gnat import Gnat
-from claimpost.llm.vectors import Grid, summed, usable_vectors
+from claimpost.llm.vectors import Grid, GridModel, summed, usable_vectors
 from claimpost.schemas import LONG, schema_of
 
 PARTS = 4
@@ -32,10 +33,9 @@ SCALE = 1_024
 
 
 @dataclass(frozen=True)
-class ProductQuantizer:
-    """The ``grid`` that makes vectors integers, and the ``codebooks`` by part, entry and position."""
+class ProductQuantizer(GridModel):
+    """The ``grid`` that makes vectors integers, and ``codebooks`` by part, entry and position."""
 
-    grid: Grid
     codebooks: np.ndarray
 
     @classmethod
@@ -124,6 +124,8 @@ class ProductQuantizer:
         """Portions of rows with their parts, each part's entry indexes, and the rows' errors."""
         trees = list(map(Gnat, self.codebooks))
         for rows, matrix in self.grid.matrices(batches):
+            if not self.codebooks.size:
+                raise ValueError("the codebooks were fitted without any vector")
             parts = np.hsplit(matrix, len(trees))
             found = [tree.nearest(part) for tree, part in zip(trees, parts)]
             indexes = np.stack([each.index for each in found])

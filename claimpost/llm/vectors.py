@@ -2,19 +2,21 @@
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimpost.schemas import column_named
+from claimpost.sources.files import Folder, NewFolder
 
 # Codebooks and covariances are held by every task, so their size needs a bound.
 MAX_DIMENSIONS = 4_096
 
+_MODEL = "model.json"
 _MATRIX_CELLS = 1 << 19
 _SUMMED_COLUMNS = [f"sum_{place}" for place in range(16)]
 
@@ -38,7 +40,7 @@ class Grid:
 
     @classmethod
     def of(cls, vectors: DataFrame, scale: int, multiple: int = 1) -> Self:
-        """The least grid that holds all ``usable_vectors``, none of its numbers exceeding ``limit``."""
+        """The least grid that holds all ``usable_vectors``, with numbers up to its ``limit``."""
         longest, largest = vectors.agg(F.max(F.size("embedding")), F.max(_magnitude())).first()
         dimensions = multiple * math.ceil((longest or 1) / multiple)
         if dimensions > MAX_DIMENSIONS:
@@ -48,7 +50,7 @@ class Grid:
     def matrices(
         self, batches: Iterable[pa.RecordBatch]
     ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-        """Rows of ``usable_vectors`` in portions: their other columns, and a row of integers each."""
+        """Rows of ``usable_vectors`` in portions: their other columns, and their integers."""
         step = _MATRIX_CELLS // self.dimensions
         for batch in batches:
             for start in range(0, len(batch), step):
@@ -59,11 +61,35 @@ class Grid:
         values = np.floor(vectors.flatten().cast(pa.float64(), safe=False).to_numpy() * self.scale)
         if np.abs(values).max(initial=0) > self.limit:
             raise ValueError(f"a component is beyond {self.limit / self.scale:g} in size")
+        if (lengths := vectors.value_lengths().to_numpy()).max(initial=0) > self.dimensions:
+            raise ValueError(f"a vector has more than the {self.dimensions} components fitted")
         matrix = np.zeros((len(vectors), self.dimensions), np.int64)
-        matrix[np.arange(self.dimensions) < vectors.value_lengths().to_numpy()[:, None]] = values
+        matrix[np.arange(self.dimensions) < lengths[:, None]] = values
         return matrix
 
 
+@dataclass(frozen=True)
+class GridModel:
+    """Numbers and arrays that were fitted on a ``grid``, and can be kept for later vectors."""
+
+    grid: Grid
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write to a folder that must be new, since stored results depend on what it holds."""
+        fields = {name: np.asarray(value).tolist() for name, value in asdict(self).items()}
+        NewFolder(spark, path).write_json(_MODEL, fields | {"shapes": self._shapes()})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        fields = Folder(spark, path).read_json(_MODEL)
+        for name, shape in fields.pop("shapes").items():
+            fields[name] = np.reshape(fields[name], shape)
+        return cls(Grid(**fields.pop("grid")), **fields)
+
+    def _shapes(self) -> dict[str, tuple[int, ...]]:
+        return {name: each.shape for name, each in vars(self).items() if np.ndim(each)}
+
+
 def summed(
     rows: DataFrame,
     terms: Callable[[Iterator[pa.RecordBatch]], Iterable[np.ndarray]],

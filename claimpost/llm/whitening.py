@@ -2,8 +2,9 @@
 
 Spark takes the distinct vectors, so that a much repeated one does not bend the components. One pass
 sums them exactly. A second centres them and only then multiplies, which keeps a large mean from
-cancelling the covariance's digits. That matrix is all that is collected, and its size depends on the
-dimensions alone. Its leading eigenvectors are then broadcast, and every task projects its own rows.
+cancelling the covariance's digits. That matrix is all that is collected, and its size depends on
+the dimensions alone. Its leading eigenvectors are then broadcast, and every task projects its own
+rows.
 """
 
 from collections.abc import Iterator, Sequence
@@ -17,7 +18,7 @@ from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from claimpost.llm.arrays import binary_array, flat_bytes, list_array, small_batches
 from claimpost.llm.eigen import leading_eigenpairs
-from claimpost.llm.vectors import Grid, summed, usable_vectors
+from claimpost.llm.vectors import Grid, GridModel, summed, usable_vectors
 from claimpost.schemas import LONG, schema_of
 from claimpost.sources.workspace import materialized
 
@@ -31,14 +32,13 @@ _LEAST_SHARE = 1e-11
 
 
 @dataclass(frozen=True)
-class Whitener:
+class Whitener(GridModel):
     """The principal components of ``count`` distinct integer vectors with these ``sums``.
 
     ``components`` has a unit row for each of the falling ``eigenvalues``. ``identity_error`` is
     measured: the largest entry of the whitened vectors' covariance less the identity.
     """
 
-    grid: Grid
     count: int
     sums: np.ndarray
     total_variance: float
@@ -66,9 +66,8 @@ class Whitener:
             eigenvalues, axes = leading_eigenpairs(covariance, components)
             variance = float(covariance.trace())
             varies = (eigenvalues > _LEAST_SHARE * variance) & (variance > 0)
-            fitted = cls(
-                replace(grid, limit=_LIMIT), count, sums, variance, eigenvalues[varies], axes[varies]
-            )
+            widest = replace(grid, limit=_LIMIT)
+            fitted = cls(widest, count, sums, variance, eigenvalues[varies], axes[varies])
             white = packing.covariance(distinct, count, sums, fitted.projection)
         error = np.abs(white - np.eye(len(white))).max(initial=0)
         return replace(fitted, identity_error=float(error))
@@ -132,9 +131,13 @@ class _Packing:
         return summed(distinct, terms, (self.grid.dimensions,), "long")
 
     def covariance(
-        self, distinct: DataFrame, count: int, sums: np.ndarray, projection: np.ndarray | None = None
+        self,
+        distinct: DataFrame,
+        count: int,
+        sums: np.ndarray,
+        projection: np.ndarray | None = None,
     ) -> np.ndarray:
-        """That of the vectors, or of their images under a ``projection``, with divisor ``count``."""
+        """That of the vectors, or of their images under a ``projection``, divided by ``count``."""
 
         def products(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
             for matrix in self._matrices(batches):

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from claimpost.llm.gnat import Gnat
@@ -61,14 +62,16 @@ def test_the_tree_finds_the_first_nearest_entry(seed, entries, width, spread, st
 
 def test_whole_subtrees_are_eliminated_where_entries_cluster():
     dice = np.random.default_rng(1)
-    points = dice.integers(-999, 999, (8, 16))[np.arange(2_256) % 8] + dice.integers(0, 50, (2_256, 16))
+    centres = dice.integers(-999, 999, (8, 16))
+    points = centres[np.arange(2_256) % 8] + dice.integers(0, 50, (2_256, 16))
     assert Gnat(points[:256]).nearest(points[256:]).comparisons < 0.2 * 256 * 2_000
 
 
 @pytest.mark.parametrize(("count", "width"), [(700, 8), (5, 6)])
 def test_codes_equal_plain_loops_on_odd_rows(spark, tmp_path, count, width):
     coarse = np.random.default_rng(2).integers(-12, 12, (count, width)) / 2_048
-    rows = [(count - n, v, n % 3 or None) for n, v in enumerate(coarse.tolist())] + odd_vectors(width)
+    rows = [(count - n, vector, n % 3 or None) for n, vector in enumerate(coarse.tolist())]
+    rows += odd_vectors(width)
     embeddings(spark, rows).write.parquet(f"{tmp_path}/embeddings.parquet")
     assert bag(vector_codes(spark, str(tmp_path))) == bag(plainly_coded(rows))
 
@@ -89,6 +92,20 @@ def test_few_vectors_decode_to_themselves(spark):
     assert np.abs([row[0] for row in decoded[1:]] - vectors[1:]).max() < 0.51 / 1_024
 
 
+def test_saved_codebooks_encode_later_vectors_alike_and_are_never_replaced(spark, out_dir):
+    vectors = np.random.default_rng(4).normal(size=(60, 8)).tolist()
+    rows = [(n, vector, 0) for n, vector in enumerate(vectors)]
+    quantizer = ProductQuantizer.fit(embeddings(spark, rows[:30]), entries=9, iterations=1)
+    quantizer.save(spark, out_dir)
+    loaded, later = ProductQuantizer.load(spark, out_dir), embeddings(spark, rows[30:])
+    assert loaded.sha256 == quantizer.sha256
+    assert bag(loaded.encode(later)) == bag(quantizer.encode(later))
+    with pytest.raises(FileExistsError):
+        quantizer.save(spark, out_dir)
+    with pytest.raises(PythonException, match="more than the 8 components"):
+        loaded.encode(embeddings(spark, [(1, [0.0] * 9, 0)])).collect()
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, 0), (2, [math.nan], 0)]])
 def test_a_table_without_usable_vectors_gives_no_codes(spark, rows):
     table = embeddings(spark, rows)

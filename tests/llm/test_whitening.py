@@ -32,10 +32,11 @@ def plainly_whitened(rows):
 
 
 def assert_whitens_plainly(spark, data_dir):
-    rows = corpus_table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label")
+    table = corpus_table(spark, data_dir, "embeddings")
+    rows = table.select("vec_id", "embedding", "label").collect()
     found, expected = (
         sorted(each, key=lambda row: str(row[:4]))
-        for each in (whitened_embeddings(spark, data_dir).collect(), plainly_whitened(rows.collect()))
+        for each in (whitened_embeddings(spark, data_dir).collect(), plainly_whitened(rows))
     )
     assert [row[:4] for row in found] == [row[:4] for row in expected]
     assert np.allclose([row[4:] for row in found], [row[4:] for row in expected], 0, 1e-9)
@@ -85,6 +86,17 @@ def test_equal_variances_far_from_the_origin(spark):
         assert row.deviation == deviation and math.hypot(*row.whitened) == pytest.approx(2**0.5)
 
 
+def test_a_saved_whitener_whitens_later_vectors_alike(spark, out_dir):
+    vectors = (np.random.default_rng(6).normal(size=(4_000, 5)) * range(1, 6)).tolist()
+    rows = [(n, vector, 0) for n, vector in enumerate(vectors)]
+    whitener, later = Whitener.fit(embeddings(spark, rows[::2])), embeddings(spark, rows[1::2])
+    whitener.save(spark, out_dir)
+    found = sorted(Whitener.load(spark, out_dir).transform(later).collect())
+    white = np.array([row.whitened for row in found])
+    assert np.allclose(white, [row.whitened for row in sorted(whitener.transform(later).collect())])
+    assert np.abs(np.cov(white.T) - np.eye(4)).max() < 0.15
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, 0)], [(1, [0.5, 1.0], 0)] * 2])
 def test_without_variance_there_are_no_components(spark, tmp_path, rows):
     embeddings(spark, rows).write.parquet(f"{tmp_path}/embeddings.parquet")
