@@ -1,38 +1,41 @@
 """Allowing or blocking URLs: by a rule where one fits, and otherwise by how the URL is written.
 
-Gradient-boosted trees learn from labelled URLs what blocked ones look like. They see lengths, depth,
-digits, entropy and parameters, and how often labelled URLs with the same suffixes were blocked. Those
-statistics are counted over all labelled URLs and joined, so they need not fit one machine. In
-training, a URL gets them from the other folds only; else a rare suffix would give its label away.
+Gradient-boosted trees learn from labelled URLs what blocked ones look like. They see lengths,
+depth, digits, entropy and parameters, and how often labelled URLs with the same suffixes were
+blocked. Those statistics are counted over all labelled URLs and joined, so they need not fit one
+machine. In training, a URL gets them from the other folds only; else a rare suffix would give its
+label away.
 """
 
 import math
 import string
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimpost.llm.arrays import flat_bytes, text_slices
 from claimpost.llm.corpus import bounded_sample, whole_text
 from claimpost.operators.joins import broadcast_if_few, lookup
 from claimpost.schemas import column_named
+from claimpost.sources.files import Folder, NewFolder
 from claimpost.sources.workspace import materialize_counted, materialized
 
 ALLOW, BLOCK = "allow", "block"
 BLOCK_SCORE = 0.5
+FOLDS = 4
+# A suffix's share of blocked URLs starts from one half, with the weight of this many URLs.
+PRIOR_URLS = 10
 
 # What follows the first "://": the host, the path and the query.
 _PARTS = r"://([^/?#]*+)([^?#]*+)\??+([^#]*+)"
-_FOLDS = 4
-# A suffix's share of blocked URLs starts from one half, with the weight of this many URLs.
-_PRIOR_URLS = 10
+_MANIFEST = "manifest.json"
 _MAX_BROADCAST_SUFFIXES = 200_000
 _EXAMPLES_PER_TASK = 50_000
 
@@ -60,7 +63,7 @@ class Boosting:
     depth: int = 4
     step: float = 0.3
     min_leaf_urls: int = 5
-    max_examples: int = 2_000_000
+    max_examples: int = 500_000
 
 
 @dataclass(frozen=True)
@@ -79,24 +82,37 @@ class UrlModel:
         once, as blocked if any of its rows says so. Without URLs of both kinds, nothing is learned
         and every score is 0.
         """
-        rows = labelled.select(whole_text("url").alias("url"), F.col("blocked").cast("int")).dropna()
-        distinct = rows.groupBy("url").agg(F.max("blocked").alias("label"))
+        rows = labelled.select(whole_text("url").alias("url"), F.col("blocked").cast("int"))
+        distinct = rows.dropna().groupBy("url").agg(F.max("blocked").alias("label"))
         draw = F.xxhash64("url")
-        distinct = _with_parts(distinct).withColumn("fold", F.pmod(draw, F.lit(_FOLDS)).cast("int"))
-        with materialized(labelled.sparkSession, distinct) as (examples, count):
-            model = cls(*materialize_counted(_suffix_counts(examples)))
-            drawn = bounded_sample(examples, draw, boosting.max_examples, count)
-            tasks = math.ceil(min(count, boosting.max_examples) / _EXAMPLES_PER_TASK) or 1
-            trees = _grown(model.with_features(drawn).select("url", "label", "features"), tasks, boosting)
-        return cls(model.suffixes, model.suffix_count, trees)
+        distinct = _with_parts(distinct).withColumn("fold", F.pmod(draw, F.lit(FOLDS)).cast("int"))
+        with materialized(labelled.sparkSession, distinct) as (urls, count):
+            model = cls(*materialize_counted(_suffix_counts(urls)))
+            examples = model.with_features(urls).select(draw.alias("draw"), "label", "features")
+            drawn = bounded_sample(examples, F.col("draw"), boosting.max_examples, count)
+            return replace(model, trees=_grown(drawn, boosting))
+
+    def save(self, path: str) -> None:
+        """Write to a folder that must be new. Until then, the counts last only as long as Spark."""
+        folder = NewFolder(self.suffixes.sparkSession, path)
+        self.suffixes.write.parquet(folder / "suffixes")
+        if self.trees:
+            self.trees.save(folder / "trees")
+        folder.write_json(_MANIFEST, {"suffixes": self.suffix_count, "has_trees": bool(self.trees)})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        manifest = (folder := Folder(spark, path)).read_json(_MANIFEST)
+        trees = GBTClassificationModel.load(folder / "trees") if manifest["has_trees"] else None
+        return cls(spark.read.parquet(folder / "suffixes"), manifest["suffixes"], trees)
 
     def score(self, pages: DataFrame, carry: Sequence[str] = ("page_id",)) -> DataFrame:
-        """Each row's columns ``carry``, ``host``, ``path``, and the ``score`` for blocking its URL."""
+        """Each row's columns ``carry``, ``host`` and ``path``, and a ``score`` for blocking it."""
         carried = F.struct(*map(column_named, carry)).alias("carried")
         urls = _with_parts(pages.select(carried, whole_text("url").alias("url")))
         score = F.lit(0.0)
         if self.trees:
-            urls = self.trees.transform(self.with_features(urls.withColumn("fold", F.lit(_FOLDS))))
+            urls = self.trees.transform(self.with_features(urls.withColumn("fold", F.lit(FOLDS))))
             score = vector_to_array(F.col("probability"))[1]
         return urls.select("carried.*", "host", "path", score.alias("score"))
 
@@ -104,7 +120,7 @@ class UrlModel:
         """Add ``features`` to rows that have a ``url``, its parts, and a ``fold`` to leave out."""
 
         def elsewhere(counts: Column) -> Column:
-            total = sum(counts[fold] for fold in range(_FOLDS))
+            total = sum(counts[fold] for fold in range(FOLDS))
             return F.coalesce(total - F.coalesce(F.get(counts, "fold"), F.lit(0)), F.lit(0))
 
         known = broadcast_if_few(self.suffixes, self.suffix_count, _MAX_BROADCAST_SUFFIXES)
@@ -112,8 +128,8 @@ class UrlModel:
         for name, suffix in _suffixes().items():
             urls = lookup(urls.withColumn("suffix", suffix), known.toDF("suffix", name), ["suffix"])
             seen, blocked = elsewhere(F.col(f"{name}.seen")), elsewhere(F.col(f"{name}.blocked"))
-            folds = F.when(F.col("fold") < _FOLDS, _FOLDS - 1).otherwise(_FOLDS)
-            features += [(blocked + _PRIOR_URLS / 2) / (seen + _PRIOR_URLS), F.log1p(seen / folds)]
+            folds = F.when(F.col("fold") < FOLDS, FOLDS - 1).otherwise(FOLDS)
+            features += [(blocked + PRIOR_URLS / 2) / (seen + PRIOR_URLS), F.log1p(seen / folds)]
         values = F.array(*(feature.cast("double") for feature in features))
         return urls.withColumn("features", array_to_vector(values))
 
@@ -190,18 +206,18 @@ def _with_parts(urls: DataFrame) -> DataFrame:
 
 def _suffixes() -> dict[str, Column]:
     """Hashes of the host's last label, of its last two, and of the file name's extension."""
-    file_name = F.substring_index("path", "/", -1)
+    file_name = F.lower(F.substring_index("path", "/", -1))
     suffixes = {
         "top_domain": F.substring_index("host", ".", -1),
         "domain": F.substring_index("host", ".", -2),
-        "extension": F.when(file_name.contains("."), F.lower(F.substring_index(file_name, ".", -1))),
+        "extension": F.when(file_name.contains("."), F.substring_index(file_name, ".", -1)),
     }
     return {name: F.xxhash64(F.lit(name), suffix) for name, suffix in suffixes.items()}
 
 
 def _suffix_counts(examples: DataFrame) -> DataFrame:
     def by_fold(counted: Column) -> Column:
-        return F.array(*(F.count_if(counted & (F.col("fold") == fold)) for fold in range(_FOLDS)))
+        return F.array(*(F.count_if(counted & (F.col("fold") == fold)) for fold in range(FOLDS)))
 
     seen, blocked = by_fold(F.lit(True)), by_fold(F.col("label") == 1)
     suffixes = examples.withColumn("suffix", F.explode(F.array(*_suffixes().values())))
@@ -209,9 +225,9 @@ def _suffix_counts(examples: DataFrame) -> DataFrame:
     return suffixes.groupBy("suffix").agg(counts.alias("counts"))
 
 
-def _grown(examples: DataFrame, tasks: int, boosting: Boosting) -> GBTClassificationModel | None:
-    with materialized(examples.sparkSession, examples) as (examples, _):
-        if examples.select("label").distinct().count() < 2:
+def _grown(examples: DataFrame, boosting: Boosting) -> GBTClassificationModel | None:
+    with materialized(examples.sparkSession, examples) as (examples, count):
+        if examples.where("label = 1").count() in (0, count):
             return None
         learner = GBTClassifier(
             maxIter=boosting.trees,
@@ -220,8 +236,8 @@ def _grown(examples: DataFrame, tasks: int, boosting: Boosting) -> GBTClassifica
             minInstancesPerNode=boosting.min_leaf_urls,
             seed=0,
         )
-        # Split points are drawn by position, so the same URLs must always come in the same order.
-        return learner.fit(examples.repartition(tasks, "url").sortWithinPartitions("url"))
+        # Split points are drawn by position, and a sample always comes in the order of its draw.
+        return learner.fit(examples.repartition(math.ceil(count / _EXAMPLES_PER_TASK)))
 
 
 def _entropy(text: Column) -> Column:

@@ -2,16 +2,29 @@
 
 import math
 import random
+import re
 from collections import Counter
+from urllib.parse import urlsplit
 
 import pytest
+import xxhash
 
 from claimpost.llm.queries import url_verdicts
-from claimpost.llm.url_filter import ALLOW, BLOCK, Rule, UrlModel, filter_urls, lexical_features
+from claimpost.llm.url_filter import (
+    ALLOW,
+    BLOCK,
+    FOLDS,
+    PRIOR_URLS,
+    Rule,
+    UrlModel,
+    filter_urls,
+    lexical_features,
+)
 from claimpost.statements import statement
 from tests.support import bag, frame, run_sql
 
 LABELLED = "url string, blocked boolean"
+PAGES = "page_id long, url string"
 ODD_URLS = [
     None,
     "",
@@ -40,7 +53,7 @@ def labelled_urls(seed, count):
         return "".join(dice.choices(["ta", "ne", "ri", "so", "la"], k=dice.randint(2, 7)))
 
     for _ in range(count):
-        url = {"host": word(), "top": dice.choice(["test", "example"]), "path": word(), "end": ".htm"}
+        url = dict(host=word(), top=dice.choice(["test", "example"]), path=word(), end=".htm")
         oddities = [
             {"host": f"{dice.getrandbits(48):012x}"},
             {"top": "invalid"},
@@ -52,10 +65,18 @@ def labelled_urls(seed, count):
         yield "https://{host}.{top}/{path}{end}".format(**url), blocked
 
 
-def test_the_trees_learn_every_kind_of_oddity_but_rules_come_first(spark):
-    model = UrlModel.fit(frame(spark, [*labelled_urls(1, 2_000), (None, True), ("x", None)], LABELLED))
+@pytest.fixture(scope="module")
+def model(spark, tmp_path_factory):
+    """A model as a later run would load it."""
+    labelled = frame(spark, [*labelled_urls(1, 2_000), (None, True), ("x", None)], LABELLED)
+    path = str(tmp_path_factory.mktemp("urls") / "model")
+    UrlModel.fit(labelled).save(path)
+    return UrlModel.load(spark, path)
+
+
+def test_the_trees_learn_every_kind_of_oddity_but_rules_come_first(spark, model):
     held_out = list(labelled_urls(2, 500))
-    pages = frame(spark, [(n, url) for n, (url, _) in enumerate(held_out)], "page_id long, url string")
+    pages = frame(spark, [(n, url) for n, (url, _) in enumerate(held_out)], PAGES)
     verdicts = dict(filter_urls(pages, [], model).select("page_id", "verdict").collect())
     assert sum((verdicts[n] == BLOCK) == blocked for n, (_, blocked) in enumerate(held_out)) >= 495
 
@@ -63,6 +84,44 @@ def test_the_trees_learn_every_kind_of_oddity_but_rules_come_first(spark):
     assert ruled and all(row.verdict == ALLOW and row.score > 0.5 for row in ruled)
 
 
+def suffixes_of(url):
+    _, host, path, *_ = urlsplit(url)
+    labels, (_, dot, extension) = host.split("."), path.rpartition(".")
+    return labels[-1:], labels[-2:], dot and extension
+
+
+def leaf_value(lines, features):
+    """Walk down a tree in the form in which Spark prints it."""
+    while test := re.match(r"( +)If \(feature (\d+) <= (.+)\)", lines[0]):
+        other = next(n for n, line in enumerate(lines) if line.startswith(f"{test[1]}Else"))
+        lines = lines[1 if features[int(test[2])] <= float(test[3]) else other + 1 :]
+    return float(lines[0].split()[-1])
+
+
+def test_suffix_statistics_and_scores_equal_plain_counts_and_walks(spark, model):
+    labelled = dict(sorted([*labelled_urls(1, 2_000), ("", True)]))
+    known = [
+        (suffixes_of(url), xxhash.xxh64_intdigest(url.encode(), 42) % FOLDS, blocked)
+        for url, blocked in labelled.items()
+    ]
+    rows = [(url, *urlsplit(url)[1:4], n % 5) for n, (url, _) in enumerate(labelled_urls(3, 100))]
+    urls = frame(spark, rows, "url string, host string, path string, query string, fold int")
+    scores = dict(model.score(urls, ["url"]).select("url", "score").collect())
+    trees = [tree.toDebugString.splitlines()[1:] for tree in model.trees.trees]
+    weights = model.trees.treeWeights
+
+    for row in model.with_features(urls).collect():
+        expected = []
+        for kind, suffix in enumerate(suffixes_of(row.url)):
+            same = [label for own, fold, label in known if own[kind] == suffix and fold != row.fold]
+            expected.append((sum(same) + PRIOR_URLS / 2) / (len(same) + PRIOR_URLS))
+            expected.append(math.log1p(len(same) / (FOLDS - (row.fold < FOLDS))))
+        assert list(row.features[-6:]) == pytest.approx(expected)
+        if row.fold == FOLDS:
+            margin = sum(w * leaf_value(tree, row.features) for w, tree in zip(weights, trees))
+            assert scores[row.url] == pytest.approx(1 / (1 + math.exp(-2 * margin)))
+
+
 def test_features_equal_their_plain_definitions(spark):
     def entropy(text):
         shares = [count / len(text.encode()) for count in Counter(text.encode()).values()]
@@ -92,6 +151,6 @@ def test_hosts_paths_and_rules_equal_their_sql(spark, tmp_path, sample_data, tab
 @pytest.mark.parametrize("labelled", [[], [("http://a.test/", True)] * 2], ids=["none", "one kind"])
 def test_too_few_labels_block_nothing(spark, labelled):
     model = UrlModel.fit(frame(spark, labelled, LABELLED))
-    pages = frame(spark, [(1, "http://a.test/")], "page_id long, url string")
+    pages = frame(spark, [(1, "http://a.test/")], PAGES)
     assert filter_urls(pages, [], model).first().verdict == ALLOW
     assert filter_urls(pages.limit(0), [], model).isEmpty()
