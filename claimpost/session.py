@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The default is too small to keep a stream's generated code from one batch to the next.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # By default a batch for Python takes up to 64 MB, several times over and outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # Recording a Python call site for every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
