@@ -120,7 +120,8 @@ def _load(arguments: argparse.Namespace) -> None:
         )
         result = source.snapshot(sql, parameters)
     else:
-        result = nullcontext(query_extract(spark, _source(arguments), sql=sql, parameters=parameters))
+        rows = query_extract(spark, _source(arguments), sql=sql, parameters=parameters)
+        result = nullcontext(rows)
     with result as extract:
         target = open_target(spark, arguments.destination, arguments.table, extract.schema)
         (append_by_position if arguments.append else full_refresh)(extract, target)

@@ -10,6 +10,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,10 +75,11 @@ class LetterArchive:
         has_template = known_letter_type().isin([template.letter_type for template in templates])
         unlinked = unmatched(requests.where(has_template), self.links.read(), ["request_id"])
         asked = requests_with_details(unlinked, book.claims, changes).dropna(subset="details")
+        stored = partial(materialized, self._spark)
         with (
-            materialized(self._spark, asked) as (asked, _),
-            materialized(self._spark, _drafts(asked)) as (drafts, draft_count),
-            materialized(self._spark, _rendered(drafts, draft_count, book, templates)) as (texts, _),
+            stored(asked) as (asked, _),
+            stored(_drafts(asked)) as (drafts, draft_count),
+            stored(_rendered(drafts, draft_count, book, templates)) as (texts, _),
         ):
             documents = self.documents.append(self._new_documents(texts, draft_count))
             versions = self._versions(texts, draft_count)
@@ -115,7 +117,8 @@ def letter_archive(
     """Archive all requests, or those made ``before`` a local time, and return the whole archive."""
     requests, changes = read_tables(spark, data_dir, "letter_requests", "claim_changes")
     if before:
-        requests = requests.where(F.col("requested_at") < F.lit(before.isoformat()).cast(LOCAL_TIME))
+        cutoff = F.lit(before.isoformat()).cast(LOCAL_TIME)
+        requests = requests.where(F.col("requested_at") < cutoff)
     archive = LetterArchive(spark, f"{out_dir or fresh_path(spark, 'archive')}/letter_archive")
     archive.add(requests, Book.read(spark, data_dir), changes, read_templates(spark, data_dir))
     return archive.letters()
@@ -123,7 +126,8 @@ def letter_archive(
 
 def _drafts(asked: DataFrame) -> DataFrame:
     """The letters to render: one for all requests that found a claim with the same details."""
-    firsts = asked.groupBy(*_LETTER, "details").agg(F.min("requested_at").alias("first_requested_at"))
+    first = F.min("requested_at").alias("first_requested_at")
+    firsts = asked.groupBy(*_LETTER, "details").agg(first)
     return firsts.withColumn("draft", F.monotonically_increasing_id())
 
 

@@ -105,7 +105,7 @@ class PreparedSource(MappedSource):
         folder = _last_edition(spark, self.path)
         if folder is None:
             raise FileNotFoundError(f"no book has been prepared at {self.path}")
-        tables = (read_bucketed(spark, folder / name) for name in ("claims", "vehicles", "coverage"))
+        tables = (read_bucketed(spark, folder / n) for n in ("claims", "vehicles", "coverage"))
         edition = Edition(*tables, spark.read.parquet(folder / "busy_coverage"))
         return PreparedBook.of(edition, read_table(spark, self, "coverages"))
 

@@ -89,7 +89,7 @@ class PublishedTable(CatalogTable):
         self._point_at(previous)
 
     def superseded_paths(self) -> list[str]:
-        """The versions that a retention job may delete: all that are older than the previous one."""
+        """The versions that a retention job may delete: all older than the previous one."""
         versions = Folder(self.spark, _versions_path(self.location))
         previous = self._previous_location()
         if not (previous or "").startswith(f"{versions.path}/"):
@@ -118,7 +118,9 @@ class PublishedTable(CatalogTable):
         self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION :path", {"path": path})
 
 
-def serving_table(spark: SparkSession, database: str, name: str, schema: StructType) -> CatalogTable:
+def serving_table(
+    spark: SparkSession, database: str, name: str, schema: StructType
+) -> CatalogTable:
     """A table to load, which is published if it can be. A missing one is made with ``schema``."""
     full_name = checked_table_name(f"{database}.{name}")
     if not spark.catalog.tableExists(full_name):

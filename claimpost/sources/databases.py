@@ -56,7 +56,9 @@ class Dialect:
 
 # The databases that differ from the common wording, by their name in a JDBC URL.
 DIALECTS = {
-    "derby": Dialect(create="CREATE TABLE {table} AS SELECT {columns} FROM {relation} WITH NO DATA"),
+    "derby": Dialect(
+        create="CREATE TABLE {table} AS SELECT {columns} FROM {relation} WITH NO DATA"
+    ),
     "mariadb": Dialect(text_type="CHAR"),
     "mysql": Dialect(text_type="CHAR"),
     "sqlserver": Dialect(

@@ -1,7 +1,7 @@
 """Tables that take small updates, each completely or not at all, and each only once.
 
-Streams and incremental jobs write their results to these. Every write is plain Parquet in a numbered
-subfolder, which counts once it holds a marker file::
+Streams and incremental jobs write their results to these. Every write is plain Parquet in a
+numbered subfolder, which counts once it holds a marker file::
 
     claims/_definition.json
     claims/0000000001.0000000001.initial/

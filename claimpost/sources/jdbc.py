@@ -194,13 +194,15 @@ class DatabaseTable:
     def _whole_attempts(self, stage: str) -> list[int]:
         """For each partition the attempt with the most rows, since any other broke off."""
         attempts = self.database.numbers(
-            f"SELECT load_part, COUNT(*), load_attempt FROM {stage} GROUP BY load_part, load_attempt"
+            f"SELECT load_part, COUNT(*), load_attempt FROM {stage}"
+            " GROUP BY load_part, load_attempt"
         )
         return list({part: attempt for part, _, attempt in sorted(attempts)}.values())
 
     def _text_cuts(self, column: str, filled: int) -> list[str]:
         """Literals that cut a text column into ranges of equal size, in the database's order."""
-        ordered, shares = f"WHERE {column} IS NOT NULL ORDER BY {column}", self.database.max_connections
+        ordered = f"WHERE {column} IS NOT NULL ORDER BY {column}"
+        shares = self.database.max_connections
         offsets = [filled * share // shares for share in range(1, shares)]
         picks = (f"{ordered} OFFSET {offset} ROWS FETCH NEXT 1 ROWS ONLY" for offset in offsets)
         return [self.database.literal(self._first_row(column, pick)[0]) for pick in picks]

@@ -59,7 +59,8 @@ def as_relation(sql: str) -> tuple[str, str]:
             if depth == 0 and token[0] != ")":
                 start = token.start()
                 break
-    return substituted(sql[:start], ";", lambda _: " "), f"({sql[start : len(masked)]}\n) result_rows"
+    prelude = substituted(sql[:start], ";", lambda _: " ")
+    return prelude, f"({sql[start : len(masked)]}\n) result_rows"
 
 
 def _masked(sql: str) -> str:

@@ -104,7 +104,7 @@ def session_updates(requests: DataFrame) -> DataFrame:
 
 
 def start_sessions(requests: DataFrame, path: str, interval: str | None = None) -> StreamingQuery:
-    """Keep the working sessions in the table at ``path`` current, writing only those that change."""
+    """Keep the sessions in the table at ``path`` current, writing only those that change."""
     spark, key = requests.sparkSession, ["adjuster_id", "first_at"]
     table = FolderTable.ensure(spark, path, SESSIONS, key=key)
 

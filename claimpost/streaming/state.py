@@ -1,8 +1,8 @@
 """Reference tables that a stream looks up in Spark's keyed state.
 
 A join of a stream to a stored table reads that table anew for every micro-batch. Here the table is
-streamed once, into the state of an aggregation by its key. Each batch feeds its own keys to the same
-aggregation, and in update mode Spark answers with the state of just those keys. That takes one
+streamed once, into the state of an aggregation by its key. Each batch feeds its own keys to the
+same aggregation, and in update mode Spark answers with the state of just those keys. That takes one
 point read in RocksDB for each distinct key, however large the table is, and a hot key is reduced to
 one row a task before it is shuffled.
 """

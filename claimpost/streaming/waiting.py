@@ -3,8 +3,8 @@
 Either stream may run ahead of the other by any amount, so both sides wait in keyed state. One query
 admits the requests for unknown claims, and those changes that bring a number earlier than any
 before them. A second one joins the two streams, which decides a request when it is admitted and
-anew when its number comes. Until its claim is found, a request is stored as ``waiting``, with the end
-of its wait as ``closed_at``; whether it has expired is a matter of the time at which one asks.
+anew when its number comes. Until its claim is found, a request is stored as ``waiting``, with the
+end of its wait as ``closed_at``; whether it has expired is a matter of the time at which one asks.
 """
 
 from datetime import datetime, timedelta
@@ -51,7 +51,7 @@ def earlier_arrivals(changes: DataFrame) -> DataFrame:
 
 
 def decide(met: DataFrame) -> DataFrame:
-    """Each request as ``found`` if the first ``arrival`` that it met is in time, else ``waiting``."""
+    """Each request as ``found`` if the first ``arrival`` it met is in time, else ``waiting``."""
     deadline = F.col("received_at") + MAX_WAIT
     in_time = F.col("arrival.received_at") <= deadline
     firsts = met.groupBy("request_id", "received_at").agg(F.min("arrival").alias("arrival"))
@@ -100,7 +100,8 @@ class WaitingRoom:
         arrivals = admitted.dropna(subset="arrival").select(
             "number_key", "arrival", F.explode(F.lit(list(range(_SALTS)))).alias("salt")
         )
-        met = held.unionByName(held.join(arrivals, ["number_key", "salt"]), allowMissingColumns=True)
+        pairs = held.join(arrivals, ["number_key", "salt"])
+        met = held.unionByName(pairs, allowMissingColumns=True)
 
         def record(batch: DataFrame, _label: str) -> None:
             self.held.upsert(decide(batch))

@@ -28,7 +28,9 @@ def stored_files(folder):
     return {file: file.read_bytes() for file in Path(folder).rglob("*.parquet")}
 
 
-def test_a_later_run_that_stops_before_its_links_only_adds(spark, awkward_dir, out_dir, monkeypatch):
+def test_a_later_run_that_stops_before_its_links_only_adds(
+    spark, awkward_dir, out_dir, monkeypatch
+):
     times = sorted(row[1] for row in awkward_tables()["letter_requests"])
     early = letter_archive(spark, awkward_dir, out_dir, before=times[len(times) // 2]).count()
     earlier_files, append = stored_files(out_dir), FolderTable.append

@@ -111,7 +111,8 @@ def test_sql_server_gets_its_with_clause_first(spark, monkeypatch):
     fetch(server, ";WITH a AS (SELECT @y AS y) SELECT y, @x AS x FROM a;", {"x": 1, "y": 2})
     create, fill, _, drop = sent
     assert create.sql.startswith(" WITH a") and " INTO scratch.claimpost_snapshot_" in create.sql
-    assert fill.sql.startswith(" WITH a AS (SELECT CAST(? AS NVARCHAR") and fill.values == ["2", "1"]
+    assert fill.sql.startswith(" WITH a AS (SELECT CAST(? AS NVARCHAR")
+    assert fill.values == ["2", "1"]
     assert drop.sql.startswith("DROP TABLE scratch.claimpost_snapshot_")
 
 

@@ -1,4 +1,4 @@
-"""What streams know of the past is in keyed state, so a batch costs the same however much that is."""
+"""Streams keep the past in keyed state, so a batch costs the same however much of it there is."""
 
 from contextlib import ExitStack, contextmanager
 from datetime import datetime, timedelta
@@ -120,7 +120,8 @@ def cost_of_a_batch(spark, folder, start, size):
 
     def rows(first_id, keys):
         asked = [request(first_id + k, f"{'CN'[n % 2]}{k}", adjuster=k % 50) for n, k in keys]
-        return {"letter_requests": asked, "claim_changes": [change(first_id + k, k) for _, k in keys]}
+        changes = [change(first_id + k, k) for _, k in keys]
+        return {"letter_requests": asked, "claim_changes": changes}
 
     inbox = Inbox(spark, folder / "inbox")
     inbox.deliver([], **rows(0, list(enumerate(range(size)))))
@@ -190,8 +191,9 @@ def test_a_stream_respects_what_batch_jobs_did_to_its_table(spark, tmp_path, out
     assert bag(messages.select("request_id")) == bag([(1,), (2,)])
 
 
-def test_a_late_request_joins_two_sessions_and_leaves_the_others_unwritten(spark, tmp_path, out_dir):
-    far = [(n, datetime(n, 1, 1), "C", "denial", None, None, 2**62 + 1, START) for n in (1600, 9999)]
+def test_a_late_request_joins_two_sessions_and_leaves_the_rest_unwritten(spark, tmp_path, out_dir):
+    details = "C", "denial", None, None, 2**62 + 1, START
+    far = [(year, datetime(year, 1, 1), *details) for year in (1600, 9999)]
     early = [request(n, "C", minutes) for n, minutes in enumerate([0, 60, 500])]
     inbox = Inbox(spark, tmp_path)
     with running(start_sessions(inbox.stream(), out_dir, INTERVAL)) as queries:

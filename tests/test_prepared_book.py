@@ -106,7 +106,8 @@ def test_a_long_list_of_numbers_is_joined_instead(spark, fleet, monkeypatch):
 
 
 def test_jobs_use_the_last_complete_edition(spark, tmp_path, out_dir):
-    tables = partial(write_tables, tmp_path, letter_templates=[("denial", "s", "{insured_name}", "")])
+    templates = [("denial", "s", "{insured_name}", "")]
+    tables = partial(write_tables, tmp_path, letter_templates=templates)
     locations = ["--source", tables(), "--destination"]
     with pytest.raises(FileNotFoundError, match="no book"):
         denial_dataset(spark, PreparedSource.of(tables(), out_dir))
