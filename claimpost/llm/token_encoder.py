@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from claimpost.llm.arrays import binary_array, bounds_of, flat_bytes, text_slices
+from claimpost.llm.words import Words
 
 MAX_REMEMBERED_BYTES = 48 << 20
 
@@ -26,6 +27,38 @@ _PROBE = f"  It's an Élan,\tWe'LL see\n\n12 3.5%\r\x0b\x0c {_LETTERS}" + "".joi
 )
 
 
+class _Memory:
+    """Words with their ids. A word is found by its hash, and confirmed by its spelling."""
+
+    def __init__(self):
+        # No hash sorts after that of the first row, so every search finds some row.
+        self._table = pa.table({"word": [""], "ids": [b""]})
+        self._hashes, self._rows = np.uint64([2**64 - 1]), np.int32([0])
+
+    def ids_of(self, words: pa.Array) -> pa.Array:
+        """Null for a word that is not remembered."""
+        # In rising order, the searches stay within the processor's cache.
+        order, rows = np.argsort(hashes := self._hashed(words)), np.empty(len(words), np.int32)
+        rows[order] = self._rows[self._hashes.searchsorted(hashes[order])]
+        found = self._table.take(rows)
+        return pc.if_else(pc.equal(found["word"], words), found["ids"], None).combine_chunks()
+
+    def add(self, words: pa.Array, ids: pa.Array) -> None:
+        if self._table.nbytes >= MAX_REMEMBERED_BYTES:
+            return
+        order = np.argsort(hashes := self._hashed(words))
+        places = self._hashes.searchsorted(hashes[order])
+        self._hashes = np.insert(self._hashes, places, hashes[order])
+        self._rows = np.insert(self._rows, places, len(self._table) + order)
+        added = pa.table({"word": words, "ids": ids})
+        self._table = pa.concat_tables([self._table, added]).combine_chunks()
+
+    @staticmethod
+    def _hashed(words: pa.Array) -> np.ndarray:
+        content, bounds = flat_bytes(words)
+        return Words(content, bounds[:-1], np.diff(bounds), np.arange(len(bounds))).hashes().values
+
+
 class TokenEncoder:
     """Encodes texts without special tokens, as little-endian ids of type ``dtype``.
 
@@ -42,7 +75,7 @@ class TokenEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self._known = pa.schema({"word": pa.string(), "ids": pa.binary()}).empty_table()
+        self._memory = _Memory()
         self._spelling = {ord(letter): self._as_the_model_sees(letter) for letter in _LETTERS}
 
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
@@ -71,18 +104,14 @@ class TokenEncoder:
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
         """The ids of distinct words; the library is asked only for those that are new."""
-        known = self._known.filter(pc.is_in(self._known["word"], words))
-        new = words.filter(pc.invert(pc.is_in(words, known["word"])))
+        ids = self._memory.ids_of(words)
+        new = words.filter(is_new := ids.is_null())
         is_plain = pc.match_substring_regex(new, f"^[{_LETTERS}]+$")
-        plain, others = new.filter(is_plain), new.filter(pc.invert(is_plain))
-        learned = [
-            pa.table({"word": plain, "ids": self._packed(self._from_model(plain))}),
-            pa.table({"word": others, "ids": self._packed(self._from_tokenizer(others))}),
-        ]
-        if self._known.nbytes < MAX_REMEMBERED_BYTES:
-            self._known = pa.concat_tables([self._known, *learned])
-        found = pa.concat_tables([known, *learned])
-        return found["ids"].combine_chunks().take(pc.index_in(words, found["word"]))
+        learned = pa.nulls(len(new), pa.binary())
+        for own, ask in ((is_plain, self._from_model), (pc.invert(is_plain), self._from_tokenizer)):
+            learned = pc.replace_with_mask(learned, own, self._packed(ask(new.filter(own))))
+        self._memory.add(new, learned)
+        return pc.replace_with_mask(ids, is_new, learned)
 
     def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         content, text_bounds = flat_bytes(texts)
