@@ -30,7 +30,7 @@ from claimpost.sources.workspace import write_counted
 _DELETED = "_deleted"
 _DEFINITION = "_definition.json"
 _MARKER = "_COMMITTED"
-_MERGED = "merged"
+_MERGED, _UNLABELLED = "merged", "rows"
 
 
 @dataclass(frozen=True)
@@ -98,6 +98,10 @@ class FolderTable:
     def count(self) -> int:
         return self.read().count()
 
+    def last_unlabelled_write(self) -> int:
+        """The number of the last write that had no label, such as a batch job's; 0 if none had."""
+        return max((v.number for v in self._versions() if v.label == _UNLABELLED), default=0)
+
     def append(self, rows: DataFrame, label: str | None = None) -> Write | None:
         """Add rows without touching the others. Returns nothing if the label was written before."""
         return self._write(conformed(rows, self.schema), label)
@@ -138,7 +142,7 @@ class FolderTable:
     def _write(self, rows: DataFrame, label: str | None) -> Write | None:
         if any(v.label == label and self._is_committed(v) for v in self._versions()):
             return None
-        return self._store(rows, label or "rows")
+        return self._store(rows, label or _UNLABELLED)
 
     def _store(self, rows: DataFrame, label: str, since: int | None = None) -> Write:
         number = max((version.number for version in self._versions()), default=0) + 1

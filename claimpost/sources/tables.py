@@ -14,6 +14,7 @@ from typing import Protocol, Self
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimpost.schemas import INPUT_SCHEMAS, SchemaError, column_named, resolve_schema
@@ -128,6 +129,18 @@ def read_tables(spark: SparkSession, location: Location, *names: str) -> list[Da
     return [read_table(spark, location, name) for name in names]
 
 
+def edition_of(spark: SparkSession, location: Location, *names: str) -> str | None:
+    """A name that changes whenever a file of these tables does, found without opening any.
+
+    There is none unless the location is a plain folder. Take it before reading the tables.
+    """
+    if isinstance(location, MappedSource) or not is_folder(str(location)):
+        return None
+    paths = [table_path(str(location), name) for name in names]
+    files = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    return str(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
+
+
 def settings_rows(table: DataFrame, name: str) -> list[Row]:
     """The rows of a table that configures a job, such as its templates, to build a plan from."""
     rows = table.take(MAX_SETTINGS_ROWS + 1)

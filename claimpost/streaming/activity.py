@@ -16,7 +16,7 @@ from claimpost.plans.letters.routing import OK, distinct_requests, route
 from claimpost.schemas import BOOLEAN, LOCAL_TIME, LONG, STRING, schema_of
 from claimpost.sources.folder_table import FolderTable
 from claimpost.sources.streams import Relay, backfill_stream
-from claimpost.sources.tables import read_table
+from claimpost.sources.tables import edition_of, read_table
 from claimpost.sources.workspace import fresh_path
 from claimpost.streaming.routing import ClaimNumbers
 from claimpost.streaming.runner import start_together, start_upserts
@@ -63,10 +63,10 @@ class HourlyCounts:
     aggregates in keyed state, and Spark cannot chain two of those without dropping late rows.
     """
 
-    def __init__(self, path: str, claims: DataFrame):
+    def __init__(self, path: str, claims: DataFrame, edition: str | None = None):
         spark, key = claims.sparkSession, ["hour_start", "letter_type"]
         self.table = FolderTable.ensure(spark, path, HOURLY_COUNTS, key=key)
-        self.numbers = ClaimNumbers(claims, f"{path}/_stream/numbers")
+        self.numbers = ClaimNumbers(claims, f"{path}/_stream/numbers", edition)
         self._routed = Relay(spark, f"{path}/_stream/routed", _ROUTED)
 
     def start_routing(self, requests: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -120,7 +120,8 @@ def hourly_request_counts_stream(
 ) -> DataFrame:
     """A table of requests per hour and letter type for a dashboard, kept up by a stream."""
     out_dir = out_dir or fresh_path(spark, "hourly-counts")
-    counts = HourlyCounts(f"{out_dir}/hourly_counts", read_table(spark, data_dir, "claims"))
+    edition, claims = edition_of(spark, data_dir, "claims"), read_table(spark, data_dir, "claims")
+    counts = HourlyCounts(f"{out_dir}/hourly_counts", claims, edition)
     requests = backfill_stream(spark, data_dir, "letter_requests", out_dir)
     counts.start_routing(requests).awaitTermination()
     counts.start_counting().awaitTermination()

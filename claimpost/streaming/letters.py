@@ -2,7 +2,8 @@
 
 Claims, vehicles and coverage are joined once and kept in the stream's keyed state by claim number,
 so a batch costs the same however many claims there are. After they have been refreshed, call
-``LetterDesk.refresh`` or start the job again; either passes on only the claims that changed.
+``LetterDesk.refresh`` or start the job again; either passes on only the claims that changed. A job
+that is started again on unchanged files does not read them.
 """
 
 from collections.abc import Sequence
@@ -21,7 +22,7 @@ from claimpost.plans.letters.routing import OK, distinct_requests, number_key, r
 from claimpost.schemas import LOCAL_TIME, LONG, STRING, schema_of
 from claimpost.sources.folder_table import FolderTable
 from claimpost.sources.streams import backfill_stream
-from claimpost.sources.tables import read_table
+from claimpost.sources.tables import edition_of, read_table
 from claimpost.sources.workspace import fresh_path
 from claimpost.streaming.runner import start_together
 from claimpost.streaming.state import StateTable
@@ -40,10 +41,12 @@ ANSWERS = schema_of(
 class LetterDesk:
     """What it takes to answer any request, as one stream knows it through ``path``."""
 
-    def __init__(self, book: Book, templates: Sequence[Template], path: str):
+    def __init__(
+        self, book: Book, templates: Sequence[Template], path: str, edition: str | None = None
+    ):
         # The state holds a block of lines for each template, so their order must outlast a restart.
         self._templates = sorted(templates, key=lambda template: template.letter_type)
-        self._files = StateTable(self._files_by_number(book), "number_key", path)
+        self._files = StateTable(self._files_by_number(book), "number_key", path, edition)
 
     def refresh(self, book: Book) -> None:
         """Answer later requests from this book. The stream need not be stopped."""
@@ -92,7 +95,9 @@ def start_queueing(
     emails = requests.where(wants_email() & has_address())
     asked = emails.select("request_id", "recipient", "claim_number", "letter_type")
     served = outbox.table.read().select("request_id").distinct()
-    earlier = StateTable(served, "request_id", outbox.table.folder / "_stream/queued")
+    # The stream remembers its own requests anyway, so only another writer calls for a refresh.
+    edition = str(outbox.table.last_unlabelled_write())
+    earlier = StateTable(served, "request_id", outbox.table.folder / "_stream/queued", edition)
     streams = {
         "new": distinct_requests(asked),
         "files": desk.files_for(asked),
@@ -125,5 +130,6 @@ def email_outbox_stream(
 
 
 def _open_desk(spark: SparkSession, data_dir: str, output: FolderTable) -> LetterDesk:
+    edition = edition_of(spark, data_dir, "claims", "vehicles", "coverages", "letter_templates")
     book, templates = Book.read(spark, data_dir), read_templates(spark, data_dir)
-    return LetterDesk(book, templates, output.folder / "_stream/claim_files")
+    return LetterDesk(book, templates, output.folder / "_stream/claim_files", edition)

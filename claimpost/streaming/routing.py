@@ -9,8 +9,8 @@ from claimpost.streaming.state import StateTable
 class ClaimNumbers:
     """The ``claim_id`` that each number stands for, as one stream knows it through ``path``."""
 
-    def __init__(self, claims: DataFrame, path: str):
-        self._index = StateTable(claim_index(claims), "number_key", path)
+    def __init__(self, claims: DataFrame, path: str, edition: str | None = None):
+        self._index = StateTable(claim_index(claims), "number_key", path, edition)
 
     def refresh(self, claims: DataFrame) -> None:
         """Resolve later requests by these claims. The stream need not be stopped."""

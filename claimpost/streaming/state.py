@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimpost.schemas import LONG, schema_of
+from claimpost.sources.files import Folder
 from claimpost.sources.streams import Relay
 
 
@@ -20,27 +21,27 @@ class StateTable:
     It starts with ``rows``. If an earlier run left other rows at ``path``, it is refreshed.
     """
 
-    def __init__(self, rows: DataFrame, key: str, path: str):
+    def __init__(self, rows: DataFrame, key: str, path: str, edition: str | None = None):
         self.key = key
         entry = schema_of(key=rows.schema[key].dataType, version=LONG, row=rows.schema)
         self._entries = Relay(rows.sparkSession, path, entry)
-        self.refresh(rows)
+        self._editions = Folder(rows.sparkSession, f"{path}/_editions")
+        self.refresh(rows, edition)
 
-    def refresh(self, rows: DataFrame) -> None:
+    def refresh(self, rows: DataFrame, edition: str | None = None) -> None:
         """Make these the table's rows. A running stream uses them from its next batch on.
 
-        Only the keys that are new, changed or gone are passed on. A refresh that broke off is
-        completed by the next one. Rows with a null key are left out, as nothing can ask for them.
+        Only the keys that are new, changed or gone are passed on, and if the last refresh had the
+        same ``edition``, the rows are not even read. A refresh that broke off is completed by the
+        next one. Rows with a null key are left out, as nothing can ask for them.
         """
-        keyed = rows.select(F.col(self.key).alias("key"), F.struct("*").alias("row")).dropna()
-        if self._entries.is_new():
-            self._entries.append(keyed.withColumn("version", F.lit(1)))
+        notes = self._editions.names()
+        if edition and notes and notes[-1].partition(".")[2] == edition:
             return
-        by_key = self._entries.read().groupBy("key")
-        known = by_key.agg(F.max("version").alias("last"), F.max_by("row", "version").alias("was"))
-        changed = keyed.join(known, "key", "full").where(~F.equal_null("row", "was"))
-        version = F.coalesce("last", F.lit(0)) + 1
-        self._entries.append(changed.select("key", version.alias("version"), "row"))
+        self._editions.write_text(begun := f"{len(notes):010d}")
+        self._entries.append(self._changes(rows))
+        if edition:
+            self._editions.write_text(f"{begun}.{edition}")
 
     def rows_for(self, keys: DataFrame) -> DataFrame:
         """A stream in which each batch has the rows whose key is in that batch of ``keys``.
@@ -55,3 +56,12 @@ class StateTable:
             .agg(F.max_by("row", "version").alias("row"), F.max("asked").alias("asked"))
         )
         return state.where(F.col("asked") & F.isnotnull("row")).select("row.*")
+
+    def _changes(self, rows: DataFrame) -> DataFrame:
+        keyed = rows.select(F.col(self.key).alias("key"), F.struct("*").alias("row")).dropna()
+        if self._entries.is_new():
+            return keyed.withColumn("version", F.lit(1))
+        by_key = self._entries.read().groupBy("key")
+        known = by_key.agg(F.max("version").alias("last"), F.max_by("row", "version").alias("was"))
+        changed = keyed.join(known, "key", "full").where(~F.equal_null("row", "was"))
+        return changed.select("key", (F.coalesce("last", F.lit(0)) + 1).alias("version"), "row")

@@ -18,7 +18,7 @@ from claimpost.schemas import LOCAL_TIME, LONG, STRING, schema_of
 from claimpost.sources.folder_table import FolderTable
 from claimpost.sources.parquet_table import store
 from claimpost.sources.streams import Relay, backfill_stream
-from claimpost.sources.tables import read_table
+from claimpost.sources.tables import edition_of, read_table
 from claimpost.sources.workspace import fresh_path
 from claimpost.streaming.routing import ClaimNumbers
 from claimpost.streaming.runner import start_batches, start_together
@@ -69,10 +69,10 @@ def decide(met: DataFrame) -> DataFrame:
 class WaitingRoom:
     """Where, below ``out_dir``, requests wait for claims that ``claims`` lacks."""
 
-    def __init__(self, out_dir: str, claims: DataFrame):
+    def __init__(self, out_dir: str, claims: DataFrame, edition: str | None = None):
         spark, path = claims.sparkSession, f"{out_dir}/held"
         self.held = FolderTable.ensure(spark, path, _DECISIONS, key=["request_id"])
-        self.numbers = ClaimNumbers(claims, f"{path}/_stream/numbers")
+        self.numbers = ClaimNumbers(claims, f"{path}/_stream/numbers", edition)
         admitted = schema_of(**_HELD, arrival=_ARRIVAL)
         self._admitted = Relay(spark, f"{path}/_stream/admitted", admitted)
 
@@ -124,7 +124,8 @@ def waiting_requests_stream(
     ``expired`` otherwise: the job stores its ``outcomes`` as they stand if nothing more arrives.
     """
     out_dir = out_dir or fresh_path(spark, "waiting-requests")
-    room = WaitingRoom(out_dir, read_table(spark, data_dir, "claims"))
+    edition, claims = edition_of(spark, data_dir, "claims"), read_table(spark, data_dir, "claims")
+    room = WaitingRoom(out_dir, claims, edition)
     requests = backfill_stream(spark, data_dir, "letter_requests", out_dir)
     changes = backfill_stream(spark, data_dir, "claim_changes", out_dir)
     room.start_admitting(requests, changes).awaitTermination()

@@ -3,9 +3,11 @@
 from contextlib import ExitStack, contextmanager
 from datetime import datetime, timedelta
 from itertools import count
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from claimpost.jobs import JOBS
 from claimpost.plans.changes.merge import ClaimStore
@@ -19,10 +21,11 @@ from claimpost.sources.tables import read_table
 from claimpost.statements import statement
 from claimpost.streaming.activity import HourlyCounts, start_sessions
 from claimpost.streaming.letters import ANSWERS, LetterDesk, start_answering, start_queueing
+from claimpost.streaming.state import StateTable
 from claimpost.streaming.tables import start_merging_changes
 from claimpost.streaming.waiting import WaitingRoom
 from tests.awkward import START
-from tests.support import assert_matches_sql, bag, file_bytes_read, write_file, write_tables
+from tests.support import assert_matches_sql, bag, file_bytes_read, frame, write_file, write_tables
 
 TEMPLATE = Template("denial", "Claim {claim_number}", "Dear {insured_name}", "{vehicle}")
 INTERVAL = "50 milliseconds"
@@ -159,6 +162,34 @@ def test_a_running_stream_answers_from_a_refreshed_book(spark, tmp_path, out_dir
     assert bag(passed_on) == bag([("C1", 1), ("C2", 1), ("C3", 1), ("C2", 2), ("C3", 2), ("C4", 1)])
 
 
+def test_a_restarted_job_reads_the_book_only_if_a_file_changed(spark, tmp_path, out_dir):
+    def subjects(request_id):
+        asked = [request(request_id, "C")]
+        write_file(tmp_path / "letter_requests.parquet", "letter_requests", asked)
+        messages = JOBS["email_outbox_stream"](spark, str(tmp_path), out_dir)
+        return dict(messages.select("request_id", "subject").collect())
+
+    def refreshes():
+        return sum(not note.suffix for note in Path(out_dir).glob("outbox/_stream/*/_editions/0*"))
+
+    templates = [("denial", "{insured_name}", "b", "v")]
+    write_tables(tmp_path, claims=[(1, "C", "P", None, "Ada")], letter_templates=templates)
+    assert (subjects(1), refreshes()) == ({1: "Ada"}, 2)
+    assert (subjects(2), refreshes()) == ({1: "Ada", 2: "Ada"}, 2)
+    write_file(tmp_path / "claims.parquet", "claims", [(1, "C", "P", None, "Eve")])
+    assert (subjects(3), refreshes()) == ({1: "Ada", 2: "Ada", 3: "Eve"}, 3)
+
+
+def test_an_edition_is_read_again_after_any_other_refresh(spark, out_dir):
+    old, new = (frame(spark, [(1, name)], "id long, name string") for name in ("old", "new"))
+    table = StateTable(old, "id", out_dir, "first")
+    table.refresh(old.withColumn("name", F.raise_error("it was read").cast("string")), "first")
+    table.refresh(new)
+    table.refresh(old, "first")
+    passed_on = spark.read.parquet(out_dir).select("version", "row.name")
+    assert bag(passed_on) == bag([(1, "old"), (2, "new"), (3, "old")])
+
+
 @pytest.mark.parametrize("name", ["hourly_request_counts_stream", "waiting_requests_stream"])
 def test_rows_that_are_relayed_twice_count_once(spark, awkward_dir, out_dir, monkeypatch, name):
     append = Relay.append
