@@ -73,15 +73,16 @@ class Dictionaries:
     toxic: bytes
 
     def savings(self, words: Words, width: int) -> np.ndarray:
-        """For each word, how many bytes shorter the window from it is with the toxic dictionary."""
+        """For each word, how many bytes shorter the window from it is with the toxic dictionary.
+
+        A window that this leaves at its full length saves nothing, and is not compressed again.
+        """
         starts = words.window_starts(width)
         windows = words.windows(starts, width).dictionary_encode()
-        padded = pc.binary_join_element_wise(PREAMBLE, windows.dictionary, POSTAMBLE, b"")
-        distinct = padded.to_numpy(zero_copy_only=False)
-        ordinary, toxic = (
-            np.fromiter(map(len, map(compressor(dictionary).compress, distinct)), np.int32)
-            for dictionary in (self.ordinary, self.toxic)
-        )
+        toxic = _compressed_lengths(windows.dictionary, self.toxic)
+        shrunk = np.flatnonzero(toxic < pc.binary_length(windows.dictionary).to_numpy())
+        ordinary = toxic.copy()
+        ordinary[shrunk] = _compressed_lengths(windows.dictionary.take(shrunk), self.ordinary)
         savings = np.zeros(len(words.starts), np.int32)
         savings[starts] = (ordinary - toxic)[windows.indices.to_numpy()]
         return savings
@@ -177,6 +178,14 @@ def compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(dict_data=content, compression_params=settings)
 
 
+def _compressed_lengths(windows: pa.Array, dictionary: bytes) -> np.ndarray:
+    """What each window adds to the length of a frame."""
+    compress = compressor(dictionary).compress
+    padded = pc.binary_join_element_wise(PREAMBLE, windows, POSTAMBLE, b"")
+    frames = map(compress, padded.to_numpy(zero_copy_only=False))
+    return np.fromiter(map(len, frames), np.int32) - len(compress(PREAMBLE + POSTAMBLE))
+
+
 def _train(examples: DataFrame, size: int) -> tuple[list[Dictionaries], list[int]]:
     """The dictionaries by the fold that they leave out, and the widths of the toxic windows."""
     is_toxic = F.col("label") == 1

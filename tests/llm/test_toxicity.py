@@ -34,15 +34,20 @@ def flagged_share(spark, model, texts):
 
 def plain_scores(model, texts):
     ordinary, toxic = map(compressor, (model.dictionaries.ordinary, model.dictionaries.toxic))
+
+    def length(with_dictionary, window):
+        full, empty = (with_dictionary.compress(PREAMBLE + w + POSTAMBLE) for w in (window, b""))
+        return len(full) - len(empty)
+
     for text in texts:
         words = re.findall(r"[^\W_]+", (text or "").lower())
         saved = [0] * len(words)
         for width in model.flagging.widths:
             for start in range(len(words) - width + 1):
                 window = f" {' '.join(words[start : start + width])} ".encode()
-                padded = PREAMBLE + window + POSTAMBLE
-                saving = len(ordinary.compress(padded)) - len(toxic.compress(padded))
-                saved[start] += saving if saving >= model.flagging.threshold else 0
+                saving = length(ordinary, window) - length(toxic, window)
+                if saving >= model.flagging.threshold and length(toxic, window) < len(window):
+                    saved[start] += saving
         peak = max((sum(saved[at : at + PASSAGE_WORDS]) for at in range(len(words))), default=0)
         yield model.probabilities(np.array([[len(words), sum(saved), peak]]))[0]
 
