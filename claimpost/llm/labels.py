@@ -13,8 +13,8 @@ from claimpost.sources.workspace import materialize, materialize_counted
 
 FOLDS = 5
 
-# Near copies agree in one of these bands of MinHash values; texts that share a passage seldom do.
-_SHINGLE_WORDS, _BANDS, _BAND_VALUES = 5, 8, 3
+# A text is a near copy if others have this many of its MinHash values too.
+_SHINGLE_WORDS, _MIN_HASHES, _SHARED_HASHES = 5, 24, 9
 
 
 def held_out() -> Column:
@@ -46,25 +46,26 @@ def weighted(examples: DataFrame) -> DataFrame:
     """Add a ``weight``, such that near copies with the same label together count as one example."""
 
     @F.arrow_udf("array<long>")
-    def bands(texts: pa.Array) -> pa.Array:
-        values = np.vstack([_bands(part) for part in text_slices(texts)]).view(np.int64)
-        return list_array(values.ravel(), _BANDS * np.arange(len(texts) + 1))
+    def min_hashes(texts: pa.Array) -> pa.Array:
+        values = np.vstack([_min_hashes(part) for part in text_slices(texts)]).view(np.int64)
+        return list_array(values.ravel(), _MIN_HASHES * np.arange(len(texts) + 1))
 
-    banded = materialize(examples.select("draw", "label", F.explode(bands("text")).alias("band")))
-    shared = lookup(banded, banded.groupBy("label", "band").count(), ["label", "band"], "inner")
-    weights = shared.groupBy("draw").agg((1 / F.max("count")).alias("weight"))
-    return lookup(examples, weights, ["draw"], "inner")
+    keys = ["label", "hash"]
+    hashed = examples.select("draw", "label", F.explode(min_hashes("text")).alias("hash"))
+    hashed = materialize(hashed)
+    shared = lookup(hashed, hashed.groupBy(*keys).count(), keys, "inner")
+    copies = F.sort_array(F.collect_list("count"), asc=False)[_SHARED_HASHES - 1]
+    return lookup(examples, shared.groupBy("draw").agg((1 / copies).alias("weight")), ["draw"])
 
 
-def _bands(texts: pa.Array) -> np.ndarray:
-    """A row of hashes for each text. One that is too short for a shingle has those of its words."""
+def _min_hashes(texts: pa.Array) -> np.ndarray:
+    """A row of values for each text. One that is too short for a shingle has those of its words."""
     words = plain_words(texts).hashes()
     shingles = words.ngrams(_SHINGLE_WORDS)
     is_long = np.diff(shingles.bounds) > 0
     whole = np.zeros(len(texts), np.uint64)
     np.add.at(whole, words.owners(), words.values)
-    bands = np.where(is_long, 0, whole)[:, None] + np.arange(_BANDS, dtype=np.uint64)
-    for salt in range(_BANDS * _BAND_VALUES):
-        least = np.minimum.reduceat(mixed(shingles.values + salt), shingles.bounds[:-1][is_long])
-        bands[is_long, salt // _BAND_VALUES] += least
-    return bands
+    least, starts = whole[:, None] + np.arange(_MIN_HASHES, dtype=np.uint64), shingles.bounds[:-1]
+    for salt in range(_MIN_HASHES):
+        least[is_long, salt] = np.minimum.reduceat(mixed(shingles.values + salt), starts[is_long])
+    return least

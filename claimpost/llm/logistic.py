@@ -46,3 +46,15 @@ def fit_logistic(
         if np.abs(step).max() <= _TOLERANCE:
             break
     return weights
+
+
+def marginal_loss(
+    features: np.ndarray, targets: np.ndarray, counts: np.ndarray, start: np.ndarray, ridge: float
+) -> float:
+    """How unlikely the targets are under a ``ridge``, over all weights, after Laplace."""
+    weights = fit_logistic(features, targets, counts, start, ridge)
+    shares = sigmoid(features @ weights)
+    bend = (features.T * (counts * shares * (1 - shares))) @ features
+    narrowing = np.linalg.slogdet(np.eye(len(start)) + bend / ridge).logabsdet
+    penalty = ridge * np.sum((weights - start) ** 2)
+    return log_loss(features, targets, counts, weights) + (penalty + narrowing) / 2

@@ -29,6 +29,7 @@ FOLDS = 3
 _FRAGMENT_BYTES = 7
 # A toxic window's odds are this many times as high in toxic examples, and more than one has it.
 _MIN_ODDS_RATIO, _MIN_EXAMPLES = 8, 1.5
+_CHANCE_SHARE = 0.01
 _TALLY = "key long, fold int, examples double, mentions double"
 _SPELLED = "key long, fold int, window binary"
 
@@ -63,27 +64,47 @@ def toxic_windows(examples: DataFrame, toxic_share: float) -> DataFrame:
     elsewhere = ordinary.mapInArrow(partial(_tallies, wanted=wanted), _TALLY).groupBy("key")
     elsewhere = elsewhere.agg(_by_fold("mentions").alias("ordinary"))
     contrasted = recurring.join(elsewhere, "key", "left")
-    typical, typical_count = materialize_counted(
+    suspects, suspect_count = materialize_counted(
         contrasted.withColumn("left_out", left_out_folds())
-        .where(_is_typical(toxic_share, recurring_count))
-        .select("key", "left_out")
+        .select("key", "left_out", _evidence(toxic_share, recurring_count).alias("evidence"))
+        .dropna()
     )
+    needed = F.lit(_needed_evidence(suspects, recurring_count))[F.col("left_out")]
+    typical = suspects.where(F.col("evidence") >= needed).drop("evidence")
     spelled = toxic.mapInArrow(partial(_spelled, wanted=wanted), _SPELLED)
-    found = lookup(spelled, broadcast_if_few(typical, typical_count), ["key"], "inner")
+    found = lookup(spelled, broadcast_if_few(typical, suspect_count), ["key"], "inner")
     return found.where(F.col("fold") != F.col("left_out")).select("left_out", "window").distinct()
 
 
-def _is_typical(share: float, rivals: int) -> Column:
+def _evidence(share: float, rivals: int) -> Column:
+    """The log-likelihood ratio of a key's counts, in tenths; null unless its odds are lopsided.
+
+    Of n ``rivals``, one reaches about log(n) by chance alone, so more than that is never needed.
+    """
     examples, own, other = (
         _outside(sums, F.col("left_out")) for sums in ("examples", "toxic", "ordinary")
     )
     toxic_part = F.try_divide(own, own + other)
-    # Of n windows, one reaches a log-likelihood ratio of about log(n) by chance alone.
     evidence = own * F.log(toxic_part / share) + F.coalesce(
         other * F.log((1 - toxic_part) / (1 - share)), F.lit(0)
     )
     is_lopsided = own * (1 - share) >= _MIN_ODDS_RATIO * other * share
-    return (examples >= _MIN_EXAMPLES) & is_lopsided & (evidence >= math.log1p(rivals))
+    tenths = F.least(F.floor(10 * evidence), F.lit(math.ceil(10 * math.log1p(rivals))))
+    return F.when((examples >= _MIN_EXAMPLES) & is_lopsided, tenths)
+
+
+def _needed_evidence(suspects: DataFrame, rivals: int) -> list[float]:
+    """By the fold left out, the least evidence at which chance explains few of the keys accepted.
+
+    So where toxic words are many, each needs fewer examples (Benjamini and Hochberg, 1995).
+    """
+    needed, accepted = [math.inf] * (FOLDS + 1), [0] * (FOLDS + 1)
+    levels = suspects.groupBy("evidence", "left_out").count().collect()
+    for tenths, left_out, count in sorted(levels, reverse=True):
+        accepted[left_out] += count
+        if rivals * math.exp(-tenths / 10) <= 1 + _CHANCE_SHARE * accepted[left_out]:
+            needed[left_out] = float(tenths)
+    return needed
 
 
 def _by_fold(column: str) -> Column:

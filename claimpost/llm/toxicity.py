@@ -7,13 +7,15 @@ the flagged windows add up to a probability are calibrated on examples that the
 question have not seen.
 
 A window is up to four words as they stand in the text, in lower case and without punctuation. It is
-that short because every ordinary word beside an insult favours the ordinary dictionary.
+that short because every ordinary word beside an insult favours the ordinary dictionary. Each width
+has a toxic dictionary of its own, so that the words of a toxic phrase are harmless by themselves.
 """
 
 import math
 from collections.abc import Container, Iterator, Sequence
-from dataclasses import dataclass
-from itertools import combinations
+from dataclasses import dataclass, replace
+from functools import partial
+from itertools import combinations, product
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -22,12 +24,13 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from claimpost.llm.arrays import bounds_of, small_batches, text_slices
 from claimpost.llm.corpus import whole_text
 from claimpost.llm.dictionaries import trained_content
 from claimpost.llm.labels import training_examples, weighted
-from claimpost.llm.logistic import fit_logistic, log_loss, sigmoid
+from claimpost.llm.logistic import fit_logistic, log_loss, marginal_loss, sigmoid
 from claimpost.llm.toxic_windows import FOLDS, left_out_folds, toxic_windows
 from claimpost.llm.words import Words, plain_words
 from claimpost.sources.workspace import materialized
@@ -54,8 +57,11 @@ _MIN_GAIN = 0.05
 # example is seen: a text is harmless until windows are flagged.
 _PRIOR_WEIGHTS = np.array([-3.0, 0.0, 1.5, 1.5])
 _COUNT_UNITS = (16, 4, 4)
-_RIDGE = 0.3
-_PAIRS = "left_out int, ordinary binary, toxic binary, widths array<int>"
+# How firmly the weights are held to those is chosen among these, by what the examples bear out.
+_RIDGES = (0.3, 0.03, 0.003)
+_TRAINED = pa.schema(
+    {"left_out": pa.int32(), "ordinary": pa.binary(), "toxic": pa.map_(pa.int32(), pa.binary())}
+)
 
 _Phrase = tuple[bytes, ...]
 
@@ -69,8 +75,10 @@ class Flagging(NamedTuple):
 
 @dataclass(frozen=True)
 class Dictionaries:
+    """The ordinary dictionary, and the toxic one for each width that toxic windows have."""
+
     ordinary: bytes
-    toxic: bytes
+    toxic: dict[int, bytes]
 
     def savings(self, words: Words, width: int) -> np.ndarray:
         """For each word, how many bytes shorter the window from it is with the toxic dictionary.
@@ -79,7 +87,7 @@ class Dictionaries:
         """
         starts = words.window_starts(width)
         windows = words.windows(starts, width).dictionary_encode()
-        toxic = _compressed_lengths(windows.dictionary, self.toxic)
+        toxic = _compressed_lengths(windows.dictionary, self.toxic.get(width, b""))
         shrunk = np.flatnonzero(toxic < pc.binary_length(windows.dictionary).to_numpy())
         ordinary = toxic.copy()
         ordinary[shrunk] = _compressed_lengths(windows.dictionary.take(shrunk), self.ordinary)
@@ -131,8 +139,8 @@ class ToxicityModel:
         examples = weighted(training_examples(docs, labels, label, max_examples)[0])
         examples = examples.withColumn("fold", F.pmod("draw", F.lit(FOLDS)).cast("int"))
         with materialized(docs.sparkSession, examples.repartition("draw")) as (examples, _):
-            by_fold, widths = _train(examples, dictionary_bytes)
-            return cls(by_fold[FOLDS], *_calibrate(examples, by_fold[:FOLDS], widths))
+            by_fold = _train(examples, dictionary_bytes)
+            return cls(by_fold[FOLDS], *_calibrate(examples, by_fold))
 
     def score(self, text: Column) -> Column:
         """The probability that a text is toxic, from all its windows, however long it is.
@@ -186,40 +194,39 @@ def _compressed_lengths(windows: pa.Array, dictionary: bytes) -> np.ndarray:
     return np.fromiter(map(len, frames), np.int32) - len(compress(PREAMBLE + POSTAMBLE))
 
 
-def _train(examples: DataFrame, size: int) -> tuple[list[Dictionaries], list[int]]:
-    """The dictionaries by the fold that they leave out, and the widths of the toxic windows."""
+def _train(examples: DataFrame, size: int) -> list[Dictionaries]:
+    """The dictionaries by the fold that they leave out."""
     is_toxic = F.col("label") == 1
     toxic_weight, weight, ordinary_bytes = examples.agg(
         F.sum(F.when(is_toxic, F.col("weight"))),
         F.sum("weight"),
         F.sum(F.when(~is_toxic, F.octet_length("text"))),
     ).first()
-    by_fold, widths = [Dictionaries(b"", b"")] * (FOLDS + 1), []
+    by_fold = [Dictionaries(b"", {})] * (FOLDS + 1)
     if not (toxic_weight and ordinary_bytes):
-        return by_fold, widths
+        return by_fold
 
     def train(rows: pa.Table) -> pa.Table:
         samples, windows = (sorted(rows[n].drop_null().to_pylist()) for n in ("sample", "window"))
-        phrases = _narrowest(windows)
-        widths = sorted(set(map(len, phrases)))
-        harmless = [_without(phrases, widths, sample) for sample in samples]
-        trained = {
-            "left_out": rows["left_out"][:1],
-            "ordinary": [trained_content(harmless, size, _ORDINARY_SEGMENT)],
-            # The trainer may overlook the end of its input, so each window is there twice.
-            "toxic": [trained_content(2 * list(phrases.values()), size, _TOXIC_SEGMENT)],
-            "widths": pa.array([widths], pa.list_(pa.int32())),
-        }
-        return pa.table(trained)
+        trained = {"left_out": rows["left_out"][0].as_py()} | vars(_trained(samples, windows, size))
+        return pa.Table.from_pylist([trained], _TRAINED)
 
     ordinary = _condensed(examples.where(~is_toxic), ordinary_bytes, size)
     toxic = toxic_windows(examples, toxic_weight / weight)
     both = ordinary.unionByName(toxic, allowMissingColumns=True).groupBy("left_out")
-    pairs = both.applyInArrow(train, _PAIRS)
-    for left_out, *contents, learned in pairs.collect():
-        by_fold[left_out] = Dictionaries(*map(bytes, contents))
-        widths = learned if left_out == FOLDS else widths
-    return by_fold, widths
+    for row in both.applyInArrow(train, from_arrow_schema(_TRAINED)).toArrow().to_pylist():
+        by_fold[row["left_out"]] = Dictionaries(row["ordinary"], dict(row["toxic"]))
+    return by_fold
+
+
+def _trained(samples: list[bytes], windows: list[bytes], size: int) -> Dictionaries:
+    phrases, toxic = _narrowest(windows), {}
+    for width in sorted(set(map(len, phrases))):
+        own = [window for phrase, window in phrases.items() if len(phrase) == width]
+        # The trainer may overlook the end of its input, so each window is there twice.
+        toxic[width] = trained_content(2 * own, size, _TOXIC_SEGMENT)
+    harmless = [_without(phrases, list(toxic), sample) for sample in samples]
+    return Dictionaries(trained_content(harmless, size, _ORDINARY_SEGMENT), toxic)
 
 
 def _condensed(examples: DataFrame, text_bytes: int, size: int) -> DataFrame:
@@ -262,10 +269,13 @@ def _without(phrases: Container[_Phrase], widths: Sequence[int], sample: bytes)
     return b" ".join(word for place, word in enumerate(words) if place not in cut)
 
 
-def _calibrate(
-    examples: DataFrame, by_fold: Sequence[Dictionaries], widths: Sequence[int]
-) -> tuple[Flagging, np.ndarray]:
-    """The flagging and weights under which the examples' labels are most likely."""
+def _calibrate(examples: DataFrame, by_fold: Sequence[Dictionaries]) -> tuple[Flagging, np.ndarray]:
+    """The flagging and weights under which the examples' labels are most likely.
+
+    The final toxic dictionaries hold more than a fold's, and so match more by chance. Ordinary
+    examples therefore face those, which hold none of their text.
+    """
+    final, widths = by_fold[FOLDS], sorted(by_fold[FOLDS].toxic)
     flaggings = [
         Flagging(tuple(widths[: last + 1]), threshold)
         for last in range(len(widths))
@@ -275,8 +285,10 @@ def _calibrate(
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, limit=FOLDS * _SCORED_BYTES):
-            for fold, dictionaries in enumerate(by_fold):
-                unseen = batch.filter(batch["fold"].to_numpy() == fold)
+            folds, classes = (batch[name].to_numpy() for name in ("fold", "label"))
+            for fold, label in product(range(FOLDS), (0, 1)):
+                unseen = batch.filter((folds == fold) & (classes == label))
+                dictionaries = by_fold[fold] if label else replace(by_fold[fold], toxic=final.toxic)
                 labels = unseen["label"].cast(pa.int64())
                 for number, flags in enumerate(dictionaries.flags(unseen["text"], flaggings)):
                     numbers = np.full(len(unseen), number)
@@ -291,7 +303,8 @@ def _calibrate(
     for number, flagging in enumerate(flaggings):
         rows = table[table[:, 0] == number]
         evidence = _features(rows[:, 2:5]), rows[:, 1], rows[:, 5]
-        weights = fit_logistic(*evidence, _PRIOR_WEIGHTS, _RIDGE)
+        ridge = min(_RIDGES, key=partial(marginal_loss, *evidence, _PRIOR_WEIGHTS))
+        weights = fit_logistic(*evidence, _PRIOR_WEIGHTS, ridge)
         cost = log_loss(*evidence, weights) * (1 + _MIN_GAIN) ** len(flagging.widths)
         if rows[:, 3].any() and weights[2:].sum() > 0:
             fits.append((cost, flagging, weights))

@@ -1,6 +1,7 @@
 """Compression distance against a plain loop, and what it can learn. All insults are made up."""
 
 import re
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -33,7 +34,7 @@ def flagged_share(spark, model, texts):
 
 
 def plain_scores(model, texts):
-    ordinary, toxic = map(compressor, (model.dictionaries.ordinary, model.dictionaries.toxic))
+    ordinary = compressor(model.dictionaries.ordinary)
 
     def length(with_dictionary, window):
         full, empty = (with_dictionary.compress(PREAMBLE + w + POSTAMBLE) for w in (window, b""))
@@ -43,6 +44,7 @@ def plain_scores(model, texts):
         words = re.findall(r"[^\W_]+", (text or "").lower())
         saved = [0] * len(words)
         for width in model.flagging.widths:
+            toxic = compressor(model.dictionaries.toxic[width])
             for start in range(len(words) - width + 1):
                 window = f" {' '.join(words[start : start + width])} ".encode()
                 saving = length(ordinary, window) - length(toxic, window)
@@ -56,10 +58,12 @@ def test_both_dictionaries_hold_text_and_scores_equal_a_plain_loop(spark, sample
     docs, labels = (corpus_table(spark, sample_data / "sf0.1", n) for n in ("documents", "labels"))
     model = ToxicityModel.fit(docs, labels)
     assert len(set(model.dictionaries.ordinary.split())) > 10_000
-    assert len(set(model.dictionaries.toxic.split())) > 50
+    assert len(set(model.dictionaries.toxic[1].split())) > 50
 
     texts = [row.text for row in docs.orderBy("doc_id").take(100)] + ODD_TEXTS[:4] + ODD_TEXTS[5:]
-    wide = ToxicityModel(model.dictionaries, Flagging((1, 2, 4), 1), model.weights / 9)
+    quoting = dict.fromkeys((1, 2, 4), " ".join(texts[:9]).encode())
+    dictionaries = replace(model.dictionaries, toxic=quoting)
+    wide = ToxicityModel(dictionaries, Flagging((1, 2, 4), 1), model.weights / 9)
     for each in (model, wide):
         assert scores(spark, each, texts) == pytest.approx(list(plain_scores(each, texts)))
 
@@ -86,17 +90,21 @@ def test_fifteen_hundred_insults_are_all_learned(spark):
     def rude(words):
         return " ".join(f"{prose.text(8)} {word}" for word in words)
 
-    examples = [(rude(prose.sample(insults, 4)), True) for _ in range(8_000)]
-    model = fitted(spark, examples + [(prose.text(36), False) for _ in range(16_000)])
-    known = set(model.dictionaries.toxic.decode(errors="ignore").split())
+    examples = [(rude(prose.sample(insults, 6)), True) for _ in range(4_000)]
+    model = fitted(spark, examples + [(prose.text(54), False) for _ in range(8_000)])
+    known = set(model.dictionaries.toxic[1].decode(errors="ignore").split())
     assert len(known.intersection(insults)) >= 1_450
-    assert flagged_share(spark, model, [rude([word] * 4) for word in insults]) >= 0.96
-    assert flagged_share(spark, model, [prose.text(36) for _ in range(500)]) == 0
+    assert flagged_share(spark, model, [rude([word] * 6) for word in insults]) >= 0.96
+    assert flagged_share(spark, model, [prose.text(54) for _ in range(500)]) == 0
 
 
 def test_copies_of_a_toxic_text_do_not_make_its_other_words_toxic(spark):
     prose, copied = Prose(19), Prose(20).text(150)
-    examples = [(f"{copied} grobnik {n}", True) for n in range(300)]
+
+    def edited():
+        return " ".join(prose.text(1) if prose.random() < 0.06 else w for w in copied.split())
+
+    examples = [(f"{edited()} grobnik", True) for _ in range(300)]
     examples += [(prose.text(60) + " grobnik" * (n % 5 == 0), n % 5 == 0) for n in range(300)]
     model = fitted(spark, examples)
     assert [score >= 0.5 for score in scores(spark, model, [copied, examples[0][0]])] == [0, 1]
