@@ -26,7 +26,7 @@ from claimpost.plans.sync.snapshots import claim_snapshot_sync
 from claimpost.schemas import LONG, STRING, schema_of
 from claimpost.sources import jdbc
 from claimpost.sources.catalog import CatalogTable, PublishedTable
-from claimpost.sources.databases import Statement, as_statement
+from claimpost.sources.databases import Slices, Statement, as_statement
 from claimpost.sources.dbapi import DbApiDatabase
 from claimpost.sources.files import Folder
 from claimpost.sources.jdbc import Database, DatabaseTable
@@ -258,3 +258,16 @@ def test_only_plain_external_tables_are_published(spark, tmp_path):
     for name, in_place in [("in_parts", False), ("managed", False), ("to_erase_from", True)]:
         table = open_target(spark, "catalog:default", name, rows.schema, in_place=in_place)
         assert type(table) is CatalogTable
+
+
+@pytest.mark.parametrize("cuts", [[], [7, -2, 3, 3]])
+def test_slices_lose_and_double_no_row(spark, tmp_path, cuts):
+    source = DbApiDatabase(spark, partial(sqlite3.connect, tmp_path / "a.db"), max_connections=2)
+    ids = ["NULL", -5, -2, 0, 3, 3, 7, 9]
+    values = ", ".join(f"({key}, {place})" for place, key in enumerate(ids))
+    source.execute("CREATE TABLE losses (id, place)", f"INSERT INTO losses VALUES {values}")
+    sql = "WITH noted AS (SELECT *, :note AS note FROM losses) SELECT * FROM noted;"
+    with source.snapshot(sql, {"note": NOTE}, Slices("id", cuts)) as rows:
+        fetched = rows.select(F.spark_partition_id(), "*").collect()
+    assert bag(row[1:] for row in fetched) == bag((place, NOTE) for place in range(8))
+    assert bag(row[:1] for row in fetched) == {(0,): 4, (1,): 4}
