@@ -86,6 +86,23 @@ def matched(
     return lookup(rows, wanted, keys, "left_semi")
 
 
+def sifted(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], words: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """All rows that ``matched`` gives and perhaps some more, for an exact join to follow.
+
+    The rows are not shuffled, so a hot key stays spread as it was read. Each key of ``others`` sets
+    one bit in so many 64-bit ``words``, and only those are broadcast. A row without a match passes
+    if it falls on such a bit: by default one in thirty does for a million keys.
+    """
+    hashed = fingerprint(keys)
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(words))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashed, F.lit(64)).cast("int"))
+    sieve = others.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = [word == F.col("_word"), F.col("_bits").bitwiseAND(bit) != 0]
+    return rows.join(F.broadcast(sieve), is_set, "left_semi")
+
+
 def unmatched(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key is null or does not occur in ``others``. Either side may be hot."""
     return lookup(rows, others.select(*keys).distinct(), keys, "left_anti")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from claimpost.functions.keys import normalized
 from claimpost.functions.text import vehicle_label
-from claimpost.operators.joins import lookup, matched, with_children
+from claimpost.operators.joins import MAX_BROADCAST_ROWS, lookup, matched, sifted, with_children
 from claimpost.plans.coverage.pivot import pivot_coverages
 from claimpost.sources.tables import Location, read_tables
 
@@ -50,11 +50,17 @@ class Book:
 
         Other claims' vehicles and other policies' coverage rows are dropped before any further
         work. If the claims are few, that happens as the tables are read, without a shuffle.
+
+        Coverage is never shuffled by policy, which would gather a fleet in one task. For many
+        claims it is sifted, and the join by policy and VIN drops the other policies that slip by.
         """
         claims = matched(self.claims, wanted, ["claim_id"], row_count)
         policy = F.xxhash64(normalized("policy_number")).alias("policy")
-        coverages = self.coverages.select("*", policy)
-        coverages = matched(coverages, claims.select(policy), ["policy"], row_count)
+        coverages, policies = self.coverages.select("*", policy), claims.select(policy)
+        if row_count <= MAX_BROADCAST_ROWS:
+            coverages = matched(coverages, policies, ["policy"], row_count)
+        else:
+            coverages = sifted(coverages, policies, ["policy"])
         return replace(
             self,
             claims=claims,

@@ -13,7 +13,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from claimpost.operators.components import connected_components
-from claimpost.operators.joins import lookup, matched, unmatched, with_children
+from claimpost.operators.joins import lookup, matched, sifted, unmatched, with_children
 from claimpost.operators.ranking import lower_medians, with_count_rank, with_total_below
 from claimpost.operators.similarity import near_equal_edges
 from claimpost.operators.timeline import Timeline, as_of_join
@@ -168,3 +168,11 @@ def test_names_with_a_shared_prefix_make_work_in_proportion_to_their_number(spar
         return near_equal_edges(names).count() / count
 
     assert edges_per_name(4_000) < 2 * edges_per_name(400) < 200
+
+
+def test_sifting_keeps_every_match_even_if_the_sieve_is_crowded(spark):
+    rows = frame(spark, [(None,), *((key // 2,) for key in range(-600, 600))], "key long")
+    others = frame(spark, [(None,), (0,), *((key,) for key in range(-300, 300, 10))], "key long")
+    matches = bag((key,) for key in range(-300, 300, 10) for _ in range(2))
+    assert bag(sifted(rows, others, ["key"])) == matches
+    assert matches < bag(sifted(rows, others, ["key"], words=2)) < bag(rows.dropna())
