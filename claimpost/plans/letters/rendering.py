@@ -48,18 +48,23 @@ def read_templates(spark: SparkSession, location: Location) -> list[Template]:
     return [Template(**row.asDict()) for row in rows]
 
 
-def claim_files(book: Book, templates: Sequence[Template]) -> DataFrame:
+def claim_files(
+    book: Book, templates: Sequence[Template], vehicles: DataFrame | None = None
+) -> DataFrame:
     """One row per claim with all that its letters print: its details and ``vehicle_lines``.
 
     The latter holds a block of lines for each template. Gathering a claim's lines cannot be
     avoided, as they all go into one letter. A claim without vehicles gets one line with gaps.
+
+    Pass the book's claimed ``vehicles`` with their coverage if they have been joined already.
     """
+    if vehicles is None:
+        vehicles = book.with_coverage(book.claimed_vehicles())
     lines = {f"line_{index}": template.line() for index, template in enumerate(templates)}
     blocks = [F.array_join(F.sort_array(F.collect_list(line)), "\n") for line in lines]
     # A partial list is no smaller than its rows, so shuffle the amounts and write the lines after.
     listed = (
-        book.with_coverage(book.claimed_vehicles())
-        .repartition("claim_id")
+        vehicles.repartition("claim_id")
         .withColumns(lines)
         .groupBy("claim_id")
         .agg(F.array(*blocks).alias("vehicle_lines"))

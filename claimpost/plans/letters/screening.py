@@ -2,18 +2,22 @@
 
 Each check is one that also has a report of its own, where a reviewer finds the particulars. A check
 names only the claims or requests that fail it, so the findings are few and are joined just once.
+The requested claims are joined to their vehicles and coverage once, for the checks and the letters.
 """
 
 import logging
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimpost.functions.keys import normalized
 from claimpost.functions.text import names_where
-from claimpost.operators.joins import lookup, matched
+from claimpost.operators.joins import lookup, matched, sifted
 from claimpost.plans.changes.merge import claims_on_vehicles, latest_changes
+from claimpost.plans.coverage.pivot import VEHICLE_KEY
 from claimpost.plans.letters.book import Book
 from claimpost.plans.letters.recipients import judge_recipients
 from claimpost.plans.letters.rendering import Template, claim_files, read_templates, with_letters
@@ -25,7 +29,7 @@ from claimpost.plans.reports.volume import find_repeats
 from claimpost.schemas import CLAIM_DETAILS
 from claimpost.sources.parquet_table import store
 from claimpost.sources.tables import read_tables
-from claimpost.sources.workspace import fresh_path, materialize_counted
+from claimpost.sources.workspace import fresh_path, materialize, materialize_counted
 
 log = logging.getLogger(__name__)
 
@@ -37,20 +41,27 @@ def outdated_claims(claims: DataFrame, changes: DataFrame) -> DataFrame:
     details = F.struct(*CLAIM_DETAILS)
     final = F.when(~F.col("is_deleted"), details).alias("final")
     finals = latest_changes(changes).select("claim_id", final)
-    return claims.join(finals, "claim_id").where(~F.equal_null(details, "final"))
+    changed = sifted(claims, changes, ["claim_id"])
+    return changed.join(finals, "claim_id").where(~F.equal_null(details, "final"))
 
 
-def claim_checks(book: Book, asked: Book, changes: DataFrame) -> dict[str, DataFrame]:
-    """By reason, the claims whose letters are held. What compares claims sees the whole book."""
+def claim_checks(
+    book: Book, asked: Book, covered: DataFrame, changes: DataFrame
+) -> dict[str, DataFrame]:
+    """By reason, the claims whose letters are held. What compares claims sees the whole book.
+
+    ``covered`` holds the vehicles of the ``asked`` claims, with their coverage.
+    """
+    asked = replace(asked, vehicles=covered.select(*asked.vehicles.columns))
     numbered = book.claims.select("claim_id", number_key())
-    shared = numbered.groupBy("number_key").count().where(F.col("count") > 1)
+    shared = materialize(numbered.groupBy("number_key").count().where(F.col("count") > 1))
     return {
         "outdated": outdated_claims(asked.claims, changes),
-        "gaps": assess_claims(asked).where(~F.col("ready")),
-        "shared_number": matched(numbered, shared, ["number_key"]),
+        "gaps": assess_claims(asked, covered).where(~F.col("ready")),
+        "shared_number": matched(sifted(numbered, shared, ["number_key"]), shared, ["number_key"]),
         "duplicate_claim": find_duplicates(book.claims, book.vehicles),
-        "coverage_conflict": claims_on_vehicles(asked, find_conflicts(asked.coverages)),
-        "unusual_amount": claims_on_vehicles(asked, find_outliers(book.coverages)),
+        "coverage_conflict": _claims_concerned(asked, find_conflicts(asked.coverages)),
+        "unusual_amount": _claims_concerned(asked, find_outliers(book.coverages)),
     }
 
 
@@ -73,8 +84,11 @@ def screen_requests(
         accepted_requests(requests, book.claims).select(*envelope, "requested_at")
     )
     asked = book.only(accepted, count)
+    asked = replace(asked, claims=materialize(asked.claims))
+    claimed = asked.claimed_vehicles().select(*asked.vehicles.columns, "policy_number")
+    covered = materialize(asked.with_coverage(claimed))
     checks = {
-        "claim_id": claim_checks(book, asked, changes),
+        "claim_id": claim_checks(book, asked, covered, changes),
         "request_id": request_checks(requests, accepted, book.claims),
     }
     flagged = accepted
@@ -83,7 +97,7 @@ def screen_requests(
     reasons = names_where({reason: F.col(reason) for each in checks.values() for reason in each})
     decision = F.when(F.size(reasons) > 0, HELD).otherwise(RELEASED)
     decided = flagged.select(*envelope, decision.alias("decision"), reasons.alias("hold_reasons"))
-    return with_letters(decided, claim_files(asked, templates), templates)
+    return with_letters(decided, claim_files(asked, templates, covered), templates)
 
 
 def presend_letter_screening(
@@ -108,6 +122,14 @@ def presend_letter_screening(
     return stored
 
 
+def _claims_concerned(book: Book, findings: DataFrame) -> DataFrame:
+    """The claims on vehicles with findings. Most others are sifted out before any shuffle."""
+    findings, vin = materialize(findings.select(*VEHICLE_KEY)), normalized("vin").alias("vin_key")
+    vehicles = sifted(book.vehicles.select("*", vin), findings.select(vin), ["vin_key"])
+    claims = sifted(book.claims, vehicles, ["claim_id"])
+    return claims_on_vehicles(replace(book, claims=claims, vehicles=vehicles), findings)
+
+
 def _flags(failures: Mapping[str, DataFrame], key: str) -> DataFrame:
     """One row for each ``key`` that fails a check, with a boolean column for every reason."""
     findings = (rows.select(key, F.lit(name).alias("reason")) for name, rows in failures.items())

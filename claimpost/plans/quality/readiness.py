@@ -8,21 +8,22 @@ from claimpost.plans.coverage.pivot import LIMIT_NAMES
 from claimpost.plans.letters.book import Book
 
 
-def assess_claims(book: Book) -> DataFrame:
-    """Count each claim's gaps. A missing deductible is none, since that coverage is optional."""
+def assess_claims(book: Book, vehicles: DataFrame | None = None) -> DataFrame:
+    """Count each claim's gaps. A missing deductible is none, since that coverage is optional.
+
+    Pass the book's claimed ``vehicles`` with their coverage if they have been joined already.
+    """
+    if vehicles is None:
+        vehicles = book.with_coverage(book.claimed_vehicles())
     covered = F.col("is_covered")
     gaps = {
         "uncovered_rows": ~covered,
         "missing_limit_rows": covered & F.greatest(*map(F.isnull, LIMIT_NAMES)),
         "stateless_rows": covered & F.isnull("state"),
     }
-    tallies = (
-        book.with_coverage(book.claimed_vehicles())
-        .groupBy("claim_id")
-        .agg(
-            F.count("*").alias("vehicle_rows"),
-            *(F.count_if(gap).alias(name) for name, gap in gaps.items()),
-        )
+    tallies = vehicles.groupBy("claim_id").agg(
+        F.count("*").alias("vehicle_rows"),
+        *(F.count_if(gap).alias(name) for name, gap in gaps.items()),
     )
     missing_details = (
         F.isnull("loss_date")

@@ -7,6 +7,7 @@ import pytest
 
 from claimpost.cli import main
 from claimpost.plans.letters.archive import LetterArchive, letter_archive
+from claimpost.plans.letters.book import Book
 from claimpost.plans.letters.screening import presend_letter_screening
 from claimpost.sources.folder_table import FolderTable
 from claimpost.statements import statement
@@ -94,3 +95,11 @@ def test_a_mended_letter_moves_from_the_review_queue_to_the_released(spark, tmp_
     held = bag([(1, "held", ["gaps"]), (2, "held", ["gaps", "repeat"])])
     assert screened(" ") == (held, {"gaps": 2, "repeat": 1})
     assert screened("Ada") == (bag([(1, "released", []), (2, "held", ["repeat"])]), {"repeat": 1})
+
+
+def test_screening_joins_coverage_once_for_checks_and_letters(spark, awkward_dir, monkeypatch):
+    joins, join = [], Book.join_coverage
+    monkeypatch.setattr(Book, "join_coverage", lambda *given: joins.append(given) or join(*given))
+    screened = presend_letter_screening(spark, awkward_dir)
+    assert_matches_sql(screened, awkward_dir, statement("presend_letter_screening"))
+    assert len(joins) == 1
