@@ -46,17 +46,23 @@ def spread_coverages(coverages: DataFrame, *, case_sensitive: bool = False) -> D
     return clean.select(*VEHICLE_KEY, *amounts, "state")
 
 
-def pivot_coverages(coverages: DataFrame, *, case_sensitive: bool = False) -> DataFrame:
+def pivot_coverages(
+    coverages: DataFrame, *, case_sensitive: bool = False, by_state_first: bool = False
+) -> DataFrame:
     """The greatest value of each amount and of the state, per normalized policy and VIN.
 
     The maxima are independent, so two limits may come from different rows. Null keys form a
     group. The input may be a stream.
+
+    To find the greatest state, each task sorts all the rows that it reads. For a large table,
+    though not for a stream, ``by_state_first`` spares that at the price of a shuffle: the amounts
+    are reduced by hashing, and only one row per vehicle and state is sorted.
     """
-    return aggregate_by_text(
-        spread_coverages(coverages, case_sensitive=case_sensitive),
-        VEHICLE_KEY,
-        *(F.max(field).alias(field) for field in COVERAGE_FIELDS),
-    )
+    rows = spread_coverages(coverages, case_sensitive=case_sensitive)
+    amounts = [F.max(name).alias(name) for name in MEASURE_NAMES]
+    if by_state_first:
+        rows = rows.groupBy(*VEHICLE_KEY, "state").agg(*amounts)
+    return aggregate_by_text(rows, VEHICLE_KEY, *amounts, F.max("state").alias("state"))
 
 
 def coverage_pivot(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Claims together with their vehicles and coverage: the base of every letter."""
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from typing import Protocol, Self, runtime_checkable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,12 +25,16 @@ class BookSource(Protocol):
 
 @dataclass(frozen=True)
 class Book:
-    """A book of business. Keys and codes compare without regard to case unless it says so."""
+    """A book of business. Keys and codes compare without regard to case unless it says so.
+
+    ``by_state_first`` says how ``pivot_coverages`` reduces its coverage; it changes no result.
+    """
 
     claims: DataFrame
     vehicles: DataFrame
     coverages: DataFrame
     case_sensitive: bool = False
+    by_state_first: bool = field(default=False, kw_only=True)
 
     @classmethod
     def read(cls, spark: SparkSession, location: Location) -> "Book":
@@ -53,6 +57,7 @@ class Book:
 
         Coverage is never shuffled by policy, which would gather a fleet in one task. For many
         claims it is sifted, and the join by policy and VIN drops the other policies that slip by.
+        Too many rows then remain to be sorted where they are read, so they go by state first.
         """
         claims = matched(self.claims, wanted, ["claim_id"], row_count)
         policy = F.xxhash64(normalized("policy_number")).alias("policy")
@@ -66,6 +71,7 @@ class Book:
             claims=claims,
             vehicles=matched(self.vehicles, wanted, ["claim_id"], row_count),
             coverages=coverages.drop("policy"),
+            by_state_first=row_count > MAX_BROADCAST_ROWS,
         )
 
     def claimed_vehicles(self) -> DataFrame:
@@ -82,7 +88,9 @@ class Book:
 
     def keyed_coverage(self) -> DataFrame:
         """Each insured vehicle's amounts and state under ``COVERAGE_KEYS``, with ``is_covered``."""
-        pivot = pivot_coverages(self.coverages, case_sensitive=self.case_sensitive)
+        pivot = pivot_coverages(
+            self.coverages, case_sensitive=self.case_sensitive, by_state_first=self.by_state_first
+        )
         return pivot.withColumnsRenamed(COVERAGE_KEYS).withColumn("is_covered", F.lit(True))
 
     def join_coverage(self, keyed: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ the next run; ``sent`` and ``refused`` are final.
 """
 
 import json
+import math
 import re
 import time
 from collections.abc import Iterator, Sequence
@@ -66,6 +67,9 @@ class Dispatcher:
 
     A task that gives up on ``max_failures`` messages in a row takes the service to be down, and
     defers the rest of its messages to the next run.
+
+    One task sorts a lane of messages into chunks. There are as many lanes for each connection as
+    it takes to keep them at about ``lane_size`` messages or fewer.
     """
 
     service: MailService
@@ -75,6 +79,7 @@ class Dispatcher:
     first_wait_seconds: float = 1.0
     max_failures: int = 5
     chunk_size: int = 10
+    lane_size: int = 25_000
 
     def dispatch(self, messages: DataFrame, ledger_path: str) -> DataFrame:
         """Finish any run that was stopped, send what is still due, and return the whole ledger."""
@@ -101,15 +106,17 @@ class Dispatcher:
         return [DEFERRED, UNCONFIRMED] if self.service.deduplicates else [DEFERRED]
 
     def _due_chunks(self, messages: DataFrame, ledger: FolderTable) -> DataFrame:
-        """A row for each chunk, with its ``messages``, spread over a lane for each connection."""
+        """A row for each chunk, with its ``messages``, spread over lanes of bounded size."""
+        per_connection = math.ceil(messages.count() / (self.connections * self.lane_size))
+        lanes = self.connections * max(per_connection, 1)
         so_far = ledger.read().select("request_id", "result", "attempts")
         place = F.row_number().over(Window.partitionBy("lane").orderBy("request_id")) - 1
         message = F.struct(*MESSAGE_COLUMNS, F.zeroifnull("attempts").alias("attempts"))
         return (
             messages.join(so_far, "request_id", "left")
             .where(F.col("result").isNull() | F.col("result").isin(self._retried))
-            .withColumn("lane", F.pmod(F.hash("request_id"), F.lit(self.connections)))
-            .repartitionById(self.connections, "lane")
+            .withColumn("lane", F.pmod(F.hash("request_id"), F.lit(lanes)))
+            .repartitionById(lanes, "lane")
             .withColumn("number", F.floor(place / self.chunk_size))
             .groupBy("lane", "number")
             .agg(F.sort_array(F.collect_list(message)).alias("messages"))

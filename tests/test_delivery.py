@@ -12,11 +12,13 @@ from unittest.mock import MagicMock
 from xml.etree import ElementTree
 
 import pytest
+from pyspark.sql import functions as F
 
-from claimpost.plans.letters.dispatch import Dispatcher, email_dispatch
+from claimpost.plans.letters.dispatch import LEDGER, Dispatcher, email_dispatch
 from claimpost.plans.letters.export import export_documents, export_texts
 from claimpost.plans.letters.fulfillment import request_fulfillment
 from claimpost.plans.letters.outbox import Outbox
+from claimpost.sources.folder_table import FolderTable
 from claimpost.sources.mail import Mail, Receipt, SmtpRelay
 from claimpost.sources.parquet_table import ParquetTable
 from claimpost.statements import statement
@@ -164,6 +166,23 @@ def test_only_failures_that_are_safe_to_repeat_are_retried(spark, tmp_path):
     assert service.attempts() == [1, 2, 1, 1, 6]
 
 
+def test_a_long_queue_is_sorted_into_chunks_by_many_tasks(spark, tmp_path):
+    message = frame(spark, [(0, "fine@mail.test", 1, "denial", "Re", "Hi")], MESSAGE_SCHEMA)
+    messages = spark.range(100_000).toDF("request_id").crossJoin(message.drop("request_id"))
+    ledger = FolderTable.ensure(spark, str(tmp_path / "ledger"), LEDGER, key=["request_id"])
+    chunks = Dispatcher(MoodyService(tmp_path), connections=1)._due_chunks(messages, ledger)
+    tasks = chunks.groupBy(F.spark_partition_id()).agg(F.sum(F.size("messages"))).collect()
+    sizes = [size for _, size in tasks]
+    assert sum(sizes) == 100_000 and max(sizes) < 26_000
+
+
+def test_one_connection_sends_each_message_of_its_lanes_once(spark, tmp_path):
+    service, moods = MoodyService(tmp_path), ["crash" if n == 30 else "fine" for n in range(60)]
+    results = bag(dispatch(spark, service, moods, lane_size=15))
+    assert results == {("sent", 1): 59, ("unconfirmed", 0): 1}
+    assert service.attempts() == [1] * 60
+
+
 def test_a_rerun_task_does_not_send_again(spark, tmp_path):
     service = MoodyService(tmp_path)
     assert dispatch(spark, service, ["crash"]) == [("unconfirmed", 0)]
