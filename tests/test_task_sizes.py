@@ -7,9 +7,14 @@ import pytest
 from claimpost.plans.coverage.pivot import pivot_coverages
 from claimpost.plans.letters.book import Book
 from claimpost.plans.letters.dispatch import email_dispatch
+from claimpost.plans.letters.outbox import email_outbox
 from claimpost.schemas import INPUT_SCHEMAS
-from tests.support import bag, executed_plan, frame
+from claimpost.statements import statement
+from tests.support import assert_matches_sql, bag, executed_plan, frame
 
+JOBS_WITH_SQL = [
+    email_outbox,
+]
 JOBS_THAT_WRITE_FILES = [
     email_dispatch,
 ]
@@ -57,3 +62,10 @@ def test_many_files_are_written_without_sorting_all_coverage(spark, awkward_dir,
     pivots = take_claims_as_many(monkeypatch)
     assert bag(job(spark, awkward_dir)) == for_few_claims
     assert pivots and not any(map(sorts_what_it_reads, pivots))
+
+
+@pytest.mark.parametrize("job", JOBS_WITH_SQL)
+def test_many_letters_are_worded_without_sorting_all_coverage(spark, awkward_dir, monkeypatch, job):
+    pivots = take_claims_as_many(monkeypatch)
+    assert_matches_sql(job(spark, awkward_dir), awkward_dir, statement(job.__name__))
+    assert pivots and not any(map(sorts_what_it_reads, pivots))
