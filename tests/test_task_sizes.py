@@ -5,6 +5,7 @@ from dataclasses import replace
 import pytest
 
 from claimpost.plans.coverage.pivot import pivot_coverages
+from claimpost.plans.letters.archive import letter_archive
 from claimpost.plans.letters.book import Book
 from claimpost.plans.letters.dispatch import email_dispatch
 from claimpost.plans.letters.outbox import email_outbox
@@ -14,6 +15,7 @@ from tests.support import assert_matches_sql, bag, executed_plan, frame
 
 JOBS_WITH_SQL = [
     email_outbox,
+    letter_archive,
 ]
 JOBS_THAT_WRITE_FILES = [
     email_dispatch,
