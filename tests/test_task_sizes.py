@@ -7,6 +7,7 @@ import pytest
 from claimpost.plans.coverage.pivot import pivot_coverages
 from claimpost.plans.letters.archive import letter_archive
 from claimpost.plans.letters.book import Book
+from claimpost.plans.letters.datasets import requested_letter_data
 from claimpost.plans.letters.dispatch import email_dispatch
 from claimpost.plans.letters.outbox import email_outbox
 from claimpost.schemas import INPUT_SCHEMAS
@@ -16,6 +17,7 @@ from tests.support import assert_matches_sql, bag, executed_plan, frame
 JOBS_WITH_SQL = [
     email_outbox,
     letter_archive,
+    requested_letter_data,
 ]
 JOBS_THAT_WRITE_FILES = [
     email_dispatch,
