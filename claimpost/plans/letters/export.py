@@ -13,9 +13,9 @@ from claimpost.functions.documents import document_xml, pack_document
 from claimpost.functions.keys import filled_key
 from claimpost.plans.letters.book import Book
 from claimpost.plans.letters.rendering import Template, claim_files, letter_texts, read_templates
-from claimpost.plans.letters.routing import accepted_requests
+from claimpost.plans.letters.routing import LETTER_TYPES, accepted_requests
 from claimpost.schemas import LONG, STRING, schema_of
-from claimpost.session import shuffle_partitions
+from claimpost.session import default_settings, shuffle_partitions
 from claimpost.sources.files import Folder, TaskFolder
 from claimpost.sources.parquet_table import store
 from claimpost.sources.tables import read_table
@@ -27,6 +27,9 @@ _FILE_SAFE_NUMBER = r"\A[A-Z0-9-]{1,64}\z"
 # Documents are spread over this many subfolders per letter type.
 _SUBFOLDERS = 256
 
+# Unless a task may open more files than there are letter types, it first sorts all its letters.
+_OPEN_FILE_PER_TYPE = {"spark.sql.maxConcurrentOutputFileWriters": str(len(LETTER_TYPES) + 1)}
+
 
 def file_name(extension: str) -> Column:
     """A letter's file name. The claim id keeps it unique where claims share a number."""
@@ -54,7 +57,8 @@ def export_texts(letters: DataFrame, out_dir: str) -> DataFrame:
     named = letters.withColumn("file_name", file_name("txt")).select(
         "claim_id", "letter_type", "file_name", "request_count", "subject", "body"
     )
-    return store(named, f"{out_dir}/letters", partition_by=["letter_type"])
+    with default_settings(letters.sparkSession, _OPEN_FILE_PER_TYPE):
+        return store(named, f"{out_dir}/letters", partition_by=["letter_type"])
 
 
 def export_documents(letters: DataFrame, out_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import email
 import email.policy
 import os
 import smtplib
+import time
 import zipfile
 from dataclasses import dataclass
 from hashlib import sha256
@@ -76,6 +77,20 @@ def test_an_export_has_a_folder_per_type_and_safe_names(spark, out_dir):
     assert len(list(Path(out_dir, "letters").rglob("*.parquet"))) == len(exported.inputFiles())
 
 
+def test_an_export_writes_letters_without_holding_them_all(spark, out_dir):
+    def until_both_types_have_a_file(batches):
+        batches, deadline = list(batches), time.monotonic() + 20
+        while len(list(Path(out_dir).rglob("letter_type=*/*.parquet"))) < 2:
+            if time.monotonic() > deadline:
+                raise TimeoutError("the letters are being held back")
+            yield from batches * 10
+            time.sleep(0.05)
+
+    letters = frame(spark, LETTERS, LETTER_SCHEMA).coalesce(1)
+    arriving = letters.mapInArrow(until_both_types_have_a_file, LETTER_SCHEMA)
+    assert export_texts(arriving, out_dir).distinct().count() == len(LETTERS)
+
+
 def test_documents_are_word_files_that_hold_their_letter(spark, tmp_path):
     out_dir = tmp_path / "with space"
     for _ in range(2):
