@@ -9,7 +9,7 @@ from claimpost.plans.letters.archive import letter_archive
 from claimpost.plans.letters.book import Book
 from claimpost.plans.letters.datasets import requested_letter_data
 from claimpost.plans.letters.dispatch import email_dispatch
-from claimpost.plans.letters.export import export_letters
+from claimpost.plans.letters.export import export_letters, letter_documents
 from claimpost.plans.letters.fulfillment import request_fulfillment
 from claimpost.plans.letters.outbox import email_outbox
 from claimpost.schemas import INPUT_SCHEMAS
@@ -25,6 +25,7 @@ JOBS_WITH_SQL = [
 ]
 JOBS_THAT_WRITE_FILES = [
     email_dispatch,
+    letter_documents,
 ]
 
 
