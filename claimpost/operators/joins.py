@@ -41,17 +41,20 @@ def lookup(
     how: str = "left",
     *,
     null_safe: bool = False,
+    spread_by: str | None = None,
 ) -> DataFrame:
     """Join ``rows``, where a key may be hot, to a ``table`` that has few rows per key.
 
     In an inner join either side may be the hot one. Null keys match only if ``null_safe``.
+    Otherwise the rows that have one are dealt over all tasks by the column ``spread_by``, if given.
     """
     row_types, table_types = dict(rows.dtypes), dict(table.dtypes)
     if mismatched := [key for key in keys if row_types[key] != table_types[key]]:
         raise TypeError(f"join keys must have the same type on both sides: {mismatched}")
 
     hashed = F.xxhash64(*keys) if null_safe else fingerprint(keys)
-    left, right = rows.withColumn(_LEFT_PRINT, hashed), table.withColumn(_RIGHT_PRINT, hashed)
+    dealt = F.coalesce(hashed, F.xxhash64(spread_by)) if spread_by else hashed
+    left, right = rows.withColumn(_LEFT_PRINT, dealt), table.withColumn(_RIGHT_PRINT, hashed)
     return _join_by_prints(left, right, keys, how)
 
 

@@ -94,8 +94,10 @@ class Book:
         return pivot.withColumnsRenamed(COVERAGE_KEYS).withColumn("is_covered", F.lit(True))
 
     def join_coverage(self, keyed: DataFrame) -> DataFrame:
-        """A left join to ``keyed_coverage``."""
-        return lookup(keyed, self.keyed_coverage(), list(COVERAGE_KEYS.values()))
+        """A left join to ``keyed_coverage``. Rows that lack a policy or VIN are spread by claim."""
+        keys = list(COVERAGE_KEYS.values())
+        spread_by = "claim_id" if "claim_id" in keyed.columns else None
+        return lookup(keyed, self.keyed_coverage(), keys, spread_by=spread_by)
 
     def letter_rows(self) -> DataFrame:
         """One row per claim and vehicle row, or per claim without any, with label and coverage."""

@@ -1,5 +1,7 @@
 """The data that acknowledgment and denial letters print, for all claims or for requested ones."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +34,9 @@ def look_up_claims(book: Book, requests: DataFrame) -> DataFrame:
     book, number = book.around(requests), number_key()
     requested = matched(book.claims.select("*", number), requests.select(number), ["number_key"])
     found = book.only(*materialize_counted(requested.select("claim_id")))
-    return letter_data(found).select("claim_id", *ACKNOWLEDGMENT_COLUMNS)
+    # Acknowledgments print no state, so their coverage is reduced by hashing in a single step.
+    rows = letter_data(replace(found, by_state_first=False))
+    return rows.select("claim_id", *ACKNOWLEDGMENT_COLUMNS)
 
 
 def data_for_requests(book: Book, accepted: DataFrame) -> DataFrame:

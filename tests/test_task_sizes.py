@@ -3,18 +3,19 @@
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from claimpost.plans.coverage.pivot import pivot_coverages
 from claimpost.plans.letters.archive import letter_archive
 from claimpost.plans.letters.book import Book
-from claimpost.plans.letters.datasets import requested_letter_data
+from claimpost.plans.letters.datasets import claim_lookup, requested_letter_data
 from claimpost.plans.letters.dispatch import email_dispatch
 from claimpost.plans.letters.export import export_letters, letter_documents
 from claimpost.plans.letters.fulfillment import request_fulfillment
 from claimpost.plans.letters.outbox import email_outbox
 from claimpost.schemas import INPUT_SCHEMAS
 from claimpost.statements import statement
-from tests.support import assert_matches_sql, bag, executed_plan, frame
+from tests.support import assert_matches_sql, bag, executed_plan, frame, write_tables
 
 JOBS_WITH_SQL = [
     email_outbox,
@@ -78,3 +79,25 @@ def test_many_letters_are_worded_without_sorting_all_coverage(spark, awkward_dir
     pivots = take_claims_as_many(monkeypatch)
     assert_matches_sql(job(spark, awkward_dir), awkward_dir, statement(job.__name__))
     assert pivots and not any(map(sorts_what_it_reads, pivots))
+
+
+def test_claims_without_a_policy_or_vin_stay_spread(spark, tmp_path, configure, monkeypatch):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+    data_dir = write_tables(
+        tmp_path,
+        claims=[(n, f"C{n}", None if n % 3 == 1 else "P") for n in range(400)],
+        vehicles=[(0, "V"), *((n, "V" if n % 3 == 1 else None) for n in range(400) if n % 3)],
+        coverages=[(policy, vin, "BI", 1, 2) for policy in ("P", None) for vin in ("V", None)],
+        letter_requests=[(n, None, f"C{n}") for n in range(400)],
+    )
+    take_claims_as_many(monkeypatch)
+    found = claim_lookup(spark, data_dir)
+    assert_matches_sql(found, data_dir, statement("claim_lookup"))
+    assert "state#" not in executed_plan(found)
+    placed = found.withColumn("task", F.spark_partition_id()).collect()
+    assert max(bag([row.task] for row in placed).values()) < 400 / 3
