@@ -7,8 +7,10 @@ null VIN would end up in one task. Shuffling on a fingerprint of the key, which
 meets the first two conditions. It is also faster, since Spark sorts and hashes one bigint far more
 cheaply than text. The keys themselves are compared afterwards, so a collision does no harm.
 
-A broadcast is forced only for rows that were counted; Spark still picks one by itself when it
-measures a side as small.
+A broadcast is forced only for rows that were counted. Spark still picks one by itself when a side
+looks small, and it judges stored rows by their compressed size: millions of ids pass for a few
+megabytes, yet make a hash table of hundreds that cannot spill. So a broadcast is ruled out for rows
+that were counted as many, and for tables that only ever grow.
 """
 
 import math
@@ -82,10 +84,13 @@ def matched(
 ) -> DataFrame:
     """The rows whose key occurs in ``others``. A key may be hot on both sides.
 
-    If ``others`` were counted and are few, their keys are broadcast and nothing is shuffled.
+    If ``others`` were counted and are few, their keys are broadcast and nothing is shuffled. If
+    they were counted and are many, each task gets only its share of the keys.
     """
     wanted = others.select(*keys)
     wanted = F.broadcast(wanted) if other_count <= MAX_BROADCAST_ROWS else wanted.distinct()
+    if math.isfinite(other_count):
+        wanted = shuffle_if_many(wanted, other_count)
     return lookup(rows, wanted, keys, "left_semi")
 
 
@@ -141,9 +146,14 @@ def broadcast_if_few(
     return F.broadcast(table) if row_count <= limit else table
 
 
-def never_broadcast(exploded: DataFrame) -> DataFrame:
-    """Have the next join shuffle. Spark's size estimates overlook that ``explode`` adds rows."""
-    return exploded.hint("merge")
+def shuffle_if_many(table: DataFrame, row_count: int) -> DataFrame:
+    """Have the next join shuffle a counted table that has too many rows for a broadcast."""
+    return never_broadcast(table) if row_count > MAX_BROADCAST_ROWS else table
+
+
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Have the next join shuffle. Spark's size estimates overlook compression and ``explode``."""
+    return rows.hint("merge")
 
 
 def aggregate_by_text(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimpost.operators.joins import unmatched
+from claimpost.operators.joins import never_broadcast, unmatched
 from claimpost.plans.letters.book import Book
 from claimpost.plans.letters.rendering import Template, claim_files, read_templates, with_letters
 from claimpost.plans.letters.routing import accepted_requests, wants_email
@@ -33,8 +33,8 @@ class Outbox:
         self.table = FolderTable.starting_with(entries, path)
 
     def not_queued(self, requests: DataFrame) -> DataFrame:
-        """The requests without an entry."""
-        return unmatched(requests, self.table.read(), ["request_id"])
+        """The requests without an entry. The outbox only grows, so no task holds all its ids."""
+        return unmatched(requests, never_broadcast(self.table.read()), ["request_id"])
 
     def add(self, messages: DataFrame) -> DataFrame:
         """Queue messages, all or none, and return them as stored."""

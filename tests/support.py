@@ -65,6 +65,20 @@ def executed_plan(result):
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan")[0]
 
 
+def planned_broadcasts(result):
+    """The set of column names of each table that Spark plans to broadcast, less fingerprints."""
+    found, nodes = [], [result._jdf.queryExecution().sparkPlan()]
+    while nodes:
+        node = nodes.pop()
+        children = node.children()
+        nodes.extend(children.apply(index) for index in range(children.size()))
+        if node.nodeName() == "BroadcastHashJoin":
+            built = node.left() if node.buildSide().toString() == "BuildLeft" else node.right()
+            names = [name for name in built.schema().fieldNames() if "fingerprint" not in name]
+            found.append({name.removeprefix("_right_") for name in names})
+    return found
+
+
 def file_bytes_read(spark):
     """All that this process has read from files so far; see the fixture ``counted_reads``."""
     statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics()
