@@ -15,7 +15,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimpost.operators.joins import lookup, matched, unmatched
+from claimpost.operators.joins import lookup, matched, shuffle_if_many, unmatched
 from claimpost.operators.timeline import Timeline
 from claimpost.plans.changes.history import requests_with_details
 from claimpost.plans.letters.book import Book
@@ -62,7 +62,7 @@ class LetterArchive:
     def letters(self) -> DataFrame:
         """Every archived request with its document. No source table is read."""
         documents = self.documents.read().drop("sha256")
-        return lookup(self.links.read(), documents, [*_LETTER, "version"], "inner")
+        return lookup(self._stored_links(), documents, [*_LETTER, "version"], "inner")
 
     def add(
         self, requests: DataFrame, book: Book, changes: DataFrame, templates: Sequence[Template]
@@ -73,7 +73,7 @@ class LetterArchive:
         that is archived late never renumbers or redates a stored document.
         """
         has_template = known_letter_type().isin([template.letter_type for template in templates])
-        unlinked = unmatched(requests.where(has_template), self.links.read(), ["request_id"])
+        unlinked = unmatched(requests.where(has_template), self._stored_links(), ["request_id"])
         asked = requests_with_details(unlinked, book.claims, changes).dropna(subset="details")
         stored = partial(materialized, self._spark)
         with (
@@ -89,6 +89,10 @@ class LetterArchive:
         log.info("archived %d documents and %d links", documents.row_count, links.row_count)
         return ArchiveReport(documents.row_count, links.row_count)
 
+    def _stored_links(self) -> DataFrame:
+        """The links, for a join in which no task holds all of them if they are many."""
+        return shuffle_if_many(self.links.read(), self.links.count())
+
     def _versions(self, texts: DataFrame, text_count: int) -> DataFrame:
         """The versions stored for the claims of ``texts``. Their own texts are not read."""
         stored = self.documents.read().select(*_TEXT, "version")
@@ -136,7 +140,8 @@ def _rendered(
 ) -> DataFrame:
     """The drafts with their texts, each rendered as if it were a claim of its own."""
     as_claim = F.col("draft").alias("claim_id")
-    vehicles = lookup(book.vehicles, drafts.select("claim_id", "draft"), ["claim_id"], "inner")
+    drafted = shuffle_if_many(drafts.select("claim_id", "draft"), draft_count)
+    vehicles = lookup(book.vehicles, drafted, ["claim_id"], "inner")
     then = replace(
         book,
         claims=drafts.select(as_claim, "details.*"),

@@ -2,7 +2,7 @@
 
 import pytest
 
-from claimpost.plans.letters import outbox
+from claimpost.plans.letters import archive, outbox
 from claimpost.plans.letters.book import Book
 from claimpost.sources.tables import read_tables
 from tests.awkward import START
@@ -45,3 +45,21 @@ def test_wanted_claims_are_broadcast_only_if_few(spark, data_dir, row_count, bro
     for rows in (part.claims, part.vehicles):
         assert bag(rows.select("claim_id")) == bag([(1,), (2,)])
         assert planned_broadcasts(rows) == broadcasts
+
+
+def test_many_links_and_drafts_are_not_broadcast(spark, data_dir, out_dir, as_many, monkeypatch):
+    materialized, broadcasts = archive.materialized, []
+
+    def watched(session, rows):
+        broadcasts.extend(planned_broadcasts(rows))
+        return materialized(session, rows)
+
+    monkeypatch.setattr(archive, "materialized", watched)
+    archive.letter_archive(spark, data_dir, out_dir)
+    assert {"claim_id", "draft"} not in broadcasts
+
+    broadcasts.clear()
+    letters = archive.letter_archive(spark, data_dir, out_dir).select("request_id", "body")
+    assert {"request_id"} not in broadcasts
+    assert planned_broadcasts(letters) == []
+    assert bag(letters) == bag([(1, "100"), (2, "200")])
