@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimpost.functions.wording import DENIAL_REASON, coverage_description
-from claimpost.operators.joins import lookup, matched
+from claimpost.operators.joins import lookup, matched, shuffle_if_many
 from claimpost.plans.coverage.pivot import MEASURE_NAMES
 from claimpost.plans.letters.book import Book
 from claimpost.plans.letters.routing import ACKNOWLEDGMENT, DENIAL, accepted_requests, number_key
@@ -48,7 +48,8 @@ def data_for_requests(book: Book, accepted: DataFrame) -> DataFrame:
         for letter_type, columns in columns_by_type.items()
         for column in columns
     ]
-    rows = lookup(wanted, letter_data(book.only(wanted, count)), ["claim_id"], "inner")
+    data = letter_data(book.only(wanted, count))
+    rows = lookup(shuffle_if_many(wanted, count), data, ["claim_id"], "inner")
     return rows.select(*wanted.columns, *HEADING_COLUMNS, *own_columns)
 
 

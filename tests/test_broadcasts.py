@@ -2,11 +2,12 @@
 
 import pytest
 
-from claimpost.plans.letters import archive, outbox
+from claimpost.plans.letters import archive, datasets, outbox
 from claimpost.plans.letters.book import Book
 from claimpost.sources.tables import read_tables
+from claimpost.statements import statement
 from tests.awkward import START
-from tests.support import bag, planned_broadcasts, write_tables
+from tests.support import assert_matches_sql, bag, planned_broadcasts, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -63,3 +64,9 @@ def test_many_links_and_drafts_are_not_broadcast(spark, data_dir, out_dir, as_ma
     assert {"request_id"} not in broadcasts
     assert planned_broadcasts(letters) == []
     assert bag(letters) == bag([(1, "100"), (2, "200")])
+
+
+def test_many_requests_for_letter_data_are_not_broadcast(spark, data_dir, as_many):
+    rows = datasets.requested_letter_data(spark, data_dir)
+    assert not any("request_id" in columns for columns in planned_broadcasts(rows))
+    assert_matches_sql(rows, data_dir, statement("requested_letter_data"))
