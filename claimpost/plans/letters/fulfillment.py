@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimpost.operators.joins import matched, unmatched
+from claimpost.operators.joins import lookup, matched, never_broadcast, unmatched
 from claimpost.plans.letters.book import Book
 from claimpost.plans.letters.outbox import ENVELOPE_COLUMNS, LETTER_COLUMNS, Outbox, has_address
 from claimpost.plans.letters.rendering import Template, claim_files, read_templates, with_letters
@@ -35,7 +35,7 @@ def decide_outcomes(routed: DataFrame, queued_emails: DataFrame) -> DataFrame:
         .when(~has_address(), NO_RECIPIENT)
         .otherwise(QUEUED)
     )
-    compared = routed.join(earlier, "request_id", "left")
+    compared = lookup(routed, never_broadcast(earlier), ["request_id"])
     return compared.withColumn("outcome", outcome).drop("was_queued")
 
 

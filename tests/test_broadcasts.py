@@ -2,8 +2,9 @@
 
 import pytest
 
-from claimpost.plans.letters import archive, datasets, outbox
+from claimpost.plans.letters import archive, datasets, fulfillment, outbox
 from claimpost.plans.letters.book import Book
+from claimpost.plans.letters.routing import routed_requests
 from claimpost.sources.tables import read_tables
 from claimpost.statements import statement
 from tests.awkward import START
@@ -70,3 +71,11 @@ def test_many_requests_for_letter_data_are_not_broadcast(spark, data_dir, as_man
     rows = datasets.requested_letter_data(spark, data_dir)
     assert not any("request_id" in columns for columns in planned_broadcasts(rows))
     assert_matches_sql(rows, data_dir, statement("requested_letter_data"))
+
+
+def test_outcomes_are_decided_without_a_broadcast_of_queued_ids(spark, data_dir):
+    *tables, queued = read_tables(spark, data_dir, "letter_requests", "claims", "queued_emails")
+    decided = fulfillment.decide_outcomes(routed_requests(*tables), queued)
+    outcomes = decided.select("request_id", "outcome")
+    assert bag(outcomes) == bag([(1, "already_queued"), (2, "queued")])
+    assert {"request_id", "was_queued"} not in planned_broadcasts(outcomes)
