@@ -1,6 +1,7 @@
 """Requested letters in bulk: as a table of texts, or as one Word document each."""
 
 from collections.abc import Iterator, Sequence
+from dataclasses import replace
 from functools import partial
 from hashlib import sha256
 
@@ -11,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from claimpost.functions.documents import document_xml, pack_document
 from claimpost.functions.keys import filled_key
+from claimpost.operators.joins import lookup, shuffle_if_many
 from claimpost.plans.letters.book import Book
 from claimpost.plans.letters.rendering import Template, claim_files, letter_texts, read_templates
 from claimpost.plans.letters.routing import LETTER_TYPES, accepted_requests
@@ -48,7 +50,11 @@ def requested_letters(requests: DataFrame, book: Book, templates: Sequence[Templ
         .groupBy("claim_id", "letter_type")
         .agg(F.count("*").alias("request_count"))
     )
-    letters = claim_files(book.only(wanted, count), templates).join(wanted, "claim_id")
+    part = book.only(wanted, count)
+    vehicles = part.with_coverage(part.claimed_vehicles())
+    # Requests meet their claims first, so the task that holds the vehicle lines has one join only.
+    asked = lookup(book.claims, shuffle_if_many(wanted, count), ["claim_id"], "inner")
+    letters = claim_files(replace(part, claims=asked), templates, vehicles)
     return letters.select(*wanted.columns, "claim_number", *letter_texts(templates))
 
 

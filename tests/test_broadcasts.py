@@ -2,8 +2,9 @@
 
 import pytest
 
-from claimpost.plans.letters import archive, datasets, fulfillment, outbox
+from claimpost.plans.letters import archive, datasets, export, fulfillment, outbox
 from claimpost.plans.letters.book import Book
+from claimpost.plans.letters.rendering import read_templates
 from claimpost.plans.letters.routing import routed_requests
 from claimpost.sources.tables import read_tables
 from claimpost.statements import statement
@@ -79,3 +80,11 @@ def test_outcomes_are_decided_without_a_broadcast_of_queued_ids(spark, data_dir)
     outcomes = decided.select("request_id", "outcome")
     assert bag(outcomes) == bag([(1, "already_queued"), (2, "queued")])
     assert {"request_id", "was_queued"} not in planned_broadcasts(outcomes)
+
+
+def test_many_requested_letters_are_not_broadcast(spark, data_dir, as_many):
+    (requests,) = read_tables(spark, data_dir, "letter_requests")
+    book, templates = Book.read(spark, data_dir), read_templates(spark, data_dir)
+    letters = export.requested_letters(requests, book, templates)
+    assert bag(letters) == bag((n, "denial", 1, f"C{n}", f"C{n}", f"{n}00") for n in (1, 2))
+    assert {"claim_id", "letter_type", "request_count"} not in planned_broadcasts(letters)
