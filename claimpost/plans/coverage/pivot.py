@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimpost.functions.keys import normalized
@@ -47,7 +47,7 @@ def spread_coverages(coverages: DataFrame, *, case_sensitive: bool = False) -> D
 
 
 def pivot_coverages(
-    coverages: DataFrame, *, case_sensitive: bool = False, by_state_first: bool = False
+    coverages: DataFrame, *also: Column, case_sensitive: bool = False, by_state_first: bool = False
 ) -> DataFrame:
     """The greatest value of each amount and of the state, per normalized policy and VIN.
 
@@ -57,12 +57,17 @@ def pivot_coverages(
     To find the greatest state, each task sorts all the rows that it reads. For a large table,
     though not for a stream, ``by_state_first`` spares that at the price of a shuffle: the amounts
     are reduced by hashing, and only one row per vehicle and state is sorted.
+
+    The aggregates in ``also`` are taken in the same pass. They see each row of
+    ``spread_coverages``, which rules out going by state first.
     """
+    if also and by_state_first:
+        raise ValueError("further aggregates cannot be taken by state first")
     rows = spread_coverages(coverages, case_sensitive=case_sensitive)
     amounts = [F.max(name).alias(name) for name in MEASURE_NAMES]
     if by_state_first:
         rows = rows.groupBy(*VEHICLE_KEY, "state").agg(*amounts)
-    return aggregate_by_text(rows, VEHICLE_KEY, *amounts, F.max("state").alias("state"))
+    return aggregate_by_text(rows, VEHICLE_KEY, *amounts, F.max("state").alias("state"), *also)
 
 
 def coverage_pivot(spark: SparkSession, data_dir: str) -> DataFrame:

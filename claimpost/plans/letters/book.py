@@ -28,6 +28,7 @@ class Book:
     """A book of business. Keys and codes compare without regard to case unless it says so.
 
     ``by_state_first`` says how ``pivot_coverages`` reduces its coverage; it changes no result.
+    Nor does a stored ``pivot`` of that coverage, which is read instead of reducing it again.
     """
 
     claims: DataFrame
@@ -35,6 +36,7 @@ class Book:
     coverages: DataFrame
     case_sensitive: bool = False
     by_state_first: bool = field(default=False, kw_only=True)
+    pivot: DataFrame | None = field(default=None, kw_only=True)
 
     @classmethod
     def read(cls, spark: SparkSession, location: Location) -> "Book":
@@ -88,9 +90,13 @@ class Book:
 
     def keyed_coverage(self) -> DataFrame:
         """Each insured vehicle's amounts and state under ``COVERAGE_KEYS``, with ``is_covered``."""
-        pivot = pivot_coverages(
-            self.coverages, case_sensitive=self.case_sensitive, by_state_first=self.by_state_first
-        )
+        pivot = self.pivot
+        if pivot is None:
+            pivot = pivot_coverages(
+                self.coverages,
+                case_sensitive=self.case_sensitive,
+                by_state_first=self.by_state_first,
+            )
         return pivot.withColumnsRenamed(COVERAGE_KEYS).withColumn("is_covered", F.lit(True))
 
     def join_coverage(self, keyed: DataFrame) -> DataFrame:

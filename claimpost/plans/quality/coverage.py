@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimpost.functions.text import names_where
-from claimpost.operators.joins import aggregate_by_text, lookup
+from claimpost.operators.joins import lookup
 from claimpost.operators.ranking import lower_medians
 from claimpost.plans.coverage.pivot import (
+    COVERAGE_FIELDS,
     MEASURE_NAMES,
     VEHICLE_KEY,
     pivot_coverages,
-    spread_coverages,
 )
 from claimpost.plans.letters.book import Book
 from claimpost.sources.tables import read_table
@@ -24,34 +24,47 @@ from claimpost.sources.workspace import materialize
 OUTLIER_FACTOR = 50
 
 
-def find_conflicts(coverages: DataFrame) -> DataFrame:
-    """The vehicles whose rows give an amount or the state in more than one way.
+def pivot_with_conflicts(coverages: DataFrame) -> DataFrame:
+    """The pivot of the rows that name a vehicle, and how each vehicle's rows disagree.
 
     ``mixed_bi`` says that the two injury limits which letters print come from no single row.
     """
     injury_limits = ("bi_per_person", "bi_per_accident")
     greatest_pair = F.max(F.struct(*injury_limits))
     per_person, per_accident = map(F.max, injury_limits)
-    states = F.sort_array(F.collect_set("state"))
-    conflicts = {name: F.min(name) != F.max(name) for name in MEASURE_NAMES}
+    conflicts = {name: F.min(name) != F.max(name) for name in COVERAGE_FIELDS}
     mixed = (
         per_person.isNotNull()
         & per_accident.isNotNull()
         & ~F.equal_null(greatest_pair["bi_per_accident"], per_accident)
     )
-    vehicles = aggregate_by_text(
-        spread_coverages(coverages.dropna(subset=VEHICLE_KEY)),
-        VEHICLE_KEY,
-        names_where({**conflicts, "state": F.size(states) > 1}).alias("conflicting_fields"),
-        states.alias("states"),
+    return pivot_coverages(
+        coverages.dropna(subset=VEHICLE_KEY),
+        names_where(conflicts).alias("conflicting_fields"),
+        F.sort_array(F.collect_set("state")).alias("states"),
         mixed.alias("mixed_bi"),
     )
-    return vehicles.where(F.size("conflicting_fields") > 0)
 
 
-def find_outliers(coverages: DataFrame, factor: int = OUTLIER_FACTOR) -> DataFrame:
-    """The positive amounts that are over ``factor`` times above or below their state's median."""
-    pivot = materialize(pivot_coverages(coverages.dropna(subset=VEHICLE_KEY)))
+def find_conflicts(coverages: DataFrame, pivot: DataFrame | None = None) -> DataFrame:
+    """The vehicles whose rows give an amount or the state in more than one way.
+
+    Pass their ``pivot_with_conflicts`` if it has been stored already.
+    """
+    if pivot is None:
+        pivot = pivot_with_conflicts(coverages)
+    return pivot.where(F.size("conflicting_fields") > 0).drop(*COVERAGE_FIELDS)
+
+
+def find_outliers(
+    coverages: DataFrame, factor: int = OUTLIER_FACTOR, pivot: DataFrame | None = None
+) -> DataFrame:
+    """The positive amounts that are over ``factor`` times above or below their state's median.
+
+    Pass the ``pivot`` of the rows that name a vehicle if it has been stored already.
+    """
+    if pivot is None:
+        pivot = materialize(pivot_coverages(coverages.dropna(subset=VEHICLE_KEY)))
     amounts = (
         pivot.unpivot([*VEHICLE_KEY, "state"], MEASURE_NAMES, "measure_name", "amount")
         .withColumn("amount", F.col("amount").cast("long"))

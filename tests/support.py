@@ -6,6 +6,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -79,6 +80,22 @@ def planned_broadcasts(result):
     return found
 
 
+def watch_scans(monkeypatch):
+    """A list that gathers the name of each folder or file that a written plan scans."""
+    scans, parquet = [], DataFrameWriter.parquet
+
+    def watched(writer, *given, **options):
+        leaves = writer._df._jdf.queryExecution().sparkPlan().collectLeaves()
+        for leaf in (leaves.apply(index) for index in range(leaves.size())):
+            if leaf.nodeName().startswith("Scan parquet"):
+                roots = leaf.relation().location().rootPaths()
+                scans.extend(roots.apply(index).getName() for index in range(roots.size()))
+        return parquet(writer, *given, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    return scans
+
+
 def file_bytes_read(spark):
     """All that this process has read from files so far; see the fixture ``counted_reads``."""
     statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics()

@@ -12,7 +12,7 @@ from claimpost.plans.letters.screening import presend_letter_screening
 from claimpost.sources.folder_table import FolderTable
 from claimpost.statements import statement
 from tests.awkward import START, awkward_tables
-from tests.support import assert_matches_sql, bag, write_tables
+from tests.support import assert_matches_sql, bag, watch_scans, write_tables
 
 TEMPLATES = [("denial", "Claim {claim_number}", "Dear {insured_name}", "")]
 
@@ -103,3 +103,41 @@ def test_screening_joins_coverage_once_for_checks_and_letters(spark, awkward_dir
     screened = presend_letter_screening(spark, awkward_dir)
     assert_matches_sql(screened, awkward_dir, statement("presend_letter_screening"))
     assert len(joins) == 1
+
+
+def test_screening_reads_coverage_and_requests_once(spark, tmp_path, monkeypatch):
+    def email(request_id, number, address):
+        return request_id, day(request_id), number, "denial", address, "email", 1, START
+
+    # The claims, their requests and the addresses are made up for the test.
+    policies = ["P", "p ", "P", None, "P"]
+    requests = [email(n, f"C{n}", "a@desk.example") for n in (1, 2, 4)]
+    requests += [email(3, "C3", "b@desk.example"), email(5, "C5", None), email(6, None, "a@b")]
+    limits = [("P", vin, kind, 1, 2, 3, None, "TX") for vin in "VWX" for kind in ("BI", "PD")]
+    odd_rows = [
+        ("p", "w ", "BI", None, None, None, None, "CA"),
+        ("P", "V", "BI", 1, 2, None, None, None),
+        ("P", "X", "PD", None, None, 3_000, None, "TX"),
+        ("P", "Y", "PD", None, None, 3, None, "TX"),
+        *((None, "V", "BI", limit, 2, 3, None, "TX") for limit in (1, 9_000)),
+        *(("P", None, "BI", limit, 2, 3, None, "TX") for limit in (1, 9_000)),
+    ]
+    data_dir = write_tables(
+        tmp_path,
+        claims=[(n, f"C{n}", p, date(2024, n, 1), "Ada") for n, p in enumerate(policies, 1)],
+        vehicles=[(1, "V"), (1, "V"), (2, "W"), (3, "x"), (4, "V"), (5, None), (None, "W")],
+        coverages=limits + odd_rows,
+        letter_requests=requests * 2,
+        letter_templates=[("denial", "{claim_number}", "{vehicle_lines}", "{pd_limit}")],
+    )
+    scans = watch_scans(monkeypatch)
+    screened = presend_letter_screening(spark, data_dir)
+    assert_matches_sql(screened, data_dir, statement("presend_letter_screening"))
+    assert dict(screened.select("request_id", "hold_reasons").collect()) == {
+        1: [],
+        2: ["coverage_conflict"],
+        3: ["coverage_conflict", "unusual_amount", "unusual_address"],
+        4: ["gaps"],
+        5: ["gaps"],
+    }
+    assert scans.count("coverages.parquet") == scans.count("letter_requests.parquet") == 1
