@@ -15,7 +15,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimpost.operators.joins import lookup, matched, shuffle_if_many, unmatched
+from claimpost.operators.joins import (
+    MAX_BROADCAST_ROWS,
+    lookup,
+    matched,
+    shuffle_if_many,
+    unmatched,
+)
 from claimpost.operators.timeline import Timeline
 from claimpost.plans.changes.history import requests_with_details
 from claimpost.plans.letters.book import Book
@@ -80,9 +86,12 @@ class LetterArchive:
             stored(asked) as (asked, _),
             stored(_drafts(asked)) as (drafts, draft_count),
             stored(_rendered(drafts, draft_count, book, templates)) as (texts, _),
+            stored(self._versions(texts, draft_count)) as (earlier, earlier_count),
         ):
-            documents = self.documents.append(self._new_documents(texts, draft_count))
-            versions = self._versions(texts, draft_count)
+            new = self._new_documents(texts, shuffle_if_many(earlier, earlier_count))
+            documents = self.documents.append(new)
+            added = self.documents.rows_of(documents).select(*earlier.columns)
+            versions = shuffle_if_many(earlier.union(added), earlier_count + documents.row_count)
             numbered = lookup(texts.select(*_TEXT, "details"), versions, _TEXT, "inner")
             linked = lookup(asked, numbered, [*_LETTER, "details"], "inner")
             links = self.links.append(linked.select(*LINKS.names))
@@ -96,10 +105,12 @@ class LetterArchive:
     def _versions(self, texts: DataFrame, text_count: int) -> DataFrame:
         """The versions stored for the claims of ``texts``. Their own texts are not read."""
         stored = self.documents.read().select(*_TEXT, "version")
+        if not self.documents.count():
+            return stored
         return matched(stored, texts, ["claim_id"], text_count)
 
-    def _new_documents(self, texts: DataFrame, text_count: int) -> DataFrame:
-        stored = self._versions(texts, text_count)
+    def _new_documents(self, texts: DataFrame, stored: DataFrame) -> DataFrame:
+        """The texts that are not among their claims' ``stored`` versions, numbered after those."""
         last = stored.groupBy(*_LETTER).agg(F.max("version").alias("last"))
         new = unmatched(texts, stored, _TEXT).groupBy(*_TEXT).agg(
             F.min("first_requested_at").alias("first_requested_at"), F.min("draft").alias("draft")
@@ -140,14 +151,15 @@ def _rendered(
 ) -> DataFrame:
     """The drafts with their texts, each rendered as if it were a claim of its own."""
     as_claim = F.col("draft").alias("claim_id")
-    drafted = shuffle_if_many(drafts.select("claim_id", "draft"), draft_count)
-    vehicles = lookup(book.vehicles, drafted, ["claim_id"], "inner")
-    then = replace(
-        book,
-        claims=drafts.select(as_claim, "details.*"),
-        vehicles=vehicles.withColumn("claim_id", as_claim).drop("draft"),
-    )
-    files = claim_files(then.only(then.claims, draft_count), templates)
+    drafted = drafts.select("claim_id", "draft", "details.*")
+    then = replace(book, claims=drafted).only(drafted, draft_count)
+    if draft_count > MAX_BROADCAST_ROWS:
+        # Picking the vehicles first would take the same shuffle as joining them to the drafts.
+        then = replace(then, vehicles=book.vehicles)
+    claimed = replace(then, claims=shuffle_if_many(drafted, draft_count)).claimed_vehicles()
+    covered = then.with_coverage(claimed.withColumn("claim_id", as_claim))
+    as_claims = replace(then, claims=drafts.select(as_claim, "details.*"))
+    files = claim_files(as_claims, templates, covered)
     wanted = drafts.select(F.struct("*").alias("wanted"), as_claim, "letter_type")
     # The subject's length tells where the body begins.
     digest = F.sha2(F.concat_ws(":", F.length("subject"), "subject", "body"), 256)

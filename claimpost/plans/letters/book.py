@@ -61,7 +61,9 @@ class Book:
         claims it is sifted, and the join by policy and VIN drops the other policies that slip by.
         Too many rows then remain to be sorted where they are read, so they go by state first.
         """
-        claims = matched(self.claims, wanted, ["claim_id"], row_count)
+        claims = self.claims
+        if wanted is not claims:
+            claims = matched(claims, wanted, ["claim_id"], row_count)
         policy = F.xxhash64(normalized("policy_number")).alias("policy")
         coverages, policies = self.coverages.select("*", policy), claims.select(policy)
         if row_count <= MAX_BROADCAST_ROWS:

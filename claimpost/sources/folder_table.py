@@ -96,7 +96,10 @@ class FolderTable:
         return self.spark.read.schema(self.schema).parquet(write.folder.path)
 
     def count(self) -> int:
-        return self.read().count()
+        """The number of rows. Without a key none is ever replaced, so the markers add up to it."""
+        if self.key:
+            return self.read().count()
+        return sum(self.folder.read_json(f"{v.name}/{_MARKER}") for v in self._current())
 
     def last_unlabelled_write(self) -> int:
         """The number of the last write that had no label, such as a batch job's; 0 if none had."""

@@ -77,6 +77,32 @@ def test_a_text_that_returns_keeps_its_version(spark, tmp_path, out_dir):
     assert archive.documents.count() == 2
 
 
+@pytest.mark.parametrize("few", [0, 100])
+def test_a_later_run_reads_the_stored_documents_once(spark, tmp_path, out_dir, monkeypatch, few):
+    for module in ("operators.joins", "plans.letters.book", "plans.letters.archive"):
+        monkeypatch.setattr(f"claimpost.{module}.MAX_BROADCAST_ROWS", few)
+    changes = [(n, 1, day(n), day(n), False, "C1", policy) for n, policy in ((2, "Q"), (4, "p "))]
+    requests = [request(n, day(n)) for n in (0, 3, 5)]
+    requests += [request(6, day(0), "C2"), request(7, day(1), "C3"), request(8, day(1), None)]
+    data_dir = write_tables(
+        tmp_path,
+        claims=[(1, "C1", "P"), (2, "C2", None), (3, "C3", "P")],
+        vehicles=[(1, "V"), (1, "V"), (1, None), (2, "V"), (None, "V")],
+        coverages=[("P", "V", "BI", 100), ("Q", "V", "BI", 200), (None, "V", "BI", 300)],
+        claim_changes=changes,
+        letter_requests=requests * 2,
+        letter_templates=[("denial", "{claim_number}", "{vehicle_lines}", "{bi_per_person}")],
+    )
+    letter_archive(spark, data_dir, out_dir, before=day(1))
+    scans = watch_scans(monkeypatch)
+    letters = letter_archive(spark, data_dir, out_dir)
+    assert_matches_sql(letters, data_dir, statement("letter_archive"))
+    versions = dict(letters.select("request_id", "version").collect())
+    assert versions == {0: 1, 3: 2, 5: 1, 6: 1, 7: 1}
+    # One scan of the first run's links, and one of its documents.
+    assert scans.count("0000000001.0000000001.rows") == 2
+
+
 def test_a_mended_letter_moves_from_the_review_queue_to_the_released(spark, tmp_path, out_dir):
     def screened(name):
         data_dir = write_tables(

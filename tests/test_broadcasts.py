@@ -30,7 +30,7 @@ def data_dir(tmp_path_factory):
 @pytest.fixture
 def as_many(monkeypatch):
     """Have any number of rows count as too many for a broadcast."""
-    for module in ("operators.joins", "plans.letters.book"):
+    for module in ("operators.joins", "plans.letters.book", "plans.letters.archive"):
         monkeypatch.setattr(f"claimpost.{module}.MAX_BROADCAST_ROWS", 0)
 
 
@@ -59,7 +59,7 @@ def test_many_links_and_drafts_are_not_broadcast(spark, data_dir, out_dir, as_ma
 
     monkeypatch.setattr(archive, "materialized", watched)
     archive.letter_archive(spark, data_dir, out_dir)
-    assert {"claim_id", "draft"} not in broadcasts
+    assert not any({"claim_id", "draft"} <= columns for columns in broadcasts)
 
     broadcasts.clear()
     letters = archive.letter_archive(spark, data_dir, out_dir).select("request_id", "body")

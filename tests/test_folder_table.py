@@ -94,3 +94,16 @@ def test_scratch_rows_lie_in_the_shared_folder_only_while_needed(spark):
         assert row_count == 3
         assert all(file.is_relative_to(shared) for file in files)
     assert files and not any(file.exists() for file in files)
+
+
+def test_a_table_without_a_key_is_counted_without_a_scan(spark, out_dir, monkeypatch):
+    rows = frame(spark, [(1,), (1,), (None,)], "id long")
+    table = FolderTable.ensure(spark, out_dir, rows.schema)
+    monkeypatch.delattr(FolderTable, "read")
+    assert table.count() == 0
+    for label in ("first", "first", "second"):
+        table.append(rows, label)
+    table.compact()
+    table.append(rows.limit(0))
+    table.append(rows)
+    assert table.count() == 9
