@@ -94,13 +94,16 @@ class WaitingRoom:
         return start_together(streams, admit, self._admitted, interval)
 
     def start_deciding(self, interval: str | None = None) -> StreamingQuery:
-        """Keep the decision on each admitted request current. A repeat is decided alike."""
+        """Keep the decision on each admitted request current. A repeat is decided alike.
+
+        Most numbers have no request waiting, or just one. So an arrival is kept once by its number,
+        and is copied only to those salts under which a request has come to wait for it.
+        """
         admitted, salt = self._admitted.stream(), F.pmod(F.xxhash64("request_id"), F.lit(_SALTS))
         held = admitted.dropna(subset="request_id").select(*_HELD, salt.cast("int").alias("salt"))
-        arrivals = admitted.dropna(subset="arrival").select(
-            "number_key", "arrival", F.explode(F.lit(list(range(_SALTS)))).alias("salt")
-        )
-        pairs = held.join(arrivals, ["number_key", "salt"])
+        arrivals = admitted.dropna(subset="arrival").select("number_key", "arrival")
+        salts_in_use = held.select("number_key", "salt").dropDuplicates()
+        pairs = held.join(arrivals.join(salts_in_use, "number_key"), ["number_key", "salt"])
         met = held.unionByName(pairs, allowMissingColumns=True)
 
         def record(batch: DataFrame, _label: str) -> None:

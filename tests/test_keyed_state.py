@@ -142,6 +142,29 @@ def test_a_batch_costs_the_same_on_tenfold_tables(spark, tmp_path, counted_reads
     assert 0 < large < 1.3 * small
 
 
+def test_an_arrival_is_copied_only_to_where_requests_wait(spark, tmp_path, out_dir):
+    inbox = Inbox(spark, tmp_path)
+    room = WaitingRoom(out_dir, frame(spark, [], INPUT_SCHEMAS["claims"]))
+
+    def catch_up(requests, changes):
+        """The rows that the decisions on this delivery add to the state."""
+        inbox.deliver([], letter_requests=requests * 2, claim_changes=changes * 2)
+        room.start_admitting(inbox.stream(), inbox.stream("claim_changes")).awaitTermination()
+        (deciding := room.start_deciding()).awaitTermination()
+        return sum(op.numRowsUpdated for b in deciding.recentProgress for op in b.stateOperators)
+
+    nameless = (2_000, 2_000, START, START, False, None)
+    changes = [*(change(n, n, minutes=60) for n in range(1, 501)), nameless]
+    requests = [request(1, "n1 "), request(2, None), request(3, " "), request(4, "N999")]
+    assert catch_up(requests, changes) < 2 * len(changes)
+
+    # After a restart, a crowd asks for a number that has come, and another number comes earlier.
+    crowd = range(100, 150)
+    catch_up([request(n, "N2") for n in crowd], [change(1_001, 1), change(999, 999)])
+    found = dict(room.outcomes(START).select("request_id", "change_id").collect())
+    assert found == {1: 1_001, 2: None, 3: None, 4: 999} | dict.fromkeys(crowd, 2)
+
+
 def test_a_running_stream_answers_from_a_refreshed_book(spark, tmp_path, out_dir):
     def book(name, **insureds):
         claims = [(int(number[1:]), number, "P", None, who) for number, who in insureds.items()]
